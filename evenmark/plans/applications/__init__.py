@@ -1,0 +1 @@
+"""Sheets, dashboards and reports on the written applications."""

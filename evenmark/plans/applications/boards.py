@@ -1,0 +1,129 @@
+"""Data for the dashboards and charts of the application stage."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from evenmark.functions.aggregates import in_order, quartiles
+from evenmark.functions.labels import abbreviate, unite
+from evenmark.functions.rowwise import bullet
+from evenmark.operators import profiles
+from evenmark.operators.adjustment import reviewer_adjustments
+from evenmark.operators.dedupe import one_row_per
+from evenmark.operators.joins import lookup, with_summary
+from evenmark.operators.ranking import top_with_ties
+from evenmark.operators.reshape import stack
+from evenmark.operators.reviews import tidy_reviews
+from evenmark.operators.summaries import applicant_totals, benchmark, distribution, remark_digest
+from evenmark.plans.applications.sheets import rank_by_total, review_list, total_application_and_video
+from evenmark.policy import APPLICANT_TOTAL_LIMIT, CANDIDATE, COHORT, INTERVIEW_PLACES, SHORTLIST_SIZE
+from evenmark.sources.layouts import APPLICATION, VIDEO
+from evenmark.sources.sheets import run_together, write_sheet
+from evenmark.sources.stored import publish
+from evenmark.sources.tables import read_candidates, read_rules, read_table
+from evenmark.sources.workspace import checkpointed, output_dir
+
+BOARD = (
+    *CANDIDATE,
+    *("sheet_rank", "score_adj", "score_bullet", "low_remarks"),
+    *("app_adj_median", "app_scores", "vid_adj_median", "vid_scores"),
+)
+
+
+def applicant_summary_board(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The dashboard table of candidates who are not excluded: rank, adjusted scores and a bullet chart.
+
+    The bullet sets the adjusted total against the median and quartiles of the cohort's raw totals. Writes
+    the table, with names, school, GPA, interests and fits added, to ``applicant_summary_board``.
+    """
+    export, candidates = _after_exclusions(spark, data_dir)
+    (school_rules,) = read_rules(spark, data_dir, "school")
+    people = profiles.clean_profiles(candidates).select(
+        *CANDIDATE,
+        unite(["last_name", "first_name"], ", ", missing="null").alias("app_name"),
+        abbreviate("school", school_rules).alias("school_abbrev"),
+        "gpa",
+        *profiles.INTERESTS,
+    )
+    score_lists = [
+        in_order(F.expr(f"IF(kind = '{kind}', score_adj, NULL)"), ["slot"]).alias(name)
+        for name, kind in {"app_scores": "application", "vid_scores": "video"}.items()
+    ]
+    totals = checkpointed(total_application_and_video(people, candidates, *score_lists, *remark_digest(",")))
+    board = with_summary(totals, COHORT, *quartiles("score", "total_")).withColumns(
+        {
+            "score_bullet": bullet("total_median", "score_adj", APPLICANT_TOTAL_LIMIT, "total_p75", "total_p25"),
+            "app_scores": F.expr("IF(size(app_scores) > 0, app_scores, NULL)"),
+            "vid_scores": F.expr("IF(size(vid_scores) > 0, vid_scores, NULL)"),
+        }
+    )
+    board = rank_by_total(board, export).selectExpr(
+        *BOARD, "app_name", "school_abbrev", "gpa", *profiles.INTERESTS, "remarks AS fits"
+    )
+    path = f"{output_dir(spark, out_dir)}/applicant_summary_board"
+    return write_sheet(board, path, covering=export).selectExpr(*BOARD)
+
+
+def applicant_score_boxes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Box-plot data for each candidate's adjusted application scores, adjusted video scores and fits.
+
+    Each box comes with the quartile lines of the cohort's unadjusted values. Also publishes the data of two
+    companion charts: ``applicant_totals`` in rank order, and ``reviewer_medians`` from severe to lenient.
+    """
+    export, candidates = _after_exclusions(spark, data_dir)
+    totals = total_application_and_video(candidates.select(*CANDIDATE), candidates, review_list())
+    totals = checkpointed(rank_by_total(totals, export))
+    reviews = totals.selectExpr(*CANDIDATE, "sheet_rank", "inline(reviews)")
+
+    bars = with_summary(totals.drop("reviews"), COHORT, *quartiles("score", "total_"))
+    reviewers = reviewer_adjustments(reviews, ["cohort_id", "kind"])
+    reviewers = reviewers.withColumnRenamed("overall_median", "cohort_median")
+    folder = output_dir(spark, out_dir)
+    run_together(
+        spark,
+        lambda: publish(bars.orderBy("cohort_id", "sheet_rank"), f"{folder}/applicant_totals"),
+        lambda: publish(
+            reviewers.orderBy("cohort_id", "kind", "reviewer_median", F.asc_nulls_last("reviewer")),
+            f"{folder}/reviewer_medians",
+        ),
+    )
+
+    measures = "stack(2, kind, score, score_adj, 'fit', fit, fit) AS (measure, raw, shown)"
+    values = reviews.selectExpr(*CANDIDATE, "sheet_rank", measures).where("shown IS NOT NULL")
+    lines = values.groupBy("cohort_id", "measure").agg(*quartiles("raw", "line_"))
+    boxes = distribution(values, [*CANDIDATE, "measure", "sheet_rank"], "shown")
+    return lookup(boxes, lines, ["cohort_id", "measure"])
+
+
+def shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort's best candidates by adjusted total, ties included, with the interview places marked."""
+    candidates = read_candidates(spark, data_dir, "app_exports_video")
+    totals = total_application_and_video(candidates.select(*CANDIDATE), candidates)
+    totals = checkpointed(totals.select(*CANDIDATE, "score_adj"))
+    return top_with_ties(totals, COHORT, "score_adj", SHORTLIST_SIZE).selectExpr(
+        *CANDIDATE,
+        "score_adj",
+        "above + 1 AS score_rank",
+        f"above < {INTERVIEW_PLACES} AS in_shortlist",
+        "total AS cohort_size",
+    )
+
+
+def score_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of raw scores, fits and candidate totals per cohort, and overall with a null cohort."""
+    candidates = read_candidates(spark, data_dir, "app_exports_video")
+    reviews = tidy_reviews(candidates, [APPLICATION, VIDEO])
+    totals = applicant_totals(candidates.select(*CANDIDATE), reviews.selectExpr("*", "score AS score_adj"))
+    values = stack(
+        [
+            reviews.selectExpr("cohort_id", "stack(2, kind, score, 'fit', fit) AS (measure, value)"),
+            totals.selectExpr("cohort_id", "'total' AS measure", "score AS value"),
+        ]
+    ).where("value IS NOT NULL")
+    levels = values.groupingSets([["cohort_id", "measure"], ["measure"]], "cohort_id", "measure")
+    return levels.agg(*benchmark("value"))
+
+
+def _after_exclusions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    export = read_table(spark, data_dir, "app_exports_video")
+    kept = profiles.without_excluded(export, read_table(spark, data_dir, "cohorts"))
+    return export, one_row_per(kept, CANDIDATE)

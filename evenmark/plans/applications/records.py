@@ -1,0 +1,113 @@
+"""Long records and per-candidate details drawn from the wide application exports."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from evenmark.functions import cells, quoted
+from evenmark.functions.aggregates import count_low, in_order, quartiles_of, strict
+from evenmark.functions.labels import unite
+from evenmark.operators import columns
+from evenmark.operators.adjustment import adjust_scores, apply_adjustments, reviewer_adjustments
+from evenmark.operators.joins import lookup
+from evenmark.operators.reshape import slot_columns, stack_labelled
+from evenmark.operators.reviews import tidy_letters, tidy_reviews
+from evenmark.policy import CANDIDATE, COHORT
+from evenmark.sources.csv_files import read_csv, write_csv
+from evenmark.sources.layouts import APPLICATION, COMMENT_FIELDS, PHASE_TWO, VIDEO
+from evenmark.sources.sheets import replacing
+from evenmark.sources.tables import APPLICATION_EXPORTS, read_candidates, read_cohorts
+from evenmark.sources.workspace import new_version, output_dir
+
+
+def tidy_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed record for each application or video slot that has a numeric score."""
+    return tidy_reviews(read_candidates(spark, data_dir, "app_exports_video"), [APPLICATION, VIDEO])
+
+
+def tidy_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record for each rated reference letter, from both export layouts that carry letters."""
+    letters = {
+        layout: tidy_letters(read_candidates(spark, data_dir, APPLICATION_EXPORTS[layout]))
+        for layout in ("video", "votes")
+    }
+    return stack_labelled(letters, "layout")
+
+
+def review_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each reviewer wrote about their three votes, in full, one row per scored slot."""
+    reviews = tidy_reviews(read_candidates(spark, data_dir, "app_exports_votes"), fields=COMMENT_FIELDS)
+    return columns.map_columns(reviews, COMMENT_FIELDS, cells.text).drop("kind", "score", "fit")
+
+
+def slot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewed candidate's adjusted scores and fits side by side, one column per slot."""
+    candidates = read_candidates(spark, data_dir, "app_exports_votes")
+    numbers = [slot.number for slot in APPLICATION.slots(candidates.columns)]
+    return adjust_scores(tidy_reviews(candidates)).groupBy(*CANDIDATE).agg(
+        *slot_columns({"score": "score_adj", "fit": "fit"}, numbers),
+        F.array_join(in_order(F.expr("string(int(fit))"), ["slot"]), ",").alias("fit_text"),
+    )
+
+
+def candidate_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of each candidate's raw scores, adjusted scores and fits.
+
+    The plain columns skip missing fits. The ``_strict`` ones are null as soon as one fit is missing.
+    """
+    adjusted = adjust_scores(tidy_reviews(read_candidates(spark, data_dir, "app_exports_video")))
+    return adjusted.groupBy(*CANDIDATE).agg(
+        *quartiles_of(["score", "score_adj", "fit"]),
+        strict(F.median("fit"), "fit").alias("fit_median_strict"),
+        count_low().alias("low_fit"),
+        strict(count_low(), "fit").alias("low_fit_strict"),
+    )
+
+
+def stack_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All application reviews of every year, phase and export layout as one table, with adjusted scores.
+
+    Writes Parquet to ``stacked_reviews``, partitioned by year, and returns what that table then holds.
+    Years that the input lacks stay as they are.
+    """
+    tidied = {
+        layout: tidy_reviews(read_candidates(spark, data_dir, table), [APPLICATION, PHASE_TWO], ["vote_yes"])
+        for layout, table in APPLICATION_EXPORTS.items()
+    }
+    reviews = stack_labelled(tidied, "layout").withColumns(
+        {"layout": F.expr(f"IF(kind = '{PHASE_TWO.name}', kind, layout)"), "interview_vote": cells.vote("vote_yes")}
+    )
+    # Programme and year travel with the adjustments, which spares the reviews a second join.
+    about_cohort = ["program_id", "cycle_year"]
+    adjustments = reviewer_adjustments(reviews, ["cohort_id", "layout"])
+    adjustments = lookup(adjustments, read_cohorts(spark, data_dir, *about_cohort), COHORT)
+    stacked = apply_adjustments(reviews, adjustments, ["cohort_id", "layout", "reviewer"], about_cohort).selectExpr(
+        "layout", *CANDIDATE, "slot", *about_cohort, "reviewer", "score", "score_adj", "fit", "interview_vote"
+    )
+    path = f"{output_dir(spark, out_dir)}/stacked_reviews"
+    replacing(stacked, ["cycle_year"]).parquet(path)
+    return spark.read.schema(stacked.schema).parquet(path).selectExpr(*stacked.columns)
+
+
+def sheet_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hand the cleaned export with its free text to spreadsheet users, and show that nothing was lost.
+
+    Writes a new version below ``cleaned_export``, reads the files back, and returns each candidate's cell
+    count, text length and comments as they were read.
+    """
+    candidates = read_candidates(spark, data_dir, "app_exports_votes")
+    text_columns = columns.of_type(candidates, StringType)
+    cleaned = columns.map_columns(candidates, text_columns, cells.text)
+    path = new_version(spark, f"{output_dir(spark, out_dir)}/cleaned_export")
+    write_csv(cleaned, path)
+
+    slots = APPLICATION.slots(candidates.columns)
+    comments = [slot.columns[field] for slot in slots for field in COMMENT_FIELDS if field in slot.columns]
+    filled = " + ".join(f"nvl2({quoted(name)}, 1, 0)" for name in text_columns)
+    characters = " + ".join(f"coalesce(length({quoted(name)}), 0L)" for name in text_columns)
+    return read_csv(spark, path, cleaned.schema).select(
+        *columns.between(cleaned, "cohort_id", "last_name"),
+        F.expr(filled).alias("filled_cells"),
+        F.expr(characters).alias("cell_chars"),
+        F.nullif(unite(comments, "|"), F.lit("")).alias("all_comments"),
+    )

@@ -1,0 +1,155 @@
+"""The ranked sheets from which a committee decides whom to interview."""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from evenmark.functions import cells
+from evenmark.functions.aggregates import quartiles
+from evenmark.functions.labels import abbreviate, unite
+from evenmark.operators import columns, profiles
+from evenmark.operators.adjustment import adjust_scores
+from evenmark.operators.dedupe import one_row_per, require_one_row_per
+from evenmark.operators.joins import lookup, star_join
+from evenmark.operators.ranking import add_rank, best_first
+from evenmark.operators.reshape import slot_columns
+from evenmark.operators.reviews import tidy_reviews
+from evenmark.operators.summaries import applicant_totals, candidate_summary, recommendation_counts, remark_digest
+from evenmark.policy import CANDIDATE
+from evenmark.sources.layouts import APPLICATION, PHASE_TWO, VIDEO, VOTE_FIELDS
+from evenmark.sources.sheets import lay_out, run_together, write_per_cohort, write_sheet
+from evenmark.sources.tables import read_cohorts, read_rules, read_table
+from evenmark.sources.workspace import output_dir
+
+SCORE_SHEET = (
+    *CANDIDATE,
+    *("sheet_rank", "first_name", "last_name", "score_adj_median", "score_median", "fit_median", "low_fit"),
+)
+VIDEO_SHEET = (
+    *CANDIDATE,
+    *("sheet_rank", "app_name", "score", "score_adj", "app_median", "vid_median"),
+    *("app_adj_median", "vid_adj_median", "remarks", "low_remarks"),
+)
+
+
+def rank_by_adjusted_median(
+    people: DataFrame, reviews: DataFrame, *also: Column, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Summarise and rank each cohort's candidates. Those without reviews stay on the sheet, at its end."""
+    sheet = star_join(people, [candidate_summary(adjust_scores(reviews), *also)], CANDIDATE)
+    return add_rank(sheet, best_first("score_adj_median"), sized_by=people if sized_by is None else sized_by)
+
+
+def total_application_and_video(people: DataFrame, candidates: DataFrame, *also: Column) -> DataFrame:
+    """Add totals of application and video scores, whose reviewers are corrected separately."""
+    adjusted = adjust_scores(tidy_reviews(candidates, [APPLICATION, VIDEO]), ["cohort_id", "kind"])
+    return applicant_totals(people, adjusted, *also)
+
+
+def rank_by_total(totals: DataFrame, export: DataFrame) -> DataFrame:
+    """Rank by adjusted total; among equals the stronger application comes first."""
+    return add_rank(totals, best_first("score_adj", "app_adj_median", "vid_adj_median"), sized_by=export)
+
+
+def review_list() -> Column:
+    """An aggregate that keeps a candidate's reviews, at most one per slot, in an array ``reviews``."""
+    return F.expr("collect_list(struct(kind, slot, reviewer, score, score_adj, fit)) AS reviews")
+
+
+def application_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank the first-phase candidates of every cohort by their median reviewer-adjusted score.
+
+    Writes the sheets to ``application_sheet``, in folders by year, track and cohort.
+    """
+    export = read_table(spark, data_dir, "app_exports_phased")
+    candidates = one_row_per(export, CANDIDATE)
+    first_phase = read_cohorts(spark, data_dir, "cycle_year", "track", phase=1)
+    people = lookup(_names_and_typed_school(candidates), first_phase, ["cohort_id"], "inner")
+    sheet = rank_by_adjusted_median(people, tidy_reviews(candidates), sized_by=export)
+    return write_sheet(
+        sheet.selectExpr(*SCORE_SHEET, "school", "cycle_year", "track"),
+        f"{output_dir(spark, out_dir)}/application_sheet",
+        folders=["cycle_year", "track", "cohort_id"],
+    ).drop("cycle_year", "track")
+
+
+def phase_two_application_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank those who applied for the second phase by their reviewer-adjusted second-phase scores.
+
+    The export also lists first-phase candidates, who are left out before any median is taken. Writes the
+    sheets to ``phase_two_application_sheet``.
+    """
+    export = read_table(spark, data_dir, "app_exports_phased")
+    candidates = one_row_per(profiles.applied_for(export), CANDIDATE)
+    reviews = tidy_reviews(candidates, [PHASE_TWO])
+    sheet = rank_by_adjusted_median(_names_and_typed_school(candidates), reviews, sized_by=export)
+    path = f"{output_dir(spark, out_dir)}/phase_two_application_sheet"
+    return write_sheet(sheet.selectExpr(*SCORE_SHEET, "school"), path, covering=export)
+
+
+def application_vote_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank candidates by their median adjusted score, next to the votes on an on-site interview.
+
+    Writes the sheets to ``application_vote_sheet``.
+    """
+    export = read_table(spark, data_dir, "app_exports_votes")
+    candidates = one_row_per(export, CANDIDATE)
+    people, reviews = profiles.clean_profiles(candidates), tidy_reviews(candidates, fields=VOTE_FIELDS)
+    sheet = rank_by_adjusted_median(people, reviews, *recommendation_counts(), sized_by=export).selectExpr(
+        *SCORE_SHEET, "onsite_yes", "onsite_no", "video_first", "school", "gpa", *profiles.INTERESTS, "in_house_rec"
+    )
+    return write_sheet(sheet, f"{output_dir(spark, out_dir)}/application_vote_sheet")
+
+
+def application_video_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank candidates by the sum of their adjusted application and video interview medians.
+
+    Writes the full sheets, with profile, quartiles and every slot, to ``application_video_sheet``, and the
+    long tables ``application_scores``, ``video_scores`` and ``applicant_interests``. Fails before writing
+    anything if the export has two different rows for one candidate.
+    """
+    export = read_table(spark, data_dir, "app_exports_video")
+    (school_rules,) = read_rules(spark, data_dir, "school")
+    candidates = require_one_row_per(export, CANDIDATE)
+    people = profiles.clean_profiles(candidates).withColumns(
+        {
+            "app_name": unite(["last_name", "first_name"], ", ", missing="null"),
+            "school_abbrev": abbreviate("school", school_rules),
+        }
+    )
+    details = [*remark_digest(";"), *_quartiles_and_slots(export), review_list()]
+    totals = total_application_and_video(people, candidates, *details)
+    sheet = lay_out(columns.move_first(rank_by_total(totals, export), VIDEO_SHEET))
+
+    scores = sheet.selectExpr(*CANDIDATE, "inline(reviews)")
+    tables = {
+        "application_video_sheet": (sheet.drop("reviews"), ["sheet_rank"]),
+        "application_scores": (scores.where("kind = 'application'").drop("kind"), ["cas_id", "slot"]),
+        "video_scores": (scores.where("kind = 'video'").drop("kind"), ["cas_id", "slot"]),
+        "applicant_interests": (profiles.weighted_interests(sheet), ["cas_id", F.desc("preference")]),
+    }
+    folder = output_dir(spark, out_dir)
+    writes = [
+        partial(write_per_cohort, rows, f"{folder}/{name}", order=order, covering=sheet)
+        for name, (rows, order) in tables.items()
+    ]
+    run_together(spark, *writes)
+    return sheet.selectExpr(*VIDEO_SHEET)
+
+
+def _names_and_typed_school(candidates: DataFrame) -> DataFrame:
+    school = columns.only(columns.starting_with(candidates, "custom_questions"), "school")
+    return candidates.select(*CANDIDATE, *profiles.names(), cells.text(school).alias("school"))
+
+
+def _quartiles_and_slots(export: DataFrame) -> list[Column]:
+    details = []
+    for prefix, block in {"app": APPLICATION, "vid": VIDEO}.items():
+        of_kind = f"kind = '{block.name}'"
+        for infix, value in {"": "score", "adj_": "score_adj", "fit_": "fit"}.items():
+            p25, median, p75 = quartiles(F.expr(f"IF({of_kind}, {value}, NULL)"), f"{prefix}_{infix}")
+            details += [p25, median, p75] if value == "fit" else [p25, p75]
+        numbers = [slot.number for slot in block.slots(export.columns)]
+        details += slot_columns({f"{prefix}_score": "score_adj", f"{prefix}_fit": "fit"}, numbers, of_kind)
+    return details

@@ -1,0 +1,76 @@
+"""How the columns of a wide export are named.
+
+An export has one row per candidate and one numbered block of columns, a slot, per rating. Slots, panels
+and stations are found from the column names, so an export may have any number of them.
+"""
+
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import NamedTuple
+
+# The word that a column name has for a field, and what this library calls the field.
+FIELD_NAMES = {
+    "reviewer": "reviewer",
+    "interviewer": "reviewer",
+    "score": "score",
+    "remark": "remark",
+    "remarks": "remark",
+    "rating": "rating",
+    "comments": "comments",
+    "vote_no_score": "vote_no",
+    "vote_yes_score": "vote_yes",
+    "vote_interview_1_yes_0_no_score": "vote_yes",
+    "vote_video_interview_first_score": "vote_video",
+    "vote_no_comments": "comments_no",
+    "vote_yes_comments": "comments_yes",
+    "vote_video_interview_first_comments": "comments_video",
+}
+VOTE_FIELDS = ("vote_no", "vote_yes", "vote_video")
+COMMENT_FIELDS = ("comments_no", "comments_yes", "comments_video")
+
+# Panels that reports call by a shorter name than their columns do.
+PANEL_NAMES = {"mmi_1_2": "mmi"}
+
+APPLICATION_PREFIX = "assignments?_application_scoring_"
+
+
+class Slot(NamedTuple):
+    """One rating's columns: its kind (a block, panel or station), its number and its column per field."""
+
+    kind: str
+    number: int
+    columns: dict[str, str]
+
+
+@dataclass(frozen=True)
+class Block:
+    """Columns named ``<prefix><field>_<slot>``. A group ``kind`` in the prefix names a panel or station."""
+
+    name: str
+    prefix: str
+
+    def slots(self, columns: Iterable[str]) -> list[Slot]:
+        """The block's slots among the given column names, by kind and number."""
+        pattern = re.compile(f"{self.prefix}(?P<field>{'|'.join(FIELD_NAMES)})_(?P<slot>[0-9]+)")
+        found: dict[tuple[str, int], dict[str, str]] = {}
+        for column in columns:
+            if match := pattern.fullmatch(column.lower()):
+                kind, field = match.groupdict().get("kind", self.name), FIELD_NAMES[match["field"]]
+                fields = found.setdefault((PANEL_NAMES.get(kind, kind), int(match["slot"])), {})
+                if fields.setdefault(field, column) != column:
+                    raise ValueError(f"{fields[field]} and {column} both give the {field} of one slot")
+        return [Slot(kind, number, fields) for (kind, number), fields in sorted(found.items())]
+
+
+APPLICATION = Block("application", f"(?:{APPLICATION_PREFIX}|(?=vote_))")
+PHASE_TWO = Block("phase_ii", "phase_ii_")
+VIDEO = Block("video", "interview_video_")
+ON_SITE = Block("on_site", "interview_(?!video_)(?P<kind>.+)_")
+LETTERS = Block("letter", "reference_overall_")
+
+
+def find_slots(columns: Iterable[str], *blocks: Block) -> list[Slot]:
+    """The slots of several blocks, block by block."""
+    columns = list(columns)
+    return [slot for block in blocks for slot in block.slots(columns)]

@@ -1,0 +1,80 @@
+"""The shared folder for intermediate results, which outlives any executor."""
+
+import atexit
+import re
+import shutil
+import tempfile
+import uuid
+from urllib.parse import urlparse
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """This session's folder below ``spark.checkpoint.dir``.
+
+    Only a session on one machine may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current and (not named or urlparse(current).path.startswith(urlparse(named).path)):
+        return current
+    if not named and not context.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(named or _temporary_dir())
+    return context.getCheckpointDir()
+
+
+def _temporary_dir() -> str:
+    made = tempfile.mkdtemp(prefix="evenmark-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
+def output_dir(spark: SparkSession, out_dir: str | None) -> str:
+    """The folder a job writes to: the one asked for, or else a new one in the shared folder."""
+    return out_dir or f"{shared_dir(spark)}/output-{uuid.uuid4().hex}"
+
+
+def new_version(spark: SparkSession, folder: str) -> str:
+    """A path below ``folder`` that is not in use yet, numbered so that the newest sorts last."""
+    taken = [int(name[1:]) for name in list_names(spark, folder) if re.fullmatch("v[0-9]+", name)]
+    return f"{folder}/v{max(taken, default=0) + 1:06d}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder, for use by several later steps."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def tabled(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, so that Spark also learns the true size.
+
+    Loops need this: a checkpoint inherits its plan's size estimate, which every join multiplies.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_dir(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any file system that Spark can read."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    file_system, located = _locate(spark, folder)
+    if not file_system.exists(located):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(located)]
