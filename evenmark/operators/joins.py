@@ -19,7 +19,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     Besides letting the unnamed reviewer match itself, null-safe keys keep hot keys splittable. Adaptive
     execution splits a skewed join only if it has shuffles of its own, and a join on plain keys would
     share them with the aggregation before or after it.
+
+    Without keys, ``table`` must have a single row, whose columns are added to all rows.
     """
+    if not on:
+        return rows.withColumn("_only", table.select(F.struct("*")).scalar()).select("*", "_only.*").drop("_only")
     twins = {key: f"_{key}_twin" for key in on}
     condition = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
     return rows.join(table.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
@@ -49,11 +53,7 @@ def with_summary(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> Dat
 
     Unlike a window, this never brings a group's rows together in one task.
     """
-    summary = rows.groupBy(*by).agg(*aggregates)
-    if by:
-        return lookup(rows, summary, by)
-    overall = rows.withColumn("_summary", summary.select(F.struct("*")).scalar())
-    return overall.select("*", "_summary.*").drop("_summary")
+    return lookup(rows, rows.groupBy(*by).agg(*aggregates), by)
 
 
 def star_join(base: DataFrame, parts: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 WITH entered AS (
     SELECT row_id, cohort_id, designation, last_name, first_name, pharmacy_school,
-           nullif(COLUMNS('^gpa|^application|_[12]$'), 'NaN'::DOUBLE)
+           if(isnan(COLUMNS('^gpa|^application|_[12]$')), NULL, COLUMNS('^gpa|^application|_[12]$'))
     FROM phase_two_scores
 ), summed AS (
     SELECT *,

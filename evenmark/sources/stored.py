@@ -34,10 +34,10 @@ class _Load(NamedTuple):
 
 
 class StoredTable:
-    """A table to which each load appends rows."""
+    """A table to which each load appends rows. Subclasses merge the loads by ``keys`` and ``order``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), order: Sequence[str] = ()):
+        self.spark, self.path, self.keys, self.order = spark, path, keys, order
         self._schema = None
         self._complete: set[str] = set()
 
@@ -58,7 +58,7 @@ class StoredTable:
         loads = self._loads()
         if loads and loads[0].number >= load:
             return
-        rows = rows.withColumn("_load", F.expr(f"{load:d}L"))
+        rows = rows.selectExpr("*", f"{load:d}L AS _load")
         if len(loads) < MAX_LOADS_TO_MERGE:
             self._write("changes", load, rows)
         else:
@@ -67,7 +67,7 @@ class StoredTable:
     def reset(self, rows: DataFrame) -> None:
         """Store ``rows`` as a new load that takes the place of all earlier ones."""
         load = self.next_load
-        self._write("full", load, rows.withColumn("_load", F.expr(f"{load:d}L")))
+        self._write("full", load, rows.selectExpr("*", f"{load:d}L AS _load"))
 
     def read(self, *, touching: DataFrame | None = None, after: int | None = None) -> DataFrame:
         """The current rows.
@@ -107,7 +107,8 @@ class StoredTable:
 
     def _write(self, scope: str, load: int, rows: DataFrame) -> None:
         path = f"{self.path}/{scope}_{load}_{uuid.uuid4().hex[:12]}"
-        rows.write.options(**MARK_SUCCESS).parquet(path)
+        described = rows.withMetadata("_load", {"table": type(self).__name__, "keys": self.keys, "order": self.order})
+        described.write.options(**MARK_SUCCESS).parquet(path)
         self._complete.add(path)
         self._schema = rows.schema
 
@@ -118,10 +119,6 @@ class KeyedTable(StoredTable):
     The row that is last by ``order`` wins; by default that is the one loaded last.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()):
-        super().__init__(spark, path)
-        self.keys, self.order = keys, order
-
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest_per(rows, self.keys, [*self.order, "_load"])
 
@@ -129,10 +126,6 @@ class KeyedTable(StoredTable):
 class SummedTable(StoredTable):
     """A table of counts per key, to which each load adds."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = keys
-
     def _merge(self, rows: DataFrame) -> DataFrame:
         sums = (F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in (*self.keys, "_load"))
         return rows.groupBy(*self.keys).agg(*sums, F.expr("max(_load) AS _load"))
@@ -141,10 +134,6 @@ class SummedTable(StoredTable):
 class GroupedTable(StoredTable):
     """A table in which each load replaces whole groups of rows, possibly by none."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = keys
-
     def replace(self, load: int, groups: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the new content of ``groups``, which has one row for each group."""
         self.add(load, stack([rows.selectExpr("*", "false AS _head"), groups.selectExpr("*", "true AS _head")]))
@@ -170,5 +159,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table that was published or appended to."""
-    return StoredTable(spark, path).read()
+    """The current rows of any table that a job has stored. Its files say how its loads are merged."""
+    described = StoredTable(spark, path)._scan().schema["_load"].metadata
+    kinds = {kind.__name__: kind for kind in (StoredTable, KeyedTable, SummedTable, GroupedTable)}
+    return kinds[described["table"]](spark, path, described["keys"], described["order"]).read()

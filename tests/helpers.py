@@ -1,16 +1,22 @@
 """Building small input tables and comparing results."""
 
+import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from evenmark.plain_sql import sql_for
+from evenmark.sources.stored import StoredTable
 from evenmark.sources.tables import APPLICATION_EXPORTS, SCHEMAS
 
 WIDE_TABLES = (*APPLICATION_EXPORTS.values(), "panel_exports", "station_exports")
@@ -70,6 +76,29 @@ def export_file(file_id: int, csv_text: str | None, day: int | None = None, **va
     }
 
 
+@contextmanager
+def stopped_before(table: str, write: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped just before it writes to a stored table for the given time."""
+    really_write, writes = StoredTable._write, count(1)
+
+    def write_or_stop(self: StoredTable, *arguments: object) -> None:
+        if self.path.endswith(f"/{table}") and next(writes) == write:
+            raise InterruptedError("stopped by the test")
+        really_write(self, *arguments)
+
+    with patch.object(StoredTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def read_sheet(folder: Path) -> list[dict[str, str]]:
+    """The records of a folder of CSV files, as a program other than Spark reads them."""
+    records = []
+    for path in sorted(folder.glob("part-*")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """A DataFrame's rows, or some of their columns, as sorted tuples with nulls last."""
     return in_order(tuple(row) for row in (table.select(*columns) if columns else table).collect())
@@ -107,6 +136,11 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def application_reviews(data_dir: str, columns: str) -> list[tuple]:
+    """Some columns of the feed's standing application reviews, by plain SQL."""
+    return run_sql(data_dir, f"SELECT {columns} FROM ({sql_for('feed_reviews')}) WHERE stage = 'application'")[1]
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Compare a job's columns, types and rows with its plain SQL."""
     columns, expected = run_sql(data_dir, sql_for(name))
