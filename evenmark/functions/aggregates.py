@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from evenmark.functions import ColumnOrName, cells, literal
+from evenmark.functions import ColumnOrName, literal
 from evenmark.policy import LOW_FIT
 
 QUARTILE_NAMES = ("p25", "median", "p75")
@@ -56,11 +56,6 @@ def count_low(fit: str = "fit", threshold: float = LOW_FIT) -> Column:
     return F.expr(f"count_if({fit} <= {threshold})")
 
 
-def count_votes(cell: ColumnOrName) -> Column:
-    """How many vote cells hold a number other than zero."""
-    return F.count_if(cells.vote(cell))
-
-
 def in_order(value: Column, order: Sequence[ColumnOrName]) -> Column:
     """The group's non-null values as an array in the given order.
 

@@ -1,31 +1,32 @@
 """Models of what reviewers and referees write."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions import ColumnOrName, cells
+from evenmark.functions.aggregates import in_order
 from evenmark.functions.labels import unite
 from evenmark.models.training import predict_chances, report_chances
 from evenmark.operators.joins import lookup
-from evenmark.operators.reshape import slot_values
+from evenmark.operators.ranking import top_rows
+from evenmark.operators.reshape import slot_values, stack
 from evenmark.operators.reviews import tidy_reviews
+from evenmark.operators.skew import use_all_cores
 from evenmark.policy import CANDIDATE, COHORT
 from evenmark.sources.layouts import APPLICATION, COMMENT_FIELDS, LETTERS, find_slots
-from evenmark.sources.tables import read_candidates, read_cohorts
+from evenmark.sources.tables import read_cohorts, read_table
 from evenmark.sources.workspace import checkpointed, output_dir
 
 WORD_BUCKETS = 2**15
 
-# Bounds on the size of the theme model. A word found in a larger share of all sentences is a stock phrase.
-VOCABULARY_SIZE = 20_000
+# A word counts if it is in at least this many sentences. In more than this share, it is a stock phrase.
+MIN_SENTENCES = 3
 MAX_SENTENCE_SHARE = 0.12
-WORDS_PER_THEME = 4
-SENTENCES_PER_UPDATE = 4096
-THEME_UPDATES = 15
-THEME_SCHEMA = "cohort_id bigint, cas_id bigint, theme_rank int, theme_id int, theme string, share double"
+
+# Two words belong together if they are neighbours this many times more often than by chance.
+MIN_LIFT = 2.5
+WORDS_PER_THEME = 3
 
 
 def words(text: ColumnOrName) -> Column:
@@ -41,12 +42,12 @@ def comment_vote_model(
     A later review whose probability is far from its ``voted_yes`` may be a slip of the hand. Saves the model
     below ``comment_vote_model`` and publishes ``comment_vote_quality`` for the later years.
     """
-    reviews = tidy_reviews(read_candidates(spark, data_dir, "app_exports_votes"), fields=["vote_yes", *COMMENT_FIELDS])
+    reviews = tidy_reviews(read_table(spark, data_dir, "app_exports_votes"), fields=["vote_yes", *COMMENT_FIELDS])
     comments = reviews.select(
         *CANDIDATE,
         "slot",
-        cells.vote("vote_yes").eqNullSafe(True).alias("voted_yes"),
-        unite([cells.text(field) for field in COMMENT_FIELDS], " ").alias("text"),
+        F.expr("vote_yes <=> true AS voted_yes"),
+        unite(COMMENT_FIELDS, " ").alias("text"),
     ).where("text != ''")
     comments = lookup(comments, read_cohorts(spark, data_dir, "cycle_year"), COHORT, "inner")
     examples = checkpointed(comments.withColumn("words", words("text")).drop("text"))
@@ -59,49 +60,64 @@ def comment_vote_model(
     return report_chances(scored, "voted_yes", f"{folder}/comment_vote_quality")
 
 
-def comment_themes(spark: SparkSession, data_dir: str, *, themes: int = 12, per_candidate: int = 3) -> DataFrame:
+def comment_themes(spark: SparkSession, data_dir: str, *, per_candidate: int = 3) -> DataFrame:
     """Find the themes that recur in reviewers' and referees' comments, and each candidate's main ones.
 
-    Themes are topics of a latent Dirichlet allocation over sentences, named by their leading words.
-    ``share`` is the part of all that was written about the candidate which belongs to the theme.
+    A theme is a group of words that keep turning up next to each other, such as "research poster". A
+    candidate's themes are ranked by ``weight``: the sentences that mention the theme, times how rare it is.
     """
-    candidates = read_candidates(spark, data_dir, "app_exports_votes")
-    slots = find_slots(candidates.columns, APPLICATION, LETTERS)
+    sentences = checkpointed(_sentences(read_table(spark, data_dir, "app_exports_votes")))
+    vocabulary = checkpointed(_themes_of_words(sentences, sentences.count()))
+    used = sentences.selectExpr(*CANDIDATE, "sentence_no", "explode(words) AS word")
+    mentions = lookup(used, vocabulary, ["word"], "inner").groupBy(*CANDIDATE, "theme", "rarity").agg(
+        F.expr("count(DISTINCT sentence_no) AS mentions")
+    )
+    weighted = mentions.selectExpr("*", "mentions * rarity AS weight")
+    main = top_rows(weighted, CANDIDATE, [F.desc("weight"), "theme"], per_candidate, "theme_rank")
+    return main.selectExpr(*CANDIDATE, "theme_rank", "theme", "mentions", "weight")
+
+
+def _sentences(export: DataFrame) -> DataFrame:
+    """Every sentence written about a candidate, as its distinct words in order, without stop words."""
+    slots = find_slots(export.columns, APPLICATION, LETTERS)
     comments = F.concat(*(slot_values(slots, field, cells.text) for field in (*COMMENT_FIELDS, "comments")))
-    sentences = F.split(F.array_join(comments, "\n"), r"[.!?]\s|\n")
+    texts = use_all_cores(export.select(*CANDIDATE, F.array_join(comments, "\n").alias("text")).distinct())
+    sentences = texts.select(*CANDIDATE, F.posexplode(F.split("text", r"[.!?]\s|\n")).alias("sentence_no", "text"))
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    sentences = candidates.select(*CANDIDATE, F.explode(sentences).alias("sentence"))
-    sentences = checkpointed(sentences.select(*CANDIDATE, F.array_except(words("sentence"), stop_words).alias("words")))
-
-    total = sentences.count()
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=2,
-        maxDF=max(2, total * MAX_SENTENCE_SHARE),
-    ).fit(sentences)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        return spark.createDataFrame([], THEME_SCHEMA)
-    counted = vectorizer.transform(sentences)
-    rate = min(1.0, max(1 / THEME_UPDATES, SENTENCES_PER_UPDATE / total))
-    model = LDA(k=themes, maxIter=THEME_UPDATES, subsamplingRate=rate, learningOffset=1.0, seed=1).fit(counted)
-    leading = model.describeTopics(WORDS_PER_THEME).orderBy("topic").collect()
-    names = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in leading]
-
-    mixes = model.transform(counted).select(*CANDIDATE, vector_to_array("topicDistribution").alias("mix"))
-    weights = ", ".join(f"struct(sum(mix[{theme}]) AS weight, {theme} AS theme_id)" for theme in range(themes))
-    totals = mixes.groupBy(*CANDIDATE).agg(F.expr(f"sort_array(array({weights}), false) AS themes"))
-    main = totals.selectExpr(
-        *CANDIDATE,
-        "aggregate(themes.weight, 0D, (total, weight) -> total + weight) AS total",
-        f"posexplode(slice(themes, 1, {per_candidate:d})) AS (index, main)",
+    sentences = sentences.where("text != ''").withColumn("words", F.array_except(words("text"), stop_words))
+    return sentences.drop("text")
+
+
+def _themes_of_words(sentences: DataFrame, total: int) -> DataFrame:
+    """Each recurring ``word`` with its ``theme``, which gathers around the most frequent of its companions."""
+    neighbours = sentences.selectExpr("words", "posexplode(words) AS (position, word)")
+    neighbours = checkpointed(
+        neighbours.groupBy("word", F.expr("get(words, position + 1) AS other")).agg(
+            F.expr("count(*) AS together"), F.expr("sum(position) AS positions")
+        )
     )
-    return main.where("total > 0").select(
-        *CANDIDATE,
-        F.expr("index + 1 AS theme_rank"),
-        "main.theme_id",
-        F.get(F.lit(names), "main.theme_id").alias("theme"),
-        F.expr("main.weight / total AS share"),
+    recurring = (
+        neighbours.groupBy("word")
+        .agg(F.expr("sum(together) AS uses"), F.expr("sum(positions) / sum(together) AS position"))
+        .where(f"uses BETWEEN {MIN_SENTENCES} AND {total * MAX_SENTENCE_SHARE}")
+    )
+    pairs = lookup(neighbours, recurring, ["word"], "inner")
+    pairs = lookup(pairs, recurring.selectExpr("word AS other", "uses AS other_uses"), ["other"], "inner")
+    companions = pairs.where(f"together >= greatest({MIN_SENTENCES}, {MIN_LIFT}D * uses * other_uses / {total})")
+    offers = stack(
+        [
+            companions.selectExpr("stack(2, word, other, other_uses, other, word, uses) AS (word, hub, hub_uses)"),
+            recurring.selectExpr("*", "word AS hub", "uses AS hub_uses"),
+        ]
+    )
+    members = offers.groupBy("word").agg(
+        F.expr("max(struct(hub_uses, hub)).hub AS hub"),
+        F.expr("max(uses) AS uses"),
+        F.expr("max(position) AS position"),
+    )
+    members = checkpointed(members)
+    themes = top_rows(members, ["hub"], [F.desc("uses"), "word"], WORDS_PER_THEME).groupBy("hub").agg(
+        F.array_join(in_order(F.col("word"), ["position"]), " ").alias("theme"),
+        F.expr(f"ln({total} / max(uses)) AS rarity"),
     )
+    return lookup(members, themes, ["hub"]).select("word", "theme", "rarity")

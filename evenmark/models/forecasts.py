@@ -11,6 +11,7 @@ from evenmark.functions import cells
 from evenmark.functions.rowwise import array_mean
 from evenmark.models.training import fit_and_reload, predict_chances, report_chances, report_errors
 from evenmark.operators.adjustment import adjust_scores
+from evenmark.operators.dedupe import one_row_per
 from evenmark.operators.joins import lookup, star_join
 from evenmark.operators.profiles import clean_profiles, mark_invited
 from evenmark.operators.reshape import slot_values
@@ -18,7 +19,7 @@ from evenmark.operators.reviews import tidy_reviews
 from evenmark.operators.summaries import candidate_summary, recommendation_counts
 from evenmark.policy import CANDIDATE, COHORT, TOP_FIT, TOP_SCORES
 from evenmark.sources.layouts import LETTERS, ON_SITE, VOTE_FIELDS
-from evenmark.sources.tables import read_candidates, read_cohorts, read_table
+from evenmark.sources.tables import read_cohorts, read_table
 from evenmark.sources.workspace import checkpointed, output_dir
 
 _TOP = TOP_SCORES["application"]
@@ -48,9 +49,9 @@ def interview_invite_model(
 
     Saves the model below ``invite_model`` and publishes ``invite_model_quality`` for the later years.
     """
-    candidates = read_candidates(spark, data_dir, "app_exports_votes")
-    ratings = slot_values(LETTERS.slots(candidates.columns), "rating", cells.letter_grade)
-    people = _applications(spark, data_dir, candidates, array_mean(ratings).alias("letter_rating"))
+    export = read_table(spark, data_dir, "app_exports_votes")
+    ratings = slot_values(LETTERS.slots(export.columns), "rating", cells.letter_grade)
+    people = _applications(spark, data_dir, export, array_mean(ratings).alias("letter_rating"))
     people = mark_invited(people, read_table(spark, data_dir, "panel_exports"))
     features = {**APPLICATION_FEATURES, **VOTE_FEATURES}
     past, new = _split_examples(people, "invited", features, first_new_year)
@@ -69,10 +70,10 @@ def interview_score_forecast(
     Saves the model below ``interview_score_model`` and publishes ``interview_score_quality`` for the later
     years. With nothing to learn from, the forecast is the middle of the scale.
     """
-    candidates = read_candidates(spark, data_dir, "panel_exports")
-    slots = [slot for slot in ON_SITE.slots(candidates.columns) if slot.kind in FORECAST_PANELS]
+    export = read_table(spark, data_dir, "panel_exports")
+    slots = [slot for slot in ON_SITE.slots(export.columns) if slot.kind in FORECAST_PANELS]
     actual = array_mean(slot_values(slots, "score", cells.number)).alias("actual_score")
-    people = _applications(spark, data_dir, candidates, actual).where("actual_score IS NOT NULL")
+    people = _applications(spark, data_dir, export, actual).where("actual_score IS NOT NULL")
     past, new = _split_examples(people, "actual_score", APPLICATION_FEATURES, first_new_year)
 
     folder = output_dir(spark, out_dir)
@@ -92,13 +93,14 @@ def interview_score_forecast(
     return report_errors(scored, f"{folder}/interview_score_quality")
 
 
-def _applications(spark: SparkSession, data_dir: str, candidates: DataFrame, also: Column) -> DataFrame:
+def _applications(spark: SparkSession, data_dir: str, export: DataFrame, also: Column) -> DataFrame:
     """Each candidate's year, profile and review summary."""
-    adjusted = adjust_scores(tidy_reviews(candidates, fields=VOTE_FIELDS), keep=["overall_median"])
+    adjusted = adjust_scores(tidy_reviews(export, fields=["fit", *VOTE_FIELDS]), keep=["overall_median"])
     lead = F.expr(f"avg(greatest(0, least({_TOP}, score_adj)) - overall_median) AS lead")
-    people = clean_profiles(candidates, cells.number("custom_field_school_score").alias("school_points"), also)
+    people = clean_profiles(export, cells.number("custom_field_school_score").alias("school_points"), also)
     people = lookup(people, read_cohorts(spark, data_dir, "cycle_year"), COHORT, "inner")
-    return star_join(people, [candidate_summary(adjusted, lead, *recommendation_counts())], CANDIDATE)
+    summary = candidate_summary(adjusted, lead, *recommendation_counts())
+    return star_join(one_row_per(people, CANDIDATE), [summary], CANDIDATE)
 
 
 def _split_examples(

@@ -26,15 +26,12 @@ def one_row_per(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_keys(rows, keys).dropDuplicates(list(keys))
 
 
-def require_one_row_per(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`one_row_per`, but the query fails if two rows with equal keys differ."""
-    key_list = ", ".join(map(quoted, keys))
-    others = ", ".join(quoted(name) for name in rows.columns if name not in keys)
-    extremes = with_keys(rows, keys).groupBy(*keys).agg(
-        F.expr(f"min(struct({others})) AS _least"), F.expr(f"max(struct({others})) AS _greatest")
-    )
-    complaint = f"concat('two different rows for ', to_json(struct({key_list})))"
-    return extremes.where(f"assert_true(_least <=> _greatest, {complaint}) IS NULL").select(*keys, "_least.*")
+def require_copies(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Fail unless rows with equal keys are copies. Only the keys and a hash of each row are shuffled."""
+    hashed = rows.selectExpr(*keys, "xxhash64(to_json(struct(*))) AS _content")
+    compared = hashed.groupBy(*keys).agg(F.expr("min(_content) != max(_content) AS _differ"))
+    if example := compared.where("_differ").drop("_differ").first():
+        raise ValueError(f"two different rows for {example.asDict()}")
 
 
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,14 +1,14 @@
 """Long, typed review records, from wide exports and from the portal's change feed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from evenmark.functions import cells, literal
 from evenmark.operators.dedupe import latest_per, with_keys
 from evenmark.operators.reshape import tidy_slots
 from evenmark.policy import CANDIDATE, PANELS, TOP_SCORES
-from evenmark.sources.layouts import APPLICATION, LETTERS, ON_SITE, Block, find_slots
+from evenmark.sources.layouts import APPLICATION, LETTERS, ON_SITE, VOTE_FIELDS, Block, Slot, find_slots
 
 # In the feed a slot is one reviewer's place in a stage. Its entries apply in the order they were made.
 SLOT = (*CANDIDATE, "stage", "slot")
@@ -16,44 +16,53 @@ ENTRY_ORDER = ("entered_at", "entry_id")
 SLOT_STATE = (*SLOT, "entry_id", "entry_type", "reviewer_id", "score", "fit", "entered_at")
 IS_REVIEW = f"entry_type = 'submit' AND score BETWEEN 0 AND {max(TOP_SCORES.values())}"
 
+# How the fields of a slot are read. Any other field is text.
+FIELD_READERS = {"score": cells.number, "fit": cells.first_digit, **dict.fromkeys(VOTE_FIELDS, cells.vote)}
+
 
 def tidy_reviews(
-    candidates: DataFrame, blocks: Sequence[Block] = (APPLICATION,), fields: Sequence[str] = ()
+    export: DataFrame, blocks: Sequence[Block] = (APPLICATION,), fields: Sequence[str] = ("fit",)
 ) -> DataFrame:
-    """One row per slot with a numeric score: ``kind``, ``slot``, ``reviewer``, ``score`` and ``fit``.
+    """One row per slot with a numeric score: ``kind``, ``slot``, ``reviewer``, ``score`` and the ``fields``.
 
-    The fit is the remark's first digit. Further ``fields``, such as votes, come along as raw cells.
+    The field ``fit`` is the remark's first digit, and votes are booleans.
     """
-    slots = find_slots(candidates.columns, *blocks)
-    raw = tidy_slots(candidates, slots, ["reviewer", "score", "remark", *fields], CANDIDATE)
-    return _typed(raw.withColumn("fit", cells.first_digit("remark")))
+    slots = find_slots(export.columns, *blocks)
+    return _typed_slots(export, slots, ["reviewer", "score", *fields], "score IS NOT NULL")
 
 
 def tidy_panel_reviews(
-    candidates: DataFrame, panels: Sequence[str] = PANELS, *, with_application: bool = False
+    export: DataFrame,
+    panels: Sequence[str] = PANELS,
+    fields: Sequence[str] = ("fit",),
+    *,
+    with_application: bool = False,
 ) -> DataFrame:
     """Like :func:`tidy_reviews` for on-site panels, where a score counts only with its interviewer.
 
     ``kind`` is the panel. Application reviews can be read in the same pass, as kind ``application``.
     """
-    slots = [slot for slot in ON_SITE.slots(candidates.columns) if slot.kind in panels]
+    slots = [slot for slot in ON_SITE.slots(export.columns) if slot.kind in panels]
     if with_application:
-        slots += APPLICATION.slots(candidates.columns)
-    raw = tidy_slots(candidates, slots, ["reviewer", "score", "remark"], CANDIDATE)
-    reviews = _typed(raw.withColumn("fit", cells.panel_digit("remark")))
-    return reviews.where("reviewer IS NOT NULL OR kind = 'application'")
+        slots += APPLICATION.slots(export.columns)
+    counts = "score IS NOT NULL AND (reviewer IS NOT NULL OR kind = 'application')"
+    return _typed_slots(export, slots, ["reviewer", "score", *fields], counts, fit=cells.panel_digit)
 
 
-def _typed(slots: DataFrame) -> DataFrame:
-    typed = slots.withColumns({"reviewer": cells.text("reviewer"), "score": cells.number("score")})
-    return typed.where("score IS NOT NULL").drop("remark")
+def tidy_letters(export: DataFrame) -> DataFrame:
+    """One row per reference letter that has a rating: ``slot``, ``rating`` and ``comments``."""
+    letters = _typed_slots(export, LETTERS.slots(export.columns), ["rating", "comments"], "rating IS NOT NULL")
+    return letters.drop("kind")
 
 
-def tidy_letters(candidates: DataFrame) -> DataFrame:
-    """One row per reference letter that has a rating: ``slot``, ``rating`` and ``comments``."""
-    raw = tidy_slots(candidates, LETTERS.slots(candidates.columns), ["rating", "comments"], CANDIDATE)
-    letters = raw.withColumns({"rating": cells.text("rating"), "comments": cells.text("comments")})
-    return letters.where("rating IS NOT NULL").drop("kind")
+def _typed_slots(
+    export: DataFrame, slots: Sequence[Slot], fields: Sequence[str], wanted: str, **readers: Callable[[str], Column]
+) -> DataFrame:
+    """Copies of export rows are dropped last, so that cells are parsed once and only typed values are shuffled."""
+    readers = FIELD_READERS | readers
+    sources = ["remark" if field == "fit" else field for field in fields]
+    raw = tidy_slots(with_keys(export, CANDIDATE), slots, sources, CANDIDATE).withColumnRenamed("remark", "fit")
+    return raw.withColumns({field: readers.get(field, cells.text)(field) for field in fields}).where(wanted).distinct()
 
 
 def in_stage(entries: DataFrame, stage: str = "application") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenmark.functions import cells
-from evenmark.functions.aggregates import count_low, count_votes, in_order, medians_by_level, quartiles, strict
+from evenmark.functions.aggregates import count_low, in_order, medians_by_level, quartiles, strict
 from evenmark.functions.rowwise import array_count, array_count_low, array_median, array_sum, row_sum
 from evenmark.operators.joins import star_join
 from evenmark.operators.reshape import slot_values
@@ -28,7 +28,7 @@ def candidate_summary(adjusted: DataFrame, *also: Column, by: Sequence[str] = CA
 def recommendation_counts() -> list[Column]:
     """Aggregates that count the votes for and against an on-site interview, and for a video call first."""
     votes = {"onsite_yes": "vote_yes", "onsite_no": "vote_no", "video_first": "vote_video"}
-    return [count_votes(field).alias(name) for name, field in votes.items()]
+    return [F.expr(f"count_if({field}) AS {name}") for name, field in votes.items()]
 
 
 def remark_digest(separator: str) -> list[Column]:

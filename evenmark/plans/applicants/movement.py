@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from evenmark.functions import cells
 from evenmark.functions.rowwise import array_count
+from evenmark.operators.dedupe import one_row_per
 from evenmark.operators.joins import lookup, star_join
 from evenmark.operators.overlap import closest_rivals
 from evenmark.operators.reshape import slot_values, stack
 from evenmark.policy import CANDIDATE, COHORT
 from evenmark.sources.layouts import APPLICATION, ON_SITE, PHASE_TWO, Block, find_slots
-from evenmark.sources.tables import APPLICATION_EXPORTS, read_candidates, read_cohorts, read_table
+from evenmark.sources.tables import APPLICATION_EXPORTS, read_cohorts, read_table
 from evenmark.sources.workspace import checkpointed
 
 RIVALS_LISTED = 5
@@ -50,7 +51,7 @@ def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def returning_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who apply again in a later year, with the change in their scores and choice of programmes."""
     applications = stack(
-        _with_scores(read_candidates(spark, data_dir, table), APPLICATION, PHASE_TWO)
+        one_row_per(_with_scores(read_table(spark, data_dir, table), APPLICATION, PHASE_TWO), CANDIDATE)
         for table in APPLICATION_EXPORTS.values()
     )
     applications = checkpointed(_in_programmes(spark, data_dir, applications))

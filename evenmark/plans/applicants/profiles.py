@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.operators.joins import lookup, with_summary
-from evenmark.operators.profiles import clean_profiles, interest_digest, mark_invited, weighted_interests
+from evenmark.operators.profiles import INTERESTS, clean_profiles, interest_digest, mark_invited, weighted_interests
 from evenmark.operators.reshape import stack, stack_labelled
 from evenmark.policy import CANDIDATE, COHORT, INTEREST_WEIGHTS
-from evenmark.sources.tables import read_candidates, read_cohorts, read_rules, read_table
+from evenmark.sources.tables import read_cohorts, read_rules, read_table
 from evenmark.sources.workspace import checkpointed
 
 PROFILE_EXPORTS = {"video": "app_exports_video", "votes": "app_exports_votes", "panel": "panel_exports"}
@@ -15,24 +15,25 @@ PROFILE_EXPORTS = {"video": "app_exports_video", "votes": "app_exports_votes", "
 
 def candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, typed profiles of all export layouts that have one, as a single table."""
-    return stack_labelled({layout: _profiles(spark, data_dir, layout) for layout in PROFILE_EXPORTS}, "layout")
+    by_layout = {layout: _profiles(spark, data_dir, layout) for layout in PROFILE_EXPORTS}
+    return stack_labelled(by_layout, "layout").distinct()
 
 
 def ranked_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stated interest, weighted 3, 2 or 1 for a first, second or third choice."""
-    return weighted_interests(_profiles(spark, data_dir, "votes"))
+    return weighted_interests(_interests(spark, data_dir, "votes"))
 
 
 def preference_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invited candidate's interests as one short line, such as ``Card, Onc``."""
     (rules,) = read_rules(spark, data_dir, "interest")
-    digests = _profiles(spark, data_dir, "panel").select(*CANDIDATE, interest_digest(rules).alias("interests"))
+    digests = _interests(spark, data_dir, "panel").select(*CANDIDATE, interest_digest(rules).alias("interests"))
     return digests.where("interests IS NOT NULL")
 
 
 def interest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted demand for each interest per year, among all candidates and among those invited."""
-    people = stack(_profiles(spark, data_dir, layout) for layout in ("video", "votes"))
+    people = stack(_interests(spark, data_dir, layout) for layout in ("video", "votes"))
     people = mark_invited(people, read_table(spark, data_dir, "panel_exports"))
     people = lookup(people, read_cohorts(spark, data_dir, "cycle_year"), COHORT, "inner")
     demand = weighted_interests(people, ["cycle_year", "invited"]).groupBy("cycle_year", "interest").agg(
@@ -45,4 +46,8 @@ def interest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
-    return clean_profiles(read_candidates(spark, data_dir, PROFILE_EXPORTS[layout]))
+    return clean_profiles(read_table(spark, data_dir, PROFILE_EXPORTS[layout]))
+
+
+def _interests(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
+    return _profiles(spark, data_dir, layout).select(*CANDIDATE, *INTERESTS).distinct()

@@ -7,16 +7,17 @@ from evenmark.functions import cells
 from evenmark.functions.labels import abbreviate
 from evenmark.functions.rowwise import array_count
 from evenmark.operators.adjustment import adjust_scores
+from evenmark.operators.dedupe import one_row_per
 from evenmark.operators.joins import star_join
 from evenmark.operators.matching import nearest_names
 from evenmark.operators.profiles import mark_invited, school_and_gpa
 from evenmark.operators.reshape import slot_values
 from evenmark.operators.reviews import tidy_reviews
-from evenmark.operators.summaries import candidate_summary, frequency
+from evenmark.operators.summaries import frequency
 from evenmark.plans.applicants.origins import CONTACT_COLUMNS, read_contacts
 from evenmark.policy import CANDIDATE, LETTER_RATINGS
 from evenmark.sources.layouts import LETTERS
-from evenmark.sources.tables import read_candidates, read_rules, read_table
+from evenmark.sources.tables import read_rules, read_table
 
 MAX_TYPOS = 3
 
@@ -31,15 +32,17 @@ def school_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def school_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare schools by their candidates' grades, adjusted scores, letters and invitations."""
-    candidates = read_candidates(spark, data_dir, "app_exports_votes")
-    ratings = slot_values(LETTERS.slots(candidates.columns), "rating", cells.text)
-    people = candidates.select(
+    export = read_table(spark, data_dir, "app_exports_votes")
+    ratings = slot_values(LETTERS.slots(export.columns), "rating", cells.text)
+    people = export.select(
         *CANDIDATE,
-        *school_and_gpa(candidates),
+        *school_and_gpa(export),
         array_count(ratings).alias("ratings"),
         F.size(F.filter(ratings, lambda rating: rating == LETTER_RATINGS[0])).alias("top_ratings"),
     )
-    people = star_join(people, [candidate_summary(adjust_scores(tidy_reviews(candidates)))], CANDIDATE)
+    adjusted = adjust_scores(tidy_reviews(export, fields=[]))
+    standings = adjusted.groupBy(*CANDIDATE).agg(F.expr("median(score_adj) AS score_adj_median"))
+    people = star_join(one_row_per(people, CANDIDATE), [standings], CANDIDATE)
     return mark_invited(people, read_table(spark, data_dir, "panel_exports")).groupBy("school").agg(
         F.expr("count(*) AS candidates"),
         F.expr("count(DISTINCT cas_id) AS people"),

@@ -8,7 +8,6 @@ from evenmark.functions.labels import abbreviate, unite
 from evenmark.functions.rowwise import bullet
 from evenmark.operators import profiles
 from evenmark.operators.adjustment import reviewer_adjustments
-from evenmark.operators.dedupe import one_row_per
 from evenmark.operators.joins import lookup, with_summary
 from evenmark.operators.ranking import top_with_ties
 from evenmark.operators.reshape import stack
@@ -19,7 +18,7 @@ from evenmark.policy import APPLICANT_TOTAL_LIMIT, CANDIDATE, COHORT, INTERVIEW_
 from evenmark.sources.layouts import APPLICATION, VIDEO
 from evenmark.sources.sheets import run_together, write_sheet
 from evenmark.sources.stored import publish
-from evenmark.sources.tables import read_candidates, read_rules, read_table
+from evenmark.sources.tables import read_rules, read_table
 from evenmark.sources.workspace import checkpointed, output_dir
 
 BOARD = (
@@ -48,7 +47,8 @@ def applicant_summary_board(spark: SparkSession, data_dir: str, out_dir: str | N
         in_order(F.expr(f"IF(kind = '{kind}', score_adj, NULL)"), ["slot"]).alias(name)
         for name, kind in {"app_scores": "application", "vid_scores": "video"}.items()
     ]
-    totals = checkpointed(total_application_and_video(people, candidates, *score_lists, *remark_digest(",")))
+    reviews = tidy_reviews(candidates, [APPLICATION, VIDEO])
+    totals = checkpointed(total_application_and_video(people, reviews, *score_lists, *remark_digest(",")))
     board = with_summary(totals, COHORT, *quartiles("score", "total_")).withColumns(
         {
             "score_bullet": bullet("total_median", "score_adj", APPLICANT_TOTAL_LIMIT, "total_p75", "total_p25"),
@@ -70,7 +70,8 @@ def applicant_score_boxes(spark: SparkSession, data_dir: str, out_dir: str | Non
     companion charts: ``applicant_totals`` in rank order, and ``reviewer_medians`` from severe to lenient.
     """
     export, candidates = _after_exclusions(spark, data_dir)
-    totals = total_application_and_video(candidates.select(*CANDIDATE), candidates, review_list())
+    people = candidates.select(*CANDIDATE)
+    totals = total_application_and_video(people, tidy_reviews(candidates, [APPLICATION, VIDEO]), review_list())
     totals = checkpointed(rank_by_total(totals, export))
     reviews = totals.selectExpr(*CANDIDATE, "sheet_rank", "inline(reviews)")
 
@@ -96,8 +97,9 @@ def applicant_score_boxes(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's best candidates by adjusted total, ties included, with the interview places marked."""
-    candidates = read_candidates(spark, data_dir, "app_exports_video")
-    totals = total_application_and_video(candidates.select(*CANDIDATE), candidates)
+    export = read_table(spark, data_dir, "app_exports_video")
+    reviews = tidy_reviews(export, [APPLICATION, VIDEO], fields=[])
+    totals = total_application_and_video(export.select(*CANDIDATE), reviews)
     totals = checkpointed(totals.select(*CANDIDATE, "score_adj"))
     return top_with_ties(totals, COHORT, "score_adj", SHORTLIST_SIZE).selectExpr(
         *CANDIDATE,
@@ -110,9 +112,9 @@ def shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of raw scores, fits and candidate totals per cohort, and overall with a null cohort."""
-    candidates = read_candidates(spark, data_dir, "app_exports_video")
-    reviews = tidy_reviews(candidates, [APPLICATION, VIDEO])
-    totals = applicant_totals(candidates.select(*CANDIDATE), reviews.selectExpr("*", "score AS score_adj"))
+    export = read_table(spark, data_dir, "app_exports_video")
+    reviews = tidy_reviews(export, [APPLICATION, VIDEO])
+    totals = applicant_totals(export.select(*CANDIDATE).distinct(), reviews.selectExpr("*", "score AS score_adj"))
     values = stack(
         [
             reviews.selectExpr("cohort_id", "stack(2, kind, score, 'fit', fit) AS (measure, value)"),
@@ -125,5 +127,4 @@ def score_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _after_exclusions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     export = read_table(spark, data_dir, "app_exports_video")
-    kept = profiles.without_excluded(export, read_table(spark, data_dir, "cohorts"))
-    return export, one_row_per(kept, CANDIDATE)
+    return export, profiles.without_excluded(export, read_table(spark, data_dir, "cohorts"))

@@ -16,19 +16,19 @@ from evenmark.policy import CANDIDATE, COHORT
 from evenmark.sources.csv_files import read_csv, write_csv
 from evenmark.sources.layouts import APPLICATION, COMMENT_FIELDS, PHASE_TWO, VIDEO
 from evenmark.sources.sheets import replacing
-from evenmark.sources.tables import APPLICATION_EXPORTS, read_candidates, read_cohorts
+from evenmark.sources.tables import APPLICATION_EXPORTS, read_cohorts, read_table
 from evenmark.sources.workspace import new_version, output_dir
 
 
 def tidy_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed record for each application or video slot that has a numeric score."""
-    return tidy_reviews(read_candidates(spark, data_dir, "app_exports_video"), [APPLICATION, VIDEO])
+    return tidy_reviews(read_table(spark, data_dir, "app_exports_video"), [APPLICATION, VIDEO])
 
 
 def tidy_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record for each rated reference letter, from both export layouts that carry letters."""
     letters = {
-        layout: tidy_letters(read_candidates(spark, data_dir, APPLICATION_EXPORTS[layout]))
+        layout: tidy_letters(read_table(spark, data_dir, APPLICATION_EXPORTS[layout]))
         for layout in ("video", "votes")
     }
     return stack_labelled(letters, "layout")
@@ -36,15 +36,15 @@ def tidy_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each reviewer wrote about their three votes, in full, one row per scored slot."""
-    reviews = tidy_reviews(read_candidates(spark, data_dir, "app_exports_votes"), fields=COMMENT_FIELDS)
-    return columns.map_columns(reviews, COMMENT_FIELDS, cells.text).drop("kind", "score", "fit")
+    reviews = tidy_reviews(read_table(spark, data_dir, "app_exports_votes"), fields=COMMENT_FIELDS)
+    return reviews.drop("kind", "score")
 
 
 def slot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewed candidate's adjusted scores and fits side by side, one column per slot."""
-    candidates = read_candidates(spark, data_dir, "app_exports_votes")
-    numbers = [slot.number for slot in APPLICATION.slots(candidates.columns)]
-    return adjust_scores(tidy_reviews(candidates)).groupBy(*CANDIDATE).agg(
+    export = read_table(spark, data_dir, "app_exports_votes")
+    numbers = [slot.number for slot in APPLICATION.slots(export.columns)]
+    return adjust_scores(tidy_reviews(export)).groupBy(*CANDIDATE).agg(
         *slot_columns({"score": "score_adj", "fit": "fit"}, numbers),
         F.array_join(in_order(F.expr("string(int(fit))"), ["slot"]), ",").alias("fit_text"),
     )
@@ -55,7 +55,7 @@ def candidate_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The plain columns skip missing fits. The ``_strict`` ones are null as soon as one fit is missing.
     """
-    adjusted = adjust_scores(tidy_reviews(read_candidates(spark, data_dir, "app_exports_video")))
+    adjusted = adjust_scores(tidy_reviews(read_table(spark, data_dir, "app_exports_video")))
     return adjusted.groupBy(*CANDIDATE).agg(
         *quartiles_of(["score", "score_adj", "fit"]),
         strict(F.median("fit"), "fit").alias("fit_median_strict"),
@@ -71,12 +71,11 @@ def stack_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Years that the input lacks stay as they are.
     """
     tidied = {
-        layout: tidy_reviews(read_candidates(spark, data_dir, table), [APPLICATION, PHASE_TWO], ["vote_yes"])
+        layout: tidy_reviews(read_table(spark, data_dir, table), [APPLICATION, PHASE_TWO], ["fit", "vote_yes"])
         for layout, table in APPLICATION_EXPORTS.items()
     }
-    reviews = stack_labelled(tidied, "layout").withColumns(
-        {"layout": F.expr(f"IF(kind = '{PHASE_TWO.name}', kind, layout)"), "interview_vote": cells.vote("vote_yes")}
-    )
+    reviews = stack_labelled(tidied, "layout").withColumnRenamed("vote_yes", "interview_vote")
+    reviews = reviews.withColumn("layout", F.expr(f"IF(kind = '{PHASE_TWO.name}', kind, layout)"))
     # Programme and year travel with the adjustments, which spares the reviews a second join.
     about_cohort = ["program_id", "cycle_year"]
     adjustments = reviewer_adjustments(reviews, ["cohort_id", "layout"])
@@ -95,13 +94,13 @@ def sheet_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes a new version below ``cleaned_export``, reads the files back, and returns each candidate's cell
     count, text length and comments as they were read.
     """
-    candidates = read_candidates(spark, data_dir, "app_exports_votes")
-    text_columns = columns.of_type(candidates, StringType)
-    cleaned = columns.map_columns(candidates, text_columns, cells.text)
+    export = read_table(spark, data_dir, "app_exports_votes")
+    text_columns = columns.of_type(export, StringType)
+    cleaned = columns.map_columns(export, text_columns, cells.text).distinct()
     path = new_version(spark, f"{output_dir(spark, out_dir)}/cleaned_export")
     write_csv(cleaned, path)
 
-    slots = APPLICATION.slots(candidates.columns)
+    slots = APPLICATION.slots(export.columns)
     comments = [slot.columns[field] for slot in slots for field in COMMENT_FIELDS if field in slot.columns]
     filled = " + ".join(f"nvl2({quoted(name)}, 1, 0)" for name in text_columns)
     characters = " + ".join(f"coalesce(length({quoted(name)}), 0L)" for name in text_columns)

@@ -10,7 +10,7 @@ from evenmark.functions.aggregates import quartiles
 from evenmark.functions.labels import abbreviate, unite
 from evenmark.operators import columns, profiles
 from evenmark.operators.adjustment import adjust_scores
-from evenmark.operators.dedupe import one_row_per, require_one_row_per
+from evenmark.operators.dedupe import one_row_per, require_copies
 from evenmark.operators.joins import lookup, star_join
 from evenmark.operators.ranking import add_rank, best_first
 from evenmark.operators.reshape import slot_columns
@@ -33,18 +33,16 @@ VIDEO_SHEET = (
 )
 
 
-def rank_by_adjusted_median(
-    people: DataFrame, reviews: DataFrame, *also: Column, sized_by: DataFrame | None = None
-) -> DataFrame:
+def rank_by_adjusted_median(people: DataFrame, reviews: DataFrame, *also: Column, sized_by: DataFrame) -> DataFrame:
     """Summarise and rank each cohort's candidates. Those without reviews stay on the sheet, at its end."""
-    sheet = star_join(people, [candidate_summary(adjust_scores(reviews), *also)], CANDIDATE)
-    return add_rank(sheet, best_first("score_adj_median"), sized_by=people if sized_by is None else sized_by)
+    summary = candidate_summary(adjust_scores(reviews), *also)
+    sheet = star_join(one_row_per(people, CANDIDATE), [summary], CANDIDATE)
+    return add_rank(sheet, best_first("score_adj_median"), sized_by=sized_by)
 
 
-def total_application_and_video(people: DataFrame, candidates: DataFrame, *also: Column) -> DataFrame:
+def total_application_and_video(people: DataFrame, reviews: DataFrame, *also: Column) -> DataFrame:
     """Add totals of application and video scores, whose reviewers are corrected separately."""
-    adjusted = adjust_scores(tidy_reviews(candidates, [APPLICATION, VIDEO]), ["cohort_id", "kind"])
-    return applicant_totals(people, adjusted, *also)
+    return applicant_totals(one_row_per(people, CANDIDATE), adjust_scores(reviews, ["cohort_id", "kind"]), *also)
 
 
 def rank_by_total(totals: DataFrame, export: DataFrame) -> DataFrame:
@@ -63,10 +61,9 @@ def application_sheet(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes the sheets to ``application_sheet``, in folders by year, track and cohort.
     """
     export = read_table(spark, data_dir, "app_exports_phased")
-    candidates = one_row_per(export, CANDIDATE)
     first_phase = read_cohorts(spark, data_dir, "cycle_year", "track", phase=1)
-    people = lookup(_names_and_typed_school(candidates), first_phase, ["cohort_id"], "inner")
-    sheet = rank_by_adjusted_median(people, tidy_reviews(candidates), sized_by=export)
+    people = lookup(_names_and_typed_school(export), first_phase, ["cohort_id"], "inner")
+    sheet = rank_by_adjusted_median(people, tidy_reviews(export), sized_by=export)
     return write_sheet(
         sheet.selectExpr(*SCORE_SHEET, "school", "cycle_year", "track"),
         f"{output_dir(spark, out_dir)}/application_sheet",
@@ -81,7 +78,7 @@ def phase_two_application_sheet(spark: SparkSession, data_dir: str, out_dir: str
     sheets to ``phase_two_application_sheet``.
     """
     export = read_table(spark, data_dir, "app_exports_phased")
-    candidates = one_row_per(profiles.applied_for(export), CANDIDATE)
+    candidates = profiles.applied_for(export)
     reviews = tidy_reviews(candidates, [PHASE_TWO])
     sheet = rank_by_adjusted_median(_names_and_typed_school(candidates), reviews, sized_by=export)
     path = f"{output_dir(spark, out_dir)}/phase_two_application_sheet"
@@ -94,8 +91,7 @@ def application_vote_sheet(spark: SparkSession, data_dir: str, out_dir: str | No
     Writes the sheets to ``application_vote_sheet``.
     """
     export = read_table(spark, data_dir, "app_exports_votes")
-    candidates = one_row_per(export, CANDIDATE)
-    people, reviews = profiles.clean_profiles(candidates), tidy_reviews(candidates, fields=VOTE_FIELDS)
+    people, reviews = profiles.clean_profiles(export), tidy_reviews(export, fields=["fit", *VOTE_FIELDS])
     sheet = rank_by_adjusted_median(people, reviews, *recommendation_counts(), sized_by=export).selectExpr(
         *SCORE_SHEET, "onsite_yes", "onsite_no", "video_first", "school", "gpa", *profiles.INTERESTS, "in_house_rec"
     )
@@ -111,15 +107,15 @@ def application_video_sheet(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     export = read_table(spark, data_dir, "app_exports_video")
     (school_rules,) = read_rules(spark, data_dir, "school")
-    candidates = require_one_row_per(export, CANDIDATE)
-    people = profiles.clean_profiles(candidates).withColumns(
+    require_copies(export, CANDIDATE)
+    people = profiles.clean_profiles(export).withColumns(
         {
             "app_name": unite(["last_name", "first_name"], ", ", missing="null"),
             "school_abbrev": abbreviate("school", school_rules),
         }
     )
     details = [*remark_digest(";"), *_quartiles_and_slots(export), review_list()]
-    totals = total_application_and_video(people, candidates, *details)
+    totals = total_application_and_video(people, tidy_reviews(export, [APPLICATION, VIDEO]), *details)
     sheet = lay_out(columns.move_first(rank_by_total(totals, export), VIDEO_SHEET))
 
     scores = sheet.selectExpr(*CANDIDATE, "inline(reviews)")
@@ -138,9 +134,9 @@ def application_video_sheet(spark: SparkSession, data_dir: str, out_dir: str | N
     return sheet.selectExpr(*VIDEO_SHEET)
 
 
-def _names_and_typed_school(candidates: DataFrame) -> DataFrame:
-    school = columns.only(columns.starting_with(candidates, "custom_questions"), "school")
-    return candidates.select(*CANDIDATE, *profiles.names(), cells.text(school).alias("school"))
+def _names_and_typed_school(export: DataFrame) -> DataFrame:
+    school = columns.only(columns.starting_with(export, "custom_questions"), "school")
+    return export.select(*CANDIDATE, *profiles.names(), cells.text(school).alias("school"))
 
 
 def _quartiles_and_slots(export: DataFrame) -> list[Column]:

@@ -3,16 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evenmark.functions import cells
 from evenmark.functions.aggregates import correlation, quartiles
-from evenmark.operators import columns
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.joins import lookup
 from evenmark.operators.reviews import current_reviews, tidy_reviews
 from evenmark.operators.summaries import frequency, raw_median, raw_panel_medians
 from evenmark.policy import CANDIDATE, COHORT, PANELS
 from evenmark.sources.layouts import APPLICATION, ON_SITE
-from evenmark.sources.tables import read_candidates, read_table
+from evenmark.sources.tables import read_table
 
 STAGE = ("cohort_id", "stage")
 
@@ -69,9 +67,7 @@ def discordant_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     Either their adjusted scores lie further apart than the cohort's interquartile range, or one reviewer
     voted for an interview and another against.
     """
-    votes = ["vote_yes", "vote_no"]
-    reviews = tidy_reviews(read_candidates(spark, data_dir, "app_exports_votes"), fields=votes)
-    reviews = columns.map_columns(reviews, votes, cells.vote)
+    reviews = tidy_reviews(read_table(spark, data_dir, "app_exports_votes"), fields=["vote_yes", "vote_no"])
     split_vote = "count_if(vote_yes) > 0 AND count_if(vote_no) > 0 AND count_if(vote_yes OR vote_no) > 1"
     candidates = adjust_scores(reviews).groupBy(*CANDIDATE).agg(
         F.expr("count(*) AS reviews"),
@@ -87,12 +83,12 @@ def discordant_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_interview_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the application score foretold each panel's score: Pearson's and Spearman's correlation."""
-    candidates = read_candidates(spark, data_dir, "panel_exports")
-    medians = candidates.select(
-        "cohort_id",
-        raw_median(APPLICATION.slots(candidates.columns)).alias("x"),
-        *raw_panel_medians(ON_SITE.slots(candidates.columns)),
-    )
+    export = read_table(spark, data_dir, "panel_exports")
+    medians = export.select(
+        *CANDIDATE,
+        raw_median(APPLICATION.slots(export.columns)).alias("x"),
+        *raw_panel_medians(ON_SITE.slots(export.columns)),
+    ).distinct()
     by_panel = ", ".join(f"struct('{panel}' AS panel, x, {panel} AS y)" for panel in PANELS)
     pairs = medians.selectExpr("cohort_id", f"inline(array({by_panel}))").where("x IS NOT NULL AND y IS NOT NULL")
 

@@ -12,18 +12,18 @@ from evenmark.operators.reshape import stack
 from evenmark.operators.reviews import current_reviews, tidy_panel_reviews, tidy_reviews
 from evenmark.policy import CANDIDATE, COHORT, PANELS
 from evenmark.sources.layouts import APPLICATION, VIDEO
-from evenmark.sources.tables import APPLICATION_EXPORTS, read_candidates, read_cohorts, read_table
+from evenmark.sources.tables import APPLICATION_EXPORTS, read_cohorts, read_table
 
 
 def reviewer_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's application and video reviewers from severe to lenient, with their corrections."""
-    reviews = tidy_reviews(read_candidates(spark, data_dir, "app_exports_video"), [APPLICATION, VIDEO])
+    reviews = tidy_reviews(read_table(spark, data_dir, "app_exports_video"), [APPLICATION, VIDEO])
     return rank_by_severity(reviews, ["cohort_id", "kind"]).withColumnRenamed("overall_median", "cohort_median")
 
 
 def interviewer_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each interviewer's quartiles and correction, separately for every panel that they sat on."""
-    reviews = tidy_panel_reviews(read_candidates(spark, data_dir, "panel_exports"))
+    reviews = tidy_panel_reviews(read_table(spark, data_dir, "panel_exports"), fields=[])
     adjustments = reviewer_adjustments(reviews, ["cohort_id", "kind"], also=quartiles("score", "score_"))
     return adjustments.drop("reviewer_median").withColumnsRenamed(
         {"kind": "panel", "reviewer": "interviewer", "overall_median": "panel_median"}
@@ -35,7 +35,7 @@ def panel_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There, each review by someone who sat on two panels was counted twice, once with each correction.
     """
-    reviews = tidy_panel_reviews(read_candidates(spark, data_dir, "panel_exports"))
+    reviews = tidy_panel_reviews(read_table(spark, data_dir, "panel_exports"), fields=[])
     adjustments = reviewer_adjustments(reviews, ["cohort_id", "kind"]).withColumnRenamed("kind", "corrected_for")
     fanned_out = apply_adjustments(reviews, adjustments, ["cohort_id", "reviewer"], ["corrected_for"])
     fanned_out = fanned_out.selectExpr("*", "IF(kind = corrected_for, score_adj, NULL) AS proper")
@@ -52,7 +52,8 @@ def panel_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviewer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named reviewer's leniency in a programme's first phase, and its change since their last year."""
-    reviews = stack(tidy_reviews(read_candidates(spark, data_dir, table)) for table in APPLICATION_EXPORTS.values())
+    exports = (read_table(spark, data_dir, table) for table in APPLICATION_EXPORTS.values())
+    reviews = stack(tidy_reviews(export, fields=[]) for export in exports)
     first_phase = read_cohorts(spark, data_dir, "program_id", "cycle_year", phase=1)
     named = reviewer_adjustments(reviews).where("reviewer IS NOT NULL")
     years = lookup(named, first_phase, COHORT, "inner").selectExpr(

@@ -6,10 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions import cells
-from evenmark.operators.adjustment import adjust_scores
-from evenmark.operators.joins import star_join
-from evenmark.operators.ranking import add_rank, best_first
-from evenmark.operators.summaries import candidate_summary
+from evenmark.plans.applications.sheets import rank_by_adjusted_median
 from evenmark.policy import CANDIDATE, COHORT, PHASE_TWO_MARK
 from evenmark.sources import csv_text
 from evenmark.sources.csv_text import ACCEPTED, READABLE
@@ -45,7 +42,7 @@ def export_sheet_run(
 
     pending = csv_text.current_files(files)
     if ledger.last_load is not None:
-        pending = pending.join(ledger.groups("file_id").select("file_id"), "file_id", "left_anti")
+        pending = pending.join(ledger.groups().select("file_id"), "file_id", "left_anti")
     records = checkpointed(_read_records(pending))
     if ledger.last_load is None or not records.isEmpty():
         sources = records.select("cohort_id", "file_id").distinct()
@@ -97,7 +94,6 @@ def _rank(records: DataFrame) -> DataFrame:
     reviews = listed.selectExpr(*CANDIDATE, "inline(slots)").withColumns(
         {"reviewer": cells.text("reviewer"), "score": cells.number("score"), "fit": cells.first_digit("remark")}
     )
-    summary = candidate_summary(adjust_scores(reviews.where("score IS NOT NULL")))
-    sheet = star_join(listed.select(*CANDIDATE, "file_id", *NAMES), [summary], CANDIDATE).fillna({"reviews": 0})
-    sheet = add_rank(sheet, best_first("score_adj_median"), sized_by=records)
-    return sheet.selectExpr(*SHEET, "low_fit", *NAMES)
+    people = listed.select(*CANDIDATE, "file_id", *NAMES)
+    sheet = rank_by_adjusted_median(people, reviews.where("score IS NOT NULL"), sized_by=records)
+    return sheet.fillna({"reviews": 0}).selectExpr(*SHEET, "low_fit", *NAMES)

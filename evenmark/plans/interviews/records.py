@@ -8,12 +8,12 @@ from evenmark.operators.reshape import tidy_slots
 from evenmark.operators.reviews import tidy_panel_reviews
 from evenmark.policy import CANDIDATE
 from evenmark.sources.layouts import ON_SITE
-from evenmark.sources.tables import read_candidates
+from evenmark.sources.tables import read_table
 
 
 def tidy_panel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed record for each panel slot that has both an interviewer and a numeric score."""
-    reviews = tidy_panel_reviews(read_candidates(spark, data_dir, "panel_exports"))
+    reviews = tidy_panel_reviews(read_table(spark, data_dir, "panel_exports"))
     return reviews.withColumnsRenamed({"kind": "panel", "reviewer": "interviewer"})
 
 
@@ -22,8 +22,8 @@ def tidy_station_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Text that cannot be read is kept with a null number, so that someone can follow it up.
     """
-    candidates = read_candidates(spark, data_dir, "station_exports")
-    slots = tidy_slots(candidates, ON_SITE.slots(candidates.columns), ["score", "remark"], CANDIDATE)
+    export = read_table(spark, data_dir, "station_exports")
+    slots = tidy_slots(export, ON_SITE.slots(export.columns), ["score", "remark"], CANDIDATE)
     values = slots.where("score IS NOT NULL OR remark IS NOT NULL").selectExpr(
         *CANDIDATE, "kind AS station", "slot", "stack(2, 'score', score, 'fit', remark) AS (metric, raw_text)"
     )
@@ -31,4 +31,4 @@ def tidy_station_values(spark: SparkSession, data_dir: str) -> DataFrame:
         cells.labelled_fit("raw_text", cells.STATION_LABEL)
     )
     filled = values.withColumn("raw_text", cells.text("raw_text")).where("raw_text IS NOT NULL")
-    return filled.withColumn("parsed", parsed)
+    return filled.distinct().withColumn("parsed", parsed)

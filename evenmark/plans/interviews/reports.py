@@ -19,7 +19,7 @@ from evenmark.operators.reviews import tidy_panel_reviews
 from evenmark.operators.summaries import benchmark, panel_totals
 from evenmark.policy import CANDIDATE, COHORT, CORE_PANELS, PANELS, TOP_SCORES
 from evenmark.sources.sheets import write_sheet
-from evenmark.sources.tables import read_candidates, read_rules, read_table
+from evenmark.sources.tables import read_rules, read_table
 from evenmark.sources.workspace import checkpointed, output_dir
 
 MEASURES = ("total", "fit", *PANELS)
@@ -31,9 +31,8 @@ def panel_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Values are rounded for print after ranking. Writes the report tables to ``panel_report``.
     """
     export = read_table(spark, data_dir, "panel_exports")
-    candidates = one_row_per(export, CANDIDATE)
-    people = _described(spark, data_dir, candidates, "school")
-    report = _ranked(adjusted_panel_totals(people, candidates, with_application=True), export)
+    people = _described(spark, data_dir, export, "school")
+    report = _ranked(adjusted_panel_totals(people, export, with_application=True), export)
     report = columns.map_columns(report, [*MEASURES, "app_score"], lambda name: F.bround(name, 1)).selectExpr(
         *CANDIDATE,
         *("sheet_rank", "full_name", "school_abbrev", *MEASURES, "app_score", "bround(gpa, 2) AS gpa", "interests"),
@@ -47,9 +46,8 @@ def panel_report_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     ``name_position`` counts from the bottom of the axis, so the best candidate has the highest.
     """
     export = read_table(spark, data_dir, "panel_exports")
-    candidates = one_row_per(export, CANDIDATE)
-    people = profiles.clean_profiles(candidates).select(*CANDIDATE, _full_name())
-    report = _ranked(adjusted_panel_totals(people, candidates), export)
+    people = profiles.clean_profiles(export).select(*CANDIDATE, _full_name())
+    report = _ranked(adjusted_panel_totals(people, export), export)
     report = checkpointed(report.selectExpr(*CANDIDATE, "full_name", "sheet_rank", *MEASURES))
     medians = F.array(*map(F.median, MEASURES)).alias("medians")
     report = with_summary(report, COHORT, medians, F.expr("count(*) AS cohort_size"))
@@ -64,8 +62,8 @@ def panel_report_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's quartiles of its candidates' adjusted panel values and totals, and their median fit."""
-    candidates = read_candidates(spark, data_dir, "panel_exports")
-    totals = adjusted_panel_totals(candidates.select(*CANDIDATE), candidates)
+    export = read_table(spark, data_dir, "panel_exports")
+    totals = adjusted_panel_totals(export.select(*CANDIDATE), export)
     values = totals.unpivot("cohort_id", list(MEASURES), "measure", "value")
     benchmarks = values.groupBy("cohort_id", "measure").agg(*benchmark("value"))
     return columns.map_columns(benchmarks, ["p25", "p75"], lambda name: F.expr(f"IF(measure = 'fit', NULL, {name})"))
@@ -78,9 +76,8 @@ def interview_summary_board(spark: SparkSession, data_dir: str, out_dir: str | N
     plain values added, to ``interview_summary_board``.
     """
     export = read_table(spark, data_dir, "panel_exports")
-    candidates = one_row_per(export, CANDIDATE)
-    people = _described(spark, data_dir, candidates, "school_short")
-    totals = adjusted_panel_totals(people, candidates, CORE_PANELS, with_application=True)
+    people = _described(spark, data_dir, export, "school_short")
+    totals = adjusted_panel_totals(people, export, CORE_PANELS, with_application=True)
     totals = checkpointed(totals.withColumnRenamed("app_score", "app"))
 
     panel_limits = {panel: TOP_SCORES[panel] for panel in CORE_PANELS}
@@ -94,11 +91,11 @@ def interview_summary_board(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def adjusted_panel_totals(
-    people: DataFrame, candidates: DataFrame, panels: Sequence[str] = PANELS, *, with_application: bool = False
+    people: DataFrame, export: DataFrame, panels: Sequence[str] = PANELS, *, with_application: bool = False
 ) -> DataFrame:
     """Add to ``people`` the adjusted panel values, total and fit found in their wide export rows."""
-    reviews = tidy_panel_reviews(candidates, panels, with_application=with_application)
-    return panel_totals(people, adjust_scores(reviews, ["cohort_id", "kind"]), panels)
+    reviews = tidy_panel_reviews(export, panels, with_application=with_application)
+    return panel_totals(one_row_per(people, CANDIDATE), adjust_scores(reviews, ["cohort_id", "kind"]), panels)
 
 
 def _ranked(totals: DataFrame, export: DataFrame) -> DataFrame:
@@ -109,9 +106,9 @@ def _full_name() -> Column:
     return unite(["last_name", "first_name"], ", ", missing="NA").alias("full_name")
 
 
-def _described(spark: SparkSession, data_dir: str, candidates: DataFrame, school_style: str) -> DataFrame:
+def _described(spark: SparkSession, data_dir: str, export: DataFrame, school_style: str) -> DataFrame:
     school_rules, interest_rules = read_rules(spark, data_dir, school_style, "interest")
-    return profiles.clean_profiles(candidates).select(
+    return profiles.clean_profiles(export).select(
         *CANDIDATE,
         _full_name(),
         abbreviate("school", school_rules).alias("school_abbrev"),

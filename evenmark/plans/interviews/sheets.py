@@ -8,7 +8,6 @@ from evenmark.functions import cells
 from evenmark.functions.labels import abbreviate
 from evenmark.functions.rowwise import array_count, row_median, row_sum
 from evenmark.operators import columns, profiles, summaries
-from evenmark.operators.dedupe import one_row_per
 from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import add_rank, best_first
 from evenmark.operators.reshape import slot_values
@@ -44,7 +43,7 @@ def panel_interview_sheet(spark: SparkSession, data_dir: str, out_dir: str | Non
     (school_rules,) = read_rules(spark, data_dir, "school")
     slots = ON_SITE.slots(export.columns)
     parsed = profiles.clean_profiles(
-        one_row_per(export, CANDIDATE),
+        export,
         slot_values(slots, "score", cells.number).alias("scores"),
         slot_values(slots, "remark", lambda remark: cells.labelled_fit(remark, cells.PANEL_LABEL)).alias("fits"),
         *summaries.raw_panel_medians(slots),
@@ -56,7 +55,7 @@ def panel_interview_sheet(spark: SparkSession, data_dir: str, out_dir: str | Non
         *summaries.interview_summary("scores"),
         *summaries.fit_summary("fits", rated=array_count("fits") > 0),
     ).drop("scores", "fits")
-    sheet = add_rank(sheet, best_first("interview_median", "fit_median"), sized_by=export)
+    sheet = add_rank(sheet.distinct(), best_first("interview_median", "fit_median"), sized_by=export)
     path = f"{output_dir(spark, out_dir)}/panel_interview_sheet"
     return write_sheet(columns.move_first(sheet, PANEL_SHEET), path).selectExpr(*PANEL_SHEET)
 
@@ -73,7 +72,7 @@ def station_interview_sheet(spark: SparkSession, data_dir: str, out_dir: str | N
     interviewed = export.where(F.isnotnull(cells.text("interview_leadership_score_0")))
     years = read_cohorts(spark, data_dir, "cycle_year")
     weight = F.expr(f"IF(cycle_year < {STATION_WEIGHT_SINCE}, 1D, {STATION_WEIGHT}D)")
-    parsed = lookup(one_row_per(interviewed, CANDIDATE), years, COHORT).select(
+    parsed = lookup(interviewed, years, COHORT).select(
         *CANDIDATE,
         *profiles.names(),
         *profiles.school_and_gpa(export),
@@ -86,7 +85,7 @@ def station_interview_sheet(spark: SparkSession, data_dir: str, out_dir: str | N
         "*", *summaries.interview_summary("scores"), *summaries.fit_summary("fits", rated=array_count("remarks") > 0)
     ).drop("scores", "fits", "remarks")
     # Rounded, so that floating-point noise from the weight does not decide what is really a tie.
-    sheet = add_rank(sheet, best_first(F.round("interview_median", 6), "fit_median"), sized_by=export)
+    sheet = add_rank(sheet.distinct(), best_first(F.round("interview_median", 6), "fit_median"), sized_by=export)
     path = f"{output_dir(spark, out_dir)}/station_interview_sheet"
     return write_sheet(columns.move_first(sheet, STATION_SHEET), path, covering=export).selectExpr(*STATION_SHEET)
 

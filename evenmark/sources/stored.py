@@ -136,18 +136,18 @@ class GroupedTable(StoredTable):
 
     def replace(self, load: int, groups: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the new content of ``groups``, which has one row for each group."""
-        self.add(load, stack([rows.selectExpr("*", "false AS _head"), groups.selectExpr("*", "true AS _head")]))
+        self.add(load, stack([rows, groups.selectExpr(*self.keys, "struct(*) AS _head")]))
 
-    def groups(self, *columns: str) -> DataFrame:
-        """The keys and the given columns of the row with which each group was last replaced."""
-        heads = self._scan().where("_head").select(*self.keys, "_load", *columns)
-        return latest_per(heads, self.keys, ["_load"]).drop("_load")
+    def groups(self) -> DataFrame:
+        """For each group, the row of ``groups`` with which it was last replaced."""
+        heads = self._scan().where("_head IS NOT NULL").select(*self.keys, "_load", "_head")
+        return latest_per(heads, self.keys, ["_load"]).select("_head.*")
 
     def read(self, *, touching: DataFrame | None = None, after: int | None = None) -> DataFrame:
-        return super().read(touching=touching, after=after).where("NOT _head").drop("_head")
+        return super().read(touching=touching, after=after).where("_head IS NULL").drop("_head")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        newest = rows.where("_head").groupBy(*self.keys).agg(F.expr("max(_load) AS _load"))
+        newest = rows.where("_head IS NOT NULL").groupBy(*self.keys).agg(F.expr("max(_load) AS _load"))
         return keep_matching(rows, newest)
 
 

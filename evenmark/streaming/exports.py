@@ -36,18 +36,18 @@ class InterviewSummaries(LiveJob):
         self.unreadable.add(number, batch.where(f"NOT ({READABLE})").drop("header"))
         files = csv_text.current_files(batch).selectExpr("*", f"struct({', '.join(FILE_ORDER)}) AS version")
         if self.summaries.last_load is not None:
-            stored = self.summaries.groups("version").withColumnRenamed("version", "stored")
+            stored = self.summaries.groups().withColumnRenamed("version", "stored")
             files = files.join(stored, "cohort_id", "left").where("stored IS NULL OR version > stored")
 
         files = files.withColumn("scores_at", csv_text.positions_matching(INTERVIEW_SCORE_COLUMN))
         scores = F.transform("scores_at", lambda position: cells.number(F.get("fields", position)))
         records = csv_text.parse_records(files).withColumn("scores", scores)
         records = checkpointed(records.select(*CANDIDATE, "file_id", *interview_summary("scores"), "status", "version"))
-        scored = records.where(f"{ACCEPTED} AND num_interview_scores > 0").drop("status")
+        scored = records.where(f"{ACCEPTED} AND num_interview_scores > 0").drop("status", "version")
         self.summaries.replace(number, records.select("cohort_id", "version").distinct(), scored)
 
     def result(self) -> DataFrame:
-        return self.summaries.read().drop("version")
+        return self.summaries.read()
 
 
 def stream_export_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -134,5 +134,5 @@ def test_themes_recover_planted_subjects(spark, tmp_path):
     assert max(Counter((row.cas_id, row.theme_rank) for row in themes).values()) == 1
     main = {row.cas_id: row for row in themes if row.theme_rank == 1}
     assert set(main) == set(range(240))
-    assert np.mean([row.theme.split(", ")[0] in subjects[cas_id % 6] for cas_id, row in main.items()]) >= 0.9
+    assert np.mean([row.theme.split()[0] in subjects[cas_id % 6] for cas_id, row in main.items()]) >= 0.9
     assert not any("noted" in row.theme for row in themes)

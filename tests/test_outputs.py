@@ -1,7 +1,6 @@
 """What the jobs write: sheets per cohort, side tables, and what a rerun does to them."""
 
 import pytest
-from pyspark.errors import PySparkException
 
 from evenmark.jobs import JOBS
 from evenmark.sources import sheets
@@ -85,7 +84,7 @@ def test_video_sheet_writes_details_and_side_tables(spark, tmp_path):
 def test_video_sheet_writes_nothing_if_a_candidate_has_two_different_rows(spark, tmp_path):
     write_table(tmp_path, "label_rules", [])
     rows = [video_row(7, interview_video_score_0="5"), video_row(7, interview_video_score_0="6")]
-    with pytest.raises(PySparkException, match="two different rows"):
+    with pytest.raises(ValueError, match="two different rows"):
         JOBS["application_video_sheet"](spark, write_table(tmp_path, "app_exports_video", rows), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 

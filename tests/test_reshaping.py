@@ -64,17 +64,17 @@ def test_two_columns_for_one_field_are_refused():
         VIDEO.slots(["interview_video_remark_0", "interview_video_remarks_0"])
 
 
-def test_tidying_keeps_gaps_fills_absent_fields_and_does_not_shuffle(spark):
+def test_tidying_keeps_gaps_fills_absent_fields_and_shuffles_only_to_drop_copies(spark):
     fields = ["score_0", "score_4", "reviewer_0"]
     names = ", ".join(f"assignment_application_scoring_{field} string" for field in fields)
     export = spark.createDataFrame([(1, 1, "5", None, "r1"), (1, 2, "7", "8", " r1")], f"cohort_id long, cas_id long, {names}")
-    reviews = tidy_reviews(export)
+    reviews = tidy_reviews(export.union(export))
     assert rows_of(reviews, "cas_id", "slot", "score", "reviewer", "fit") == [
         (1, 0, 5, "r1", None),
         (2, 0, 7, "r1", None),
         (2, 4, 8, None, None),
     ]
-    assert "Exchange" not in reviews._jdf.queryExecution().executedPlan().toString()
+    assert reviews._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert tidy_reviews(export, [VIDEO]).collect() == []
 
 
@@ -94,10 +94,11 @@ def test_stacking_fills_missing_columns(spark):
 def test_copies_are_dropped_but_differing_rows_fail(spark):
     schema = "id int, a string, b string"
     copies = spark.createDataFrame([(1, "x", None), (1, "x", None), (2, None, None)], schema)
-    assert rows_of(dedupe.require_one_row_per(copies, ["id"])) == [(1, "x", None), (2, None, None)]
+    dedupe.require_copies(copies, ["id"])
+    assert rows_of(dedupe.one_row_per(copies, ["id"])) == [(1, "x", None), (2, None, None)]
     differing = copies.union(spark.createDataFrame([(1, None, "x")], schema))
-    with pytest.raises(PySparkException, match='two different rows for {"id":1}'):
-        dedupe.require_one_row_per(differing, ["id"]).select("id").collect()
+    with pytest.raises(ValueError, match="two different rows for {'id': 1}"):
+        dedupe.require_copies(differing, ["id"])
 
 
 def test_latest_row_wins_even_with_nulls(spark):

@@ -2,8 +2,6 @@
 
 from datetime import date, datetime
 
-import pytest
-
 from evenmark.__main__ import main
 from evenmark.plans.exports.loading import ExportMerge, export_ingest, export_merge
 from evenmark.plans.exports.sheet_run import export_sheet_run
