@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from evenmark.models import comments, forecasts, least_squares, median_polish, pools, strengths, styles
 from evenmark.plans.applicants import movement, origins, profiles, schools
-from evenmark.plans.applications import boards
+from evenmark.plans.applications import audits, boards
 from evenmark.plans.applications import records as application_records
 from evenmark.plans.applications import sheets as application_sheets
 from evenmark.plans.calibration import agreement, leniency, robustness
@@ -36,6 +36,8 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         application_records.candidate_quartiles,
         application_records.stack_cohorts,
         application_records.sheet_csv_round_trip,
+        audits.unreadable_scores,
+        audits.exclusion_audit,
     ],
     "interviews": [
         interview_sheets.panel_interview_sheet,
@@ -47,6 +49,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         reports.interview_summary_board,
         interview_records.tidy_panel_scores,
         interview_records.tidy_station_values,
+        interview_records.station_medians,
     ],
     "applicants": [
         profiles.candidate_profiles,

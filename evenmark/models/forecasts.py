@@ -59,7 +59,8 @@ def interview_invite_model(
     folder = output_dir(spark, out_dir)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     scored = predict_chances(assembler, "invited", past, new, f"{folder}/invite_model")
-    return report_chances(scored.select(*CANDIDATE, "invited", "probability"), "invited", f"{folder}/invite_model_quality")
+    scored = scored.select(*CANDIDATE, "invited", "probability")
+    return report_chances(scored, "invited", f"{folder}/invite_model_quality")
 
 
 def interview_score_forecast(

@@ -52,7 +52,7 @@ def overdue_score_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
     estimate = "coalesce(cohort_mean, baseline) + coalesce(merit, 0) + coalesce(bias, 0)"
     forecast = overdue.selectExpr(
         *CANDIDATE,
-        *("slot", "reviewer_id", "score AS actual_score", "baseline"),
+        "slot", "reviewer_id", "score AS actual_score", "baseline",
         f"greatest(0, least({top}, {estimate})) AS predicted_score",
     )
     return report_errors(forecast, f"{output_dir(spark, out_dir)}/overdue_score_quality")

@@ -75,7 +75,7 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
         return tabled(pairs.toDF(*REVIEWER, "linked").where("reviewer_id != linked").distinct())
 
     def both_ways(pairs: DataFrame) -> DataFrame:
-        return pairs.selectExpr("cohort_id", "stack(2, reviewer_id, linked, linked, reviewer_id) AS (reviewer_id, linked)")
+        return pairs.union(pairs.select("cohort_id", "linked", "reviewer_id"))
 
     def settled(pairs: DataFrame) -> bool:
         around = both_ways(pairs).groupBy(*REVIEWER).agg(F.expr("count(*) AS links"), smallest)

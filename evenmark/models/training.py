@@ -22,14 +22,16 @@ def fit_and_reload(stages: Sequence[Estimator | Transformer], training: DataFram
     return PipelineModel.load(path)
 
 
-def predict_chances(features: Transformer, label: str, training: DataFrame, held_out: DataFrame, folder: str) -> DataFrame:
+def predict_chances(
+    features: Transformer, label: str, training: DataFrame, held_out: DataFrame, folder: str
+) -> DataFrame:
     """Add to ``held_out`` the ``probability`` of a boolean label, by logistic regression.
 
     With nothing to learn from, no model is saved and every chance is even.
     """
     if training.isEmpty():
         return held_out.withColumn("probability", F.lit(0.5))
-    regression = LogisticRegression(regParam=0.01, tol=1e-4, family="binomial", probabilityCol="chances")
+    regression = LogisticRegression(regParam=0.01, maxIter=20, family="binomial", probabilityCol="chances")
     model = fit_and_reload([features, regression], training.selectExpr("*", f"double({label}) AS label"), folder)
     return model.transform(held_out).select(*held_out.columns, vector_to_array("chances")[1].alias("probability"))
 

@@ -35,7 +35,8 @@ def nearest_names(rows: DataFrame, name: str, official: DataFrame, official_name
         .selectExpr("*", f"explode(sequence(greatest({start} - {max_edits}, 1), {start} + {max_edits})) AS start")
         .selectExpr(name, "chunk_no", f"substring({name}, start, {CHUNK_LENGTH}) AS chunk")
     )
-    pairs = lookup(probes, rarest, chunk, "inner").where(f"abs(length({name}) - length({official_name})) <= {max_edits}")
+    similar_length = f"abs(length({name}) - length({official_name})) <= {max_edits}"
+    pairs = lookup(probes, rarest, chunk, "inner").where(similar_length)
     distance = f"levenshtein({name}, {official_name}) AS edit_distance"
     nearest = pairs.groupBy(name).agg(F.expr(f"min(struct({distance}, {official_name})) AS nearest"))
     matches = nearest.selectExpr(name, f"nearest.{official_name}", "nearest.edit_distance")

@@ -67,10 +67,15 @@ def applied_for(export: DataFrame, designation: str = PHASE_TWO_MARK) -> DataFra
     return export.where(found)
 
 
+def excluded_names(cohorts: DataFrame) -> DataFrame:
+    """The cohorts' exclusion lists as rows of ``cohort_id`` and ``last_name``."""
+    return cohorts.selectExpr("cohort_id", "explode(array_distinct(array_compact(excluded_last_names))) AS last_name")
+
+
 def without_excluded(export: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Drop candidates whose last name is on their cohort's exclusion list, spelled exactly alike."""
-    listed = cohorts.selectExpr("cohort_id", "explode(array_distinct(excluded_last_names)) AS last_name")
-    return exclude(export, listed, {"cohort_id": F.col("cohort_id"), "last_name": cells.text("last_name")})
+    compared = {"cohort_id": F.col("cohort_id"), "last_name": cells.text("last_name")}
+    return exclude(export, excluded_names(cohorts), compared)
 
 
 def mark_invited(candidates: DataFrame, interview_export: DataFrame) -> DataFrame:

@@ -15,6 +15,15 @@ from evenmark.policy import CANDIDATE, PANELS, WEIGHTED_STATIONS
 from evenmark.sources.layouts import Slot
 
 
+def by_candidate(reviews: DataFrame) -> DataFrame:
+    """Bring each candidate's reviews together ahead of a summary with many medians.
+
+    Only for wide exports, whose columns limit a candidate to a few reviews. These lie scattered after the
+    reviewer join, so aggregating before the shuffle would merge nothing and only inflate every row.
+    """
+    return reviews.repartition(*CANDIDATE)
+
+
 def candidate_summary(adjusted: DataFrame, *also: Column, by: Sequence[str] = CANDIDATE) -> DataFrame:
     """Per candidate: ``reviews``, medians of adjusted score, raw score and fit, and ``low_fit``."""
     return adjusted.groupBy(*by).agg(

@@ -11,7 +11,7 @@ from evenmark.operators.overlap import closest_rivals
 from evenmark.operators.reshape import slot_values, stack
 from evenmark.policy import CANDIDATE, COHORT
 from evenmark.sources.layouts import APPLICATION, ON_SITE, PHASE_TWO, Block, find_slots
-from evenmark.sources.tables import APPLICATION_EXPORTS, read_cohorts, read_table
+from evenmark.sources.tables import APPLICATION_EXPORTS, INTERVIEW_EXPORTS, read_cohorts, read_table
 from evenmark.sources.workspace import checkpointed
 
 RIVALS_LISTED = 5
@@ -29,7 +29,7 @@ def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     applications = stack(scored(table, APPLICATION, PHASE_TWO) for table in APPLICATION_EXPORTS.values())
-    interviews = stack(scored(table, ON_SITE) for table in ("panel_exports", "station_exports"))
+    interviews = stack(scored(table, ON_SITE) for table in INTERVIEW_EXPORTS.values())
     steps = stack(
         [
             applications.selectExpr(*CANDIDATE, "true AS applied", "scored AS reviewed"),

@@ -7,15 +7,13 @@ from evenmark.operators.joins import lookup, with_summary
 from evenmark.operators.profiles import INTERESTS, clean_profiles, interest_digest, mark_invited, weighted_interests
 from evenmark.operators.reshape import stack, stack_labelled
 from evenmark.policy import CANDIDATE, COHORT, INTEREST_WEIGHTS
-from evenmark.sources.tables import read_cohorts, read_rules, read_table
+from evenmark.sources.tables import WIDE_EXPORTS, read_cohorts, read_rules, read_table
 from evenmark.sources.workspace import checkpointed
 
-PROFILE_EXPORTS = {"video": "app_exports_video", "votes": "app_exports_votes", "panel": "panel_exports"}
-
 
 def candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, typed profiles of all export layouts that have one, as a single table."""
-    by_layout = {layout: _profiles(spark, data_dir, layout) for layout in PROFILE_EXPORTS}
+    by_layout = {layout: _profiles(spark, data_dir, layout) for layout in ("video", "votes", "panel")}
     return stack_labelled(by_layout, "layout").distinct()
 
 
@@ -46,7 +44,7 @@ def interest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
-    return clean_profiles(read_table(spark, data_dir, PROFILE_EXPORTS[layout]))
+    return clean_profiles(read_table(spark, data_dir, WIDE_EXPORTS[layout]))
 
 
 def _interests(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:

@@ -1,0 +1,46 @@
+"""What the sheets leave out without saying so."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from evenmark.functions import cells
+from evenmark.operators.joins import lookup
+from evenmark.operators.profiles import excluded_names
+from evenmark.operators.reshape import stack_labelled, tidy_slots
+from evenmark.operators.summaries import frequency
+from evenmark.policy import CANDIDATE
+from evenmark.sources.layouts import APPLICATION, ON_SITE, PHASE_TWO, VIDEO, find_slots
+from evenmark.sources.tables import WIDE_EXPORTS, read_table
+
+
+def unreadable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score cells that hold something other than a number, such as ``31,5`` or ``28/40``, in any wide export.
+
+    Every sheet skips these reviews, so this is the list to send back to the reviewers before ranking.
+    """
+
+    def slots_of(table: str) -> DataFrame:
+        export = read_table(spark, data_dir, table)
+        slots = find_slots(export.columns, APPLICATION, PHASE_TWO, VIDEO, ON_SITE)
+        return tidy_slots(export, slots, ["reviewer", "score"], CANDIDATE)
+
+    slots = stack_labelled({layout: slots_of(table) for layout, table in WIDE_EXPORTS.items()}, "layout")
+    cleaned = slots.withColumns({"reviewer": cells.text("reviewer"), "raw_text": cells.text("score")}).drop("score")
+    return cleaned.where(~F.col("raw_text").rlike(cells.PLAIN_DECIMAL)).distinct()
+
+
+def exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each name on an exclusion list does to the dashboards, which exclude by exact last name.
+
+    ``excluded`` above 1 means that a namesake is dropped too. ``other_case`` counts candidates who stay only
+    because their name is capitalised differently. Cohorts without a dashboard are not listed.
+    """
+    export = read_table(spark, data_dir, "app_exports_video")
+    people = export.select(*CANDIDATE, cells.text("last_name").alias("spelling")).distinct()
+    spellings = frequency(people, ["cohort_id", "spelling"]).withColumn("folded", F.lower("spelling"))
+    listed = excluded_names(read_table(spark, data_dir, "cohorts")).withColumn("folded", F.lower("last_name"))
+    listed = listed.join(export.select("cohort_id").distinct(), "cohort_id", "left_semi")
+    return lookup(listed, spellings, ["cohort_id", "folded"]).groupBy("cohort_id", "last_name").agg(
+        F.expr("sum(IF(spelling = last_name, people, 0)) AS excluded"),
+        F.expr("sum(IF(spelling != last_name, people, 0)) AS other_case"),
+    )

@@ -23,8 +23,8 @@ from evenmark.sources.workspace import checkpointed, output_dir
 
 BOARD = (
     *CANDIDATE,
-    *("sheet_rank", "score_adj", "score_bullet", "low_remarks"),
-    *("app_adj_median", "app_scores", "vid_adj_median", "vid_scores"),
+    "sheet_rank", "score_adj", "score_bullet", "low_remarks",
+    "app_adj_median", "app_scores", "vid_adj_median", "vid_scores",
 )
 
 

@@ -12,6 +12,7 @@ from evenmark.operators.adjustment import adjust_scores, apply_adjustments, revi
 from evenmark.operators.joins import lookup
 from evenmark.operators.reshape import slot_columns, stack_labelled
 from evenmark.operators.reviews import tidy_letters, tidy_reviews
+from evenmark.operators.summaries import by_candidate
 from evenmark.policy import CANDIDATE, COHORT
 from evenmark.sources.csv_files import read_csv, write_csv
 from evenmark.sources.layouts import APPLICATION, COMMENT_FIELDS, PHASE_TWO, VIDEO
@@ -56,7 +57,7 @@ def candidate_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     The plain columns skip missing fits. The ``_strict`` ones are null as soon as one fit is missing.
     """
     adjusted = adjust_scores(tidy_reviews(read_table(spark, data_dir, "app_exports_video")))
-    return adjusted.groupBy(*CANDIDATE).agg(
+    return by_candidate(adjusted).groupBy(*CANDIDATE).agg(
         *quartiles_of(["score", "score_adj", "fit"]),
         strict(F.median("fit"), "fit").alias("fit_median_strict"),
         count_low().alias("low_fit"),

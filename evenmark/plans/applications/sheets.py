@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from evenmark.functions import cells
 from evenmark.functions.aggregates import quartiles
 from evenmark.functions.labels import abbreviate, unite
-from evenmark.operators import columns, profiles
+from evenmark.operators import columns, profiles, summaries
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.dedupe import one_row_per, require_copies
 from evenmark.operators.joins import lookup, star_join
 from evenmark.operators.ranking import add_rank, best_first
 from evenmark.operators.reshape import slot_columns
 from evenmark.operators.reviews import tidy_reviews
-from evenmark.operators.summaries import applicant_totals, candidate_summary, recommendation_counts, remark_digest
 from evenmark.policy import CANDIDATE
 from evenmark.sources.layouts import APPLICATION, PHASE_TWO, VIDEO, VOTE_FIELDS
 from evenmark.sources.sheets import lay_out, run_together, write_per_cohort, write_sheet
@@ -24,25 +23,26 @@ from evenmark.sources.workspace import output_dir
 
 SCORE_SHEET = (
     *CANDIDATE,
-    *("sheet_rank", "first_name", "last_name", "score_adj_median", "score_median", "fit_median", "low_fit"),
+    "sheet_rank", "first_name", "last_name", "score_adj_median", "score_median", "fit_median", "low_fit",
 )
 VIDEO_SHEET = (
     *CANDIDATE,
-    *("sheet_rank", "app_name", "score", "score_adj", "app_median", "vid_median"),
-    *("app_adj_median", "vid_adj_median", "remarks", "low_remarks"),
+    "sheet_rank", "app_name", "score", "score_adj", "app_median", "vid_median",
+    "app_adj_median", "vid_adj_median", "remarks", "low_remarks",
 )
 
 
 def rank_by_adjusted_median(people: DataFrame, reviews: DataFrame, *also: Column, sized_by: DataFrame) -> DataFrame:
     """Summarise and rank each cohort's candidates. Those without reviews stay on the sheet, at its end."""
-    summary = candidate_summary(adjust_scores(reviews), *also)
+    summary = summaries.candidate_summary(summaries.by_candidate(adjust_scores(reviews)), *also)
     sheet = star_join(one_row_per(people, CANDIDATE), [summary], CANDIDATE)
     return add_rank(sheet, best_first("score_adj_median"), sized_by=sized_by)
 
 
 def total_application_and_video(people: DataFrame, reviews: DataFrame, *also: Column) -> DataFrame:
     """Add totals of application and video scores, whose reviewers are corrected separately."""
-    return applicant_totals(one_row_per(people, CANDIDATE), adjust_scores(reviews, ["cohort_id", "kind"]), *also)
+    adjusted = summaries.by_candidate(adjust_scores(reviews, ["cohort_id", "kind"]))
+    return summaries.applicant_totals(one_row_per(people, CANDIDATE), adjusted, *also)
 
 
 def rank_by_total(totals: DataFrame, export: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def application_vote_sheet(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     export = read_table(spark, data_dir, "app_exports_votes")
     people, reviews = profiles.clean_profiles(export), tidy_reviews(export, fields=["fit", *VOTE_FIELDS])
-    sheet = rank_by_adjusted_median(people, reviews, *recommendation_counts(), sized_by=export).selectExpr(
+    sheet = rank_by_adjusted_median(people, reviews, *summaries.recommendation_counts(), sized_by=export).selectExpr(
         *SCORE_SHEET, "onsite_yes", "onsite_no", "video_first", "school", "gpa", *profiles.INTERESTS, "in_house_rec"
     )
     return write_sheet(sheet, f"{output_dir(spark, out_dir)}/application_vote_sheet")
@@ -114,7 +114,7 @@ def application_video_sheet(spark: SparkSession, data_dir: str, out_dir: str | N
             "school_abbrev": abbreviate("school", school_rules),
         }
     )
-    details = [*remark_digest(";"), *_quartiles_and_slots(export), review_list()]
+    details = [*summaries.remark_digest(";"), *_quartiles_and_slots(export), review_list()]
     totals = total_application_and_video(people, tidy_reviews(export, [APPLICATION, VIDEO]), *details)
     sheet = lay_out(columns.move_first(rank_by_total(totals, export), VIDEO_SHEET))
 

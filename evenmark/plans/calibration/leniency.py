@@ -10,6 +10,7 @@ from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import add_standing
 from evenmark.operators.reshape import stack
 from evenmark.operators.reviews import current_reviews, tidy_panel_reviews, tidy_reviews
+from evenmark.operators.summaries import by_candidate
 from evenmark.policy import CANDIDATE, COHORT, PANELS
 from evenmark.sources.layouts import APPLICATION, VIDEO
 from evenmark.sources.tables import APPLICATION_EXPORTS, read_cohorts, read_table
@@ -40,7 +41,7 @@ def panel_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     fanned_out = apply_adjustments(reviews, adjustments, ["cohort_id", "reviewer"], ["corrected_for"])
     fanned_out = fanned_out.selectExpr("*", "IF(kind = corrected_for, score_adj, NULL) AS proper")
     proper, mixed = ({f"{panel}_{way}": panel for panel in PANELS} for way in ("proper", "mixed"))
-    medians = fanned_out.groupBy(*CANDIDATE).agg(
+    medians = by_candidate(fanned_out).groupBy(*CANDIDATE).agg(
         F.expr("count(proper) AS reviews"),
         F.expr("count(*) AS fanout_values"),
         *medians_by_level("proper", "kind", proper),

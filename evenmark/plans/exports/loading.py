@@ -54,7 +54,7 @@ def _describe_records(files: DataFrame) -> DataFrame:
         }
     )
     return records.selectExpr(
-        *("file_id", *SERIES, "header_fault", "record_no", "status", "cas_id", "cells"),
+        "file_id", *SERIES, "header_fault", "record_no", "status", "cas_id", "cells",
         "array_size(fields) AS field_count",
         "array_size(filled) AS filled_cells",
         "bigint(length(array_join(filled, ''))) AS cell_chars",

@@ -36,9 +36,9 @@ class SheetRefresh:
         reviews = checkpointed(self.slots.read(touching=touched).where(IS_REVIEW))
         standings = candidate_summary(adjust_scores(reviews, reviewer="reviewer_id"))
         sheets = add_rank(standings, best_first("score_adj_median"), sized_by=reviews).selectExpr(
-            *CANDIDATE, "sheet_rank", "reviews", "score_adj_median", "score_median", f"DATE '{month}' AS refreshed_month"
+            *CANDIDATE, "sheet_rank", "reviews", "score_adj_median", "score_median"
         )
-        self.sheets.replace(number, touched, sheets)
+        self.sheets.replace(number, touched, sheets.selectExpr("*", f"DATE '{month}' AS refreshed_month"))
 
 
 def incremental_sheet_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

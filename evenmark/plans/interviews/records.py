@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions import cells
+from evenmark.operators.joins import with_summary
 from evenmark.operators.reshape import tidy_slots
-from evenmark.operators.reviews import tidy_panel_reviews
+from evenmark.operators.reviews import tidy_panel_reviews, tidy_reviews
 from evenmark.policy import CANDIDATE
 from evenmark.sources.layouts import ON_SITE
 from evenmark.sources.tables import read_table
@@ -32,3 +33,16 @@ def tidy_station_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     filled = values.withColumn("raw_text", cells.text("raw_text")).where("raw_text IS NOT NULL")
     return filled.distinct().withColumn("parsed", parsed)
+
+
+def station_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's median at every station, next to the cohort's, to show where they were strong or weak.
+
+    Stations are only compared with themselves, so the scores are not weighted.
+    """
+    scores = tidy_reviews(read_table(spark, data_dir, "station_exports"), [ON_SITE], fields=[])
+    medians = scores.groupBy(*CANDIDATE, F.expr("kind AS station")).agg(
+        F.expr("count(*) AS scores"), F.expr("median(score) AS station_median")
+    )
+    compared = with_summary(medians, ["cohort_id", "station"], F.expr("median(station_median) AS cohort_median"))
+    return compared.selectExpr("*", "station_median - cohort_median AS lead_over_cohort")

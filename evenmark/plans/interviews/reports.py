@@ -16,7 +16,7 @@ from evenmark.operators.dedupe import one_row_per
 from evenmark.operators.joins import with_summary
 from evenmark.operators.ranking import add_rank, best_first
 from evenmark.operators.reviews import tidy_panel_reviews
-from evenmark.operators.summaries import benchmark, panel_totals
+from evenmark.operators.summaries import benchmark, by_candidate, panel_totals
 from evenmark.policy import CANDIDATE, COHORT, CORE_PANELS, PANELS, TOP_SCORES
 from evenmark.sources.sheets import write_sheet
 from evenmark.sources.tables import read_rules, read_table
@@ -35,7 +35,7 @@ def panel_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     report = _ranked(adjusted_panel_totals(people, export, with_application=True), export)
     report = columns.map_columns(report, [*MEASURES, "app_score"], lambda name: F.bround(name, 1)).selectExpr(
         *CANDIDATE,
-        *("sheet_rank", "full_name", "school_abbrev", *MEASURES, "app_score", "bround(gpa, 2) AS gpa", "interests"),
+        "sheet_rank", "full_name", "school_abbrev", *MEASURES, "app_score", "bround(gpa, 2) AS gpa", "interests",
     )
     return write_sheet(report, f"{output_dir(spark, out_dir)}/panel_report")
 
@@ -55,7 +55,7 @@ def panel_report_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = report.unpivot(kept, list(MEASURES), "measure", "bar_value")
     return bars.withColumn("measure_position", level_position("measure", MEASURES)).selectExpr(
         *CANDIDATE,
-        *("measure", "measure_position", "full_name", "cohort_size + 1 - sheet_rank AS name_position", "bar_value"),
+        "measure", "measure_position", "full_name", "cohort_size + 1 - sheet_rank AS name_position", "bar_value",
         "element_at(medians, measure_position) AS median_line",
     )
 
@@ -95,7 +95,8 @@ def adjusted_panel_totals(
 ) -> DataFrame:
     """Add to ``people`` the adjusted panel values, total and fit found in their wide export rows."""
     reviews = tidy_panel_reviews(export, panels, with_application=with_application)
-    return panel_totals(one_row_per(people, CANDIDATE), adjust_scores(reviews, ["cohort_id", "kind"]), panels)
+    adjusted = by_candidate(adjust_scores(reviews, ["cohort_id", "kind"]))
+    return panel_totals(one_row_per(people, CANDIDATE), adjusted, panels)
 
 
 def _ranked(totals: DataFrame, export: DataFrame) -> DataFrame:

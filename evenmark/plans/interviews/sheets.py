@@ -29,8 +29,8 @@ INTERVIEW_SUMMARY = ("interview_median", "interview_total", "num_interview_score
 PANEL_SHEET = (*CANDIDATE, "sheet_rank", "first_name", "last_name", *INTERVIEW_SUMMARY, *PANELS, "application_median")
 STATION_SHEET = (*CANDIDATE, "sheet_rank", *INTERVIEW_SUMMARY, "application_median")
 WORKBOOK_SHEET = (
-    *("row_id", "cohort_id", "sheet_rank", "last_name", "first_name", "pharmacy_school", "gpa"),
-    *("interview_score", "median_fit", "fit_max", "fit_min", "application_score", "application_fit"),
+    "row_id", "cohort_id", "sheet_rank", "last_name", "first_name", "pharmacy_school", "gpa",
+    "interview_score", "median_fit", "fit_max", "fit_min", "application_score", "application_fit",
 )
 
 

@@ -2,8 +2,8 @@
 
 A table is a folder with one subfolder per numbered load, which counts only once Spark has marked it
 complete. A stop therefore leaves the last complete state readable, and repeating a load changes nothing.
-A load writes only its own changes and readers merge the loads. Nothing is overwritten or deleted, and a
-table has one writer at a time.
+A load writes only its own changes and readers merge the loads. Nothing is overwritten, and a table has one
+writer at a time. Folders numbered below the newest ``full`` one are no longer read and may be expired.
 """
 
 import re

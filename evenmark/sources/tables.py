@@ -9,12 +9,10 @@ from evenmark.policy import CORE_PANELS
 from evenmark.sources import csv_files
 from evenmark.sources.workspace import exists
 
-# The wide application exports by layout. Wide exports declare no schema, since their slots vary.
-APPLICATION_EXPORTS = {
-    "video": "app_exports_video",
-    "votes": "app_exports_votes",
-    "phased": "app_exports_phased",
-}
+# The wide exports by layout. They declare no schema, since their slots vary.
+APPLICATION_EXPORTS = {"video": "app_exports_video", "votes": "app_exports_votes", "phased": "app_exports_phased"}
+INTERVIEW_EXPORTS = {"panel": "panel_exports", "station": "station_exports"}
+WIDE_EXPORTS = APPLICATION_EXPORTS | INTERVIEW_EXPORTS
 
 SCHEMAS = {
     "cohorts": """

@@ -7,6 +7,7 @@ SELECT layout, cohort_id, cas_id,
        END AS kind,
        regexp_extract(name, '[0-9]+$')::INTEGER AS slot,
        max(cell) FILTER (name SIMILAR TO '.*viewer_[0-9]+') AS reviewer,
+       max(cell) FILTER (name SIMILAR TO '.*_score_[0-9]+' AND name NOT LIKE '%vote%') AS score_text,
        max(number) FILTER (name SIMILAR TO '.*_score_[0-9]+' AND name NOT LIKE '%vote%') AS score,
        max(cell) FILTER (name SIMILAR TO '.*_remarks?_[0-9]+') AS remark,
        max(number) FILTER (name SIMILAR TO '.*vote_(yes|interview_1_yes_0_no)_score.*') != 0 AS vote_yes,

@@ -28,7 +28,7 @@ class DailyProgress(LiveJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         entries = stream.selectExpr(
-            *("entry_id", "cohort_id", "stage", "entry_type", "date(entered_at) AS entry_day"),
+            "entry_id", "cohort_id", "stage", "entry_type", "date(entered_at) AS entry_day",
             f"received_at > entered_at + {LATE_AFTER} AS late",
         )
         # An entry is new if the batch that saw it first is the one that saw it last. Unlike a streaming
@@ -107,7 +107,7 @@ def pair_assignments(entries: DataFrame) -> DataFrame:
     walked = walk(entries.distinct(), TASK, ["entered_at", "is_submit", "entry_id"], following, sized_by=entries)
     answered = f"coalesce(answer.entered_at <= entered_at + {ANSWER_WITHIN}, false)"
     return walked.where("NOT is_submit").selectExpr(
-        *("entry_id AS assign_id", "cohort_id", "reviewer_id"),
+        "entry_id AS assign_id", "cohort_id", "reviewer_id",
         f"IF({answered}, answer.entry_id, NULL) AS submit_id",
         f"IF({answered}, (answer.entered_at - entered_at) DIV INTERVAL 1 SECOND, NULL) AS turnaround_seconds",
         f"NOT {answered} AS overdue",

@@ -195,10 +195,9 @@ def _files(rng: random.Random) -> list[dict]:
     ]
     damaged = [None, "", "\N{BYTE ORDER MARK}", "\r\n\n", "id,name\n1,x\n", "cas_id,A, a\n1,2,3\n", "cas_id,a", " \n"]
     texts = [*damaged, *(_csv_text(rng, rng.choice(layouts)) for _ in range(60))]
+    kinds = ["application", "interview"]
     files = [
-        export_file(
-            file_id, text, rng.randrange(5), cohort_id=rng.choice(COHORT_IDS), kind=rng.choice(["application", "interview"])
-        )
+        export_file(file_id, text, rng.randrange(5), cohort_id=rng.choice(COHORT_IDS), kind=rng.choice(kinds))
         for file_id, text in enumerate(rng.sample(texts, len(texts)))
     ]
     return [*files, *(export_file(80 + n, _csv_text(rng, layouts[-1]), 9 - n % 3, cohort_id=8) for n in range(5))]
@@ -235,7 +234,8 @@ def _contacts(rng: random.Random) -> list[dict]:
 
 
 def _outlines() -> list[dict]:
-    states = [("arden", "AR"), ("arden", "AR"), ("arden", None), ("brel", "AR"), ("br", "BR"), ("corv", None), ("na", "NA")]
+    states = [("arden", "AR"), ("arden", "AR"), ("arden", None), ("brel", "AR"), ("br", "BR")]
+    states += [("corv", None), ("na", "NA")]
     return [
         {"point_id": n, "state_name": name, "state_code": code, "polygon_no": 1, "point_no": n, "lon": 0.5, "lat": n}
         for n, (name, code) in enumerate(states)

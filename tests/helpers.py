@@ -13,14 +13,15 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from evenmark.plain_sql import sql_for
 from evenmark.sources.stored import StoredTable
-from evenmark.sources.tables import APPLICATION_EXPORTS, SCHEMAS
+from evenmark.sources.tables import SCHEMAS, WIDE_EXPORTS
 
-WIDE_TABLES = (*APPLICATION_EXPORTS.values(), "panel_exports", "station_exports")
-TABLES = (*WIDE_TABLES, *SCHEMAS)
+TABLES = (*WIDE_EXPORTS.values(), *SCHEMAS)
 SEASON_START = datetime(2025, 1, 6, 9)
 
 _ARROW_TYPES = {
@@ -55,6 +56,13 @@ def write_table(folder: Path, name: str, rows: Sequence[Mapping], file_name: str
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of a few rows. Built through Arrow, it needs no Python workers and is quick to query."""
+    columns = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns)
+
+
 def entry(entry_id: int, entry_type: str = "submit", minute: float | None = None, **values: object) -> dict:
     """A feed entry that was made and received ``minute`` minutes into the season, by default its id."""
     at = SEASON_START + timedelta(minutes=entry_id if minute is None else minute)

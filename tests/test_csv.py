@@ -11,7 +11,7 @@ from evenmark.plans.applications.records import review_comments
 from evenmark.plans.interviews.sheets import phase_two_interview_sheet
 from evenmark.sources import csv_files, csv_text
 from evenmark.sources.tables import read_table
-from tests.helpers import rows_of
+from tests.helpers import frame, rows_of
 
 BOM = "\N{BYTE ORDER MARK}"
 FIELDS = st.lists(st.sampled_from(["a", "1", " ", ",", '"', "\n", "\r\n", "\\", "é😀"]), max_size=5).map("".join)
@@ -19,7 +19,7 @@ FILES = st.tuples(st.lists(st.lists(FIELDS, min_size=1, max_size=4), max_size=6)
 
 
 def parse(spark, texts):
-    files = spark.createDataFrame(list(enumerate(texts)), "file_id long, csv_text string")
+    files = frame(spark, list(enumerate(texts)), "file_id long, csv_text string")
     return csv_text.parse_records(csv_text.with_headers(files))
 
 
@@ -102,7 +102,7 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 def test_written_csv_is_plain_rfc_4180_and_loses_nothing(spark, tmp_path):
     texts = ['a "b"', "back\\", " padded ", "x\r\ny\nz\rw", "#1", "é😀", "", None]
-    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    table = frame(spark, list(enumerate(texts)), "id long, text string").coalesce(1)
     csv_files.write_csv(table, str(tmp_path / "out"))
     assert rows_of(csv_files.read_csv(spark, str(tmp_path / "out"), table.schema)) == list(enumerate(texts))
     with next((tmp_path / "out").glob("*.csv")).open(newline="", encoding="utf-8") as file:

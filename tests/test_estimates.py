@@ -38,7 +38,8 @@ def test_approximate_quartiles_are_within_a_percent_of_their_rank(spark, data_di
 def test_distinct_counts_are_close_at_every_level(either, data_dir, tmp_path):
     _, exact = run_sql(
         data_dir,
-        """SELECT stage, date_trunc('week', entered_at)::DATE AS week, count(DISTINCT cas_id), count(DISTINCT reviewer_id)
+        """SELECT stage, date_trunc('week', entered_at)::DATE AS week,
+                  count(DISTINCT cas_id), count(DISTINCT reviewer_id)
            FROM score_entries WHERE entry_type = 'submit' GROUP BY ROLLUP (stage, week) ORDER BY ALL""",
     )
     estimates = rows_of(JOBS["approx_distinct_candidates"](either, data_dir, str(tmp_path)))
@@ -52,7 +53,8 @@ def test_clear_chance_equals_the_share_of_all_possible_draws(spark, data_dir):
     scores = defaultdict(list)
     for cohort, cas, score in application_reviews(data_dir, "cohort_id, cas_id, score_adj"):
         scores[cohort, cas].append(score)
-    _, standings = run_sql(data_dir, f"SELECT cohort_id, cas_id, standing, cut_score FROM ({sql_for('feed_standings')})")
+    statement = f"SELECT cohort_id, cas_id, standing, cut_score FROM ({sql_for('feed_standings')})"
+    _, standings = run_sql(data_dir, statement)
     expected = []
     for cohort, cas, standing, cut in standings:
         own = scores[cohort, cas]

@@ -1,28 +1,31 @@
 """What holds for all jobs: odd or empty input does not stop them."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
-import pytest
 
 from evenmark.__main__ import build_parser
 from evenmark.jobs import JOBS, JOBS_BY_AREA
-from evenmark.plain_sql import has_sql
 from tests.helpers import TABLES
 
 
-@pytest.mark.parametrize("job", [job for job in JOBS_BY_AREA["models"] if not has_sql(job.__name__)])
-def test_models_give_finite_values_for_odd_rows(spark, awkward_dir, job):
-    values = [row[-1] for row in job(spark, awkward_dir).collect()]
-    assert values and all(abs(value) < 1e9 for value in values)
+def outcomes(spark, data_dir, names):
+    """Each job's rows, or the error that stopped it. A few jobs run at a time."""
+    with ThreadPoolExecutor(4) as pool:
+        runs = {name: pool.submit(lambda name=name: JOBS[name](spark, data_dir).collect()) for name in names}
+    return {name: run.exception() or run.result() for name, run in runs.items()}
+
+
+def test_models_give_finite_values_for_odd_rows(spark, awkward_dir):
+    for name, rows in outcomes(spark, awkward_dir, [job.__name__ for job in JOBS_BY_AREA["models"]]).items():
+        assert isinstance(rows, list) and rows and all(math.isfinite(row[-1]) for row in rows), (name, rows)
 
 
 def test_empty_tables_give_empty_results(spark, awkward_dir, tmp_path):
     for table in TABLES:
         pq.write_table(pq.read_schema(f"{awkward_dir}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
-    with ThreadPoolExecutor(4) as pool:
-        results = {name: pool.submit(lambda job=job: job(spark, str(tmp_path)).collect()) for name, job in JOBS.items()}
-    assert {name: run.exception() or run.result() for name, run in results.items()} == {name: [] for name in JOBS}
+    assert outcomes(spark, str(tmp_path), JOBS) == {name: [] for name in JOBS}
 
 
 def test_the_command_line_lists_every_job():

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from evenmark.functions import aggregates, cells, labels, literal, quoted, rowwise
 from evenmark.functions.labels import Rule
+from tests.helpers import frame
 
 
 def applied(spark, expression, values, kind="string"):
     """The expression's result for each value of a column ``v``."""
-    table = spark.createDataFrame([(value,) for value in values], f"v {kind}")
+    table = frame(spark, [(value,) for value in values], f"v {kind}")
     return [row[0] for row in table.select(expression).collect()]
 
 
@@ -55,7 +56,7 @@ def test_rules_apply_in_order_and_replace_literally(spark):
 
 
 def test_unite_has_three_treatments_of_missing_parts(spark):
-    row = spark.createDataFrame([(None, "5", "7")], "a string, b string, c string")
+    row = frame(spark, [(None, "5", "7")], "a string, b string, c string")
     united = [labels.unite(["a", "b", "c"], ",", missing) for missing in ("skip", "null", "NA")]
     assert tuple(row.select(*united, labels.unite(["b", "c"], ",", "null")).first()) == ("5,7", None, "NA,5,7", "5,7")
     with pytest.raises(ValueError, match="unknown treatment"):
@@ -63,7 +64,7 @@ def test_unite_has_three_treatments_of_missing_parts(spark):
 
 
 def test_split_key_pads_and_drops_pieces(spark):
-    keys = spark.createDataFrame([("mmi_score_0_x",), ("mmi",)], "key string")
+    keys = frame(spark, [("mmi_score_0_x",), ("mmi",)], "key string")
     parts = keys.select(labels.split_key("key", ["panel", None, "slot"]))
     assert [row.asDict() for row in parts.collect()] == [{"panel": "mmi", "slot": "0"}, {"panel": "mmi", "slot": None}]
 
@@ -75,7 +76,7 @@ def test_quoting_survives_odd_names_and_text(spark):
 
 def test_row_statistics_skip_nulls(spark):
     names = ["a", "b", "c", "d"]
-    rows = spark.createDataFrame([(3.0, None, 1.0, 2.0), (None,) * 4], "a double, b double, c double, d double")
+    rows = frame(spark, [(3.0, None, 1.0, 2.0), (None,) * 4], "a double, b double, c double, d double")
     found = rows.select(rowwise.row_sum(names), rowwise.row_sum(names, empty=None), rowwise.row_median(names))
     assert found.collect() == [(6, 6, 2), (0, None, None)]
 
@@ -104,11 +105,11 @@ def test_strict_aggregates_are_null_if_a_value_is_missing(spark):
 
 
 def test_in_order_skips_nulls(spark):
-    rows = spark.createDataFrame([(2, "a"), (0, "c"), (1, None)], "slot int, v string")
+    rows = frame(spark, [(2, "a"), (0, "c"), (1, None)], "slot int, v string")
     assert rows.agg(aggregates.in_order(F.col("v"), ["slot"])).first()[0] == ["c", "a"]
 
 
 def test_correlation_needs_three_rows_and_some_variation(spark):
     rows = [(1, 1, 6), (1, 2, 4), (1, 3, 2), (2, 1, 5), (2, 2, 5), (2, 3, 5), (3, 1, 1), (3, 2, 2)]
-    found = spark.createDataFrame(rows, "g int, x int, y int").groupBy("g").agg(aggregates.correlation("x", "y"))
+    found = frame(spark, rows, "g int, x int, y int").groupBy("g").agg(aggregates.correlation("x", "y"))
     assert dict(found.collect()) == {1: pytest.approx(-1), 2: None, 3: None}

@@ -13,7 +13,7 @@ from evenmark.models.median_polish import median_polish, median_polish_scores
 from evenmark.models.pools import find_pools
 from evenmark.models.strengths import fit_strengths, pairwise_strengths, reciprocal_terms
 from evenmark.sources.stored import read_stored
-from tests.helpers import application_reviews, assert_same_rows, rows_of
+from tests.helpers import application_reviews, assert_same_rows, frame, rows_of
 
 REVIEW = "cohort_id long, cas_id long, reviewer_id long, score double"
 
@@ -78,7 +78,7 @@ def test_median_polish(spark, awkward_dir, reviews):
 
 def test_median_polish_of_tiny_and_crowded_cohorts(either, reviews):
     rows = reviews + TINY_COHORTS
-    assert_same_rows(rows_of(median_polish(either.createDataFrame(rows, REVIEW), 3)), polish_by_definition(rows, 3))
+    assert_same_rows(rows_of(median_polish(frame(either, rows, REVIEW), 3)), polish_by_definition(rows, 3))
 
 
 def test_pairwise_strengths(spark, awkward_dir, reviews):
@@ -87,7 +87,7 @@ def test_pairwise_strengths(spark, awkward_dir, reviews):
 
 def test_strengths_of_tiny_and_crowded_cohorts(either, reviews):
     rows = reviews + TINY_COHORTS
-    assert_same_rows(rows_of(fit_strengths(either.createDataFrame(rows, REVIEW), 3)), strengths_by_definition(rows, 3))
+    assert_same_rows(rows_of(fit_strengths(frame(either, rows, REVIEW), 3)), strengths_by_definition(rows, 3))
 
 
 @pytest.mark.parametrize(("low", "high"), [(2, 2), (0.01, 50), (1e-12, 1e7)])
@@ -107,7 +107,7 @@ def test_least_squares(spark, awkward_dir, reviews, tmp_path):
 def test_least_squares_of_tiny_and_crowded_cohorts(either):
     rng = random.Random(2)
     rows = [(1, cas // 2, rng.choice([None, 1, 2, 3]), float(rng.randrange(45))) for cas in range(30)] + TINY_COHORTS
-    for found, expected in zip(fit_effects(either.createDataFrame(rows, REVIEW)), effects_by_linear_algebra(rows)):
+    for found, expected in zip(fit_effects(frame(either, rows, REVIEW)), effects_by_linear_algebra(rows)):
         assert_same_rows(rows_of(found), expected)
 
 
@@ -116,4 +116,4 @@ def test_pools_follow_chains_of_any_length(either):
     rows = [(1, cas, reviewer, 0.0) for cas in range(59) for reviewer in chain[cas : cas + 2]]
     rows += [(1, 100, 3, 0.0), (1, 100, None, 0.0), (1, 0, None, 0.0), (2, 0, 11, 0.0)]
     expected = [(1, reviewer, 10, 60, 59, 2) for reviewer in chain] + [(1, 3, 3, 1, 1, 2), (2, 11, 11, 1, 1, 1)]
-    assert_same_rows(rows_of(find_pools(either.createDataFrame(rows, REVIEW))), expected)
+    assert_same_rows(rows_of(find_pools(frame(either, rows, REVIEW))), expected)

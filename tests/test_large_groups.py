@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenmark.operators import joins, ranking, skew
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.ordered import Neighbour, RunningTotal, walk
-from tests.helpers import in_order, rows_of
+from tests.helpers import frame, in_order, rows_of
 
 SCHEMA = "g int, id long, v double"
 
@@ -35,7 +35,7 @@ def test_walk_matches_a_plain_loop(either, rows):
             before, after = (next(filter(None, part), None) for part in (values[:index][::-1], values[index + 1 :]))
             expected.append((*row, sum(filter(None, values[: index + 1])), before, after))
     steps = {"total": RunningTotal("coalesce(v, 0)"), "before": Neighbour("v"), "after": Neighbour("v", after=True)}
-    assert rows_of(walk(either.createDataFrame(rows, SCHEMA), ["g"], ["id"], steps)) == expected
+    assert rows_of(walk(frame(either, rows, SCHEMA), ["g"], ["id"], steps)) == expected
 
 
 def test_rank_puts_nulls_last_and_breaks_ties(either, rows):
@@ -44,7 +44,7 @@ def test_rank_puts_nulls_last_and_breaks_ties(either, rows):
         for members in by_group(rows)
         for rank, row in enumerate(sorted(members, key=lambda row: (-(row[2] or 0), row[1])), start=1)
     ]
-    ranked = ranking.add_rank(either.createDataFrame(rows, SCHEMA), ranking.best_first("v", tie_break="id"), ["g"])
+    ranked = ranking.add_rank(frame(either, rows, SCHEMA), ranking.best_first("v", tie_break="id"), ["g"])
     assert rows_of(ranked) == in_order(expected)
 
 
@@ -57,12 +57,13 @@ def test_a_whole_table_is_ranked_in_pieces(crowded):
 def test_medians_by_sorting(either, rows):
     filled = [(group, n, value + n / 7) for group, n, value in rows if value]
     expected = [(members[0][0], statistics.median(row[2] for row in members)) for members in by_group(filled)]
-    assert rows_of(ranking.medians_by_sorting(either.createDataFrame(filled, SCHEMA), ["g"], "v")) == expected
+    assert rows_of(ranking.medians_by_sorting(frame(either, filled, SCHEMA), ["g"], "v")) == expected
 
 
 def test_top_lists_and_cuts(spark):
-    table = spark.createDataFrame([(1, n, v) for n, v in enumerate([9.0, 7.0, 7.0, 7.0, 1.0])] + [(2, 9, 3.0)], SCHEMA)
-    assert rows_of(ranking.top_with_ties(table, ["g"], "v", 2), "id", "above") == [(0, 0), (1, 1), (2, 1), (3, 1), (9, 0)]
+    table = frame(spark, [(1, n, v) for n, v in enumerate([9.0, 7.0, 7.0, 7.0, 1.0])] + [(2, 9, 3.0)], SCHEMA)
+    leading = ranking.top_with_ties(table, ["g"], "v", 2)
+    assert rows_of(leading, "id", "above") == [(0, 0), (1, 1), (2, 1), (3, 1), (9, 0)]
     assert rows_of(ranking.top_rows(table, ["g"], [F.desc("v"), "id"], 2), "id", "place") == [(0, 1), (1, 2), (9, 1)]
     assert set(rows_of(ranking.add_cut_score(table, "v", ["g"], places=3), "g", "cut_score")) == {(1, 7), (2, 3)}
 
@@ -75,16 +76,17 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 
 def test_split_by_size_keeps_every_row(spark, crowded):
     rows = [(1, 1, 0.0), (1, 2, 0.0), (None, 3, 0.0), (None, 4, 0.0), (None, 5, 0.0)]
-    ordinary, large = skew.split_by_size(crowded.createDataFrame(rows, SCHEMA), ["g"])
+    ordinary, large = skew.split_by_size(frame(crowded, rows, SCHEMA), ["g"])
     assert (rows_of(ordinary), rows_of(large)) == (rows[:2], rows[2:])
-    ordinary, large = skew.split_by_size(spark.createDataFrame(rows, SCHEMA), ["g"])
+    ordinary, large = skew.split_by_size(frame(spark, rows, SCHEMA), ["g"])
     assert (rows_of(ordinary), large) == (rows, None)
 
 
 def test_null_keys_match_in_lookups_and_summaries(spark):
-    table = spark.createDataFrame([(None, 1, 1.0), (None, 2, 2.0), (5, 3, 4.0)], SCHEMA)
-    assert rows_of(joins.with_summary(table, ["g"], F.sum("v").alias("total")), "id", "total") == [(1, 3), (2, 3), (3, 4)]
-    assert rows_of(joins.with_summary(table, [], F.sum("v").alias("total")), "total") == [(7,)] * 3
+    table = frame(spark, [(None, 1, 1.0), (None, 2, 2.0), (5, 3, 4.0)], SCHEMA)
+    total = F.sum("v").alias("total")
+    assert rows_of(joins.with_summary(table, ["g"], total), "id", "total") == [(1, 3), (2, 3), (3, 4)]
+    assert rows_of(joins.with_summary(table, [], total), "total") == [(7,)] * 3
     assert rows_of(joins.keep_matching(table, table.where("id < 3").select("g")), "id") == [(1,), (2,)]
     assert rows_of(joins.drop_matching(table, table.where("id < 3").select("g")), "id") == [(3,)]
 

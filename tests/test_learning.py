@@ -56,7 +56,8 @@ def test_invite_model_ranks_well_and_ignores_the_new_labels(spark, sample_dir, t
 
 
 def test_interview_forecast_beats_the_mean(spark, sample_dir, tmp_path):
-    *_, actual, predicted = map(np.array, zip(*rows_of(JOBS["interview_score_forecast"](spark, sample_dir, str(tmp_path)))))
+    scored = rows_of(JOBS["interview_score_forecast"](spark, sample_dir, str(tmp_path)))
+    *_, actual, predicted = map(np.array, zip(*scored))
     quality = read_stored(spark, f"{tmp_path}/interview_score_quality").first()
     assert quality.rmse == pytest.approx(np.sqrt(np.mean((actual - predicted) ** 2)))
     assert quality.baseline_rmse >= actual.std()

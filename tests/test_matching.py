@@ -8,7 +8,7 @@ import pytest
 from evenmark.operators.matching import nearest_names
 from evenmark.operators.overlap import closest_rivals
 from evenmark.plans.applicants.schools import school_name_matching
-from tests.helpers import assert_same_rows, rows_of, write_table
+from tests.helpers import assert_same_rows, frame, rows_of, write_table
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -38,8 +38,8 @@ def test_nearest_names_loses_no_match(spark, max_edits):
         distance, nearest = min((edit_distance(name, other), other) for other in official)
         expected.append((name, nearest, distance) if distance <= max_edits else (name, None, None))
 
-    rows = spark.createDataFrame([(name,) for name in typed], "typed string")
-    names = spark.createDataFrame([(name,) for name in [*official, *official, None]], "official string")
+    rows = frame(spark, [(name,) for name in typed], "typed string")
+    names = frame(spark, [(name,) for name in [*official, *official, None]], "official string")
     assert_same_rows(rows_of(nearest_names(rows, "typed", names, "official", max_edits)), expected)
 
 
@@ -78,5 +78,5 @@ def test_closest_rivals_are_exact(spark, max_choices):
         scored = sorted((-count / len(own | applicants[year, rival]), rival, count) for rival, count in shared.items())
         expected += [(year, program, rival, n + 1, count, -score) for n, (score, rival, count) in enumerate(scored[:5])]
 
-    applications = spark.createDataFrame(rows + rows[:30], "cycle_year int, program_id long, cas_id long")
+    applications = frame(spark, rows + rows[:30], "cycle_year int, program_id long, cas_id long")
     assert_same_rows(rows_of(closest_rivals(applications, 5, max_choices)), expected)

@@ -3,9 +3,10 @@
 import pytest
 
 from evenmark.jobs import JOBS
+from evenmark.operators.profiles import INTERESTS
 from evenmark.sources import sheets
 from evenmark.sources.stored import read_stored
-from tests.helpers import entry, read_sheet, rows_of, run_sql, write_table
+from tests.helpers import entry, frame, read_sheet, rows_of, run_sql, write_table
 
 SHEET = "cohort_id long, sheet_rank long, name string"
 
@@ -13,7 +14,7 @@ SHEET = "cohort_id long, sheet_rank long, name string"
 def test_a_long_sheet_continues_in_files_that_sort_by_rank(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sheets, "ROWS_PER_FILE", 10)
     rows = [(1, rank, "x") for rank in range(95, 0, -1)] + [(2, rank, "y") for rank in range(1, 11)]
-    sheets.write_sheet(spark.createDataFrame(rows, SHEET), str(tmp_path))
+    sheets.write_sheet(frame(spark, rows, SHEET), str(tmp_path))
     assert [int(row["sheet_rank"]) for row in read_sheet(tmp_path / "cohort_id=1")] == list(range(1, 96))
     assert len({file.name[:10] for file in (tmp_path / "cohort_id=1").glob("part-*")}) > 1
     assert len(list((tmp_path / "cohort_id=2").glob("part-*"))) == 1
@@ -21,10 +22,10 @@ def test_a_long_sheet_continues_in_files_that_sort_by_rank(spark, tmp_path, monk
 
 def test_a_rerun_replaces_its_own_cohorts_and_no_others(spark, tmp_path):
     path = tmp_path / "sheet"
-    first = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (3, 1, "d")], SHEET)
+    first = frame(spark, [(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (3, 1, "d")], SHEET)
     sheets.write_sheet(first, str(path), covering=first)
-    covered = spark.createDataFrame([(1,), (3,), (4,)], "cohort_id long")
-    sheets.write_sheet(spark.createDataFrame([(1, 1, None)], SHEET), str(path), covering=covered)
+    covered = frame(spark, [(1,), (3,), (4,)], "cohort_id long")
+    sheets.write_sheet(frame(spark, [(1, 1, None)], SHEET), str(path), covering=covered)
     written = {folder.name: [row["name"] for row in read_sheet(folder)] for folder in path.glob("cohort_id=*")}
     assert written == {"cohort_id=1": ["NA"], "cohort_id=2": ["c"], "cohort_id=3": []}
 
@@ -54,7 +55,7 @@ def test_written_sheet_has_the_result_in_rank_order(spark, awkward_dir, tmp_path
 
 def video_row(cas_id: int, **cells: str) -> dict:
     profile = ["first_name", "last_name", "pharmacy_school_name_0", "pharmacy_school_gpa_0"]
-    profile += [f"custom_field_{name}" for name in ("interest_1", "interest_2", "interest_3", "school_score", "in_house_rec")]
+    profile += [f"custom_field_{name}" for name in (*INTERESTS, "school_score", "in_house_rec")]
     return {"cohort_id": 1, "cas_id": cas_id, **dict.fromkeys(profile), **cells}
 
 
@@ -69,13 +70,15 @@ def test_video_sheet_writes_details_and_side_tables(spark, tmp_path):
     }
     rule = {"rule_set": "school", "step_no": 1, "find_regex": "ERSITY", "replacement": ""}
     write_table(tmp_path, "label_rules", [rule])
-    JOBS["application_video_sheet"](spark, write_table(tmp_path, "app_exports_video", [video_row(7, **cells)]), str(tmp_path))
+    data = write_table(tmp_path, "app_exports_video", [video_row(7, **cells)])
+    JOBS["application_video_sheet"](spark, data, str(tmp_path))
 
     def written(table: str, *names: str) -> list[list[str]]:
         return [[row[name] for name in names] for row in read_sheet(tmp_path / table / "cohort_id=1")]
 
-    details = ["school_abbrev", "score", "app_p25", "app_adj_p75", "app_score_2", "app_fit_0", "app_fit_2", "vid_score_1"]
-    assert written("application_video_sheet", *details) == [["ELM UNIV", "20.0", "12.5", "17.5", "20.0", "NA", "6.0", "5.0"]]
+    sheet = "application_video_sheet"
+    assert written(sheet, "school_abbrev", "score", "app_p25", "app_adj_p75") == [["ELM UNIV", "20.0", "12.5", "17.5"]]
+    assert written(sheet, "app_score_2", "app_fit_0", "app_fit_2", "vid_score_1") == [["20.0", "NA", "6.0", "5.0"]]
     assert written("application_scores", "slot", "score") == [["0", "10.0"], ["2", "20.0"]]
     assert written("video_scores", "slot", "score") == [["1", "5.0"]]
     assert written("applicant_interests", "interest", "preference") == [["Oncology", "2"]]

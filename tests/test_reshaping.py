@@ -8,13 +8,14 @@ from evenmark.functions import cells
 from evenmark.operators import columns, dedupe, reshape
 from evenmark.operators.reviews import tidy_reviews
 from evenmark.sources.layouts import APPLICATION, ON_SITE, PHASE_TWO, VIDEO, find_slots
-from tests.helpers import rows_of
+from tests.helpers import frame, rows_of
 
 
 @pytest.fixture(scope="module")
 def wide(spark):
-    names = "cas_id long, first_name string, last_name string, `Pharmacy_School-Name` string, pharmacy_school_gpa string"
-    return spark.createDataFrame([(1, " Kim", "NA", "Elm ", "3.5")], names)
+    person = "cas_id long, first_name string, last_name string"
+    school = "`Pharmacy_School-Name` string, pharmacy_school_gpa string"
+    return frame(spark, [(1, " Kim", "NA", "Elm ", "3.5")], f"{person}, {school}")
 
 
 def test_selectors_ignore_case(wide):
@@ -49,8 +50,8 @@ def test_slots_are_found_from_column_names():
         *("interview_mmi_1_2_score_10", "interview_group_activity_remarks_0", "interview_video_score_1"),
         *("interview_preceptor_interviewer", "vote_yes_score_2", "phase_ii_vote_interview_1_yes_0_no_score_0"),
     ]
-    found = [(kind, number, *fields) for kind, number, fields in find_slots(names, ON_SITE, VIDEO, APPLICATION, PHASE_TWO)]
-    assert found == [
+    slots = find_slots(names, ON_SITE, VIDEO, APPLICATION, PHASE_TWO)
+    assert [(kind, number, *fields) for kind, number, fields in slots] == [
         ("group_activity", 0, "remark"),
         ("mmi", 10, "score"),
         ("video", 1, "score"),
@@ -67,7 +68,7 @@ def test_two_columns_for_one_field_are_refused():
 def test_tidying_keeps_gaps_fills_absent_fields_and_shuffles_only_to_drop_copies(spark):
     fields = ["score_0", "score_4", "reviewer_0"]
     names = ", ".join(f"assignment_application_scoring_{field} string" for field in fields)
-    export = spark.createDataFrame([(1, 1, "5", None, "r1"), (1, 2, "7", "8", " r1")], f"cohort_id long, cas_id long, {names}")
+    export = frame(spark, [(1, 1, "5", None, "r1"), (1, 2, "7", "8", " r1")], f"cohort_id long, cas_id long, {names}")
     reviews = tidy_reviews(export.union(export))
     assert rows_of(reviews, "cas_id", "slot", "score", "reviewer", "fit") == [
         (1, 0, 5, "r1", None),
@@ -79,7 +80,7 @@ def test_tidying_keeps_gaps_fills_absent_fields_and_shuffles_only_to_drop_copies
 
 
 def test_slot_columns_exist_when_empty_and_refuse_double_entries(spark):
-    records = spark.createDataFrame([(1, 0, 5), (1, 2, 7)], "id int, slot int, score int")
+    records = frame(spark, [(1, 0, 5), (1, 2, 7)], "id int, slot int, score int")
     spread = reshape.slot_columns({"s": "score"}, range(3))
     assert records.groupBy("id").agg(*spread).first().asDict() == {"id": 1, "s_0": 5, "s_1": None, "s_2": 7}
     with pytest.raises(PySparkException, match="two records in slot 0"):
@@ -93,14 +94,14 @@ def test_stacking_fills_missing_columns(spark):
 
 def test_copies_are_dropped_but_differing_rows_fail(spark):
     schema = "id int, a string, b string"
-    copies = spark.createDataFrame([(1, "x", None), (1, "x", None), (2, None, None)], schema)
+    copies = frame(spark, [(1, "x", None), (1, "x", None), (2, None, None)], schema)
     dedupe.require_copies(copies, ["id"])
     assert rows_of(dedupe.one_row_per(copies, ["id"])) == [(1, "x", None), (2, None, None)]
-    differing = copies.union(spark.createDataFrame([(1, None, "x")], schema))
+    differing = copies.union(frame(spark, [(1, None, "x")], schema))
     with pytest.raises(ValueError, match="two different rows for {'id': 1}"):
         dedupe.require_copies(differing, ["id"])
 
 
 def test_latest_row_wins_even_with_nulls(spark):
-    rows = spark.createDataFrame([("old", 1, 1), (None, 1, 2), ("only", None, 1)], "v string, id int, at int")
+    rows = frame(spark, [("old", 1, 1), (None, 1, 2), ("only", None, 1)], "v string, id int, at int")
     assert rows_of(dedupe.latest_per(rows, ["id"], ["at"])) == [("only", None, 1), (None, 1, 2)]

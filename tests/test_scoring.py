@@ -7,7 +7,7 @@ from evenmark.functions.labels import Rule
 from evenmark.operators import profiles, summaries
 from evenmark.operators.adjustment import adjust_scores, apply_adjustments, rank_by_severity, reviewer_adjustments
 from evenmark.sources.layouts import ON_SITE
-from tests.helpers import rows_of
+from tests.helpers import frame, rows_of
 
 REVIEW = "cohort_id long, cas_id long, kind string, slot int, reviewer string, score double, fit double"
 
@@ -17,7 +17,7 @@ def reviews(spark):
     """The overall median is 30. A's median is 15, B's is 35 and the unnamed reviewer's is 50."""
     rows = [(1, 0, "A", 10.0, 8.0), (2, 0, "A", 20.0, 2.0), (1, 1, "B", 30.0, None), (2, 1, "B", 40.0, 1.0)]
     rows += [(3, 0, None, 50.0, 5.0)]
-    return spark.createDataFrame([(1, cas_id, "application", *rest) for cas_id, *rest in rows], REVIEW)
+    return frame(spark, [(1, cas_id, "application", *rest) for cas_id, *rest in rows], REVIEW)
 
 
 def test_adjustment_is_half_the_gap_between_medians(reviews):
@@ -43,7 +43,7 @@ def test_no_factor_or_a_lone_reviewer_changes_nothing(reviews):
 
 
 def test_matching_on_part_of_the_key_fans_out(spark):
-    rows = spark.createDataFrame([(1, 1, kind, 0, "X", 10.0, None) for kind in ("mmi", "residents")], REVIEW)
+    rows = frame(spark, [(1, 1, kind, 0, "X", 10.0, None) for kind in ("mmi", "residents")], REVIEW)
     adjustments = reviewer_adjustments(rows, ["cohort_id", "kind"])
     assert apply_adjustments(rows, adjustments, ["cohort_id", "kind", "reviewer"]).count() == 2
     assert apply_adjustments(rows, adjustments, ["cohort_id", "reviewer"]).count() == 4
@@ -55,8 +55,8 @@ def test_severity_order(reviews):
 
 
 def test_totals_count_a_missing_side_as_zero_and_remarks_put_video_first(spark, reviews):
-    video = spark.createDataFrame([(1, 2, "video", 1, "C", 9.0, 7.0)], REVIEW)
-    people = spark.createDataFrame([(1, 1), (1, 2), (1, 4)], "cohort_id long, cas_id long")
+    video = frame(spark, [(1, 2, "video", 1, "C", 9.0, 7.0)], REVIEW)
+    people = frame(spark, [(1, 1), (1, 2), (1, 4)], "cohort_id long, cas_id long")
     adjusted = adjust_scores(reviews.union(video), ["cohort_id", "kind"])
     totals = summaries.applicant_totals(people, adjusted, *summaries.remark_digest(";"))
     assert rows_of(totals, "cas_id", "score", "score_adj", "remarks", "low_remarks") == [
@@ -68,14 +68,15 @@ def test_totals_count_a_missing_side_as_zero_and_remarks_put_video_first(spark,
 
 def test_only_case_and_note_stations_are_weighted(spark):
     names = [f"interview_{station}_score_0" for station in ("ice_breaker", "case_uti", "soap_note")]
-    row = spark.createDataFrame([("20", "20", "x")], names)
+    row = frame(spark, [("20", "20", "x")], ", ".join(f"{name} string" for name in names))
     scores = summaries.weighted_station_scores(ON_SITE.slots(names), F.lit(1.15))
     assert row.select(scores).first()[0] == [20, 23, None]
 
 
 def test_interests_keep_their_weights_across_gaps(spark):
     rows = [(1, "Cardiology", "Not Specified", "Oncology"), (2, None, "Not Specified", "NA")]
-    export = spark.createDataFrame(rows, ["cas_id", *(f"custom_field_{name}" for name in profiles.INTERESTS)])
+    choices = ", ".join(f"custom_field_{name} string" for name in profiles.INTERESTS)
+    export = frame(spark, rows, f"cas_id long, {choices}")
     people = export.select("cas_id", *profiles.interests())
     assert rows_of(profiles.weighted_interests(people, ["cas_id"])) == [(1, 1, "Oncology"), (1, 3, "Cardiology")]
     digest = profiles.interest_digest([Rule("Cardiology", "Card"), Rule("Oncology", "Onc")])
@@ -84,6 +85,6 @@ def test_interests_keep_their_weights_across_gaps(spark):
 
 def test_exclusions_are_exact_and_per_cohort(spark):
     rows = [(1, " Oak"), (1, "oak"), (1, None), (2, "Oak"), (9, "Oak")]
-    export = spark.createDataFrame(rows, "cohort_id long, last_name string")
-    cohorts = spark.createDataFrame([(1, ["Oak", None]), (2, None)], "cohort_id long, excluded_last_names array<string>")
+    export = frame(spark, rows, "cohort_id long, last_name string")
+    cohorts = frame(spark, [(1, ["Oak", None]), (2, None)], "cohort_id long, excluded_last_names array<string>")
     assert rows_of(profiles.without_excluded(export, cohorts)) == rows[1:]

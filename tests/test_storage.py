@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from evenmark.sources import stored, workspace
 from evenmark.sources.arrivals import even_loads, monthly_loads
 from evenmark.sources.stored import GroupedTable, KeyedTable, StoredTable, SummedTable
-from tests.helpers import rows_of
+from tests.helpers import frame, rows_of
 
 
 @pytest.fixture(params=[16, 2], ids=["merged when read", "folded into full copies"])
@@ -19,7 +19,7 @@ def folding(request, monkeypatch):
 
 
 def table_of(spark, *rows):
-    return spark.createDataFrame(list(rows), "k long, v long")
+    return frame(spark, list(rows), "k long, v long")
 
 
 def test_a_failed_load_stays_invisible_and_a_repeated_one_is_ignored(spark, tmp_path):
@@ -54,7 +54,7 @@ def test_a_group_can_be_replaced_by_nothing(spark, tmp_path, folding):
     for number, (keys, rows) in enumerate(loads):
         table.replace(number, table_of(spark, *((key, number) for key in keys)), table_of(spark, *rows))
     assert rows_of(table.read()) == [(1, 9), (3, 1)]
-    assert rows_of(table.groups("v")) == [(1, 1), (2, 2), (3, 0)]
+    assert rows_of(table.groups()) == [(1, 1), (2, 2), (3, 0)]
 
 
 def test_publishing_again_supersedes_but_deletes_nothing(spark, tmp_path):
@@ -65,7 +65,7 @@ def test_publishing_again_supersedes_but_deletes_nothing(spark, tmp_path):
 
 def test_loads_cover_every_row_once_and_resume(either):
     times = [datetime(2025, 1, 31, 23, 59, 59, 999999), datetime(2025, 2, 1), *[datetime(2025, 3, 9, 2, 30)] * 2]
-    rows = either.createDataFrame(list(enumerate(times)), "id int, received_at timestamp_ntz")
+    rows = frame(either, list(enumerate(times)), "id int, received_at timestamp_ntz")
 
     def ids(loads):
         return [[row_id for (row_id,) in rows_of(load.rows, "id")] for load in loads]
