@@ -79,9 +79,9 @@ class _Schedule(NamedTuple):
     momentum: float
 
 
-def _schedule(contraction: float, precision: float) -> _Schedule:
-    """The best step and momentum, if a plain sweep leaves at most ``contraction`` of the error."""
-    root = math.sqrt(1 - contraction)
+def _schedule(remaining: float, precision: float) -> _Schedule:
+    """The best step and momentum, if a plain sweep leaves at most the share ``remaining`` of the error."""
+    root = math.sqrt(1 - remaining)
     rate = (1 - root) / (1 + root)
     return _Schedule(math.ceil(math.log(precision) / math.log(rate)), 4 / (1 + root) ** 2, rate**2)
 

@@ -39,7 +39,7 @@ def median_polish(reviews: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
 
 def _medians(groups: Numbered, values: np.ndarray) -> np.ndarray:
     ordered = values[np.lexsort((values, groups.index))]
-    starts = np.cumsum(groups.sizes) - groups.sizes
+    starts = groups.starts
     return (ordered[starts + (groups.sizes - 1) // 2] + ordered[starts + groups.sizes // 2]) / 2
 
 

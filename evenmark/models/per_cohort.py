@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from evenmark import models
-from evenmark.operators.skew import shuffle_partitions, split_by_size
+from evenmark.operators.skew import split_by_size, task_count
 from evenmark.policy import CANDIDATE, COHORT
 
 # The in-memory solvers travel with their tasks, so executors do not need this package installed.
@@ -30,6 +30,11 @@ class Numbered(NamedTuple):
     index: np.ndarray
     sizes: np.ndarray
 
+    @property
+    def starts(self) -> np.ndarray:
+        """Where each group begins once the rows are in the order of ``index``."""
+        return np.cumsum(self.sizes) - self.sizes
+
 
 def numbered(column: pa.ChunkedArray) -> Numbered:
     """Number the distinct values of a column. Null is a value like any other."""
@@ -51,6 +56,6 @@ def solve_per_cohort(
         return solved.add_column(0, "cohort_id", pa.repeat(key[0], solved.num_rows))
 
     ordinary, crowded = split_by_size(reviews.selectExpr(*CANDIDATE, "reviewer_id", "score"), COHORT)
-    spread = ordinary.repartition(shuffle_partitions(reviews.sparkSession), *COHORT)
+    spread = ordinary.repartition(task_count(reviews), *COHORT)
     solved = spread.groupBy(*COHORT).applyInArrow(solve, f"cohort_id bigint, {columns}")
     return solved if crowded is None else solved.unionByName(distributed(crowded))

@@ -54,7 +54,7 @@ def _pools_distributed(reviews: DataFrame) -> DataFrame:
     # Linking a candidate's reviewers to the smallest of them connects them without listing their pairs.
     marks = reviews.select(*CANDIDATE, "reviewer_id").distinct()
     marks = tabled(with_summary(marks, CANDIDATE, F.expr("min(reviewer_id) AS linked")))
-    stars = _contract_to_stars(marks.select(*REVIEWER, "linked"))
+    stars = _rewire_to_stars(marks.select(*REVIEWER, "linked"))
 
     members = marks.groupBy(*REVIEWER).agg(F.expr("count_if(reviewer_id = linked) AS anchored"))
     members = tabled(lookup(members, stars, REVIEWER).selectExpr("*", "coalesce(linked, reviewer_id) AS pool_id"))
@@ -64,7 +64,7 @@ def _pools_distributed(reviews: DataFrame) -> DataFrame:
     return lookup(members, pools, ["cohort_id", "pool_id"]).drop("anchored", "linked")
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def _rewire_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links until each reviewer points straight at the smallest one of their pool.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and

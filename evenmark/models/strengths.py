@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenmark.models.per_cohort import REVIEWER, numbered, solve_per_cohort
+from evenmark.models.per_cohort import REVIEWER, Numbered, numbered, solve_per_cohort
 from evenmark.operators.joins import lookup, star_join
 from evenmark.operators.ranking import add_standing
 from evenmark.policy import CANDIDATE
@@ -54,34 +54,45 @@ def reciprocal_terms(low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _strengths_in_memory(cohort: pa.Table, updates: int) -> dict:
+    # Sorted like this, each reviewer's reviews are a run of rows, and the unnamed ones come last.
     cohort = cohort.sort_by([("reviewer_id", "ascending"), ("score", "ascending")])
-    candidates = numbered(cohort["cas_id"])
-    people = len(candidates.ids)
     named = cohort.slice(0, cohort.num_rows - cohort["reviewer_id"].null_count)
-    candidate = candidates.index[: named.num_rows]
-
-    # A pair is one candidate before one reviewer, who may have reviewed them several times.
-    _, first, reviewer, load = np.unique(named["reviewer_id"].to_numpy(), True, True, True)
-    _, pair, times = np.unique(reviewer * people + candidate, return_inverse=True, return_counts=True)
-    times = times[pair]
-    scale, mark = np.unique(named["score"].to_numpy(), return_inverse=True)
-    mark += reviewer * len(scale)
-    mid_rank = (np.searchsorted(mark, mark, "left") + np.searchsorted(mark, mark, "right")) / 2 - first[reviewer]
-    games = np.bincount(candidate, load[reviewer] - times, people).astype(np.int64)
-    wins = np.bincount(candidate, mid_rank - times / 2, people).astype(np.float64)
+    candidates, reviewers = numbered(cohort["cas_id"]), numbered(named["reviewer_id"])
+    people, candidate = len(candidates.ids), candidates.index[: named.num_rows]
+
+    # A reviewer may have scored a candidate several times; those reviews do not play each other.
+    _, pair, pair_sizes = np.unique(reviewers.index * people + candidate, return_inverse=True, return_counts=True)
+    times = pair_sizes[pair]
+    games = np.bincount(candidate, reviewers.sizes[reviewers.index] - times, people).astype(np.int64)
+    wins = np.bincount(candidate, _mid_ranks(reviewers, named["score"].to_numpy()) - times / 2, people).astype(float)
 
     strength = np.ones(people)
     for _ in range(updates if games.any() else 0):
-        rates, weights = reciprocal_terms(2 * strength.min(), 2 * strength.max())
-        exposure = -times / (2 * strength[candidate])
-        for block in np.array_split(np.arange(len(rates)), 1 + len(rates) * cohort.num_rows // BLOCK_SIZE):
-            decay = np.exp(np.outer(-strength, rates[block]))[candidate]
-            exposure += np.einsum("ij,ij->i", decay, (np.add.reduceat(decay, first) * weights[block])[reviewer])
+        exposure = _reciprocal_sums(reviewers, strength[candidate]) - times / (2 * strength[candidate])
         updated = (wins + 0.5) / (1 / (strength + 1) + np.bincount(candidate, exposure, people))
         strength = np.where(games > 0, updated, 1.0)
     return {"cas_id": candidates.ids, "games": games, "wins": wins, "strength": strength}
 
 
+def _mid_ranks(reviewers: Numbered, scores: np.ndarray) -> np.ndarray:
+    """For each review, how many by the same reviewer score lower, plus half of those that score the same."""
+    scale, marks = np.unique(scores, return_inverse=True)
+    keys = reviewers.index * len(scale) + marks
+    middle = (np.searchsorted(keys, keys, "left") + np.searchsorted(keys, keys, "right")) / 2
+    return middle - reviewers.starts[reviewers.index]
+
+
+def _reciprocal_sums(reviewers: Numbered, p: np.ndarray) -> np.ndarray:
+    """For each review of strength p, the sum of 1 / (p + q) over all reviews by the same reviewer."""
+    rates, weights = reciprocal_terms(2 * p.min(), 2 * p.max())
+    sums = np.zeros(len(p))
+    for block in np.array_split(np.arange(len(rates)), 1 + len(rates) * len(p) // BLOCK_SIZE):
+        decay = np.exp(np.outer(-p, rates[block]))
+        fields = np.add.reduceat(decay, reviewers.starts) * weights[block]
+        sums += np.einsum("ij,ij->i", decay, fields[reviewers.index])
+    return sums
+
+
 def _strengths_distributed(reviews: DataFrame, updates: int) -> DataFrame:
     placed = add_standing(reviews.where("reviewer_id IS NOT NULL"), REVIEWER, "score")
     pairs = tabled(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from evenmark.functions import ColumnOrName
 from evenmark.operators.joins import lookup
-from evenmark.operators.skew import has_crowded_group, shuffle_partitions
+from evenmark.operators.skew import has_crowded_group, task_count
 from evenmark.sources.workspace import checkpointed
 
 
@@ -85,7 +85,7 @@ def _walk_in_pieces(
 ) -> DataFrame:
     # Range bounds come from a sample. The checkpoint fixes them for both uses below and for any retry.
     pieces = checkpointed(
-        rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order)
+        rows.repartitionByRange(task_count(rows), *by, *order)
         .sortWithinPartitions(*by, *order)
         .selectExpr("*", "spark_partition_id() AS _piece", "monotonically_increasing_id() AS _position")
     )

@@ -72,7 +72,9 @@ def in_stage(entries: DataFrame, stage: str = "application") -> DataFrame:
 
 def latest_entries(entries: DataFrame) -> DataFrame:
     """Each slot's deciding entry. Repeated and late deliveries make no difference."""
-    return latest_per(with_keys(entries, SLOT).selectExpr(*SLOT_STATE), SLOT, ENTRY_ORDER)
+    # The aggregation sorts by these keys, which is fastest with the most selective one first.
+    keys = ("cas_id", "cohort_id", "stage", "slot")
+    return latest_per(with_keys(entries, keys).selectExpr(*SLOT_STATE), keys, ENTRY_ORDER)
 
 
 def current_reviews(entries: DataFrame) -> DataFrame:

@@ -21,11 +21,6 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(DEFAULTS[name])))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def is_small(rows: DataFrame) -> bool:
     """Whether each input behind ``rows`` is a fraction of what a single scan task reads. Runs no job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -33,9 +28,16 @@ def is_small(rows: DataFrame) -> bool:
     return all(int(str(inputs.apply(index).stats().sizeInBytes())) <= limit for index in range(inputs.size()))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks should share work that is heavy for its bytes, and that Spark would merge into too few."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_small(rows) else partitions
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input ahead of heavy work per row. A large one has enough partitions as it is."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+    return rows.repartition(task_count(rows)) if is_small(rows) else rows
 
 
 def _crowded_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:

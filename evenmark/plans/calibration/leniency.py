@@ -56,8 +56,8 @@ def reviewer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = (read_table(spark, data_dir, table) for table in APPLICATION_EXPORTS.values())
     reviews = stack(tidy_reviews(export, fields=[]) for export in exports)
     first_phase = read_cohorts(spark, data_dir, "program_id", "cycle_year", phase=1)
-    named = reviewer_adjustments(reviews).where("reviewer IS NOT NULL")
-    years = lookup(named, first_phase, COHORT, "inner").selectExpr(
+    reviewers = reviewer_adjustments(lookup(reviews, first_phase, COHORT, "inner"), ["program_id", "cycle_year"])
+    years = reviewers.where("reviewer IS NOT NULL").selectExpr(
         "program_id", "reviewer", "cycle_year", "reviews", "reviewer_median - overall_median AS leniency"
     )
     history = Window.partitionBy("program_id", "reviewer").orderBy("cycle_year")

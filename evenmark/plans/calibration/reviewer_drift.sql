@@ -1,6 +1,6 @@
 -- uses: wide_reviews
 WITH pooled AS (
-    SELECT *, median(score) OVER (PARTITION BY cohort_id) AS cohort_median
+    SELECT *, median(score) OVER (PARTITION BY program_id, cycle_year) AS cohort_median
     FROM wide_reviews JOIN cohorts USING (cohort_id)
     WHERE layout IN ('video', 'votes', 'phased') AND kind = 'application' AND phase = 1
 ), years AS (

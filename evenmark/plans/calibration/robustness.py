@@ -1,15 +1,13 @@
 """How much the ranking owes to the size of the correction, to single reviewers, and to luck."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import add_cut_score, add_rank, best_first
 from evenmark.operators.reviews import current_reviews, in_stage
-from evenmark.operators.summaries import frequency
+from evenmark.operators.tallies import add_median_chance, add_median_without, tally
 from evenmark.policy import ADJUSTMENT_FACTOR, CANDIDATE, INTERVIEW_PLACES
 from evenmark.sources.tables import read_application_reviews, read_table
 from evenmark.sources.workspace import checkpointed
@@ -48,15 +46,10 @@ def reviewer_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     adjusted = adjust_scores(read_application_reviews(spark, data_dir), reviewer="reviewer_id")
     adjusted = checkpointed(adjusted.select(*CANDIDATE, "reviewer_id", "score_adj"))
-    standings = add_cut_score(_tallies(adjusted, CANDIDATE), "standing")
-    own = _tallies(adjusted.where("reviewer_id IS NOT NULL"), [*CANDIDATE, "reviewer_id"])
-    own = own.selectExpr(*CANDIDATE, "reviewer_id", "map_from_entries(tally) AS own")
-
-    # Each of the candidate's scores with the number of times that others gave it, which may be zero.
-    others = lookup(own, standings, CANDIDATE).selectExpr("*", "inline(tally)")
-    without = others.groupBy(*CANDIDATE, "reviewer_id", "standing", "cut_score").agg(
-        F.expr("percentile(score_adj, 0.5, times - coalesce(try_element_at(own, score_adj), 0)) AS without")
-    )
+    standings = add_cut_score(tally(adjusted, CANDIDATE, "score_adj"), "median")
+    own = tally(adjusted.where("reviewer_id IS NOT NULL"), [*CANDIDATE, "reviewer_id"], "score_adj")
+    both = lookup(own.selectExpr(*CANDIDATE, "reviewer_id", "tally AS own"), standings, CANDIDATE)
+    without = add_median_without(both, "own", "without").withColumnRenamed("median", "standing")
     return without.groupBy("cohort_id", "reviewer_id").agg(
         F.expr("count(*) AS candidates"),
         F.expr("count_if(without IS NULL) AS sole"),
@@ -73,54 +66,6 @@ def shortlist_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the bootstrap in closed form, the value that resampling approaches, so it has no sampling noise.
     """
     adjusted = adjust_scores(read_application_reviews(spark, data_dir), reviewer="reviewer_id")
-    standings = add_cut_score(checkpointed(_tallies(adjusted, CANDIDATE)), "standing")
-    return standings.select(
-        *CANDIDATE, F.expr("standing AS score_adj_median"), "cut_score", _clear_chance().alias("clear_chance")
-    )
-
-
-def _tallies(adjusted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: its ``reviews``, their median as ``standing``, and a ``tally`` of its distinct scores."""
-    return frequency(adjusted, [*by, "score_adj"], "times").groupBy(*by).agg(
-        F.expr("sum(times) AS reviews"),
-        F.expr("percentile(score_adj, 0.5, times) AS standing"),
-        F.expr("sort_array(collect_list(struct(score_adj, times))) AS tally"),
-    )
-
-
-def _clear_chance() -> Column:
-    """The chance that the median of ``reviews`` draws from ``tally`` reaches ``cut_score``.
-
-    It does if more than half of the draws reach the cut. With an even number it also does if exactly half
-    miss it, and the best of those is made up for by each of the others. Terms are built from logarithms, so
-    that neither the binomial coefficients nor the powers overflow.
-    """
-
-    def share(condition: str) -> str:
-        return f"aggregate(tally, 0L, (found, other) -> found + IF({condition}, other.times, 0)) / reviews"
-
-    reaching, half = share("other.score_adj >= cut_score"), "(reviews DIV 2)"
-    log_ways = f"aggregate(sequence(1L, {half}), 0D, (logs, i) -> logs + ln((reviews - i + 1) / i))"
-    majority = f"""
-        aggregate(
-            sequence({half} + 1, reviews),
-            named_struct('odds', ln({reaching}) - ln(1 - {reaching}), 'chance', 0D,
-                         'log_term', {log_ways} + {half} * ln({reaching}) + (reviews - {half}) * ln(1 - {reaching})),
-            (so_far, k) -> named_struct(
-                'odds', so_far.odds,
-                'chance', so_far.chance + exp(so_far.log_term + so_far.odds + ln((reviews - k + 1) / k)),
-                'log_term', so_far.log_term + so_far.odds + ln((reviews - k + 1) / k)),
-            so_far -> so_far.chance)"""
-
-    def halves(lower: str) -> str:
-        upper = share("(other.score_adj + low.score_adj) / 2 >= cut_score")
-        return f"coalesce(exp({log_ways} + {half} * (ln({share(lower)}) + ln({upper}))), 0)"
-
-    split = f"""
-        aggregate(filter(tally, low -> low.score_adj < cut_score), 0D, (chance, low) -> chance
-            + {halves("other.score_adj <= low.score_adj")} - {halves("other.score_adj < low.score_adj")})"""
-    return F.expr(f"""
-        CASE WHEN tally[0].score_adj >= cut_score THEN 1D
-             WHEN element_at(tally, -1).score_adj < cut_score THEN 0D
-             ELSE least(1D, {majority} + IF(reviews % 2 = 0, {split}, 0D))
-        END""")
+    standings = add_cut_score(checkpointed(tally(adjusted, CANDIDATE, "score_adj")), "median")
+    chances = add_median_chance(standings, "cut_score", "clear_chance")
+    return chances.selectExpr(*CANDIDATE, "median AS score_adj_median", "cut_score", "clear_chance")

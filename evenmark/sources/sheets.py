@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions import ColumnOrName
-from evenmark.operators.skew import shuffle_partitions
+from evenmark.operators.skew import task_count
 from evenmark.policy import COHORT
 from evenmark.sources.csv_files import WRITE_OPTIONS, flatten_arrays
 from evenmark.sources.workspace import checkpointed, exists
@@ -32,7 +32,7 @@ def lay_out(sheet: DataFrame) -> DataFrame:
     tasks write and whose file names sort in rank order.
     """
     page = F.expr(f"(sheet_rank - 1) DIV {ROWS_PER_FILE}")
-    return checkpointed(sheet.repartitionByRange(shuffle_partitions(sheet.sparkSession), "cohort_id", page))
+    return checkpointed(sheet.repartitionByRange(task_count(sheet), "cohort_id", page))
 
 
 def write_per_cohort(

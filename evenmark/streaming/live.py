@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from evenmark.operators.skew import is_small, shuffle_partitions
+from evenmark.operators.skew import is_small, task_count
 from evenmark.sources.stored import MARK_SUCCESS
 from evenmark.sources.tables import SCHEMAS, read_table
 from evenmark.sources.workspace import exists, output_dir
@@ -61,7 +61,7 @@ class LiveJob(ABC):
         """
         history = read_table(self.spark, data_dir, self.source)
         arrivals = f"{self.folder}/arrivals"
-        files_per_batch = 1 if is_small(history) else shuffle_partitions(self.spark)
+        files_per_batch = 1 if is_small(history) else task_count(history)
         if not exists(self.spark, f"{arrivals}/_SUCCESS"):
             files = history.repartitionByRange(batches * files_per_batch, "received_at", history.columns[0])
             files.write.mode("append").options(**MARK_SUCCESS).parquet(arrivals)
