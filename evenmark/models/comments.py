@@ -65,6 +65,7 @@ def comment_themes(spark: SparkSession, data_dir: str, *, per_candidate: int = 3
 
     A theme is a group of words that keep turning up next to each other, such as "research poster". A
     candidate's themes are ranked by ``weight``: the sentences that mention the theme, times how rare it is.
+    A word without companions is a theme too, but weighs half as much, since it says less.
     """
     sentences = checkpointed(_sentences(read_table(spark, data_dir, "app_exports_votes")))
     vocabulary = checkpointed(_themes_of_words(sentences, sentences.count()))
@@ -118,6 +119,6 @@ def _themes_of_words(sentences: DataFrame, total: int) -> DataFrame:
     members = checkpointed(members)
     themes = top_rows(members, ["hub"], [F.desc("uses"), "word"], WORDS_PER_THEME).groupBy("hub").agg(
         F.array_join(in_order(F.col("word"), ["position"]), " ").alias("theme"),
-        F.expr(f"ln({total} / max(uses)) AS rarity"),
+        F.expr(f"least(count(*), 2) * ln({total} / max(uses)) AS rarity"),
     )
     return lookup(members, themes, ["hub"]).select("word", "theme", "rarity")
