@@ -43,6 +43,13 @@ def only(names: Sequence[str], purpose: str) -> str:
     return names[0]
 
 
+def add_absent(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add those of the given text columns that the table lacks, as nulls."""
+    present = {name.lower() for name in table.columns}
+    absent = [f"string(NULL) AS {quoted(name)}" for name in names if name.lower() not in present]
+    return table.selectExpr("*", *absent) if absent else table
+
+
 def move_first(table: DataFrame, first: Sequence[str]) -> DataFrame:
     """Put the given columns in front and keep the others in their order."""
     return table.selectExpr(*map(quoted, dict.fromkeys([*first, *table.columns])))

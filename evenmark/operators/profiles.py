@@ -31,12 +31,16 @@ def interests() -> list[Column]:
     return [cells.interest(f"custom_field_{name}").alias(name) for name in INTERESTS]
 
 
-def clean_profiles(candidates: DataFrame, *also: Column) -> DataFrame:
-    """The profile columns of a wide export under stable names and types, and ``also`` other columns."""
-    return candidates.select(
+def clean_profiles(export: DataFrame, *also: Column) -> DataFrame:
+    """The profile columns of each export row under stable names and types, and ``also`` other columns.
+
+    A custom field that the export does not have is null.
+    """
+    custom_fields = [f"custom_field_{name}" for name in (*INTERESTS, "school_score", "in_house_rec")]
+    return columns.add_absent(export, custom_fields).select(
         *CANDIDATE,
         *names(),
-        *school_and_gpa(candidates),
+        *school_and_gpa(export),
         *interests(),
         cells.text("custom_field_school_score").alias("school_score"),
         cells.is_yes("custom_field_in_house_rec").alias("in_house_rec"),

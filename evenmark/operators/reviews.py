@@ -49,6 +49,18 @@ def tidy_panel_reviews(
     return _typed_slots(export, slots, ["reviewer", "score", *fields], counts, fit=cells.panel_digit)
 
 
+def tidy_station_cells(export: DataFrame) -> DataFrame:
+    """One row per filled station cell: ``station``, ``slot``, ``metric``, ``raw_text`` and its ``parsed`` number."""
+    slots = tidy_slots(export, ON_SITE.slots(export.columns), ["score", "remark"], CANDIDATE)
+    slots = slots.withColumns({"score": cells.text("score"), "remark": cells.text("remark")})
+    filled = slots.where("score IS NOT NULL OR remark IS NOT NULL").distinct()
+    parsed = filled.withColumns(
+        {"number": cells.number("score"), "fit": cells.labelled_fit("remark", cells.STATION_LABEL)}
+    )
+    metrics = "stack(2, 'score', score, number, 'fit', remark, fit) AS (metric, raw_text, parsed)"
+    return parsed.selectExpr(*CANDIDATE, "kind AS station", "slot", metrics).where("raw_text IS NOT NULL")
+
+
 def tidy_letters(export: DataFrame) -> DataFrame:
     """One row per reference letter that has a rating: ``slot``, ``rating`` and ``comments``."""
     letters = _typed_slots(export, LETTERS.slots(export.columns), ["rating", "comments"], "rating IS NOT NULL")

@@ -24,12 +24,19 @@ def by_candidate(reviews: DataFrame) -> DataFrame:
     return reviews.repartition(*CANDIDATE)
 
 
-def candidate_summary(adjusted: DataFrame, *also: Column, by: Sequence[str] = CANDIDATE) -> DataFrame:
-    """Per candidate: ``reviews``, medians of adjusted score, raw score and fit, and ``low_fit``."""
+def candidate_summary(
+    adjusted: DataFrame, *also: Column, by: Sequence[str] = CANDIDATE, skip_missing: bool = True
+) -> DataFrame:
+    """Per candidate: ``reviews``, medians of adjusted score, raw score and fit, and ``low_fit``.
+
+    Without ``skip_missing``, one review that lacks a fit makes both fit columns null.
+    """
+    fits = {"fit_median": F.median("fit"), "low_fit": count_low()}
     return adjusted.groupBy(*by).agg(
         F.expr("count(*) AS reviews"),
-        *(F.expr(f"median({value}) AS {value}_median") for value in ("score_adj", "score", "fit")),
-        count_low().alias("low_fit"),
+        F.expr("median(score_adj) AS score_adj_median"),
+        F.expr("median(score) AS score_median"),
+        *((value if skip_missing else strict(value, "fit")).alias(name) for name, value in fits.items()),
         *also,
     )
 

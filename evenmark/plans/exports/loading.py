@@ -7,7 +7,7 @@ from evenmark.functions import cells
 from evenmark.operators.joins import lookup
 from evenmark.operators.ordered import Neighbour, walk
 from evenmark.sources import csv_text
-from evenmark.sources.arrivals import even_loads
+from evenmark.sources.arrivals import Arrival, arrived_after, even_loads
 from evenmark.sources.csv_text import ACCEPTED, FILE_ORDER, READABLE, SERIES
 from evenmark.sources.sheets import run_together
 from evenmark.sources.stored import KeyedTable, StoredTable
@@ -73,9 +73,10 @@ class ExportMerge:
         self.versions = StoredTable(spark, f"{folder}/export_versions")
         self.candidates = KeyedTable(spark, f"{folder}/export_candidates", LISTED_CANDIDATE)
 
-    def load(self, number: int, files: DataFrame) -> None:
+    def load(self, arrival: Arrival) -> None:
         """Merge some files in, revisiting only the cohorts and kinds that they belong to."""
-        records = csv_text.parse_records(csv_text.with_headers(files).where(READABLE))
+        unseen = arrived_after(arrival.rows, self.versions.last_load)
+        records = csv_text.parse_records(csv_text.with_headers(unseen).where(READABLE))
         # Rows without an accepted record stay: a file that accepts nobody still withdraws everybody.
         versions = records.select(
             *SERIES,
@@ -83,8 +84,9 @@ class ExportMerge:
             F.expr(f"IF({ACCEPTED}, cas_id, NULL) AS cas_id"),
             F.when(F.expr(ACCEPTED), F.to_json(csv_text.filled_cells())).alias("cells"),
         )
-        self.versions.add(number, versions)
-        self.candidates.add(number, _follow_candidates(self.versions.read(touching=files.select(*SERIES))))
+        self.versions.add(arrival.number, versions)
+        touched = self.versions.read(touching=arrival.rows.select(*SERIES))
+        self.candidates.add(arrival.number, _follow_candidates(touched))
 
 
 def _follow_candidates(versions: DataFrame) -> DataFrame:
@@ -113,6 +115,6 @@ def export_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     Keeps the tables of :class:`ExportMerge` and takes up after the last complete load.
     """
     merge = ExportMerge(spark, output_dir(spark, out_dir))
-    for load in even_loads(read_table(spark, data_dir, "export_files"), merge.candidates.last_load, loads):
-        merge.load(load.number, load.rows)
+    for arrival in even_loads(read_table(spark, data_dir, "export_files"), merge.candidates.last_load, loads):
+        merge.load(arrival)
     return merge.candidates.read().drop("cells")

@@ -1,7 +1,5 @@
 """Rankings by adjusted application score, built from the feed."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from evenmark.operators.reviews import ENTRY_ORDER, IS_REVIEW, SLOT, in_stage, l
 from evenmark.operators.summaries import candidate_summary
 from evenmark.plans.feed.entries import slot_table
 from evenmark.policy import CANDIDATE, COHORT, INTERVIEW_PLACES
-from evenmark.sources.arrivals import monthly_loads
+from evenmark.sources.arrivals import Arrival, monthly_loads
 from evenmark.sources.stored import GroupedTable
 from evenmark.sources.tables import read_application_reviews, read_cohorts, read_table
 from evenmark.sources.workspace import checkpointed, output_dir
@@ -29,16 +27,17 @@ class SheetRefresh:
         self.slots = slot_table(spark, f"{folder}/application_slots")
         self.sheets = GroupedTable(spark, f"{folder}/refreshed_sheets", COHORT)
 
-    def load(self, number: int, entries: DataFrame, month: date) -> None:
+    def load(self, arrival: Arrival) -> None:
         """Apply the application entries that were received in one month."""
-        self.slots.add(number, latest_entries(entries))
-        touched = entries.select(*COHORT).distinct()
+        self.slots.add(arrival.number, latest_entries(arrival.rows))
+        touched = arrival.rows.select(*COHORT).distinct()
         reviews = checkpointed(self.slots.read(touching=touched).where(IS_REVIEW))
         standings = candidate_summary(adjust_scores(reviews, reviewer="reviewer_id"))
         sheets = add_rank(standings, best_first("score_adj_median"), sized_by=reviews).selectExpr(
             *CANDIDATE, "sheet_rank", "reviews", "score_adj_median", "score_median"
         )
-        self.sheets.replace(number, touched, sheets.selectExpr("*", f"DATE '{month}' AS refreshed_month"))
+        month = F.expr(f"trunc(DATE '{arrival.until.date()}', 'month')")
+        self.sheets.replace(arrival.number, touched, sheets.withColumn("refreshed_month", month))
 
 
 def incremental_sheet_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,8 +47,8 @@ def incremental_sheet_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     """
     refresh = SheetRefresh(spark, output_dir(spark, out_dir))
     entries = in_stage(read_table(spark, data_dir, "score_entries"))
-    for load in monthly_loads(entries, refresh.sheets.last_load):
-        refresh.load(load.number, load.rows, load.until.date().replace(day=1))
+    for arrival in monthly_loads(entries, refresh.sheets.last_load):
+        refresh.load(arrival)
     return refresh.sheets.read()
 
 

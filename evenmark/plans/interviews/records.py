@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenmark.functions import cells
 from evenmark.operators.joins import with_summary
-from evenmark.operators.reshape import tidy_slots
-from evenmark.operators.reviews import tidy_panel_reviews, tidy_reviews
+from evenmark.operators.reviews import tidy_panel_reviews, tidy_reviews, tidy_station_cells
 from evenmark.policy import CANDIDATE
 from evenmark.sources.layouts import ON_SITE
 from evenmark.sources.tables import read_table
@@ -23,16 +21,7 @@ def tidy_station_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Text that cannot be read is kept with a null number, so that someone can follow it up.
     """
-    export = read_table(spark, data_dir, "station_exports")
-    slots = tidy_slots(export, ON_SITE.slots(export.columns), ["score", "remark"], CANDIDATE)
-    values = slots.where("score IS NOT NULL OR remark IS NOT NULL").selectExpr(
-        *CANDIDATE, "kind AS station", "slot", "stack(2, 'score', score, 'fit', remark) AS (metric, raw_text)"
-    )
-    parsed = F.when(F.expr("metric = 'score'"), cells.number("raw_text")).otherwise(
-        cells.labelled_fit("raw_text", cells.STATION_LABEL)
-    )
-    filled = values.withColumn("raw_text", cells.text("raw_text")).where("raw_text IS NOT NULL")
-    return filled.distinct().withColumn("parsed", parsed)
+    return tidy_station_cells(read_table(spark, data_dir, "station_exports"))
 
 
 def station_medians(spark: SparkSession, data_dir: str) -> DataFrame:

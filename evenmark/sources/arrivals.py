@@ -1,7 +1,8 @@
 """Cutting a table into loads by its ``received_at`` column.
 
 A load is numbered by the arrival time of its last row, in microseconds. A stored table's newest load
-number thus tells a later run exactly which rows are still to be loaded.
+number thus tells a later run exactly which rows are still to be loaded. This takes ``received_at`` at its
+word: a row that is added to the table later must not claim to have arrived before a finished load.
 """
 
 from collections.abc import Iterator
@@ -22,9 +23,16 @@ class Arrival(NamedTuple):
     rows: DataFrame
 
 
+def arrived_after(rows: DataFrame, load: int | None) -> DataFrame:
+    """The rows that came in after the given load; all of them if there was none."""
+    if load is None:
+        return rows
+    return rows.where(f"received_at > TIMESTAMP_NTZ '{datetime.min + load * _MICROSECOND}'")
+
+
 def monthly_loads(rows: DataFrame, after: int | None) -> Iterator[Arrival]:
     """The rows that arrived after load ``after``, one load per calendar month."""
-    months = _pending(rows, after).groupBy(F.expr("trunc(date(received_at), 'month')"))
+    months = arrived_after(rows, after).groupBy(F.expr("trunc(date(received_at), 'month')"))
     ends = months.agg(F.expr("max(received_at) AS until")).select("until").collect()
     return _cut(rows, after, [end.until for end in ends])
 
@@ -32,7 +40,8 @@ def monthly_loads(rows: DataFrame, after: int | None) -> Iterator[Arrival]:
 def even_loads(rows: DataFrame, after: int | None, loads: int) -> Iterator[Arrival]:
     """The rows that arrived after load ``after``, in up to ``loads`` loads of about equal size."""
     shares = [step / loads for step in range(1, loads + 1)]
-    ends, last = _pending(rows, after).agg(F.percentile_approx("received_at", shares), F.max("received_at")).first()
+    pending = arrived_after(rows, after)
+    ends, last = pending.agg(F.percentile_approx("received_at", shares), F.max("received_at")).first()
     return _cut(rows, after, [*ends[:-1], last] if last else [])
 
 
@@ -42,11 +51,5 @@ def _cut(rows: DataFrame, after: int | None, ends: list[datetime]) -> Iterator[A
         yield Arrival(0, datetime.min, rows)
     for until in sorted(set(ends)):
         number = (until - datetime.min) // _MICROSECOND
-        yield Arrival(number, until, _pending(rows, after).where(f"received_at <= TIMESTAMP_NTZ '{until}'"))
+        yield Arrival(number, until, arrived_after(rows, after).where(f"received_at <= TIMESTAMP_NTZ '{until}'"))
         after = number
-
-
-def _pending(rows: DataFrame, after: int | None) -> DataFrame:
-    if after is None:
-        return rows
-    return rows.where(f"received_at > TIMESTAMP_NTZ '{datetime.min + after * _MICROSECOND}'")

@@ -24,11 +24,14 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {**DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
 # From the portal's header names to the column names of the wide tables, applied in this order.
+# Sites name the video block after their call software, and the recommendation flag after their hospital.
 HEADER_REWRITES = {
     r"[^a-z0-9]+": "_",
     r"^assignment_": "assignments_",
     r"^assignments_application_scoring_(?=phase_ii_|question_)": "",
     r"^(phase_ii_)?question_": r"\1vote_",
+    r"^interview_[a-z]+_interview_": "interview_video_",
+    r"^custom_field_.+_rec$": "custom_field_in_house_rec",
 }
 
 

@@ -23,6 +23,7 @@ class InterviewSummaries(LiveJob):
 
     name = "interview_summaries"
     source = "export_files"
+    source_key = "file_id"
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)

@@ -5,8 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from evenmark.operators.joins import drop_matching
 from evenmark.operators.skew import is_small, task_count
-from evenmark.sources.stored import MARK_SUCCESS
 from evenmark.sources.tables import SCHEMAS, read_table
 from evenmark.sources.workspace import exists, output_dir
 
@@ -21,7 +21,8 @@ class LiveJob(ABC):
     """
 
     name: str
-    source: str = "score_entries"
+    source = "score_entries"
+    source_key = "entry_id"
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
@@ -57,13 +58,17 @@ class LiveJob(ABC):
     def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Backfill from the stored source table, cut into batches by time of arrival, and return the result.
 
-        The cut is made once. Calling this again resumes a replay that was stopped.
+        Calling this again resumes a replay that was stopped, and adds the rows that the table has gained.
         """
         history = read_table(self.spark, data_dir, self.source)
-        arrivals = f"{self.folder}/arrivals"
         files_per_batch = 1 if is_small(history) else task_count(history)
-        if not exists(self.spark, f"{arrivals}/_SUCCESS"):
-            files = history.repartitionByRange(batches * files_per_batch, "received_at", history.columns[0])
-            files.write.mode("append").options(**MARK_SUCCESS).parquet(arrivals)
+        arrivals = f"{self.folder}/arrivals"
+        resumed = exists(self.spark, arrivals)
+        if resumed:
+            staged = self.spark.read.schema(history.schema).parquet(arrivals)
+            history = drop_matching(history, staged.select(self.source_key))
+        if not resumed or not history.isEmpty():
+            files = history.repartitionByRange(batches * files_per_batch, "received_at", self.source_key)
+            files.write.mode("append").parquet(arrivals)
         self.start(self.watch(arrivals, files_per_batch)).awaitTermination()
         return self.result()

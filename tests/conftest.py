@@ -31,12 +31,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def crowded(spark: SparkSession) -> SparkSession:
     """A session in which every group of more than two rows counts as too large for one task.
 
-    It also broadcasts nothing unasked and is not in UTC, as may be the case on a cluster.
+    As on a cluster, joins shuffle, rows stay spread over several partitions, and the time zone is not UTC.
     """
     session = spark.newSession()
     session.conf.set(SMALL_INPUT_BYTES, "0")
     session.conf.set(MAX_GROUP_ROWS, "2")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/Chicago")
     return session
 

@@ -80,6 +80,12 @@ def test_portal_exports_of_different_years_stack_into_one_table(spark, tmp_path)
     assert rows_of(stacked) == [(5, 1, "30", None, None), (6, 2, "31", None, "1")]
 
 
+def test_site_specific_column_names_are_standardised(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("cas_id,interview_webcam_interview_score_0,custom_field_st-elm_rec,surname\n")
+    export = csv_files.read_export(spark, str(tmp_path / "a.csv"), 1, rewrites={"^surname$": "last_name"})
+    assert export.columns[2:] == ["interview_video_score_0", "custom_field_in_house_rec", "last_name"]
+
+
 def test_a_job_runs_straight_on_a_portal_export(spark, tmp_path):
     folder = tmp_path / "app_exports_votes.csv" / "cohort_id=4"
     folder.mkdir(parents=True)

@@ -12,7 +12,7 @@ from tests.helpers import TABLES
 
 def outcomes(spark, data_dir, names):
     """Each job's rows, or the error that stopped it. A few jobs run at a time."""
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         runs = {name: pool.submit(lambda name=name: JOBS[name](spark, data_dir).collect()) for name in names}
     return {name: run.exception() or run.result() for name, run in runs.items()}
 

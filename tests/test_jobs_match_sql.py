@@ -22,7 +22,7 @@ def comparisons(request, spark, crowded, sample_dir, awkward_dir) -> Iterator[di
         assert_matches_sql(JOBS[name](session, data_dir), name, data_dir)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["setup"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

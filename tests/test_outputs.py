@@ -3,7 +3,6 @@
 import pytest
 
 from evenmark.jobs import JOBS
-from evenmark.operators.profiles import INTERESTS
 from evenmark.sources import sheets
 from evenmark.sources.stored import read_stored
 from tests.helpers import entry, frame, read_sheet, rows_of, run_sql, write_table
@@ -55,7 +54,6 @@ def test_written_sheet_has_the_result_in_rank_order(spark, awkward_dir, tmp_path
 
 def video_row(cas_id: int, **cells: str) -> dict:
     profile = ["first_name", "last_name", "pharmacy_school_name_0", "pharmacy_school_gpa_0"]
-    profile += [f"custom_field_{name}" for name in (*INTERESTS, "school_score", "in_house_rec")]
     return {"cohort_id": 1, "cas_id": cas_id, **dict.fromkeys(profile), **cells}
 
 

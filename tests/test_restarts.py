@@ -43,6 +43,14 @@ def test_a_late_older_export_never_overwrites_newer_cells(spark, tmp_path):
     assert rows_of(stored.selectExpr("cas_id", "get_json_object(cells, '$.a')")) == [(1, "first"), (2, "same")]
 
 
+def test_a_restart_that_cuts_its_loads_differently_stores_nothing_twice(spark, tmp_path):
+    data = write_table(tmp_path, "export_files", [export_file(n, f"cas_id,a\n1,{n}\n") for n in range(4)])
+    with stopped_before("export_candidates"):
+        export_merge(spark, data, str(tmp_path), loads=2)
+    assert rows_of(export_merge(spark, data, str(tmp_path), loads=1), "updates") == [(3,)]
+    assert read_stored(spark, f"{tmp_path}/export_versions").count() == 4
+
+
 def test_sheet_run_finishes_the_rest_and_skips_what_is_done(spark, tmp_path):
     files = [
         export_file(1, SCORES + "1,10\n2,30\nx,5\n"),

@@ -28,6 +28,8 @@ def test_candidate_summary(reviews):
     summary = summaries.candidate_summary(adjust_scores(reviews))
     found = rows_of(summary, "cas_id", "score_median", "score_adj_median", "fit_median", "low_fit")
     assert found == [(1, 20, 22.5, 8, 0), (2, 30, 32.5, 1.5, 2), (3, 50, 40, 5, 0)]
+    strict = summaries.candidate_summary(adjust_scores(reviews), skip_missing=False)
+    assert rows_of(strict, "cas_id", "fit_median", "low_fit") == [(1, None, None), (2, 1.5, 2), (3, 5, 0)]
 
 
 def test_cohorts_do_not_affect_each_other_and_are_optional(reviews):

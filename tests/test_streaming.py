@@ -46,6 +46,12 @@ def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, awkward
     assert_matches_sql(DailyProgress(spark, str(tmp_path)).replay(awkward_dir), "stream_daily_progress", awkward_dir)
 
 
+def test_a_second_replay_adds_what_the_table_has_gained(spark, tmp_path):
+    for entries, submitted in [([entry(5)], 1), ([entry(5), entry(2)], 2), ([entry(5), entry(2)], 2)]:
+        data = write_table(tmp_path, "score_entries", entries)
+        assert rows_of(DailyProgress(spark, str(tmp_path)).replay(data, batches=1), "submitted") == [(submitted,)]
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Let one more file land, run a job until it has caught up, and return its result."""
