@@ -11,6 +11,7 @@ from evenmark.functions.aggregates import count_low, in_order, medians_by_level,
 from evenmark.functions.rowwise import array_count, array_count_low, array_median, array_sum, row_sum
 from evenmark.operators.joins import star_join
 from evenmark.operators.reshape import slot_values
+from evenmark.operators.skew import task_count
 from evenmark.policy import CANDIDATE, PANELS, WEIGHTED_STATIONS
 from evenmark.sources.layouts import Slot
 
@@ -21,7 +22,7 @@ def by_candidate(reviews: DataFrame) -> DataFrame:
     Only for wide exports, whose columns limit a candidate to a few reviews. These lie scattered after the
     reviewer join, so aggregating before the shuffle would merge nothing and only inflate every row.
     """
-    return reviews.repartition(*CANDIDATE)
+    return reviews.repartition(task_count(reviews), *CANDIDATE)
 
 
 def candidate_summary(
