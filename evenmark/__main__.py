@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from evenmark.jobs import JOBS
 from evenmark.session import build_session
 from evenmark.sources.csv_files import write_csv
-from evenmark.sources.workspace import new_version
+from evenmark.workspace import new_version
 
 
 def build_parser() -> argparse.ArgumentParser:

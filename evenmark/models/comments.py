@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from evenmark.functions import ColumnOrName, cells
 from evenmark.functions.aggregates import in_order
 from evenmark.functions.labels import unite
+from evenmark.layouts import APPLICATION, COMMENT_FIELDS, LETTERS, find_slots
 from evenmark.models.training import predict_chances, report_chances
 from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import top_rows
@@ -14,9 +15,8 @@ from evenmark.operators.reshape import slot_values, stack
 from evenmark.operators.reviews import tidy_reviews
 from evenmark.operators.skew import use_all_cores
 from evenmark.policy import CANDIDATE, COHORT
-from evenmark.sources.layouts import APPLICATION, COMMENT_FIELDS, LETTERS, find_slots
 from evenmark.sources.tables import read_cohorts, read_table
-from evenmark.sources.workspace import checkpointed, output_dir
+from evenmark.workspace import checkpointed, output_dir
 
 WORD_BUCKETS = 2**15
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from evenmark.functions import cells
 from evenmark.functions.rowwise import array_mean
+from evenmark.layouts import LETTERS, ON_SITE, VOTE_FIELDS
 from evenmark.models.training import fit_and_reload, predict_chances, report_chances, report_errors
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.dedupe import one_row_per
@@ -18,9 +19,8 @@ from evenmark.operators.reshape import slot_values
 from evenmark.operators.reviews import tidy_reviews
 from evenmark.operators.summaries import candidate_summary, recommendation_counts
 from evenmark.policy import CANDIDATE, COHORT, TOP_FIT, TOP_SCORES
-from evenmark.sources.layouts import LETTERS, ON_SITE, VOTE_FIELDS
 from evenmark.sources.tables import read_cohorts, read_table
-from evenmark.sources.workspace import checkpointed, output_dir
+from evenmark.workspace import checkpointed, output_dir
 
 _TOP = TOP_SCORES["application"]
 

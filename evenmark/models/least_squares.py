@@ -19,7 +19,7 @@ from evenmark.operators.joins import lookup, with_summary
 from evenmark.policy import CANDIDATE, COHORT, TOP_SCORES
 from evenmark.sources.stored import publish
 from evenmark.sources.tables import read_application_reviews, read_cohorts
-from evenmark.sources.workspace import checkpointed, output_dir, tabled
+from evenmark.workspace import checkpointed, output_dir, tabled
 
 # By how much the error of the effects is shrunk.
 PRECISION = 1e-13

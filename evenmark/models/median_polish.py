@@ -11,7 +11,7 @@ from evenmark.operators.ranking import medians_by_sorting
 from evenmark.operators.skew import has_crowded_group
 from evenmark.policy import CANDIDATE
 from evenmark.sources.tables import read_application_reviews
-from evenmark.sources.workspace import tabled
+from evenmark.workspace import tabled
 
 SWEEPS = 10
 

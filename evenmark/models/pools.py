@@ -9,7 +9,7 @@ from evenmark.models.per_cohort import REVIEWER, numbered, solve_per_cohort
 from evenmark.operators.joins import lookup, with_summary
 from evenmark.policy import CANDIDATE, COHORT
 from evenmark.sources.tables import read_application_reviews
-from evenmark.sources.workspace import tabled
+from evenmark.workspace import tabled
 
 
 def reviewer_pools(spark: SparkSession, data_dir: str) -> DataFrame:

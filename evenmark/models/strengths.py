@@ -17,7 +17,7 @@ from evenmark.operators.ranking import add_standing
 from evenmark.operators.skew import task_count
 from evenmark.policy import CANDIDATE
 from evenmark.sources.tables import read_application_reviews
-from evenmark.sources.workspace import tabled
+from evenmark.workspace import tabled
 
 UPDATES = 20
 

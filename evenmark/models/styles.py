@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenmark.operators.joins import with_summary
 from evenmark.policy import COHORT
 from evenmark.sources.tables import read_application_reviews
-from evenmark.sources.workspace import checkpointed
+from evenmark.workspace import checkpointed
 
 STYLES = 4
 MIN_REVIEWS = 5

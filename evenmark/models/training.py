@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenmark.sources.stored import publish
-from evenmark.sources.workspace import checkpointed, new_version
+from evenmark.workspace import checkpointed, new_version
 
 
 def fit_and_reload(stages: Sequence[Estimator | Transformer], training: DataFrame, folder: str) -> PipelineModel:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from evenmark.functions.aggregates import quartiles
 from evenmark.operators.joins import lookup
-from evenmark.operators.ranking import add_rank
+from evenmark.operators.ranking import add_rank, medians_by_sorting
 from evenmark.policy import ADJUSTMENT_FACTOR, COHORT
 
 
@@ -23,15 +23,21 @@ def reviewer_adjustments(
     *,
     factor: float = ADJUSTMENT_FACTOR,
     also: Sequence[Column] = (),
+    continuous: bool = False,
 ) -> DataFrame:
     """Per group and reviewer: ``reviews``, ``reviewer_median``, ``overall_median`` and ``adjustment``.
 
-    ``also`` lists further aggregates over each reviewer's reviews.
+    ``also`` lists further aggregates over each reviewer's reviews. Set ``continuous`` for scores that lie on no
+    scale; the two medians then stay exact without one task holding all distinct scores of a group.
     """
-    overall = reviews.groupBy(*by).agg(F.expr("median(score) AS overall_median"))
-    own = reviews.groupBy(*by, reviewer).agg(
-        F.expr("count(*) AS reviews"), F.expr("median(score) AS reviewer_median"), *also
-    )
+    own_by, count = [*by, reviewer], F.expr("count(*) AS reviews")
+    if continuous:
+        overall = medians_by_sorting(reviews, by, "score").withColumnRenamed("score", "overall_median")
+        medians = medians_by_sorting(reviews, own_by, "score").withColumnRenamed("score", "reviewer_median")
+        own = lookup(reviews.groupBy(*own_by).agg(count, *also), medians, own_by)
+    else:
+        overall = reviews.groupBy(*by).agg(F.expr("median(score) AS overall_median"))
+        own = reviews.groupBy(*own_by).agg(count, F.expr("median(score) AS reviewer_median"), *also)
     adjustment = f"(overall_median - reviewer_median) * {factor}D AS adjustment"
     return lookup(own, overall, by).selectExpr("*", adjustment)
 
@@ -54,9 +60,10 @@ def adjust_scores(
     *,
     factor: float = ADJUSTMENT_FACTOR,
     keep: Sequence[str] = (),
+    continuous: bool = False,
 ) -> DataFrame:
     """Add ``score_adj`` to each review, comparing reviewers within each group."""
-    adjustments = reviewer_adjustments(reviews, by, reviewer, factor=factor)
+    adjustments = reviewer_adjustments(reviews, by, reviewer, factor=factor, continuous=continuous)
     return apply_adjustments(reviews, adjustments, [*by, reviewer], keep)
 
 

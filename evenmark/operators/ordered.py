@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from evenmark.functions import ColumnOrName
 from evenmark.operators.joins import lookup
 from evenmark.operators.skew import has_crowded_group, task_count
-from evenmark.sources.workspace import checkpointed
+from evenmark.workspace import checkpointed
 
 
 @dataclass(frozen=True)

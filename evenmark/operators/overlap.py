@@ -7,7 +7,7 @@ from evenmark.operators.joins import drop_matching, keep_matching, lookup
 from evenmark.operators.ranking import top_rows
 from evenmark.operators.reshape import stack
 from evenmark.operators.summaries import frequency
-from evenmark.sources.workspace import checkpointed
+from evenmark.workspace import checkpointed
 
 # Someone who applies to more programmes than this in a year is never expanded into pairs of programmes.
 MAX_PAIRED_CHOICES = 32

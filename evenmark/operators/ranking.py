@@ -9,7 +9,7 @@ from evenmark.functions import ColumnOrName
 from evenmark.operators.joins import lookup
 from evenmark.operators.ordered import RunningTotal, walk
 from evenmark.policy import COHORT, INTERVIEW_PLACES
-from evenmark.sources.workspace import tabled
+from evenmark.workspace import tabled
 
 
 def best_first(*scores: ColumnOrName, tie_break: str = "cas_id") -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenmark.functions import literal, quoted
-from evenmark.sources.layouts import Slot
+from evenmark.layouts import Slot
 
 
 def tidy_slots(wide: DataFrame, slots: Sequence[Slot], fields: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 
 from evenmark.functions import cells, literal
+from evenmark.layouts import APPLICATION, LETTERS, ON_SITE, VOTE_FIELDS, Block, Slot, find_slots
 from evenmark.operators.dedupe import latest_per, with_keys
 from evenmark.operators.reshape import tidy_slots
 from evenmark.policy import CANDIDATE, PANELS, TOP_SCORES
-from evenmark.sources.layouts import APPLICATION, LETTERS, ON_SITE, VOTE_FIELDS, Block, Slot, find_slots
 
 # In the feed a slot is one reviewer's place in a stage. Its entries apply in the order they were made.
 SLOT = (*CANDIDATE, "stage", "slot")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from evenmark.operators.joins import drop_matching, keep_matching
-from evenmark.sources.workspace import tabled
+from evenmark.workspace import tabled
 
 # Session settings and their defaults.
 MAX_GROUP_ROWS = "spark.evenmark.maxGroupRows"

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from evenmark.functions import cells
 from evenmark.functions.aggregates import count_low, in_order, medians_by_level, quartiles, strict
 from evenmark.functions.rowwise import array_count, array_count_low, array_median, array_sum, row_sum
+from evenmark.layouts import Slot
 from evenmark.operators.joins import star_join
 from evenmark.operators.reshape import slot_values
 from evenmark.operators.skew import task_count
 from evenmark.policy import CANDIDATE, PANELS, WEIGHTED_STATIONS
-from evenmark.sources.layouts import Slot
 
 
 def by_candidate(reviews: DataFrame) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from evenmark.functions import cells
 from evenmark.functions.rowwise import array_count
+from evenmark.layouts import APPLICATION, ON_SITE, PHASE_TWO, Block, find_slots
 from evenmark.operators.dedupe import one_row_per
 from evenmark.operators.joins import lookup, star_join
 from evenmark.operators.overlap import closest_rivals
 from evenmark.operators.reshape import slot_values, stack
 from evenmark.policy import CANDIDATE, COHORT
-from evenmark.sources.layouts import APPLICATION, ON_SITE, PHASE_TWO, Block, find_slots
 from evenmark.sources.tables import APPLICATION_EXPORTS, INTERVIEW_EXPORTS, read_cohorts, read_table
-from evenmark.sources.workspace import checkpointed
+from evenmark.workspace import checkpointed
 
 RIVALS_LISTED = 5
 

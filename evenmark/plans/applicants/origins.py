@@ -8,10 +8,10 @@ from evenmark.functions.labels import unite
 from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import add_rank
 from evenmark.operators.summaries import frequency
-from evenmark.sources.sheets import run_together
+from evenmark.session import run_together
 from evenmark.sources.stored import publish
 from evenmark.sources.tables import read_table
-from evenmark.sources.workspace import output_dir
+from evenmark.workspace import output_dir
 
 CONTACT_COLUMNS = {
     "city": "city",

@@ -8,7 +8,7 @@ from evenmark.operators.profiles import INTERESTS, clean_profiles, interest_dige
 from evenmark.operators.reshape import stack, stack_labelled
 from evenmark.policy import CANDIDATE, COHORT, INTEREST_WEIGHTS
 from evenmark.sources.tables import WIDE_EXPORTS, read_cohorts, read_rules, read_table
-from evenmark.sources.workspace import checkpointed
+from evenmark.workspace import checkpointed
 
 
 def candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from evenmark.functions import cells
 from evenmark.functions.labels import abbreviate
 from evenmark.functions.rowwise import array_count
+from evenmark.layouts import LETTERS
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.dedupe import one_row_per
 from evenmark.operators.joins import star_join
@@ -16,7 +17,6 @@ from evenmark.operators.reviews import tidy_reviews
 from evenmark.operators.summaries import frequency
 from evenmark.plans.applicants.origins import CONTACT_COLUMNS, read_contacts
 from evenmark.policy import CANDIDATE, LETTER_RATINGS
-from evenmark.sources.layouts import LETTERS
 from evenmark.sources.tables import read_rules, read_table
 
 MAX_TYPOS = 3

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions import cells
+from evenmark.layouts import APPLICATION, ON_SITE, PHASE_TWO, VIDEO, find_slots
 from evenmark.operators.joins import lookup
 from evenmark.operators.profiles import excluded_names
 from evenmark.operators.reshape import stack_labelled, tidy_slots
 from evenmark.operators.summaries import frequency
 from evenmark.policy import CANDIDATE
-from evenmark.sources.layouts import APPLICATION, ON_SITE, PHASE_TWO, VIDEO, find_slots
 from evenmark.sources.tables import WIDE_EXPORTS, read_table
 
 

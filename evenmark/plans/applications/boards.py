@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from evenmark.functions.aggregates import in_order, quartiles
 from evenmark.functions.labels import abbreviate, unite
 from evenmark.functions.rowwise import bullet
+from evenmark.layouts import APPLICATION, VIDEO
 from evenmark.operators import profiles
 from evenmark.operators.adjustment import reviewer_adjustments
 from evenmark.operators.joins import lookup, with_summary
@@ -15,11 +16,11 @@ from evenmark.operators.reviews import tidy_reviews
 from evenmark.operators.summaries import applicant_totals, benchmark, distribution, remark_digest
 from evenmark.plans.applications.sheets import rank_by_total, review_list, total_application_and_video
 from evenmark.policy import APPLICANT_TOTAL_LIMIT, CANDIDATE, COHORT, INTERVIEW_PLACES, SHORTLIST_SIZE
-from evenmark.sources.layouts import APPLICATION, VIDEO
-from evenmark.sources.sheets import run_together, write_sheet
+from evenmark.session import run_together
+from evenmark.sources.sheets import write_sheet
 from evenmark.sources.stored import publish
 from evenmark.sources.tables import read_rules, read_table
-from evenmark.sources.workspace import checkpointed, output_dir
+from evenmark.workspace import checkpointed, output_dir
 
 BOARD = (
     *CANDIDATE,

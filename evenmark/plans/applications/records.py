@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType
 from evenmark.functions import cells, quoted
 from evenmark.functions.aggregates import count_low, in_order, quartiles_of, strict
 from evenmark.functions.labels import unite
+from evenmark.layouts import APPLICATION, COMMENT_FIELDS, PHASE_TWO, VIDEO
 from evenmark.operators import columns
 from evenmark.operators.adjustment import adjust_scores, apply_adjustments, reviewer_adjustments
 from evenmark.operators.joins import lookup
@@ -15,10 +16,9 @@ from evenmark.operators.reviews import tidy_letters, tidy_reviews
 from evenmark.operators.summaries import by_candidate
 from evenmark.policy import CANDIDATE, COHORT
 from evenmark.sources.csv_files import read_csv, write_csv
-from evenmark.sources.layouts import APPLICATION, COMMENT_FIELDS, PHASE_TWO, VIDEO
 from evenmark.sources.sheets import replacing
 from evenmark.sources.tables import APPLICATION_EXPORTS, read_cohorts, read_table
-from evenmark.sources.workspace import new_version, output_dir
+from evenmark.workspace import new_version, output_dir
 
 
 def tidy_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:

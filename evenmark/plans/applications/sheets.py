@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evenmark.functions import cells
 from evenmark.functions.aggregates import quartiles
 from evenmark.functions.labels import abbreviate, unite
+from evenmark.layouts import APPLICATION, PHASE_TWO, VIDEO, VOTE_FIELDS
 from evenmark.operators import columns, profiles, summaries
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.dedupe import one_row_per, require_copies
@@ -16,10 +17,10 @@ from evenmark.operators.ranking import add_rank, best_first
 from evenmark.operators.reshape import slot_columns
 from evenmark.operators.reviews import tidy_reviews
 from evenmark.policy import CANDIDATE
-from evenmark.sources.layouts import APPLICATION, PHASE_TWO, VIDEO, VOTE_FIELDS
-from evenmark.sources.sheets import lay_out, run_together, write_per_cohort, write_sheet
+from evenmark.session import run_together
+from evenmark.sources.sheets import lay_out, write_per_cohort, write_sheet
 from evenmark.sources.tables import read_cohorts, read_rules, read_table
-from evenmark.sources.workspace import output_dir
+from evenmark.workspace import output_dir
 
 SCORE_SHEET = (
     *CANDIDATE,

@@ -4,16 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenmark.functions.aggregates import correlation, quartiles
+from evenmark.layouts import APPLICATION, ON_SITE
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.joins import lookup
 from evenmark.operators.reviews import current_reviews, tidy_reviews
 from evenmark.operators.summaries import frequency, raw_median, raw_panel_medians
-from evenmark.policy import CANDIDATE, COHORT, PANELS
-from evenmark.sources.layouts import APPLICATION, ON_SITE
+from evenmark.policy import CANDIDATE, COHORT, PANELS, STAGE
 from evenmark.sources.tables import read_table
 
-STAGE = ("cohort_id", "stage")
-
 
 def reviewer_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every two reviewers on the candidates whom both of them scored in a stage.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from evenmark.functions.aggregates import medians_by_level, quartiles
 from evenmark.functions.rowwise import row_sum
+from evenmark.layouts import APPLICATION, VIDEO
 from evenmark.operators.adjustment import apply_adjustments, rank_by_severity, reviewer_adjustments
 from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import add_standing
@@ -12,8 +13,8 @@ from evenmark.operators.reshape import stack
 from evenmark.operators.reviews import current_reviews, tidy_panel_reviews, tidy_reviews
 from evenmark.operators.summaries import by_candidate
 from evenmark.policy import CANDIDATE, COHORT, PANELS
-from evenmark.sources.layouts import APPLICATION, VIDEO
 from evenmark.sources.tables import APPLICATION_EXPORTS, read_cohorts, read_table
+from evenmark.workspace import checkpointed
 
 
 def reviewer_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def reviewer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = stack(tidy_reviews(export, fields=[]) for export in exports)
     first_phase = read_cohorts(spark, data_dir, "program_id", "cycle_year", phase=1)
     reviewers = reviewer_adjustments(lookup(reviews, first_phase, COHORT, "inner"), ["program_id", "cycle_year"])
-    years = reviewers.where("reviewer IS NOT NULL").selectExpr(
+    years = checkpointed(reviewers).where("reviewer IS NOT NULL").selectExpr(
         "program_id", "reviewer", "cycle_year", "reviews", "reviewer_median - overall_median AS leniency"
     )
     history = Window.partitionBy("program_id", "reviewer").orderBy("cycle_year")

@@ -10,7 +10,7 @@ from evenmark.operators.reviews import current_reviews, in_stage
 from evenmark.operators.tallies import add_median_chance, add_median_without, tally
 from evenmark.policy import ADJUSTMENT_FACTOR, CANDIDATE, INTERVIEW_PLACES
 from evenmark.sources.tables import read_application_reviews, read_table
-from evenmark.sources.workspace import checkpointed
+from evenmark.workspace import checkpointed
 
 FACTOR_PERCENTAGES = (0, 25, 50, 75, 100)
 

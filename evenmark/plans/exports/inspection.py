@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenmark.functions import cells
+from evenmark.layouts import APPLICATION_PREFIX, LETTERS
 from evenmark.operators.joins import lookup
 from evenmark.policy import COHORT
 from evenmark.sources import csv_text
 from evenmark.sources.csv_text import ACCEPTED, READABLE, SERIES
-from evenmark.sources.layouts import APPLICATION_PREFIX, LETTERS
 from evenmark.sources.stored import publish
 from evenmark.sources.tables import read_cohorts, read_table
-from evenmark.sources.workspace import output_dir
+from evenmark.workspace import output_dir
 
 SCORE_COLUMN = r"_score_[0-9]+\z"
 

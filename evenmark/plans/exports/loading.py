@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from evenmark.functions import cells
 from evenmark.operators.joins import lookup
 from evenmark.operators.ordered import Neighbour, walk
+from evenmark.session import run_together
 from evenmark.sources import csv_text
 from evenmark.sources.arrivals import Arrival, arrived_after, even_loads
 from evenmark.sources.csv_text import ACCEPTED, FILE_ORDER, READABLE, SERIES
-from evenmark.sources.sheets import run_together
 from evenmark.sources.stored import KeyedTable, StoredTable
 from evenmark.sources.tables import read_table
-from evenmark.sources.workspace import output_dir
+from evenmark.workspace import output_dir
 
 LISTED_CANDIDATE = (*SERIES, "cas_id")
 

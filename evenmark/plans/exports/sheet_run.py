@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions import cells
+from evenmark.layouts import APPLICATION_PREFIX, PHASE_TWO
 from evenmark.plans.applications.sheets import rank_by_adjusted_median
 from evenmark.policy import CANDIDATE, COHORT, PHASE_TWO_MARK
+from evenmark.session import run_together
 from evenmark.sources import csv_text
 from evenmark.sources.csv_text import ACCEPTED, READABLE
-from evenmark.sources.layouts import APPLICATION_PREFIX, PHASE_TWO
-from evenmark.sources.sheets import lay_out, run_together, write_per_cohort
+from evenmark.sources.sheets import lay_out, write_per_cohort
 from evenmark.sources.stored import GroupedTable, KeyedTable
 from evenmark.sources.tables import read_table
-from evenmark.sources.workspace import checkpointed, output_dir
+from evenmark.workspace import checkpointed, output_dir
 
 SHEET = (*CANDIDATE, "file_id", "sheet_rank", "reviews", "score_adj_median", "score_median", "fit_median")
 NAMES = ("first_name", "last_name")

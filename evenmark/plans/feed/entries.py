@@ -9,11 +9,11 @@ from evenmark.operators.reshape import slot_columns
 from evenmark.operators.reviews import ENTRY_ORDER, SLOT, in_stage, latest_entries
 from evenmark.operators.summaries import frequency
 from evenmark.policy import CANDIDATE, COHORT, TOP_FIT, TOP_SCORES
+from evenmark.session import run_together
 from evenmark.sources.arrivals import even_loads
-from evenmark.sources.sheets import run_together
-from evenmark.sources.stored import KeyedTable, publish
+from evenmark.sources.stored import publish, slot_table
 from evenmark.sources.tables import read_cohorts, read_table
-from evenmark.sources.workspace import checkpointed, output_dir
+from evenmark.workspace import checkpointed, output_dir
 
 WIDE_SLOTS = (0, 1, 2)
 
@@ -30,11 +30,6 @@ ENTRY_FAULTS = {
 }
 
 
-def slot_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A stored table of each slot's deciding entry. Retractions stay, so no late entry revives a slot."""
-    return KeyedTable(spark, path, SLOT, ENTRY_ORDER)
-
-
 def entry_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the feed into clean and faulty entries, and return each faulty one with all its reasons.
 

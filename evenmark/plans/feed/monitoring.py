@@ -7,7 +7,7 @@ from evenmark.operators.reviews import IS_REVIEW
 from evenmark.operators.summaries import benchmark
 from evenmark.sources.stored import publish
 from evenmark.sources.tables import read_table
-from evenmark.sources.workspace import output_dir
+from evenmark.workspace import output_dir
 
 # Quartiles are off by at most 0.1% of a group's rows; distinct counts have a standard error of 0.8%.
 QUARTILE_ACCURACY = 1000

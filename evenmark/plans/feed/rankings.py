@@ -8,12 +8,11 @@ from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import add_rank, add_standing, best_first
 from evenmark.operators.reviews import ENTRY_ORDER, IS_REVIEW, SLOT, in_stage, latest_entries
 from evenmark.operators.summaries import candidate_summary
-from evenmark.plans.feed.entries import slot_table
 from evenmark.policy import CANDIDATE, COHORT, INTERVIEW_PLACES
 from evenmark.sources.arrivals import Arrival, monthly_loads
-from evenmark.sources.stored import GroupedTable
+from evenmark.sources.stored import GroupedTable, slot_table
 from evenmark.sources.tables import read_application_reviews, read_cohorts, read_table
-from evenmark.sources.workspace import checkpointed, output_dir
+from evenmark.workspace import checkpointed, output_dir
 
 
 class SheetRefresh:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenmark.layouts import ON_SITE
 from evenmark.operators.joins import with_summary
 from evenmark.operators.reviews import tidy_panel_reviews, tidy_reviews, tidy_station_cells
 from evenmark.policy import CANDIDATE
-from evenmark.sources.layouts import ON_SITE
 from evenmark.sources.tables import read_table
 
 

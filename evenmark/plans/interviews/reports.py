@@ -20,7 +20,7 @@ from evenmark.operators.summaries import benchmark, by_candidate, panel_totals
 from evenmark.policy import CANDIDATE, COHORT, CORE_PANELS, PANELS, TOP_SCORES
 from evenmark.sources.sheets import write_sheet
 from evenmark.sources.tables import read_rules, read_table
-from evenmark.sources.workspace import checkpointed, output_dir
+from evenmark.workspace import checkpointed, output_dir
 
 MEASURES = ("total", "fit", *PANELS)
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import DoubleType
 from evenmark.functions import cells
 from evenmark.functions.labels import abbreviate
 from evenmark.functions.rowwise import array_count, row_median, row_sum
+from evenmark.layouts import APPLICATION, ON_SITE
 from evenmark.operators import columns, profiles, summaries
 from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import add_rank, best_first
@@ -20,10 +21,9 @@ from evenmark.policy import (
     STATION_WEIGHT,
     STATION_WEIGHT_SINCE,
 )
-from evenmark.sources.layouts import APPLICATION, ON_SITE
 from evenmark.sources.sheets import write_sheet
 from evenmark.sources.tables import read_cohorts, read_rules, read_table
-from evenmark.sources.workspace import output_dir
+from evenmark.workspace import output_dir
 
 INTERVIEW_SUMMARY = ("interview_median", "interview_total", "num_interview_scores", "fit_median", "num_low_fit")
 PANEL_SHEET = (*CANDIDATE, "sheet_rank", "first_name", "last_name", *INTERVIEW_SUMMARY, *PANELS, "application_median")

@@ -1,24 +1,19 @@
 """Writing results into one folder per cohort or year, so that each can be replaced by itself."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from evenmark.functions import ColumnOrName
 from evenmark.operators.skew import task_count
 from evenmark.policy import COHORT
 from evenmark.sources.csv_files import WRITE_OPTIONS, flatten_arrays
-from evenmark.sources.workspace import checkpointed, exists
+from evenmark.workspace import checkpointed, exists
 
 # A longer sheet continues in further files, each small enough for a spreadsheet program.
 ROWS_PER_FILE = 1_000_000
 
-Result = TypeVar("Result")
-
 
 def replacing(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces the folders it has rows for, once all are complete, and leaves the rest."""
@@ -72,10 +67,3 @@ def write_sheet(
     sheet = lay_out(sheet)
     write_per_cohort(sheet, path, folders=folders, covering=covering)
     return sheet
-
-
-def run_together(spark: SparkSession, *writes: Callable[[], Result]) -> list[Result]:
-    """Run independent writes side by side, so that executors stay busy while one of them commits."""
-    with ThreadPoolExecutor(len(writes)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-        return [write.result() for write in started]

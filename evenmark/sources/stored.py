@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from evenmark.operators.dedupe import latest_per
 from evenmark.operators.joins import keep_matching
 from evenmark.operators.reshape import stack
-from evenmark.sources.workspace import exists, list_names
+from evenmark.operators.reviews import ENTRY_ORDER, SLOT
+from evenmark.workspace import exists, list_names
 
 # After this many loads the next one is written as a full copy, so that readers never merge more.
 MAX_LOADS_TO_MERGE = 16
@@ -151,6 +152,11 @@ class GroupedTable(StoredTable):
         return keep_matching(rows, newest)
 
 
+def slot_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table of each feed slot's deciding entry. Retractions stay in it, so no late entry revives a slot."""
+    return KeyedTable(spark, path, SLOT, ENTRY_ORDER)
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Store a result as the new version of the table at ``path``, and return the stored rows."""
     table = StoredTable(rows.sparkSession, path)

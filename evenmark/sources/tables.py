@@ -7,7 +7,7 @@ from evenmark.functions.labels import Rule
 from evenmark.operators.reviews import current_reviews, in_stage
 from evenmark.policy import CORE_PANELS
 from evenmark.sources import csv_files
-from evenmark.sources.workspace import exists
+from evenmark.workspace import exists
 
 # The wide exports by layout. They declare no schema, since their slots vary.
 APPLICATION_EXPORTS = {"video": "app_exports_video", "votes": "app_exports_votes", "phased": "app_exports_phased"}

@@ -9,8 +9,8 @@ from evenmark.policy import CANDIDATE, COHORT
 from evenmark.sources import csv_text
 from evenmark.sources.csv_text import ACCEPTED, FILE_ORDER, READABLE
 from evenmark.sources.stored import GroupedTable, KeyedTable
-from evenmark.sources.workspace import checkpointed
 from evenmark.streaming.live import LiveJob
+from evenmark.workspace import checkpointed
 
 INTERVIEW_SCORE_COLUMN = r"(?s)\A(?=interview_).*_score_[0-9]+\z"
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from evenmark.operators.joins import drop_matching
 from evenmark.operators.skew import is_small, task_count
 from evenmark.sources.tables import SCHEMAS, read_table
-from evenmark.sources.workspace import exists, output_dir
+from evenmark.workspace import exists, output_dir
 
 REPLAY_BATCHES = 3
 

@@ -8,13 +8,10 @@ from evenmark.operators.joins import star_join
 from evenmark.operators.ranking import top_rows
 from evenmark.operators.reviews import ENTRY_ORDER, IS_REVIEW, SLOT_STATE
 from evenmark.operators.summaries import frequency
-from evenmark.plans.feed.entries import slot_table
-from evenmark.policy import CANDIDATE, CORE_PANELS, LOW_FIT
-from evenmark.sources.stored import GroupedTable, KeyedTable, StoredTable
+from evenmark.policy import CANDIDATE, CORE_PANELS, LOW_FIT, STAGE
+from evenmark.sources.stored import GroupedTable, KeyedTable, StoredTable, slot_table
 from evenmark.streaming.live import LiveJob
 
-STAGE = ("cohort_id", "stage")
-
 
 class CandidateStanding(LiveJob):
     """Each candidate's open slots, reviews and scores. A batch rewrites only the candidates it mentions."""

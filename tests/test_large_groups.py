@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenmark.operators import joins, ranking, skew
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.ordered import Neighbour, RunningTotal, walk
-from tests.helpers import frame, in_order, rows_of
+from tests.helpers import assert_same_rows, frame, in_order, rows_of
 
 SCHEMA = "g int, id long, v double"
 
@@ -60,6 +60,12 @@ def test_medians_by_sorting(either, rows):
     assert rows_of(ranking.medians_by_sorting(frame(either, filled, SCHEMA), ["g"], "v")) == expected
 
 
+def test_continuous_scores_get_the_same_adjustment(crowded, rows):
+    scores = [(n % 2, group, n**0.5) for group, n, _ in rows]
+    reviews = frame(crowded, scores, "cohort_id long, reviewer int, score double")
+    assert_same_rows(rows_of(adjust_scores(reviews, continuous=True)), rows_of(adjust_scores(reviews)))
+
+
 def test_top_lists_and_cuts(spark):
     table = frame(spark, [(1, n, v) for n, v in enumerate([9.0, 7.0, 7.0, 7.0, 1.0])] + [(2, 9, 3.0)], SCHEMA)
     leading = ranking.top_with_ties(table, ["g"], "v", 2)

@@ -5,9 +5,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StringType
 
 from evenmark.functions import cells
+from evenmark.layouts import APPLICATION, ON_SITE, PHASE_TWO, VIDEO, find_slots
 from evenmark.operators import columns, dedupe, reshape
 from evenmark.operators.reviews import tidy_reviews
-from evenmark.sources.layouts import APPLICATION, ON_SITE, PHASE_TWO, VIDEO, find_slots
 from tests.helpers import frame, rows_of
 
 

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenmark.functions.labels import Rule
+from evenmark.layouts import ON_SITE
 from evenmark.operators import profiles, summaries
 from evenmark.operators.adjustment import adjust_scores, apply_adjustments, rank_by_severity, reviewer_adjustments
-from evenmark.sources.layouts import ON_SITE
 from tests.helpers import frame, rows_of
 
 REVIEW = "cohort_id long, cas_id long, kind string, slot int, reviewer string, score double, fit double"

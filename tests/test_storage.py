@@ -7,7 +7,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
-from evenmark.sources import stored, workspace
+from evenmark import workspace
+from evenmark.sources import stored
 from evenmark.sources.arrivals import even_loads, monthly_loads
 from evenmark.sources.stored import GroupedTable, KeyedTable, StoredTable, SummedTable
 from tests.helpers import frame, rows_of
