@@ -1,6 +1,7 @@
 """Learning from past years what an application says about the interview stage."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -24,20 +25,34 @@ from evenmark.workspace import checkpointed, output_dir
 
 _TOP = TOP_SCORES["application"]
 
-# Each feature's value and its plausible range. Neither names nor ids are among them.
+
+class Feature(NamedTuple):
+    """A SQL expression and its plausible range. A typo is cut back to the range, and a gap gets its middle."""
+
+    value: str
+    low: float
+    high: float
+
+    def cleaned(self) -> str:
+        """The expression as a double that is never null and never out of range."""
+        filled = f"coalesce({self.value}, {(self.low + self.high) / 2})"
+        return f"double(greatest({self.low}, least({self.high}, {filled})))"
+
+
+# Neither names nor ids are among the features.
 APPLICATION_FEATURES = {
-    "adjusted_median": ("score_adj_median", 0, _TOP),
-    "lead_over_cohort": ("lead", -_TOP, _TOP),
-    "fit": ("fit_median", 0, TOP_FIT),
-    "reviewed": ("nvl2(reviews, 1, 0)", 0, 1),
-    "gpa": ("gpa", 2.5, 4),
-    "school_score": ("school_points", 0, 5),
-    "in_house_rec": ("int(in_house_rec <=> true)", 0, 1),
+    "adjusted_median": Feature("score_adj_median", 0, _TOP),
+    "lead_over_cohort": Feature("lead", -_TOP, _TOP),
+    "fit": Feature("fit_median", 0, TOP_FIT),
+    "reviewed": Feature("nvl2(reviews, 1, 0)", 0, 1),
+    "gpa": Feature("gpa", 2.5, 4),
+    "school_score": Feature("school_score", 0, 5),
+    "in_house_rec": Feature("int(in_house_rec <=> true)", 0, 1),
 }
 VOTE_FEATURES = {
-    "yes_share": ("onsite_yes / reviews", 0, 1),
-    "no_share": ("onsite_no / reviews", 0, 1),
-    "letter_rating": ("letter_rating", 1, 4),
+    "yes_share": Feature("onsite_yes / reviews", 0, 1),
+    "no_share": Feature("onsite_no / reviews", 0, 1),
+    "letter_rating": Feature("letter_rating", 1, 4),
 }
 FORECAST_PANELS = ("leadership", "preceptor")
 
@@ -98,19 +113,16 @@ def _applications(spark: SparkSession, data_dir: str, export: DataFrame, also: C
     """Each candidate's year, profile and review summary."""
     adjusted = adjust_scores(tidy_reviews(export, fields=["fit", *VOTE_FIELDS]), keep=["overall_median"])
     lead = F.expr(f"avg(greatest(0, least({_TOP}, score_adj)) - overall_median) AS lead")
-    people = clean_profiles(export, cells.number("custom_field_school_score").alias("school_points"), also)
+    people = clean_profiles(export, also).withColumn("school_score", cells.number("school_score"))
     people = lookup(people, read_cohorts(spark, data_dir, "cycle_year"), COHORT, "inner")
     summary = candidate_summary(adjusted, lead, *recommendation_counts())
     return star_join(one_row_per(people, CANDIDATE), [summary], CANDIDATE)
 
 
 def _split_examples(
-    people: DataFrame, label: str, features: Mapping[str, tuple], first_new_year: int
+    people: DataFrame, label: str, features: Mapping[str, Feature], first_new_year: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Past and new examples. A typo is cut back to its feature's range, and a gap gets the middle of it."""
-    values = (
-        f"double(greatest({low}, least({high}, coalesce({value}, {(low + high) / 2})))) AS {name}"
-        for name, (value, low, high) in features.items()
-    )
+    """The examples of past years and those of the new ones."""
+    values = (f"{feature.cleaned()} AS {name}" for name, feature in features.items())
     examples = checkpointed(people.selectExpr(*CANDIDATE, "cycle_year", label, *values))
     return examples.where(f"cycle_year < {first_new_year:d}"), examples.where(f"cycle_year >= {first_new_year:d}")

@@ -18,6 +18,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Checkpoints are dropped once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state grows with the feed, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Wide exports make many expressions, and loads repeat the same stages.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -3,7 +3,8 @@
 A table is a folder with one subfolder per numbered load, which counts only once Spark has marked it
 complete. A stop therefore leaves the last complete state readable, and repeating a load changes nothing.
 A load writes only its own changes and readers merge the loads. Nothing is overwritten, and a table has one
-writer at a time. Folders numbered below the newest ``full`` one are no longer read and may be expired.
+writer at a time. Folders numbered below the newest ``full`` one are no longer read: a long-running job removes
+those that it wrote itself, and the ones from earlier runs may be expired by hand.
 """
 
 import re
@@ -18,7 +19,7 @@ from evenmark.operators.dedupe import latest_per
 from evenmark.operators.joins import keep_matching
 from evenmark.operators.reshape import stack
 from evenmark.operators.reviews import ENTRY_ORDER, SLOT
-from evenmark.workspace import exists, list_names
+from evenmark.workspace import exists, list_names, locate
 
 # After this many loads the next one is written as a full copy, so that readers never merge more.
 MAX_LOADS_TO_MERGE = 16
@@ -41,6 +42,7 @@ class StoredTable:
         self.spark, self.path, self.keys, self.order = spark, path, keys, order
         self._schema = None
         self._complete: set[str] = set()
+        self._own_loads: list[_Load] = []
 
     @property
     def last_load(self) -> int | None:
@@ -64,6 +66,7 @@ class StoredTable:
             self._write("changes", load, rows)
         else:
             self._write("full", load, self._merge(self._scan().unionByName(rows)))
+            self._remove_own_loads(before=loads[-1].number)
 
     def reset(self, rows: DataFrame) -> None:
         """Store ``rows`` as a new load that takes the place of all earlier ones."""
@@ -111,8 +114,15 @@ class StoredTable:
         described = rows.withMetadata("_load", {"table": type(self).__name__, "keys": self.keys, "order": self.order})
         described.write.options(**MARK_SUCCESS).parquet(path)
         self._complete.add(path)
+        self._own_loads.append(_Load(load, path))
         self._schema = rows.schema
 
+    def _remove_own_loads(self, before: int) -> None:
+        """Remove folders that this object wrote and that two full copies have superseded, so none is being read."""
+        while self._own_loads and self._own_loads[0].number < before:
+            file_system, folder = locate(self.spark, self._own_loads.pop(0).path)
+            file_system.delete(folder, True)
+
 
 class KeyedTable(StoredTable):
     """A table with one row per key, into which each load upserts.

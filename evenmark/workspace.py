@@ -61,20 +61,21 @@ def tabled(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path in the form that it takes."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system that Spark can read."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    file_system, located = _locate(spark, folder)
+    file_system, located = locate(spark, folder)
     if not file_system.exists(located):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(located)]

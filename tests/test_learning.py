@@ -55,7 +55,7 @@ def test_invite_model_ranks_well_and_ignores_the_new_labels(spark, sample_dir, t
     assert [row[-1] for row in rows_of(JOBS["interview_invite_model"](spark, blind))] == pytest.approx(chances)
 
 
-def test_interview_forecast_beats_the_mean(spark, sample_dir, tmp_path):
+def test_interview_forecast_beats_the_mean_and_ignores_the_new_interviews(spark, sample_dir, tmp_path):
     scored = rows_of(JOBS["interview_score_forecast"](spark, sample_dir, str(tmp_path)))
     *_, actual, predicted = map(np.array, zip(*scored))
     quality = read_stored(spark, f"{tmp_path}/interview_score_quality").first()
@@ -63,6 +63,16 @@ def test_interview_forecast_beats_the_mean(spark, sample_dir, tmp_path):
     assert quality.baseline_rmse >= actual.std()
     assert quality.rmse <= 0.96 * quality.baseline_rmse
 
+    new, rigged = cohorts_since(sample_dir, 2022), {"interview_leadership_score_0": "1"}
+    blind = copy_tables(
+        sample_dir,
+        tmp_path / "blind",
+        cohorts=list,
+        panel_exports=lambda rows: [row | rigged if row["cohort_id"] in new else row for row in rows],
+    )
+    again = {row[:2]: row[-1] for row in rows_of(JOBS["interview_score_forecast"](spark, blind))}
+    assert [again[row[:2]] for row in scored] == pytest.approx(predicted)
+
 
 def test_overdue_forecast_beats_the_mean_and_ignores_the_overdue_scores(spark, sample_dir, tmp_path):
     deadlines = dict(run_sql(sample_dir, "SELECT cohort_id, review_deadline FROM cohorts")[1])

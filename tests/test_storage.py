@@ -58,6 +58,16 @@ def test_a_group_can_be_replaced_by_nothing(spark, tmp_path, folding):
     assert rows_of(table.groups()) == [(1, 1), (2, 2), (3, 0)]
 
 
+def test_a_long_run_removes_only_its_own_superseded_loads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LOADS_TO_MERGE", 2)
+    StoredTable(spark, str(tmp_path)).add(0, table_of(spark, (0, 0)))
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(1, 5):
+        table.add(number, table_of(spark, (number, 0)))
+    assert sorted(int(folder.name.split("_")[1]) for folder in tmp_path.iterdir()) == [0, 2, 3, 4]
+    assert rows_of(table.read(), "k") == [(0,), (1,), (2,), (3,), (4,)]
+
+
 def test_publishing_again_supersedes_but_deletes_nothing(spark, tmp_path):
     first = stored.publish(table_of(spark, (1, 1)), str(tmp_path))
     stored.publish(table_of(spark, (2, 2)), str(tmp_path))
