@@ -16,7 +16,7 @@ from evenmark.operators.reviews import tidy_reviews
 from evenmark.operators.skew import use_all_cores
 from evenmark.policy import CANDIDATE, COHORT
 from evenmark.sources.tables import read_cohorts, read_table
-from evenmark.workspace import checkpointed, output_dir
+from evenmark.workspace import checkpointed, output_dir, tabled
 
 WORD_BUCKETS = 2**15
 
@@ -67,8 +67,8 @@ def comment_themes(spark: SparkSession, data_dir: str, *, per_candidate: int = 3
     candidate's themes are ranked by ``weight``: the sentences that mention the theme, times how rare it is.
     A word without companions is a theme too, but weighs half as much, since it says less.
     """
-    sentences = checkpointed(_sentences(read_table(spark, data_dir, "app_exports_votes")))
-    vocabulary = checkpointed(_themes_of_words(sentences, sentences.count()))
+    sentences = tabled(_sentences(read_table(spark, data_dir, "app_exports_votes")))
+    vocabulary = tabled(_themes_of_words(sentences, sentences.count()))
     used = sentences.selectExpr(*CANDIDATE, "sentence_no", "explode(words) AS word")
     mentions = lookup(used, vocabulary, ["word"], "inner").groupBy(*CANDIDATE, "theme", "rarity").agg(
         F.expr("count(DISTINCT sentence_no) AS mentions")
@@ -92,7 +92,7 @@ def _sentences(export: DataFrame) -> DataFrame:
 def _themes_of_words(sentences: DataFrame, total: int) -> DataFrame:
     """Each recurring ``word`` with its ``theme``, which gathers around the most frequent of its companions."""
     neighbours = sentences.selectExpr("words", "posexplode(words) AS (position, word)")
-    neighbours = checkpointed(
+    neighbours = tabled(
         neighbours.groupBy("word", F.expr("get(words, position + 1) AS other")).agg(
             F.expr("count(*) AS together"), F.expr("sum(position) AS positions")
         )

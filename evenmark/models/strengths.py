@@ -86,9 +86,10 @@ def _mid_ranks(reviewers: Numbered, scores: np.ndarray) -> np.ndarray:
 def _reciprocal_sums(reviewers: Numbered, p: np.ndarray) -> np.ndarray:
     """For each review of strength p, the sum of 1 / (p + q) over all reviews by the same reviewer."""
     rates, weights = reciprocal_terms(2 * p.min(), 2 * p.max())
+    distinct, which = np.unique(p, return_inverse=True)
     sums = np.zeros(len(p))
     for block in np.array_split(np.arange(len(rates)), 1 + len(rates) * len(p) // BLOCK_SIZE):
-        decay = np.exp(np.outer(-p, rates[block]))
+        decay = np.exp(np.outer(-distinct, rates[block]))[which]
         fields = np.add.reduceat(decay, reviewers.starts) * weights[block]
         sums += np.einsum("ij,ij->i", decay, fields[reviewers.index])
     return sums

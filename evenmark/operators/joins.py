@@ -57,5 +57,8 @@ def with_summary(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> Dat
 
 
 def star_join(base: DataFrame, parts: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
-    """Left-join tables that each have at most one row per key. All the joins share one partitioning."""
-    return reduce(lambda joined, part: joined.join(part, list(on), "left"), parts, base)
+    """Left-join tables that each have at most one row per key. All the joins share one partitioning.
+
+    The parts are about as long as ``base``, so none is broadcast, however small Spark estimates it to be.
+    """
+    return reduce(lambda joined, part: joined.join(part.hint("merge"), list(on), "left"), parts, base)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from evenmark.operators.joins import lookup, with_summary
 from evenmark.operators.ranking import top_rows
+from evenmark.operators.skew import use_all_cores
+from evenmark.workspace import tabled
 
 CHUNK_LENGTH = 3
 
@@ -27,11 +29,14 @@ def nearest_names(rows: DataFrame, name: str, official: DataFrame, official_name
         .selectExpr("*", f"substring({official_name}, chunk_no * {CHUNK_LENGTH} + 1, {CHUNK_LENGTH}) AS chunk")
     )
     chunks = with_summary(chunks, chunk, F.expr("count(*) AS names"))
-    rarest = top_rows(chunks, [official_name], ["names", "chunk_no"], max_edits + 1).select(official_name, *chunk)
+    rarest = top_rows(chunks, [official_name], ["names", "chunk_no"], max_edits + 1)
+    # Stored, so that the join strategy follows its true size; estimates overlook how the probes multiply.
+    rarest = tabled(rarest.select(official_name, *chunk))
 
     start = f"chunk_no * {CHUNK_LENGTH} + 1"
     probes = (
-        rows.selectExpr(name, _chunk_numbers(f"length({name}) + {max_edits}", max_edits))
+        use_all_cores(rows)
+        .selectExpr(name, _chunk_numbers(f"length({name}) + {max_edits}", max_edits))
         .selectExpr("*", f"explode(sequence(greatest({start} - {max_edits}, 1), {start} + {max_edits})) AS start")
         .selectExpr(name, "chunk_no", f"substring({name}, start, {CHUNK_LENGTH}) AS chunk")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenmark.functions import cells
 from evenmark.functions.labels import Rule, abbreviate
 from evenmark.operators import columns
-from evenmark.operators.joins import exclude
+from evenmark.operators.joins import exclude, star_join
 from evenmark.policy import CANDIDATE, INTEREST_WEIGHTS, PHASE_TWO_MARK
 
 INTERESTS = tuple(f"interest_{choice}" for choice in range(1, len(INTEREST_WEIGHTS) + 1))
@@ -85,4 +85,4 @@ def without_excluded(export: DataFrame, cohorts: DataFrame) -> DataFrame:
 def mark_invited(candidates: DataFrame, interview_export: DataFrame) -> DataFrame:
     """Add ``invited``: whether the interview export lists the candidate."""
     listed = interview_export.select(*CANDIDATE).distinct().selectExpr("*", "true AS invited")
-    return candidates.join(listed, list(CANDIDATE), "left").fillna({"invited": False})
+    return star_join(candidates, [listed], CANDIDATE).fillna({"invited": False})

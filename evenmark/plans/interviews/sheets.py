@@ -12,6 +12,7 @@ from evenmark.operators import columns, profiles, summaries
 from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import add_rank, best_first
 from evenmark.operators.reshape import slot_values
+from evenmark.operators.skew import use_all_cores
 from evenmark.policy import (
     CANDIDATE,
     COHORT,
@@ -43,7 +44,7 @@ def panel_interview_sheet(spark: SparkSession, data_dir: str, out_dir: str | Non
     (school_rules,) = read_rules(spark, data_dir, "school")
     slots = ON_SITE.slots(export.columns)
     parsed = profiles.clean_profiles(
-        export,
+        use_all_cores(export),
         slot_values(slots, "score", cells.number).alias("scores"),
         slot_values(slots, "remark", lambda remark: cells.labelled_fit(remark, cells.PANEL_LABEL)).alias("fits"),
         *summaries.raw_panel_medians(slots),
@@ -72,7 +73,7 @@ def station_interview_sheet(spark: SparkSession, data_dir: str, out_dir: str | N
     interviewed = export.where(F.isnotnull(cells.text("interview_leadership_score_0")))
     years = read_cohorts(spark, data_dir, "cycle_year")
     weight = F.expr(f"IF(cycle_year < {STATION_WEIGHT_SINCE}, 1D, {STATION_WEIGHT}D)")
-    parsed = lookup(interviewed, years, COHORT).select(
+    parsed = lookup(use_all_cores(interviewed), years, COHORT).select(
         *CANDIDATE,
         *profiles.names(),
         *profiles.school_and_gpa(export),

@@ -53,7 +53,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def tabled(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, so that Spark also learns the true size.
 
-    Loops need this: a checkpoint inherits its plan's size estimate, which every join multiplies.
+    A checkpoint only inherits its plan's estimate, which every join inflates and no explode raises. That
+    misleads the choice of a side to broadcast, and in a loop it grows until planning stalls.
     """
     spark = rows.sparkSession
     path = f"{shared_dir(spark)}/table-{uuid.uuid4().hex}"
