@@ -6,10 +6,14 @@ import shutil
 import tempfile
 import uuid
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -54,12 +58,28 @@ def tabled(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, so that Spark also learns the true size.
 
     A checkpoint only inherits its plan's estimate, which every join inflates and no explode raises. That
-    misleads the choice of a side to broadcast, and in a loop it grows until planning stalls.
+    misleads the choice of a side to broadcast, and in a loop it grows until planning stalls. The shuffle files
+    that led to the table are of no further use, so Spark is asked to drop them at once.
     """
     spark = rows.sparkSession
     path = f"{shared_dir(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    usual_cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual_cleanup)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of :func:`tabled` that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            file_system, folder = locate(table.sparkSession, path)
+            file_system.delete(folder, True)
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
