@@ -1,0 +1,51 @@
+"""Many small integer records as one compressed value.
+
+A Spark row costs some tens of bytes in a shuffle, several times as much as a token of text. Records that go to the
+same place therefore travel together as a parcel, in which the bytes of equal significance lie side by side.
+"""
+
+from collections.abc import Iterable
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+
+from evenmark.llm.arrays import run_offsets
+
+PARCELS = "shard long, records long, parcel binary"
+
+
+def pack(fields: np.ndarray) -> bytes:
+    """Compress a matrix of 64-bit integers, with a row for each field and a column for each record."""
+    planes = np.ascontiguousarray(fields).view(np.uint8).reshape(len(fields), -1, 8).transpose(0, 2, 1)
+    return bytes([len(fields)]) + zstandard.compress(np.ascontiguousarray(planes), 1)
+
+
+def unpack(parcel: bytes) -> np.ndarray:
+    """The matrix that was packed, as unsigned integers."""
+    planes = np.frombuffer(zstandard.decompress(memoryview(parcel)[1:]), np.uint8).reshape(parcel[0], 8, -1)
+    fields = np.empty((parcel[0], planes.shape[2], 8), np.uint8)
+    for place in range(8):
+        fields[:, :, place] = planes[:, place]
+    return fields.view(np.uint64)[:, :, 0]
+
+
+def unpack_all(parcels: Iterable[pa.BinaryScalar]) -> np.ndarray:
+    """The records of several parcels as one matrix."""
+    return np.concatenate([unpack(parcel.as_py()) for parcel in parcels], axis=1)
+
+
+def address(fields: np.ndarray, shards: np.ndarray, order: np.ndarray | int = 0) -> dict:
+    """Rows of ``PARCELS``: one for each shard that some record goes to.
+
+    Within a parcel, records follow ``order``, a number below 2 ** 36 that only serves to make them compress well.
+    """
+    sequence = np.argsort(shards << 36 | order)
+    fields, shards = fields.take(sequence, axis=1), shards[sequence]
+    runs = run_offsets(shards)
+    return {
+        "shard": shards[runs[:-1]].astype(np.int64),
+        "records": np.diff(runs),
+        "parcel": pa.array([pack(fields[:, begin:end]) for begin, end in pairwise(runs)], pa.binary()),
+    }
