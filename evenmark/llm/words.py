@@ -15,10 +15,10 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 def hashed_words(texts: pa.Array) -> Ragged:
     """A 64-bit hash for each word of each text, with A to Z in lower case. A null text has no words."""
     nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
-    lowered = pc.ascii_lower(texts.cast(pa.large_string()).fill_null(""))
-    _, bounds, data = pc.binary_join_element_wise(lowered, nothing, space).buffers()
+    _, bounds, data = pc.binary_join_element_wise(texts.cast(pa.large_string()).fill_null(""), nothing, space).buffers()
     bounds = np.frombuffer(bounds, np.int64, len(texts) + 1)
     data = np.append(np.frombuffer(data, np.uint8, bounds[-1]), np.full(8, ord(" "), np.uint8))
+    data += ((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(ord("a") - ord("A"))
 
     edges = np.flatnonzero(np.diff((data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r"))), prepend=True))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
