@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from evenmark.llm.arrays import offsets_of, owners_of, ranges
 from evenmark.llm.tasks import MEGABYTE, ids_and_texts, map_texts, ship_package
@@ -51,10 +52,11 @@ def place_pieces(
     ship_package(pieces.sparkSession)
     pieces = tabled(pieces.drop(*_PLACEMENT))
     groups = max(1, -(-pieces.count() // group_pieces))
-    # A group's sequences are numbered from its own multiple of 2 ** 32, which also serves to group its pieces.
+    # A group's sequences are numbered from its own multiple of 2 ** 32.
     first_id = F.shiftleft(F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(groups)), 32)
-    dealt = pieces.withColumns({"sequence_id": first_id, "offset": F.lit(0).cast("long")})
-    return dealt.groupBy("sequence_id").applyInArrow(lambda group: _place(group, sequence_tokens), dealt.schema)
+    dealt = pieces.select(first_id.alias("first_id"), F.struct("*").alias("piece")).groupBy("first_id")
+    columns = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
+    return dealt.applyInArrow(lambda group: _place(group, sequence_tokens), columns)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -109,7 +111,7 @@ def _cut(encoder: Broadcast[TextEncoder], end_id: int, sequence_tokens: int, bat
 
 
 def _place(group: pa.Table, sequence_tokens: int) -> pa.Table:
-    group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
-    bins, offsets = first_fit(group["length"].to_pylist(), sequence_tokens)
-    sequence_ids = pa.array(group["sequence_id"].to_numpy() + bins)
-    return group.drop_columns(_PLACEMENT).append_column("sequence_id", sequence_ids).append_column("offset", [offsets])
+    longest_first = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
+    pieces = pa.Table.from_struct_array(group["piece"]).sort_by(longest_first)
+    bins, offsets = first_fit(pieces["length"].to_pylist(), sequence_tokens)
+    return pieces.append_column("sequence_id", [group["first_id"].to_numpy() + bins]).append_column("offset", [offsets])
