@@ -98,6 +98,14 @@ def stopped_before(table: str, write: int = 1) -> Iterator[None]:
         yield
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Make Spark forget what its executors have stored, as it does when they die."""
+    env = spark._jvm.org.apache.spark.SparkEnv.get()
+    env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs().values()):
+        cached.unpersist(True)
+
+
 def read_sheet(folder: Path) -> list[dict[str, str]]:
     """The records of a folder of CSV files, as a program other than Spark reads them."""
     records = []

@@ -3,15 +3,7 @@
 import pytest
 
 from evenmark.jobs import JOBS
-from tests.helpers import assert_matches_sql
-
-
-def lose_executors(spark) -> None:
-    """Make Spark forget what its executors have stored, as it does when they die."""
-    env = spark._jvm.org.apache.spark.SparkEnv.get()
-    env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
-    for cached in list(spark._jsc.getPersistentRDDs().values()):
-        cached.unpersist(True)
+from tests.helpers import assert_matches_sql, lose_executors
 
 
 @pytest.mark.parametrize("name", ["panel_report_chart", "entry_history", "reviewer_pools"])
