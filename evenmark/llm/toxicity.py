@@ -67,17 +67,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` of 0 or 1) covers.
 
     Up to half of ``training.max_rows`` rows of each class are drawn by a hash of their id, and the classes weigh
-    the same. Null labels are ignored. A repeated id counts once, with its greatest text and label. Without examples
-    of both classes there is nothing to tell apart, and the model finds no text toxic.
+    the same. Null labels are ignored. A repeated id counts once, with its greatest text and label. If a class has
+    no examples, or no subword tells the two apart, the model finds no text toxic.
     """
     examples = tabled(_draw_examples(docs, labels, training))
     toxic = examples.select("example", "toxic").toArrow().sort_by("example")
     classes = toxic["toxic"].to_numpy()
-    if len(set(classes)) < 2:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros((0, 1)), np.zeros((1, 2)), np.array([1.0, -1.0]))
-
     spread = examples.repartition(task_count(examples))
     subwords, evidence = _telling_subwords(spread, training.max_subwords)
+    if len(set(classes)) < 2 or not len(subwords):
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros((0, 1)), np.zeros((1, 2)), np.array([1.0, -1.0]))
+
     bags = map_texts(spread, lambda batch: _bags(batch, subwords), "example long, subword long, share double")
     bags = bags.toArrow().sort_by([("example", "ascending"), ("subword", "ascending")])
     release(examples)
