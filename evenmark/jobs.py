@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame
 
 from evenmark.models import comments, forecasts, least_squares, median_polish, pools, strengths, styles
 from evenmark.plans.applicants import movement, origins, profiles, schools
-from evenmark.plans.applications import audits, boards
-from evenmark.plans.applications import records as application_records
-from evenmark.plans.applications import sheets as application_sheets
 from evenmark.plans.calibration import agreement, leniency, robustness
 from evenmark.plans.exports import inspection, loading, sheet_run
 from evenmark.plans.feed import entries, monitoring, rankings
-from evenmark.plans.interviews import records as interview_records
 from evenmark.plans.interviews import reports
+from evenmark.plans.interviews import records as interview_records
 from evenmark.plans.interviews import sheets as interview_sheets
+from evenmark.plans.screening import audits, boards
+from evenmark.plans.screening import records as application_records
+from evenmark.plans.screening import sheets as application_sheets
 from evenmark.streaming import exports, standings, workload
 
 Job = Callable[..., DataFrame]
 
 JOBS_BY_AREA: dict[str, list[Job]] = {
-    "applications": [
+    "screening": [
         application_sheets.application_sheet,
         application_sheets.phase_two_application_sheet,
         application_sheets.application_vote_sheet,

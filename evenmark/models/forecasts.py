@@ -66,7 +66,7 @@ def interview_invite_model(
     """
     export = read_table(spark, data_dir, "app_exports_votes")
     ratings = slot_values(LETTERS.slots(export.columns), "rating", cells.letter_grade)
-    people = _applications(spark, data_dir, export, array_mean(ratings).alias("letter_rating"))
+    people = _summarised(spark, data_dir, export, array_mean(ratings).alias("letter_rating"))
     people = mark_invited(people, read_table(spark, data_dir, "panel_exports"))
     features = {**APPLICATION_FEATURES, **VOTE_FEATURES}
     past, new = _split_examples(people, "invited", features, first_new_year)
@@ -89,7 +89,7 @@ def interview_score_forecast(
     export = read_table(spark, data_dir, "panel_exports")
     slots = [slot for slot in ON_SITE.slots(export.columns) if slot.kind in FORECAST_PANELS]
     actual = array_mean(slot_values(slots, "score", cells.number)).alias("actual_score")
-    people = _applications(spark, data_dir, export, actual).where("actual_score IS NOT NULL")
+    people = _summarised(spark, data_dir, export, actual).where("actual_score IS NOT NULL")
     past, new = _split_examples(people, "actual_score", APPLICATION_FEATURES, first_new_year)
 
     folder = output_dir(spark, out_dir)
@@ -109,7 +109,7 @@ def interview_score_forecast(
     return report_errors(scored, f"{folder}/interview_score_quality")
 
 
-def _applications(spark: SparkSession, data_dir: str, export: DataFrame, also: Column) -> DataFrame:
+def _summarised(spark: SparkSession, data_dir: str, export: DataFrame, also: Column) -> DataFrame:
     """Each candidate's year, profile and review summary."""
     adjusted = adjust_scores(tidy_reviews(export, fields=["fit", *VOTE_FIELDS]), keep=["overall_median"])
     lead = F.expr(f"avg(greatest(0, least({_TOP}, score_adj)) - overall_median) AS lead")

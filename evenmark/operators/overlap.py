@@ -18,20 +18,20 @@ RIVAL = ("cycle_year", "rival_id")
 PAIR = (*PROGRAMME, "rival_id")
 
 
-def closest_rivals(applications: DataFrame, listed: int, max_choices: int = MAX_PAIRED_CHOICES) -> DataFrame:
+def closest_rivals(applied: DataFrame, listed: int, max_choices: int = MAX_PAIRED_CHOICES) -> DataFrame:
     """The ``listed`` programmes most alike to each one, by the Jaccard index of their applicants.
 
-    ``applications`` needs ``cycle_year``, ``program_id`` and ``cas_id``. The result is exact, also where
+    ``applied`` needs ``cycle_year``, ``program_id`` and ``cas_id``. The result is exact, also where
     some people apply almost everywhere.
     """
-    applications = checkpointed(applications.select(*PROGRAMME, "cas_id").distinct())
-    sizes = frequency(applications, PROGRAMME, "applicants")
-    busy = frequency(applications, PERSON, "choices").where(f"choices > {max_choices:d}").drop("choices")
+    applied = checkpointed(applied.select(*PROGRAMME, "cas_id").distinct())
+    sizes = frequency(applied, PROGRAMME, "applicants")
+    busy = frequency(applied, PERSON, "choices").where(f"choices > {max_choices:d}").drop("choices")
     if busy.isEmpty():
-        pairs = _shared_applicants(applications)
+        pairs = _shared_applicants(applied)
     else:
-        pairs = _shared_applicants(drop_matching(applications, busy))
-        pairs = _add_busy_applicants(pairs, checkpointed(keep_matching(applications, busy)), sizes, listed)
+        pairs = _shared_applicants(drop_matching(applied, busy))
+        pairs = _add_busy_applicants(pairs, checkpointed(keep_matching(applied, busy)), sizes, listed)
 
     rival_sizes = sizes.toDF(*RIVAL, "rival_applicants")
     scored = lookup(lookup(pairs, rival_sizes, RIVAL), sizes, PROGRAMME).selectExpr(
@@ -41,8 +41,8 @@ def closest_rivals(applications: DataFrame, listed: int, max_choices: int = MAX_
     return closest.selectExpr(*PAIR, "rival_rank", "shared", "jaccard")
 
 
-def _shared_applicants(applications: DataFrame) -> DataFrame:
-    choices = applications.groupBy(*PERSON).agg(F.expr("collect_list(program_id) AS choices"))
+def _shared_applicants(applied: DataFrame) -> DataFrame:
+    choices = applied.groupBy(*PERSON).agg(F.expr("collect_list(program_id) AS choices"))
     pairs = choices.selectExpr("cycle_year", "choices", "explode(choices) AS program_id").selectExpr(
         *PROGRAMME, "explode(array_remove(choices, program_id)) AS rival_id"
     )
@@ -50,7 +50,7 @@ def _shared_applicants(applications: DataFrame) -> DataFrame:
 
 
 def _add_busy_applicants(pairs: DataFrame, busy: DataFrame, sizes: DataFrame, listed: int) -> DataFrame:
-    """Count in the people with very many applications, without listing every pair that they connect.
+    """Count in the people with very many choices, without listing every pair that they connect.
 
     Programmes with the same set of such people form a family, and all members of a family share equally
     many of them with any other programme. Where nothing else is shared, the smaller member is the closer

@@ -28,11 +28,11 @@ def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
             *CANDIDATE, (array_count("scores") > 0).alias("scored")
         )
 
-    applications = stack(scored(table, APPLICATION, PHASE_TWO) for table in APPLICATION_EXPORTS.values())
+    choices = stack(scored(table, APPLICATION, PHASE_TWO) for table in APPLICATION_EXPORTS.values())
     interviews = stack(scored(table, ON_SITE) for table in INTERVIEW_EXPORTS.values())
     steps = stack(
         [
-            applications.selectExpr(*CANDIDATE, "true AS applied", "scored AS reviewed"),
+            choices.selectExpr(*CANDIDATE, "true AS applied", "scored AS reviewed"),
             interviews.selectExpr(*CANDIDATE, "scored AS interviewed"),
         ]
     )
@@ -50,18 +50,18 @@ def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returning_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who apply again in a later year, with the change in their scores and choice of programmes."""
-    applications = stack(
+    choices = stack(
         one_row_per(_with_scores(read_table(spark, data_dir, table), APPLICATION, PHASE_TWO), CANDIDATE)
         for table in APPLICATION_EXPORTS.values()
     )
-    applications = checkpointed(_in_programmes(spark, data_dir, applications))
+    choices = checkpointed(_in_programmes(spark, data_dir, choices))
     person_year = ["cas_id", "cycle_year"]
-    scores = applications.selectExpr(*person_year, "explode(scores) AS score")
+    scores = choices.selectExpr(*person_year, "explode(scores) AS score")
     medians = scores.groupBy(*person_year).agg(F.expr("median(score) AS score_median"))
 
     # Programmes are counted by the year in which the person last tried them. Those last tried in the
     # person's previous year are the repeats, and no year on record can be later than that one.
-    tries = applications.groupBy("cas_id", "program_id").agg(F.expr("sort_array(collect_set(cycle_year)) AS years"))
+    tries = choices.groupBy("cas_id", "program_id").agg(F.expr("sort_array(collect_set(cycle_year)) AS years"))
     tries = tries.selectExpr("cas_id", "years", "posexplode(years) AS (index, cycle_year)")
     by_last_try = tries.groupBy(*person_year, F.expr("get(years, index - 1) AS last_try")).count()
     choices = by_last_try.groupBy(*person_year).agg(
@@ -86,8 +86,8 @@ def returning_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each programme's five closest rivals per year, by the share of applicants that they have in common."""
-    applications = _in_programmes(spark, data_dir, read_table(spark, data_dir, "app_exports_phased"))
-    return closest_rivals(applications, RIVALS_LISTED)
+    choices = _in_programmes(spark, data_dir, read_table(spark, data_dir, "app_exports_phased"))
+    return closest_rivals(choices, RIVALS_LISTED)
 
 
 def _with_scores(export: DataFrame, *blocks: Block) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How well reviewers agree with each other, and applications with interviews."""
+"""How well reviewers agree with each other, and application scores with interview scores."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from evenmark.functions import cells
 from evenmark.layouts import APPLICATION_PREFIX, PHASE_TWO
-from evenmark.plans.applications.sheets import rank_by_adjusted_median
+from evenmark.plans.screening.sheets import rank_by_adjusted_median
 from evenmark.policy import CANDIDATE, COHORT, PHASE_TWO_MARK
 from evenmark.session import run_together
 from evenmark.sources import csv_text

@@ -14,7 +14,7 @@ from evenmark.operators.ranking import top_with_ties
 from evenmark.operators.reshape import stack
 from evenmark.operators.reviews import tidy_reviews
 from evenmark.operators.summaries import applicant_totals, benchmark, distribution, remark_digest
-from evenmark.plans.applications.sheets import rank_by_total, review_list, total_application_and_video
+from evenmark.plans.screening.sheets import rank_by_total, review_list, total_application_and_video
 from evenmark.policy import APPLICANT_TOTAL_LIMIT, CANDIDATE, COHORT, INTERVIEW_PLACES, SHORTLIST_SIZE
 from evenmark.session import run_together
 from evenmark.sources.sheets import write_sheet

@@ -71,7 +71,7 @@ def _wide_layouts() -> dict[str, dict[str, list]]:
     early = {**names, "pharmacy_school_name_0": SCHOOLS, "pharmacy_school_gpa_0": GPAS, **profile}
     review = {"reviewer": REVIEWERS, "score": SCORES, "remark": REMARKS}
     interview = {"interviewer": REVIEWERS, "score": SCORES, "remarks": REMARKS}
-    applications = _slots("assignments_application_scoring_", review, 3)
+    screening = _slots("assignments_application_scoring_", review, 3)
     ratings = ["Highly Recommend", " Highly Recommend", "highly recommend", "Recommend", *GAPS]
     letters = _slots("reference_overall_", {"rating": ratings, "comments": COMMENTS}, 4)
     votes, panels, stations = {}, {}, {}
@@ -89,15 +89,15 @@ def _wide_layouts() -> dict[str, dict[str, list]]:
         | _slots("interview_video_", interview, 2)
         | {"interview_preceptor_interviewer": REVIEWERS}
         | letters,
-        "app_exports_votes": early | applications | votes | letters,
+        "app_exports_votes": early | screening | votes | letters,
         "app_exports_phased": typed
         | _slots("", {"designation": DESIGNATIONS}, 2)
-        | applications
+        | screening
         | _slots("", vote, 3)
         | _slots("phase_ii_", review | vote, 3),
         "panel_exports": {**names, "pharmacy_school_name": SCHOOLS, "pharmacy_school_gpa": GPAS}
         | profile
-        | applications
+        | screening
         | panels,
         "station_exports": {**typed, "cumulative_gpa": GPAS}
         | _slots("assignments_application_scoring_", {"score": SCORES}, 3)

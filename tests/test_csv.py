@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from evenmark.plans.applications.records import review_comments
 from evenmark.plans.interviews.sheets import phase_two_interview_sheet
+from evenmark.plans.screening.records import review_comments
 from evenmark.sources import csv_files, csv_text
 from evenmark.sources.tables import read_table
 from tests.helpers import frame, rows_of

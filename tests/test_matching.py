@@ -78,5 +78,5 @@ def test_closest_rivals_are_exact(spark, max_choices):
         scored = sorted((-count / len(own | applicants[year, rival]), rival, count) for rival, count in shared.items())
         expected += [(year, program, rival, n + 1, count, -score) for n, (score, rival, count) in enumerate(scored[:5])]
 
-    applications = frame(spark, rows + rows[:30], "cycle_year int, program_id long, cas_id long")
-    assert_same_rows(rows_of(closest_rivals(applications, 5, max_choices)), expected)
+    choices = frame(spark, rows + rows[:30], "cycle_year int, program_id long, cas_id long")
+    assert_same_rows(rows_of(closest_rivals(choices, 5, max_choices)), expected)

@@ -8,7 +8,7 @@ from evenmark.jobs import JOBS
 from evenmark.sources.stored import read_stored
 from evenmark.streaming.exports import InterviewSummaries
 from evenmark.streaming.standings import LowFitAlerts, ReviewerAdjustments
-from evenmark.streaming.workload import DailyProgress, ReviewerSittings, ReviewTurnaround
+from evenmark.streaming.workload import DailyProgress, ReviewTurnaround, ReviewerSittings
 from tests.helpers import SEASON_START, assert_matches_sql, entry, export_file, rows_of, stopped_before, write_table
 
 TWO_WEEKS = 14 * 24 * 60
