@@ -8,7 +8,7 @@ from evenmark.operators.joins import lookup
 from evenmark.operators.ordered import Neighbour, walk
 from evenmark.session import run_together
 from evenmark.sources import csv_text
-from evenmark.sources.arrivals import Arrival, arrived_after, even_loads
+from evenmark.sources.arrivals import Arrival, evenly, pending_loads
 from evenmark.sources.csv_text import ACCEPTED, FILE_ORDER, READABLE, SERIES
 from evenmark.sources.stored import KeyedTable, StoredTable
 from evenmark.sources.tables import read_table
@@ -70,13 +70,12 @@ class ExportMerge:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.versions = StoredTable(spark, f"{folder}/export_versions")
+        self.versions = StoredTable(spark, f"{folder}/export_versions", bucket_by="cohort_id")
         self.candidates = KeyedTable(spark, f"{folder}/export_candidates", LISTED_CANDIDATE)
 
     def load(self, arrival: Arrival) -> None:
         """Merge some files in, revisiting only the cohorts and kinds that they belong to."""
-        unseen = arrived_after(arrival.rows, self.versions.last_load)
-        records = csv_text.parse_records(csv_text.with_headers(unseen).where(READABLE))
+        records = csv_text.parse_records(csv_text.with_headers(arrival.rows).where(READABLE))
         # Rows without an accepted record stay: a file that accepts nobody still withdraws everybody.
         versions = records.select(
             *SERIES,
@@ -112,9 +111,10 @@ def _follow_candidates(versions: DataFrame) -> DataFrame:
 def export_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, loads: int = 3) -> DataFrame:
     """Merge exports, in order of arrival, into one table of new, changed and withdrawn candidates.
 
-    Keeps the tables of :class:`ExportMerge` and takes up after the last complete load.
+    Keeps the tables of :class:`ExportMerge`. A later run loads the files that ``merged_files`` does not list yet.
     """
-    merge = ExportMerge(spark, output_dir(spark, out_dir))
-    for arrival in even_loads(read_table(spark, data_dir, "export_files"), merge.candidates.last_load, loads):
+    folder = output_dir(spark, out_dir)
+    merge, files = ExportMerge(spark, folder), read_table(spark, data_dir, "export_files")
+    for arrival in pending_loads(files, "file_id", f"{folder}/merged_files", evenly(loads), merge.candidates.last_load):
         merge.load(arrival)
     return merge.candidates.read().drop("cells")

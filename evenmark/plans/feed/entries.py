@@ -10,7 +10,7 @@ from evenmark.operators.reviews import ENTRY_ORDER, SLOT, in_stage, latest_entri
 from evenmark.operators.summaries import frequency
 from evenmark.policy import CANDIDATE, COHORT, TOP_FIT, TOP_SCORES
 from evenmark.session import run_together
-from evenmark.sources.arrivals import even_loads
+from evenmark.sources.arrivals import evenly, pending_loads
 from evenmark.sources.stored import publish, slot_table
 from evenmark.sources.tables import read_cohorts, read_table
 from evenmark.workspace import checkpointed, output_dir
@@ -57,10 +57,11 @@ def entry_validation(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def entry_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, loads: int = 3) -> DataFrame:
     """Upsert the feed into the stored table ``current_scores``, and return its slots that are not retracted.
 
-    Entries are loaded in order of arrival, taking up after the last complete load.
+    Entries are loaded in order of arrival. A later run loads those that ``merged_entries`` does not list yet.
     """
-    slots = slot_table(spark, f"{output_dir(spark, out_dir)}/current_scores")
-    for load in even_loads(read_table(spark, data_dir, "score_entries"), slots.last_load, loads):
+    folder = output_dir(spark, out_dir)
+    slots, entries = slot_table(spark, f"{folder}/current_scores"), read_table(spark, data_dir, "score_entries")
+    for load in pending_loads(entries, "entry_id", f"{folder}/merged_entries", evenly(loads), slots.last_load):
         slots.add(load.number, latest_entries(load.rows))
     return slots.read().where("entry_type != 'retract'")
 

@@ -9,7 +9,7 @@ from evenmark.operators.ranking import add_rank, add_standing, best_first
 from evenmark.operators.reviews import ENTRY_ORDER, IS_REVIEW, SLOT, in_stage, latest_entries
 from evenmark.operators.summaries import candidate_summary
 from evenmark.policy import CANDIDATE, COHORT, INTERVIEW_PLACES
-from evenmark.sources.arrivals import Arrival, monthly_loads
+from evenmark.sources.arrivals import Arrival, monthly, pending_loads
 from evenmark.sources.stored import GroupedTable, slot_table
 from evenmark.sources.tables import read_application_reviews, read_cohorts, read_table
 from evenmark.workspace import checkpointed, output_dir
@@ -24,29 +24,37 @@ class SheetRefresh:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.slots = slot_table(spark, f"{folder}/application_slots")
-        self.sheets = GroupedTable(spark, f"{folder}/refreshed_sheets", COHORT)
+        self.sheets = GroupedTable(spark, f"{folder}/refreshed_sheets", COHORT, bucket_by="cohort_id")
 
     def load(self, arrival: Arrival) -> None:
         """Apply the application entries that were received in one month."""
         self.slots.add(arrival.number, latest_entries(arrival.rows))
-        touched = arrival.rows.select(*COHORT).distinct()
-        reviews = checkpointed(self.slots.read(touching=touched).where(IS_REVIEW))
+        touched = self._latest_months(arrival.rows)
+        reviews = checkpointed(self.slots.read(touching=touched.select(*COHORT)).where(IS_REVIEW))
         standings = candidate_summary(adjust_scores(reviews, reviewer="reviewer_id"))
         sheets = add_rank(standings, best_first("score_adj_median"), sized_by=reviews).selectExpr(
             *CANDIDATE, "sheet_rank", "reviews", "score_adj_median", "score_median"
         )
-        month = F.expr(f"trunc(DATE '{arrival.until.date()}', 'month')")
-        self.sheets.replace(arrival.number, touched, sheets.withColumn("refreshed_month", month))
+        self.sheets.replace(arrival.number, touched, lookup(sheets, touched, COHORT))
+
+    def _latest_months(self, entries: DataFrame) -> DataFrame:
+        """The cohorts of some entries with their ``refreshed_month``, which an overlooked entry never moves back."""
+        latest = F.expr("max(refreshed_month) AS refreshed_month")
+        received = entries.selectExpr(*COHORT, "trunc(date(received_at), 'month') AS refreshed_month")
+        months = checkpointed(received.groupBy(*COHORT).agg(latest))
+        if self.sheets.last_load is None:
+            return months
+        return checkpointed(months.union(self.sheets.groups(months.select(*COHORT))).groupBy(*COHORT).agg(latest))
 
 
 def incremental_sheet_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the stored sheets month by month, recomputing only the cohorts that have new entries.
 
-    Keeps the tables of :class:`SheetRefresh` and takes up after the last complete load.
+    Keeps the tables of :class:`SheetRefresh`. A later run loads the entries that ``applied_entries`` does not list yet.
     """
-    refresh = SheetRefresh(spark, output_dir(spark, out_dir))
-    entries = in_stage(read_table(spark, data_dir, "score_entries"))
-    for arrival in monthly_loads(entries, refresh.sheets.last_load):
+    folder = output_dir(spark, out_dir)
+    refresh, entries = SheetRefresh(spark, folder), in_stage(read_table(spark, data_dir, "score_entries"))
+    for arrival in pending_loads(entries, "entry_id", f"{folder}/applied_entries", monthly, refresh.sheets.last_load):
         refresh.load(arrival)
     return refresh.sheets.read()
 

@@ -11,12 +11,12 @@ from evenmark.layouts import APPLICATION, COMMENT_FIELDS, PHASE_TWO, VIDEO
 from evenmark.operators import columns
 from evenmark.operators.adjustment import adjust_scores, apply_adjustments, reviewer_adjustments
 from evenmark.operators.joins import lookup
-from evenmark.operators.reshape import slot_columns, stack_labelled
+from evenmark.operators.reshape import slot_columns, stack, stack_labelled
 from evenmark.operators.reviews import tidy_letters, tidy_reviews
 from evenmark.operators.summaries import by_candidate
 from evenmark.policy import CANDIDATE, COHORT
 from evenmark.sources.csv_files import read_csv, write_csv
-from evenmark.sources.sheets import replacing
+from evenmark.sources.sheets import write_per_year
 from evenmark.sources.tables import APPLICATION_EXPORTS, read_cohorts, read_table
 from evenmark.workspace import new_version, output_dir
 
@@ -69,11 +69,12 @@ def stack_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """All application reviews of every year, phase and export layout as one table, with adjusted scores.
 
     Writes Parquet to ``stacked_reviews``, partitioned by year, and returns what that table then holds.
-    Years that the input lacks stay as they are.
+    Years that the input lacks stay as they are, but for the earlier rows of cohorts that now have another year.
     """
+    exports = {layout: read_table(spark, data_dir, table) for layout, table in APPLICATION_EXPORTS.items()}
     tidied = {
-        layout: tidy_reviews(read_table(spark, data_dir, table), [APPLICATION, PHASE_TWO], ["fit", "vote_yes"])
-        for layout, table in APPLICATION_EXPORTS.items()
+        layout: tidy_reviews(export, [APPLICATION, PHASE_TWO], ["fit", "vote_yes"])
+        for layout, export in exports.items()
     }
     reviews = stack_labelled(tidied, "layout").withColumnRenamed("vote_yes", "interview_vote")
     reviews = reviews.withColumn("layout", F.expr(f"IF(kind = '{PHASE_TWO.name}', kind, layout)"))
@@ -84,9 +85,8 @@ def stack_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     stacked = apply_adjustments(reviews, adjustments, ["cohort_id", "layout", "reviewer"], about_cohort).selectExpr(
         "layout", *CANDIDATE, "slot", *about_cohort, "reviewer", "score", "score_adj", "fit", "interview_vote"
     )
-    path = f"{output_dir(spark, out_dir)}/stacked_reviews"
-    replacing(stacked, ["cycle_year"]).parquet(path)
-    return spark.read.schema(stacked.schema).parquet(path).selectExpr(*stacked.columns)
+    cohorts = stack(export.select(*COHORT) for export in exports.values())
+    return write_per_year(stacked, f"{output_dir(spark, out_dir)}/stacked_reviews", covering=cohorts)
 
 
 def sheet_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -69,6 +69,7 @@ def application_sheet(spark: SparkSession, data_dir: str, out_dir: str | None =
         sheet.selectExpr(*SCORE_SHEET, "school", "cycle_year", "track"),
         f"{output_dir(spark, out_dir)}/application_sheet",
         folders=["cycle_year", "track", "cohort_id"],
+        covering=export,
     ).drop("cycle_year", "track")
 
 

@@ -1,55 +1,69 @@
-"""Cutting a table into loads by its ``received_at`` column.
+"""Handing the rows of a growing table to an incremental job in numbered loads, each row exactly once.
 
-A load is numbered by the arrival time of its last row, in microseconds. A stored table's newest load
-number thus tells a later run exactly which rows are still to be loaded. This takes ``received_at`` at its
-word: a row that is added to the table later must not claim to have arrived before a finished load.
+Arrival times say nothing certain about what is new: rows may share a time, or join the table with an earlier one.
+So a ledger records the load of every id before that load is worked on. A later run finds new rows by their absence
+from the ledger, and repeats an unfinished load with the same number and the same rows.
 """
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta
+from collections.abc import Callable, Iterator
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MICROSECOND = timedelta(microseconds=1)
+from evenmark.operators.joins import drop_matching, lookup
+from evenmark.sources.stored import StoredTable
+from evenmark.workspace import release, tabled
+
+# Given new rows, the ``received_at`` of the last row of each load.
+Cut = Callable[[DataFrame], list[datetime]]
 
 
 class Arrival(NamedTuple):
-    """One load: its number, when its last row arrived, and its rows."""
+    """One load: its number and its rows."""
 
     number: int
-    until: datetime
     rows: DataFrame
 
 
-def arrived_after(rows: DataFrame, load: int | None) -> DataFrame:
-    """The rows that came in after the given load; all of them if there was none."""
-    if load is None:
-        return rows
-    return rows.where(f"received_at > TIMESTAMP_NTZ '{datetime.min + load * _MICROSECOND}'")
+def monthly(rows: DataFrame) -> list[datetime]:
+    """Cut into one load per calendar month."""
+    months = rows.groupBy(F.expr("trunc(date(received_at), 'month')"))
+    return [month.until for month in months.agg(F.expr("max(received_at) AS until")).collect()]
 
 
-def monthly_loads(rows: DataFrame, after: int | None) -> Iterator[Arrival]:
-    """The rows that arrived after load ``after``, one load per calendar month."""
-    months = arrived_after(rows, after).groupBy(F.expr("trunc(date(received_at), 'month')"))
-    ends = months.agg(F.expr("max(received_at) AS until")).select("until").collect()
-    return _cut(rows, after, [end.until for end in ends])
+def evenly(loads: int) -> Cut:
+    """Cut into up to ``loads`` loads of about equal size."""
 
+    def cut(rows: DataFrame) -> list[datetime]:
+        shares = [step / loads for step in range(1, loads + 1)]
+        ends, last = rows.agg(F.percentile_approx("received_at", shares), F.max("received_at")).first()
+        return [*ends[:-1], last] if last else []
 
-def even_loads(rows: DataFrame, after: int | None, loads: int) -> Iterator[Arrival]:
-    """The rows that arrived after load ``after``, in up to ``loads`` loads of about equal size."""
-    shares = [step / loads for step in range(1, loads + 1)]
-    pending = arrived_after(rows, after)
-    ends, last = pending.agg(F.percentile_approx("received_at", shares), F.max("received_at")).first()
-    return _cut(rows, after, [*ends[:-1], last] if last else [])
+    return cut
 
 
-def _cut(rows: DataFrame, after: int | None, ends: list[datetime]) -> Iterator[Arrival]:
-    if not ends and after is None:
+def pending_loads(rows: DataFrame, key: str, ledger_path: str, cut: Cut, finished: int | None) -> Iterator[Arrival]:
+    """The loads after number ``finished``, including new ones for all rows whose ``key`` the ledger lacks."""
+    ledger = StoredTable(rows.sparkSession, ledger_path)
+    _enter_new_rows(rows.select(key, "received_at"), key, ledger, cut)
+    unfinished = ledger.read(after=finished).where(f"load > {-1 if finished is None else finished:d}")
+    spans = sorted(unfinished.groupBy("load").agg(F.min("received_at"), F.max("received_at")).collect())
+    if not spans and finished is None:
         # An empty first load still gives the stored tables their schema.
-        yield Arrival(0, datetime.min, rows)
-    for until in sorted(set(ends)):
-        number = (until - datetime.min) // _MICROSECOND
-        yield Arrival(number, until, arrived_after(rows, after).where(f"received_at <= TIMESTAMP_NTZ '{until}'"))
-        after = number
+        yield Arrival(0, rows)
+    for number, first, last in spans:
+        in_span = rows.where(f"received_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
+        yield Arrival(number, lookup(in_span, unfinished.where(f"load = {number:d}").select(key), [key], "left_semi"))
+
+
+def _enter_new_rows(arrivals: DataFrame, key: str, ledger: StoredTable, cut: Cut) -> None:
+    if ledger.last_load is not None:
+        arrivals = drop_matching(arrivals, ledger.read().select(key))
+    new = tabled(arrivals.distinct())
+    ends, first = sorted(set(cut(new))), ledger.next_load
+    if ends or ledger.last_load is None:
+        passed = "".join(f" + int(received_at > TIMESTAMP_NTZ '{end}')" for end in ends[:-1])
+        ledger.add(first + len(ends[:-1]), new.selectExpr("*", f"{first:d}L{passed} AS load"))
+    release(new)

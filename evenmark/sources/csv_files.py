@@ -23,6 +23,9 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {**DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
+# What Spark's reader of whole files gives for each.
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 # From the portal's header names to the column names of the wide tables, applied in this order.
 # Sites name the video block after their call software, and the recommendation flag after their hospital.
 HEADER_REWRITES = {

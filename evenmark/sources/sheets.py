@@ -4,22 +4,49 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from evenmark.functions import ColumnOrName
+from evenmark.operators.joins import drop_matching, keep_matching
 from evenmark.operators.skew import task_count
 from evenmark.policy import COHORT
-from evenmark.sources.csv_files import WRITE_OPTIONS, flatten_arrays
-from evenmark.workspace import checkpointed, exists
+from evenmark.sources.csv_files import FILE_COLUMNS, WRITE_OPTIONS, flatten_arrays
+from evenmark.workspace import checkpointed, exists, tabled
 
 # A longer sheet continues in further files, each small enough for a spreadsheet program.
 ROWS_PER_FILE = 1_000_000
 
+# What Spark calls the folder of a null key.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def replacing(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces the folders it has rows for, once all are complete, and leaves the rest."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders)
 
 
+def write_per_year(rows: DataFrame, path: str, covering: DataFrame) -> DataFrame:
+    """Replace the years of a Parquet table that ``rows`` has, and return all that the table then holds.
+
+    Other years stay as they are, except that they lose the cohorts in ``covering``, which have moved or are empty now.
+    """
+    spark = rows.sparkSession
+
+    def stored() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+    if exists(spark, path):
+        rows = tabled(rows)
+        cohorts, other_years = covering.select(*COHORT), drop_matching(stored(), rows.select("cycle_year"))
+        outdated = tabled(keep_matching(other_years, cohorts).select("cycle_year").distinct())
+        remaining = tabled(drop_matching(keep_matching(stored(), outdated), cohorts))
+        for (year,) in outdated.collect():
+            of_year = remaining.where(F.col("cycle_year").eqNullSafe(year)).drop("cycle_year")
+            of_year.write.mode("overwrite").parquet(f"{path}/cycle_year={_NULL_FOLDER if year is None else year}")
+    replacing(rows, ["cycle_year"]).parquet(path)
+    return stored()
+
+
 def lay_out(sheet: DataFrame) -> DataFrame:
     """Compute a ranked sheet once, partitioned for writing.
 
@@ -40,22 +67,21 @@ def write_per_cohort(
 ) -> None:
     """Write CSV files per cohort, replacing what earlier runs wrote for those cohorts.
 
-    ``covering`` holds the cohorts that this run has worked on. Any of them that had rows before and has
-    none now is left with a header only, so that no stale sheet stays visible.
+    ``covering`` holds the cohorts that this run has worked on. Any folder of theirs that gets no rows now, also
+    because the cohort has moved to another, is left with a header only, so that no stale sheet stays visible.
     """
     rerun = covering is not None and exists(rows.sparkSession, path)
     ordered = flatten_arrays(rows).sortWithinPartitions(*folders, *order)
     replacing(ordered, folders).options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     if rerun:
-        _blank_emptied_cohorts(rows, path, folders, covering)
+        _blank_emptied_folders(rows, path, folders, covering)
 
 
-def _blank_emptied_cohorts(rows: DataFrame, path: str, folders: Sequence[str], covering: DataFrame) -> None:
-    written = rows.sparkSession.read.format("binaryFile").load(path)
-    if "cohort_id" not in written.columns:
-        return
-    emptied = covering.select("cohort_id").distinct().subtract(rows.select("cohort_id").distinct())
-    stale = written.select(*folders).distinct().join(emptied, "cohort_id", "left_semi")
+def _blank_emptied_folders(rows: DataFrame, path: str, folders: Sequence[str], covering: DataFrame) -> None:
+    filled = rows.select(*folders)
+    listing = StructType([*StructType.fromDDL(FILE_COLUMNS), *filled.schema])
+    written = rows.sparkSession.read.format("binaryFile").schema(listing).load(path).select(*folders).distinct()
+    stale = drop_matching(keep_matching(written, covering.select("cohort_id")), filled)
     header = ",".join(name for name in rows.columns if name not in folders)
     replacing(checkpointed(stale).withColumn("value", F.lit(header)), folders).text(path)
 

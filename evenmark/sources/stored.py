@@ -3,8 +3,11 @@
 A table is a folder with one subfolder per numbered load, which counts only once Spark has marked it
 complete. A stop therefore leaves the last complete state readable, and repeating a load changes nothing.
 A load writes only its own changes and readers merge the loads. Nothing is overwritten, and a table has one
-writer at a time. Folders numbered below the newest ``full`` one are no longer read: a long-running job removes
-those that it wrote itself, and the ones from earlier runs may be expired by hand.
+writer at a time.
+
+Every few loads are folded into one folder, and every few of those again, so a row is rewritten only a logarithmic
+number of times. A folder's name gives the last and the first load that it holds. Folders that a later one covers
+are no longer read: a long-running job removes those that it wrote itself, and the others may be expired by hand.
 """
 
 import re
@@ -12,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.operators.dedupe import latest_per
@@ -21,34 +24,51 @@ from evenmark.operators.reshape import stack
 from evenmark.operators.reviews import ENTRY_ORDER, SLOT
 from evenmark.workspace import exists, list_names, locate
 
-# After this many loads the next one is written as a full copy, so that readers never merge more.
-MAX_LOADS_TO_MERGE = 16
+# This many folders that have been folded equally often are folded into one.
+FOLDED_AT_ONCE = 8
+
+# A table has as many buckets as the session that began it had shuffle partitions, up to this number.
+MAX_BUCKETS = 1024
 
 # Completeness is read from Spark's _SUCCESS file, which some clusters turn off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_FOLDER = re.compile(r"(?P<scope>full|changes)_(?P<number>-?[0-9]+)_[0-9a-f]+")
+_FOLDER = re.compile(r"stored_loads=(?P<last>[0-9]+)_from_(?P<first>[0-9]+)_folds_(?P<folds>[0-9]+)_[0-9a-f]+")
 
 
-class _Load(NamedTuple):
-    number: int
+class _Folder(NamedTuple):
+    last: int
+    first: int
+    folds: int
     path: str
 
 
 class StoredTable:
-    """A table to which each load appends rows. Subclasses merge the loads by ``keys`` and ``order``."""
+    """A table to which each load appends rows. Subclasses merge the loads by ``keys`` and ``order``.
+
+    With ``bucket_by``, an integer key column, files are divided by its hash and sorted by it, so that reading a few
+    keys skips the rest of the history.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), order: Sequence[str] = ()):
-        self.spark, self.path, self.keys, self.order = spark, path, keys, order
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
+        bucket_by: str | None = None,
+    ):
+        self.spark, self.path, self.keys, self.order, self.bucket_by = spark, path, keys, order, bucket_by
         self._schema = None
         self._complete: set[str] = set()
-        self._own_loads: list[_Load] = []
+        self._written: set[str] = set()
+        self._covered: list[str] = []
 
     @property
     def last_load(self) -> int | None:
         """The number of the newest complete load, if there is one."""
-        loads = self._loads()
-        return loads[0].number if loads else None
+        folders = self._folders()
+        return folders[0].last if folders else None
 
     @property
     def next_load(self) -> int:
@@ -58,70 +78,97 @@ class StoredTable:
 
     def add(self, load: int, rows: DataFrame) -> None:
         """Store one load, unless it or a later one is stored already."""
-        loads = self._loads()
-        if loads and loads[0].number >= load:
+        folders = self._folders()
+        if folders and folders[0].last >= load:
             return
+        folds, others = 0, FOLDED_AT_ONCE - 1
+        while sum(folder.folds == folds for folder in folders) >= others:
+            folds += 1
         rows = rows.selectExpr("*", f"{load:d}L AS _load")
-        if len(loads) < MAX_LOADS_TO_MERGE:
-            self._write("changes", load, rows)
+        if folded := folders[: folds * others]:
+            self._write(load, folded[-1].first, folds, self._merge(self._scan(folded).unionByName(rows)))
+            self._retire(folded)
         else:
-            self._write("full", load, self._merge(self._scan().unionByName(rows)))
-            self._remove_own_loads(before=loads[-1].number)
+            self._write(load, load, 0, rows)
 
     def reset(self, rows: DataFrame) -> None:
         """Store ``rows`` as a new load that takes the place of all earlier ones."""
         load = self.next_load
-        self._write("full", load, rows.selectExpr("*", f"{load:d}L AS _load"))
+        self._write(load, 0, 0, rows.selectExpr("*", f"{load:d}L AS _load"))
 
     def read(self, *, touching: DataFrame | None = None, after: int | None = None) -> DataFrame:
         """The current rows.
 
         ``touching`` keeps those that agree with one of its rows in all of its columns, which must be key
-        columns. ``after`` keeps those stored by later loads than the given one.
+        columns and include ``bucket_by``. ``after`` keeps those stored by later loads than the given one.
         """
-        rows = self._scan()
+        rows = self._scan(self._folders(), touching)
         if after is not None:
             rows = rows.where(f"_load > {after:d}")
-        if touching is not None:
-            rows = keep_matching(rows, touching)
         return self._merge(rows).drop("_load")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _loads(self) -> list[_Load]:
-        """The complete loads, newest first, back to the last full one."""
-        folders = filter(None, map(_FOLDER.fullmatch, list_names(self.spark, self.path)))
-        loads = []
-        for folder in sorted(folders, key=lambda match: int(match["number"]), reverse=True):
-            path = f"{self.path}/{folder.string}"
-            if path in self._complete or exists(self.spark, f"{path}/_SUCCESS"):
-                self._complete.add(path)
-                loads.append(_Load(int(folder["number"]), path))
-                if folder["scope"] == "full":
-                    break
-        return loads
-
-    def _scan(self) -> DataFrame:
-        loads = self._loads()
-        if not loads:
+    def _folders(self) -> list[_Folder]:
+        """The complete folders that no later one covers, newest first."""
+        names = filter(None, map(_FOLDER.fullmatch, list_names(self.spark, self.path)))
+        found = (_Folder(*map(int, name.groups()), f"{self.path}/{name.string}") for name in names)
+        folders = []
+        for folder in sorted(found, reverse=True):
+            if folders and folder.last >= folders[-1].first:
+                continue
+            if folder.path in self._complete or exists(self.spark, f"{folder.path}/_SUCCESS"):
+                self._complete.add(folder.path)
+                folders.append(folder)
+        return folders
+
+    def _scan(self, folders: Sequence[_Folder], touching: DataFrame | None = None) -> DataFrame:
+        if not folders:
             raise FileNotFoundError(f"{self.path} has no complete load yet")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(load.path for load in loads))
-
-    def _write(self, scope: str, load: int, rows: DataFrame) -> None:
-        path = f"{self.path}/{scope}_{load}_{uuid.uuid4().hex[:12]}"
-        described = rows.withMetadata("_load", {"table": type(self).__name__, "keys": self.keys, "order": self.order})
-        described.write.options(**MARK_SUCCESS).parquet(path)
+        rows = reader.option("basePath", self.path).parquet(*(folder.path for folder in folders))
+        self._schema = rows.schema
+        if self.bucket_by:
+            rows = rows.where("_bucket >= 0" if touching is None else self._near(touching))
+        rows = rows.drop("stored_loads", "_bucket")
+        return rows if touching is None else keep_matching(rows, touching)
+
+    def _near(self, keys: DataFrame) -> Column:
+        """A filter that leaves out the buckets, and the row groups within the others, that hold none of the keys."""
+        key = F.col(self.bucket_by)
+        buckets, lowest, highest = keys.agg(F.collect_set(self._bucket()), F.min(key), F.max(key)).first()
+        return F.col("_bucket").isin(buckets) & (key.isNull() | key.between(lowest, highest))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("long")), F.lit(self._bucket_count())).cast("int")
+
+    def _bucket_count(self) -> int:
+        if folders := self._folders():
+            return (self._schema or self._scan(folders).schema)["_load"].metadata["buckets"]
+        return min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
+
+    def _write(self, last: int, first: int, folds: int, rows: DataFrame) -> None:
+        path = f"{self.path}/stored_loads={last}_from_{first}_folds_{folds}_{uuid.uuid4().hex[:12]}"
+        description = {"table": type(self).__name__, "keys": self.keys, "order": self.order}
+        if self.bucket_by:
+            description |= {"bucket_by": self.bucket_by, "buckets": self._bucket_count()}
+            # A blank row outside all buckets makes even an empty load write a file, which keeps the schema.
+            blank = rows.sparkSession.sql("SELECT -1 AS _bucket")
+            rows = stack([rows.withColumn("_bucket", self._bucket()), blank]).hint("rebalance", "_bucket")
+            rows = rows.sortWithinPartitions("_bucket", self.bucket_by)
+        rows = rows.withMetadata("_load", description)
+        rows.write.options(**MARK_SUCCESS).parquet(path, partitionBy="_bucket" if self.bucket_by else None)
         self._complete.add(path)
-        self._own_loads.append(_Load(load, path))
+        self._written.add(path)
         self._schema = rows.schema
 
-    def _remove_own_loads(self, before: int) -> None:
-        """Remove folders that this object wrote and that two full copies have superseded, so none is being read."""
-        while self._own_loads and self._own_loads[0].number < before:
-            file_system, folder = locate(self.spark, self._own_loads.pop(0).path)
+    def _retire(self, folded: Sequence[_Folder]) -> None:
+        """Remove what this object wrote and the fold before this one covered, so that none of it is being read."""
+        for path in self._covered:
+            file_system, folder = locate(self.spark, path)
             file_system.delete(folder, True)
+        self._covered = [folder.path for folder in folded if folder.path in self._written]
 
 
 class KeyedTable(StoredTable):
@@ -149,9 +196,10 @@ class GroupedTable(StoredTable):
         """Make ``rows`` the new content of ``groups``, which has one row for each group."""
         self.add(load, stack([rows, groups.selectExpr(*self.keys, "struct(*) AS _head")]))
 
-    def groups(self) -> DataFrame:
-        """For each group, the row of ``groups`` with which it was last replaced."""
-        heads = self._scan().where("_head IS NOT NULL").select(*self.keys, "_load", "_head")
+    def groups(self, touching: DataFrame | None = None) -> DataFrame:
+        """For each group, or each that is touched, the row of ``groups`` with which it was last replaced."""
+        rows = self._scan(self._folders(), touching)
+        heads = rows.where("_head IS NOT NULL").select(*self.keys, "_load", "_head")
         return latest_per(heads, self.keys, ["_load"]).select("_head.*")
 
     def read(self, *, touching: DataFrame | None = None, after: int | None = None) -> DataFrame:
@@ -164,7 +212,7 @@ class GroupedTable(StoredTable):
 
 def slot_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table of each feed slot's deciding entry. Retractions stay in it, so no late entry revives a slot."""
-    return KeyedTable(spark, path, SLOT, ENTRY_ORDER)
+    return KeyedTable(spark, path, SLOT, ENTRY_ORDER, bucket_by="cohort_id")
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -176,6 +224,8 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job has stored. Its files say how its loads are merged."""
-    described = StoredTable(spark, path)._scan().schema["_load"].metadata
+    plain = StoredTable(spark, path)
+    described = plain._scan(plain._folders()).schema["_load"].metadata
     kinds = {kind.__name__: kind for kind in (StoredTable, KeyedTable, SummedTable, GroupedTable)}
-    return kinds[described["table"]](spark, path, described["keys"], described["order"]).read()
+    table = kinds[described["table"]](spark, path, described["keys"], described["order"], described.get("bucket_by"))
+    return table.read()

@@ -28,7 +28,7 @@ class InterviewSummaries(LiveJob):
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
         self.unreadable = KeyedTable(spark, f"{self.folder}/unreadable_files", ["file_id"])
-        self.summaries = GroupedTable(spark, f"{self.folder}/summaries", COHORT)
+        self.summaries = GroupedTable(spark, f"{self.folder}/summaries", COHORT, bucket_by="cohort_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return csv_text.with_headers(stream.where("kind = 'interview'"))
@@ -37,7 +37,7 @@ class InterviewSummaries(LiveJob):
         self.unreadable.add(number, batch.where(f"NOT ({READABLE})").drop("header"))
         files = csv_text.current_files(batch).selectExpr("*", f"struct({', '.join(FILE_ORDER)}) AS version")
         if self.summaries.last_load is not None:
-            stored = self.summaries.groups().withColumnRenamed("version", "stored")
+            stored = self.summaries.groups(batch.select(*COHORT)).withColumnRenamed("version", "stored")
             files = files.join(stored, "cohort_id", "left").where("stored IS NULL OR version > stored")
 
         files = files.withColumn("scores_at", csv_text.positions_matching(INTERVIEW_SCORE_COLUMN))

@@ -71,7 +71,7 @@ class LowFitAlerts(LiveJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.ratings = StoredTable(spark, f"{self.folder}/low_ratings")
+        self.ratings = StoredTable(spark, f"{self.folder}/low_ratings", bucket_by="cohort_id")
         self.alerts = KeyedTable(spark, f"{self.folder}/alerts", CANDIDATE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ class ReviewTurnaround(LiveJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.entries = StoredTable(spark, f"{self.folder}/entries")
+        self.entries = StoredTable(spark, f"{self.folder}/entries", bucket_by="cohort_id")
         self.assignments = KeyedTable(spark, f"{self.folder}/assignments", ["assign_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ class ReviewerSittings(LiveJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.submits = StoredTable(spark, f"{self.folder}/submits")
+        self.submits = StoredTable(spark, f"{self.folder}/submits", bucket_by="reviewer_id")
         self.sittings = GroupedTable(spark, f"{self.folder}/sittings", ["reviewer_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -115,6 +115,26 @@ def test_rewriting_one_year_of_the_stack_leaves_the_others(spark, tmp_path):
     write_table(tmp_path, "cohorts", [{"cohort_id": 1, "cycle_year": 2021}, {"cohort_id": 2, "cycle_year": 2022}])
     assert stack({1: "10", 2: "20"}) == [(2021, 10), (2022, 20)]
     assert stack({2: "25"}) == [(2021, 10), (2022, 25)]
+    assert stack({3: "30", 4: "40"}) == [(2021, 10), (2022, 25), (None, 30), (None, 40)]
+
+    write_table(tmp_path, "cohorts", [{"cohort_id": cohort, "cycle_year": 2021 + cohort} for cohort in (2, 3, 4)])
+    assert stack({2: "25", 3: "30"}) == [(2021, 10), (2023, 25), (2024, 30), (None, 40)]
+    assert stack({4: "40"}) == [(2021, 10), (2023, 25), (2024, 30), (2025, 40)]
+
+
+def test_a_cohort_that_changes_its_track_year_or_phase_leaves_no_stale_sheet(spark, tmp_path):
+    cells = dict.fromkeys(["first_name", "last_name", "custom_questions_pharmacy_school"])
+    write_table(tmp_path, "app_exports_phased", [{"cohort_id": n, "cas_id": 1, **cells} for n in range(4)])
+
+    def sheets_after(*changes: dict) -> list[str]:
+        usual = {"cycle_year": 2025, "track": "01", "phase": 1}
+        write_table(tmp_path, "cohorts", [{"cohort_id": n, **usual, **change} for n, change in enumerate(changes)])
+        JOBS["application_sheet"](spark, str(tmp_path), str(tmp_path))
+        folders = (folder for folder in tmp_path.glob("application_sheet/*/*/*") if read_sheet(folder))
+        return sorted(" ".join(part.split("=")[1] for part in folder.parts[:-4:-1]) for folder in folders)
+
+    assert sheets_after({}, {}, {}, {}) == [f"{n} 01 2025" for n in range(4)]
+    assert sheets_after({}, {"track": "b"}, {"cycle_year": 2026}, {"phase": 2}) == ["0 01 2025", "1 b 2025", "2 01 2026"]
 
 
 def test_chart_jobs_publish_their_companion_tables(spark, awkward_dir, tmp_path):

@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from evenmark.__main__ import main
 from evenmark.plans.exports.loading import ExportMerge, export_ingest, export_merge
 from evenmark.plans.exports.sheet_run import export_sheet_run
@@ -114,3 +116,27 @@ def test_refresh_recomputes_only_touched_cohorts_and_removes_the_withdrawn(spark
     refreshed = rows_of(incremental_sheet_refresh(spark, data, out), "cas_id", "sheet_rank", "refreshed_month")
     assert refreshed == [(1, 1, date(2025, 2, 1)), (3, 1, date(2025, 1, 1))]
     assert rows_of(sheets.read(after=january), "cohort_id") == [(1,)]
+
+
+@pytest.mark.parametrize("job", [entry_merge, incremental_sheet_refresh])
+def test_entries_that_join_with_a_tied_or_earlier_time_are_not_lost(spark, tmp_path, job):
+    january, march = datetime(2025, 1, 9), datetime(2025, 3, 9)
+    first = [entry(1, score=10.0, received_at=march)]
+    tied = [entry(2, "retract", received_at=march), entry(3, cas_id=2, score=20.0, received_at=march)]
+    earlier = [entry(0, cas_id=3, score=30.0, received_at=january)]
+    for entries in ([], first, first + tied, first + tied + earlier):
+        data = write_table(tmp_path, "score_entries", entries)
+        resumed = job(spark, data, str(tmp_path / "out"))
+        assert_matches_sql(resumed, job.__name__, data)
+    assert rows_of(resumed, "cas_id") == [(2,), (3,)]
+    assert rows_of(resumed) == rows_of(job(spark, data))
+
+
+def test_files_that_join_with_a_tied_or_earlier_time_are_not_lost(spark, tmp_path):
+    first = export_file(1, "cas_id\n1\n")
+    tied = export_file(2, "cas_id\n2\n", received_at=first["received_at"])
+    for files in ([first], [first, tied, export_file(0, "cas_id\n3\n")]):
+        data = write_table(tmp_path, "export_files", files)
+        resumed = export_merge(spark, data, str(tmp_path / "out"))
+    assert rows_of(resumed, "cas_id", "withdrawn") == [(1, True), (2, False), (3, True)]
+    assert rows_of(resumed) == rows_of(export_merge(spark, data))

@@ -1,5 +1,6 @@
 """Stored tables, loads and the shared folder."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -9,14 +10,14 @@ from pyspark.errors import PySparkException
 
 from evenmark import workspace
 from evenmark.sources import stored
-from evenmark.sources.arrivals import even_loads, monthly_loads
+from evenmark.sources.arrivals import evenly, monthly, pending_loads
 from evenmark.sources.stored import GroupedTable, KeyedTable, StoredTable, SummedTable
 from tests.helpers import frame, rows_of
 
 
-@pytest.fixture(params=[16, 2], ids=["merged when read", "folded into full copies"])
+@pytest.fixture(params=[16, 2], ids=["merged when read", "folded in pairs"])
 def folding(request, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_LOADS_TO_MERGE", request.param)
+    monkeypatch.setattr(stored, "FOLDED_AT_ONCE", request.param)
 
 
 def table_of(spark, *rows):
@@ -59,13 +60,35 @@ def test_a_group_can_be_replaced_by_nothing(spark, tmp_path, folding):
 
 
 def test_a_long_run_removes_only_its_own_superseded_loads(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_LOADS_TO_MERGE", 2)
+    monkeypatch.setattr(stored, "FOLDED_AT_ONCE", 2)
     StoredTable(spark, str(tmp_path)).add(0, table_of(spark, (0, 0)))
     table = StoredTable(spark, str(tmp_path))
     for number in range(1, 5):
         table.add(number, table_of(spark, (number, 0)))
-    assert sorted(int(folder.name.split("_")[1]) for folder in tmp_path.iterdir()) == [0, 2, 3, 4]
-    assert rows_of(table.read(), "k") == [(0,), (1,), (2,), (3,), (4,)]
+    kept = sorted(folder.name.split("=")[1].split("_folds")[0] for folder in tmp_path.iterdir())
+    assert kept == ["0_from_0", "1_from_0", "2_from_2", "3_from_0", "4_from_4"]
+    table.add(5, table_of(spark, (5, 0)))
+    kept = sorted(folder.name.split("=")[1].split("_folds")[0] for folder in tmp_path.iterdir())
+    assert kept == ["0_from_0", "3_from_0", "4_from_4", "5_from_4"]
+    assert rows_of(table.read(), "k") == [(number,) for number in range(6)]
+
+
+def test_reading_one_key_skips_the_other_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], bucket_by="k")
+    table.add(0, table_of(spark))
+    assert rows_of(stored.read_stored(spark, str(tmp_path))) == []
+    table.add(1, table_of(spark, (None, 1), *((key, 1) for key in range(50))))
+
+    resized = spark.newSession()
+    resized.conf.set("spark.sql.shuffle.partitions", "7")
+    resized.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    reopened = KeyedTable(resized, str(tmp_path), ["k"], bucket_by="k")
+    reopened.add(2, table_of(resized, *((key, 2) for key in range(0, 50, 2))))
+    for key, value in [(None, 1), (11, 1), (12, 2)]:
+        found = reopened.read(touching=table_of(resized, (key, 0)).select("k"))
+        assert rows_of(found) == [(key, value)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*_bucket#\d+ = \d", plan) and "GreaterThanOrEqual(k,12)" in plan
 
 
 def test_publishing_again_supersedes_but_deletes_nothing(spark, tmp_path):
@@ -74,18 +97,26 @@ def test_publishing_again_supersedes_but_deletes_nothing(spark, tmp_path):
     assert (rows_of(first), rows_of(stored.read_stored(spark, str(tmp_path)))) == ([(1, 1)], [(2, 2)])
 
 
-def test_loads_cover_every_row_once_and_resume(either):
+def test_loads_cover_every_row_once_and_resume(either, tmp_path):
     times = [datetime(2025, 1, 31, 23, 59, 59, 999999), datetime(2025, 2, 1), *[datetime(2025, 3, 9, 2, 30)] * 2]
-    rows = frame(either, list(enumerate(times)), "id int, received_at timestamp_ntz")
 
-    def ids(loads):
-        return [[row_id for (row_id,) in rows_of(load.rows, "id")] for load in loads]
+    def ids(arrivals, ledger, cut, finished):
+        rows = frame(either, enumerate(arrivals), "id int, received_at timestamp_ntz")
+        loads = pending_loads(rows, "id", f"{tmp_path}/{ledger}", cut, finished)
+        return {load.number: [row_id for (row_id,) in rows_of(load.rows, "id")] for load in loads}
 
-    months = list(monthly_loads(rows, None))
-    assert ids(months) == [[0], [1], [2, 3]]
-    assert ids(monthly_loads(rows, months[0].number)) == [[1], [2, 3]]
-    assert ids(even_loads(rows, None, 2)) == [[0, 1], [2, 3]]
-    assert ids(even_loads(rows, months[-1].number, 2)) == []
+    assert ids(times, "even", evenly(2), None) == {0: [0, 1], 1: [2, 3]}
+    assert ids(times, "months", monthly, None) == {0: [0], 1: [1], 2: [2, 3]}
+    assert ids(times, "months", evenly(2), 2) == {}
+    assert ids([*times, times[3], times[1]], "months", monthly, 0) == {1: [1], 2: [2, 3], 3: [5], 4: [4]}
+
+
+def test_only_tables_made_here_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, made = spark.read.parquet(f"{tmp_path}/given"), workspace.tabled(spark.range(3))
+    files = [rows.inputFiles()[0] for rows in (given, made)]
+    workspace.release(given, made)
+    assert [workspace.exists(spark, file) for file in files] == [True, False]
 
 
 def test_intermediate_results_go_to_the_named_folder(spark):

@@ -7,7 +7,7 @@ import pytest
 from evenmark.jobs import JOBS
 from evenmark.sources.stored import read_stored
 from evenmark.streaming.exports import InterviewSummaries
-from evenmark.streaming.standings import LowFitAlerts, ReviewerAdjustments
+from evenmark.streaming.standings import CandidateStanding, LowFitAlerts, ReviewerAdjustments
 from evenmark.streaming.workload import DailyProgress, ReviewTurnaround, ReviewerSittings
 from tests.helpers import SEASON_START, assert_matches_sql, entry, export_file, rows_of, stopped_before, write_table
 
@@ -46,6 +46,12 @@ def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, awkward
     assert_matches_sql(DailyProgress(spark, str(tmp_path)).replay(awkward_dir), "stream_daily_progress", awkward_dir)
 
 
+def test_a_long_replay_that_folds_its_tables_equals_the_batch_result(spark, awkward_dir, tmp_path):
+    standings = CandidateStanding(spark, str(tmp_path)).replay(awkward_dir, batches=40)
+    assert_matches_sql(standings, "stream_candidate_standing", awkward_dir)
+    assert len(list(tmp_path.glob("*/slots/*_folds_1_*"))) == 5
+
+
 def test_a_second_replay_adds_what_the_table_has_gained(spark, tmp_path):
     for entries, submitted in [([entry(5)], 1), ([entry(5), entry(2)], 2), ([entry(5), entry(2)], 2)]:
         data = write_table(tmp_path, "score_entries", entries)
