@@ -1,7 +1,7 @@
 """Building and rewriting the labels shown in reports."""
 
 from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,19 +9,16 @@ from pyspark.sql import functions as F
 from evenmark.functions import ColumnOrName
 
 
-class Rule(NamedTuple):
-    """Replace every match of a regular expression by literal text."""
+def abbreviate(label: ColumnOrName, rules: ColumnOrName) -> Column:
+    """Apply an array of rules once each, in order, so that a later rule sees what earlier ones wrote.
 
-    pattern: str
-    replacement: str
+    A rule replaces every match of its ``find_regex`` by its ``replacement``, which is literal text.
+    """
 
+    def rewrite(text: Column, rule: Column) -> Column:
+        return F.regexp_replace(text, rule["find_regex"], F.regexp_replace(rule["replacement"], r"[\\$]", r"\\$0"))
 
-def abbreviate(label: ColumnOrName, rules: Sequence[Rule]) -> Column:
-    """Apply each rule once, in order, so that a later rule sees what earlier ones wrote."""
-    result = F.col(label) if isinstance(label, str) else label
-    for pattern, replacement in rules:
-        result = F.regexp_replace(result, pattern, replacement.replace("\\", "\\\\").replace("$", "\\$"))
-    return result
+    return F.coalesce(F.aggregate(rules, label, rewrite), label)
 
 
 def unite(
@@ -37,15 +34,6 @@ def unite(
     raise ValueError(f"unknown treatment of missing parts: {missing!r}")
 
 
-def split_key(key: ColumnOrName, names: Sequence[str | None], separator: str = "_") -> list[Column]:
-    """Split a key at a pattern into named columns.
-
-    A name of ``None`` skips its piece. Absent pieces are null and surplus pieces are dropped.
-    """
-    pieces = F.split(key, separator)
-    return [F.get(pieces, index).alias(name) for index, name in enumerate(names) if name]
-
-
 def level_position(value: ColumnOrName, levels: Sequence[str]) -> Column:
     """Where a category stands in a display order, from 1; null if the order does not list it."""
     value = F.col(value) if isinstance(value, str) else value

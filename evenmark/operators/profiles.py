@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenmark.functions import cells
-from evenmark.functions.labels import Rule, abbreviate
 from evenmark.operators import columns
 from evenmark.operators.joins import exclude, star_join
 from evenmark.policy import CANDIDATE, INTEREST_WEIGHTS, PHASE_TWO_MARK
 
 INTERESTS = tuple(f"interest_{choice}" for choice in range(1, len(INTEREST_WEIGHTS) + 1))
 
+# Abbreviated columns, each with the column that it shortens and the rule set for that.
+SHORT_SCHOOL = {"school_abbrev": ("school", "school")}
+SHORT_INTERESTS = {f"{name}_abbrev": (name, "interest") for name in INTERESTS}
+
 
 def names() -> list[Column]:
     """The cleaned first and last name."""
@@ -56,9 +59,9 @@ def weighted_interests(profiles: DataFrame, keep: Sequence[str] = CANDIDATE) ->
     return profiles.selectExpr(*keep, f"inline(array({choices}))").where("interest != ''")
 
 
-def interest_digest(rules: Sequence[Rule]) -> Column:
-    """A profile's stated interests, abbreviated, on one line in order of preference; null if it has none."""
-    stated = [abbreviate(F.expr(f"IF({name} != '', {name}, NULL)"), rules) for name in INTERESTS]
+def interest_digest() -> Column:
+    """A profile's stated ``SHORT_INTERESTS`` on one line, in order of preference; null if it has none."""
+    stated = [F.expr(f"IF({name} != '', {short}, NULL)") for short, (name, _) in SHORT_INTERESTS.items()]
     any_stated = F.expr(" OR ".join(f"{name} != ''" for name in INTERESTS))
     return F.when(any_stated, F.concat_ws(", ", *stated))
 

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenmark.operators.abbreviations import with_abbreviations
 from evenmark.operators.joins import lookup, with_summary
-from evenmark.operators.profiles import INTERESTS, clean_profiles, interest_digest, mark_invited, weighted_interests
+from evenmark.operators.profiles import (
+    INTERESTS,
+    SHORT_INTERESTS,
+    clean_profiles,
+    interest_digest,
+    mark_invited,
+    weighted_interests,
+)
 from evenmark.operators.reshape import stack, stack_labelled
 from evenmark.policy import CANDIDATE, COHORT, INTEREST_WEIGHTS
-from evenmark.sources.tables import WIDE_EXPORTS, read_cohorts, read_rules, read_table
+from evenmark.sources.tables import WIDE_EXPORTS, read_cohorts, read_table
 from evenmark.workspace import checkpointed
 
 
@@ -24,9 +32,9 @@ def ranked_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preference_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invited candidate's interests as one short line, such as ``Card, Onc``."""
-    (rules,) = read_rules(spark, data_dir, "interest")
-    digests = _interests(spark, data_dir, "panel").select(*CANDIDATE, interest_digest(rules).alias("interests"))
-    return digests.where("interests IS NOT NULL")
+    rules = read_table(spark, data_dir, "label_rules")
+    people = with_abbreviations(_profiles(spark, data_dir, "panel"), rules, SHORT_INTERESTS)
+    return people.select(*CANDIDATE, interest_digest().alias("interests")).where("interests IS NOT NULL").distinct()
 
 
 def interest_demand(spark: SparkSession, data_dir: str) -> DataFrame:

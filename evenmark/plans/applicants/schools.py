@@ -4,30 +4,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions import cells
-from evenmark.functions.labels import abbreviate
 from evenmark.functions.rowwise import array_count
 from evenmark.layouts import LETTERS
+from evenmark.operators.abbreviations import with_abbreviations
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.dedupe import one_row_per
 from evenmark.operators.joins import star_join
 from evenmark.operators.matching import nearest_names
-from evenmark.operators.profiles import mark_invited, school_and_gpa
+from evenmark.operators.profiles import SHORT_SCHOOL, mark_invited, school_and_gpa
 from evenmark.operators.reshape import slot_values
 from evenmark.operators.reviews import tidy_reviews
 from evenmark.operators.summaries import frequency
 from evenmark.plans.applicants.origins import CONTACT_COLUMNS, read_contacts
 from evenmark.policy import CANDIDATE, LETTER_RATINGS
-from evenmark.sources.tables import read_rules, read_table
+from evenmark.sources.tables import read_table
 
 MAX_TYPOS = 3
 
 
 def school_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person's school in the standard abbreviation and in the extra-short one for dashboards."""
-    standard, short = read_rules(spark, data_dir, "school", "school_short")
-    return read_contacts(spark, data_dir, "school").withColumns(
-        {"school_abbrev": abbreviate("school", standard), "school_short": abbreviate("school", short)}
-    )
+    styles = {**SHORT_SCHOOL, "school_short": ("school", "school_short")}
+    rules = read_table(spark, data_dir, "label_rules")
+    return with_abbreviations(read_contacts(spark, data_dir, "school"), rules, styles)
 
 
 def school_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

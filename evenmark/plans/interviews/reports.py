@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenmark.functions.labels import abbreviate, level_position, unite
+from evenmark.functions.labels import level_position, unite
 from evenmark.functions.rowwise import bullet
 from evenmark.operators import columns, profiles
+from evenmark.operators.abbreviations import with_abbreviations
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.dedupe import one_row_per
 from evenmark.operators.joins import with_summary
@@ -19,7 +20,7 @@ from evenmark.operators.reviews import tidy_panel_reviews
 from evenmark.operators.summaries import benchmark, by_candidate, panel_totals
 from evenmark.policy import CANDIDATE, COHORT, CORE_PANELS, PANELS, TOP_SCORES
 from evenmark.sources.sheets import write_sheet
-from evenmark.sources.tables import read_rules, read_table
+from evenmark.sources.tables import read_table
 from evenmark.workspace import checkpointed, output_dir
 
 MEASURES = ("total", "fit", *PANELS)
@@ -46,7 +47,7 @@ def panel_report_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     ``name_position`` counts from the bottom of the axis, so the best candidate has the highest.
     """
     export = read_table(spark, data_dir, "panel_exports")
-    people = profiles.clean_profiles(export).select(*CANDIDATE, _full_name())
+    people = profiles.clean_profiles(export).select(*CANDIDATE, full_name())
     report = _ranked(adjusted_panel_totals(people, export), export)
     report = checkpointed(report.selectExpr(*CANDIDATE, "full_name", "sheet_rank", *MEASURES))
     medians = F.array(*map(F.median, MEASURES)).alias("medians")
@@ -103,16 +104,12 @@ def _ranked(totals: DataFrame, export: DataFrame) -> DataFrame:
     return add_rank(totals, best_first("total", "fit"), sized_by=export)
 
 
-def _full_name() -> Column:
+def full_name() -> Column:
+    """A candidate's name as the reports print it."""
     return unite(["last_name", "first_name"], ", ", missing="NA").alias("full_name")
 
 
 def _described(spark: SparkSession, data_dir: str, export: DataFrame, school_style: str) -> DataFrame:
-    school_rules, interest_rules = read_rules(spark, data_dir, school_style, "interest")
-    return profiles.clean_profiles(export).select(
-        *CANDIDATE,
-        _full_name(),
-        abbreviate("school", school_rules).alias("school_abbrev"),
-        "gpa",
-        profiles.interest_digest(interest_rules).alias("interests"),
-    )
+    wanted = {"school_abbrev": ("school", school_style), **profiles.SHORT_INTERESTS}
+    people = with_abbreviations(profiles.clean_profiles(export), read_table(spark, data_dir, "label_rules"), wanted)
+    return people.select(*CANDIDATE, full_name(), "school_abbrev", "gpa", profiles.interest_digest().alias("interests"))

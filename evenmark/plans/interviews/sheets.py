@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from evenmark.functions import cells
-from evenmark.functions.labels import abbreviate
 from evenmark.functions.rowwise import array_count, row_median, row_sum
 from evenmark.layouts import APPLICATION, ON_SITE
 from evenmark.operators import columns, profiles, summaries
+from evenmark.operators.abbreviations import with_abbreviations
 from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import add_rank, best_first
 from evenmark.operators.reshape import slot_values
@@ -23,7 +23,7 @@ from evenmark.policy import (
     STATION_WEIGHT_SINCE,
 )
 from evenmark.sources.sheets import write_sheet
-from evenmark.sources.tables import read_cohorts, read_rules, read_table
+from evenmark.sources.tables import read_cohorts, read_table
 from evenmark.workspace import output_dir
 
 INTERVIEW_SUMMARY = ("interview_median", "interview_total", "num_interview_scores", "fit_median", "num_low_fit")
@@ -41,7 +41,6 @@ def panel_interview_sheet(spark: SparkSession, data_dir: str, out_dir: str | Non
     Writes the sheets, with the cleaned profile added, to ``panel_interview_sheet``.
     """
     export = read_table(spark, data_dir, "panel_exports")
-    (school_rules,) = read_rules(spark, data_dir, "school")
     slots = ON_SITE.slots(export.columns)
     parsed = profiles.clean_profiles(
         use_all_cores(export),
@@ -50,9 +49,8 @@ def panel_interview_sheet(spark: SparkSession, data_dir: str, out_dir: str | Non
         *summaries.raw_panel_medians(slots),
         summaries.raw_median(APPLICATION.slots(export.columns)).alias("application_median"),
     )
-    sheet = parsed.select(
+    sheet = with_abbreviations(parsed, read_table(spark, data_dir, "label_rules"), profiles.SHORT_SCHOOL).select(
         "*",
-        abbreviate("school", school_rules).alias("school_abbrev"),
         *summaries.interview_summary("scores"),
         *summaries.fit_summary("fits", rated=array_count("fits") > 0),
     ).drop("scores", "fits")

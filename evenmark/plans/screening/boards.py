@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions.aggregates import in_order, quartiles
-from evenmark.functions.labels import abbreviate, unite
+from evenmark.functions.labels import unite
 from evenmark.functions.rowwise import bullet
 from evenmark.layouts import APPLICATION, VIDEO
 from evenmark.operators import profiles
+from evenmark.operators.abbreviations import with_abbreviations
 from evenmark.operators.adjustment import reviewer_adjustments
 from evenmark.operators.joins import lookup, with_summary
 from evenmark.operators.ranking import top_with_ties
@@ -19,7 +20,7 @@ from evenmark.policy import APPLICANT_TOTAL_LIMIT, CANDIDATE, COHORT, INTERVIEW_
 from evenmark.session import run_together
 from evenmark.sources.sheets import write_sheet
 from evenmark.sources.stored import publish
-from evenmark.sources.tables import read_rules, read_table
+from evenmark.sources.tables import read_table
 from evenmark.workspace import checkpointed, output_dir
 
 BOARD = (
@@ -36,11 +37,11 @@ def applicant_summary_board(spark: SparkSession, data_dir: str, out_dir: str | N
     the table, with names, school, GPA, interests and fits added, to ``applicant_summary_board``.
     """
     export, candidates = _after_exclusions(spark, data_dir)
-    (school_rules,) = read_rules(spark, data_dir, "school")
-    people = profiles.clean_profiles(candidates).select(
+    rules = read_table(spark, data_dir, "label_rules")
+    people = with_abbreviations(profiles.clean_profiles(candidates), rules, profiles.SHORT_SCHOOL).select(
         *CANDIDATE,
         unite(["last_name", "first_name"], ", ", missing="null").alias("app_name"),
-        abbreviate("school", school_rules).alias("school_abbrev"),
+        "school_abbrev",
         "gpa",
         *profiles.INTERESTS,
     )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from evenmark.functions import cells
 from evenmark.functions.aggregates import quartiles
-from evenmark.functions.labels import abbreviate, unite
+from evenmark.functions.labels import unite
 from evenmark.layouts import APPLICATION, PHASE_TWO, VIDEO, VOTE_FIELDS
 from evenmark.operators import columns, profiles, summaries
+from evenmark.operators.abbreviations import with_abbreviations
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.dedupe import one_row_per, require_copies
 from evenmark.operators.joins import lookup, star_join
@@ -19,7 +20,7 @@ from evenmark.operators.reviews import tidy_reviews
 from evenmark.policy import CANDIDATE
 from evenmark.session import run_together
 from evenmark.sources.sheets import lay_out, write_per_cohort, write_sheet
-from evenmark.sources.tables import read_cohorts, read_rules, read_table
+from evenmark.sources.tables import read_cohorts, read_table
 from evenmark.workspace import output_dir
 
 SCORE_SHEET = (
@@ -108,14 +109,11 @@ def application_video_sheet(spark: SparkSession, data_dir: str, out_dir: str | N
     anything if the export has two different rows for one candidate.
     """
     export = read_table(spark, data_dir, "app_exports_video")
-    (school_rules,) = read_rules(spark, data_dir, "school")
+    rules = read_table(spark, data_dir, "label_rules")
     require_copies(export, CANDIDATE)
-    people = profiles.clean_profiles(export).withColumns(
-        {
-            "app_name": unite(["last_name", "first_name"], ", ", missing="null"),
-            "school_abbrev": abbreviate("school", school_rules),
-        }
-    )
+    people = profiles.clean_profiles(export)
+    people = people.withColumn("app_name", unite(["last_name", "first_name"], ", ", missing="null"))
+    people = with_abbreviations(people, rules, profiles.SHORT_SCHOOL)
     details = [*summaries.remark_digest(";"), *_quartiles_and_slots(export), review_list()]
     totals = total_application_and_video(people, tidy_reviews(export, [APPLICATION, VIDEO]), *details)
     sheet = lay_out(columns.move_first(rank_by_total(totals, export), VIDEO_SHEET))

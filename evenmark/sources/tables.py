@@ -1,9 +1,7 @@
 """The input tables, which lie side by side in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from evenmark.functions.labels import Rule
 from evenmark.operators.reviews import current_reviews, in_stage
 from evenmark.policy import CORE_PANELS
 from evenmark.sources import csv_files
@@ -38,9 +36,6 @@ SCHEMAS = {
     + ", ".join(f"{panel}_{n} double, {panel}_fit_{n} double" for panel in CORE_PANELS for n in (1, 2)),
 }
 
-# Rules become nested expressions of the query plan, so their number has to stay modest.
-MAX_RULES = 500
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, or else ``<name>.csv``; each may be a file or a folder of files.
@@ -70,15 +65,3 @@ def read_cohorts(spark: SparkSession, data_dir: str, *columns: str, phase: int |
     if phase is not None:
         cohorts = cohorts.where(f"phase = {phase:d}")
     return cohorts.select("cohort_id", *columns)
-
-
-def read_rules(spark: SparkSession, data_dir: str, *rule_sets: str) -> list[list[Rule]]:
-    """The rewrite rules of each named set, in the order in which they apply."""
-    wanted = read_table(spark, data_dir, "label_rules").where(F.col("rule_set").isin(*rule_sets))
-    rows = wanted.orderBy("step_no").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule sets {rule_sets} have more than {MAX_RULES} rules")
-    return [
-        [Rule(row.find_regex, row.replacement) for row in rows if row.rule_set == rule_set]
-        for rule_set in rule_sets
-    ]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenmark.functions import aggregates, cells, labels, literal, quoted, rowwise
-from evenmark.functions.labels import Rule
+from evenmark.operators.abbreviations import with_abbreviations
 from tests.helpers import frame
 
 
@@ -48,11 +48,23 @@ def test_votes_flags_interests_and_letters(spark):
     assert_reads(spark, cells.letter_grade("v"), {" Highly Recommend": 1, "Do Not Recommend": 4, "fine": None})
 
 
-def test_rules_apply_in_order_and_replace_literally(spark):
-    rules = [Rule("HEALTH SCIENCES? CENTER", "HSC"), Rule(" - ELM AND HSC", ""), Rule("AND", "$1\\&")]
+def abbreviated(spark, texts, rules):
+    steps = [("own", step, *rule) for step, rule in enumerate(rules)][::-1] + [("other", 0, ".", "x")]
+    table = frame(spark, steps, "rule_set string, step_no int, find_regex string, replacement string")
+    rows = frame(spark, zip(texts), "v string")
+    return dict(rows_of(with_abbreviations(rows, table, {"short": ("v", "own")})))
+
+
+def test_rules_apply_in_order_and_replace_literally(either):
+    rules = [("HEALTH SCIENCES? CENTER", "HSC"), (" - ELM AND HSC", ""), ("AND", "$1\\&")]
     expected = {"OAK - ELM AND HEALTH SCIENCES CENTER": "OAK", "A AND B AND C": "A $1\\& B $1\\& C", None: None}
-    assert_reads(spark, labels.abbreviate("v", rules), expected)
-    assert_reads(spark, labels.abbreviate("v", []), {"OAK": "OAK"})
+    assert abbreviated(either, expected, rules) == expected
+    assert abbreviated(either, ["OAK"], []) == {"OAK": "OAK"}
+
+
+def test_thousands_of_rules_apply_in_order(spark):
+    counting_up = [(f"^{n}$", str(n + 1)) for n in range(3000)]
+    assert abbreviated(spark, ["0", "2999", "x"], counting_up) == {"0": "3000", "2999": "3000", "x": "x"}
 
 
 def test_unite_has_three_treatments_of_missing_parts(spark):
@@ -63,12 +75,6 @@ def test_unite_has_three_treatments_of_missing_parts(spark):
         labels.unite(["a"], ",", "blank")
 
 
-def test_split_key_pads_and_drops_pieces(spark):
-    keys = frame(spark, [("mmi_score_0_x",), ("mmi",)], "key string")
-    parts = keys.select(labels.split_key("key", ["panel", None, "slot"]))
-    assert [row.asDict() for row in parts.collect()] == [{"panel": "mmi", "slot": "0"}, {"panel": "mmi", "slot": None}]
-
-
 def test_quoting_survives_odd_names_and_text(spark):
     name, text = "a.`b-c", "it's \\n"
     assert spark.range(1).toDF(name).selectExpr(quoted(name), literal(text)).first() == (0, text)

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from evenmark.functions.labels import Rule
 from evenmark.layouts import ON_SITE
 from evenmark.operators import profiles, summaries
 from evenmark.operators.adjustment import adjust_scores, apply_adjustments, rank_by_severity, reviewer_adjustments
@@ -81,8 +80,8 @@ def test_interests_keep_their_weights_across_gaps(spark):
     export = frame(spark, rows, f"cas_id long, {choices}")
     people = export.select("cas_id", *profiles.interests())
     assert rows_of(profiles.weighted_interests(people, ["cas_id"])) == [(1, 1, "Oncology"), (1, 3, "Cardiology")]
-    digest = profiles.interest_digest([Rule("Cardiology", "Card"), Rule("Oncology", "Onc")])
-    assert rows_of(people.select(digest)) == [("Card, Onc",), (None,)]
+    shortened = people.selectExpr("*", *(f"left({name}, 4) AS {name}_abbrev" for name in profiles.INTERESTS))
+    assert rows_of(shortened.select(profiles.interest_digest())) == [("Card, Onco",), (None,)]
 
 
 def test_exclusions_are_exact_and_per_cohort(spark):
