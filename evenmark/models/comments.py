@@ -1,14 +1,14 @@
 """Models of what reviewers and referees write."""
 
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenmark.functions import ColumnOrName, cells
 from evenmark.functions.aggregates import in_order
 from evenmark.functions.labels import unite
 from evenmark.layouts import APPLICATION, COMMENT_FIELDS, LETTERS, find_slots
-from evenmark.models.training import predict_chances, report_chances
+from evenmark.models.training import MAX_ITERATIONS, predict_chances, report_chances
 from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import top_rows
 from evenmark.operators.reshape import slot_values, stack
@@ -20,12 +20,11 @@ from evenmark.workspace import checkpointed, output_dir, tabled
 
 WORD_BUCKETS = 2**15
 
-# A word counts if it is in at least this many sentences. In more than this share, it is a stock phrase.
+# A word, or a pair of neighbouring words, recurs if it is in at least this many sentences.
 MIN_SENTENCES = 3
-MAX_SENTENCE_SHARE = 0.12
 
-# Two words belong together if they are neighbours this many times more often than by chance.
-MIN_LIFT = 2.5
+# Two words belong together from this normalised mutual information on: 0 is chance, and 1 is always side by side.
+MIN_AFFINITY = 0.2
 WORDS_PER_THEME = 3
 
 
@@ -35,12 +34,19 @@ def words(text: ColumnOrName) -> Column:
 
 
 def comment_vote_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, first_new_year: int = 2023
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_new_year: int = 2023,
+    max_iterations: int = MAX_ITERATIONS,
+    word_buckets: int = WORD_BUCKETS,
 ) -> DataFrame:
     """Learn from the wording of past comments whether a reviewer favours an interview.
 
     A later review whose probability is far from its ``voted_yes`` may be a slip of the hand. Saves the model
-    below ``comment_vote_model`` and publishes ``comment_vote_quality`` for the later years.
+    below ``comment_vote_model`` and publishes ``comment_vote_quality`` for the later years, which also says whether
+    the fit converged within ``max_iterations``. Words are hashed into ``word_buckets`` weights.
     """
     reviews = tidy_reviews(read_table(spark, data_dir, "app_exports_votes"), fields=["vote_yes", *COMMENT_FIELDS])
     comments = reviews.select(
@@ -54,27 +60,29 @@ def comment_vote_model(
     past, new = examples.where(f"cycle_year < {first_new_year:d}"), examples.where(f"cycle_year >= {first_new_year:d}")
 
     folder = output_dir(spark, out_dir)
-    counts = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
-    scored = predict_chances(counts, "voted_yes", past, new, f"{folder}/comment_vote_model")
+    counts = HashingTF(inputCol="words", outputCol="features", numFeatures=word_buckets, binary=True)
+    scored, fit = predict_chances(counts, "voted_yes", past, new, f"{folder}/comment_vote_model", max_iterations)
     scored = scored.select(*CANDIDATE, "slot", "voted_yes", "probability")
-    return report_chances(scored, "voted_yes", f"{folder}/comment_vote_quality")
+    return report_chances(scored, "voted_yes", fit, f"{folder}/comment_vote_quality")
 
 
 def comment_themes(spark: SparkSession, data_dir: str, *, per_candidate: int = 3) -> DataFrame:
     """Find the themes that recur in reviewers' and referees' comments, and each candidate's main ones.
 
     A theme is a group of words that keep turning up next to each other, such as "research poster". A
-    candidate's themes are ranked by ``weight``: the sentences that mention the theme, times how rare it is.
-    A word without companions is a theme too, but weighs half as much, since it says less.
+    candidate's themes are ranked by ``weight``, which grows with the sentences that mention the theme and with how
+    rare it is. No word is too frequent to count, but stock phrases weigh little. A single word says less, so it is
+    listed only for a candidate who has no other theme.
     """
     sentences = tabled(_sentences(read_table(spark, data_dir, "app_exports_votes")))
     vocabulary = tabled(_themes_of_words(sentences, sentences.count()))
     used = sentences.selectExpr(*CANDIDATE, "sentence_no", "explode(words) AS word")
-    mentions = lookup(used, vocabulary, ["word"], "inner").groupBy(*CANDIDATE, "theme", "rarity").agg(
+    mentions = lookup(used, vocabulary, ["word"], "inner").groupBy(*CANDIDATE, "theme", "rarity", "lone").agg(
         F.expr("count(DISTINCT sentence_no) AS mentions")
     )
-    weighted = mentions.selectExpr("*", "mentions * rarity AS weight")
-    main = top_rows(weighted, CANDIDATE, [F.desc("weight"), "theme"], per_candidate, "theme_rank")
+    weighted = mentions.selectExpr("*", "(1 + ln(mentions)) * rarity * rarity AS weight")
+    main = top_rows(weighted, CANDIDATE, ["lone", F.desc("weight"), "theme"], per_candidate, "theme_rank")
+    main = main.withColumn("only_lone", F.min("lone").over(Window.partitionBy(*CANDIDATE))).where("lone = only_lone")
     return main.selectExpr(*CANDIDATE, "theme_rank", "theme", "mentions", "weight")
 
 
@@ -100,11 +108,14 @@ def _themes_of_words(sentences: DataFrame, total: int) -> DataFrame:
     recurring = (
         neighbours.groupBy("word")
         .agg(F.expr("sum(together) AS uses"), F.expr("sum(positions) / sum(together) AS position"))
-        .where(f"uses BETWEEN {MIN_SENTENCES} AND {total * MAX_SENTENCE_SHARE}")
+        .where(f"uses >= {MIN_SENTENCES}")
     )
-    pairs = lookup(neighbours, recurring, ["word"], "inner")
+    either_order = (F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other"))
+    pairs = neighbours.where("other IS NOT NULL").groupBy(*either_order).agg(F.expr("sum(together) AS together"))
+    pairs = lookup(pairs.where(f"together >= {MIN_SENTENCES}"), recurring, ["word"], "inner")
     pairs = lookup(pairs, recurring.selectExpr("word AS other", "uses AS other_uses"), ["other"], "inner")
-    companions = pairs.where(f"together >= greatest({MIN_SENTENCES}, {MIN_LIFT}D * uses * other_uses / {total})")
+    affinity = f"ln(together / uses / other_uses * {total + 1}) / ln({total + 1} / together)"
+    companions = pairs.where(f"{affinity} >= {MIN_AFFINITY}")
     offers = stack(
         [
             companions.selectExpr("stack(2, word, other, other_uses, other, word, uses) AS (word, hub, hub_uses)"),
@@ -116,9 +127,13 @@ def _themes_of_words(sentences: DataFrame, total: int) -> DataFrame:
         F.expr("max(uses) AS uses"),
         F.expr("max(position) AS position"),
     )
-    members = checkpointed(members)
+    # In a longer phrase, a word's hub may itself gather around another.
+    members = tabled(members)
+    onward = lookup(members, members.selectExpr("word AS hub", "hub AS main_hub"), ["hub"])
+    members = checkpointed(onward.selectExpr("word", "main_hub AS hub", "uses", "position"))
     themes = top_rows(members, ["hub"], [F.desc("uses"), "word"], WORDS_PER_THEME).groupBy("hub").agg(
         F.array_join(in_order(F.col("word"), ["position"]), " ").alias("theme"),
-        F.expr(f"least(count(*), 2) * ln({total} / max(uses)) AS rarity"),
+        F.expr(f"ln({total + 1} / max(uses)) AS rarity"),
+        F.expr("count(*) = 1 AS lone"),
     )
-    return lookup(members, themes, ["hub"]).select("word", "theme", "rarity")
+    return lookup(members, themes, ["hub"]).select("word", "theme", "rarity", "lone")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from evenmark.functions import cells
 from evenmark.functions.rowwise import array_mean
 from evenmark.layouts import LETTERS, ON_SITE, VOTE_FIELDS
-from evenmark.models.training import fit_and_reload, predict_chances, report_chances, report_errors
+from evenmark.models.training import MAX_ITERATIONS, fit_and_reload, predict_chances, report_chances, report_errors
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.dedupe import one_row_per
 from evenmark.operators.joins import lookup, star_join
@@ -58,11 +58,17 @@ FORECAST_PANELS = ("leadership", "preceptor")
 
 
 def interview_invite_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, first_new_year: int = 2023
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_new_year: int = 2023,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn from earlier years who gets invited, and give each later candidate their chance of it.
 
-    Saves the model below ``invite_model`` and publishes ``invite_model_quality`` for the later years.
+    Saves the model below ``invite_model`` and publishes ``invite_model_quality`` for the later years, which
+    also says whether the fit converged within ``max_iterations``.
     """
     export = read_table(spark, data_dir, "app_exports_votes")
     ratings = slot_values(LETTERS.slots(export.columns), "rating", cells.letter_grade)
@@ -73,9 +79,9 @@ def interview_invite_model(
 
     folder = output_dir(spark, out_dir)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    scored = predict_chances(assembler, "invited", past, new, f"{folder}/invite_model")
+    scored, fit = predict_chances(assembler, "invited", past, new, f"{folder}/invite_model", max_iterations)
     scored = scored.select(*CANDIDATE, "invited", "probability")
-    return report_chances(scored, "invited", f"{folder}/invite_model_quality")
+    return report_chances(scored, "invited", fit, f"{folder}/invite_model_quality")
 
 
 def interview_score_forecast(

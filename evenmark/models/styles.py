@@ -1,6 +1,6 @@
 """Clustering reviewers by how they use the scale."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +14,12 @@ STYLES = 4
 MIN_REVIEWS = 5
 TRAITS = ("leniency", "spread")
 
-# k-means is started afresh while more than this share of the variance is left within the styles.
-UNEXPLAINED_SHARE = 0.39
-MAX_STARTS = 8
 
-
-def reviewer_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_styles(spark: SparkSession, data_dir: str, *, starts: int = 4, max_iterations: int = 300) -> DataFrame:
     """Sort reviewers with enough reviews into four styles by leniency and spread, to target their training.
 
-    Styles are numbered from the most severe to the most lenient.
+    k-means runs to convergence from each of several ``starts``, and the most compact result is kept. Styles are
+    numbered from the most severe to the most lenient; a lone reviewer has style 0.
     """
     reviewers = read_application_reviews(spark, data_dir).groupBy("cohort_id", "reviewer_id").agg(
         F.expr("count(*) AS reviews"), F.expr("sum(score) AS points"), F.expr("stddev_pop(score) AS spread")
@@ -36,21 +33,13 @@ def reviewer_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     count, *scales = reviewers.selectExpr(
         "count(*)", *(f"struct(avg({trait}), stddev_pop({trait}))" for trait in TRAITS)
     ).first()
-    if not count:
+    if count < 2:
         return reviewers.withColumn("style", F.lit(0))
 
     standardised = [(F.col(trait) - mean) / (deviation or 1.0) for trait, (mean, deviation) in zip(TRAITS, scales)]
     points = reviewers.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = _best_clustering(points, variance=count * len(TRAITS))
+    tried = (KMeans(k=STYLES, seed=seed, maxIter=max_iterations).fit(points) for seed in range(starts))
+    model = min(tried, key=lambda fitted: fitted.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     styles = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*reviewers.columns, F.get(styles, "prediction").alias("style"))
-
-
-def _best_clustering(points: DataFrame, variance: float) -> KMeansModel:
-    tried = []
-    for seed in range(MAX_STARTS):
-        tried.append(KMeans(k=STYLES, seed=seed, tol=0.02).fit(points))
-        if tried[-1].summary.trainingCost <= UNEXPLAINED_SHARE * variance:
-            break
-    return min(tried, key=lambda model: model.summary.trainingCost)

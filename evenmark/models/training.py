@@ -1,6 +1,7 @@
 """Steps that the forecasting jobs share: fitting, saving, scoring and reporting on held-out rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -11,6 +12,15 @@ from pyspark.sql import functions as F
 from evenmark.sources.stored import publish
 from evenmark.workspace import checkpointed, new_version
 
+MAX_ITERATIONS = 200
+
+
+class Fit(NamedTuple):
+    """How many iterations fitting took, and whether it ended because it had converged."""
+
+    iterations: int
+    converged: bool
+
 
 def fit_and_reload(stages: Sequence[Estimator | Transformer], training: DataFrame, folder: str) -> PipelineModel:
     """Fit a model, save it as a new version below ``folder``, and return the saved copy.
@@ -23,21 +33,23 @@ def fit_and_reload(stages: Sequence[Estimator | Transformer], training: DataFram
 
 
 def predict_chances(
-    features: Transformer, label: str, training: DataFrame, held_out: DataFrame, folder: str
-) -> DataFrame:
-    """Add to ``held_out`` the ``probability`` of a boolean label, by logistic regression.
+    features: Transformer, label: str, training: DataFrame, held_out: DataFrame, folder: str, max_iterations: int
+) -> tuple[DataFrame, Fit]:
+    """Add to ``held_out`` the ``probability`` of a boolean label, by logistic regression, and say how fitting went.
 
     With nothing to learn from, no model is saved and every chance is even.
     """
     if training.isEmpty():
-        return held_out.withColumn("probability", F.lit(0.5))
-    regression = LogisticRegression(regParam=0.01, maxIter=20, family="binomial", probabilityCol="chances")
-    model = fit_and_reload([features, regression], training.selectExpr("*", f"double({label}) AS label"), folder)
-    return model.transform(held_out).select(*held_out.columns, vector_to_array("chances")[1].alias("probability"))
+        return held_out.withColumn("probability", F.lit(0.5)), Fit(0, False)
+    regression = LogisticRegression(regParam=0.01, maxIter=max_iterations, family="binomial", probabilityCol="chances")
+    fitted = regression.fit(features.transform(training).selectExpr("features", f"double({label}) AS label"))
+    scored = fit_and_reload([features, fitted], training, folder).transform(held_out)
+    fit = Fit(fitted.summary.totalIterations, fitted.summary.totalIterations < max_iterations)
+    return scored.select(*held_out.columns, vector_to_array("chances")[1].alias("probability")), fit
 
 
-def report_chances(scored: DataFrame, label: str, path: str) -> DataFrame:
-    """Publish how well ``probability`` foretells a boolean label, and return the scored rows.
+def report_chances(scored: DataFrame, label: str, fit: Fit, path: str) -> DataFrame:
+    """Publish whether the fit converged and how well ``probability`` foretells a label, and return the scored rows.
 
     The area under the ROC curve is taken over probabilities to four decimals, so at most 10,001 rows meet.
     """
@@ -53,7 +65,7 @@ def report_chances(scored: DataFrame, label: str, path: str) -> DataFrame:
         "sum(expected) / sum(positives + negatives) AS mean_probability",
         "try_divide(sum(positives * (negatives_so_far - negatives / 2)), sum(positives) * sum(negatives)) AS roc_area",
     )
-    publish(quality, path)
+    publish(quality.withColumns({name: F.lit(value) for name, value in fit._asdict().items()}), path)
     return scored
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from evenmark.jobs import JOBS
 from evenmark.sources.stored import read_stored
-from tests.helpers import application_reviews, assert_same_rows, rows_of, run_sql, write_table
+from tests.helpers import application_reviews, assert_same_rows, entry, rows_of, run_sql, write_table
 
 
 def roc_area(labels, chances):
@@ -42,6 +42,7 @@ def test_invite_model_ranks_well_and_ignores_the_new_labels(spark, sample_dir, t
     assert np.mean(chances) == pytest.approx(np.mean(invited), abs=0.08)
     quality = read_stored(spark, f"{tmp_path}/invite_model_quality").first()
     assert quality.roc_area == pytest.approx(roc_area(invited, chances), abs=1e-3)
+    assert quality.converged and quality.iterations > 1
     assert (tmp_path / "invite_model" / "v000001" / "metadata").is_dir()
 
     new = cohorts_since(sample_dir, 2023)
@@ -133,6 +134,26 @@ def test_styles_are_compact_clusters(spark, sample_dir):
     assert ((points - centres[styles]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
+@pytest.mark.parametrize("reviewers", [1, 2])
+def test_one_reviewer_or_equal_ones_have_the_first_style(spark, tmp_path, reviewers):
+    entries = [entry(n, cas_id=n, reviewer_id=n // 5, score=float(n % 5)) for n in range(5 * reviewers)]
+    styles = JOBS["reviewer_styles"](spark, write_table(tmp_path, "score_entries", entries))
+    assert rows_of(styles, "style") == [(0,)] * reviewers
+
+
+def test_a_fit_that_was_cut_short_is_reported(spark, awkward_dir, tmp_path):
+    JOBS["comment_vote_model"](spark, awkward_dir, str(tmp_path), max_iterations=1, word_buckets=64)
+    assert rows_of(read_stored(spark, f"{tmp_path}/comment_vote_quality"), "iterations", "converged") == [(1, False)]
+
+
+@pytest.mark.parametrize("candidates", [20, 400])
+def test_subjects_that_fill_a_quarter_of_the_comments_are_the_themes(spark, tmp_path, candidates):
+    subjects = ["research poster", "ward round notes", "teaching plan", "career goal"]
+    rows = [comment_row(1, n, "1", "yes", f"I liked the {subjects[n % 4]}.") for n in range(candidates)]
+    themes = JOBS["comment_themes"](spark, write_table(tmp_path, "app_exports_votes", rows))
+    assert rows_of(themes, "cas_id", "theme") == [(n, subjects[n % 4]) for n in range(candidates)]
+
+
 def test_themes_recover_planted_subjects(spark, tmp_path):
     rng = random.Random(6)
     subjects = [[f"{subject}{n}" for n in range(6)] for subject in ("ward", "poster", "team", "grade", "café", "goal")]
