@@ -2,27 +2,25 @@
 
 Within a cohort, score = mean + candidate effect + reviewer effect, and the squared effects are penalised
 with weight 1. Given one kind of effect, the other is a damped average of what is left of the scores.
-Alternating the two converges; Polyak's momentum makes it do so in a small number of sweeps known beforehand.
+Putting that in for the candidates leaves linear equations in the reviewer effects alone, which conjugate gradients
+solve until the measured residual is negligible.
 """
 
-import math
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenmark.models.per_cohort import REVIEWER, Numbered, numbered, solve_per_cohort
+from evenmark.models.per_cohort import REVIEWER, Numbered, held_by, numbered, solve_per_cohort
 from evenmark.models.training import report_errors
 from evenmark.operators.joins import lookup, with_summary
 from evenmark.policy import CANDIDATE, COHORT, TOP_SCORES
 from evenmark.sources.stored import publish
 from evenmark.sources.tables import read_application_reviews, read_cohorts
-from evenmark.workspace import checkpointed, output_dir, tabled
+from evenmark.workspace import checkpointed, output_dir, release, tabled
 
-# By how much the error of the effects is shrunk.
-PRECISION = 1e-13
+# Solving stops once no reviewer's effect is further than this from the damped average that it should equal.
+PRECISION = 1e-12
 
 
 def least_squares_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,19 +71,6 @@ def fit_effects(reviews: DataFrame, precision: float = PRECISION) -> tuple[DataF
     )
 
 
-class _Schedule(NamedTuple):
-    sweeps: int
-    step: float
-    momentum: float
-
-
-def _schedule(remaining: float, precision: float) -> _Schedule:
-    """The best step and momentum, if a plain sweep leaves at most the share ``remaining`` of the error."""
-    root = math.sqrt(1 - remaining)
-    rate = (1 - root) / (1 + root)
-    return _Schedule(math.ceil(math.log(precision) / math.log(rate)), 4 / (1 + root) ** 2, rate**2)
-
-
 def _damped_means(groups: Numbered, values: np.ndarray) -> np.ndarray:
     return np.bincount(groups.index, values) / (groups.sizes + 1)
 
@@ -94,15 +79,19 @@ def _fit_in_memory(cohort: pa.Table, precision: float) -> dict:
     candidates, reviewers = numbered(cohort["cas_id"]), numbered(cohort["reviewer_id"])
     scores = cohort["score"].to_numpy()
     centred = scores - scores.mean()
-    passed_on = candidates.sizes / (candidates.sizes + 1)
-    sweeps, step, momentum = _schedule(_damped_means(reviewers, passed_on[candidates.index]).max(), precision)
-
-    bias = change = np.zeros(len(reviewers.ids))
-    merit = _damped_means(candidates, centred)
-    for _ in range(sweeps):
-        change = step * (_damped_means(reviewers, centred - merit[candidates.index]) - bias) + momentum * change
-        bias = bias + change
-        merit = _damped_means(candidates, centred - bias[reviewers.index])
+
+    def by_reviewer(values: np.ndarray) -> np.ndarray:
+        """Damped means per reviewer of what the candidates' damped means leave of some values."""
+        return _damped_means(reviewers, values - _damped_means(candidates, values)[candidates.index])
+
+    weights, bias = reviewers.sizes + 1, np.zeros(len(reviewers.ids))
+    direction = residual = by_reviewer(centred)
+    while np.abs(residual).max() > precision:
+        response, size = direction / weights + by_reviewer(direction[reviewers.index]), weights @ residual**2
+        step = size / (weights @ (direction * response))
+        bias, residual = bias + step * direction, residual - step * response
+        direction = residual + weights @ residual**2 / size * direction
+    merit = _damped_means(candidates, centred - bias[reviewers.index])
     return {
         "is_reviewer": np.repeat([False, True], [len(merit), len(bias)]),
         "id": pa.concat_arrays([candidates.ids, reviewers.ids]),
@@ -115,25 +104,36 @@ def _fit_in_memory(cohort: pa.Table, precision: float) -> dict:
 def _fit_distributed(reviews: DataFrame, precision: float) -> DataFrame:
     reviews = tabled(with_summary(reviews, COHORT, F.expr("avg(score) AS cohort_mean")))
 
-    def effects(rows: DataFrame, by: tuple[str, ...], value: str) -> DataFrame:
-        damped_mean = F.expr(f"sum({value}) / (count(*) + 1) AS effect")
+    def damped_means(rows: DataFrame, by: tuple[str, ...], value: str) -> DataFrame:
+        damped_mean = F.expr(f"sum({value}) / (count(*) + 1) AS mean")
         return rows.groupBy(*by, "cohort_mean").agg(F.expr("count(*) AS reviews"), damped_mean)
 
-    def given(known: DataFrame, known_by: tuple[str, ...], wanted_by: tuple[str, ...]) -> DataFrame:
-        rows = lookup(reviews, known.select(*known_by, "effect"), known_by)
-        return effects(rows, wanted_by, "score - cohort_mean - effect")
-
-    passed_on = with_summary(reviews, CANDIDATE, F.expr("count(*) / (count(*) + 1) AS passed_on"))
-    bounds = tabled(effects(passed_on, REVIEWER, "passed_on"))
-    sweeps, step, momentum = _schedule(bounds.selectExpr("max(effect)").first()[0], precision)
-
-    biases = bounds.withColumns({"effect": F.lit(0.0), "change": F.lit(0.0)})
-    for _ in range(sweeps):
-        aims = given(given(biases, REVIEWER, CANDIDATE), CANDIDATE, REVIEWER).selectExpr(*REVIEWER, "effect AS aim")
-        change = F.expr(f"{step}D * (aim - effect) + {momentum}D * change")
-        moved = lookup(biases, aims, REVIEWER).withColumns({"effect": F.col("effect") + change, "change": change})
-        biases = tabled(moved.drop("aim"))
-    merits = given(biases, REVIEWER, CANDIDATE).selectExpr("* EXCEPT (cas_id)", "cas_id AS id", "false AS is_reviewer")
-    return merits.unionByName(
-        biases.selectExpr("* EXCEPT (reviewer_id, change)", "reviewer_id AS id", "true AS is_reviewer")
+    with held_by(reviews, CANDIDATE) as with_merits, held_by(reviews, REVIEWER) as with_biases:
+        merits = damped_means(reviews, CANDIDATE, "score - cohort_mean").select(*CANDIDATE, "mean")
+        start = damped_means(with_merits(merits), REVIEWER, "score - cohort_mean - mean")
+        state = stored = tabled(start.selectExpr("* EXCEPT (mean)", "0D effect", "mean residual", "mean direction"))
+        size, worst = _measure(state)
+        while worst > precision:
+            passed_on = damped_means(with_biases(state.select(*REVIEWER, "direction")), CANDIDATE, "direction")
+            returned = damped_means(with_merits(passed_on.select(*CANDIDATE, "mean")), REVIEWER, "mean")
+            answered = lookup(state, returned.select(*REVIEWER, "mean"), REVIEWER)
+            earlier, stored = stored, tabled(answered.selectExpr("* EXCEPT (mean)", "direction - mean AS response"))
+            release(earlier)
+
+            step = size / stored.selectExpr("sum((reviews + 1) * direction * response)").first()[0]
+            moves = (f"effect + {step}D * direction AS effect", f"residual - {step}D * response AS residual")
+            moved, earlier_size = stored.selectExpr("* EXCEPT (effect, residual, response)", *moves), size
+            size, worst = _measure(moved)
+            state = moved.withColumn("direction", F.expr(f"residual + {size / earlier_size}D * direction"))
+
+        biases = state.select(*REVIEWER, "effect")
+        merits = tabled(damped_means(with_biases(biases), CANDIDATE, "score - cohort_mean - effect"))
+    shared = ("cohort_id", "reviews", "cohort_mean")
+    return merits.selectExpr(*shared, "cas_id AS id", "mean AS effect", "false AS is_reviewer").unionByName(
+        state.selectExpr(*shared, "reviewer_id AS id", "effect", "true AS is_reviewer")
     )
+
+
+def _measure(reviewers: DataFrame) -> tuple[float, float]:
+    """The weighted sum of the squared residuals, and the largest one."""
+    return reviewers.selectExpr("sum((reviews + 1) * residual * residual)", "max(abs(residual))").first()

@@ -5,13 +5,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenmark.models.per_cohort import REVIEWER, Numbered, numbered, solve_per_cohort
-from evenmark.operators.joins import lookup
+from evenmark.models.per_cohort import REVIEWER, Numbered, held_by, numbered, solve_per_cohort
+from evenmark.operators.joins import drop_matching, keep_matching
 from evenmark.operators.ranking import medians_by_sorting
-from evenmark.operators.skew import has_crowded_group
+from evenmark.operators.skew import crowded_groups
 from evenmark.policy import CANDIDATE
 from evenmark.sources.tables import read_application_reviews
-from evenmark.workspace import tabled
+from evenmark.workspace import release, tabled
 
 SWEEPS = 10
 
@@ -63,15 +63,22 @@ def _polish_distributed(reviews: DataFrame, sweeps: int) -> DataFrame:
         level = F.expr("median(score - bias) AS polished_score")
         return tabled(biased.groupBy(*CANDIDATE).agg(F.expr("count(*) AS reviews"), level))
 
+    def biases_of(residuals: DataFrame) -> DataFrame:
+        return residuals.groupBy(*REVIEWER).agg(F.expr("median(bias) AS bias"))
+
     # Residuals leave the scoring scale, so a crowded reviewer may have too many distinct ones for one task.
-    crowded_reviewer = has_crowded_group(reviews, REVIEWER)
+    crowded = crowded_groups(reviews, REVIEWER)
     levels = earlier = levels_of(reviews.selectExpr("*", "0D AS bias"))
-    for _ in range(sweeps - 1):
-        residuals = lookup(reviews, levels, CANDIDATE).selectExpr(*REVIEWER, "score - polished_score AS bias")
-        if crowded_reviewer:
-            biases = medians_by_sorting(residuals, REVIEWER, "bias")
-        else:
-            biases = residuals.groupBy(*REVIEWER).agg(F.expr("median(bias) AS bias"))
-        earlier, levels = levels, levels_of(lookup(reviews, biases, REVIEWER))
+    with held_by(reviews, CANDIDATE) as with_levels, held_by(reviews, REVIEWER) as with_biases:
+        for sweep in range(1, sweeps):
+            residuals = with_levels(levels).selectExpr(*REVIEWER, "score - polished_score AS bias")
+            if crowded is None:
+                biases = biases_of(residuals)
+            else:
+                sorted_out = medians_by_sorting(keep_matching(residuals, crowded), REVIEWER, "bias")
+                biases = biases_of(drop_matching(residuals, crowded)).unionByName(sorted_out)
+            if sweep > 1:
+                release(earlier)
+            earlier, levels = levels, levels_of(with_biases(biases))
     compared = levels.join(earlier.selectExpr(*CANDIDATE, "polished_score AS earlier"), list(CANDIDATE))
     return compared.selectExpr(*levels.columns, "abs(polished_score - earlier) AS last_change")

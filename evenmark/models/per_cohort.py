@@ -2,20 +2,25 @@
 
 Cohorts are independent, and nearly all are small. One that passes the size check is iterated within a single
 task, so all of them together cost one shuffle however many sweeps the model needs. A crowded cohort gets the
-same model as Spark joins and aggregations, with each sweep stored in the shared folder.
+same model as Spark joins and aggregations. Its reviews stay where they are, only the effects travel to them, and
+each sweep is kept in the shared folder until the next is complete.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from evenmark import models
-from evenmark.operators.skew import split_by_size, task_count
+from evenmark.operators.joins import lookup
+from evenmark.operators.skew import max_group_rows, split_by_size, task_count
 from evenmark.policy import CANDIDATE, COHORT
+from evenmark.workspace import tabled
 
 # The in-memory solvers travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(models)
@@ -43,6 +48,35 @@ def numbered(column: pa.ChunkedArray) -> Numbered:
     return Numbered(encoded.dictionary, index, np.bincount(index))
 
 
+@contextmanager
+def held_by(rows: DataFrame, key: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Partition stored rows once, and give a function that joins any table with one row per key to them.
+
+    A key with too many rows for one task is spread over several places, and its row is copied to each. What a lost
+    executor held is rebuilt from the stored rows.
+    """
+    parts = F.ceil(F.count("*") / max_group_rows(rows.sparkSession)).alias("_parts")
+    spread = tabled(rows.groupBy(*key).agg(parts).where("_parts > 1"))
+
+    def with_parts(table: DataFrame) -> DataFrame:
+        return lookup(table, spread, key).fillna({"_parts": 1})
+
+    place = F.struct(*key, "_part").alias("_place")
+    dealt = with_parts(rows).withColumn("_part", F.pmod(F.xxhash64(*rows.columns), "_parts"))
+    held = dealt.select(*rows.columns, place).repartition(task_count(rows), "_place").persist()
+
+    def joined(table: DataFrame) -> DataFrame:
+        copies = with_parts(table).withColumn("_part", F.expr("explode(sequence(0, _parts - 1))"))
+        values = copies.select(place, *(name for name in table.columns if name not in key))
+        return held.join(values.repartition(task_count(rows), "_place").hint("shuffle_hash"), "_place").drop("_place")
+
+    try:
+        held.count()
+        yield joined
+    finally:
+        held.unpersist()
+
+
 def solve_per_cohort(
     reviews: DataFrame,
     columns: str,

@@ -11,13 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenmark.models.per_cohort import REVIEWER, Numbered, numbered, solve_per_cohort
+from evenmark.models.per_cohort import REVIEWER, Numbered, held_by, numbered, solve_per_cohort
 from evenmark.operators.joins import lookup, star_join
 from evenmark.operators.ranking import add_standing
-from evenmark.operators.skew import task_count
 from evenmark.policy import CANDIDATE
 from evenmark.sources.tables import read_application_reviews
-from evenmark.workspace import tabled
+from evenmark.workspace import release, tabled
 
 UPDATES = 20
 
@@ -102,27 +101,30 @@ def _strengths_distributed(reviews: DataFrame, updates: int) -> DataFrame:
         F.expr("sum(total) - count(*) * count(*) AS games"),
         F.expr("sum(below + tied / 2) - count(*) * count(*) / 2 AS wins"),
     )
-    pairs = tabled(pairs.repartition(task_count(reviews), *CANDIDATE))
+    pairs = tabled(pairs)
     records = pairs.groupBy(*CANDIDATE).agg(F.expr("sum(games) AS games"), F.expr("sum(wins) AS wins"))
     players = star_join(reviews.select(*CANDIDATE).distinct(), [records], CANDIDATE).fillna(0, ["games", "wins"])
     players = tabled(players.selectExpr("*", "1D AS strength"))
 
-    for _ in range(updates):
-        exposed = star_join(players, [_exposures(pairs, players)], CANDIDATE)
-        updated = F.expr("IF(games > 0, (wins + 0.5) / (1 / (strength + 1) + exposure), 1D)")
-        players = tabled(exposed.withColumn("strength", updated).drop("exposure"))
+    with held_by(pairs.drop("games", "wins"), CANDIDATE) as with_strengths:
+        for _ in range(updates):
+            earlier, players = players, _updated(players, with_strengths(players.drop("games", "wins")))
+            release(earlier)
     return players
 
 
-def _exposures(pairs: DataFrame, players: DataFrame) -> DataFrame:
-    """For each candidate of strength p, the sum of 1 / (p + q) over all their games."""
+def _updated(players: DataFrame, rated: DataFrame) -> DataFrame:
+    """One update. A candidate of strength p is exposed to the sum of 1 / (p + q) over all their games."""
     rates, weights = reciprocal_terms(*players.selectExpr("2 * min(strength)", "2 * max(strength)").first())
     terms = ", ".join(f"struct({rate}D AS rate, {weight}D AS weight)" for rate, weight in zip(rates, weights))
-    rated = lookup(pairs.drop("games", "wins"), players.drop("games", "wins"), CANDIDATE)
     per_rate = rated.selectExpr("*", f"inline(array({terms}))").groupBy(*REVIEWER, "rate").agg(
         F.expr("sum(times * weight * exp(-strength * rate)) AS total")
     )
     fields = tabled(per_rate.groupBy(*REVIEWER).agg(F.expr("sort_array(collect_list(struct(rate, total))) AS field")))
     against_all = "aggregate(field, 0D, (so_far, term) -> so_far + term.total * exp(-strength * term.rate))"
     exposure = F.expr(f"sum(times * ({against_all} - times / (2 * strength))) AS exposure")
-    return lookup(rated, fields, REVIEWER).groupBy(*CANDIDATE).agg(exposure)
+    exposed = star_join(players, [lookup(rated, fields, REVIEWER).groupBy(*CANDIDATE).agg(exposure)], CANDIDATE)
+    strength = F.expr("IF(games > 0, (wins + 0.5) / (1 / (strength + 1) + exposure), 1D)")
+    updated = tabled(exposed.withColumn("strength", strength).drop("exposure"))
+    release(fields)
+    return updated

@@ -1,8 +1,8 @@
 """Walking through groups in order: running totals and neighbouring values, for groups of any size.
 
-A window gives each group to one task. That is the fastest plan while groups are of ordinary size, so it is
-used whenever a size check allows. Otherwise the rows are cut into ranges of equal size, the window runs
-within each piece, and a tiny table carries totals and neighbours from one piece to the next.
+A window gives each group to one task, which is the fastest plan for groups of ordinary size. Only the rows of
+crowded groups are cut into ranges of equal size. The window then runs within each piece, and a tiny table carries
+totals and neighbours from one piece to the next.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from evenmark.functions import ColumnOrName
-from evenmark.operators.joins import lookup
-from evenmark.operators.skew import has_crowded_group, task_count
-from evenmark.workspace import checkpointed
+from evenmark.operators.joins import drop_matching, keep_matching, lookup
+from evenmark.operators.skew import crowded_groups, task_count
+from evenmark.workspace import checkpointed, tabled
 
 
 @dataclass(frozen=True)
@@ -74,10 +74,16 @@ def walk(
     least as many rows per group, judged by those of the ``by`` columns that it has.
     """
     measured = rows if sized_by is None else sized_by
-    if has_crowded_group(measured, [key for key in by if key in measured.columns]):
-        return _walk_in_pieces(rows, by, order, steps)
+    crowded = crowded_groups(measured, [key for key in by if key in measured.columns])
     window = Window.partitionBy(*by).orderBy(*order)
-    return rows.withColumns({name: step.over(window) for name, step in steps.items()})
+    in_window = {name: step.over(window) for name, step in steps.items()}
+    if crowded is None:
+        return rows.withColumns(in_window)
+    if not crowded.columns:
+        return _walk_in_pieces(rows, by, order, steps)
+    rows = tabled(rows)
+    in_pieces = _walk_in_pieces(keep_matching(rows, crowded), by, order, steps)
+    return drop_matching(rows, crowded).withColumns(in_window).unionByName(in_pieces)
 
 
 def _walk_in_pieces(

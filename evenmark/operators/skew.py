@@ -16,16 +16,36 @@ MAX_GROUP_ROWS = "spark.evenmark.maxGroupRows"
 SMALL_INPUT_BYTES = "spark.evenmark.smallInputBytes"
 DEFAULTS = {MAX_GROUP_ROWS: 500_000, SMALL_INPUT_BYTES: 16 * 1024 * 1024}
 
+# An input counts as too small to hold a crowded group only if even rows this compact would be too few.
+_LEAST_ROW_BYTES = 10
+
+# Group sizes are judged from a sample in which a group at the limit has this many rows. They only choose a plan.
+_SAMPLED_ROWS = 200
+
 
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(DEFAULTS[name])))
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task should take."""
+    return _setting(spark, MAX_GROUP_ROWS)
+
+
+def _largest_input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether each input behind ``rows`` is a fraction of what a single scan task reads. Runs no job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    limit = _setting(rows.sparkSession, SMALL_INPUT_BYTES)
-    return all(int(str(inputs.apply(index).stats().sizeInBytes())) <= limit for index in range(inputs.size()))
+    return _largest_input_bytes(rows) <= _setting(rows.sparkSession, SMALL_INPUT_BYTES)
+
+
+def _may_be_crowded(rows: DataFrame) -> bool:
+    spark = rows.sparkSession
+    safe_bytes = min(_setting(spark, SMALL_INPUT_BYTES), max_group_rows(spark) * _LEAST_ROW_BYTES)
+    return _largest_input_bytes(rows) > safe_bytes
 
 
 def task_count(rows: DataFrame) -> int:
@@ -40,22 +60,21 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows)) if is_small(rows) else rows
 
 
-def _crowded_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    limit = _setting(rows.sparkSession, MAX_GROUP_ROWS)
-    return rows.groupBy(*by).count().where(f"count > {limit}").drop("count")
-
-
-def has_crowded_group(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether some group has more rows than one task should take. Counts them unless the input is small."""
-    return not is_small(rows) and not _crowded_groups(rows, by).isEmpty()
+def crowded_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups that have more rows than one task should take, if there are any."""
+    if not _may_be_crowded(rows):
+        return None
+    limit = max_group_rows(rows.sparkSession)
+    share = min(1.0, _SAMPLED_ROWS / limit)
+    sizes = tabled(rows.select(*by).sample(share, seed=0).groupBy(*by).count().where(f"count > {limit * share}"))
+    return None if sizes.isEmpty() else sizes.drop("count")
 
 
 def split_by_size(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit into one task, and those of crowded groups if there are any."""
-    if is_small(rows):
+    if not _may_be_crowded(rows):
         return rows, None
     rows = tabled(rows)
-    crowded = tabled(_crowded_groups(rows, by))
-    if crowded.isEmpty():
+    if (crowded := crowded_groups(rows, by)) is None:
         return rows, None
     return drop_matching(rows, crowded), tabled(keep_matching(rows, crowded))

@@ -1,28 +1,43 @@
 """How well reviewers agree with each other, and application scores with interview scores."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenmark.functions.aggregates import correlation, quartiles
 from evenmark.layouts import APPLICATION, ON_SITE
 from evenmark.operators.adjustment import adjust_scores
-from evenmark.operators.joins import lookup
+from evenmark.operators.joins import lookup, with_summary
 from evenmark.operators.reviews import current_reviews, tidy_reviews
+from evenmark.operators.skew import max_group_rows, task_count
 from evenmark.operators.summaries import frequency, raw_median, raw_panel_medians
 from evenmark.policy import CANDIDATE, COHORT, PANELS, STAGE
 from evenmark.sources.tables import read_table
+from evenmark.workspace import tabled
 
 
 def reviewer_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every two reviewers on the candidates whom both of them scored in a stage.
 
-    Only the few reviewers of one candidate are ever paired, never all the reviewers of a cohort.
+    Only the reviewers of one candidate are ever paired, never all the reviewers of a cohort. If a candidate has very
+    many, they are cut into blocks, and each task pairs two blocks.
     """
     reviews = current_reviews(read_table(spark, data_dir, "score_entries")).where("reviewer_id IS NOT NULL")
     sitting = [*CANDIDATE, "stage"]
-    marks = reviews.groupBy(*sitting, "reviewer_id").agg(F.avg("score"))
-    first, second = (marks.toDF(*sitting, f"reviewer_{side}", f"mark_{side}") for side in "ab")
-    pairs = lookup(first, second, sitting, "inner").where("reviewer_a < reviewer_b")
+    marks = reviews.groupBy(*sitting, "reviewer_id").agg(F.expr("struct(reviewer_id, avg(score) AS mark) AS given"))
+    blocks = F.ceil(F.count("*") / math.isqrt(max_group_rows(spark))).alias("blocks")
+    dealt = with_summary(tabled(marks), sitting, blocks).selectExpr("*", "pmod(xxhash64(reviewer_id), blocks) AS block")
+
+    tile = [*sitting, "low", "high"]
+    lower = dealt.selectExpr(*sitting, "given AS one", "block AS low", "explode(sequence(block, blocks - 1)) AS high")
+    upper = dealt.selectExpr(*sitting, "given AS other", "block AS high", "explode(sequence(0, block)) AS low")
+    # Pairing multiplies rows, so the tiles stay spread out however few bytes they have.
+    met = lower.repartition(task_count(marks), *tile).join(upper.repartition(task_count(marks), *tile), tile)
+    ordered = met.where("low < high OR one.reviewer_id < other.reviewer_id").selectExpr(
+        *STAGE, "least(one, other) AS a", "greatest(one, other) AS b"
+    )
+    pairs = ordered.select(*STAGE, "a.*", "b.*").toDF(*STAGE, "reviewer_a", "mark_a", "reviewer_b", "mark_b")
     return pairs.groupBy(*STAGE, "reviewer_a", "reviewer_b").agg(
         F.expr("count(*) AS shared"),
         F.expr("avg(mark_a - mark_b) AS mean_diff"),

@@ -10,8 +10,11 @@ import pytest
 
 from evenmark.models.least_squares import fit_effects, least_squares_scores
 from evenmark.models.median_polish import median_polish, median_polish_scores
+from evenmark.models.per_cohort import REVIEWER, held_by
 from evenmark.models.pools import find_pools
 from evenmark.models.strengths import fit_strengths, pairwise_strengths, reciprocal_terms
+from evenmark.operators.joins import lookup
+from evenmark.operators.skew import MAX_GROUP_ROWS
 from evenmark.sources.stored import read_stored
 from tests.helpers import application_reviews, assert_same_rows, frame, rows_of
 
@@ -78,7 +81,7 @@ def test_median_polish(spark, awkward_dir, reviews):
 
 def test_median_polish_of_tiny_and_crowded_cohorts(either, reviews):
     rows = reviews + TINY_COHORTS
-    assert_same_rows(rows_of(median_polish(frame(either, rows, REVIEW), 3)), polish_by_definition(rows, 3))
+    assert_same_rows(rows_of(median_polish(frame(either, rows, REVIEW))), polish_by_definition(rows, 10))
 
 
 def test_pairwise_strengths(spark, awkward_dir, reviews):
@@ -87,7 +90,7 @@ def test_pairwise_strengths(spark, awkward_dir, reviews):
 
 def test_strengths_of_tiny_and_crowded_cohorts(either, reviews):
     rows = reviews + TINY_COHORTS
-    assert_same_rows(rows_of(fit_strengths(frame(either, rows, REVIEW), 3)), strengths_by_definition(rows, 3))
+    assert_same_rows(rows_of(fit_strengths(frame(either, rows, REVIEW))), strengths_by_definition(rows, 20))
 
 
 @pytest.mark.parametrize(("low", "high"), [(2, 2), (0.01, 50), (1e-12, 1e7)])
@@ -111,6 +114,19 @@ def test_least_squares_of_tiny_and_crowded_cohorts(either):
         assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_held_reviews_are_joined_without_being_shuffled_again(spark, reviews, adaptive):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, "5")
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    rows = frame(session, reviews, REVIEW)
+    totals = frame(session, rows_of(rows.groupBy(*REVIEWER).count()), "cohort_id long, reviewer_id long, n long")
+    with held_by(rows, REVIEWER) as with_totals:
+        joined = with_totals(totals)
+        assert rows_of(joined) == rows_of(lookup(rows, totals, REVIEWER))
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+
+
 def test_pools_follow_chains_of_any_length(either):
     chain = random.Random(4).sample(range(10, 70), 60)
     rows = [(1, cas, reviewer, 0.0) for cas in range(59) for reviewer in chain[cas : cas + 2]]

@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from evenmark.operators import joins, ranking, skew
+from evenmark.operators import joins, ordered, ranking, skew
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.ordered import Neighbour, RunningTotal, walk
 from tests.helpers import assert_same_rows, frame, in_order, rows_of
@@ -54,6 +54,17 @@ def test_a_whole_table_is_ranked_in_pieces(crowded):
     assert "SinglePartition" not in ranked._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
 
 
+def test_only_the_crowded_group_is_cut_into_pieces(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(skew.MAX_GROUP_ROWS, "1000")
+    table = session.range(9000).selectExpr("IF(id % 3 = 0, -1, id DIV 30) AS g", "id")
+    cut, walk_in_pieces = [], ordered._walk_in_pieces
+    monkeypatch.setattr(ordered, "_walk_in_pieces", lambda rows, *how: cut.append(rows) or walk_in_pieces(rows, *how))
+    ranked = ranking.add_rank(table, ["id"], ["g"])
+    assert rows_of(ranked) == rows_of(table.selectExpr("*", "row_number() OVER (PARTITION BY g ORDER BY id)"))
+    assert [rows_of(rows.groupBy("g").count()) for rows in cut] == [[(-1, 3000)]]
+
+
 def test_medians_by_sorting(either, rows):
     filled = [(group, n, value + n / 7) for group, n, value in rows if value]
     expected = [(members[0][0], statistics.median(row[2] for row in members)) for members in by_group(filled)]
