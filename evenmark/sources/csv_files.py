@@ -1,14 +1,17 @@
 """CSV files on disk: the portal's exports on the way in, spreadsheets on the way out."""
 
+import warnings
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from evenmark.functions import quoted
-from evenmark.operators.columns import rename_matching
+from evenmark.operators.columns import move_first, rename_matching
 from evenmark.operators.reshape import stack
+from evenmark.sources.stored import publish
+from evenmark.workspace import output_dir
 
 # RFC 4180 quoting with NA for null. A fixed line end keeps line breaks inside cells as they are.
 DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "nullValue": "NA"}
@@ -23,6 +26,17 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {**DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
+# For files that people or other programs wrote. Spark notices a short record only if it parses all columns.
+_MALFORMED = "malformed"
+FORGIVING_OPTIONS = {
+    **READ_OPTIONS,
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _MALFORMED,
+    "columnPruning": "false",
+    "ignoreLeadingWhiteSpace": "true",
+    "ignoreTrailingWhiteSpace": "true",
+}
+
 # What Spark's reader of whole files gives for each.
 FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
@@ -59,16 +73,29 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    """Every column as text, and ``malformed``: the whole text of a record with too few or too many fields."""
+    reader = spark.read.options(**FORGIVING_OPTIONS)
+    raw = reader.schema(reader.csv(path).schema.add(_MALFORMED, "string")).csv(path)
     return raw.toDF(*(name.lstrip("\N{BYTE ORDER MARK}").strip().lower() for name in raw.columns))
 
 
-def read_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _set_aside(records: DataFrame, reason: Column, path: str, rejects_dir: str | None) -> DataFrame:
+    """The records without a reason. Any others are published with theirs, and a warning says where."""
+    rejected = records.where(reason.isNotNull()).withColumn("reject_reason", reason)
+    if rejected.first():
+        rejects_dir = output_dir(records.sparkSession, rejects_dir)
+        count = publish(rejected, rejects_dir).count()
+        warnings.warn(f"{count} records of {path} were set aside in {rejects_dir}", stacklevel=3)
+    return records.where(reason.isNull()).drop(_MALFORMED)
+
+
+def read_typed(spark: SparkSession, path: str, schema: str, rejects_dir: str | None = None) -> DataFrame:
     """Read a hand-kept table, such as a workbook saved as CSV, matching columns by name.
 
-    Absent columns and values that do not fit their type are null. Lists are separated by commas.
+    Absent columns and values that do not fit their type are null. Lists are separated by commas. A record with
+    too few or too many fields is set aside as in :func:`read_export`.
     """
-    raw = _read_text_columns(spark, path)
+    raw = _set_aside(_read_text_columns(spark, path), F.when(F.isnotnull(_MALFORMED), "ragged"), path, rejects_dir)
     columns = []
     for field in StructType.fromDDL(schema):
         value = F.col(field.name) if field.name in raw.columns else F.lit(None).cast("string")
@@ -83,19 +110,23 @@ def read_export(
     path: str,
     cohort_id: int | None = None,
     rewrites: Mapping[str, str] | None = None,
+    rejects_dir: str | None = None,
 ) -> DataFrame:
     """Read portal exports that share one header as a wide table of text cells.
 
     The cohort is ``cohort_id``, or else comes from a column or from folders named ``cohort_id=<n>``.
-    ``rewrites`` maps patterns in a site's own column names to the standard ones. A malformed file
-    fails the read; :mod:`evenmark.sources.csv_text` is the reader that sets bad records aside.
+    ``rewrites`` maps patterns in a site's own column names to the standard ones. No bad record stops the read.
+    One that is ``ragged`` or has a ``bad_id`` is published with that ``reject_reason`` in ``rejects_dir``, or else in
+    the shared folder, and a warning says so.
     """
     export = rename_matching(_read_text_columns(spark, path), {**HEADER_REWRITES, **(rewrites or {})})
     if cohort_id is None and "cohort_id" not in export.columns:
         raise ValueError(f"{path} does not say which cohort it belongs to")
     cohort = F.col("cohort_id") if cohort_id is None else F.lit(cohort_id)
-    others = [name for name in export.columns if name not in ("cohort_id", "cas_id")]
-    return export.select(cohort.cast("long").alias("cohort_id"), F.col("cas_id").cast("long"), *others)
+    ids = {"cohort_id": cohort.try_cast("long"), "cas_id": F.col("cas_id").try_cast("long")}
+    lacks_id = ids["cohort_id"].isNull() | ids["cas_id"].isNull()
+    reason = F.when(F.isnotnull(_MALFORMED), "ragged").when(lacks_id, "bad_id")
+    return move_first(_set_aside(export, reason, path, rejects_dir).withColumns(ids), list(ids))
 
 
 def read_exports(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:

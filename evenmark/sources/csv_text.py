@@ -11,10 +11,12 @@ from evenmark.functions import ColumnOrName, cells
 from evenmark.operators.dedupe import latest_per
 from evenmark.operators.skew import use_all_cores
 
-# RFC 4180. A quote opens a quoted field only at the start of a field; any other quote is plain text.
+# RFC 4180. A quote opens a quoted field only at the start of a field or after spaces there; any other is plain text.
 # Every quantifier is possessive, so that long cells cause neither backtracking nor deep recursion.
-QUOTED = r'"(?:[^"]++|"")*+"'
-RECORD = rf'\G(?:\A\uFEFF)?+(?:\r?\n)*+((?:[^"\r\n]++|(?<![^,\n\uFEFF]){QUOTED}|"|\r(?!\n))++)'
+QUOTED = r' *+"(?:[^"]++|"")*+"'
+_WHOLE_FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_PLAIN_LINE = r'[^"\r\n]++(?=\r?\n|\z)'
+RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_PLAIN_LINE}|{_WHOLE_FIELD}(?:,{_WHOLE_FIELD})*+)"
 FIELD = rf"\G((?:{QUOTED})?+[^,]*+),"
 PERSON_ID = r"\A[0-9]{1,18}\z"
 
@@ -28,8 +30,9 @@ ACCEPTED = "status = 'accepted'"
 
 def _fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
+        trimmed = F.trim(field)
+        inner = F.replace(F.substring(trimmed, 2, F.length(trimmed) - 2), F.lit('""'), F.lit('"'))
+        return F.when(trimmed.like('"%"'), inner).otherwise(field)
 
     with_quotes = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD), 1), unquote)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
@@ -97,7 +100,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     )
 
 
-def position_of(name: str) -> Column:
+def position_of(name: Column | str) -> Column:
     """Where the header has a column, from 0; negative if it has none."""
     return (F.array_position("header", name) - 1).cast("int")
 

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from evenmark.plans.interviews.sheets import phase_two_interview_sheet
 from evenmark.plans.screening.records import review_comments
 from evenmark.sources import csv_files, csv_text
+from evenmark.sources.stored import read_stored
 from evenmark.sources.tables import read_table
 from tests.helpers import frame, rows_of
 
@@ -61,6 +62,20 @@ def test_stray_quotes_do_not_swallow_later_records(spark):
     assert found == [(1, '5" tall'), (2, '6" tall'), (3, '"never closed'), (4, "fine")]
 
 
+def test_spaces_around_a_quoted_field_are_ignored(spark):
+    assert parse(spark, [' "cas_id" ,a,b\n1,  "x,\n""y""" ,z']).first().fields == ["1", 'x,\n"y"', "z"]
+
+
+def test_bad_records_of_a_file_on_disk_are_set_aside(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('cas_id,a,b\n1, "x,y" ,z\nabc,x,y\n3,x\n4,x,y,z\n 5 ,NA,\n')
+    with pytest.warns(UserWarning, match="3 records"):
+        export = csv_files.read_export(spark, str(tmp_path / "a.csv"), 9, rejects_dir=str(tmp_path / "rejects"))
+    assert rows_of(export) == [(9, 1, "x,y", "z"), (9, 5, None, None)]
+    assert export.count() == 2
+    rejects = rows_of(read_stored(spark, str(tmp_path / "rejects")), "cas_id", "reject_reason")
+    assert rejects == [("3", "ragged"), ("4", "ragged"), ("abc", "bad_id")]
+
+
 def test_a_very_long_cell_is_read_whole(spark):
     cell = 'a "b",\n' * 100_000
     text = 'cas_id,a\n1,"' + cell.replace('"', '""') + '"\n'

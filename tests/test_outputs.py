@@ -134,7 +134,8 @@ def test_a_cohort_that_changes_its_track_year_or_phase_leaves_no_stale_sheet(spa
         return sorted(" ".join(part.split("=")[1] for part in folder.parts[:-4:-1]) for folder in folders)
 
     assert sheets_after({}, {}, {}, {}) == [f"{n} 01 2025" for n in range(4)]
-    assert sheets_after({}, {"track": "b"}, {"cycle_year": 2026}, {"phase": 2}) == ["0 01 2025", "1 b 2025", "2 01 2026"]
+    moved = sheets_after({}, {"track": "b"}, {"cycle_year": 2026}, {"phase": 2})
+    assert moved == ["0 01 2025", "1 b 2025", "2 01 2026"]
 
 
 def test_chart_jobs_publish_their_companion_tables(spark, awkward_dir, tmp_path):
