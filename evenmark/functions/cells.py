@@ -18,6 +18,7 @@ PLAIN_DECIMAL = r"\A[-+]?[0-9]+(\.[0-9]+)?\z"
 FIT_VERDICT = "- (Great|Poor) Fit"
 PANEL_LABEL = "(Preceptor|Leadership|Admin|Residents|MMI 1-2): "
 STATION_LABEL = "(Preceptors|Leadership|Admin|Residents|Case - COPD|Case - UTI):"
+INTERVIEW_LABEL = "(Preceptors?|Leadership|Admin|Residents|MMI 1-2|Case - COPD|Case - UTI):"
 LABEL_WITH_DIGITS = "MMI 1-2"
 
 # The portal's placeholder for an interest that was left open.

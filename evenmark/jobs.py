@@ -5,14 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from evenmark.models import comments, forecasts, least_squares, median_polish, pools, strengths, styles
-from evenmark.plans.applicants import movement, origins, profiles, schools
+from evenmark.plans.applicants import linkage, movement, origins, profiles, schools
 from evenmark.plans.calibration import agreement, leniency, robustness
-from evenmark.plans.exports import inspection, loading, sheet_run
+from evenmark.plans.exports import dossier, folder_load, inspection, loading, sheet_run
 from evenmark.plans.feed import entries, monitoring, rankings
+from evenmark.plans.feed import reports as feed_reports
 from evenmark.plans.interviews import reports
 from evenmark.plans.interviews import records as interview_records
 from evenmark.plans.interviews import sheets as interview_sheets
-from evenmark.plans.screening import audits, boards
+from evenmark.plans.screening import audits, boards, season
 from evenmark.plans.screening import records as application_records
 from evenmark.plans.screening import sheets as application_sheets
 from evenmark.streaming import exports, standings, workload
@@ -38,6 +39,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         application_records.sheet_csv_round_trip,
         audits.unreadable_scores,
         audits.exclusion_audit,
+        season.season_close,
     ],
     "interviews": [
         interview_sheets.panel_interview_sheet,
@@ -66,6 +68,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         movement.selection_funnel,
         movement.returning_candidates,
         movement.program_overlap,
+        linkage.workbook_person_linkage,
     ],
     "exports": [
         inspection.export_validation,
@@ -75,6 +78,9 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         loading.export_ingest,
         loading.export_merge,
         sheet_run.export_sheet_run,
+        sheet_run.export_interview_sheet,
+        dossier.export_candidate_dossier,
+        folder_load.export_folder_load,
     ],
     "feed": [
         entries.entry_validation,
@@ -84,6 +90,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         rankings.incremental_sheet_refresh,
         rankings.cycle_wide_ranking,
         rankings.ranking_at_deadline,
+        feed_reports.feed_panel_report,
         monitoring.approx_score_quartiles,
         monitoring.approx_distinct_candidates,
     ],

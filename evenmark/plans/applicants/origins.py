@@ -14,6 +14,8 @@ from evenmark.sources.tables import read_table
 from evenmark.workspace import output_dir
 
 CONTACT_COLUMNS = {
+    "first_name": "first_name",
+    "last_name": "last_name",
     "city": "city",
     "state": "state",
     "school": "pharmacy_school_name_0",

@@ -1,25 +1,63 @@
-"""From raw application files of any layout to a ranked sheet for each cohort, in one restartable run."""
+"""From raw files of any layout to a ranked sheet for each cohort, in one restartable run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions import cells
-from evenmark.layouts import APPLICATION_PREFIX, PHASE_TWO
+from evenmark.functions.rowwise import array_count, array_median
+from evenmark.operators.joins import drop_matching, lookup
+from evenmark.operators.profiles import INTERESTS
+from evenmark.operators.ranking import add_rank, best_first
+from evenmark.operators.summaries import fit_summary, interview_summary
+from evenmark.plans.interviews.sheets import INTERVIEW_SUMMARY
 from evenmark.plans.screening.sheets import rank_by_adjusted_median
-from evenmark.policy import CANDIDATE, COHORT, PHASE_TWO_MARK
+from evenmark.policy import (
+    CANDIDATE,
+    COHORT,
+    PANELS,
+    STATIONS_SINCE,
+    STATION_WEIGHT,
+    STATION_WEIGHT_SINCE,
+    WEIGHTED_STATIONS,
+)
 from evenmark.session import run_together
-from evenmark.sources import csv_text
+from evenmark.sources import csv_text, record_fields
 from evenmark.sources.csv_text import ACCEPTED, READABLE
+from evenmark.sources.record_fields import NAMES, PROFILE, VOTE_QUESTIONS, read_all
 from evenmark.sources.sheets import lay_out, write_per_cohort
 from evenmark.sources.stored import GroupedTable, KeyedTable
-from evenmark.sources.tables import read_table
+from evenmark.sources.tables import read_cohorts, read_table
 from evenmark.workspace import checkpointed, output_dir
 
-SHEET = (*CANDIDATE, "file_id", "sheet_rank", "reviews", "score_adj_median", "score_median", "fit_median")
-NAMES = ("first_name", "last_name")
-DESIGNATIONS = ("designation_0", "designation_1")
+RANKED = (*CANDIDATE, "file_id", "sheet_rank")
+SHEET = (*RANKED, "reviews", "score_adj_median", "score_median", "fit_median")
+INTERVIEW_SHEET = (*RANKED, *INTERVIEW_SUMMARY, "application_median")
+
+# The groups of columns in an interview file, by what their names match.
+_INTERVIEW_COLUMNS = {
+    "plain_at": rf"(?s)\Ainterview_(?!.*(?:{WEIGHTED_STATIONS})).+_score_[0-9]+\z",
+    "weighted_at": rf"(?s)\Ainterview_.*(?:{WEIGHTED_STATIONS}).*_score_[0-9]+\z",
+    "remarks_at": r"(?s)\Ainterview_.+_remarks_[0-9]+\z",
+    "application_at": "application_scoring_score",
+    **{f"{panel}_at": rf"\Ainterview_{panel}(?:_1-2)?_score_[0-9]+\z" for panel in PANELS},
+}
+
+
+class _Stage(NamedTuple):
+    """How the files of one kind become sheets.
+
+    ``read`` turns files into records, of which ``rank`` gets those that are ``listed``. A sheet is made again when
+    one of the ``depends_on`` columns changes. The names of the stage's outputs begin with ``prefix``.
+    """
+
+    kind: str
+    prefix: str
+    depends_on: tuple[str, ...]
+    read: Callable[[DataFrame], DataFrame]
+    rank: Callable[[DataFrame], DataFrame]
 
 
 def export_sheet_run(
@@ -27,74 +65,124 @@ def export_sheet_run(
 ) -> DataFrame:
     """Bring the ranked sheet of every cohort, or of the given ones, up to its newest application file.
 
-    Sheets go to ``export_sheets`` and appear only when complete. Faults are reported in
-    ``unreadable_files`` and ``rejected_records``. Last of all, ``sheet_ledger`` records each sheet with the
-    file that it came from; a later run skips the cohorts whose newest file is on record.
+    Sheets, with names, profile and votes added, go to ``export_sheets`` and appear only when complete. Faults are
+    reported in ``unreadable_files`` and ``rejected_records``. Last of all, ``sheet_ledger`` records each sheet with
+    the file that it came from; a later run skips the cohorts whose newest file is on record.
     """
-    folder = output_dir(spark, out_dir)
-    ledger = GroupedTable(spark, f"{folder}/sheet_ledger", COHORT)
-    wanted = F.lit(True) if cohorts is None else F.col("cohort_id").isin(*cohorts)
-    files = read_table(spark, data_dir, "export_files").where("kind = 'application'").where(wanted)
-    files = csv_text.with_headers(files)
+    stage = _Stage("application", "", ("file_id",), _read_screening, _rank_screening)
+    files = read_table(spark, data_dir, "export_files")
+    return _run(stage, files, output_dir(spark, out_dir), cohorts).selectExpr(*SHEET)
+
+
+def export_interview_sheet(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cohorts: Sequence[int] | None = None
+) -> DataFrame:
+    """Bring the final ranking of every cohort, or of the given ones, up to its newest interview file.
+
+    Candidates are ranked by median interview score, then by median fit. Station files list everyone, so only those
+    with a first leadership score are ranked, and case and note-writing stations weigh more in the years of that rule.
+    A cohort of unknown year gets the newest rules. The run restarts like :func:`export_sheet_run`, and its outputs
+    have the same names after ``interview_``. Sheets add names, school and GPA; in panel years also the rest of the
+    profile and each panel's median.
+    """
+    stage = _Stage("interview", "interview_", ("file_id", "cycle_year"), _read_interviews, _rank_interviews)
+    years = read_cohorts(spark, data_dir, "cycle_year")
+    files = read_table(spark, data_dir, "export_files")
+    return _run(stage, files, output_dir(spark, out_dir), cohorts, years).selectExpr(*INTERVIEW_SHEET)
+
+
+def file_faults(files: DataFrame) -> DataFrame:
+    """The report on those files, with their headers, that are unreadable."""
+    return files.where(f"NOT ({READABLE})").select("file_id", "cohort_id", "file_path", "header_fault")
 
-    unreadable = KeyedTable(spark, f"{folder}/unreadable_files", ["file_id"])
-    faults = files.where(f"NOT ({READABLE})").selectExpr("file_id", "cohort_id", "file_path", "header_fault")
-    unreadable.add(unreadable.next_load, faults)
+
+def record_faults(records: DataFrame) -> DataFrame:
+    """The report on those records that were not accepted."""
+    return records.where(f"NOT {ACCEPTED}").select("cohort_id", "file_id", "record_no", "status", "record_text")
+
+
+def record_origin() -> list[Column | str]:
+    """What a record keeps about where it came from. Only a rejected one keeps its text."""
+    return [*CANDIDATE, "file_id", "record_no", "status", F.expr(f"IF({ACCEPTED}, NULL, record_text) AS record_text")]
+
+
+def _run(
+    stage: _Stage, files: DataFrame, folder: str, cohorts: Sequence[int] | None, details: DataFrame | None = None
+) -> DataFrame:
+    spark, outputs = files.sparkSession, f"{folder}/{stage.prefix}"
+    ledger = GroupedTable(spark, f"{outputs}sheet_ledger", COHORT)
+    wanted = F.lit(True) if cohorts is None else F.col("cohort_id").isin(*cohorts)
+    files = csv_text.with_headers(files.where(F.col("kind") == stage.kind).where(wanted))
+    unreadable = KeyedTable(spark, f"{outputs}unreadable_files", ["file_id"])
+    unreadable.add(unreadable.next_load, file_faults(files))
 
     pending = csv_text.current_files(files)
+    if details is not None:
+        pending = lookup(pending, details, COHORT)
     if ledger.last_load is not None:
-        pending = pending.join(ledger.groups().select("file_id"), "file_id", "left_anti")
-    records = checkpointed(_read_records(pending))
+        pending = drop_matching(pending, ledger.groups())
+    records = checkpointed(stage.read(record_fields.with_positions(pending)))
     if ledger.last_load is None or not records.isEmpty():
-        sources = records.select("cohort_id", "file_id").distinct()
-        sheet = lay_out(_rank(records))
-        rejected = GroupedTable(spark, f"{folder}/rejected_records", COHORT)
-        rejects = records.where(f"NOT {ACCEPTED}").select("cohort_id", "file_id", "record_no", "status", "record_text")
+        sources = records.select(*COHORT, *stage.depends_on).distinct()
+        sheet = lay_out(stage.rank(records.where("listed")))
+        rejected = GroupedTable(spark, f"{outputs}rejected_records", COHORT)
         run_together(
             spark,
-            lambda: write_per_cohort(sheet, f"{folder}/export_sheets", covering=sources),
-            lambda: rejected.replace(rejected.next_load, sources, rejects),
+            lambda: write_per_cohort(sheet, f"{outputs}export_sheets", covering=sources),
+            lambda: rejected.replace(rejected.next_load, sources, record_faults(records)),
         )
         ledger.replace(ledger.next_load, sources, sheet)
-    return ledger.read().where(wanted).selectExpr(*SHEET)
+    return ledger.read().where(wanted)
 
 
-def _read_records(files: DataFrame) -> DataFrame:
-    """Every record's status, names and raw review slots, and whether it belongs on the sheet."""
+def _read_screening(files: DataFrame) -> DataFrame:
+    in_phase = ~F.col("has_second_phase") | record_fields.applied_for_second_phase()
+    return csv_text.parse_records(files).withColumn("reviews", record_fields.reviews()).select(
+        *record_origin(),
+        (F.expr(ACCEPTED) & in_phase).alias("listed"),
+        *record_fields.values(*NAMES, *PROFILE),
+        *record_fields.vote_counts(),
+        "reviews",
+    )
+
+
+def _rank_screening(records: DataFrame) -> DataFrame:
+    details = (*NAMES, *PROFILE, *VOTE_QUESTIONS)
+    people, reviews = records.select(*CANDIDATE, "file_id", *details), records.selectExpr(*CANDIDATE, "inline(reviews)")
+    sheet = rank_by_adjusted_median(people, reviews, sized_by=records)
+    return sheet.fillna({"reviews": 0}).select(*SHEET, "low_fit", *details)
 
-    def read_slot(positions: Column) -> Column:
-        return F.struct(*(F.get("fields", positions[field]).alias(field) for field in ("reviewer", "score", "remark")))
 
-    # Slot columns are known by what follows the prefix, which some years spell in the singular.
-    slot_column = rf"\A{APPLICATION_PREFIX}((?:{PHASE_TWO.prefix})?(?:reviewer|score|remark)_[0-9]+)\z"
-    files = files.withColumn("slot_names", F.transform("header", lambda name: F.regexp_extract(name, slot_column, 1)))
-    files = files.selectExpr(
-        "* EXCEPT (slot_names)",
-        f"exists(slot_names, name -> startswith(name, '{PHASE_TWO.prefix}')) AS second_phase",
-        """transform(array_distinct(filter(slot_names, name -> contains(name, 'score'))), name -> named_struct(
-               'reviewer', int(array_position(slot_names, replace(name, 'score', 'reviewer'))) - 1,
-               'score', int(array_position(slot_names, name)) - 1,
-               'remark', int(array_position(slot_names, replace(name, 'score', 'remark'))) - 1)) AS slots_at""",
+def _read_interviews(files: DataFrame) -> DataFrame:
+    files = files.withColumns({name: csv_text.positions_matching(found) for name, found in _INTERVIEW_COLUMNS.items()})
+    by_panels = (F.col("cycle_year") < STATIONS_SINCE).eqNullSafe(True)
+    weight = F.expr(f"IF(cycle_year < {STATION_WEIGHT_SINCE}, 1D, {STATION_WEIGHT}D)")
+    weighted = read_all("weighted_at", lambda cell: cells.number(cell) * weight)
+    records = csv_text.parse_records(files).withColumns(
+        {
+            "scores": F.concat(read_all("plain_at", cells.number), weighted),
+            "fits": read_all("remarks_at", lambda remark: cells.labelled_fit(remark, cells.INTERVIEW_LABEL)),
+        }
     )
-    designations = F.array(*(F.get("fields", csv_text.position_of(name)) for name in DESIGNATIONS))
-    in_phase = ~F.col("second_phase") | F.exists(designations, lambda text: text.contains(PHASE_TWO_MARK))
-    return csv_text.parse_records(files).select(
-        *CANDIDATE,
-        "file_id",
-        "record_no",
-        "status",
-        F.expr(f"IF({ACCEPTED}, NULL, record_text) AS record_text"),
-        (F.expr(ACCEPTED) & in_phase).alias("listed"),
-        *(csv_text.cell_at(csv_text.position_of(name)).alias(name) for name in NAMES),
-        F.transform("slots_at", read_slot).alias("slots"),
+    interviewed = csv_text.cell_at(csv_text.position_of("interview_leadership_score_0")).isNotNull()
+    ratings = F.when(by_panels, array_count("fits")).otherwise(array_count(read_all("remarks_at", cells.text)))
+    panel_details = F.struct(
+        *record_fields.values(*INTERESTS, "school_score", "in_house_rec"),
+        *(array_median(read_all(f"{panel}_at", cells.number)).alias(panel) for panel in PANELS),
+    )
+    return records.select(
+        *record_origin(),
+        "cycle_year",
+        (F.expr(ACCEPTED) & (by_panels | interviewed)).alias("listed"),
+        *interview_summary("scores"),
+        *fit_summary("fits", rated=ratings > 0),
+        array_median(read_all("application_at", cells.number)).alias("application_median"),
+        *record_fields.values(*NAMES, "school", "gpa"),
+        F.when(by_panels, panel_details).alias("panel_details"),
     )
 
 
-def _rank(records: DataFrame) -> DataFrame:
-    listed = records.where("listed")
-    reviews = listed.selectExpr(*CANDIDATE, "inline(slots)").withColumns(
-        {"reviewer": cells.text("reviewer"), "score": cells.number("score"), "fit": cells.first_digit("remark")}
-    )
-    people = listed.select(*CANDIDATE, "file_id", *NAMES)
-    sheet = rank_by_adjusted_median(people, reviews.where("score IS NOT NULL"), sized_by=records)
-    return sheet.fillna({"reviews": 0}).selectExpr(*SHEET, "low_fit", *NAMES)
+def _rank_interviews(records: DataFrame) -> DataFrame:
+    # Rounded, so that floating-point noise from the weight does not decide what is really a tie.
+    sheet = add_rank(records, best_first(F.round("interview_median", 6), "fit_median"))
+    return sheet.select(*INTERVIEW_SHEET, *NAMES, "school", "gpa", "panel_details.*")

@@ -25,6 +25,10 @@ from evenmark.workspace import checkpointed, output_dir
 
 MEASURES = ("total", "fit", *PANELS)
 
+# The measures that dashboards show as bullets, each with the end of its scale.
+_PANEL_LIMITS = {panel: TOP_SCORES[panel] for panel in CORE_PANELS}
+BULLET_LIMITS = {"total": sum(_PANEL_LIMITS.values()), **_PANEL_LIMITS, "app": TOP_SCORES["application"]}
+
 
 def panel_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank candidates by the total of their interviewer-adjusted panel medians, then by fit.
@@ -81,16 +85,23 @@ def interview_summary_board(spark: SparkSession, data_dir: str, out_dir: str | N
     totals = adjusted_panel_totals(people, export, CORE_PANELS, with_application=True)
     totals = checkpointed(totals.withColumnRenamed("app_score", "app"))
 
-    panel_limits = {panel: TOP_SCORES[panel] for panel in CORE_PANELS}
-    limits = {"total": sum(panel_limits.values()), **panel_limits, "app": TOP_SCORES["application"]}
-    bullets = {f"bullet_{name}": bullet(f"{name}_median", name, limit) for name, limit in limits.items()}
-    board = with_summary(totals, COHORT, *(F.expr(f"median({name}) AS {name}_median") for name in limits))
-    shown = (*CANDIDATE, "sheet_rank", "fit", "fit_values", *bullets)
-    board = _ranked(board, export).withColumns(bullets)
-    board = board.selectExpr(*shown, "full_name", "school_abbrev", "gpa", "interests", *limits)
+    shown = (*CANDIDATE, "sheet_rank", "fit", "fit_values", *(f"bullet_{name}" for name in BULLET_LIMITS))
+    board = as_bullets(_ranked(with_summary(totals, COHORT, *bullet_targets()), export), naming="bullet_{}")
+    board = board.selectExpr(*shown, "full_name", "school_abbrev", "gpa", "interests", *BULLET_LIMITS)
     return write_sheet(board, f"{output_dir(spark, out_dir)}/interview_summary_board").selectExpr(*shown)
 
 
+def bullet_targets() -> list[Column]:
+    """Aggregates that give the median against which each bullet is set."""
+    return [F.expr(f"median({name}) AS {name}_median") for name in BULLET_LIMITS]
+
+
+def as_bullets(totals: DataFrame, naming: str = "{}") -> DataFrame:
+    """Turn each measure into ``[median, value, limit]``, in place or in a column named by a template."""
+    bullets = {naming.format(name): bullet(f"{name}_median", name, limit) for name, limit in BULLET_LIMITS.items()}
+    return totals.withColumns(bullets)
+
+
 def adjusted_panel_totals(
     people: DataFrame, export: DataFrame, panels: Sequence[str] = PANELS, *, with_application: bool = False
 ) -> DataFrame:

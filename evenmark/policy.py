@@ -24,6 +24,9 @@ PANELS = (*CORE_PANELS, "admin")
 TOP_SCORES = {"application": 45, "leadership": 35, "preceptor": 35, "mmi": 14, "residents": 28}
 APPLICANT_TOTAL_LIMIT = 60
 
+# From this recruitment year on, candidates go through stations and no longer through panels.
+STATIONS_SINCE = 2024
+
 # Stations whose names match this pattern weigh more, from the given recruitment year on.
 WEIGHTED_STATIONS = "case|soap"
 STATION_WEIGHT = 1.15

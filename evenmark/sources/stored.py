@@ -33,6 +33,9 @@ MAX_BUCKETS = 1024
 # Completeness is read from Spark's _SUCCESS file, which some clusters turn off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# What the stored files and their folders add to a row.
+RESERVED_COLUMNS = ("_load", "_bucket", "stored_loads")
+
 _FOLDER = re.compile(r"stored_loads=(?P<last>[0-9]+)_from_(?P<first>[0-9]+)_folds_(?P<folds>[0-9]+)_[0-9a-f]+")
 
 
