@@ -11,7 +11,7 @@ from evenmark.operators.ranking import medians_by_sorting
 from evenmark.operators.skew import crowded_groups
 from evenmark.policy import CANDIDATE
 from evenmark.sources.tables import read_application_reviews
-from evenmark.workspace import release, tabled
+from evenmark.workspace import release, settled, tabled
 
 SWEEPS = 10
 
@@ -61,24 +61,26 @@ def _polish_in_memory(cohort: pa.Table, sweeps: int) -> dict:
 def _polish_distributed(reviews: DataFrame, sweeps: int) -> DataFrame:
     def levels_of(biased: DataFrame) -> DataFrame:
         level = F.expr("median(score - bias) AS polished_score")
-        return tabled(biased.groupBy(*CANDIDATE).agg(F.expr("count(*) AS reviews"), level))
+        return biased.groupBy(*CANDIDATE).agg(F.expr("count(*) AS reviews"), level)
 
     def biases_of(residuals: DataFrame) -> DataFrame:
-        return residuals.groupBy(*REVIEWER).agg(F.expr("median(bias) AS bias"))
+        ordinary = residuals if crowded is None else drop_matching(residuals, crowded)
+        biases = ordinary.groupBy(*REVIEWER).agg(F.expr("median(bias) AS bias"))
+        if crowded is None:
+            return biases
+        return biases.unionByName(medians_by_sorting(keep_matching(residuals, crowded), REVIEWER, "bias"))
+
+    def sweep(known: DataFrame) -> DataFrame:
+        residuals = with_levels(known).selectExpr(*REVIEWER, "score - polished_score AS bias")
+        return levels_of(with_biases(biases_of(residuals)))
 
     # Residuals leave the scoring scale, so a crowded reviewer may have too many distinct ones for one task.
     crowded = crowded_groups(reviews, REVIEWER)
-    levels = earlier = levels_of(reviews.selectExpr("*", "0D AS bias"))
     with held_by(reviews, CANDIDATE) as with_levels, held_by(reviews, REVIEWER) as with_biases:
-        for sweep in range(1, sweeps):
-            residuals = with_levels(levels).selectExpr(*REVIEWER, "score - polished_score AS bias")
-            if crowded is None:
-                biases = biases_of(residuals)
-            else:
-                sorted_out = medians_by_sorting(keep_matching(residuals, crowded), REVIEWER, "bias")
-                biases = biases_of(drop_matching(residuals, crowded)).unionByName(sorted_out)
-            if sweep > 1:
-                release(earlier)
-            earlier, levels = levels, levels_of(with_biases(biases))
+        earlier = tabled(levels_of(reviews.selectExpr("*", "0D AS bias")))
+        levels = settled(sweep, earlier)
+        for _ in range(sweeps - 2):
+            release(earlier)
+            earlier, levels = levels, settled(sweep, levels)
     compared = levels.join(earlier.selectExpr(*CANDIDATE, "polished_score AS earlier"), list(CANDIDATE))
     return compared.selectExpr(*levels.columns, "abs(polished_score - earlier) AS last_change")

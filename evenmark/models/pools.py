@@ -9,7 +9,7 @@ from evenmark.models.per_cohort import REVIEWER, numbered, solve_per_cohort
 from evenmark.operators.joins import lookup, with_summary
 from evenmark.policy import CANDIDATE, COHORT
 from evenmark.sources.tables import read_application_reviews
-from evenmark.workspace import tabled
+from evenmark.workspace import release, settled, tabled
 
 
 def reviewer_pools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,19 +72,23 @@ def _rewire_to_stars(links: DataFrame) -> DataFrame:
     """
 
     def proper(pairs: DataFrame) -> DataFrame:
-        return tabled(pairs.toDF(*REVIEWER, "linked").where("reviewer_id != linked").distinct())
+        return pairs.toDF(*REVIEWER, "linked").where("reviewer_id != linked").distinct()
 
     def both_ways(pairs: DataFrame) -> DataFrame:
         return pairs.union(pairs.select("cohort_id", "linked", "reviewer_id"))
 
-    def settled(pairs: DataFrame) -> bool:
+    def are_stars(pairs: DataFrame) -> bool:
         around = both_ways(pairs).groupBy(*REVIEWER).agg(F.expr("count(*) AS links"), smallest)
         return around.where("links > 1 AND smallest < reviewer_id").isEmpty()
 
+    def rewired(pairs: DataFrame) -> DataFrame:
+        larger = with_summary(both_ways(pairs), REVIEWER, smallest).where("linked > reviewer_id")
+        smaller = with_summary(tabled(proper(larger.select("cohort_id", "linked", "smallest"))), REVIEWER, smallest)
+        return proper(smaller.selectExpr("cohort_id", "IF(linked = smallest, reviewer_id, linked)", "smallest"))
+
     smallest = F.expr("min(least(reviewer_id, linked)) AS smallest")
-    links = proper(links)
-    while not settled(links):
-        larger = with_summary(both_ways(links), REVIEWER, smallest).where("linked > reviewer_id")
-        smaller = with_summary(proper(larger.select("cohort_id", "linked", "smallest")), REVIEWER, smallest)
-        links = proper(smaller.selectExpr("cohort_id", "IF(linked = smallest, reviewer_id, linked)", "smallest"))
+    links = tabled(proper(links))
+    while not are_stars(links):
+        earlier, links = links, settled(rewired, links)
+        release(earlier)
     return links

@@ -16,7 +16,7 @@ from evenmark.operators.joins import lookup, star_join
 from evenmark.operators.ranking import add_standing
 from evenmark.policy import CANDIDATE
 from evenmark.sources.tables import read_application_reviews
-from evenmark.workspace import release, tabled
+from evenmark.workspace import release, settled, tabled
 
 UPDATES = 20
 
@@ -108,7 +108,7 @@ def _strengths_distributed(reviews: DataFrame, updates: int) -> DataFrame:
 
     with held_by(pairs.drop("games", "wins"), CANDIDATE) as with_strengths:
         for _ in range(updates):
-            earlier, players = players, _updated(players, with_strengths(players.drop("games", "wins")))
+            earlier, players = players, settled(_updated, players, with_strengths(players.drop("games", "wins")))
             release(earlier)
     return players
 
@@ -125,6 +125,4 @@ def _updated(players: DataFrame, rated: DataFrame) -> DataFrame:
     exposure = F.expr(f"sum(times * ({against_all} - times / (2 * strength))) AS exposure")
     exposed = star_join(players, [lookup(rated, fields, REVIEWER).groupBy(*CANDIDATE).agg(exposure)], CANDIDATE)
     strength = F.expr("IF(games > 0, (wins + 0.5) / (1 / (strength + 1) + exposure), 1D)")
-    updated = tabled(exposed.withColumn("strength", strength).drop("exposure"))
-    release(fields)
-    return updated
+    return exposed.withColumn("strength", strength).drop("exposure")

@@ -5,6 +5,8 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from urllib.parse import urlparse
 from weakref import WeakKeyDictionary
 
@@ -14,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_on_the_way: ContextVar[list[DataFrame]] = ContextVar("made_on_the_way")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -71,9 +74,22 @@ def tabled(rows: DataFrame) -> DataFrame:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual_cleanup)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
+    _made_on_the_way.get([]).append(table)
     return table
 
 
+def settled(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """The result of a step, :func:`tabled`, with all tables released that the step made on its way."""
+    outer = _made_on_the_way.set(made := [])
+    try:
+        rows = step(*arguments)
+    finally:
+        _made_on_the_way.reset(outer)
+    result = tabled(rows)
+    release(*made)
+    return result
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of results of :func:`tabled` that nothing will read again. Other DataFrames are left alone."""
     for table in tables:

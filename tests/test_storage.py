@@ -119,6 +119,18 @@ def test_only_tables_made_here_are_released(spark, tmp_path):
     assert [workspace.exists(spark, file) for file in files] == [True, False]
 
 
+def test_a_settled_step_leaves_only_its_result(spark):
+    before, helpers = workspace.tabled(spark.range(3)), []
+
+    def step(rows):
+        helper = workspace.tabled(rows.where("id > 0"))
+        helpers.extend(helper.inputFiles())
+        return helper.union(rows)
+
+    assert workspace.settled(step, before).count() == 5 and before.count() == 3
+    assert helpers and not any(workspace.exists(spark, file) for file in helpers)
+
+
 def test_intermediate_results_go_to_the_named_folder(spark):
     named = spark.conf.get(workspace.CHECKPOINT_SETTING)
     assert named in workspace.tabled(spark.range(3)).inputFiles()[0]
