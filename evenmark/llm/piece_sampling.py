@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions import ColumnOrName
-from evenmark.llm.arrays import GOLDEN_GAMMA, Ragged, extend_hash, mix, offsets_of, ranges, text_slices
+from evenmark.llm.arrays import GOLDEN_GAMMA, Ragged, extend_hash, mix, offsets_of, text_slices
 from evenmark.llm.pieces import Lattice, PieceVocabulary, utf8_lengths
 from evenmark.llm.tasks import MEGABYTE, ship_package
 

@@ -124,10 +124,11 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return plan_sequences(_documents(spark, data_dir), tokenizer_dir)
 
 
-def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The :func:`packing_plan` of any documents."""
+def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None, *, with_ids: bool = False) -> DataFrame:
+    """The :func:`packing_plan` of any documents, optionally with the token ``ids`` of each piece."""
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT_ID)
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    return place_pieces(checked if with_ids else checked.drop("ids"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

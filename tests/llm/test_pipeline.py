@@ -46,6 +46,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted, monkeypatch
     assert set(tables[4]) - set(tables[3]) == {(203, "token = [REDACTED]", 18)}
     assert [doc_id for (doc_id,) in rows_of(packed.where("start = 0"), "doc_id")] == redacted
     assert packed.where("doc_id = 206").count() == 5
+    assert packed.where("length(ids) != 4 * length OR crc32(ids) != ids_crc32").isEmpty()
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):
