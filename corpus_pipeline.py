@@ -14,7 +14,7 @@ from evenmark.llm.secret_scan import redact_secrets
 from evenmark.llm.toxicity import drop_toxic
 from evenmark.operators.skew import use_all_cores
 from evenmark.sources.tables import read_table
-from evenmark.workspace import release, tabled
+from evenmark.workspace import release, settled
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence of 4096 tokens. A null text is its end token alone."""
-    return plan_sequences(docs)
+    """Give each row's pieces, with their token ``ids``, a place in a sequence. A null text is its end token alone."""
+    return plan_sequences(docs, with_ids=True)
 
 
 STAGES = [
@@ -55,6 +55,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the packed pieces."""
     docs = use_all_cores(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
-        given, docs = docs, tabled(stage(spark, docs, sf_dir))
+        given, docs = docs, settled(stage, spark, docs, sf_dir)
         release(given)
     return docs
