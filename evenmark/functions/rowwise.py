@@ -25,6 +25,20 @@ def array_median(values: ColumnOrName) -> Column:
     return F.get(F.transform(F.array(sorted_values(values)), middle), 0)
 
 
+def array_quartiles(values: ColumnOrName) -> Column:
+    """The three quartiles of an array, interpolated linearly; all null if it has no value."""
+
+    def quartiles(ordered: Column) -> Column:
+        def at(share: Column) -> Column:
+            place = (F.size(ordered) - 1) * share
+            below, above = (F.get(ordered, rounded(place).cast("int")) for rounded in (F.floor, F.ceil))
+            return below + (above - below) * (place % 1)
+
+        return F.transform(F.expr("array(0.25D, 0.5D, 0.75D)"), at)
+
+    return F.get(F.transform(F.array(sorted_values(values)), quartiles), 0)
+
+
 def array_sum(values: ColumnOrName) -> Column:
     """The sum of an array; null if it has no value."""
     return F.aggregate(

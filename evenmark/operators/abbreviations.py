@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenmark.functions import literal
 from evenmark.functions.labels import abbreviate
 from evenmark.operators.joins import lookup
-from evenmark.operators.skew import is_small
+from evenmark.operators.skew import broadcast_if_small
 from evenmark.workspace import tabled
 
 
@@ -25,6 +25,5 @@ def with_abbreviations(rows: DataFrame, rules: DataFrame, wanted: Mapping[str, t
 
     for name, (label, rule_set) in wanted.items():
         own = rewritten.where(f"rule_set = {literal(rule_set)}").selectExpr(f"label AS {label}", "short AS _short")
-        joined = lookup(rows, F.broadcast(own) if is_small(rewritten) else own, [label])
-        rows = joined.withColumn(name, F.col("_short")).drop("_short")
+        rows = lookup(rows, broadcast_if_small(own), [label]).withColumn(name, F.col("_short")).drop("_short")
     return rows

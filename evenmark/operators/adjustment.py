@@ -36,8 +36,12 @@ def reviewer_adjustments(
         medians = medians_by_sorting(reviews, own_by, "score").withColumnRenamed("score", "reviewer_median")
         own = lookup(reviews.groupBy(*own_by).agg(count, *also), medians, own_by)
     else:
-        overall = reviews.groupBy(*by).agg(F.expr("median(score) AS overall_median"))
-        own = reviews.groupBy(*own_by).agg(count, F.expr("median(score) AS reviewer_median"), *also)
+        # Each review counts once for its reviewer and once for its group, so one pass and one shuffle give both.
+        twice = reviews.selectExpr(f"* EXCEPT ({reviewer})", f"stack(2, true, {reviewer}, false) AS (_own, {reviewer})")
+        medians = twice.groupBy(*own_by, "_own").agg(count, F.expr("median(score) AS reviewer_median"), *also)
+        # Filtering on the count keeps Spark from pushing these filters down, which would part the two again.
+        own, overall = (medians.where(f"int(_own) * reviews {test} 0").drop("_own") for test in (">", "="))
+        overall = overall.selectExpr(*by, "reviewer_median AS overall_median")
     adjustment = f"(overall_median - reviewer_median) * {factor}D AS adjustment"
     return lookup(own, overall, by).selectExpr("*", adjustment)
 

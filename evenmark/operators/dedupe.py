@@ -28,7 +28,9 @@ def one_row_per(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def require_copies(rows: DataFrame, keys: Sequence[str]) -> None:
     """Fail unless rows with equal keys are copies. Only the keys and a hash of each row are shuffled."""
-    hashed = rows.selectExpr(*keys, "xxhash64(to_json(struct(*))) AS _content")
+    # A hash skips nulls, so without the flags a value could move to the next column unnoticed.
+    content = ", ".join(f"{name}, isnull({name})" for name in map(quoted, rows.columns))
+    hashed = rows.selectExpr(*keys, f"xxhash64({content}) AS _content")
     compared = hashed.groupBy(*keys).agg(F.expr("min(_content) != max(_content) AS _differ"))
     if example := compared.where("_differ").drop("_differ").first():
         raise ValueError(f"two different rows for {example.asDict()}")

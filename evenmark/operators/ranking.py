@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from evenmark.functions import ColumnOrName
 from evenmark.operators.joins import lookup
 from evenmark.operators.ordered import RunningTotal, walk
+from evenmark.operators.skew import split_by_size
 from evenmark.policy import COHORT, INTERVIEW_PLACES
-from evenmark.workspace import tabled
 
 
 def best_first(*scores: ColumnOrName, tie_break: str = "cas_id") -> list[Column]:
@@ -34,19 +34,18 @@ def medians_by_sorting(rows: DataFrame, by: Sequence[str], value: str) -> DataFr
 
     That aggregate keeps a group's distinct values in one task, while this walks through them in pieces.
     """
-    counts = tabled(rows.groupBy(*by, value).agg(F.expr("count(*) AS tied")))
-    totals = counts.groupBy(*by).agg(F.expr("sum(tied) AS total"))
-    walked = lookup(walk(counts, by, [value], {"through": RunningTotal("tied")}), totals, by)
-    middle = walked.where("total BETWEEN 2 * (through - tied) AND 2 * through")
+    middle = value_standings(rows, by, value).where("total BETWEEN 2 * below AND 2 * (below + tied)")
     return middle.groupBy(*by).agg(F.avg(value).alias(value))
 
 
 def value_standings(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """For each distinct value of a group, how many rows are ``below``, ``tied`` and ``above``, of ``total``.
 
-    The window runs over counts per distinct value, never over the rows themselves.
+    The window runs over counts per distinct value, never over the rows themselves, and in pieces if a group has too
+    many distinct values for one task.
     """
     counts = rows.groupBy(*by, value).agg(F.expr("count(*) AS tied"))
+    counts, crowded = split_by_size(counts, by)
     ascending = Window.partitionBy(*by).orderBy(value)
     tied = F.sum("tied")
     totals = counts.withColumns(
@@ -55,6 +54,9 @@ def value_standings(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame
             "total": tied.over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         }
     )
+    if crowded is not None:
+        walked = walk(crowded, by, [value], {"_through": RunningTotal("tied")})
+        totals = totals.unionByName(lookup(walked, crowded.groupBy(*by).agg(tied.alias("total")), by))
     return totals.selectExpr("* EXCEPT (_through)", "_through - tied AS below", "total - _through AS above")
 
 

@@ -42,6 +42,11 @@ def is_small(rows: DataFrame) -> bool:
     return _largest_input_bytes(rows) <= _setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table that is read straight from small files for broadcast. A larger one is left to be shuffled."""
+    return table.hint("broadcast") if is_small(table) else table
+
+
 def _may_be_crowded(rows: DataFrame) -> bool:
     spark = rows.sparkSession
     safe_bytes = min(_setting(spark, SMALL_INPUT_BYTES), max_group_rows(spark) * _LEAST_ROW_BYTES)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions import cells
-from evenmark.functions.aggregates import quartiles
+from evenmark.functions.aggregates import QUARTILE_NAMES
 from evenmark.functions.labels import unite
+from evenmark.functions.rowwise import array_quartiles
 from evenmark.layouts import APPLICATION, PHASE_TWO, VIDEO, VOTE_FIELDS
 from evenmark.operators import columns, profiles, summaries
 from evenmark.operators.abbreviations import with_abbreviations
@@ -15,8 +16,8 @@ from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.dedupe import one_row_per, require_copies
 from evenmark.operators.joins import lookup, star_join
 from evenmark.operators.ranking import add_rank, best_first
-from evenmark.operators.reshape import slot_columns
 from evenmark.operators.reviews import tidy_reviews
+from evenmark.operators.skew import broadcast_if_small
 from evenmark.policy import CANDIDATE
 from evenmark.session import run_together
 from evenmark.sources.sheets import lay_out, write_per_cohort, write_sheet
@@ -64,8 +65,9 @@ def application_sheet(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     export = read_table(spark, data_dir, "app_exports_phased")
     first_phase = read_cohorts(spark, data_dir, "cycle_year", "track", phase=1)
-    people = lookup(_names_and_typed_school(export), first_phase, ["cohort_id"], "inner")
-    sheet = rank_by_adjusted_median(people, tidy_reviews(export), sized_by=export)
+    candidates = lookup(export, broadcast_if_small(first_phase), ["cohort_id"], "inner")
+    people = _names_and_typed_school(candidates, "cycle_year", "track")
+    sheet = rank_by_adjusted_median(people, tidy_reviews(candidates), sized_by=export)
     return write_sheet(
         sheet.selectExpr(*SCORE_SHEET, "school", "cycle_year", "track"),
         f"{output_dir(spark, out_dir)}/application_sheet",
@@ -114,13 +116,13 @@ def application_video_sheet(spark: SparkSession, data_dir: str, out_dir: str | N
     people = profiles.clean_profiles(export)
     people = people.withColumn("app_name", unite(["last_name", "first_name"], ", ", missing="null"))
     people = with_abbreviations(people, rules, profiles.SHORT_SCHOOL)
-    details = [*summaries.remark_digest(";"), *_quartiles_and_slots(export), review_list()]
-    totals = total_application_and_video(people, tidy_reviews(export, [APPLICATION, VIDEO]), *details)
+    reviews = tidy_reviews(export, [APPLICATION, VIDEO])
+    totals = total_application_and_video(people, reviews, *summaries.remark_digest(";"), review_list())
     sheet = lay_out(columns.move_first(rank_by_total(totals, export), VIDEO_SHEET))
 
     scores = sheet.selectExpr(*CANDIDATE, "inline(reviews)")
     tables = {
-        "application_video_sheet": (sheet.drop("reviews"), ["sheet_rank"]),
+        "application_video_sheet": (_with_quartiles_and_slots(sheet, export), ["sheet_rank"]),
         "application_scores": (scores.where("kind = 'application'").drop("kind"), ["cas_id", "slot"]),
         "video_scores": (scores.where("kind = 'video'").drop("kind"), ["cas_id", "slot"]),
         "applicant_interests": (profiles.weighted_interests(sheet), ["cas_id", F.desc("preference")]),
@@ -134,18 +136,23 @@ def application_video_sheet(spark: SparkSession, data_dir: str, out_dir: str | N
     return sheet.selectExpr(*VIDEO_SHEET)
 
 
-def _names_and_typed_school(export: DataFrame) -> DataFrame:
+def _names_and_typed_school(export: DataFrame, *also: str) -> DataFrame:
     school = columns.only(columns.starting_with(export, "custom_questions"), "school")
-    return export.select(*CANDIDATE, *profiles.names(), cells.text(school).alias("school"))
+    return export.select(*CANDIDATE, *profiles.names(), cells.text(school).alias("school"), *also)
 
 
-def _quartiles_and_slots(export: DataFrame) -> list[Column]:
-    details = []
+def _with_quartiles_and_slots(sheet: DataFrame, export: DataFrame) -> DataFrame:
+    """Spread each candidate's array of ``reviews`` into columns."""
+    spreads, details = {}, []
     for prefix, block in {"app": APPLICATION, "vid": VIDEO}.items():
-        of_kind = f"kind = '{block.name}'"
+        own = f"filter(reviews, review -> review.kind = '{block.name}')"
         for infix, value in {"": "score", "adj_": "score_adj", "fit_": "fit"}.items():
-            p25, median, p75 = quartiles(F.expr(f"IF({of_kind}, {value}, NULL)"), f"{prefix}_{infix}")
-            details += [p25, median, p75] if value == "fit" else [p25, p75]
-        numbers = [slot.number for slot in block.slots(export.columns)]
-        details += slot_columns({f"{prefix}_score": "score_adj", f"{prefix}_fit": "fit"}, numbers, of_kind)
-    return details
+            spreads[stem := f"{prefix}_{infix}"] = array_quartiles(F.expr(f"{own}.{value}"))
+            wanted = (place for place in range(3) if value == "fit" or QUARTILE_NAMES[place] != "median")
+            details += (f"{stem}[{place}] AS {stem}{QUARTILE_NAMES[place]}" for place in wanted)
+        for name, value in {"score": "score_adj", "fit": "fit"}.items():
+            details += (
+                f"get(filter({own}, review -> review.slot = {number}), 0).{value} AS {prefix}_{name}_{number}"
+                for _, number, _ in block.slots(export.columns)
+            )
+    return sheet.withColumns(spreads).selectExpr(*sheet.drop("reviews").columns, *details)

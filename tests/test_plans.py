@@ -5,6 +5,7 @@ import re
 import pytest
 
 from evenmark.jobs import JOBS
+from evenmark.sources import sheets
 
 
 def final_plan(result) -> str:
@@ -39,3 +40,13 @@ def test_only_the_needed_columns_of_a_wide_export_are_read(verbose, awkward_dir)
 def test_the_stage_filter_reaches_the_feed_scan(verbose, awkward_dir):
     plan = final_plan(JOBS["adjustment_sensitivity"](verbose, awkward_dir))
     assert "EqualTo(stage,application)" in plan and "note" not in plan
+
+
+@pytest.mark.parametrize(("name", "most"), [("application_sheet", 9), ("panel_report", 9)])
+def test_a_sheet_needs_few_shuffles_even_if_spark_broadcasts_nothing(spark, awkward_dir, monkeypatch, name, most):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    computed = []
+    monkeypatch.setattr(sheets, "lay_out", lambda sheet: computed.append(sheet) or sheet.limit(0))
+    JOBS[name](session, awkward_dir)
+    assert len(re.findall(r"- Exchange ", final_plan(*computed))) <= most
