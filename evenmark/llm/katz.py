@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.llm.arrays import text_slices
@@ -34,6 +34,9 @@ SLICE_BYTES = 6 * MEGABYTE
 # At most this many of the most frequent words are broadcast. They get short codes, and the model stays the same.
 MAX_FREQUENT_WORDS = 1 << 20
 
+_NGRAMS = "shard long, parcel binary"
+_CONTEXTS = "shard long, context long, total long, denominator long, backoff double"
+
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -50,6 +53,36 @@ class KatzModel:
     ngrams: DataFrame
     contexts: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, with both tables partitioned by shard, so that it outlives the session."""
+        layout, unigrams = self.layout.value, self.unigrams
+        summary = {
+            "shards": layout.shards,
+            "frequent": layout.frequent.to_numpy(),
+            "parts": layout.parts.astype(np.int64),
+            "tokens": unigrams.tokens,
+            "words": unigrams.words,
+            "freed": unigrams.freed,
+            "factors": list(self.factors.values()),
+        }
+        for name, table in {"ngrams": self.ngrams, "contexts": self.contexts}.items():
+            table.repartition("shard").write.partitionBy("shard").parquet(f"{folder}/{name}")
+        self.ngrams.sparkSession.createDataFrame(pa.Table.from_pylist([summary])).write.parquet(f"{folder}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        """A model that :meth:`save` wrote."""
+        summary = spark.read.parquet(f"{folder}/summary").first()
+        factors = dict(enumerate(map(np.array, summary.factors), start=1))
+        frequent, parts = pd.Index(summary.frequent, np.int64), np.array(summary.parts, np.uint64)
+        return cls(
+            spark.sparkContext.broadcast(Layout(len(factors), summary.shards, frequent, parts)),
+            Unigrams(summary.tokens, summary.words, factors[1], summary.freed),
+            factors,
+            spark.read.schema(_NGRAMS).parquet(f"{folder}/ngrams"),
+            spark.read.schema(_CONTEXTS).parquet(f"{folder}/contexts"),
+        )
+
 
 def train_katz(
     docs: DataFrame,
@@ -81,10 +114,7 @@ def train_katz(
 
     last_words = counts.select("shard", F.explode("words").alias("word")).join(vocabulary.hint("shuffle_hash"), "word")
     by_shard = counts.selectExpr("shard AS shard", "parcel").groupBy("shard").cogroup(last_words.groupBy("shard"))
-    ngrams = by_shard.applyInArrow(
-        lambda shard, words: _add_word_counts(layout.value, shard, words), "shard long, parcel binary"
-    )
-    ngrams = tabled(ngrams)
+    ngrams = tabled(by_shard.applyInArrow(lambda shard, words: _add_word_counts(layout.value, shard, words), _NGRAMS))
     release(vocabulary, counts)
     return KatzModel(layout, unigrams, factors, ngrams, _contexts(ngrams, layout, unigrams, factors))
 

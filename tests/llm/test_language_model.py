@@ -9,7 +9,7 @@ from functools import cache
 import pytest
 
 from evenmark.llm.good_turing import discount_factors
-from evenmark.llm.katz import train_katz
+from evenmark.llm.katz import KatzModel, train_katz
 from evenmark.llm.lm_scoring import score_documents
 from evenmark.llm.queries import language_model_scores
 from tests.helpers import lose_executors, rows_of
@@ -110,6 +110,14 @@ def test_rows_that_share_an_id_add_up_and_a_very_long_text_counts_whole(spark):
     assert rows_of(score_documents(model, documents(spark, []))) == []
 
 
+def test_a_saved_model_scores_alike(spark, texts, tmp_path):
+    docs = documents(spark, enumerate(texts))
+    model = train_katz(docs.where("doc_id % 2 = 0"), order=3, shard_tokens=2000)
+    model.save(str(tmp_path))
+    assert len(list(tmp_path.glob("ngrams/shard=*"))) > 1
+    assert rows_of(score_documents(KatzModel.load(spark, str(tmp_path)), docs)) == rows_of(score_documents(model, docs))
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     scored = score_documents(train_katz(documents(spark, [])), documents(spark, [(1, "a b")]))
     assert rows_of(scored) == [(1, 3, 0, 0, 0)]
