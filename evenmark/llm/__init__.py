@@ -1,5 +1,6 @@
 """Preparing text corpora for language-model training: filtering, deduplication, scoring, tokenizing and packing.
 
-The operators take a DataFrame with an integer ``doc_id`` and a string ``text``. They read whole texts and ignore
-any other column, whatever its name. The rest of the library does not depend on this subpackage.
+The operators take a DataFrame with an integer ``doc_id`` and a string ``text``. They read whole texts, however
+long, and ignore any other column, whatever its name. Where texts are taken apart, bytes that are not valid UTF-8 read
+as U+FFFD. The rest of the library does not depend on this subpackage.
 """

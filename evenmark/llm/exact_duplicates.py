@@ -22,7 +22,8 @@ def find_exact_copies(docs: DataFrame, carry: Sequence[str] = (), prefix_chars:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``carry`` columns.
 
     Of equal texts the largest id stays. A null text equals the empty one, and a null id is smaller than any other.
-    Repeated rows each count in ``group_size`` and get the same answer. An empty table gives an empty result.
+    Repeated rows each count in ``group_size`` and get the same answer. Texts of any length are compared to their
+    end, other columns are ignored, and an empty table gives an empty result.
     """
     row = F.struct("doc_id", *map(quoted, carry)).alias("row")
     outlines = tabled(docs.select(row, *_outline(prefix_chars)))

@@ -123,7 +123,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, paragraph_break: str = P
     """For every row: ``doc_id``, its confirmed ``licenses``, whether it ``needs_review``, and all its ``notices``.
 
     A document needs review if it has a notice that is unknown or not confirmed. A null or empty text has no notices.
-    Rows that share an id, or have none, each get the notices of all of them. An empty table gives an empty result.
+    Rows that share an id, or have none, each get the notices of all of them. Texts and paragraphs of any length are
+    read whole, other columns are ignored, and an empty table gives an empty result.
     """
     notice = F.struct("paragraph_no", "family", "probability", "template_share", "confirmed")
     found = classify_paragraphs(docs, model, paragraph_break)

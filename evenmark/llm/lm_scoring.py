@@ -39,8 +39,9 @@ def score_documents(model: KatzModel, docs: DataFrame, task_tokens: int = TASK_T
     """Per ``doc_id``: ``n_tokens`` with the end, ``n_known`` to the model, and two log10 probabilities of the text.
 
     ``score`` is the model's, and ``base_score`` that of :meth:`Unigrams.log_baseline`. Both are always finite. A
-    null text is empty. Rows that share an id, or have none, are parts of one document and their figures add up. An
-    empty table gives an empty result. A shard with more than ``task_tokens`` to score is copied to several tasks.
+    null text is empty. Rows that share an id, or have none, are parts of one document and their figures add up.
+    Texts of any length count whole, other columns are ignored, and an empty table gives an empty result. A shard with
+    more than ``task_tokens`` to score is copied to several tasks.
     """
     layout, unigrams, factors = model.layout, model.unigrams, model.factors
     docs = ids_and_texts(docs)

@@ -39,8 +39,9 @@ def find_near_copies(docs: DataFrame, matcher: Matcher = Matcher(), block_texts:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it reaches) and ``kept``.
 
     A null or blank text has no shingles and is linked with nothing, as is a row without an id. Rows that share an
-    id are one document, linked to whatever any of them matches. A similarity equal to the threshold links. An empty
-    table gives an empty result. ``block_texts`` changes how the work is divided and never the result.
+    id are one document, linked to whatever any of them matches. A similarity equal to the threshold links. Texts
+    of any length count whole, other columns are ignored, and an empty table gives an empty result. ``block_texts``
+    changes how the work is divided and never the result.
     """
     docs = ids_and_texts(docs)
     sketch_columns = "doc_id long, n_shingles long, text_bytes long, set_hash binary, signature binary"
@@ -167,7 +168,7 @@ def _verify(docs: DataFrame, tiles: DataFrame, matcher: Matcher) -> DataFrame:
     """Bring each text to its tiles, and find the links there that connect different components."""
     tiles = tabled(tiles)
     wanted = Sieve(tiles.select("id")).passing(docs, ["doc_id"])
-    texts = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("text").alias("text"))
+    texts = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.make_valid_utf8("text")).alias("text"))
     filled = texts.join(tiles.hint("shuffle_hash"), "id").withColumn("text", F.explode("text"))
     return filled.groupBy("tile").applyInArrow(lambda tile: _verified_links(matcher, tile), LINKS)
 

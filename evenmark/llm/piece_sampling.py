@@ -52,7 +52,8 @@ def sampled_pieces(
 
     An ``alpha`` of 0 makes all segmentations equally likely, and a large one gives the most probable. Rows with
     equal text and key, null included, get equal ids; change ``seed`` for each epoch. To lose nothing, the text is
-    not normalised beyond the usual leading space, and characters that are no piece become byte pieces.
+    not normalised beyond the usual leading space, and characters that are no piece become byte pieces. Being a
+    column, this works on texts of any length in any table, whatever its other columns and however few its rows.
     """
     if not vocabulary.has_byte_fallback:
         raise ValueError("lossless encoding needs a model with byte fallback")
@@ -66,7 +67,7 @@ def sampled_pieces(
             for rows in text_slices(texts, _SLICE_BYTES):
                 yield sample_ids(shared.value, texts[rows], keys[rows].to_numpy().view(np.uint64), alpha)
 
-    return sample(text, F.xxhash64(F.lit(seed), key))
+    return sample(F.make_valid_utf8(text), F.xxhash64(F.lit(seed), key))
 
 
 def decoded_text(vocabulary: PieceVocabulary, ids: ColumnOrName = "ids") -> Column:

@@ -51,7 +51,7 @@ def text_column(
             for rows in text_slices(texts, slice_bytes):
                 yield compute(texts[rows])
 
-    return by_slices(text)
+    return by_slices(F.make_valid_utf8(text))
 
 
 def map_texts(
@@ -65,7 +65,7 @@ def map_texts(
             for part in text_slices(batch["text"], slice_bytes):
                 yield pa.record_batch(compute(batch[part]))
 
-    return rows.mapInArrow(by_slices, returns)
+    return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(by_slices, returns)
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

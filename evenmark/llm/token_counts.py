@@ -20,6 +20,7 @@ def token_count(vocabulary: PieceVocabulary, text: ColumnOrName = "text") -> Col
     """How many pieces a whole text has after the model's own normalisation; 0 if it is null or empty.
 
     An unknown character counts as its UTF-8 bytes. For a model without byte fallback, a run of them counts as one.
+    Being a column, this counts each row by itself, however long or often repeated, and whatever the other columns.
     """
     shared = SparkSession.active().sparkContext.broadcast(vocabulary)
     return text_column(text, lambda texts: pa.array(count_pieces(shared.value, texts)), "long", 16 * MEGABYTE)

@@ -87,7 +87,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
-    """The rows, unchanged, that score below ``toxic_from``. Each row is judged by its text alone."""
+    """The rows, unchanged and with all their columns, that score below ``toxic_from``; one just at it goes.
+
+    Each row is judged by its whole text alone, whether its id is null or repeated. An empty table stays empty.
+    """
     return docs.where(model.score() < toxic_from)
 
 

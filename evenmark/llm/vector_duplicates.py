@@ -65,8 +65,8 @@ def find_similar_vectors(vectors: DataFrame, threshold: float, block_vectors: in
 
     Rows are linked if their labels and lengths are equal and their cosine is at least ``threshold``. A row links
     with nothing if its id, label or vector is null, or the vector is empty, zero or has a null or non-finite
-    component. Repeated rows link with each other, and rows that share an id share a component. An empty table
-    gives an empty result.
+    component. Repeated rows link with each other, and rows that share an id share a component. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     if threshold > 1:
         raise ValueError("no cosine is above 1")

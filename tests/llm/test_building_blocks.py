@@ -13,6 +13,7 @@ from evenmark.llm import sieve
 from evenmark.llm.arrays import text_slices
 from evenmark.llm.components import LINKS, connected_components
 from evenmark.llm.parcels import address, unpack
+from evenmark.llm.tasks import map_texts, text_column
 from evenmark.llm.words import hashed_words
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import cluttered, documents
@@ -37,6 +38,13 @@ def test_slices_hold_every_text_once(texts, max_bytes):
     assert [text for rows in text_slices(pa.array(texts, pa.string()), max_bytes) for text in texts[rows]] == texts
 
 
+def test_tasks_get_valid_texts_even_from_broken_bytes(spark):
+    broken = spark.sql("SELECT string(X'61FF62') AS text")
+    expected = [("a\N{REPLACEMENT CHARACTER}b",)]
+    assert rows_of(broken.select(text_column("text", lambda texts: pa.array(texts.to_pylist()), "string"))) == expected
+    assert rows_of(map_texts(broken, lambda batch: batch.to_pydict(), "text string")) == expected
+
+
 def test_parcels_deliver_every_record_to_its_shard():
     fields = np.random.default_rng(0).integers(0, 2**64, (3, 500), np.uint64)
     parcels = address(fields, fields[0] % 7)
