@@ -5,7 +5,8 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
 from weakref import WeakKeyDictionary
@@ -66,18 +67,27 @@ def tabled(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{shared_dir(spark)}/table-{uuid.uuid4().hex}"
-    usual_cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _dropping_shuffle_files(spark):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual_cleanup)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     _made_on_the_way.get([]).append(table)
     return table
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Turn the cleanup on for a write. Of several threads, only one that found it off turns it off again."""
+    was_off = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+    if was_off:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+
+
 def settled(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
     """The result of a step, :func:`tabled`, with all tables released that the step made on its way."""
     outer = _made_on_the_way.set(made := [])
