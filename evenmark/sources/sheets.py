@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from evenmark.functions import ColumnOrName
 from evenmark.operators.joins import drop_matching, keep_matching
+from evenmark.operators.reshape import stack
 from evenmark.operators.skew import task_count
 from evenmark.policy import COHORT
 from evenmark.sources.csv_files import FILE_COLUMNS, WRITE_OPTIONS, flatten_arrays
@@ -16,9 +17,6 @@ from evenmark.workspace import checkpointed, exists, tabled
 # A longer sheet continues in further files, each small enough for a spreadsheet program.
 ROWS_PER_FILE = 1_000_000
 
-# What Spark calls the folder of a null key.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 
 def replacing(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces the folders it has rows for, once all are complete, and leaves the rest."""
@@ -29,20 +27,19 @@ def write_per_year(rows: DataFrame, path: str, covering: DataFrame) -> DataFrame
     """Replace the years of a Parquet table that ``rows`` has, and return all that the table then holds.
 
     Other years stay as they are, except that they lose the cohorts in ``covering``, which have moved or are empty now.
+    Spark replaces only a folder that it writes to, so a year that loses everything keeps one row of nulls.
     """
-    spark = rows.sparkSession
 
     def stored() -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return table.where("cohort_id IS NOT NULL").select(*rows.columns)
 
-    if exists(spark, path):
-        rows = tabled(rows)
-        cohorts, other_years = covering.select(*COHORT), drop_matching(stored(), rows.select("cycle_year"))
-        outdated = tabled(keep_matching(other_years, cohorts).select("cycle_year").distinct())
+    if exists(rows.sparkSession, path):
+        new, cohorts = tabled(rows), covering.select(*COHORT)
+        moved = keep_matching(drop_matching(stored(), new.select("cycle_year")), cohorts)
+        outdated = tabled(moved.select("cycle_year").distinct())
         remaining = tabled(drop_matching(keep_matching(stored(), outdated), cohorts))
-        for (year,) in outdated.collect():
-            of_year = remaining.where(F.col("cycle_year").eqNullSafe(year)).drop("cycle_year")
-            of_year.write.mode("overwrite").parquet(f"{path}/cycle_year={_NULL_FOLDER if year is None else year}")
+        rows = stack([new, remaining, drop_matching(outdated, remaining.select("cycle_year"))])
     replacing(rows, ["cycle_year"]).parquet(path)
     return stored()
 
