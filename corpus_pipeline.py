@@ -5,6 +5,8 @@ the last return the columns that they were given. Every result is written as Par
 back, so that the loss of an executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from evenmark.llm.exact_duplicates import drop_exact_copies
@@ -13,6 +15,7 @@ from evenmark.llm.queries import plan_sequences, toxicity_model
 from evenmark.llm.secret_scan import redact_secrets
 from evenmark.llm.toxicity import drop_toxic
 from evenmark.operators.skew import use_all_cores
+from evenmark.session import build_session
 from evenmark.sources.tables import read_table
 from evenmark.workspace import release, settled
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         given, docs = docs, settled(stage, spark, docs, sf_dir)
         release(given)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents and labels")
+    parser.add_argument("out", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.out)
