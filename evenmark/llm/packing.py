@@ -37,7 +37,7 @@ def cut_into_pieces(
     """
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
     columns = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_texts(ids_and_texts(docs), partial(_cut, encoder, end_id, sequence_tokens), columns, 2 * MEGABYTE)
+    return map_texts(ids_and_texts(docs), partial(_cut, encoder, end_id, sequence_tokens), columns, 8 * MEGABYTE)
 
 
 def place_pieces(

@@ -1,9 +1,10 @@
 """Token ids from a Hugging Face ``tokenizers`` file, for batches of texts."""
 
 import os
+import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +12,18 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from evenmark.llm.arrays import Ragged
-from evenmark.llm.words import numbered_items, numbered_words
+from evenmark.llm.words import numbered_words
 
 # A worker remembers the ids of this many words, each up to this long.
 CACHED_WORDS = 1 << 20
 CACHED_WORD_CHARS = 32
 
-_ENCODED_AT_ONCE = 256
+# Latin letters, of which no two combine under Unicode normalisation, and the marks that commonly end a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
+_ENDINGS = ".,;:!?"
+
+# A shortcut is taken only for a tokenizer that gives the same ids with it as without on this text.
+_PROBE = " It's  a\ttest,\n\n12 of\r\nthem . \v(Done)\f Éléphant. camelCase! STRAẞE; große? Aa:"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -29,7 +35,7 @@ class TextEncoder:
     """Gives the same ids as the tokenizer does for a whole text, without adding special tokens.
 
     A tokenizer that drops white space treats each word by itself. Then every distinct word is encoded once and
-    remembered for later batches, which is about ten times as fast as encoding the texts.
+    remembered for later batches, which is several times as fast as encoding the texts.
     """
 
     def __init__(self, path: str | Path):
@@ -38,27 +44,30 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Each text's ids as unsigned 32-bit numbers. A null text has none."""
-        if self._works_by_word:
-            units, text_units = numbered_words(texts)
+        if self._word_encoder:
+            words, (order, first_units) = numbered_words(texts)
+            encoded = self._encode_words(words.to_numpy(zero_copy_only=False).tolist())
+            units = pa.array(encoded, pa.large_binary()).take(order)
         else:
-            units, text_units = numbered_items(pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts.fill_null("")))
-        ids = pa.array(self._encode_units(units.to_pylist()), pa.large_binary()).take(text_units.values)
-        _, bounds, data = ids.buffers()
-        offsets = np.frombuffer(bounds, np.int64, len(ids) + 1)[text_units.offsets] // 4
+            units = pa.array([self._encode_text(text or "") for text in texts.to_pylist()], pa.large_binary())
+            first_units = np.arange(len(texts) + 1)
+        _, bounds, data = units.buffers()
+        offsets = np.frombuffer(bounds, np.int64, len(units) + 1)[first_units] // 4
         return Ragged(np.frombuffer(data, np.uint32, offsets[-1]), offsets)
 
-    def _encode_units(self, units: list[str]) -> list[bytes]:
-        found = list(map(self._cache.get, units))
-        for places in batched((place for place, ids in enumerate(found) if ids is None), _ENCODED_AT_ONCE):
-            new = [units[place] for place in places]
-            room = len(self._cache) < CACHED_WORDS
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, unit, encoding in zip(places, new, encodings):
-                found[place] = ids = array("I", encoding.ids).tobytes()
-                if room and len(unit) <= CACHED_WORD_CHARS:
-                    self._cache[unit] = ids
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        found, encode = list(map(self._cache.get, words)), self._word_encoder
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            found[place] = encode(word)
+            if len(self._cache) < CACHED_WORDS and len(word) <= CACHED_WORD_CHARS:
+                self._cache[word] = found[place]
         return found
 
+    def _encode_text(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # A task has one core, so the library's own threads would only take time from other tasks.
@@ -69,9 +78,31 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _works_by_word(self) -> bool:
-        probe = " It's  a\ttest,\n\n12 of\r\nthem . \v(Done)\f"
-        whole, *words = self._tokenizer.encode_batch_fast([probe, *probe.split()], add_special_tokens=False)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        spaced = any(token.content.split() != [token.content] for token in added)
-        return not spaced and whole.ids == [token for word in words for token in word.ids]
+    def _word_encoder(self) -> Callable[[str], bytes] | None:
+        """The fastest way to encode single words that suits this tokenizer, if any does."""
+        added = (f" a{token.content}a." for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = _PROBE + "".join(added)
+        ways = (self._plain_word_encoder(), self._encode_text)
+        return next((way for way in ways if b"".join(map(way, probe.split())) == self._encode_text(probe)), None)
+
+    def _plain_word_encoder(self) -> Callable[[str], bytes]:
+        """An encoder that hands words of plain letters straight to the tokenizer's model.
+
+        Normalising and splitting take most of the library's time, and for such words they only respell each letter.
+        """
+        tokenizer, respelt = self._tokenizer, {}
+        for letter in _LETTERS if tokenizer.pre_tokenizer else "":
+            word = tokenizer.normalizer.normalize_str(f"a{letter}a") if tokenizer.normalizer else f"a{letter}a"
+            parts = [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+            if len(parts) == 1 and parts[0][0] == parts[0][-1] == "a":
+                respelt[letter] = parts[0][1:-1]
+        split_plain = re.compile(f"([a{''.join(respelt)}]+)([{_ENDINGS}]?)").fullmatch
+        table, tokenize = str.maketrans(respelt), tokenizer.model.tokenize
+        endings = {mark: self._encode_text(mark) for mark in ("", *_ENDINGS)}
+
+        def encode(word: str) -> bytes:
+            if not (plain := split_plain(word)):
+                return self._encode_text(word)
+            return array("I", [token.id for token in tokenize(plain[1].translate(table))]).tobytes() + endings[plain[2]]
+
+        return encode

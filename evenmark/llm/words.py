@@ -35,13 +35,12 @@ def hashed_words(texts: pa.Array) -> Ragged:
     return Ragged(hashes, np.searchsorted(starts, bounds))
 
 
-def numbered_items(lists: pa.ListArray) -> tuple[pa.Array, Ragged]:
-    """The distinct items of some lists, and the lists as indexes into those, so that each is worked on once."""
-    encoded = lists.flatten().dictionary_encode()
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets_of(lengths))
-
-
 def numbered_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    """Like :func:`numbered_items` for the words of texts. A blank text has the empty word, a null text none."""
-    return numbered_items(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts)))
+    """The distinct words of some texts, and the texts as indexes into those, so that each word is worked on once.
+
+    A blank text has the empty word, and a null text none.
+    """
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    encoded = words.flatten().dictionary_encode()
+    lengths = pc.list_value_length(words).fill_null(0).to_numpy()
+    return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets_of(lengths))
