@@ -33,7 +33,7 @@ def cut_into_pieces(
 
     A piece has ``doc_id``, ``start`` (tokens of its document before it), ``length``, ``doc_tokens`` and ``ids``, as
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is cut by itself,
-    whether its id is null or repeated.
+    however long it is and whether its id is null or repeated. Other columns are ignored.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
     columns = "doc_id long, start long, length long, doc_tokens long, ids binary"
