@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenmark.llm.tasks import ship_package
+from evenmark.llm.tasks import prepare_session
 from evenmark.operators.joins import lookup
 from evenmark.workspace import release, tabled
 
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     hooking and shortcutting (Liu and Tarjan, "Simple Concurrent Connected Components Algorithms", 2022) then join
     the stars. No round adds links, none gathers an id's links in one task, and each is kept in the shared folder.
     """
-    ship_package(links.sparkSession)
+    prepare_session(links.sparkSession)
     given = tabled(links.where("id != linked_id"))
     shares = given.coalesce(given.count() // links_per_task + 1)
     current = tabled(shares.mapInArrow(partial(_reduce_to_stars, at_once=links_per_task), LINKS))

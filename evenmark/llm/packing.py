@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from evenmark.llm.arrays import offsets_of, owners_of, ranges
-from evenmark.llm.tasks import MEGABYTE, ids_and_texts, map_texts, ship_package
+from evenmark.llm.tasks import MEGABYTE, ids_and_texts, map_texts, prepare_session
 from evenmark.llm.tokenizing import TextEncoder
 from evenmark.workspace import tabled
 
@@ -49,7 +49,7 @@ def place_pieces(
     plan is wanted. Pieces of equal length are placed in the order of their id and start, which makes the result
     independent of the input's partitions. An empty table gives an empty result.
     """
-    ship_package(pieces.sparkSession)
+    prepare_session(pieces.sparkSession)
     pieces = tabled(pieces.drop(*_PLACEMENT))
     groups = max(1, -(-pieces.count() // group_pieces))
     # A group's sequences are numbered from its own multiple of 2 ** 32.

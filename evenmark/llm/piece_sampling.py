@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from evenmark.functions import ColumnOrName
 from evenmark.llm.arrays import GOLDEN_GAMMA, Ragged, extend_hash, mix, offsets_of, text_slices
 from evenmark.llm.pieces import Lattice, PieceVocabulary, utf8_lengths
-from evenmark.llm.tasks import MEGABYTE, ship_package
+from evenmark.llm.tasks import MEGABYTE, prepare_session
 
 ALPHA = 0.5
 
@@ -58,7 +58,7 @@ def sampled_pieces(
     if not vocabulary.has_byte_fallback:
         raise ValueError("lossless encoding needs a model with byte fallback")
     spark = SparkSession.active()
-    ship_package(spark)
+    prepare_session(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
@@ -72,7 +72,7 @@ def sampled_pieces(
 
 def decoded_text(vocabulary: PieceVocabulary, ids: ColumnOrName = "ids") -> Column:
     """The text that some ids spell; null for null ids. Control ids spell nothing, and broken UTF-8 becomes U+FFFD."""
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
     spellings = vocabulary.spellings
 
     @F.arrow_udf("binary")

@@ -21,7 +21,7 @@ MEGABYTE = 1 << 20
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
     """Let executors import this package. One that was submitted as an archive reaches them already."""
     root = Path(evenmark.__file__).parent
     if spark.sparkContext in _supplied or not root.is_dir():
@@ -43,7 +43,7 @@ def text_column(
     text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = MEGABYTE
 ) -> Column:
     """A column with one value per text, computed from about ``slice_bytes`` of whole texts at a time."""
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     @F.arrow_udf(returns)
     def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -58,7 +58,7 @@ def map_texts(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], returns: str, slice_bytes: int = MEGABYTE
 ) -> DataFrame:
     """Turn each run of rows with about ``slice_bytes`` in their ``text`` into any number of new rows."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     def by_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

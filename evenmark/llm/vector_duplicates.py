@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenmark.llm.components import merged, with_components
-from evenmark.llm.tasks import ship_package
+from evenmark.llm.tasks import prepare_session
 from evenmark.operators.joins import lookup, with_summary
 from evenmark.operators.skew import task_count
 from evenmark.workspace import release, tabled
@@ -70,7 +70,7 @@ def find_similar_vectors(vectors: DataFrame, threshold: float, block_vectors: in
     """
     if threshold > 1:
         raise ValueError("no cosine is above 1")
-    ship_package(vectors.sparkSession)
+    prepare_session(vectors.sparkSession)
     usable = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
                 AND forall(embedding, x -> abs(x) < double('infinity'))"""
     digest = "struct(xxhash64(label, embedding) AS high, xxhash64(embedding, label) AS low)"
