@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from evenmark.llm.arrays import text_slices
 from evenmark.llm.good_turing import MAX_DISCOUNTED, Unigrams, discount_factors, discounted
 from evenmark.llm.ngrams import Layout, keys_of, packing_order, tally, tokens_of
-from evenmark.llm.parcels import PARCELS, address, pack, unpack, unpack_all
+from evenmark.llm.parcels import PARCELS, Route, pack, unpack, unpack_all
 from evenmark.llm.tasks import MEGABYTE, map_texts
 from evenmark.operators.joins import lookup
 from evenmark.workspace import release, tabled
@@ -104,7 +104,8 @@ def train_katz(
     unigrams, layout = _study_vocabulary(vocabulary, order, shard_tokens, max_frequent_words)
     layout = docs.sparkSession.sparkContext.broadcast(layout)
 
-    dealt = map_texts(texts, partial(_count_ngrams, layout), PARCELS, SLICE_BYTES)
+    route = Route(layout.value.shards)
+    dealt = route.deliver(map_texts(texts, partial(_count_ngrams, layout, route), PARCELS, SLICE_BYTES))
     merged = dealt.groupBy("shard").applyInArrow(
         lambda parcels: _merge_counts(layout.value, parcels),
         "shard long, parcel binary, words array<long>, frequencies array<array<long>>",
@@ -144,11 +145,12 @@ def _study_vocabulary(
     return unigrams, Layout(order, shards, pd.Index(frequent["word"].to_numpy()), parts[parts > 1])
 
 
-def _count_ngrams(layout: Broadcast[Layout], batch: pa.RecordBatch) -> dict:
+def _count_ngrams(layout: Broadcast[Layout], route: Route, batch: pa.RecordBatch) -> dict:
     ngrams, _ = layout.value.ngrams(batch["text"])
     examples, counts = tally(ngrams)
     ngrams = ngrams.take(examples, axis=1)
-    return address(np.vstack([ngrams, counts.view(np.uint64)]), layout.value.shards_of(ngrams), packing_order(ngrams))
+    records = np.vstack([ngrams, counts.view(np.uint64)])
+    return route.send(records, layout.value.shards_of(ngrams), packing_order(ngrams))
 
 
 def _merge_counts(layout: Layout, parcels: pa.Table) -> pa.Table:

@@ -2,7 +2,7 @@
 
 Each token is sent, with its context, to the one shard that holds everything it can back off to. There the recursion
 gives its probability relative to that of the word alone. A word's own probability is added in the word's shard,
-which the next token visits; the beginning of a text stands in for its end. So a corpus is shuffled once, whatever
+which the next token visits; the beginning of a text stands in for its end. So a token makes one trip, whatever
 the model's order.
 """
 
@@ -19,7 +19,7 @@ from evenmark.llm.arrays import mix
 from evenmark.llm.good_turing import Unigrams, discounted
 from evenmark.llm.katz import SHARD_TOKENS, SLICE_BYTES, KatzModel, ngram_levels
 from evenmark.llm.ngrams import Layout, keys_of, packing_order
-from evenmark.llm.parcels import PARCELS, address, unpack, unpack_all
+from evenmark.llm.parcels import PARCELS, Route, unpack, unpack_all
 from evenmark.llm.tasks import ids_and_texts, map_texts
 from evenmark.workspace import tabled
 
@@ -44,14 +44,14 @@ def score_documents(model: KatzModel, docs: DataFrame, task_tokens: int = TASK_T
     more than ``task_tokens`` to score is copied to several tasks.
     """
     layout, unigrams, factors = model.layout, model.unigrams, model.factors
-    docs = ids_and_texts(docs)
+    docs, outward = ids_and_texts(docs), Route(layout.value.shards)
 
     def route(rows: DataFrame) -> DataFrame:
-        return map_texts(rows, partial(_route_tokens, layout), PARCELS, SLICE_BYTES)
+        return outward.deliver(map_texts(rows, partial(_send_tokens, layout, outward), PARCELS, SLICE_BYTES))
 
     load = (F.sum("records") / _PLANNING_SHARE / task_tokens).alias("load")
     loads = tabled(route(docs.sample(_PLANNING_SHARE, seed=0)).groupBy("shard").agg(load))
-    groups = int(4 * (loads.agg(F.sum("load")).first()[0] or 0)) + 1
+    back = Route(int(4 * (loads.agg(F.sum("load")).first()[0] or 0)) + 1)
     copied = loads.where("load > 1").select("shard", F.ceil("load").alias("copies"))
 
     def with_copies(rows: DataFrame) -> DataFrame:
@@ -65,8 +65,8 @@ def score_documents(model: KatzModel, docs: DataFrame, task_tokens: int = TASK_T
         to_each_copy(model.ngrams).withColumn("is_model", F.lit(True))
     )
     tasks = parcels.groupBy("shard", "copy").cogroup(to_each_copy(model.contexts).groupBy("shard", "copy"))
-    partial_scores = tasks.applyInArrow(lambda own, known: _score_shard(unigrams, factors, groups, own, known), PARCELS)
-    return partial_scores.groupBy("shard").applyInArrow(_add_up, _SCORES)
+    partial_scores = tasks.applyInArrow(lambda own, known: _score_shard(unigrams, factors, back, own, known), PARCELS)
+    return back.deliver(partial_scores).groupBy("shard").applyInArrow(_add_up, _SCORES)
 
 
 class _Shard:
@@ -103,14 +103,14 @@ class _Shard:
         return self._contexts.get_indexer(keys_of(contexts))
 
 
-def _route_tokens(layout: Broadcast[Layout], batch: pa.RecordBatch) -> dict:
+def _send_tokens(layout: Broadcast[Layout], outward: Route, batch: pa.RecordBatch) -> dict:
     ngrams, lengths = layout.value.ngrams(batch["text"])
     ids = np.repeat(batch["doc_id"].fill_null(_NO_ID).to_numpy().view(np.uint64), lengths)
-    return address(np.vstack([ngrams, ids]), layout.value.shards_of(ngrams), packing_order(ngrams))
+    return outward.send(np.vstack([ngrams, ids]), layout.value.shards_of(ngrams), packing_order(ngrams))
 
 
 def _score_shard(
-    unigrams: Unigrams, factors: dict[int, np.ndarray], groups: int, parcels: pa.Table, contexts: pa.Table
+    unigrams: Unigrams, factors: dict[int, np.ndarray], back: Route, parcels: pa.Table, contexts: pa.Table
 ) -> pa.Table:
     is_model = parcels["is_model"].to_numpy()
     shard = _Shard(unigrams, factors, parcels["parcel"].filter(is_model).to_pylist(), contexts)
@@ -123,7 +123,7 @@ def _score_shard(
         sums = [np.bincount(docs, weights) for weights in (None, counts > 0, *(-s / _SCORE_UNIT for s in scores))]
         parts.append(np.vstack([ids, np.rint(sums).astype(np.int64).view(np.uint64)]))
     records = np.concatenate(parts, axis=1)
-    return pa.table(address(records, mix(records[0]) % groups, records[0] & 0xFFFFFFFF))
+    return pa.table(back.send(records, mix(records[0]) % back.shards, records[0] & 0xFFFFFFFF))
 
 
 def _add_up(parcels: pa.Table) -> pa.Table:

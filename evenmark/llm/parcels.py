@@ -4,16 +4,19 @@ A Spark row costs some tens of bytes in a shuffle, several times as much as a to
 same place therefore travel together as a parcel, in which the bytes of equal significance lie side by side.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from evenmark.llm.arrays import run_offsets
 
 PARCELS = "shard long, records long, parcel binary"
+MAX_FAN_OUT = 2048
 
 
 def pack(fields: np.ndarray) -> bytes:
@@ -36,16 +39,47 @@ def unpack_all(parcels: Iterable[pa.BinaryScalar]) -> np.ndarray:
     return np.concatenate([unpack(parcel.as_py()) for parcel in parcels], axis=1)
 
 
-def address(fields: np.ndarray, shards: np.ndarray, order: np.ndarray | int = 0) -> dict:
-    """Rows of ``PARCELS``: one for each shard that some record goes to.
+class Route:
+    """The way to one of some number of shards.
 
-    Within a parcel, records follow ``order``, a number below 2 ** 36 that only serves to make them compress well.
+    A task that sent to millions of shards would put hardly more than one record into a parcel. So it sends to at most
+    ``MAX_FAN_OUT`` ranges of shards, and relays sort what they receive into ever narrower ranges.
     """
+
+    def __init__(self, shards: int):
+        self.shards, self._spans = shards, [1]
+        while self._spans[0] * MAX_FAN_OUT < shards:
+            self._spans.insert(0, self._spans[0] * MAX_FAN_OUT)
+
+    def send(self, fields: np.ndarray, shards: np.ndarray, order: np.ndarray | int = 0) -> dict:
+        """Within a task, turn records into rows of ``PARCELS``.
+
+        In a parcel they follow ``order``, a number below 2 ** 36 that only serves to make them compress well.
+        """
+        return _address(fields, shards, order, self._spans[0])
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """Pass what the tasks have sent through the relays, if any, until each parcel names its ``shard``."""
+        for span in self._spans[1:]:
+            gathered = sent.hint("rebalance", "shard").sortWithinPartitions("shard")
+            sent = gathered.mapInArrow(partial(_relay, span), PARCELS)
+        return sent
+
+
+def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        records = unpack_all(batch["parcel"])
+        yield pa.record_batch(_address(records[:-1], records[-1], np.arange(records.shape[1], dtype=np.uint64), span))
+
+
+def _address(fields: np.ndarray, shards: np.ndarray, order: np.ndarray | int, span: int) -> dict:
+    """A parcel for each range of ``span`` shards. Until a range is one shard, records carry theirs as a last field."""
     sequence = np.argsort(shards << 36 | order)
-    fields, shards = fields.take(sequence, axis=1), shards[sequence]
-    runs = run_offsets(shards)
+    fields = (np.vstack([fields, shards]) if span > 1 else fields).take(sequence, axis=1)
+    targets = shards[sequence] // span
+    runs = run_offsets(targets)
     return {
-        "shard": shards[runs[:-1]].astype(np.int64),
+        "shard": targets[runs[:-1]].astype(np.int64),
         "records": np.diff(runs),
         "parcel": pa.array([pack(fields[:, begin:end]) for begin, end in pairwise(runs)], pa.binary()),
     }

@@ -9,11 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from evenmark.llm import sieve
+from evenmark.llm import parcels, sieve
 from evenmark.llm.arrays import text_slices
 from evenmark.llm.components import LINKS, connected_components
-from evenmark.llm.parcels import address, unpack
-from evenmark.llm.tasks import map_texts, text_column
+from evenmark.llm.tasks import map_texts, prepare_session, text_column
 from evenmark.llm.words import hashed_words
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import cluttered, documents
@@ -45,12 +44,16 @@ def test_tasks_get_valid_texts_even_from_broken_bytes(spark):
     assert rows_of(map_texts(broken, lambda batch: batch.to_pydict(), "text string")) == expected
 
 
-def test_parcels_deliver_every_record_to_its_shard():
-    fields = np.random.default_rng(0).integers(0, 2**64, (3, 500), np.uint64)
-    parcels = address(fields, fields[0] % 7)
-    assert parcels["shard"].tolist() == list(range(7))
-    for shard, parcel in enumerate(parcels["parcel"].to_pylist()):
-        assert sorted(unpack(parcel).T.tolist()) == sorted(fields.T[fields[0] % 7 == shard].tolist())
+@pytest.mark.parametrize("fan_out", [3, 2048], ids=["through relays", "directly"])
+def test_parcels_deliver_every_record_to_its_shard(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
+    prepare_session(spark)
+    fields, route = np.random.default_rng(0).integers(0, 2**64, (3, 500), np.uint64), parcels.Route(20)
+    sent = pa.table(route.send(fields, fields[0] % 20))
+    delivered = rows_of(route.deliver(spark.createDataFrame(sent)))
+    assert len(sent) <= fan_out and [shard for shard, *_ in delivered] == list(range(20))
+    for shard, _, parcel in delivered:
+        assert sorted(parcels.unpack(parcel).T.tolist()) == sorted(fields.T[fields[0] % 20 == shard].tolist())
 
 
 @pytest.mark.parametrize("max_rows", [1, 1 << 20], ids=["overfull", "sparse"])

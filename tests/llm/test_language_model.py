@@ -8,6 +8,7 @@ from functools import cache
 
 import pytest
 
+from evenmark.llm import parcels
 from evenmark.llm.good_turing import discount_factors
 from evenmark.llm.katz import KatzModel, train_katz
 from evenmark.llm.lm_scoring import score_documents
@@ -72,7 +73,8 @@ def texts():
     ("order", "storage"),
     [(2, {}), (2, {"shard_tokens": 400, "max_frequent_words": 50}), (3, {"shard_tokens": 700}), (4, {})],
 )
-def test_scores_equal_the_plain_recursion_however_the_model_is_stored(spark, texts, order, storage):
+def test_scores_equal_the_plain_recursion_however_the_model_is_stored(spark, texts, monkeypatch, order, storage):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 5)
     training = [text for n, text in enumerate(texts) if n % 4 != 1]
     model = train_katz(cluttered(documents(spark, enumerate(training))), order, **storage)
     scored = score_documents(model, cluttered(documents(spark, enumerate(texts))), task_tokens=200)
