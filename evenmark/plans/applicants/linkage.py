@@ -54,7 +54,8 @@ def _best_matches(entered: DataFrame, contacts: DataFrame) -> DataFrame:
     """
     offered = contacts.where(f"{_FILLED} >= 2").selectExpr("cycle_year", "cas_id", _keys("false", "true"))
     people = offered.groupBy(*_KEY).agg(F.expr("count(*) AS matches"), F.expr("min(cas_id) AS cas_id"))
-    sought = entered.selectExpr("row_id", "cycle_year", _keys(f"{_FILLED} = 2", "false")).where(f"{_FILLED} >= 2")
+    lacks_one = f"{_FILLED} = 2"
+    sought = entered.selectExpr("row_id", "cycle_year", _keys(lacks_one, lacks_one)).where(f"{_FILLED} >= 2")
     found = lookup(sought, people, _KEY, "inner").groupBy("row_id", F.expr(f"{_FILLED} AS equal_fields"))
     levels = found.agg(F.expr("sum(matches) AS matches"), F.expr("IF(sum(matches) = 1, min(cas_id), NULL) AS cas_id"))
     best = levels.groupBy("row_id").agg(F.expr("max(struct(equal_fields, matches, cas_id)) AS best"))
@@ -69,4 +70,4 @@ def _keys(whole_any_third: str, partial_any_third: str) -> str:
         return f"struct({values}, {any_third} AS any_third)"
 
     keys = [key(None, whole_any_third), *(key(field, partial_any_third) for field in FIELDS)]
-    return f"inline(array({', '.join(keys)}))"
+    return f"inline(array_distinct(array({', '.join(keys)})))"

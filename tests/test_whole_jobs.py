@@ -184,14 +184,16 @@ def test_workbook_rows_are_linked_only_to_a_single_best_match(spark, tmp_path):
     rows = [{"row_id": n, "cohort_id": 1, **dict(zip(columns, row))} for n, row in enumerate(entered)]
     write_table(tmp_path, "contacts", [*contacts, contacts[0], contacts[0] | {"cas_id": 9, "cycle_year": 2020}])
     write_table(tmp_path, "cohorts", [{"cohort_id": 1, "cycle_year": 2019}])
-    data = write_table(tmp_path, "phase_two_scores", [*rows, rows[0] | {"row_id": 6, "cohort_id": 2}])
+    rows += [rows[0] | {"row_id": 6, "cohort_id": 2}, rows[0] | {"row_id": 7, "pharmacy_school": None}]
+    data = write_table(tmp_path, "phase_two_scores", rows)
     assert rows_of(JOBS["workbook_person_linkage"](spark, data, data)) == [
         (0, 1, 0, 1, 3, None),
         (1, 1, 1, 1, 2, None),
         (2, 1, None, 2, 2, None),
         (3, 1, 0, 1, 2, 0),
         *((row_id, 1 + row_id // 6, None, 0, None, None) for row_id in (4, 5, 6)),
+        (7, 1, None, 2, 2, None),
     ]
     assert rows_of(read_stored(spark, f"{data}/linked_workbook_rows"), "row_id", "cas_id") == [(0, 0), (1, 1), (3, 0)]
     reasons = rows_of(read_stored(spark, f"{data}/unlinked_workbook_rows"), "reason")
-    assert reasons == [("ambiguous",)] + [("unmatched",)] * 3
+    assert reasons == [("ambiguous",)] * 2 + [("unmatched",)] * 3
