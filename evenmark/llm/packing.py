@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def cut_into_pieces(
     """
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
     columns = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_texts(ids_and_texts(docs), partial(_cut, encoder, end_id, sequence_tokens), columns, 8 * MEGABYTE)
+    return map_texts(ids_and_texts(docs), partial(_cut, encoder, end_id, sequence_tokens), columns, 3 * MEGABYTE)
 
 
 def place_pieces(
@@ -96,11 +97,11 @@ def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 def _cut(encoder: Broadcast[TextEncoder], end_id: int, sequence_tokens: int, batch: pa.RecordBatch) -> dict:
     encoded = encoder.value.encode(batch["text"])
-    ids, doc_tokens = np.insert(encoded.values, encoded.offsets[1:], end_id), encoded.lengths + 1
+    ids, doc_tokens = np.insert(encoded.values, encoded.offsets[1:], end_id), encoded.lengths.astype(np.int64) + 1
     counts = -(-doc_tokens // sequence_tokens)
     docs, starts = owners_of(counts), ranges(0, counts) * sequence_tokens
     lengths = np.minimum(doc_tokens[docs] - starts, sequence_tokens)
-    buffers = [None, pa.py_buffer(4 * offsets_of(lengths).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+    buffers = [None, *map(pa.py_buffer, (4 * offsets_of(lengths).astype(np.int32), ids.astype("<u4", copy=False)))]
     return {
         "doc_id": batch["doc_id"].take(docs),
         "start": starts,
@@ -111,7 +112,8 @@ def _cut(encoder: Broadcast[TextEncoder], end_id: int, sequence_tokens: int, bat
 
 
 def _place(group: pa.Table, sequence_tokens: int) -> pa.Table:
-    longest_first = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-    pieces = pa.Table.from_struct_array(group["piece"]).sort_by(longest_first)
-    bins, offsets = first_fit(pieces["length"].to_pylist(), sequence_tokens)
+    pieces = pa.Table.from_struct_array(group["piece"])
+    order = pc.sort_indices(pieces, [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+    placed = first_fit(pieces["length"].take(order).to_pylist(), sequence_tokens)
+    bins, offsets = np.array(placed)[:, np.argsort(order)]
     return pieces.append_column("sequence_id", [group["first_id"].to_numpy() + bins]).append_column("offset", [offsets])

@@ -18,10 +18,21 @@ from evenmark.workspace import locate, shared_dir
 
 MEGABYTE = 1 << 20
 
+# A batch is held several times over outside the heap, so Spark's default of 64 MB takes much of an executor's overhead.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 * MEGABYTE
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def prepare_session(spark: SparkSession) -> None:
+    """Supply executors with this package, and keep the batches that they hand to it small unless told otherwise."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package. One that was submitted as an archive reaches them already."""
     root = Path(evenmark.__file__).parent
     if spark.sparkContext in _supplied or not root.is_dir():
@@ -39,6 +50,11 @@ def prepare_session(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def share_memory_with_numpy() -> None:
+    """In a task, let Arrow allocate from the C heap. Its own pool would hold on to memory that NumPy cannot reuse."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def text_column(
     text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = MEGABYTE
 ) -> Column:
@@ -47,6 +63,7 @@ def text_column(
 
     @F.arrow_udf(returns)
     def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        share_memory_with_numpy()
         for texts in batches:
             for rows in text_slices(texts, slice_bytes):
                 yield compute(texts[rows])
@@ -61,6 +78,7 @@ def map_texts(
     prepare_session(rows.sparkSession)
 
     def by_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share_memory_with_numpy()
         for batch in batches:
             for part in text_slices(batch["text"], slice_bytes):
                 yield pa.record_batch(compute(batch[part]))

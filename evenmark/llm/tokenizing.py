@@ -9,14 +9,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from evenmark.llm.arrays import Ragged
 from evenmark.llm.words import numbered_words
 
-# A worker remembers the ids of this many words, each up to this long.
-CACHED_WORDS = 1 << 20
-CACHED_WORD_CHARS = 32
+# A worker remembers words and their ids up to this size, which is about a million of them.
+CACHE_BYTES = 32 << 20
 
 # Latin letters, of which no two combine under Unicode normalisation, and the marks that commonly end a word.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
@@ -40,29 +40,31 @@ class TextEncoder:
 
     def __init__(self, path: str | Path):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._cache: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Each text's ids as unsigned 32-bit numbers. A null text has none."""
         if self._word_encoder:
             words, (order, first_units) = numbered_words(texts)
-            encoded = self._encode_words(words.to_numpy(zero_copy_only=False).tolist())
-            units = pa.array(encoded, pa.large_binary()).take(order)
+            units = self._encode_words(words.cast(pa.string())).take(order)
         else:
-            units = pa.array([self._encode_text(text or "") for text in texts.to_pylist()], pa.large_binary())
+            units = pa.array([self._encode_text(text or "") for text in texts.to_pylist()], pa.binary())
             first_units = np.arange(len(texts) + 1)
         _, bounds, data = units.buffers()
-        offsets = np.frombuffer(bounds, np.int64, len(units) + 1)[first_units] // 4
+        offsets = np.frombuffer(bounds, np.int32, len(units) + 1)[first_units] // 4
         return Ragged(np.frombuffer(data, np.uint32, offsets[-1]), offsets)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        found, encode = list(map(self._cache.get, words)), self._word_encoder
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            word = words[place]
-            found[place] = encode(word)
-            if len(self._cache) < CACHED_WORDS and len(word) <= CACHED_WORD_CHARS:
-                self._cache[word] = found[place]
-        return found
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        # Looked up this way round, the hash table holds only the words of the batch.
+        places = pc.index_in(self._known_words, words)
+        known, known_ids = places.drop_null().to_numpy(), self._known_ids.filter(places.is_valid())
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = pa.array(map(self._word_encoder, new_words.to_numpy(zero_copy_only=False)), pa.binary())
+        if self._known_words.nbytes + self._known_ids.nbytes < CACHE_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([known, new])))
 
     def _encode_text(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)

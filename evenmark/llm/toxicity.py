@@ -25,6 +25,8 @@ from evenmark.workspace import release, tabled
 SUBWORD_CHARS = range(3, 9)
 TOXIC_FROM = 0.5
 
+_WORDS_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class Training:
@@ -50,7 +52,7 @@ class ToxicityModel:
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """The chance that a whole text is toxic. A null or empty text scores like one without any known subword."""
-        return text_column(text, lambda texts: pa.array(self.predict(texts)), "double", 2 * MEGABYTE)
+        return text_column(text, lambda texts: pa.array(self.predict(texts)), "double", 4 * MEGABYTE)
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """Like :meth:`score` for texts in memory."""
@@ -120,10 +122,14 @@ def _subwords(words: pa.Array) -> Ragged:
 
 
 def _known_subwords(words: pa.Array, vocabulary: np.ndarray) -> Ragged:
-    subwords = _subwords(words)
-    places = pd.Index(vocabulary).get_indexer(subwords.values)
-    found = np.flatnonzero(places >= 0)
-    return Ragged(places[found], np.searchsorted(found, subwords.offsets))
+    index, places, counts = pd.Index(vocabulary), [], []
+    for first in range(0, max(len(words), 1), _WORDS_AT_ONCE):
+        subwords = _subwords(words[first : first + _WORDS_AT_ONCE])
+        looked_up = index.get_indexer(subwords.values)
+        found = np.flatnonzero(looked_up >= 0)
+        places.append(looked_up[found])
+        counts.append(np.diff(np.searchsorted(found, subwords.offsets)))
+    return Ragged(np.concatenate(places), offsets_of(np.concatenate(counts)))
 
 
 def _subwords_by_text(text_words: Ragged, word_subwords: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +157,7 @@ def _count_texts(batch: pa.RecordBatch) -> dict:
 
 def _telling_subwords(examples: DataFrame, wanted: int) -> tuple[np.ndarray, np.ndarray]:
     """The subwords that toxic texts have more often than clean ones, by the likelihood ratio of their counts."""
-    counted = map_texts(examples, _count_texts, "subword long, toxic long, clean long")
+    counted = map_texts(examples, _count_texts, "subword long, toxic long, clean long", MEGABYTE // 2)
     counts = counted.groupBy("subword").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     counts = tabled(counts.where("toxic + clean > 1"))
     usual = counts.selectExpr("(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(toxic + clean), 0) + 2)").first()[0]
