@@ -29,7 +29,7 @@ from evenmark.workspace import release, tabled
 
 ORDER = 2
 SHARD_TOKENS = 1 << 21
-SLICE_BYTES = 6 * MEGABYTE
+SLICE_BYTES = 4 * MEGABYTE
 
 # At most this many of the most frequent words are broadcast. They get short codes, and the model stays the same.
 MAX_FREQUENT_WORDS = 1 << 20
@@ -99,7 +99,7 @@ def train_katz(
     if order < 2:
         raise ValueError("a backoff model needs an order of at least 2")
     texts = docs.select("text")
-    counted = map_texts(texts, _count_words, "word long, count long", 32 * MEGABYTE)
+    counted = map_texts(texts, _count_words, "word long, count long", 8 * MEGABYTE)
     vocabulary = tabled(counted.groupBy("word").agg(F.sum("count").alias("count")))
     unigrams, layout = _study_vocabulary(vocabulary, order, shard_tokens, max_frequent_words)
     layout = docs.sparkSession.sparkContext.broadcast(layout)
