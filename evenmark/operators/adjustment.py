@@ -15,6 +15,9 @@ from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import add_rank, medians_by_sorting
 from evenmark.policy import ADJUSTMENT_FACTOR, COHORT
 
+# A session setting that makes every job take scores to be continuous.
+CONTINUOUS_SCORES = "spark.evenmark.continuousScores"
+
 
 def reviewer_adjustments(
     reviews: DataFrame,
@@ -31,7 +34,7 @@ def reviewer_adjustments(
     scale; the two medians then stay exact without one task holding all distinct scores of a group.
     """
     own_by, count = [*by, reviewer], F.expr("count(*) AS reviews")
-    if continuous:
+    if continuous or reviews.sparkSession.conf.get(CONTINUOUS_SCORES, "false") == "true":
         overall = medians_by_sorting(reviews, by, "score").withColumnRenamed("score", "overall_median")
         medians = medians_by_sorting(reviews, own_by, "score").withColumnRenamed("score", "reviewer_median")
         own = lookup(reviews.groupBy(*own_by).agg(count, *also), medians, own_by)

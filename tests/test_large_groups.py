@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenmark.operators import joins, ordered, ranking, skew
-from evenmark.operators.adjustment import adjust_scores
+from evenmark.operators.adjustment import CONTINUOUS_SCORES, adjust_scores
 from evenmark.operators.ordered import Neighbour, RunningTotal, walk
 from tests.helpers import assert_same_rows, frame, in_order, rows_of
 
@@ -76,6 +76,11 @@ def test_continuous_scores_get_the_same_adjustment(crowded, rows):
     reviews = frame(crowded, scores, "cohort_id long, reviewer int, score double")
     assert_same_rows(rows_of(adjust_scores(reviews, continuous=True)), rows_of(adjust_scores(reviews)))
 
+    session = crowded.newSession()
+    session.conf.set(CONTINUOUS_SCORES, "true")
+    by_setting = adjust_scores(frame(session, scores, "cohort_id long, reviewer int, score double"))
+    assert "median(" not in by_setting._jdf.queryExecution().analyzed().toString()
+
 
 def test_top_lists_and_cuts(spark):
     table = frame(spark, [(1, n, v) for n, v in enumerate([9.0, 7.0, 7.0, 7.0, 1.0])] + [(2, 9, 3.0)], SCHEMA)
