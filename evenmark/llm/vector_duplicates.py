@@ -4,15 +4,17 @@ Unit vectors are rounded to 8-bit codes. If rounding moves two vectors by ``e``
 from the product of the codes by at most ``e + f + e * f``. Only the pairs that this leaves possibly above the
 threshold are computed in double precision, so the result equals an exact comparison of everything.
 
-Each label is cut into blocks, and a task compares two blocks and returns one row per linked vector, never pairs.
-The arithmetic is quadratic in a label's distinct vectors, so for billions of rows use cluster ids as labels.
+Each label is cut into blocks, and a tile compares two of them. Only codes are sent to all of a vector's tiles; the
+full vector follows to those where it has a possible partner. A tile returns one row per vector, never pairs. The
+products are quadratic in a label's distinct vectors, so for billions of rows use cluster ids as labels.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ NUMBERS_AT_ONCE = 1 << 20
 BOUND_SLACK = 1e-9
 
 _TOP_CODE = 127
+_TILE = ("label", "dimensions", "low_block", "high_block")
+_DIGEST = "digest struct<high: long, low: long>"
 
 
 class Quantised(NamedTuple):
@@ -40,8 +44,8 @@ class Quantised(NamedTuple):
     scales: np.ndarray
     errors: np.ndarray
 
-    def rows(self, which: slice) -> "Quantised":
-        return Quantised(*(part[which] for part in self))
+    def rows(self, first: int, end: int | None = None) -> "Quantised":
+        return Quantised(*(part[first:end] for part in self))
 
 
 def quantise(units: np.ndarray) -> Quantised:
@@ -76,16 +80,17 @@ def find_similar_vectors(vectors: DataFrame, threshold: float, block_vectors: in
     digest = "struct(xxhash64(label, embedding) AS high, xxhash64(embedding, label) AS low)"
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding")
     rows = rows.selectExpr("*", f"IF({usable}, {digest}, NULL) AS digest")
-    distinct = rows.where("digest IS NOT NULL").groupBy("digest", "label", "embedding")
-    distinct = tabled(distinct.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-
-    tiles = _tiles(distinct, block_vectors)
-    tile = ["label", "dimensions", "low_block", "high_block"]
-    found = tiles.repartition(task_count(distinct), *tile).groupBy(*tile).applyInArrow(
-        lambda members: _compare(members, threshold),
-        "digest struct<high: long, low: long>, id long, linked_id long, n_links long",
-    )
-    found = tabled(found)
+    equal = rows.where("digest IS NOT NULL").groupBy("digest", "label", "embedding")
+    coded = F.arrow_udf(_encode, "struct<codes: binary, scale: double, error: double>")("embedding").alias("coded")
+    distinct = tabled(equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).select("*", coded))
+
+    def per_tile(members: DataFrame, compare: Callable[[pa.Table, float], pa.Table], columns: str) -> DataFrame:
+        tiles = members.repartition(task_count(distinct), *_TILE).groupBy(*_TILE)
+        return tiles.applyInArrow(lambda tile: compare(tile.sort_by("block"), threshold), f"{_DIGEST}, {columns}")
+
+    hopeful = per_tile(_tiles(distinct, block_vectors), _screen, "block long, low_block long, high_block long")
+    completed = hopeful.join(distinct.hint("merge"), "digest").withColumn("dimensions", F.size("embedding"))
+    found = tabled(per_tile(completed, _confirm, "id long, linked_id long, n_links long"))
 
     own_copies = distinct.where("copies > 1").selectExpr("digest", "id", "copies - 1 AS n_links")
     degrees = found.drop("linked_id").union(own_copies).groupBy("digest", "id").agg(F.sum("n_links").alias("n_links"))
@@ -97,8 +102,8 @@ def find_similar_vectors(vectors: DataFrame, threshold: float, block_vectors: in
 
 
 def _tiles(distinct: DataFrame, block_vectors: int) -> DataFrame:
-    """Each vector once for every block of its label that its own block has to meet."""
-    sized = distinct.withColumn("dimensions", F.size("embedding"))
+    """Each vector's codes once for every block of its label that its own block has to meet."""
+    sized = distinct.selectExpr("digest", "label", "coded", "length(coded.codes) AS dimensions")
     counted = with_summary(sized, ["label", "dimensions"], F.ceil(F.count("*") / block_vectors).alias("blocks"))
     met = counted.selectExpr("*", "pmod(digest.low, blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
     return met.selectExpr(
@@ -106,37 +111,56 @@ def _tiles(distinct: DataFrame, block_vectors: int) -> DataFrame:
     )
 
 
-def _compare(members: pa.Table, threshold: float) -> pa.Table:
-    members = members.sort_by("block")
-    values = members["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(members), -1)
-    values /= np.abs(values).max(axis=1, keepdims=True)
-    low, high = members["low_block"][0].as_py(), members["high_block"][0].as_py()
-    split = None if low == high else int(np.searchsorted(members["block"].to_numpy(), high))
-
-    copies = members["copies"].to_numpy()
-    n_links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
-    for left, right in _similar_pairs(values, split, threshold):
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        roots = merged(roots, left, right)
-    result = {"digest": members["digest"], "id": members["id"], "linked_id": members["id"].take(roots)}
-    return pa.table({**result, "n_links": n_links}).filter(n_links > 0)
-
-
-def _similar_pairs(values: np.ndarray, split: int | None, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the similar pairs with one row on each side of ``split``, or among all rows if there is none."""
+def _matrix(embeddings: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows of doubles, scaled by a power of two so that no square overflows."""
+    values = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+
+
+def _encode(embeddings: pa.Array) -> pa.Array:
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    codes, scales, errors = np.empty(len(lengths), object), np.empty(len(lengths)), np.empty(len(lengths))
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        values = _matrix(embeddings.take(rows))
+        own_codes, scales[rows], errors[rows] = quantise(values / np.linalg.norm(values, axis=1, keepdims=True))
+        codes[rows] = np.fromiter(map(np.ndarray.tobytes, own_codes), object)
+    return pa.StructArray.from_arrays([pa.array(codes, pa.binary()), scales, errors], ["codes", "scale", "error"])
+
+
+def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[np.ndarray]:
+    """Batches of the pairs that the codes cannot rule out: between the tile's two blocks, or within its only one."""
+    codes, scales, errors = tile["coded"].flatten()
+    matrix = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(tile), -1)
+    quantised = Quantised(matrix, scales.to_numpy(), errors.to_numpy())
+    blocks = tile["block"].to_numpy()
+    left_end = np.searchsorted(blocks, tile["low_block"][0].as_py(), side="right")
+    right_start = np.searchsorted(blocks, tile["high_block"][0].as_py())
+    strip = max(1, NUMBERS_AT_ONCE // len(tile))
+    for top in range(0, left_end, strip):
+        first_right = max(top, right_start)
+        ceilings = cosine_ceilings(quantised.rows(top, min(top + strip, left_end)), quantised.rows(first_right))
+        pairs = np.argwhere(ceilings >= threshold) + (top, first_right)
+        yield pairs[pairs[:, 0] < pairs[:, 1]]
+
+
+def _screen(tile: pa.Table, threshold: float) -> pa.Table:
+    has_partner = np.zeros(len(tile), bool)
+    for pairs in _possible_pairs(tile, threshold):
+        has_partner[pairs] = True
+    return tile.select(["digest", "block", "low_block", "high_block"]).filter(has_partner)
+
+
+def _confirm(tile: pa.Table, threshold: float) -> pa.Table:
+    values, copies = _matrix(tile["embedding"].combine_chunks()), tile["copies"].to_numpy()
     squares = np.einsum("ij,ij->i", values, values)
-    quantised = quantise(values / np.sqrt(squares)[:, None])
-    last_left = len(values) if split is None else split
-    strip = max(1, NUMBERS_AT_ONCE // len(values))
-    for top in range(0, last_left, strip):
-        first_right = top if split is None else split
-        ceilings = cosine_ceilings(
-            quantised.rows(slice(top, min(top + strip, last_left))), quantised.rows(slice(first_right, None))
-        )
-        possible = np.argwhere(ceilings >= threshold) + (top, first_right)
-        possible = possible[possible[:, 0] < possible[:, 1]]
+    n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for possible in _possible_pairs(tile, threshold):
         for pairs in np.array_split(possible, len(possible) * values.shape[1] // NUMBERS_AT_ONCE + 1):
-            left, right = pairs.T
-            cosines = np.einsum("ij,ij->i", values[left], values[right]) / np.sqrt(squares[left] * squares[right])
-            yield left[cosines >= threshold], right[cosines >= threshold]
+            products = np.einsum("ij,ij->i", values[pairs[:, 0]], values[pairs[:, 1]])
+            left, right = pairs[products / np.sqrt(squares[pairs].prod(axis=1)) >= threshold].T
+            np.add.at(n_links, left, copies[right])
+            np.add.at(n_links, right, copies[left])
+            roots = merged(roots, left, right)
+    result = {"digest": tile["digest"], "id": tile["id"], "linked_id": tile["id"].take(roots), "n_links": n_links}
+    return pa.table(result).filter(n_links > 0)
