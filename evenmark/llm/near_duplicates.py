@@ -28,11 +28,11 @@ from evenmark.operators.joins import lookup, with_summary
 from evenmark.workspace import release, tabled
 
 # A block is full with this many texts, or with this many bytes of text.
-BLOCK_TEXTS = 1024
+BLOCK_TEXTS = 512
 BLOCK_BYTES = 16 * MEGABYTE
 
 # Signatures are small, so a task compares those of this many blocks at once.
-SIGNATURE_BLOCKS = 32
+SIGNATURE_BLOCKS = 64
 
 
 def find_near_copies(docs: DataFrame, matcher: Matcher = Matcher(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -59,7 +59,7 @@ def find_near_copies(docs: DataFrame, matcher: Matcher = Matcher(), block_texts:
     links = _verify(docs, _first_tiles(neighbours, int(total_load) + 1), matcher)
     if most_blocks > 1:
         links = connected_components(links)
-        links = links.union(_verify(docs, _remaining_tiles(neighbours, buckets, links), matcher))
+        links = links.union(tabled(_verify(docs, _remaining_tiles(neighbours, buckets, links), matcher)))
 
     copied = sets.where("copies > 1").selectExpr("set_hash", "id AS linked_id")
     copies = lookup(linkable.selectExpr("doc_id AS id", "set_hash"), copied, ["set_hash"], "inner").drop("set_hash")
