@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from evenmark.functions import ColumnOrName
 from evenmark.llm.arrays import GOLDEN_GAMMA, Ragged, extend_hash, mix, offsets_of, text_slices
 from evenmark.llm.pieces import Lattice, PieceVocabulary, utf8_lengths
-from evenmark.llm.tasks import MEGABYTE, prepare_session
+from evenmark.llm.tasks import MEGABYTE, prepare_session, share_memory_with_numpy
 
 ALPHA = 0.5
 
 # Chances are whole multiples of 2 ** -31, so that their running sums do not depend on the rest of the batch.
 _CHANCE_BITS = 31
 
-_SLICE_BYTES = 16 * MEGABYTE
+_SLICE_BYTES = 4 * MEGABYTE
 _WALKS_AT_ONCE = 1 << 16
+_DECODED_AT_ONCE = 256
 
 
 class _Choices(NamedTuple):
@@ -47,6 +48,7 @@ def sampled_pieces(
     *,
     alpha: float = ALPHA,
     seed: int = 0,
+    verify: bool = False,
 ) -> Column:
     """The ids of a random segmentation of a whole text; null for a null text and none for an empty one.
 
@@ -54,6 +56,8 @@ def sampled_pieces(
     equal text and key, null included, get equal ids; change ``seed`` for each epoch. To lose nothing, the text is
     not normalised beyond the usual leading space, and characters that are no piece become byte pieces. Being a
     column, this works on texts of any length in any table, whatever its other columns and however few its rows.
+
+    With ``verify`` the result is a struct of the ``ids`` and ``lossless``, whether decoding them gave the text back.
     """
     if not vocabulary.has_byte_fallback:
         raise ValueError("lossless encoding needs a model with byte fallback")
@@ -61,11 +65,13 @@ def sampled_pieces(
     prepare_session(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, lossless: boolean>" if verify else "array<int>")
     def sample(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        share_memory_with_numpy()
         for texts, keys in batches:
             for rows in text_slices(texts, _SLICE_BYTES):
-                yield sample_ids(shared.value, texts[rows], keys[rows].to_numpy().view(np.uint64), alpha)
+                ids = sample_ids(shared.value, texts[rows], keys[rows].to_numpy().view(np.uint64), alpha)
+                yield _with_round_trip(shared.value.spellings, ids, texts[rows]) if verify else ids
 
     return sample(F.make_valid_utf8(text), F.xxhash64(F.lit(seed), key))
 
@@ -74,12 +80,7 @@ def decoded_text(vocabulary: PieceVocabulary, ids: ColumnOrName = "ids") -> Colu
     """The text that some ids spell; null for null ids. Control ids spell nothing, and broken UTF-8 becomes U+FFFD."""
     prepare_session(SparkSession.active())
     spellings = vocabulary.spellings
-
-    @F.arrow_udf("binary")
-    def spell(lists: pa.Array) -> pa.Array:
-        parts = (_spell(spellings, lists[first : first + 256]) for first in range(0, max(len(lists), 1), 256))
-        return pa.concat_arrays(list(parts))
-
+    spell = F.arrow_udf(lambda lists: _decode(spellings, lists), "binary")
     return F.make_valid_utf8(spell(ids).cast("string"))
 
 
@@ -169,6 +170,17 @@ def _with_byte_pieces(vocabulary: PieceVocabulary, pieces: Ragged, unknown: np.n
     return Ragged(ids, offsets_of(widths)[pieces.offsets])
 
 
+def _with_round_trip(spellings: pa.Array, ids: pa.ListArray, texts: pa.Array) -> pa.StructArray:
+    decoded = _decode(spellings, ids)
+    lossless = pc.coalesce(pc.equal(decoded, texts.cast(pa.binary())), pc.and_(decoded.is_null(), texts.is_null()))
+    return pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
+
+
+def _decode(spellings: pa.Array, lists: pa.ListArray) -> pa.Array:
+    starts = range(0, max(len(lists), 1), _DECODED_AT_ONCE)
+    return pa.concat_arrays([_spell(spellings, lists[first : first + _DECODED_AT_ONCE]) for first in starts])
+
+
 def _spell(spellings: pa.Array, lists: pa.ListArray) -> pa.Array:
     offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
     parts = pa.LargeListArray.from_arrays(offsets, spellings.take(lists.flatten()), mask=lists.is_null())

@@ -20,7 +20,7 @@ UNKNOWN_PENALTY = 10
 RANK_SCORE_STEP = 1 / 16
 
 # Lattices are built for this many distinct stretches at a time, so that their arrays stay in the processor's cache.
-STRETCHES_AT_ONCE = 1 << 14
+STRETCHES_AT_ONCE = 1 << 13
 
 
 class Level(NamedTuple):

@@ -10,7 +10,7 @@ from evenmark.llm.lm_scoring import score_documents
 from evenmark.llm.minhash import Matcher
 from evenmark.llm.near_duplicates import find_near_copies
 from evenmark.llm.packing import cut_into_pieces, place_pieces
-from evenmark.llm.piece_sampling import decoded_text, sampled_pieces
+from evenmark.llm.piece_sampling import sampled_pieces
 from evenmark.llm.pieces import PieceVocabulary
 from evenmark.llm.secret_scan import PATTERN_KINDS, find_secrets
 from evenmark.llm.token_counts import token_count
@@ -50,13 +50,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """One sampled segmentation of each document as piece ids, and whether decoding them gives the text back."""
     vocabulary = PieceVocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = _documents(spark, data_dir).select("doc_id", "text", sampled_pieces(vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_pieces"),
-        decoded_text(vocabulary).eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    encoded = _documents(spark, data_dir).select("doc_id", sampled_pieces(vocabulary, verify=True).alias("sample"))
+    n_pieces = "coalesce(array_size(sample.ids), 0L) AS n_pieces"
+    return encoded.selectExpr("doc_id", "sample.ids", n_pieces, "sample.lossless")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def token_count(vocabulary: PieceVocabulary, text: ColumnOrName = "text") -> Col
     Being a column, this counts each row by itself, however long or often repeated, and whatever the other columns.
     """
     shared = SparkSession.active().sparkContext.broadcast(vocabulary)
-    return text_column(text, lambda texts: pa.array(count_pieces(shared.value, texts)), "long", 16 * MEGABYTE)
+    return text_column(text, lambda texts: pa.array(count_pieces(shared.value, texts)), "long", 8 * MEGABYTE)
 
 
 def count_pieces(vocabulary: PieceVocabulary, texts: pa.Array) -> np.ndarray:

@@ -74,7 +74,9 @@ def test_sampled_documents_decode_to_themselves(spark, sample_dir, vocabulary):
     assert all(row.lossless and row.n_pieces == len(row.ids) for row in rows)
 
 
-def test_odd_rows_decode_to_themselves(spark, tmp_path):
+def test_odd_rows_decode_to_themselves(spark, vocabulary, tmp_path):
+    encoded = documents(spark, ODD_ROWS).select("doc_id", sampled_pieces(vocabulary).alias("ids"))
+    assert rows_of(encoded.select("doc_id", decoded_text(vocabulary))) == rows_of(documents(spark, ODD_ROWS))
     sampled = sampled_segmentations(spark, save(tmp_path, documents=cluttered(documents(spark, ODD_ROWS))))
     assert rows_of(sampled, "lossless") == [(True,)] * len(ODD_ROWS)
     assert rows_of(sampled.where("doc_id < 2")) == [(0, None, 0, True), (1, [], 0, True)]
