@@ -6,13 +6,14 @@ which the next token visits; the beginning of a text stands in for its end. So a
 the model's order.
 """
 
+import math
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from evenmark.llm.arrays import mix
@@ -51,7 +52,8 @@ def score_documents(model: KatzModel, docs: DataFrame, task_tokens: int = TASK_T
 
     load = (F.sum("records") / _PLANNING_SHARE / task_tokens).alias("load")
     loads = tabled(route(docs.sample(_PLANNING_SHARE, seed=0)).groupBy("shard").agg(load))
-    back = Route(int(4 * (loads.agg(F.sum("load")).first()[0] or 0)) + 1)
+    total_load = loads.agg(F.sum("load")).first()[0] or 0
+    n_tasks, back = max(outward.shards, math.ceil(total_load)), Route(int(4 * total_load) + 1)
     copied = loads.where("load > 1").select("shard", F.ceil("load").alias("copies"))
 
     def with_copies(rows: DataFrame) -> DataFrame:
@@ -60,11 +62,16 @@ def score_documents(model: KatzModel, docs: DataFrame, task_tokens: int = TASK_T
     def to_each_copy(rows: DataFrame) -> DataFrame:
         return with_copies(rows).selectExpr("* EXCEPT (copies)", "explode(sequence(0, copies - 1)) AS copy")
 
+    def by_task(rows: DataFrame) -> GroupedData:
+        # Hashing would give some tasks several shards and others none.
+        numbered = rows.withColumn("task", F.expr(f"int((shard * {n_tasks} DIV {outward.shards} + copy) % {n_tasks})"))
+        return numbered.repartitionById(n_tasks, "task").groupBy("task", "shard", "copy")
+
     tokens = with_copies(route(docs)).selectExpr("shard", "parcel", "pmod(xxhash64(parcel), copies) AS copy")
     parcels = tokens.withColumn("is_model", F.lit(False)).unionByName(
         to_each_copy(model.ngrams).withColumn("is_model", F.lit(True))
     )
-    tasks = parcels.groupBy("shard", "copy").cogroup(to_each_copy(model.contexts).groupBy("shard", "copy"))
+    tasks = by_task(parcels).cogroup(by_task(to_each_copy(model.contexts)))
     partial_scores = tasks.applyInArrow(lambda own, known: _score_shard(unigrams, factors, back, own, known), PARCELS)
     return back.deliver(partial_scores).groupBy("shard").applyInArrow(_add_up, _SCORES)
 
