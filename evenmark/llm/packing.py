@@ -53,11 +53,10 @@ def place_pieces(
     prepare_session(pieces.sparkSession)
     pieces = tabled(pieces.drop(*_PLACEMENT))
     groups = max(1, -(-pieces.count() // group_pieces))
-    # A group's sequences are numbered from its own multiple of 2 ** 32.
-    first_id = F.shiftleft(F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(groups)), 32)
-    dealt = pieces.select(first_id.alias("first_id"), F.struct("*").alias("piece")).groupBy("first_id")
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(groups)).cast("int")
+    dealt = pieces.select(group.alias("group"), F.struct("*").alias("piece")).repartitionById(groups, "group")
     columns = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
-    return dealt.applyInArrow(lambda group: _place(group, sequence_tokens), columns)
+    return dealt.groupBy("group").applyInArrow(lambda members: _place(members, sequence_tokens), columns)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -116,4 +115,6 @@ def _place(group: pa.Table, sequence_tokens: int) -> pa.Table:
     order = pc.sort_indices(pieces, [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
     placed = first_fit(pieces["length"].take(order).to_pylist(), sequence_tokens)
     bins, offsets = np.array(placed)[:, np.argsort(order)]
-    return pieces.append_column("sequence_id", [group["first_id"].to_numpy() + bins]).append_column("offset", [offsets])
+    # A group's sequences are numbered from its own multiple of 2 ** 32.
+    sequence_ids = (group["group"][0].as_py() << 32) + bins
+    return pieces.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
