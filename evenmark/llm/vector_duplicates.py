@@ -24,7 +24,9 @@ from evenmark.operators.joins import lookup, with_summary
 from evenmark.operators.skew import task_count
 from evenmark.workspace import release, tabled
 
+# Full precision costs far more per pair, so it works on smaller blocks, which spreads a dense cluster over more tasks.
 BLOCK_VECTORS = 4096
+CONFIRMED_VECTORS = 512
 
 # The most numbers that a task holds in one working array.
 NUMBERS_AT_ONCE = 1 << 20
@@ -145,10 +147,17 @@ def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[np.ndarray]:
 
 
 def _screen(tile: pa.Table, threshold: float) -> pa.Table:
-    has_partner = np.zeros(len(tile), bool)
+    """Cut a tile into smaller ones, and list each vector for those in which it has a possible partner."""
+    low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
+    parts = np.arange(len(tile)) // CONFIRMED_VECTORS + (tile["block"].to_numpy() != low)
+    has_partner_in = np.zeros((len(tile), parts[-1] + 1), bool)
     for pairs in _possible_pairs(tile, threshold):
-        has_partner[pairs] = True
-    return tile.select(["digest", "block", "low_block", "high_block"]).filter(has_partner)
+        has_partner_in[pairs, parts[pairs[:, ::-1]]] = True
+    rows, partners = np.nonzero(has_partner_in)
+    # The parts of each tile are numbered from a multiple of 2 ** 16 of its own.
+    own, other = np.stack([parts[rows], partners]) + ((high * (high + 1) // 2 + low) << 16)
+    blocks = {"block": own, "low_block": np.minimum(own, other), "high_block": np.maximum(own, other)}
+    return pa.table({"digest": tile["digest"].take(rows), **blocks})
 
 
 def _confirm(tile: pa.Table, threshold: float) -> pa.Table:

@@ -38,6 +38,14 @@ def test_small_blocks_count_every_link_once(crowded, rows, tmp_path):
     assert_same_rows(rows_of(find_similar_vectors(vectors, SIMILAR_COSINE, block_vectors=9)), expected)
 
 
+def test_a_dense_cluster_that_spans_many_tasks_counts_every_link_once(spark):
+    vectors = (1 + np.random.default_rng(4).normal(scale=0.3, size=(2500, 16))).astype(np.float32)
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    rows = frame(spark, ((n, vector, 1) for n, vector in enumerate(vectors.tolist())), VECTORS)
+    found = rows_of(find_similar_vectors(rows, SIMILAR_COSINE, block_vectors=1300), "vec_id", "n_links")
+    assert found == list(enumerate((units @ units.T >= SIMILAR_COSINE).sum(axis=1) - 1))
+
+
 def test_ties_lengths_null_ids_and_repeated_rows(spark):
     rows = [(1, [3.0, 4.0], 1), (2, [0.0, 1e30], 1), (3, [3.0, 4.0, 0.0], 1), (4, [], 1), (None, [3.0, 4.0], 1)]
     rows += [(5, [1.0] * 5000, 1)] * 2
