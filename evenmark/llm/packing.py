@@ -12,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from evenmark.llm.arrays import offsets_of, owners_of, ranges
+from evenmark.llm.sieve import Sieve
 from evenmark.llm.tasks import MEGABYTE, ids_and_texts, map_texts, prepare_session
 from evenmark.llm.tokenizing import TextEncoder
 from evenmark.workspace import tabled
@@ -48,13 +49,12 @@ def place_pieces(
 
     Needs ``doc_id``, ``start`` and ``length`` and carries all other columns along, so drop ``ids`` first if only the
     plan is wanted. Pieces of equal length are placed in the order of their id and start, which makes the result
-    independent of the input's partitions. An empty table gives an empty result.
+    independent of the input's partitions, unless null or repeated ids make so many pieces alike that their group would
+    be twice its size. Such a group is spread over all others. An empty table gives an empty result.
     """
     prepare_session(pieces.sparkSession)
-    pieces = tabled(pieces.drop(*_PLACEMENT))
-    groups = max(1, -(-pieces.count() // group_pieces))
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(groups)).cast("int")
-    dealt = pieces.select(group.alias("group"), F.struct("*").alias("piece")).repartitionById(groups, "group")
+    pieces = pieces.drop(*_PLACEMENT)
+    dealt = _deal(pieces, group_pieces, seed)
     columns = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
     return dealt.groupBy("group").applyInArrow(lambda members: _place(members, sequence_tokens), columns)
 
@@ -110,6 +110,24 @@ def _cut(encoder: Broadcast[TextEncoder], end_id: int, sequence_tokens: int, bat
     }
 
 
+def _deal(pieces: DataFrame, group_pieces: int, seed: int) -> DataFrame:
+    """Each ``piece`` with its ``group``, and each group in a partition of its own."""
+    # Positions are stored with the pieces, so a task that is run again deals them as it did before.
+    stored = tabled(pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("position")))
+    groups = max(1, -(-stored.count() // group_pieces))
+
+    def group_by_hash(*key: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(groups)).cast("int")
+
+    dealt = stored.withColumn("group", group_by_hash("piece.doc_id", "piece.start", "piece.length"))
+    overfull = tabled(dealt.groupBy("group").count().where(F.col("count") > 2 * group_pieces).select("group"))
+    if not overfull.isEmpty():
+        sieve = Sieve(overfull)
+        spread = sieve.passing(dealt, ["group"]).withColumn("group", group_by_hash("position"))
+        dealt = sieve.stopped(dealt, ["group"]).union(spread)
+    return dealt.select("group", "piece").repartitionById(groups, "group")
+
+
 def _place(group: pa.Table, sequence_tokens: int) -> pa.Table:
     pieces = pa.Table.from_struct_array(group["piece"])
     order = pc.sort_indices(pieces, [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])

@@ -32,6 +32,7 @@ ODD_TEXTS = (
 CLASHING_NAMES = (
     "id", "row", "word", "bits", "count", "length", "score", "kept", "label", "toxic", "spans", "ids", "start",
     "shard", "family", "keep_id", "component_id", "full_hash", "prefix_hash", "sequence_id", "odd.name",
+    "group", "piece", "position", "text_hash",
 )
 
 

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +73,15 @@ def test_sequences_from_many_groups_hold_the_documents_and_repeat_exactly(spark)
     assert [token for key in sorted(found) for token in found[key]] == expected
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "-1"])
+def test_a_third_of_all_pieces_under_one_id_overfills_no_group(spark, hot_id):
+    pieces = spark.range(3000).selectExpr(f"IF(id % 3 = 0, {hot_id}, id) AS doc_id", "0L AS start", "8L AS length", "id")
+    placed = place_pieces(cluttered(pieces), 64, group_pieces=200).collect()
+    assert sorted(piece.id for piece in placed) == list(range(3000))
+    assert len({(piece.sequence_id, piece.offset) for piece in placed}) == 3000
+    assert max(Counter(piece.sequence_id >> 32 for piece in placed).values()) < 300
+
+
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name):
     encoder, chance = TextEncoder(tokenizer_file(name)), random.Random(1)
