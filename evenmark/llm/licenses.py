@@ -34,6 +34,9 @@ MIN_TEMPLATE_SHARE = 0.8
 _TEMPERATURES = (0.5, 0.6, 0.7, 0.85, 1.0, 1.2, 1.5, 2.0, 3.0)
 _UNKNOWN_OFFSETS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
+# Notices are gathered per id and text, so that a list never holds more than one text's, however many rows share an id.
+_DOCUMENT = ("doc_id", "text_hash")
+
 
 @dataclass(frozen=True)
 class LicenseModel:
@@ -91,14 +94,16 @@ def train_license_model(
 def classify_paragraphs(docs: DataFrame, model: LicenseModel, paragraph_break: str = PARAGRAPH_BREAK) -> DataFrame:
     """The paragraphs that read like a licence notice.
 
-    Each has ``doc_id``, ``paragraph_no`` from 0, its likeliest ``family``, that one's ``probability``, the largest
-    ``template_share`` that it contains of one of the family's templates, and whether it is ``confirmed``. A family
-    below ``MIN_PROBABILITY`` is reported as ``unknown``, and of equally likely classes the first listed wins. A
-    paragraph without any n-gram of the model is no notice.
+    Each has its document's ``doc_id`` and ``text_hash``, its ``paragraph_no`` from 0, its likeliest ``family``, that
+    one's ``probability``, the largest ``template_share`` that it contains of one of the family's templates, and
+    whether it is ``confirmed``. A family below ``MIN_PROBABILITY`` is reported as ``unknown``, and of equally likely
+    classes the first listed wins. A paragraph without any n-gram of the model is no notice. Repeated rows count once.
     """
-    paragraphs = docs.select("doc_id", F.posexplode(F.split("text", paragraph_break)).alias("paragraph_no", "text"))
-    paragraph = ["doc_id", "paragraph_no", "digest"]
-    worded = paragraphs.select("doc_id", "paragraph_no", F.xxhash64("text").alias("digest"), _words("text").alias("a"))
+    # Coming out of a generator, the hash is computed once per text and not again for each of its n-grams.
+    hashed = docs.select("doc_id", "text", F.explode(F.array(F.xxhash64("text"))).alias("text_hash"))
+    paragraphs = hashed.select(*_DOCUMENT, F.posexplode(F.split("text", paragraph_break)).alias("paragraph_no", "text"))
+    paragraph = [*_DOCUMENT, "paragraph_no"]
+    worded = paragraphs.select(*paragraph, _words("text").alias("a"))
     # Exploding twice gives the n-grams of _ngrams, but stays within generated code.
     pairs = worded.selectExpr(*paragraph, "inline_outer(arrays_zip(a, slice(a, 2, size(a)))) AS (word, following)")
     ngrams = pairs.selectExpr(*paragraph, "explode(array(word, concat(word, ' ', following))) AS ngram")
@@ -114,7 +119,7 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel, paragraph_break: s
     )
     shares = "transform(templates, template -> size(array_intersect(template, ngrams)) / size(template))"
     compared = notices.join(F.broadcast(model.templates), "family", "left").selectExpr(
-        "doc_id", "paragraph_no", "family", "probability", f"coalesce(array_max({shares}), 0D) AS template_share"
+        *paragraph, "family", "probability", f"coalesce(array_max({shares}), 0D) AS template_share"
     )
     return compared.withColumn("confirmed", F.col("template_share") >= MIN_TEMPLATE_SHARE)
 
@@ -123,13 +128,13 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, paragraph_break: str = P
     """For every row: ``doc_id``, its confirmed ``licenses``, whether it ``needs_review``, and all its ``notices``.
 
     A document needs review if it has a notice that is unknown or not confirmed. A null or empty text has no notices.
-    Rows that share an id, or have none, each get the notices of all of them. Texts and paragraphs of any length are
-    read whole, other columns are ignored, and an empty table gives an empty result.
+    Each row gets the notices of its own text, whether its id is null or repeated. Texts and paragraphs of any length
+    are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     notice = F.struct("paragraph_no", "family", "probability", "template_share", "confirmed")
     found = classify_paragraphs(docs, model, paragraph_break)
-    by_document = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(notice)).alias("notices"))
-    listed = lookup(docs.select("doc_id"), by_document, ["doc_id"])
+    by_document = found.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(notice)).alias("notices"))
+    listed = lookup(docs.select("doc_id", F.xxhash64("text").alias("text_hash")), by_document, _DOCUMENT)
     return listed.withColumn("notices", F.coalesce("notices", F.array())).selectExpr(
         "doc_id",
         "sort_array(array_distinct(filter(notices, notice -> notice.confirmed).family)) AS licenses",

@@ -73,6 +73,13 @@ def test_a_family_without_its_template_is_not_confirmed(spark, model):
     assert (found.family, found.confirmed) == ("MPL", False) and 0 < found.template_share < 0.8
 
 
+def test_rows_that_share_an_id_keep_their_own_notices(spark, model):
+    rows = [(doc_id, text) for doc_id in (7, None) for text in (*NOTICES, None)]
+    scanned = scan_licenses(documents(spark, rows), model)
+    expected = [(doc_id, [NOTICES[text]] if text else []) for doc_id, text in rows]
+    assert rows_of(scanned, "doc_id", "licenses") == in_order(expected)
+
+
 def test_odd_rows_and_an_empty_table(spark, model):
     mit, both = "Released under the MIT License.", "All rights reserved.\r\nLicensed under CC BY-NC 4.0."
     rows = [*enumerate(ODD_TEXTS), (None, mit), (20, both), (20, both), (21, "filler " * 300_000 + mit)]
