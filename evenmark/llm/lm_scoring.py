@@ -21,7 +21,9 @@ from evenmark.llm.good_turing import Unigrams, discounted
 from evenmark.llm.katz import SHARD_TOKENS, SLICE_BYTES, KatzModel, ngram_levels
 from evenmark.llm.ngrams import Layout, keys_of, packing_order
 from evenmark.llm.parcels import PARCELS, Route, unpack, unpack_all
+from evenmark.llm.sieve import Sieve
 from evenmark.llm.tasks import ids_and_texts, map_texts
+from evenmark.operators.joins import lookup
 from evenmark.workspace import tabled
 
 TASK_TOKENS = 4 * SHARD_TOKENS
@@ -32,20 +34,35 @@ _PLANNING_SHARE = 1 / 32
 # Partial scores travel as whole multiples of this, so that they add up to the same total in any order.
 _SCORE_UNIT = 2.0**-32
 
-_NO_ID = np.iinfo(np.int64).min
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def score_documents(model: KatzModel, docs: DataFrame, task_tokens: int = TASK_TOKENS) -> DataFrame:
-    """Per ``doc_id``: ``n_tokens`` with the end, ``n_known`` to the model, and two log10 probabilities of the text.
+    """For every row: ``doc_id``, ``n_tokens`` with the end, ``n_known`` to the model, and two log10 probabilities.
 
     ``score`` is the model's, and ``base_score`` that of :meth:`Unigrams.log_baseline`. Both are always finite. A
-    null text is empty. Rows that share an id, or have none, are parts of one document and their figures add up.
-    Texts of any length count whole, other columns are ignored, and an empty table gives an empty result. A shard with
-    more than ``task_tokens`` to score is copied to several tasks.
+    null text is empty. Each row is scored by its own text, whether its id is null or repeated. Texts of any length
+    count whole, other columns are ignored, and an empty table gives an empty result. A shard with more than
+    ``task_tokens`` to score is copied to several tasks.
     """
+    docs = ids_and_texts(docs)
+    ambiguous = tabled(docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"))
+    if ambiguous.isEmpty():
+        return _score_by_id(model, docs, task_tokens)
+
+    # Scores find their way back by id. Where that does not tell the row, a hash of the text stands in for it.
+    sieve = Sieve(ambiguous)
+    hashed = sieve.passing(docs, ["doc_id"]).withColumn("text_hash", F.xxhash64("text"))
+    texts = tabled(hashed.selectExpr("text_hash AS doc_id", "text").dropDuplicates(["doc_id"]))
+    by_text = _score_by_id(model, texts, task_tokens).withColumnRenamed("doc_id", "text_hash")
+    by_id = _score_by_id(model, sieve.stopped(docs, ["doc_id"]), task_tokens)
+    return by_id.unionByName(lookup(hashed.drop("text"), by_text, ["text_hash"]).drop("text_hash"))
+
+
+def _score_by_id(model: KatzModel, docs: DataFrame, task_tokens: int) -> DataFrame:
+    """Like :func:`score_documents`, for rows that each have an id of their own."""
     layout, unigrams, factors = model.layout, model.unigrams, model.factors
-    docs, outward = ids_and_texts(docs), Route(layout.value.shards)
+    outward = Route(layout.value.shards)
 
     def route(rows: DataFrame) -> DataFrame:
         return outward.deliver(map_texts(rows, partial(_send_tokens, layout, outward), PARCELS, SLICE_BYTES))
@@ -112,7 +129,7 @@ class _Shard:
 
 def _send_tokens(layout: Broadcast[Layout], outward: Route, batch: pa.RecordBatch) -> dict:
     ngrams, lengths = layout.value.ngrams(batch["text"])
-    ids = np.repeat(batch["doc_id"].fill_null(_NO_ID).to_numpy().view(np.uint64), lengths)
+    ids = np.repeat(batch["doc_id"].to_numpy().view(np.uint64), lengths)
     return outward.send(np.vstack([ngrams, ids]), layout.value.shards_of(ngrams), packing_order(ngrams))
 
 
@@ -141,7 +158,7 @@ def _add_up(parcels: pa.Table) -> pa.Table:
         np.add.at(total, docs, values)
     return pa.table(
         {
-            "doc_id": pa.array(ids, mask=ids == _NO_ID),
+            "doc_id": ids,
             "n_tokens": n_tokens,
             "n_known": n_known,
             "base_score": -base_score * _SCORE_UNIT,

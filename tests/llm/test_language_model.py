@@ -13,7 +13,7 @@ from evenmark.llm.good_turing import discount_factors
 from evenmark.llm.katz import KatzModel, train_katz
 from evenmark.llm.lm_scoring import score_documents
 from evenmark.llm.queries import language_model_scores
-from tests.helpers import lose_executors, rows_of
+from tests.helpers import assert_same_rows, lose_executors, rows_of
 from tests.llm.corpora import ODD_TEXTS, cluttered, documents, save, stated_rows
 
 START, END = " start ", " end "
@@ -103,12 +103,15 @@ def test_the_query_matches_its_sql_and_beats_word_counts_on_held_out_texts(spark
     assert sum(score - base_score for _, held_out, *_, base_score, score in found if held_out) > 0
 
 
-def test_rows_that_share_an_id_add_up_and_a_very_long_text_counts_whole(spark):
+def test_rows_that_share_an_id_are_scored_apart_and_a_very_long_text_counts_whole(spark):
     model = train_katz(documents(spark, [(1, "a b c")]))
-    rows = [(1, "a b"), (2, "a b"), (2, "a b"), (None, "a b"), (3, "a z " * 400_000)]
-    once, twice, long, without_id = rows_of(score_documents(model, documents(spark, rows)))
-    assert twice[1:] == pytest.approx([2 * figure for figure in once[1:]]) and without_id == (None, *once[1:])
-    assert long[:3] == (3, 800_001, 400_001)
+    texts = ["a b", "c", None, "a z " * 400_000]
+    alone = [figures for _, *figures in rows_of(score_documents(model, documents(spark, enumerate(texts))))]
+    assert alone[3][:2] == [800_001, 400_001]
+
+    rows = [(1, 0), (2, 0), (2, 0), (2, 1), (None, 0), (None, 2), (3, 1)]
+    scored = score_documents(model, cluttered(documents(spark, ((doc_id, texts[n]) for doc_id, n in rows))))
+    assert_same_rows(rows_of(scored), [(doc_id, *alone[n]) for doc_id, n in rows])
     assert rows_of(score_documents(model, documents(spark, []))) == []
 
 
