@@ -38,13 +38,13 @@ def medians_by_sorting(rows: DataFrame, by: Sequence[str], value: str) -> DataFr
     return middle.groupBy(*by).agg(F.avg(value).alias(value))
 
 
-def value_standings(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def value_standings(rows: DataFrame, by: Sequence[str], value: str, times: str | None = None) -> DataFrame:
     """For each distinct value of a group, how many rows are ``below``, ``tied`` and ``above``, of ``total``.
 
     The window runs over counts per distinct value, never over the rows themselves, and in pieces if a group has too
-    many distinct values for one task.
+    many distinct values for one task. ``times`` names a column that says how often each row counts.
     """
-    counts = rows.groupBy(*by, value).agg(F.expr("count(*) AS tied"))
+    counts = rows.groupBy(*by, value).agg((F.sum(times) if times else F.count("*")).alias("tied"))
     counts, crowded = split_by_size(counts, by)
     ascending = Window.partitionBy(*by).orderBy(value)
     tied = F.sum("tied")

@@ -9,13 +9,16 @@ from evenmark.functions.aggregates import correlation, quartiles
 from evenmark.layouts import APPLICATION, ON_SITE
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.joins import lookup, with_summary
+from evenmark.operators.ranking import value_standings
 from evenmark.operators.reviews import current_reviews, tidy_reviews
-from evenmark.operators.skew import max_group_rows, task_count
+from evenmark.operators.skew import max_group_rows, split_by_size, task_count
 from evenmark.operators.summaries import frequency, raw_median, raw_panel_medians
 from evenmark.policy import CANDIDATE, COHORT, PANELS, STAGE
 from evenmark.sources.tables import read_table
 from evenmark.workspace import tabled
 
+_PANEL = (*COHORT, "panel")
+
 
 def reviewer_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every two reviewers on the candidates whom both of them scored in a stage.
@@ -105,19 +108,39 @@ def application_interview_correlation(spark: SparkSession, data_dir: str) -> Dat
     by_panel = ", ".join(f"struct('{panel}' AS panel, x, {panel} AS y)" for panel in PANELS)
     pairs = medians.selectExpr("cohort_id", f"inline(array({by_panel}))").where("x IS NOT NULL AND y IS NOT NULL")
 
-    # From here on a panel is a table of counts per pair of values, which the two scales keep small.
-    counts = frequency(pairs, ["cohort_id", "panel", "x", "y"], "n")
-    panel = Window.partitionBy("cohort_id", "panel")
+    # From here on a panel is a table of counts per pair of values, which is large only if scores lie on no scale.
+    counts, crowded = split_by_size(frequency(pairs, [*_PANEL, "x", "y"], "n"), _PANEL)
+    centred = _centre_in_window(counts)
+    if crowded is not None:
+        centred = centred.unionByName(_centre_by_joins(crowded))
+    return centred.groupBy(*_PANEL).agg(
+        F.expr("sum(n) AS candidates"),
+        _correlation_of_counts("x_value", "y_value").alias("pearson"),
+        _correlation_of_counts("x_rank", "y_rank").alias("spearman"),
+    )
+
+
+def _centre_in_window(counts: DataFrame) -> DataFrame:
+    """Add how far the value and the rank of ``x`` and of ``y`` lie from their means in the panel."""
+    panel = Window.partitionBy(*_PANEL)
     centred = {}
     for value in "xy":
         below, above = (F.sum("n").over(panel.orderBy(order)) for order in (F.asc(value), F.desc(value)))
         mean = F.expr(f"sum(n * {value})").over(panel) / F.sum("n").over(panel)
         centred |= {f"{value}_value": F.col(value) - mean, f"{value}_rank": (below - above) / 2}
-    return counts.withColumns(centred).groupBy("cohort_id", "panel").agg(
-        F.expr("sum(n) AS candidates"),
-        _correlation_of_counts("x_value", "y_value").alias("pearson"),
-        _correlation_of_counts("x_rank", "y_rank").alias("spearman"),
-    )
+    return counts.withColumns(centred)
+
+
+def _centre_by_joins(counts: DataFrame) -> DataFrame:
+    """Like :func:`_centre_in_window`, without bringing a panel together in one task."""
+    centred = counts
+    for value in "xy":
+        mean = F.expr(f"sum(tied * {value}) / sum(tied) AS mean")
+        distances = with_summary(value_standings(counts, _PANEL, value, "n"), _PANEL, mean).selectExpr(
+            *_PANEL, value, f"{value} - mean AS {value}_value", f"(below - above) / 2 AS {value}_rank"
+        )
+        centred = lookup(centred, tabled(distances), [*_PANEL, value])
+    return centred
 
 
 def _correlation_of_counts(dx: str, dy: str) -> Column:
