@@ -9,17 +9,18 @@ full vector follows to those where it has a possible partner. A tile returns one
 products are quadratic in a label's distinct vectors, so for billions of rows use cluster ids as labels.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenmark.llm.components import merged, with_components
-from evenmark.llm.tasks import prepare_session
+from evenmark.llm.tasks import MEGABYTE, prepare_session
 from evenmark.operators.joins import lookup, with_summary
 from evenmark.operators.skew import task_count
 from evenmark.workspace import release, tabled
@@ -28,6 +29,12 @@ from evenmark.workspace import release, tabled
 BLOCK_VECTORS = 4096
 CONFIRMED_VECTORS = 512
 
+# A vector is shuffled once per block of its label. So once a label has ample blocks to keep a cluster busy, its blocks
+# grow instead, for as long as two of them fit into a task.
+AMPLE_BLOCKS = 64
+MAX_BLOCK_VECTORS = 1 << 16
+MAX_BLOCK_BYTES = 32 * MEGABYTE
+
 # The most numbers that a task holds in one working array.
 NUMBERS_AT_ONCE = 1 << 20
 
@@ -46,7 +53,7 @@ class Quantised(NamedTuple):
     scales: np.ndarray
     errors: np.ndarray
 
-    def rows(self, first: int, end: int | None = None) -> "Quantised":
+    def rows(self, first: int, end: int) -> "Quantised":
         return Quantised(*(part[first:end] for part in self))
 
 
@@ -106,13 +113,18 @@ def find_similar_vectors(vectors: DataFrame, threshold: float, block_vectors: in
 def _tiles(distinct: DataFrame, block_vectors: int) -> DataFrame:
     """Each vector's codes once for every block of its label that its own block has to meet."""
     sized = distinct.selectExpr("digest", "label", "coded", "length(coded.codes) AS dimensions")
-    counted = with_summary(sized, ["label", "dimensions"], F.ceil(F.count("*") / block_vectors).alias("blocks"))
+    counted = with_summary(sized, ["label", "dimensions"], _block_count(F.count("*"), block_vectors).alias("blocks"))
     met = counted.selectExpr("*", "pmod(digest.low, blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
     return met.selectExpr(
         "* EXCEPT (blocks, other)", "least(block, other) AS low_block", "greatest(block, other) AS high_block"
     )
 
 
+def _block_count(vectors: Column, block_vectors: int) -> Column:
+    fitting = F.least(F.lit(MAX_BLOCK_VECTORS), MAX_BLOCK_BYTES / F.col("dimensions"))
+    return F.greatest(F.least(F.ceil(vectors / block_vectors), F.lit(AMPLE_BLOCKS)), F.ceil(vectors / fitting))
+
+
 def _matrix(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one length as rows of doubles, scaled by a power of two so that no square overflows."""
     values = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
@@ -138,12 +150,13 @@ def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[np.ndarray]:
     blocks = tile["block"].to_numpy()
     left_end = np.searchsorted(blocks, tile["low_block"][0].as_py(), side="right")
     right_start = np.searchsorted(blocks, tile["high_block"][0].as_py())
-    strip = max(1, NUMBERS_AT_ONCE // len(tile))
-    for top in range(0, left_end, strip):
-        first_right = max(top, right_start)
-        ceilings = cosine_ceilings(quantised.rows(top, min(top + strip, left_end)), quantised.rows(first_right))
-        pairs = np.argwhere(ceilings >= threshold) + (top, first_right)
-        yield pairs[pairs[:, 0] < pairs[:, 1]]
+    side = min(math.isqrt(NUMBERS_AT_ONCE), NUMBERS_AT_ONCE // matrix.shape[1] + 1)
+    for top in range(0, left_end, side):
+        left = quantised.rows(top, min(top + side, left_end))
+        for first_right in range(max(top, right_start), len(tile), side):
+            ceilings = cosine_ceilings(left, quantised.rows(first_right, first_right + side))
+            pairs = np.argwhere(ceilings >= threshold) + (top, first_right)
+            yield pairs[pairs[:, 0] < pairs[:, 1]]
 
 
 def _screen(tile: pa.Table, threshold: float) -> pa.Table:

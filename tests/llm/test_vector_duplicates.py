@@ -4,7 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from evenmark.llm import vector_duplicates
 from evenmark.llm.queries import SIMILAR_COSINE, similar_vector_groups
 from evenmark.llm.vector_duplicates import cosine_ceilings, find_similar_vectors, quantise
 from tests.helpers import assert_same_rows, frame, in_order, rows_of
@@ -32,12 +34,21 @@ def test_the_query_matches_its_sql(spark, rows, tmp_path):
     assert_same_rows(rows_of(found), stated_rows(data, "similar_vector_groups"))
 
 
-def test_small_blocks_count_every_link_once(crowded, rows, tmp_path):
+@pytest.mark.parametrize("ample_blocks", [64, 3], ids=["as asked for", "grown"])
+def test_small_blocks_count_every_link_once(crowded, rows, tmp_path, monkeypatch, ample_blocks):
+    monkeypatch.setattr(vector_duplicates, "AMPLE_BLOCKS", ample_blocks)
     vectors = frame(crowded, rows, VECTORS)
     expected = stated_rows(save(tmp_path, embeddings=vectors), "similar_vector_groups")
     assert_same_rows(rows_of(find_similar_vectors(vectors, SIMILAR_COSINE, block_vectors=9)), expected)
 
 
+def test_blocks_of_a_large_label_grow_only_as_far_as_they_fit_into_a_task(spark):
+    sizes = [(10, 64, 1), (100_000, 64, 25), (4_000_000, 64, 64), (2**26, 64, 1024), (2**26, 4096, 8192)]
+    labels = frame(spark, sizes, "vectors long, dimensions int, blocks long")
+    blocks = vector_duplicates._block_count(F.col("vectors"), vector_duplicates.BLOCK_VECTORS)
+    assert rows_of(labels.withColumn("blocks", blocks)) == sizes
+
+
 def test_a_dense_cluster_that_spans_many_tasks_counts_every_link_once(spark):
     vectors = (1 + np.random.default_rng(4).normal(scale=0.3, size=(2500, 16))).astype(np.float32)
     units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
