@@ -48,8 +48,17 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
 
 def new_version(spark: SparkSession, folder: str) -> str:
     """A path below ``folder`` that is not in use yet, numbered so that the newest sorts last."""
-    taken = [int(name[1:]) for name in list_names(spark, folder) if re.fullmatch("v[0-9]+", name)]
-    return f"{folder}/v{max(taken, default=0) + 1:06d}"
+    return f"{folder}/v{max(_versions(spark, folder), default=0) + 1:06d}"
+
+
+def complete_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest path from :func:`new_version` whose write Spark has finished, if there is one."""
+    paths = (f"{folder}/v{number:06d}" for number in sorted(_versions(spark, folder), reverse=True))
+    return next((path for path in paths if exists(spark, f"{path}/_SUCCESS")), None)
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name[1:]) for name in list_names(spark, folder) if re.fullmatch("v[0-9]+", name)]
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -65,16 +74,19 @@ def tabled(rows: DataFrame) -> DataFrame:
     misleads the choice of a side to broadcast, and in a loop it grows until planning stalls. The shuffle files
     that led to the table are of no further use, so Spark is asked to drop them at once.
     """
-    spark = rows.sparkSession
-    path = f"{shared_dir(spark)}/table-{uuid.uuid4().hex}"
-    with _dropping_shuffle_files(spark):
-        rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
+    path = f"{shared_dir(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    table = _written(rows, path)
     _table_paths[table] = path
     _made_on_the_way.get([]).append(table)
     return table
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with _dropping_shuffle_files(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Turn the cleanup on for a write. Of several threads, only one that found it off turns it off again."""
@@ -88,14 +100,17 @@ def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
 
 
-def settled(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-    """The result of a step, :func:`tabled`, with all tables released that the step made on its way."""
+def settled(step: Callable[..., DataFrame], *arguments: object, path: str | None = None) -> DataFrame:
+    """The result of a step, :func:`tabled`, with all tables released that the step made on its way.
+
+    Given a new ``path``, the result is written there instead, and is never released.
+    """
     outer = _made_on_the_way.set(made := [])
     try:
         rows = step(*arguments)
     finally:
         _made_on_the_way.reset(outer)
-    result = tabled(rows)
+    result = _written(rows, path) if path else tabled(rows)
     release(*made)
     return result
 
