@@ -6,6 +6,7 @@ back, so that the loss of an executor never repeats an earlier stage.
 """
 
 import argparse
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from evenmark.llm.toxicity import drop_toxic
 from evenmark.operators.skew import use_all_cores
 from evenmark.session import build_session
 from evenmark.sources.tables import read_table
-from evenmark.workspace import release, settled
+from evenmark.workspace import complete_version, new_version, release, settled
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +64,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def run_restartably(spark: SparkSession, sf_dir: str, out_dir: str) -> Iterator[tuple[str, str]]:
+    """Like :func:`run`, but keep each stage's result below ``out_dir``, and yield its name and path once it is done.
+
+    After a stop, the same call carries on behind the last complete stage. New documents need a new ``out_dir``.
+    """
+    docs, resuming = use_all_cores(read_table(spark, sf_dir, "documents")), True
+    for name, stage in STAGES:
+        if resuming and (path := complete_version(spark, f"{out_dir}/{name}")):
+            docs = spark.read.parquet(path)
+        else:
+            path, resuming = new_version(spark, f"{out_dir}/{name}"), False
+            docs = settled(stage, spark, docs, sf_dir, path=path)
+        yield name, path
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and report how many rows each stage leaves."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with the tables documents and labels")
-    parser.add_argument("out", help="new folder for the packed pieces")
+    parser.add_argument("out", help="folder for the result of each stage; name it again to carry on after a stop")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.out)
+    spark = build_session()
+    for name, path in run_restartably(spark, arguments.data, arguments.out):
+        print(f"{name}: {spark.read.parquet(path).count():,} rows in {path}", flush=True)
+
+
+if __name__ == "__main__":
+    main()

@@ -49,6 +49,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted, monkeypatch
     assert packed.where("length(ids) != 4 * length OR crc32(ids) != ids_crc32").isEmpty()
 
 
+def test_a_stopped_run_carries_on_behind_its_last_complete_stage(spark, planted, tmp_path, monkeypatch):
+    started = []
+
+    def keeping(condition):
+        return lambda session, docs, data_dir: started.append(condition) or docs.where(condition)
+
+    def run_with(second):
+        stages = [("first", keeping("doc_id < 9")), ("second", keeping(second)), ("third", keeping("doc_id != 7"))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        started.clear()
+        return dict(corpus_pipeline.run_restartably(spark, planted, str(tmp_path)))
+
+    with pytest.raises(Exception, match="stopped"):
+        run_with("isnull(assert_true(doc_id < 5, 'stopped'))")
+    paths = run_with("doc_id > 5")
+    assert started == ["doc_id > 5", "doc_id != 7"]
+    assert rows_of(spark.read.parquet(paths["third"]), "doc_id") == [(6,), (8,)]
+    assert run_with("doc_id > 5") == paths and not started
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     data = save(tmp_path, documents=frame(spark, [], DOCUMENTS), labels=frame(spark, [], LABELS))
     assert rows_of(corpus_pipeline.run(spark, data)) == []
