@@ -75,7 +75,8 @@ def test_sequences_from_many_groups_hold_the_documents_and_repeat_exactly(spark)
 
 @pytest.mark.parametrize("hot_id", ["NULL", "-1"])
 def test_a_third_of_all_pieces_under_one_id_overfills_no_group(spark, hot_id):
-    pieces = spark.range(3000).selectExpr(f"IF(id % 3 = 0, {hot_id}, id) AS doc_id", "0L AS start", "8L AS length", "id")
+    doc_id = f"IF(id % 3 = 0, {hot_id}, id) AS doc_id"
+    pieces = spark.range(3000).selectExpr(doc_id, "0L AS start", "8L AS length", "id")
     placed = place_pieces(cluttered(pieces), 64, group_pieces=200).collect()
     assert sorted(piece.id for piece in placed) == list(range(3000))
     assert len({(piece.sequence_id, piece.offset) for piece in placed}) == 3000
