@@ -3,13 +3,15 @@
 A word's vector is the sum of the vectors of its character n-grams, a text's vector is the mean over its words,
 and a linear softmax on top gives the chance that the text is toxic. Both layers are trained together. A
 misspelling that was never seen still shares most of its n-grams, and so their vectors, with the word it imitates.
+Every n-gram has a vector: its hash picks one of a fixed number of buckets.
 """
 
 import string
+from concurrent.futures import Executor, ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -17,23 +19,27 @@ from pyspark.sql import functions as F
 
 from evenmark.functions import ColumnOrName
 from evenmark.llm.arrays import Ragged, code_points, extend_hash, offsets_of, ranges
-from evenmark.llm.tasks import MEGABYTE, map_texts, text_column
+from evenmark.llm.near_duplicates import find_near_copies
+from evenmark.llm.sieve import Sieve
+from evenmark.llm.tasks import MEGABYTE, ids_and_texts, map_texts, text_column
 from evenmark.llm.words import numbered_words
 from evenmark.operators.skew import task_count
-from evenmark.workspace import release, tabled
+from evenmark.workspace import release, settled, tabled
 
 SUBWORD_CHARS = range(3, 9)
+BUCKETS = 1 << 20
 TOXIC_FROM = 0.5
 
 _WORDS_AT_ONCE = 4096
+_NUMBERS_AT_ONCE = 1 << 19
+_FITTING_THREADS = 6
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is trained. At most ``max_rows`` times ``max_subwords`` numbers are brought together for it."""
+    """How a model is trained. The distinct words of each of at most ``max_rows`` texts are brought together."""
 
     max_rows: int = 8_000
-    max_subwords: int = 2_048
     dimensions: int = 16
     epochs: int = 250
     learning_rate: float = 0.3
@@ -43,49 +49,57 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashes of subwords, a row of ``embeddings`` for each, and the softmax layer. Other subwords count as zero."""
+    """A row of ``embeddings`` for each of the ``BUCKETS`` into which subwords are hashed, and the softmax layer."""
 
-    subwords: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """The chance that a whole text is toxic. A null or empty text scores like one without any known subword."""
-        return text_column(text, lambda texts: pa.array(self.predict(texts)), "double", 4 * MEGABYTE)
+        predict = self._predictor()
+        return text_column(text, lambda texts: pa.array(predict(texts)), "double", 4 * MEGABYTE)
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """Like :meth:`score` for texts in memory."""
-        words, text_words = numbered_words(texts)
-        known = _known_subwords(words, self.subwords)
-        # Both layers are linear, so the output layer can be applied to each subword before averaging.
-        margins = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
-        word_margins = Ragged(margins[known.values], known.offsets).sums()
-        means = Ragged(word_margins[text_words.values], text_words.offsets).sums() / np.maximum(text_words.lengths, 1)
-        return _toxic_share(means + self.biases[1] - self.biases[0])
+        return self._predictor()(texts)
+
+    def _predictor(self) -> partial[np.ndarray]:
+        # Both layers are linear, so the output layer can be applied before averaging. Tasks get one number a bucket.
+        margins = np.einsum("ij,j->i", self.embeddings, self.weights[:, 1] - self.weights[:, 0])
+        return partial(_predict, margins, self.biases[1] - self.biases[0])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` of 0 or 1) covers.
 
-    Up to half of ``training.max_rows`` rows of each class are drawn by a hash of their id, and the classes weigh
-    the same. Null labels are ignored. A repeated id counts once, with its greatest text and label. If a class has
-    no examples, or no subword tells the two apart, the model finds no text toxic.
+    Exact and near copies with the same label count as one document. Of these, up to half of ``training.max_rows``
+    of each class are drawn by a hash of their id, and the classes weigh the same. Null labels are ignored. A
+    repeated id counts once, with its greatest text and label. If a class has no examples, or no subword tells the
+    two apart, the model finds no text toxic.
     """
-    examples = tabled(_draw_examples(docs, labels, training))
+    examples = settled(_draw_examples, docs, labels, training)
     toxic = examples.select("example", "toxic").toArrow().sort_by("example")
     classes = toxic["toxic"].to_numpy()
     spread = examples.repartition(task_count(examples))
-    subwords, evidence = _telling_subwords(spread, training.max_subwords)
-    if len(set(classes)) < 2 or not len(subwords):
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros((0, 1)), np.zeros((1, 2)), np.array([1.0, -1.0]))
-
-    bags = map_texts(spread, lambda batch: _bags(batch, subwords), "example long, subword long, share double")
-    bags = bags.toArrow().sort_by([("example", "ascending"), ("subword", "ascending")])
+    evidence = _evidence(spread)
+    if not evidence.any():
+        release(examples)
+        return ToxicityModel(np.zeros((BUCKETS, 1)), np.zeros((1, 2)), np.array([1.0, -1.0]))
+
+    by_word = map_texts(spread, _bags, "example long, word string, share float").groupBy("word")
+    listed = by_word.agg(F.sort_array(F.collect_list(F.struct("example", "share"))).alias("texts"))
+    bags = _Bags(listed.toArrow().sort_by("word"), toxic["example"].to_numpy())
     release(examples)
-    rows = np.searchsorted(toxic["example"].to_numpy(), bags["example"].to_numpy())
-    layers = _fit(rows, bags["subword"].to_numpy(), bags["share"].to_numpy(), classes, evidence, training)
-    return ToxicityModel(subwords, *layers)
+    pa.default_memory_pool().release_unused()
+    with ThreadPoolExecutor(_FITTING_THREADS) as pool:
+        vectors, weights, biases = _fit(pool, bags, classes, evidence[bags.buckets], training)
+    buckets = bags.buckets
+    del bags
+    embeddings = np.zeros((BUCKETS, training.dimensions), np.float32)
+    for piece, first in zip(vectors, offsets_of([len(piece) for piece in vectors])):
+        embeddings[buckets[first : first + len(piece)]] = piece
+    return ToxicityModel(embeddings, weights, biases)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
@@ -97,17 +111,28 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    given = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
-    known = given.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "left_semi")
+    docs = ids_and_texts(docs)
+    given = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic")
+    given = given.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    given = tabled(given.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    copies = find_near_copies(Sieve(given.select("doc_id")).passing(docs, ["doc_id"])).join(given, "doc_id")
+    # Blank texts have no shingles to link them, but they are copies of each other too.
+    group = F.expr("IF(n_shingles > 0, component_id, NULL)")
+    known = copies.groupBy(group, "toxic").agg(F.min("doc_id").alias("doc_id"))
+    known = tabled(known.select("doc_id", "toxic").distinct())
     shuffled = (F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
     clean, toxic = (known.where(f"toxic = {kind}").orderBy(*shuffled).limit(training.max_rows // 2) for kind in (0, 1))
-    drawn = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    return drawn.groupBy(F.col("doc_id").cast("long").alias("example"), "toxic").agg(F.max("text").alias("text"))
+    drawn = docs.join(F.broadcast(clean.union(toxic)), "doc_id")
+    return drawn.groupBy(F.col("doc_id").alias("example"), "toxic").agg(F.max("text").alias("text"))
+
+
+def _bare(words: pa.Array) -> pa.Array:
+    return pc.utf8_trim(pc.utf8_lower(words), string.punctuation)
 
 
 def _subwords(words: pa.Array) -> Ragged:
     """Hashes of each word's character n-grams, in lower case, without outer punctuation and between end marks."""
-    bare = pc.utf8_trim(pc.utf8_lower(words), string.punctuation)
+    bare = _bare(words)
     lengths = pc.utf8_length(bare).to_numpy() + 2
     chars = code_points("".join(f"<{word}>" for word in bare.to_pylist())).astype(np.uint64)
     hashes, by_size = chars, []
@@ -121,62 +146,102 @@ def _subwords(words: pa.Array) -> Ragged:
     return Ragged(np.stack(by_size, axis=1)[fits], offsets_of(fitting)[offsets_of(lengths)])
 
 
-def _known_subwords(words: pa.Array, vocabulary: np.ndarray) -> Ragged:
-    index, places, counts = pd.Index(vocabulary), [], []
+def _buckets(words: pa.Array) -> Ragged:
+    """The bucket of every subword of each word."""
+    buckets, counts = [], []
     for first in range(0, max(len(words), 1), _WORDS_AT_ONCE):
         subwords = _subwords(words[first : first + _WORDS_AT_ONCE])
-        looked_up = index.get_indexer(subwords.values)
-        found = np.flatnonzero(looked_up >= 0)
-        places.append(looked_up[found])
-        counts.append(np.diff(np.searchsorted(found, subwords.offsets)))
-    return Ragged(np.concatenate(places), offsets_of(np.concatenate(counts)))
+        buckets.append((subwords.values & (BUCKETS - 1)).astype(np.int32))
+        counts.append(subwords.lengths)
+    return Ragged(np.concatenate(buckets), offsets_of(np.concatenate(counts)))
+
+
+def _predict(margins: np.ndarray, bias: float, texts: pa.Array) -> np.ndarray:
+    words, text_words = numbered_words(texts)
+    buckets = _buckets(words)
+    word_margins = Ragged(margins[buckets.values], buckets.offsets).sums()
+    means = Ragged(word_margins[text_words.values], text_words.offsets).sums() / np.maximum(text_words.lengths, 1)
+    return _toxic_share(means + bias)
 
 
-def _subwords_by_text(text_words: Ragged, word_subwords: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Text and subword numbers, packed into the halves of one integer, once per distinct word, with its count."""
+def _distinct_words(text_words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of a text's and a word's number, and how often the text has that word."""
     pairs, times = np.unique(text_words.owners << 32 | text_words.values, return_counts=True)
-    texts, words = np.divmod(pairs, 1 << 32)
-    sizes = word_subwords.lengths[words]
-    subwords = word_subwords.values[ranges(word_subwords.offsets[words], sizes)]
-    return np.repeat(texts << 32, sizes) | subwords, np.repeat(times.astype(np.int32), sizes)
+    return *np.divmod(pairs, 1 << 32), times
 
 
 def _count_texts(batch: pa.RecordBatch) -> dict:
     words, text_words = numbered_words(batch["text"])
-    subwords = _subwords(words)
-    numbers, hashes = pd.factorize(subwords.values)
-    pairs, _ = _subwords_by_text(text_words, Ragged(numbers, subwords.offsets))
-    texts, numbers = np.divmod(np.unique_counts(pairs).values, 1 << 32)
-    toxic = batch["toxic"].to_numpy()[texts] == 1
-    return {
-        "subword": hashes,
-        "toxic": np.bincount(numbers[toxic], minlength=len(hashes)),
-        "clean": np.bincount(numbers[~toxic], minlength=len(hashes)),
-    }
-
-
-def _telling_subwords(examples: DataFrame, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords that toxic texts have more often than clean ones, by the likelihood ratio of their counts."""
-    counted = map_texts(examples, _count_texts, "subword long, toxic long, clean long", MEGABYTE // 2)
-    counts = counted.groupBy("subword").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    counts = tabled(counts.where("toxic + clean > 1"))
-    usual = counts.selectExpr("(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(toxic + clean), 0) + 2)").first()[0]
-    share = F.expr("toxic / (toxic + clean)")
-    against = F.coalesce(F.col("clean") * F.ln((1 - share) / (1 - usual)), F.lit(0.0))
-    evidence = (F.col("toxic") * F.ln(share / usual) + against).alias("evidence")
-    best = counts.where(share > usual).select("subword", evidence).orderBy(F.desc("evidence"), "subword")
-    found = best.limit(wanted).toArrow()
-    release(counts)
-    return found["subword"].to_numpy(), found["evidence"].to_numpy()
-
-
-def _bags(batch: pa.RecordBatch, vocabulary: np.ndarray) -> dict:
+    buckets, (texts, numbers, _) = _buckets(words), _distinct_words(text_words)
+    sizes = buckets.lengths[numbers]
+    pairs = np.repeat(texts * BUCKETS, sizes) + buckets.values[ranges(buckets.offsets[numbers], sizes)]
+    texts, found = np.divmod(np.unique_counts(pairs).values, BUCKETS)
+    is_toxic = batch["toxic"].to_numpy()[texts] == 1
+    toxic, clean = (np.bincount(found[own], minlength=BUCKETS) for own in (is_toxic, ~is_toxic))
+    seen = np.flatnonzero(toxic + clean)
+    return {"bucket": seen, "toxic": toxic[seen], "clean": clean[seen]}
+
+
+def _evidence(examples: DataFrame) -> np.ndarray:
+    """How well each bucket tells toxic texts from clean ones, by the likelihood ratio of their counts."""
+    counted = map_texts(examples, _count_texts, "bucket long, toxic long, clean long", MEGABYTE // 2)
+    found = counted.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    found = found.select(*(F.col(name).cast("int") for name in found.columns)).toArrow()
+    counts = np.stack([found["toxic"].to_numpy(), found["clean"].to_numpy()])
+    expected = np.outer(counts.sum(axis=1) / max(counts.sum(), 1), counts.sum(axis=0))
+    ratios = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
+    return np.bincount(found["bucket"].to_numpy(), (counts * np.log(ratios)).sum(axis=0), BUCKETS)
+
+
+def _bags(batch: pa.RecordBatch) -> dict:
     words, text_words = numbered_words(batch["text"])
-    pairs, times = _subwords_by_text(text_words, _known_subwords(words, vocabulary))
-    distinct, which = np.unique(pairs, return_inverse=True)
-    texts, subwords = np.divmod(distinct, 1 << 32)
-    shares = np.bincount(which, times) / text_words.lengths[texts]
-    return {"example": batch["example"].take(texts), "subword": subwords, "share": shares}
+    texts, numbers, times = _distinct_words(text_words)
+    shares = (times / text_words.lengths[texts]).astype(np.float32)
+    return {"example": batch["example"].take(texts), "word": _bare(words).take(numbers), "share": shares}
+
+
+class _Bags:
+    """The sparse matrix of texts by the ``buckets`` that occur in them.
+
+    It is kept as the product of texts by words and words by buckets, which together are many times smaller.
+    """
+
+    def __init__(self, words: pa.Table, examples: np.ndarray):
+        ids, shares = pc.list_flatten(words["texts"]).flatten()
+        texts = np.searchsorted(examples, ids.to_numpy())
+        self._word_texts = Ragged(texts, offsets_of(pc.list_value_length(words["texts"]).to_numpy()))
+        self._shares, self._texts = shares.to_numpy(), len(examples)
+        buckets, offsets = _buckets(words["word"].combine_chunks())
+        sizes = np.bincount(buckets)
+        # Frequent buckets lie side by side, and so stay in the processor's cache.
+        self.buckets = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]
+        places = np.zeros(BUCKETS, np.int32)
+        places[self.buckets] = np.arange(len(self.buckets))
+        self._word_buckets = Ragged(places[buckets], offsets)
+        pairs = np.left_shift(self._word_buckets.values, 32, dtype=np.int64)
+        pairs |= np.repeat(np.arange(len(words), dtype=np.int32), self._word_buckets.lengths)
+        pairs.sort()
+        self._bucket_words = Ragged(pairs.astype(np.int32), offsets_of(sizes[self.buckets]))
+
+    def by_text(self, pool: Executor, by_bucket: np.ndarray) -> np.ndarray:
+        by_word = _sum_listed(pool, self._word_buckets, by_bucket)
+        terms = np.repeat(by_word, self._word_texts.lengths) * self._shares
+        return np.bincount(self._word_texts.values, terms, self._texts)
+
+    def by_bucket(self, pool: Executor, by_text: np.ndarray) -> np.ndarray:
+        terms = by_text.astype(np.float32)[self._word_texts.values] * self._shares
+        return _sum_listed(pool, self._bucket_words, Ragged(terms, self._word_texts.offsets).sums())
+
+
+def _sum_listed(pool: Executor, lists: Ragged, numbers: np.ndarray) -> np.ndarray:
+    """For each list of places, the sum of the ``numbers`` there."""
+
+    def between(first: int, end: int) -> np.ndarray:
+        offsets = lists.offsets[first : end + 1]
+        return Ragged(numbers.take(lists.values[offsets[0] : offsets[-1]]), offsets - offsets[0]).sums()
+
+    cuts = np.searchsorted(lists.offsets, np.arange(_NUMBERS_AT_ONCE, len(lists.values), _NUMBERS_AT_ONCE))
+    return np.concatenate(list(pool.map(between, [0, *cuts], [*cuts, len(lists.offsets) - 1])))
 
 
 def _toxic_share(margins: np.ndarray) -> np.ndarray:
@@ -184,38 +249,60 @@ def _toxic_share(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+class _Layer:
+    """Parameters, with the running moments by which Adam moves them."""
+
+    def __init__(self, values: np.ndarray, learning_rate: float):
+        self.values, self._rate, self._steps = values, learning_rate, 0
+        self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
+
+    def descend(self, gradient: np.ndarray) -> None:
+        """Take one step, using ``gradient`` up as working space."""
+        self._steps += 1
+        self._mean *= 0.9
+        self._mean += gradient
+        self._square *= 0.99
+        self._square += np.square(gradient, out=gradient)
+        scale = ((1 - 0.99**self._steps) / 0.01) ** 0.5
+        step = np.sqrt(self._square, out=gradient)
+        step += 1e-12 * scale
+        np.divide(self._mean, step, out=step)
+        step *= self._rate * scale * 0.1 / (1 - 0.9**self._steps)
+        self.values -= step
+
+
 def _fit(
-    rows: np.ndarray,
-    subwords: np.ndarray,
-    shares: np.ndarray,
-    classes: np.ndarray,
-    evidence: np.ndarray,
-    training: Training,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimise cross-entropy over embeddings, weights and biases with Adam, given the bags as a sparse matrix.
-
-    A subword's vector moves in proportion to its evidence, or else the rare words of a few toxic texts would be
+    pool: Executor, bags: _Bags, classes: np.ndarray, evidence: np.ndarray, training: Training
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Minimise cross-entropy over the embeddings of the buckets that occur, in pieces, weights and biases with Adam.
+
+    A bucket's vector moves in proportion to its evidence, or else the rare words of a few toxic texts would be
     learnt as fast as the insults that all of them share.
     """
-    pace = evidence[:, None] / evidence.max(initial=1e-9)
+    pace = (evidence / evidence.max(initial=1e-9)).astype(np.float32)
     importance = (0.5 / np.bincount(classes))[classes]
+    rate, decay = training.learning_rate, training.weight_decay / len(classes)
     random = np.random.default_rng(training.seed)
-    layers = [np.zeros((len(pace), training.dimensions)), random.normal(size=(training.dimensions, 2)), np.zeros(2)]
-    means, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
-    for epoch in range(1, training.epochs + 1):
-        embeddings, weights, biases = layers[0] * pace, layers[1], layers[2]
-        margins = embeddings @ (weights[:, 1] - weights[:, 0])
-        predicted = _toxic_share(np.bincount(rows, shares * margins[subwords], len(classes)) + biases[1] - biases[0])
-        errors = (predicted - classes) * importance
-        by_subword = np.outer(np.bincount(subwords, shares * errors[rows], len(pace)), [-1, 1])
-        decay = training.weight_decay / len(classes)
-        gradients = (
-            by_subword @ weights.T * pace + decay * layers[0],
-            embeddings.T @ by_subword + decay * weights,
-            errors.sum() * np.array([-1, 1]),
-        )
-        for layer, gradient, mean, square in zip(layers, gradients, means, squares):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            layer -= training.learning_rate * mean / (1 - 0.9**epoch) / (np.sqrt(square / (1 - 0.99**epoch)) + 1e-12)
-    return layers[0] * pace, layers[1], layers[2]
+    weights, biases = _Layer(random.normal(size=(training.dimensions, 2)), rate), _Layer(np.zeros(2), rate)
+    cuts = range(0, len(pace), _NUMBERS_AT_ONCE // training.dimensions)[1:]
+    pieces = [_Layer(np.zeros((training.dimensions, len(own)), np.float32), rate) for own in np.split(pace, cuts)]
+
+    def move(contrast: np.ndarray, piece: _Layer, errors: np.ndarray) -> np.ndarray:
+        for_weights = np.einsum("ji,i->j", piece.values, errors)
+        gradient = np.outer(contrast, errors)
+        gradient += decay * piece.values
+        piece.descend(gradient)
+        return for_weights
+
+    for _ in range(training.epochs):
+        contrast = (weights.values[:, 1] - weights.values[:, 0]).astype(np.float32)
+        margins = pool.map(partial(np.einsum, "j,ji->i", contrast), (piece.values for piece in pieces))
+        means = bags.by_text(pool, np.concatenate(list(margins)) * pace)
+        errors = (_toxic_share(means + biases.values[1] - biases.values[0]) - classes) * importance
+        by_bucket = np.split(bags.by_bucket(pool, errors) * pace, cuts)
+        for_weights = sum(pool.map(partial(move, contrast), pieces, by_bucket))
+        weights.descend(np.outer(for_weights, [-1, 1]) + decay * weights.values)
+        biases.descend(errors.sum() * np.array([-1, 1]))
+    for piece, own in zip(pieces, np.split(pace, cuts)):
+        piece.values *= own
+    return [piece.values.T for piece in pieces], weights.values, biases.values

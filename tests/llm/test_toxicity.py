@@ -1,6 +1,7 @@
 """The toxicity classifier, judged on texts that it has not seen. The insults and misspellings are made up."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from evenmark.llm.queries import toxicity_scores
 from evenmark.llm.toxicity import Training, drop_toxic, train_toxicity
 from tests.helpers import frame, rows_of
-from tests.llm.corpora import ODD_TEXTS, cluttered, documents, made_up_words, save
+from tests.llm.corpora import ODD_TEXTS, cluttered, documents, edited, made_up_words, save
 
 INSULTS = ("blockhead", "nincompoop", "scoundrel")
 LABELS = "doc_id long, toxic int"
@@ -22,6 +23,11 @@ def text_with(chance: random.Random, *insults: str) -> str:
     return " ".join(words)
 
 
+def random_words(chance: random.Random, count: int) -> list[str]:
+    """Made-up words that share hardly any subword."""
+    return ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(count)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(2)
@@ -54,6 +60,30 @@ def test_unseen_misspellings_share_the_vectors_of_their_word(model):
     assert model.predict(pa.array([text_with(chance) for _ in range(200)])).max() < 0.5
 
 
+@pytest.mark.parametrize("edits", [0, 2], ids=["exact", "near"])
+def test_toxic_copies_in_a_third_of_the_rows_count_once_and_hide_no_insult(spark, edits):
+    chance = random.Random(4)
+    rant = random_words(chance, 250)
+    rows = [(n, text_with(chance, *chance.choices(INSULTS, k=2 * (n % 4 == 0)))) for n in range(400)]
+    rows += [(n, edited(chance, rant, edits)) for n in range(400, 600)]
+    labels = frame(spark, [(n, int(n % 4 == 0 or n >= 400)) for n in range(600)], LABELS)
+    held_out = pa.array([text_with(chance, *chance.choices(INSULTS, k=2 * (n < 100))) for n in range(200)])
+    scores = train_toxicity(documents(spark, rows), labels).predict(held_out)
+    assert (scores[:100] >= 0.5).mean() >= 0.95
+    assert (scores[100:] < 0.5).mean() >= 0.95
+    assert scores == pytest.approx(train_toxicity(documents(spark, rows[:401]), labels).predict(held_out))
+
+
+def test_every_one_of_very_many_insults_is_learnt(spark):
+    chance = random.Random(5)
+    insults = random_words(chance, 200)
+    texts = [text_with(chance, word, word) for word in insults * 4] + [text_with(chance) for _ in range(800)]
+    labels = frame(spark, [(n, int(n < 800)) for n in range(1600)], LABELS)
+    model = train_toxicity(documents(spark, enumerate(texts)), labels)
+    assert model.predict(pa.array([text_with(chance, word, word) for word in insults])).min() >= 0.5
+    assert model.predict(pa.array([text_with(chance) for _ in range(200)])).max() < 0.5
+
+
 def test_a_score_is_the_softmax_of_the_mean_embedding(model):
     alone, diluted, nothing = model.predict(pa.array(["blockhead" + " q" * 99, "blockhead" + " q" * 199, ""]))
     logits = np.log(np.array([alone, diluted, nothing]) / (1 - np.array([alone, diluted, nothing])))
