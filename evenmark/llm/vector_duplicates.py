@@ -161,6 +161,8 @@ def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[np.ndarray]:
 
 def _screen(tile: pa.Table, threshold: float) -> pa.Table:
     """Cut a tile into smaller ones, and list each vector for those in which it has a possible partner."""
+    # A repeated task may get its rows in another order, and still has to cut the same parts.
+    tile = tile.take(np.lexsort([key.to_numpy() for key in (*tile["digest"].flatten(), tile["block"])]))
     low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     parts = np.arange(len(tile)) // CONFIRMED_VECTORS + (tile["block"].to_numpy() != low)
     has_partner_in = np.zeros((len(tile), parts[-1] + 1), bool)

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,24 @@ def test_a_dense_cluster_that_spans_many_tasks_counts_every_link_once(spark):
     assert found == list(enumerate((units @ units.T >= SIMILAR_COSINE).sum(axis=1) - 1))
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_a_tile_is_cut_into_the_same_parts_in_whatever_order_its_rows_arrive(blocks):
+    random, count = np.random.default_rng(5), 3 * vector_duplicates.CONFIRMED_VECTORS
+    tile = pa.table(
+        {
+            "digest": [{"high": n % 7, "low": n // 7} for n in range(count)],
+            "coded": vector_duplicates._encode(pa.array(random.normal(1, 0.5, (count, 16)).tolist())),
+            "block": np.arange(count) % blocks,
+            "low_block": [0] * count,
+            "high_block": [blocks - 1] * count,
+        }
+    )
+    arrivals = (tile.take(random.permutation(count)).sort_by("block") for _ in range(2))
+    first, repeated = (vector_duplicates._screen(arrived, SIMILAR_COSINE).flatten() for arrived in arrivals)
+    keys = [(name, "ascending") for name in first.column_names]
+    assert len(first) and first.sort_by(keys).equals(repeated.sort_by(keys))
+
+
 def test_ties_lengths_null_ids_and_repeated_rows(spark):
     rows = [(1, [3.0, 4.0], 1), (2, [0.0, 1e30], 1), (3, [3.0, 4.0, 0.0], 1), (4, [], 1), (None, [3.0, 4.0], 1)]
     rows += [(5, [1.0] * 5000, 1)] * 2
