@@ -51,10 +51,10 @@ def new_version(spark: SparkSession, folder: str) -> str:
     return f"{folder}/v{max(_versions(spark, folder), default=0) + 1:06d}"
 
 
-def complete_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest path from :func:`new_version` whose write Spark has finished, if there is one."""
+def complete_version(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest path from :func:`new_version` in which Spark has left the mark of a finished write, if any."""
     paths = (f"{folder}/v{number:06d}" for number in sorted(_versions(spark, folder), reverse=True))
-    return next((path for path in paths if exists(spark, f"{path}/_SUCCESS")), None)
+    return next((path for path in paths if exists(spark, f"{path}/{marker}")), None)
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
