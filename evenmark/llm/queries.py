@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.llm.exact_duplicates import find_exact_copies
+from evenmark.llm.filter_audit import audit_filters
 from evenmark.llm.katz import train_katz
 from evenmark.llm.licenses import scan_licenses, train_license_model
 from evenmark.llm.lm_scoring import score_documents
@@ -14,15 +15,19 @@ from evenmark.llm.piece_sampling import sampled_pieces
 from evenmark.llm.pieces import PieceVocabulary
 from evenmark.llm.secret_scan import PATTERN_KINDS, find_secrets
 from evenmark.llm.token_counts import token_count
+from evenmark.llm.token_store import read_tokens, write_tokens
 from evenmark.llm.tokenizing import tokenizer_file
 from evenmark.llm.toxicity import TOXIC_FROM, ToxicityModel, train_toxicity
+from evenmark.llm.vector_codes import compress_vectors
 from evenmark.llm.vector_duplicates import find_similar_vectors
 from evenmark.operators.skew import use_all_cores
 from evenmark.sources.tables import read_table
+from evenmark.workspace import output_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
+END_OF_STORED_DOCUMENT_ID = 1
 
 NEAR_COPY_SIMILARITY = 0.85
 SIMILAR_COSINE = 0.93
@@ -127,6 +132,27 @@ def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None, *, with_id
     return place_pieces(checked if with_ids else checked.drop("ids"))
 
 
+def filter_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what each of the five standard filters removes in every order, and which labels go with it."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' token ids to ``token_store``, and read back where each lies, with a checksum of its ids."""
+    store, tokenizer = f"{output_dir(spark, out_dir)}/token_store", tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    write_tokens(read_table(spark, data_dir, "documents"), store, tokenizer, END_OF_STORED_DOCUMENT_ID)
+    return read_tokens(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's compact code in hex, the error of it and of its whole label, and a digest of the codebooks."""
+    codebooks, codes = compress_vectors(use_all_cores(read_table(spark, data_dir, "embeddings")))
+    digest = F.lit(codebooks.sha256()).alias("codebooks_sha256")
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 

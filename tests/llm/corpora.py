@@ -32,7 +32,8 @@ ODD_TEXTS = (
 CLASHING_NAMES = (
     "id", "row", "word", "bits", "count", "length", "score", "kept", "label", "toxic", "spans", "ids", "start",
     "shard", "family", "keep_id", "component_id", "full_hash", "prefix_hash", "sequence_id", "odd.name",
-    "group", "piece", "position", "text_hash",
+    "group", "piece", "position", "text_hash", "key", "part", "mask", "member", "range", "origin", "file", "good",
+    "vector", "owner", "code", "error", "x",
 )
 
 
