@@ -32,14 +32,19 @@ def max_group_rows(spark: SparkSession) -> int:
     return _setting(spark, MAX_GROUP_ROWS)
 
 
+def small_input_bytes(spark: SparkSession) -> int:
+    """The size up to which an input may be held whole by a task."""
+    return _setting(spark, SMALL_INPUT_BYTES)
+
+
 def _largest_input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether each input behind ``rows`` is a fraction of what a single scan task reads. Runs no job."""
-    return _largest_input_bytes(rows) <= _setting(rows.sparkSession, SMALL_INPUT_BYTES)
+def is_small(rows: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether each input behind ``rows`` is a fraction of what a scan task reads, or within a limit. Runs no job."""
+    return _largest_input_bytes(rows) <= (max_bytes or small_input_bytes(rows.sparkSession))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

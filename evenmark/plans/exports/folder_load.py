@@ -1,27 +1,22 @@
 """Loading a folder of raw CSV files, each with its own header, into one typed wide table per kind."""
 
 import re
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions import cells
-from evenmark.operators.joins import drop_matching
-from evenmark.operators.reshape import stack
-from evenmark.operators.skew import use_all_cores
 from evenmark.plans.exports.sheet_run import file_faults, record_faults, record_origin
 from evenmark.session import run_together
 from evenmark.sources import csv_text
 from evenmark.sources.csv_text import ACCEPTED, READABLE
+from evenmark.sources.raw_exports import RawExports, unpack_exports
 from evenmark.sources.stored import RESERVED_COLUMNS, publish
 from evenmark.sources.tables import read_table
-from evenmark.workspace import locate, new_version, output_dir, tabled
+from evenmark.workspace import output_dir, tabled
 
 # Columns whose names match this hold numbers. All others but the id hold text.
 NUMBER_COLUMN = "gpa|_score_[0-9]+$"
@@ -36,52 +31,23 @@ def export_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     The files go to a new version below ``raw_exports``; see :func:`load_export_folder` for the rest.
     """
     folder, files = output_dir(spark, out_dir), read_table(spark, data_dir, "export_files")
-    raw = new_version(spark, f"{folder}/raw_exports")
-    return load_export_folder(spark, raw, folder, expected=unpack_files(files, raw))
+    return load_export_folder(unpack_exports(files, f"{folder}/raw_exports"), folder)
 
 
-def unpack_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each ``csv_text`` unchanged to ``kind=<kind>/cohort_id=<n>/<file_id>.csv``, and list the paths.
-
-    Spark's own writers add a line end, so the tasks write these files themselves. Each appears only when complete.
-    """
-    file_system, located = locate(files.sparkSession, folder)
-    file_system.mkdirs(located)
-    root = file_system.makeQualified(located).toUri().toASCIIString()
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root))
-        for batch in batches:
-            paths = []
-            for file in batch.to_pylist():
-                parent = f"kind={quote(file['kind'], safe='')}/cohort_id={file['cohort_id']}"
-                paths.append(f"{parent}/{file['file_id']}.csv")
-                unfinished = f"{base}/{parent}/.{uuid.uuid4().hex}"
-                store.create_dir(f"{base}/{parent}")
-                with store.open_output_stream(unfinished) as stream:
-                    stream.write((file["csv_text"] or "").encode())
-                store.move(unfinished, f"{base}/{paths[-1]}")
-            yield pa.record_batch({"path": pa.array([f"{root}/{path}" for path in paths], pa.string())})
-
-    contents = use_all_cores(files.select("file_id", "cohort_id", "kind", "csv_text"))
-    return tabled(contents.mapInArrow(write, "path string"))
-
-
-def load_export_folder(spark: SparkSession, raw: str, out_dir: str, expected: DataFrame | None = None) -> DataFrame:
-    """Load the files ``kind=<kind>/cohort_id=<n>/<file_id>.csv`` below ``raw``, and describe each one's columns.
+def load_export_folder(exports: RawExports, out_dir: str) -> DataFrame:
+    """Load a folder of raw exports, and describe each file's columns.
 
     Publishes the accepted records as ``wide_exports/<kind>``, aligned by column name. Nothing stops the load: what
-    cannot be used goes to ``folder_unreadable_files``, ``folder_rejected_records`` and ``unparsed_cells``. Spark
-    passes over files of no length, so these are reported only if ``expected`` lists their ``path``.
+    cannot be used goes to ``folder_unreadable_files``, ``folder_rejected_records`` and ``unparsed_cells``.
     """
-    files = csv_text.with_headers(_read_files(spark, raw, expected))
+    spark, files = exports.files.sparkSession, tabled(exports.files)
     names = files.where(READABLE).selectExpr("kind", "explode(header) AS name").where("name != 'cas_id'")
     by_kind = files.select("kind").distinct().join(names.distinct(), "kind", "left").groupBy("kind")
     layouts = dict(by_kind.agg(F.sort_array(F.collect_list("name"))).collect())
 
     aligned = [F.when(F.col("kind") == kind, F.lit(own).cast("array<string>")) for kind, own in layouts.items()]
     positions = F.transform(F.coalesce(*aligned, F.col("header")), lambda name: csv_text.position_of(name))
-    parsed = csv_text.parse_records(files.where(READABLE).withColumn("columns_at", positions))
+    parsed = exports.records(lambda readable: readable.withColumn("columns_at", positions))
     records = tabled(parsed.select(*record_origin(), "kind", "header", "fields", "columns_at"))
 
     typed = _typed_cells(records)
@@ -103,26 +69,6 @@ def load_export_folder(spark: SparkSession, raw: str, out_dir: str, expected: Da
     )
 
 
-def _read_files(spark: SparkSession, raw: str, expected: DataFrame | None) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    found = reader.load(raw).select(*_parse_path(), F.expr("make_valid_utf8(string(content)) AS csv_text"))
-    if expected is None:
-        return found
-    return stack([found, drop_matching(expected.select(_parse_path()), found.select("file_id"))])
-
-
-def _parse_path() -> list[Column]:
-    kind, cohort_id, file_id = (
-        F.regexp_extract("path", r"/kind=([^/]*)/cohort_id=([^/]+)/([^/]+)\.csv\z", group) for group in (1, 2, 3)
-    )
-    return [
-        F.coalesce(file_id.try_cast("long"), F.xxhash64("path")).alias("file_id"),
-        cohort_id.try_cast("long").alias("cohort_id"),
-        F.coalesce(F.try_url_decode(kind), kind).alias("kind"),
-        F.col("path").alias("file_path"),
-    ]
-
-
 def _wide_table(records: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
     columns = []
     for place, name in enumerate(names):

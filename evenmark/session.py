@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+WRITES_AT_ONCE = 12
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,6 +39,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def run_together(spark: SparkSession, *writes: Callable[[], Result]) -> list[Result]:
     """Run independent writes side by side, so that executors stay busy while one of them commits."""
-    with ThreadPoolExecutor(len(writes)) as pool:
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
         return [write.result() for write in started]

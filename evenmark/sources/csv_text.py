@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from evenmark.functions import ColumnOrName, cells
 from evenmark.operators.dedupe import latest_per
+from evenmark.operators.joins import drop_matching, lookup
+from evenmark.operators.reshape import stack
 from evenmark.operators.skew import use_all_cores
+from evenmark.workspace import tabled
 
 # RFC 4180. A quote opens a quoted field only at the start of a field or after spaces there; any other is plain text.
 # Every quantifier is possessive, so that long cells cause neither backtracking nor deep recursion.
@@ -28,7 +31,9 @@ READABLE = "header_fault IS NULL"
 ACCEPTED = "status = 'accepted'"
 
 
-def _fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
+    """A record's fields, without the quotes around any of them and the spaces around those quotes."""
+
     def unquote(field: Column) -> Column:
         trimmed = F.trim(field)
         inner = F.replace(F.substring(trimmed, 2, F.length(trimmed) - 2), F.lit('""'), F.lit('"'))
@@ -38,13 +43,15 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def with_headers(files: DataFrame) -> DataFrame:
+def with_headers(files: DataFrame, line: Column | None = None) -> DataFrame:
     """Add each file's ``header``, trimmed and in lower case, and ``header_fault``.
 
-    The fault is ``empty``, ``no_id_column`` or ``repeated_column``, or null for a readable file.
+    The fault is ``empty``, ``no_id_column`` or ``repeated_column``, or null for a readable file. The header is the
+    first record of ``csv_text``, unless ``line`` gives that record.
     """
-    line = F.nullif(F.regexp_extract("csv_text", RECORD, 1), F.lit(""))
-    header = F.transform(_fields(F.col("header_line")), lambda name: F.lower(F.trim(name)))
+    if line is None:
+        line = F.nullif(F.regexp_extract("csv_text", RECORD, 1), F.lit(""))
+    header = F.transform(split_fields(F.col("header_line")), lambda name: F.lower(F.trim(name)))
     fault = F.expr("""
         CASE WHEN header IS NULL THEN 'empty'
              WHEN NOT array_contains(header, 'cas_id') THEN 'no_id_column'
@@ -55,6 +62,11 @@ def with_headers(files: DataFrame) -> DataFrame:
     return parsed.drop("header_line").withColumn("header_fault", fault)
 
 
+def header_fingerprint() -> Column:
+    """A short text that is equal for files with equal column names in equal order."""
+    return F.sha2(F.to_json("header"), 256)
+
+
 def current_files(files: DataFrame) -> DataFrame:
     """The newest readable file of each cohort and kind, from files that have their headers."""
     return latest_per(files.where(READABLE), SERIES, FILE_ORDER)
@@ -69,12 +81,10 @@ def parse_records(files: DataFrame) -> DataFrame:
     """
 
     def describe(fields: Column, index: Column) -> Column:
-        complete = F.size(fields) == F.size("header")
-        id_cell = F.trim(F.get(fields, position_of("cas_id")))
         return F.struct(
-            F.when(complete & id_cell.rlike(PERSON_ID), id_cell.try_cast("long")).alias("cas_id"),
+            _person_id(fields).alias("cas_id"),
             (index + 1).cast("long").alias("record_no"),
-            complete.alias("complete"),
+            (F.size(fields) == F.size("header")).alias("complete"),
         )
 
     lines = F.regexp_extract_all(F.expr(f"IF({READABLE}, csv_text, NULL)"), F.lit(RECORD), 1)
@@ -94,12 +104,32 @@ def parse_records(files: DataFrame) -> DataFrame:
         use_all_cores(files)
         .withColumn("lines", lines)
         .withColumn("records", F.expr("slice(lines, 2, array_size(lines))"))
-        .withColumn("all_fields", F.transform("records", _fields))
+        .withColumn("all_fields", F.transform("records", split_fields))
         .withColumn("by_id", F.sort_array(F.transform("all_fields", describe)))
         .select(*kept, records)
     )
 
 
+def judge_records(files: DataFrame, records: DataFrame, file_key: str) -> DataFrame:
+    """What :func:`parse_records` gives, for readable files whose ``record_no`` and ``record_text`` come as rows."""
+    parsed = lookup(records, files, [file_key], "inner").withColumn("fields", split_fields(F.col("record_text")))
+    parsed = parsed.withColumn("cas_id", _person_id(F.col("fields")))
+    uses = parsed.groupBy(file_key, "cas_id").agg(F.expr("count(*) AS uses"), F.expr("min(record_no) AS first_use"))
+    status = F.expr("""
+        CASE WHEN size(fields) != size(header) THEN 'ragged'
+             WHEN cas_id IS NULL THEN 'bad_id'
+             WHEN record_no > first_use THEN 'duplicate'
+             ELSE 'accepted' END""")
+    judged = lookup(parsed, tabled(uses.where("uses > 1")), [file_key, "cas_id"]).withColumn("status", status)
+    return stack([judged.drop("uses", "first_use"), drop_matching(files, records.select(file_key))])
+
+
+def _person_id(fields: Column) -> Column:
+    """The id of a record that is sound: as wide as its header, and with a proper id."""
+    cell = F.trim(F.get(fields, position_of("cas_id")))
+    return F.when((F.size(fields) == F.size("header")) & cell.rlike(PERSON_ID), cell.try_cast("long"))
+
+
 def position_of(name: Column | str) -> Column:
     """Where the header has a column, from 0; negative if it has none."""
     return (F.array_position("header", name) - 1).cast("int")

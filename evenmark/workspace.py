@@ -5,7 +5,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
@@ -67,23 +67,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def tabled(rows: DataFrame) -> DataFrame:
+def tabled(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, so that Spark also learns the true size.
 
     A checkpoint only inherits its plan's estimate, which every join inflates and no explode raises. That
     misleads the choice of a side to broadcast, and in a loop it grows until planning stalls. The shuffle files
-    that led to the table are of no further use, so Spark is asked to drop them at once.
+    that led to the table are of no further use, so Spark is asked to drop them at once. A filter on the
+    ``folders`` columns reads only the rows that pass it.
     """
     path = f"{shared_dir(rows.sparkSession)}/table-{uuid.uuid4().hex}"
-    table = _written(rows, path)
+    table = _written(rows, path, folders)
     _table_paths[table] = path
     _made_on_the_way.get([]).append(table)
     return table
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     with _dropping_shuffle_files(rows.sparkSession):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(folders))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -129,6 +130,12 @@ def locate(spark: SparkSession, path: str) -> tuple:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from its root, as Spark names the files in it."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system that Spark can read."""
     file_system, located = locate(spark, path)

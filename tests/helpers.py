@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from evenmark.operators.skew import SMALL_INPUT_BYTES
 from evenmark.plain_sql import sql_for
 from evenmark.sources.stored import StoredTable
 from evenmark.sources.tables import SCHEMAS, WIDE_EXPORTS
@@ -38,6 +39,7 @@ _SPARK_TYPES = {
     "DOUBLE": "double",
     "DOUBLE[]": "array<double>",
     "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
     "BOOLEAN": "boolean",
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
@@ -98,6 +100,20 @@ def stopped_before(table: str, write: int = 1) -> Iterator[None]:
         yield
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A new session that differs from the usual one in some settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+def splitting_at(spark: SparkSession, split_bytes: int) -> SparkSession:
+    """A session that takes no file to be small, and reads each in splits of a given size."""
+    files = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 8}
+    return session_with(spark, {**files, SMALL_INPUT_BYTES: 0})
+
+
 def lose_executors(spark: SparkSession) -> None:
     """Make Spark forget what its executors have stored, as it does when they die."""
     env = spark._jvm.org.apache.spark.SparkEnv.get()
