@@ -64,14 +64,15 @@ def rename_each(table: DataFrame, names: Sequence[str], new_name: Callable[[str]
 
 
 def rename_matching(table: DataFrame, rewrites: Mapping[str, str]) -> DataFrame:
-    """Rewrite every column name by each ``{pattern: replacement}`` in turn."""
+    """Rewrite every column name as :func:`rewritten_name` does."""
+    return rename_each(table, table.columns, lambda name: rewritten_name(name, rewrites))
 
-    def rewrite(name: str) -> str:
-        for pattern, replacement in rewrites.items():
-            name = re.sub(pattern, replacement, name, flags=re.IGNORECASE)
-        return name
 
-    return rename_each(table, table.columns, rewrite)
+def rewritten_name(name: str, rewrites: Mapping[str, str]) -> str:
+    """A name after each ``{pattern: replacement}`` in turn."""
+    for pattern, replacement in rewrites.items():
+        name = re.sub(pattern, replacement, name, flags=re.IGNORECASE)
+    return name
 
 
 def map_columns(

@@ -9,7 +9,6 @@ from pyspark.sql.types import ArrayType, StructType
 
 from evenmark.functions import quoted
 from evenmark.operators.columns import move_first, rename_matching
-from evenmark.operators.reshape import stack
 from evenmark.sources.stored import publish
 from evenmark.workspace import output_dir
 
@@ -27,11 +26,11 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {**DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
 # For files that people or other programs wrote. Spark notices a short record only if it parses all columns.
-_MALFORMED = "malformed"
+MALFORMED = "malformed"
 FORGIVING_OPTIONS = {
     **READ_OPTIONS,
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _MALFORMED,
+    "columnNameOfCorruptRecord": MALFORMED,
     "columnPruning": "false",
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
@@ -75,18 +74,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text, and ``malformed``: the whole text of a record with too few or too many fields."""
     reader = spark.read.options(**FORGIVING_OPTIONS)
-    raw = reader.schema(reader.csv(path).schema.add(_MALFORMED, "string")).csv(path)
+    raw = reader.schema(reader.csv(path).schema.add(MALFORMED, "string")).csv(path)
     return raw.toDF(*(name.lstrip("\N{BYTE ORDER MARK}").strip().lower() for name in raw.columns))
 
 
-def _set_aside(records: DataFrame, reason: Column, path: str, rejects_dir: str | None) -> DataFrame:
+def set_aside(records: DataFrame, reason: Column, path: str, rejects_dir: str | None) -> DataFrame:
     """The records without a reason. Any others are published with theirs, and a warning says where."""
     rejected = records.where(reason.isNotNull()).withColumn("reject_reason", reason)
     if rejected.first():
         rejects_dir = output_dir(records.sparkSession, rejects_dir)
         count = publish(rejected, rejects_dir).count()
         warnings.warn(f"{count} records of {path} were set aside in {rejects_dir}", stacklevel=3)
-    return records.where(reason.isNull()).drop(_MALFORMED)
+    return records.where(reason.isNull()).drop(MALFORMED)
 
 
 def read_typed(spark: SparkSession, path: str, schema: str, rejects_dir: str | None = None) -> DataFrame:
@@ -95,7 +94,7 @@ def read_typed(spark: SparkSession, path: str, schema: str, rejects_dir: str | N
     Absent columns and values that do not fit their type are null. Lists are separated by commas. A record with
     too few or too many fields is set aside as in :func:`read_export`.
     """
-    raw = _set_aside(_read_text_columns(spark, path), F.when(F.isnotnull(_MALFORMED), "ragged"), path, rejects_dir)
+    raw = set_aside(_read_text_columns(spark, path), F.when(F.isnotnull(MALFORMED), "ragged"), path, rejects_dir)
     columns = []
     for field in StructType.fromDDL(schema):
         value = F.col(field.name) if field.name in raw.columns else F.lit(None).cast("string")
@@ -125,13 +124,8 @@ def read_export(
     cohort = F.col("cohort_id") if cohort_id is None else F.lit(cohort_id)
     ids = {"cohort_id": cohort.try_cast("long"), "cas_id": F.col("cas_id").try_cast("long")}
     lacks_id = ids["cohort_id"].isNull() | ids["cas_id"].isNull()
-    reason = F.when(F.isnotnull(_MALFORMED), "ragged").when(lacks_id, "bad_id")
-    return move_first(_set_aside(export, reason, path, rejects_dir).withColumns(ids), list(ids))
-
-
-def read_exports(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
-    """Stack the exports ``{cohort_id: path}``. A column that one of them lacks is null there."""
-    return stack(read_export(spark, path, cohort_id) for cohort_id, path in paths.items())
+    reason = F.when(F.isnotnull(MALFORMED), "ragged").when(lacks_id, "bad_id")
+    return move_first(set_aside(export, reason, path, rejects_dir).withColumns(ids), list(ids))
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenmark.operators.reviews import current_reviews, in_stage
 from evenmark.policy import CORE_PANELS
-from evenmark.sources import csv_files
+from evenmark.sources import csv_files, csv_text
 from evenmark.workspace import exists
 
 # The wide exports by layout. They declare no schema, since their slots vary.
@@ -59,6 +59,12 @@ def read_application_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_reviews(in_stage(read_table(spark, data_dir, "score_entries")))
 
 
+def read_current_exports(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Each cohort's newest readable export file of one kind, with its header."""
+    files = read_table(spark, data_dir, "export_files")
+    return csv_text.current_files(csv_text.with_headers(files.where(files["kind"] == kind)))
+
+
 def read_cohorts(spark: SparkSession, data_dir: str, *columns: str, phase: int | None = None) -> DataFrame:
     """``cohort_id`` and the given columns of all cohorts, or of those in one phase."""
     cohorts = read_table(spark, data_dir, "cohorts")

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from evenmark.plans.interviews.sheets import phase_two_interview_sheet
 from evenmark.plans.screening.records import review_comments
 from evenmark.sources import csv_files, csv_text
+from evenmark.sources.csv_layouts import read_exports
 from evenmark.sources.stored import read_stored
 from evenmark.sources.tables import read_table
 from tests.helpers import frame, rows_of
@@ -86,7 +87,7 @@ def test_portal_exports_of_different_years_stack_into_one_table(spark, tmp_path)
     (tmp_path / "a.csv").write_bytes(f"{BOM}CAS_ID,assignment_application_scoring_score_0\r\n1,30\r\n".encode())
     header = "cas_id,interview_case_-_uti_score_0,assignments_application_scoring_phase_ii_question_yes_score_1"
     (tmp_path / "b.csv").write_text(f"{header},assignments_application_scoring_score_0\n2,NA,1,31\n")
-    stacked = csv_files.read_exports(spark, {5: str(tmp_path / "a.csv"), 6: str(tmp_path / "b.csv")})
+    stacked = read_exports(spark, {5: str(tmp_path / "a.csv"), 6: str(tmp_path / "b.csv")})
     assert stacked.columns[2:] == [
         "assignments_application_scoring_score_0",
         "interview_case_uti_score_0",
