@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from evenmark.functions.aggregates import quartiles
 from evenmark.operators.joins import lookup
-from evenmark.operators.ranking import add_rank, medians_by_sorting
+from evenmark.operators.ranking import add_rank
+from evenmark.operators.selection import exact_quantiles, exact_quartiles_of
 from evenmark.policy import ADJUSTMENT_FACTOR, COHORT
 
 # A session setting that makes every job take scores to be continuous.
@@ -34,9 +35,9 @@ def reviewer_adjustments(
     scale; the two medians then stay exact without one task holding all distinct scores of a group.
     """
     own_by, count = [*by, reviewer], F.expr("count(*) AS reviews")
-    if continuous or reviews.sparkSession.conf.get(CONTINUOUS_SCORES, "false") == "true":
-        overall = medians_by_sorting(reviews, by, "score").withColumnRenamed("score", "overall_median")
-        medians = medians_by_sorting(reviews, own_by, "score").withColumnRenamed("score", "reviewer_median")
+    if continuous or _is_continuous(reviews):
+        overall = exact_quantiles(reviews, by, "score", {"overall_median": 0.5}).drop("n")
+        medians = exact_quantiles(reviews, own_by, "score", {"reviewer_median": 0.5}).drop("n")
         own = lookup(reviews.groupBy(*own_by).agg(count, *also), medians, own_by)
     else:
         # Each review counts once for its reviewer and once for its group, so one pass and one shuffle give both.
@@ -76,7 +77,16 @@ def adjust_scores(
 
 def rank_by_severity(reviews: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each reviewer's quartiles, median fit and adjustment, numbered from the most severe."""
-    details = [*quartiles("score", "score_"), F.expr("median(fit) AS fit_median")]
-    reviewers = reviewer_adjustments(reviews, by, also=details).drop("reviewer_median")
+    own_by, fit = [*by, "reviewer"], F.expr("median(fit) AS fit_median")
+    if _is_continuous(reviews):
+        spreads = exact_quartiles_of(reviews, own_by, ["score"])
+        reviewers = lookup(reviewer_adjustments(reviews, by, also=[fit]), spreads, own_by)
+    else:
+        reviewers = reviewer_adjustments(reviews, by, also=[*quartiles("score", "score_"), fit])
     order = ["score_median", F.asc_nulls_last("reviewer")]
-    return add_rank(reviewers, order, by, "severity_rank")
+    figures = ["reviews", "score_p25", "score_median", "score_p75", "fit_median", "overall_median", "adjustment"]
+    return add_rank(reviewers.select(*own_by, *figures), order, by, "severity_rank")
+
+
+def _is_continuous(reviews: DataFrame) -> bool:
+    return reviews.sparkSession.conf.get(CONTINUOUS_SCORES, "false") == "true"

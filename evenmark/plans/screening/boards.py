@@ -9,8 +9,9 @@ from evenmark.functions.rowwise import bullet
 from evenmark.layouts import APPLICATION, VIDEO
 from evenmark.operators import profiles
 from evenmark.operators.abbreviations import with_abbreviations
-from evenmark.operators.adjustment import reviewer_adjustments
-from evenmark.operators.joins import lookup, with_summary
+from evenmark.operators.adjustment import adjust_scores, reviewer_adjustments
+from evenmark.operators.box_plots import box_plots
+from evenmark.operators.joins import lookup, star_join, with_summary
 from evenmark.operators.ranking import top_with_ties
 from evenmark.operators.reshape import stack
 from evenmark.operators.reviews import tidy_reviews
@@ -21,7 +22,7 @@ from evenmark.session import run_together
 from evenmark.sources.sheets import write_sheet
 from evenmark.sources.stored import publish
 from evenmark.sources.tables import read_table
-from evenmark.workspace import checkpointed, output_dir
+from evenmark.workspace import checkpointed, output_dir, tabled
 
 BOARD = (
     *CANDIDATE,
@@ -97,6 +98,19 @@ def applicant_score_boxes(spark: SparkSession, data_dir: str, out_dir: str | Non
     return lookup(boxes, lines, ["cohort_id", "measure"])
 
 
+def applicant_score_whiskers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whiskers and outlying points of the boxes in :func:`applicant_score_boxes`, which complete that chart."""
+    _, candidates = _after_exclusions(spark, data_dir)
+    adjusted = adjust_scores(tidy_reviews(candidates, [APPLICATION, VIDEO]), ["cohort_id", "kind"])
+    values = tabled(adjusted.selectExpr(*CANDIDATE, "stack(2, kind, score_adj, 'fit', fit) AS (measure, value)"))
+    box = [*CANDIDATE, "measure"]
+    boxes, outliers = box_plots(values, box, "value")
+    points = outliers.groupBy(*box).agg(F.expr("sort_array(collect_list(value)) AS outliers"))
+    return star_join(boxes, [points], box).selectExpr(
+        *box, "n", "whisker_low", "p25", "p50", "p75", "whisker_high", "coalesce(outliers, array()) AS outliers"
+    )
+
+
 def shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's best candidates by adjusted total, ties included, with the interview places marked."""
     export = read_table(spark, data_dir, "app_exports_video")
