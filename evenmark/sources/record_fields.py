@@ -17,13 +17,14 @@ from evenmark.sources.csv_text import cell_at, positions_matching
 
 NAMES = ("first_name", "last_name")
 PROFILE = ("school", "gpa", *INTERESTS, "in_house_rec")
+SCHOOL_COLUMN = r"(?s)\A(?!.*gpa).*pharmacy_school"
 
 # Each single value of a record, and the pattern that its column, and no other, has to match.
 _SINGLE_COLUMNS = {
     **{name: rf"\A{name}\z" for name in (*NAMES, "designation_0", "designation_1")},
     **{name: rf"\Acustom_field_{name}\z" for name in (*INTERESTS, "school_score")},
     "in_house_rec": r"\Acustom_field_in-house_rec\z",
-    "school": r"(?s)\A(?!.*gpa).*pharmacy_school",
+    "school": SCHOOL_COLUMN,
     "gpa": "gpa",
 }
 
