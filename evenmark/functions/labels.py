@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from evenmark.functions import ColumnOrName
 
 
-def abbreviate(label: ColumnOrName, rules: ColumnOrName) -> Column:
-    """Apply an array of rules once each, in order, so that a later rule sees what earlier ones wrote.
-
-    A rule replaces every match of its ``find_regex`` by its ``replacement``, which is literal text.
-    """
+def rewrite(text: ColumnOrName, find_regex: ColumnOrName, replacement: ColumnOrName) -> Column:
+    """Replace every match of a pattern by a replacement, which is literal text."""
+    pattern = F.col(find_regex) if isinstance(find_regex, str) else find_regex
+    return F.regexp_replace(text, pattern, F.regexp_replace(replacement, r"[\\$]", r"\\$0"))
 
-    def rewrite(text: Column, rule: Column) -> Column:
-        return F.regexp_replace(text, rule["find_regex"], F.regexp_replace(rule["replacement"], r"[\\$]", r"\\$0"))
 
-    return F.coalesce(F.aggregate(rules, label, rewrite), label)
+def abbreviate(label: ColumnOrName, rules: ColumnOrName) -> Column:
+    """:func:`rewrite` by an array of rules once each, in order, so that a later rule sees what earlier ones wrote."""
+    shortened = F.aggregate(rules, label, lambda text, rule: rewrite(text, rule["find_regex"], rule["replacement"]))
+    return F.coalesce(shortened, label)
 
 
 def unite(

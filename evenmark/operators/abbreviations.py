@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from evenmark.functions import literal
 from evenmark.functions.labels import abbreviate
 from evenmark.operators.joins import lookup
-from evenmark.operators.skew import broadcast_if_small
+from evenmark.operators.reshape import stack
+from evenmark.operators.rule_books import apply_rule_book
+from evenmark.operators.skew import broadcast_if_small, is_small
 from evenmark.workspace import tabled
 
+# Up to this size a table of rules travels with each label and is run in full. A larger one is indexed.
+FOLDED_RULE_BYTES = 16_384
+
 
 def with_abbreviations(rows: DataFrame, rules: DataFrame, wanted: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Add or replace a column for each ``{name: (label column, rule set)}``.
@@ -19,11 +24,24 @@ def with_abbreviations(rows: DataFrame, rules: DataFrame, wanted: Mapping[str, t
     """
     uses = ", ".join(f"{literal(rule_set)}, {label}" for label, rule_set in wanted.values())
     labels = rows.selectExpr(f"stack({len(wanted)}, {uses}) AS (rule_set, label)").distinct()
-    ordered = F.expr("sort_array(collect_set(struct(step_no, find_regex, replacement))) AS rules")
-    with_rules = lookup(labels, rules.groupBy("rule_set").agg(ordered), ["rule_set"])
-    rewritten = tabled(with_rules.select("rule_set", "label", abbreviate("label", "rules").alias("short")))
+    if is_small(rules, FOLDED_RULE_BYTES):
+        rewritten = _folded(labels, rules)
+    else:
+        rewritten = stack(_indexed(labels, rules, rule_set) for rule_set in {own for _, own in wanted.values()})
 
     for name, (label, rule_set) in wanted.items():
         own = rewritten.where(f"rule_set = {literal(rule_set)}").selectExpr(f"label AS {label}", "short AS _short")
         rows = lookup(rows, broadcast_if_small(own), [label]).withColumn(name, F.col("_short")).drop("_short")
     return rows
+
+
+def _folded(labels: DataFrame, rules: DataFrame) -> DataFrame:
+    ordered = F.expr("sort_array(collect_set(struct(step_no, find_regex, replacement))) AS rules")
+    with_rules = lookup(labels, rules.groupBy("rule_set").agg(ordered), ["rule_set"])
+    return tabled(with_rules.select("rule_set", "label", abbreviate("label", "rules").alias("short")))
+
+
+def _indexed(labels: DataFrame, rules: DataFrame, rule_set: str) -> DataFrame:
+    own = F.col("rule_set") == rule_set
+    rewritten = apply_rule_book(labels.where(own), rules.where(own))
+    return rewritten.select(F.lit(rule_set).alias("rule_set"), "label", F.col("text").alias("short"))
