@@ -5,10 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from evenmark.models import comments, forecasts, least_squares, median_polish, pools, strengths, styles
-from evenmark.plans.applicants import linkage, movement, origins, profiles, schools
+from evenmark.plans.applicants import journey, linkage, movement, origins, profiles, rule_book, schools
 from evenmark.plans.calibration import agreement, leniency, robustness
-from evenmark.plans.exports import dossier, folder_load, inspection, loading, sheet_run
-from evenmark.plans.feed import entries, monitoring, rankings
+from evenmark.plans.exports import (
+    archive,
+    column_types,
+    dossier,
+    file_order,
+    folder_load,
+    inspection,
+    loading,
+    sheet_run,
+    single_export,
+)
+from evenmark.plans.feed import delays, entries, grid, monitoring, places, rankings
 from evenmark.plans.feed import reports as feed_reports
 from evenmark.plans.interviews import reports
 from evenmark.plans.interviews import records as interview_records
@@ -28,6 +38,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         application_sheets.application_video_sheet,
         boards.applicant_summary_board,
         boards.applicant_score_boxes,
+        boards.applicant_score_whiskers,
         boards.shortlist,
         boards.score_benchmarks,
         application_records.tidy_review_scores,
@@ -69,6 +80,8 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         movement.returning_candidates,
         movement.program_overlap,
         linkage.workbook_person_linkage,
+        journey.candidate_journey,
+        rule_book.school_rule_book,
     ],
     "exports": [
         inspection.export_validation,
@@ -81,6 +94,10 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         sheet_run.export_interview_sheet,
         dossier.export_candidate_dossier,
         folder_load.export_folder_load,
+        column_types.export_type_inference,
+        archive.export_review_archive,
+        file_order.file_order_audit,
+        single_export.single_export_load,
     ],
     "feed": [
         entries.entry_validation,
@@ -93,6 +110,11 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         feed_reports.feed_panel_report,
         monitoring.approx_score_quartiles,
         monitoring.approx_distinct_candidates,
+        grid.feed_score_grid,
+        grid.feed_stage_grid,
+        delays.feed_delay_boxes,
+        delays.stage_duration_quartiles,
+        places.place_allocation,
     ],
     "calibration": [
         leniency.reviewer_severity,
