@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -20,6 +20,7 @@ from evenmark.llm.arrays import offsets_of, owners_of, ranges
 from evenmark.llm.sieve import Sieve
 from evenmark.llm.tasks import MEGABYTE, ids_and_texts, map_texts, prepare_session
 from evenmark.llm.tokenizing import TextEncoder
+from evenmark.operators.ranking import add_rank
 from evenmark.workspace import tabled
 
 SEQUENCE_TOKENS = 4096
@@ -48,9 +49,9 @@ def place_pieces(
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing any columns of those names.
 
     Needs ``doc_id``, ``start`` and ``length`` and carries all other columns along, so drop ``ids`` first if only the
-    plan is wanted. Pieces of equal length are placed in the order of their id and start, which makes the result
-    independent of the input's partitions, unless null or repeated ids make so many pieces alike that their group would
-    be twice its size. Such a group is spread over all others. An empty table gives an empty result.
+    plan is wanted. Pieces of equal length are placed in the order of their id, start and content, which makes the
+    result independent of the input's partitions. Pieces that null or repeated ids make alike are dealt apart like any
+    others. An empty table gives an empty result.
     """
     prepare_session(pieces.sparkSession)
     pieces = pieces.drop(*_PLACEMENT)
@@ -60,7 +61,11 @@ def place_pieces(
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per sequence: its padded ``ids``, the number of real ``tokens``, and the ``pieces`` in it."""
+    """One row per sequence: its padded ``ids``, the number of real ``tokens``, and the ``pieces`` in it.
+
+    Takes the result of :func:`place_pieces` with ``ids``. Pieces with null or repeated ids are listed like any others,
+    further columns are dropped, and an empty table gives no sequence.
+    """
     parts = F.expr("sort_array(collect_list(struct(offset, doc_id, start, length, ids))) AS parts")
     joined = F.expr("aggregate(parts, binary(''), (so_far, part) -> concat(so_far, part.ids))")
     return placed.groupBy("sequence_id").agg(parts, F.sum("length").alias("tokens")).select(
@@ -111,26 +116,29 @@ def _cut(encoder: Broadcast[TextEncoder], end_id: int, sequence_tokens: int, bat
 
 
 def _deal(pieces: DataFrame, group_pieces: int, seed: int) -> DataFrame:
-    """Each ``piece`` with its ``group``, and each group in a partition of its own."""
-    # Positions are stored with the pieces, so a task that is run again deals them as it did before.
-    stored = tabled(pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("position")))
+    """Each ``piece`` with its ``copy`` number and its ``group``, and each group in a partition of its own."""
+    key = F.xxhash64(F.lit(seed), "doc_id", "start", "length").alias("key")
+    stored = tabled(pieces.select(F.struct("*").alias("piece"), key))
     groups = max(1, -(-stored.count() // group_pieces))
 
-    def group_by_hash(*key: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(groups)).cast("int")
-
-    dealt = stored.withColumn("group", group_by_hash("piece.doc_id", "piece.start", "piece.length"))
-    overfull = tabled(dealt.groupBy("group").count().where(F.col("count") > 2 * group_pieces).select("group"))
-    if not overfull.isEmpty():
-        sieve = Sieve(overfull)
-        spread = sieve.passing(dealt, ["group"]).withColumn("group", group_by_hash("position"))
-        dealt = sieve.stopped(dealt, ["group"]).union(spread)
-    return dealt.select("group", "piece").repartitionById(groups, "group")
+    # A piece that is alone with its key is its first copy, so only the others have to be brought together.
+    numbered = stored.withColumn("copy", F.lit(1).cast("long"))
+    shared = tabled(stored.groupBy("key").count().where("count > 1").select("key"))
+    if not shared.isEmpty():
+        sieve = Sieve(shared)
+        alike = sieve.passing(stored, ["key"]).selectExpr(
+            "*", "xxhash64(to_json(piece)) AS content", "monotonically_increasing_id() AS position"
+        )
+        alike = add_rank(tabled(alike), ["content", "position"], ["key"], "copy")
+        numbered = sieve.stopped(numbered, ["key"]).union(alike.select(numbered.columns))
+    group = F.pmod(F.xxhash64("key", "copy"), F.lit(groups)).cast("int").alias("group")
+    return numbered.select(group, "copy", "piece").repartitionById(groups, "group")
 
 
 def _place(group: pa.Table, sequence_tokens: int) -> pa.Table:
     pieces = pa.Table.from_struct_array(group["piece"])
-    order = pc.sort_indices(pieces, [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+    keys = pieces.select(["length", "doc_id", "start"]).append_column("copy", group["copy"])
+    order = pc.sort_indices(keys, [("length", "descending"), *((name, "ascending") for name in keys.column_names[1:])])
     placed = first_fit(pieces["length"].take(order).to_pylist(), sequence_tokens)
     bins, offsets = np.array(placed)[:, np.argsort(order)]
     # A group's sequences are numbered from its own multiple of 2 ** 32.

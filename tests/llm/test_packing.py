@@ -81,6 +81,15 @@ def test_a_third_of_all_pieces_under_one_id_overfills_no_group(spark, hot_id):
     assert sorted(piece.id for piece in placed) == list(range(3000))
     assert len({(piece.sequence_id, piece.offset) for piece in placed}) == 3000
     assert max(Counter(piece.sequence_id >> 32 for piece in placed).values()) < 300
+    assert set(place_pieces(cluttered(pieces).repartition(3), 64, group_pieces=200).collect()) == set(placed)
+
+
+def test_sequences_of_odd_rows_and_of_none(spark):
+    placed = plan_sequences(documents(spark, [(None, None), (1, "a"), (1, "a")]), with_ids=True)
+    (sequence,) = assemble_sequences(cluttered(placed), pad_id=0).collect()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*library_ids(["a"])[0], 2] * 2 + [2] + [0] * 4091
+    assert [piece.doc_id for piece in sequence.pieces] == [1, 1, None]
+    assert assemble_sequences(placed.limit(0), pad_id=0).collect() == []
 
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
