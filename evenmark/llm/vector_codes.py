@@ -103,7 +103,8 @@ def _as_integers(vectors: DataFrame, scale: int) -> DataFrame:
     largest = f"greatest(double(array_max(embedding)), -double(array_min(embedding))) * {scale:d} + 1"
     in_range = f"size(embedding) * pow({largest}, 2) < {_MAX_SQUARED_LENGTH}D"
     integers = f"IF({in_range}, transform(embedding, x -> int(floor(double(x) * {scale:d}))), NULL)"
-    return finite.selectExpr("vec_id", "label", f"{integers} AS vector", f"IF({in_range}, size(embedding), 0) AS length")
+    length = f"IF({in_range}, size(embedding), 0) AS length"
+    return finite.selectExpr("vec_id", "label", f"{integers} AS vector", length)
 
 
 def _can_be_coded(dimension: int) -> str:
