@@ -6,43 +6,66 @@ back, so that the loss of an executor never repeats an earlier stage.
 """
 
 import argparse
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from evenmark.llm.exact_duplicates import drop_exact_copies
 from evenmark.llm.near_duplicates import drop_near_copies
+from evenmark.llm.packing import assemble_sequences
 from evenmark.llm.queries import plan_sequences, toxicity_model
-from evenmark.llm.secret_scan import redact_secrets
+from evenmark.llm.secret_scan import redact_without_new_copies
 from evenmark.llm.toxicity import drop_toxic
 from evenmark.operators.skew import use_all_cores
 from evenmark.session import build_session
 from evenmark.sources.tables import read_table
 from evenmark.workspace import complete_version, new_version, release, settled
 
+PAD_ID = 0
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, learnt from the folder's labelled documents, finds toxic. Null texts count as empty."""
+    """Drop what a classifier, learnt from the folder's labelled documents, finds toxic.
+
+    Each row, repeated or not, is judged by its whole text, however long. A null text counts as empty, a score of just
+    one half is toxic, extra columns pass through, and an empty table stays empty.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row for each text, the one with the largest id. Null and empty texts are copies of each other."""
+    """Keep one row for each text, the one with the largest id.
+
+    Texts of any length are compared whole, and null and empty ones are copies of each other. A repeated row stays
+    once, extra columns pass through, and an empty table stays empty.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a similarity of 0.8 in five-word shingles. Blank texts stay."""
+    """Keep the smallest id of each group linked by a similarity of 0.8 or more in five-word shingles.
+
+    Texts of any length count whole. Null and blank texts, and rows without an id, stay. Rows that share an id stay or
+    go together, extra columns pass through, and an empty table stays empty.
+    """
     return drop_near_copies(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder. Every row stays, and one without secrets stays as it is."""
-    return redact_secrets(docs)
+    """Replace each secret by a placeholder, and keep one of any texts that this makes equal.
+
+    Texts of any length are searched whole. A row without secrets stays as it is, also if it is repeated or its text is
+    null. Extra columns pass through, and an empty table stays empty.
+    """
+    return redact_without_new_copies(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's pieces, with their token ``ids``, a place in a sequence. A null text is its end token alone."""
+    """Give each row's pieces, with their token ``ids``, a place in a sequence.
+
+    A long text is cut into several pieces, and a null or empty one is its end token alone. Repeated rows and those
+    without an id are all packed. Extra columns are dropped, and an empty table gives no piece.
+    """
     return plan_sequences(docs, with_ids=True)
 
 
@@ -79,15 +102,20 @@ def run_restartably(spark: SparkSession, sf_dir: str, out_dir: str) -> Iterator[
         yield name, path
 
 
-def main() -> None:
-    """Run the pipeline from the command line, and report how many rows each stage leaves."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, report what each stage leaves, and write the padded ``sequences``."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with the tables documents and labels")
     parser.add_argument("out", help="folder for the result of each stage; name it again to carry on after a stop")
-    arguments = parser.parse_args()
-    spark = build_session()
+    parser.add_argument("--pad-id", type=int, default=PAD_ID, help="token id that fills up the sequences")
+    arguments = parser.parse_args(argv)
+    spark, results = build_session(), {}
     for name, path in run_restartably(spark, arguments.data, arguments.out):
-        print(f"{name}: {spark.read.parquet(path).count():,} rows in {path}", flush=True)
+        results[name] = spark.read.parquet(path)
+        print(f"{name}: {results[name].count():,} rows in {path}", flush=True)
+    path = new_version(spark, f"{arguments.out}/sequences")
+    sequences = settled(assemble_sequences, results["packing"], arguments.pad_id, path=path)
+    print(f"sequences: {sequences.count():,} rows in {path}")
 
 
 if __name__ == "__main__":
