@@ -69,6 +69,17 @@ def test_a_stopped_run_carries_on_behind_its_last_complete_stage(spark, planted,
     assert run_with("doc_id > 5") == paths and not started
 
 
+def test_the_command_line_writes_padded_sequences_in_which_no_document_repeats(spark, tmp_path):
+    texts = ["token = 9f3b61c07ae4d2580bc19e7f", "token = 4a63d0859f3b61c07ae4d258", "long " * 5000]
+    docs = frame(spark, [(n, text, None, None, len(text)) for n, text in enumerate(texts)], DOCUMENTS)
+    data = save(tmp_path, documents=docs, labels=frame(spark, [], LABELS))
+    corpus_pipeline.main([data, f"{data}/out", "--pad-id", "9"])
+
+    sequences = spark.read.parquet(f"{data}/out/sequences/v000001").orderBy("tokens").collect()
+    assert [[piece.doc_id for piece in sequence.pieces] for sequence in sequences] == [[2, 1], [2]]
+    assert all(sequence.ids[4 * sequence.tokens :] == b"\t\0\0\0" * (4096 - sequence.tokens) for sequence in sequences)
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     data = save(tmp_path, documents=frame(spark, [], DOCUMENTS), labels=frame(spark, [], LABELS))
     assert rows_of(corpus_pipeline.run(spark, data)) == []
