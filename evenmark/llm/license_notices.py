@@ -1,6 +1,7 @@
 """What licence notices say, and labelled example paragraphs composed from that."""
 
 import random
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -8,30 +9,36 @@ from typing import NamedTuple
 UNKNOWN = "unknown"
 NONE = "none"
 
+PROPRIETARY = "proprietary"
+SOFTWARE_FAMILIES = ("Apache", "MIT", "BSD", "ISC", "GPL", "LGPL", "AGPL", "MPL", "EPL")
+
 
 class Family(NamedTuple):
-    """What a family of licences is called, its SPDX identifiers, and telling passages of its public text."""
+    """What a family of licences is called, its SPDX identifiers, and telling passages of its public notices.
+
+    ``legal_text`` has passages that stand only in a long licence's own wording, which speaks of other licences too.
+    """
 
     names: tuple[str, ...]
     identifiers: tuple[str, ...] = ()
     passages: tuple[str, ...] = ()
+    legal_text: tuple[str, ...] = ()
 
     @property
     def statements(self) -> tuple[str, ...]:
         """Texts that are a notice as they stand."""
-        return (*(f"SPDX-License-Identifier: {identifier}" for identifier in self.identifiers), *self.passages)
-
-    @property
-    def templates(self) -> tuple[str, ...]:
-        """Texts of which a notice of this family has to contain one, nearly word for word."""
-        return (*self.names, *self.statements)
+        return (*(f"SPDX-License-Identifier: {own}" for own in self.identifiers), *self.passages, *self.legal_text)
 
 
 FAMILIES = {
     "Apache": Family(
         ("Apache License", "Apache Software License", "Apache 2.0"),
         ("Apache-2.0",),
-        ("You may not use this file except in compliance with the License. You may obtain a copy of the License at",),
+        (
+            "You may not use this file except in compliance with the License. You may obtain a copy of the License at"
+            " http://www.apache.org/licenses/LICENSE-2.0",
+        ),
+        ("Apache License Version 2.0, January 2004",),
     ),
     "MIT": Family(
         ("MIT License", "Expat License", "MIT/X11 License"),
@@ -55,18 +62,41 @@ FAMILIES = {
         ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",),
     ),
     "GPL": Family(
-        ("GNU General Public License", "GNU GPL", "GPL License", "GPLv2", "GPLv3"),
+        ("GNU General Public License", "GNU GPL", "GPL License", "GPL", "GPLv2", "GPLv3"),
         ("GPL-2.0", "GPL-3.0"),
+        legal_text=(
+            "GNU General Public License Version 1, February 1989",
+            "GNU General Public License Version 2, June 1991",
+            "GNU General Public License Version 3, 29 June 2007",
+        ),
     ),
     "LGPL": Family(
-        ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL", "LGPLv3"),
+        ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL", "LGPLv3"),
         ("LGPL-2.1", "LGPL-3.0"),
+        legal_text=(
+            "GNU Library General Public License Version 2, June 1991",
+            "GNU Lesser General Public License Version 2.1, February 1999",
+            "GNU Lesser General Public License Version 3, 29 June 2007",
+        ),
+    ),
+    "AGPL": Family(
+        ("GNU Affero General Public License", "Affero GPL", "GNU AGPL", "AGPL", "AGPLv3"),
+        ("AGPL-3.0",),
+        legal_text=("GNU Affero General Public License Version 3, 19 November 2007",),
+    ),
+    "GFDL": Family(
+        ("GNU Free Documentation License", "GNU FDL", "GFDL"),
+        ("GFDL-1.2", "GFDL-1.3"),
+        legal_text=(
+            "GNU Free Documentation License Version 1.2, November 2002",
+            "GNU Free Documentation License Version 1.3, 3 November 2008",
+        ),
     ),
-    "AGPL": Family(("GNU Affero General Public License", "Affero GPL", "AGPL", "AGPLv3"), ("AGPL-3.0",)),
     "MPL": Family(
         ("Mozilla Public License", "MPL 2.0"),
         ("MPL-2.0",),
         ("If a copy of the MPL was not distributed with this file, You can obtain one at",),
+        ("Mozilla Foundation is the license steward",),
     ),
     "EPL": Family(("Eclipse Public License", "EPL 2.0"), ("EPL-1.0", "EPL-2.0")),
     "CC-BY": Family(("CC BY", "Creative Commons Attribution"), ("CC-BY-4.0",)),
@@ -86,8 +116,9 @@ FAMILIES = {
         ("CC0", "Unlicense", "Public Domain Dedication"),
         ("CC0-1.0", "Unlicense"),
         ("This is free and unencumbered software released into the public domain", "Dedicated to the public domain"),
+        ("The person associating CC0 with a Work (the Affirmer)",),
     ),
-    "proprietary": Family(
+    PROPRIETARY: Family(
         (),
         (),
         (
@@ -118,16 +149,25 @@ VERSIONS = ("", "", " 1.0", " 2.0", " 3.0", " 4.0", " 4.0 International", ", ver
 # Names of licences outside the families, around a made-up word.
 OTHER_NAMES = ("{} License", "{} Public License", "{} Software License", "{} Open License", "{} License Agreement")
 
-# What often stands next to a notice and says nothing about its family.
-ASIDES = (
-    "Copyright (c) 2019 The Authors.",
-    "Copyright 2021 Example Ltd. All rights reserved.",
-    "The software is provided as is, without warranty of any kind.",
+# Real licences outside the families. No example for training has them, so they show how an unknown one scores.
+LEFT_OUT = (
+    Family(("Artistic License",), ("Artistic-2.0",)),
+    Family(("Boost Software License",), ("BSL-1.0",)),
+    Family(("Common Development and Distribution License", "CDDL"), ("CDDL-1.0",)),
+    Family(("European Union Public License", "EUPL"), ("EUPL-1.2",)),
+    Family(("Open Database License",), ("ODbL-1.0",)),
+    Family(("SIL Open Font License",), ("OFL-1.1",)),
+    Family(("zlib License",), ("Zlib",)),
 )
 
+# What often stands next to a notice and says nothing about its family.
+RESERVATION = "Copyright 2021 Example Ltd. All rights reserved."
+ASIDES = ("Copyright (c) 2019 The Authors.", RESERVATION, "The software is provided as is, without any warranty.")
+
 # Made-up ordinary sentences that use the words of licence notices in other senses.
 PROSE = (
     "She studied at MIT before she joined the public library.",
+    "Sie geht mit ihrem Hund spazieren.",
     "The Apache server must be restarted after this file is changed.",
     "You may not drive without a license, and the general public knows it.",
     "The gnu is an antelope, and lesser herds are found in the south.",
@@ -144,27 +184,56 @@ PROSE = (
 )
 
 
-def example_paragraphs(per_class: int = 120, seed: int = 0) -> Iterator[tuple[str, str]]:
-    """Pairs of a paragraph and its class, with notices reworded, shortened and set among other sentences."""
+def example_paragraphs(per_class: int = 120, seed: int = 0) -> Iterator[tuple[str, list[str]]]:
+    """Paragraphs with their classes: notices reworded, shortened, paired and set among other sentences, and prose."""
     chance = random.Random(seed)
-
-    def framed(name: str) -> str:
-        frame = " ".join(word for word in chance.choice(FRAMES).split() if "{}" in word or chance.random() > 0.1)
-        return frame.format(name + chance.choice(VERSIONS))
-
-    def surrounded(notice: str, others: tuple[str, ...]) -> str:
-        sentences = [notice, *chance.sample(others, chance.choice((0, 0, 1, 2)))]
-        chance.shuffle(sentences)
-        return " ".join(sentences)
-
+    named = [label for label, family in FAMILIES.items() if family.names]
+    passages = (passage for family in FAMILIES.values() for passage in (*family.passages, *family.legal_text))
+    wordings = " ".join([*FRAMES, *VERSIONS, *ASIDES, *map(str.lower, PROSE), *passages])
+    stray_words = sorted(set(re.findall(r"\b[a-z0-9]+\b", wordings)))
     for turn in range(per_class):
         for label, family in FAMILIES.items():
-            notices = [*map(framed, family.names * 2), *(f"{statement}." for statement in family.statements)]
-            yield surrounded(notices[turn % len(notices)], (*PROSE, *ASIDES * 3)), label
-        for made_up in ("Quorvex", "Tindle"):
-            yield surrounded(framed(chance.choice(OTHER_NAMES).format(f"{made_up}{turn}")), PROSE), UNKNOWN
+            paragraph = _surrounded(chance, _notice(chance, family, turn), (*PROSE, *ASIDES * 3))
+            yield paragraph, sorted({label, PROPRIETARY} if RESERVATION in paragraph else {label})
+
+        pair = chance.sample(named, 2)
+        yield _framed(chance, " or the ".join(chance.choice(FAMILIES[label].names) for label in pair)), pair
+        either = chance.choice((" OR ", " AND ")).join(chance.choice(FAMILIES[label].identifiers) for label in pair)
+        yield f"SPDX-License-Identifier: {either}", pair
+
+        for word in (f"Quorvex{turn}", f"Tindle{turn}"):
+            made_up = Family(tuple(name.format(word) for name in OTHER_NAMES), (f"{word}-{turn % 4}.0",))
+            yield _surrounded(chance, _notice(chance, made_up, turn), PROSE), [UNKNOWN]
         for _ in range(2):
-            yield surrounded(chance.choice(PROSE), PROSE), NONE
+            yield _surrounded(chance, chance.choice(PROSE), PROSE), []
             words = chance.choice(PROSE).split()
             first = chance.randrange(len(words))
-            yield " ".join(words[first : first + chance.randint(1, 4)]), NONE
+            yield " ".join(words[first : first + chance.randint(1, 4)]), []
+        # Most paragraphs of a corpus that share anything with a notice share one stray word.
+        for word in chance.sample(stray_words, 6):
+            yield word, []
+
+
+def left_out_paragraphs(per_family: int = 12, seed: int = 0) -> Iterator[tuple[str, list[str]]]:
+    """Notices of the licences that are ``LEFT_OUT``, all of the class ``unknown``."""
+    chance = random.Random(seed)
+    for family in LEFT_OUT:
+        for turn in range(per_family):
+            yield _surrounded(chance, _notice(chance, family, turn), PROSE), [UNKNOWN]
+
+
+def _notice(chance: random.Random, family: Family, turn: int) -> str:
+    framed = (_framed(chance, name) for name in (*family.names * 2, *family.identifiers))
+    notices = [*framed, *(f"{statement}." for statement in family.statements)]
+    return notices[turn % len(notices)]
+
+
+def _framed(chance: random.Random, name: str) -> str:
+    frame = " ".join(word for word in chance.choice(FRAMES).split() if "{}" in word or chance.random() > 0.1)
+    return frame.format(name + chance.choice(VERSIONS))
+
+
+def _surrounded(chance: random.Random, notice: str, others: tuple[str, ...]) -> str:
+    sentences = [notice, *chance.sample(others, chance.choice((0, 0, 1, 2)))]
+    chance.shuffle(sentences)
+    return " ".join(sentences)

@@ -1,103 +1,116 @@
 """Finding licence notices with a trained paragraph classifier, using built-in functions only.
 
-A logistic regression on sparse word unigrams and bigrams gives each paragraph a family, ``unknown`` for the terms of
-some other licence, or ``none``. Its temperature and the odds of ``unknown`` are calibrated on held-out examples. A
-family counts as confirmed only if the paragraph also contains one of that family's templates, nearly word for word.
+Each family has a logistic regression of its own on sparse word unigrams and bigrams, so a paragraph may have several.
+One more tells notices from other text. A notice that no family claims is ``unknown``, and the chance of that is
+calibrated on real licences that are left out of training altogether. A predicted family counts as confirmed only if the
+paragraph also holds one of its notices, see :mod:`evenmark.llm.license_templates`.
 """
 
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import CountVectorizer, StopWordsRemover, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenmark.llm.license_notices import FAMILIES, NONE, UNKNOWN, example_paragraphs
+from evenmark.functions import literal
+from evenmark.llm.license_notices import (
+    FAMILIES,
+    NONE,
+    PROPRIETARY,
+    SOFTWARE_FAMILIES,
+    UNKNOWN,
+    example_paragraphs,
+    left_out_paragraphs,
+)
+from evenmark.llm.license_templates import MIN_TEMPLATE_SHARE, bound, compared
+from evenmark.llm.sieve import Sieve
 from evenmark.operators.joins import lookup
-from evenmark.workspace import tabled
+from evenmark.session import run_together
+from evenmark.workspace import release, tabled
 
 # A paragraph ends at a blank line, or at a line break after the end of a sentence. Wrapped lines stay together.
 PARAGRAPH_BREAK = r"""\n(?:(?<=[.!?]["')]?[ \t\r]?\n)|[ \t\r]*\n)\s*"""
 
-# Training takes at most this many examples and n-grams, which also bounds every broadcast here.
+# Training draws at most this many of the given examples, and this much of their text, which bounds the model's size.
 MAX_EXAMPLES = 20_000
-MAX_NGRAMS = 20_000
+MAX_EXAMPLE_BYTES = 2 << 20
 
 MIN_PROBABILITY = 0.5
-MIN_TEMPLATE_SHARE = 0.8
-
-# The values among which calibration chooses.
-_TEMPERATURES = (0.5, 0.6, 0.7, 0.85, 1.0, 1.2, 1.5, 2.0, 3.0)
-_UNKNOWN_OFFSETS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
 # Notices are gathered per id and text, so that a list never holds more than one text's, however many rows share an id.
 _DOCUMENT = ("doc_id", "text_hash")
 
+# What calibration goes by. A family is no likelier than any notice, and an unknown one is a notice of no family.
+_FAMILY_SIGNS = ("least(logit, logits[0])",)
+_UNKNOWN_SIGNS = ("logits[0]", "array_max(slice(logits, 2, size(logits)))")
+
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A classifier and its templates.
+    """``weights`` has each ``ngram`` with its ``weights``: one for any notice, then one for each of the ``families``.
 
-    ``weights`` has an ``ngram`` and its ``weights``, one for each of the ``classes``. ``templates`` has a ``family``
-    and the n-grams of each of its ``templates``.
+    The two calibrations are the factors, and last the intercept, of logistic regressions on those logits.
     """
 
-    classes: list[str]
     weights: DataFrame
+    families: list[str]
     intercepts: list[float]
-    temperature: float
-    unknown_offset: float
-    templates: DataFrame
+    family_calibration: list[float]
+    unknown_calibration: list[float]
+
+    def save(self, path: str) -> None:
+        """Write the model as one new table."""
+        described = {name: value for name, value in vars(self).items() if name != "weights"}
+        self.weights.withMetadata("weights", described).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LicenseModel":
+        """A model that :meth:`save` wrote."""
+        weights = spark.read.parquet(path)
+        return cls(weights, **weights.schema["weights"].metadata)
 
 
 def train_license_model(
-    spark: SparkSession, examples: DataFrame | None = None, max_examples: int = MAX_EXAMPLES
+    spark: SparkSession,
+    examples: DataFrame | None = None,
+    max_examples: int = MAX_EXAMPLES,
+    max_example_bytes: int = MAX_EXAMPLE_BYTES,
 ) -> LicenseModel:
-    """Learn from the built-in notices, and from up to ``max_examples`` more rows of ``paragraph`` and ``family``.
+    """Learn from the built-in notices, and from a bounded draw of further rows of ``paragraph`` and ``family``.
 
-    One example in five is held out for calibration. Examples of a class that the library does not know are ignored.
+    A paragraph has a row for each of its families. Every n-gram of a notice gets weights, unless it has only stop words
+    and numbers. One example in five is held out for calibration. Examples of a class that is not known are ignored.
     """
-    classes = [NONE, UNKNOWN, *FAMILIES]
-    labelled = _literal_table(spark, example_paragraphs(), "paragraph string, family string")
+    columns = "paragraph string, families array<string>"
+    known = _literal_table(spark, example_paragraphs(), columns)
     if examples is not None:
-        given = examples.select("paragraph", "family").dropna().where(F.col("family").isin(classes))
-        labelled = labelled.union(given.orderBy(F.xxhash64("paragraph"), "family").limit(max_examples))
-    labelled = labelled.coalesce(1).select(
-        F.monotonically_increasing_id().alias("example"),
-        F.array_distinct(_ngrams("paragraph")).alias("ngrams"),
-        (F.array_position(F.lit(classes), F.col("family")) - 1).cast("int").alias("label"),
-        (F.pmod(F.xxhash64("paragraph"), F.lit(5)) == 0).alias("held_out"),
+        known = known.union(_drawn(examples, max_examples, max_example_bytes))
+    left_out = _literal_table(spark, left_out_paragraphs(), columns).withColumn("held_out", F.lit(True))
+    labelled = known.withColumn("held_out", F.expr("pmod(xxhash64(paragraph), 5) = 0")).union(left_out).coalesce(1)
+    ngrams, number = F.array_distinct(_ngrams("paragraph")), F.monotonically_increasing_id()
+    labelled = tabled(labelled.select("families", "held_out", ngrams.alias("ngrams"), number.alias("example")))
+
+    weights, intercepts = _fit_weights(labelled.where("NOT held_out"))
+    held_out = tabled(_with_logits(labelled.where("held_out"), ["example", "families"], weights, intercepts))
+    by_family = held_out.select("*", F.inline(_family_logits(list(FAMILIES))))
+    calibrations = run_together(
+        spark,
+        partial(_calibrate, by_family, _FAMILY_SIGNS, F.expr("array_contains(families, family)")),
+        partial(_calibrate, held_out, _UNKNOWN_SIGNS, F.array_contains("families", UNKNOWN)),
     )
-    labelled = tabled(labelled)
-    texts = ((label, template) for label, family in FAMILIES.items() for template in family.templates)
-    templates = _literal_table(spark, texts, "family string, template string")
-    templates = templates.select("family", F.array_distinct(_ngrams("template")).alias("ngrams"))
+    release(labelled, held_out)
+    return LicenseModel(weights, list(FAMILIES), intercepts, *calibrations)
 
-    training = labelled.where("NOT held_out")
-    vocabulary = _vocabulary(training, templates)
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True).transform(training)
-    fitted = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, tol=1e-4).fit(vectors)
-    rows = zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist())
-    weights = _literal_table(spark, rows, "ngram string, weights array<double>")
-    intercepts = fitted.interceptVector.toArray().tolist()
 
-    known = templates.select("family", F.array_except("ngrams", _stop_words()).alias("ngrams"))
-    templates = tabled(known.groupBy("family").agg(F.collect_list("ngrams").alias("templates")))
-    calibration = _calibrate(labelled.where("held_out"), weights, intercepts)
-    return LicenseModel(classes, weights, intercepts, *calibration, templates)
-
-
-def classify_paragraphs(docs: DataFrame, model: LicenseModel, paragraph_break: str = PARAGRAPH_BREAK) -> DataFrame:
-    """The paragraphs that read like a licence notice.
+def paragraph_logits(docs: DataFrame, model: LicenseModel, paragraph_break: str = PARAGRAPH_BREAK) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``paragraph_no`` from 0 and ``logits`` of each paragraph with an n-gram of the model.
 
-    Each has its document's ``doc_id`` and ``text_hash``, its ``paragraph_no`` from 0, its likeliest ``family``, that
-    one's ``probability``, the largest ``template_share`` that it contains of one of the family's templates, and
-    whether it is ``confirmed``. A family below ``MIN_PROBABILITY`` is reported as ``unknown``, and of equally likely
-    classes the first listed wins. A paragraph without any n-gram of the model is no notice. Repeated rows count once.
+    Repeated rows count once.
     """
     # Coming out of a generator, the hash is computed once per text and not again for each of its n-grams.
     hashed = docs.select("doc_id", "text", F.explode(F.array(F.xxhash64("text"))).alias("text_hash"))
@@ -109,37 +122,58 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel, paragraph_break: s
     ngrams = pairs.selectExpr(*paragraph, "explode(array(word, concat(word, ' ', following))) AS ngram")
     known = ngrams.join(F.broadcast(model.weights.select("ngram")), "ngram", "left_semi")
     bags = known.groupBy(*paragraph).agg(F.collect_set("ngram").alias("ngrams"))
+    return _with_logits(bags, paragraph, model.weights, model.intercepts)
 
-    scored = _with_logits(bags, paragraph, model.weights, model.intercepts)
-    chances = _with_chances(scored, F.lit(model.temperature), F.lit(model.unknown_offset))
-    likeliest = F.element_at(F.lit(model.classes), F.expr("int(array_position(chances, array_max(chances)))"))
-    predicted = chances.select("*", likeliest.alias("family"), F.array_max("chances").alias("probability"))
-    notices = predicted.where(F.col("family") != NONE).withColumn(
-        "family", F.when(F.col("probability") >= MIN_PROBABILITY, F.col("family")).otherwise(UNKNOWN)
-    )
-    shares = "transform(templates, template -> size(array_intersect(template, ngrams)) / size(template))"
-    compared = notices.join(F.broadcast(model.templates), "family", "left").selectExpr(
-        *paragraph, "family", "probability", f"coalesce(array_max({shares}), 0D) AS template_share"
-    )
-    return compared.withColumn("confirmed", F.col("template_share") >= MIN_TEMPLATE_SHARE)
+
+def classify_paragraphs(docs: DataFrame, model: LicenseModel, paragraph_break: str = PARAGRAPH_BREAK) -> DataFrame:
+    """A row for every ``family`` of a paragraph, ``unknown`` included, whose ``probability`` is at least one half."""
+
+    def chance(calibration: Sequence[float], signs: Sequence[str]) -> Column:
+        terms = " + ".join(f"{factor!r}D * {sign}" for factor, sign in zip(calibration, [*signs, "1"]))
+        return F.expr(f"1 / (1 + exp(-({terms})))")
+
+    unknown = F.struct(F.lit(UNKNOWN).alias("family"), F.lit(0.0).alias("logit"))
+    classes = F.inline(F.array_append(_family_logits(model.families), unknown))
+    probability = F.when(F.col("family") == UNKNOWN, chance(model.unknown_calibration, _UNKNOWN_SIGNS))
+    probability = probability.otherwise(chance(model.family_calibration, _FAMILY_SIGNS)).alias("probability")
+    scored = paragraph_logits(docs, model, paragraph_break).select("*", classes)
+    return scored.select(*_DOCUMENT, "paragraph_no", "family", probability).where(f"probability >= {MIN_PROBABILITY}")
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, paragraph_break: str = PARAGRAPH_BREAK) -> DataFrame:
     """For every row: ``doc_id``, its confirmed ``licenses``, whether it ``needs_review``, and all its ``notices``.
 
-    A document needs review if it has a notice that is unknown or not confirmed. A null or empty text has no notices.
-    Each row gets the notices of its own text, whether its id is null or repeated. Texts and paragraphs of any length
-    are read whole, other columns are ignored, and an empty table gives an empty result.
+    A notice has its ``paragraph_no``, ``family`` and ``probability``, the ``template_share`` that the paragraph holds,
+    and whether it is ``confirmed``. A document needs review if one of its families is unknown or nowhere confirmed. In
+    a licence's own legal text, which speaks of others too, only passages confirm. "All rights reserved" is no notice
+    within another one or in a document under a software licence, where it is merely how copyright is stated.
+
+    A null or empty text has no notices. Each row gets those of its own text, whether its id is null or repeated. Texts
+    and paragraphs of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
-    notice = F.struct("paragraph_no", "family", "probability", "template_share", "confirmed")
-    found = classify_paragraphs(docs, model, paragraph_break)
-    by_document = found.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(notice)).alias("notices"))
-    listed = lookup(docs.select("doc_id", F.xxhash64("text").alias("text_hash")), by_document, _DOCUMENT)
-    return listed.withColumn("notices", F.coalesce("notices", F.array())).selectExpr(
-        "doc_id",
-        "sort_array(array_distinct(filter(notices, notice -> notice.confirmed).family)) AS licenses",
-        "exists(notices, notice -> NOT notice.confirmed) AS needs_review",
-        "notices",
+    listed = F.expr("sort_array(collect_list(struct(paragraph_no, family, probability))) AS predicted")
+    predicted = tabled(classify_paragraphs(docs, model, paragraph_break).groupBy(*_DOCUMENT).agg(listed))
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts = Sieve(predicted.select("text_hash")).marked(hashed, ["text_hash"], "wanted")
+    joined = lookup(texts.selectExpr(*_DOCUMENT, "IF(wanted, text, NULL) AS text"), predicted, _DOCUMENT)
+
+    shares = compared("paragraphs[found.paragraph_no]", "found.family")
+    each = f"transform(predicted, found -> named_struct('found', found, 'shares', {shares}))"
+    evidence = bound("paragraphs", f"split(text, {literal(paragraph_break)})", each)
+    is_legal_text = f"exists(evidence, own -> own.shares.legal_text AND own.shares.passage >= {MIN_TEMPLATE_SHARE})"
+    notice = f"""named_struct(
+        'paragraph_no', own.found.paragraph_no, 'family', own.found.family, 'probability', own.found.probability,
+        'template_share', greatest(own.shares.passage, own.shares.grant),
+        'confirmed', greatest(own.shares.passage, IF(legal, 0, own.shares.grant)) >= {MIN_TEMPLATE_SHARE})"""
+    granted = f"filter(judged, own -> own.confirmed AND own.family != '{PROPRIETARY}')"
+    stands = f"""own.family != '{PROPRIETARY}' OR NOT exists(
+        granted, other -> other.paragraph_no = own.paragraph_no OR other.family IN {SOFTWARE_FAMILIES})"""
+    judged = bound("evidence", evidence, bound("legal", is_legal_text, f"transform(evidence, own -> {notice})"))
+    notices = bound("judged", judged, bound("granted", granted, f"filter(judged, own -> {stands})"))
+    return (
+        joined.selectExpr("doc_id", f"explode(array(nvl2(predicted, {notices}, array()))) AS notices")
+        .selectExpr("*", "sort_array(array_distinct(filter(notices, own -> own.confirmed).family)) AS licenses")
+        .selectExpr("doc_id", "licenses", "size(array_except(notices.family, licenses)) > 0 AS needs_review", "notices")
     )
 
 
@@ -154,10 +188,6 @@ def _ngrams(text: str) -> Column:
     return F.concat(words, F.array_compact(bigrams))
 
 
-def _stop_words() -> Column:
-    return F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-
-
 def _literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table that reaches the executors as one literal, so that they start no Python worker for it."""
     names = StructType.fromDDL(schema).names
@@ -166,41 +196,59 @@ def _literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     return tabled(spark.range(1, numPartitions=1).select(F.inline(parsed)))
 
 
-def _vocabulary(training: DataFrame, templates: DataFrame) -> list[str]:
-    """All n-grams of the templates, and the commonest of those that several notices have.
+def _drawn(examples: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    given = examples.select("paragraph", "family").dropna().where(F.col("family").isin(NONE, UNKNOWN, *FAMILIES))
+    labelled = given.groupBy("paragraph").agg(F.array_remove(F.collect_set("family"), NONE).alias("families"))
+    drawn = labelled.orderBy(F.xxhash64("paragraph")).limit(max_examples)
+    reached = F.expr("sum(octet_length(paragraph)) OVER (ORDER BY xxhash64(paragraph))")
+    return drawn.withColumn("reached", reached).where(F.col("reached") <= max_bytes).drop("reached")
 
-    N-grams made of stop words alone are left out unless a template needs them, so most prose has no feature at all.
-    """
-    needed = templates.select(F.explode(F.array_except("ngrams", _stop_words())).alias("ngram"))
-    used = training.where("label > 0").select(F.explode("ngrams").alias("ngram")).groupBy("ngram").count()
-    telling = used.where(F.size(F.array_except(F.split("ngram", " "), _stop_words())) > 0).where("count > 1")
-    common = telling.orderBy(F.desc("count"), "ngram").limit(MAX_NGRAMS).select("ngram")
-    return sorted({row.ngram for row in needed.union(common).collect()})
+
+def _fit_weights(training: DataFrame) -> tuple[DataFrame, list[float]]:
+    """The weights and intercepts of all regressions. They share no feature, so one fit does for all of them."""
+    stop_words = "|".join(["[0-9]+", *StopWordsRemover.loadDefaultStopWords("english")])
+    used = training.where("size(families) > 0").select(F.explode("ngrams").alias("ngram")).distinct()
+    vocabulary = tabled(used.where(~F.col("ngram").rlike(rf"\A(?:{stop_words})(?: (?:{stop_words}))?\z")))
+
+    # The empty n-gram is in every example, and so gets the intercept.
+    targets = F.array(F.size("families") > 0, *(F.array_contains("families", family) for family in FAMILIES))
+    listed = training.selectExpr("example", "families", "explode(array_append(ngrams, '')) AS ngram")
+    known = listed.join(vocabulary, "ngram", "left_semi").unionByName(listed.where("ngram = ''"))
+    bags = known.groupBy("example", "families").agg(F.collect_list("ngram").alias("ngrams")).coalesce(1)
+    cases = bags.sortWithinPartitions("example").select("ngrams", F.posexplode(targets).alias("place", "label"))
+    named = "transform(ngrams, ngram -> place || ':' || ngram) AS names"
+    cases = tabled(cases.selectExpr("double(label) AS label", named))
+    features = CountVectorizer(inputCol="names", outputCol="features", vocabSize=2**31 - 1).fit(cases)
+    # Stored, the vectors no longer drag the vocabulary into the tasks of every iteration.
+    vectors = tabled(features.transform(cases).select("label", "features").withMetadata("features", {}))
+    regression = _regression(len(FAMILIES) + 1).setFitIntercept(False).fit(vectors)
+    fitted = dict(zip(features.vocabulary, regression.coefficients.toArray().tolist()))
+    release(vocabulary, cases, vectors)
+
+    ngrams = sorted(name.removeprefix("0:") for name in fitted if name.startswith("0:"))
+    weights = {ngram: [fitted[f"{place}:{ngram}"] for place in range(len(FAMILIES) + 1)] for ngram in ngrams}
+    intercepts = weights.pop("")
+    return _literal_table(training.sparkSession, weights.items(), "ngram string, weights array<double>"), intercepts
+
+
+def _regression(fitted_together: int = 1) -> LogisticRegression:
+    return LogisticRegression(regParam=1e-4 / fitted_together, standardization=False, tol=1e-4, maxIter=40)
+
+
+def _calibrate(held_out: DataFrame, signs: Sequence[str], target: Column) -> list[float]:
+    columns = {f"sign_{number}": F.expr(sign) for number, sign in enumerate(signs)}
+    vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(held_out.withColumns(columns))
+    fitted = _regression().fit(vectors.withColumn("label", target.cast("double")).coalesce(1))
+    return [*fitted.coefficients.toArray().tolist(), fitted.intercept]
 
 
 def _with_logits(bags: DataFrame, keys: Sequence[str], weights: DataFrame, intercepts: Sequence[float]) -> DataFrame:
-    """The ``keys``, known ``ngrams`` and ``logits`` of each bag that has a known n-gram."""
+    """The ``keys`` and ``logits`` of each bag that has a known n-gram."""
     weighted = bags.select(*keys, F.explode("ngrams").alias("ngram")).join(F.broadcast(weights), "ngram")
     logits = ", ".join(f"sum(weights[{place}]) + {intercept!r}D" for place, intercept in enumerate(intercepts))
-    return weighted.groupBy(*keys).agg(F.collect_list("ngram").alias("ngrams"), F.expr(f"array({logits}) AS logits"))
+    return weighted.groupBy(*keys).agg(F.expr(f"array({logits}) AS logits"))
 
 
-def _with_chances(scored: DataFrame, temperature: Column, unknown_offset: Column) -> DataFrame:
-    """Add ``chances``, the softmax of the calibrated logits. ``unknown`` is the second class."""
-    calibrated = F.transform(
-        "logits", lambda logit, place: logit / temperature + F.when(place == 1, unknown_offset).otherwise(0)
-    )
-    # Coming out of generators, these values are computed once and not again for each use.
-    shifted = scored.withColumn("logits", F.explode(F.array(calibrated))).withColumn("top", F.array_max("logits"))
-    odds = shifted.withColumn("odds", F.expr("explode(array(transform(logits, logit -> exp(logit - top))))"))
-    shares = "aggregate(odds, 0D, (total, own) -> total + own, total -> transform(odds, own -> own / total))"
-    return odds.withColumn("chances", F.expr(f"explode(array({shares}))")).drop("logits", "top", "odds")
-
-
-def _calibrate(held_out: DataFrame, weights: DataFrame, intercepts: Sequence[float]) -> tuple[float, float]:
-    """The temperature and the offset of ``unknown`` under which the held-out labels are most likely."""
-    settings = ", ".join(f"struct({t}D AS t, {o}D AS o)" for t, o in product(_TEMPERATURES, _UNKNOWN_OFFSETS))
-    scored = _with_logits(held_out, ["example", "label"], weights, intercepts)
-    tried = _with_chances(scored.selectExpr("*", f"inline(array({settings}))"), F.col("t"), F.col("o"))
-    best = tried.groupBy("t", "o").agg(F.expr("-sum(ln(chances[label])) AS loss")).orderBy("loss", "t", "o").first()
-    return best.t, best.o
+def _family_logits(families: Sequence[str]) -> Column:
+    pairs = (f"struct({literal(name)} AS family, logits[{at}] AS logit)" for at, name in enumerate(families, start=1))
+    return F.expr(f"array({', '.join(pairs)})")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from evenmark.llm.exact_duplicates import find_exact_copies
 from evenmark.llm.filter_audit import audit_filters
 from evenmark.llm.katz import train_katz
-from evenmark.llm.licenses import scan_licenses, train_license_model
+from evenmark.llm.licenses import LicenseModel, scan_licenses, train_license_model
 from evenmark.llm.lm_scoring import score_documents
 from evenmark.llm.minhash import Matcher
 from evenmark.llm.near_duplicates import find_near_copies
@@ -65,9 +65,10 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(_documents(spark, data_dir), Matcher(NEAR_COPY_SIMILARITY))
 
 
-def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's confirmed licence families, and the notices behind them."""
-    return scan_licenses(_documents(spark, data_dir), train_license_model(spark))
+def license_findings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's confirmed licence families and the notices behind them, by a saved model or else a new one."""
+    model = LicenseModel.load(spark, model_path) if model_path else train_license_model(spark)
+    return scan_licenses(_documents(spark, data_dir), model)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

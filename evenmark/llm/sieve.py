@@ -31,6 +31,10 @@ class Sieve:
         """All other rows, whose key is certainly not listed."""
         return self._join(rows, key, "left_anti")
 
+    def marked(self, rows: DataFrame, key: Sequence[ColumnOrName], name: str) -> DataFrame:
+        """All rows, with a new column that says whether each passes."""
+        return self._join(rows, key, "left").select(rows["*"], self._bitmap["word"].isNotNull().alias(name))
+
     def _join(self, rows: DataFrame, key: Sequence[ColumnOrName], how: str) -> DataFrame:
         word, bit = self._place(key)
         is_set = (self._bitmap["word"] == word) & (self._bitmap["bits"].bitwiseAND(bit) != 0)

@@ -1,11 +1,20 @@
 """Licence scans on wordings that are not among the training examples. The documents are made up."""
 
 import re
+from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
 import pytest
 
-from evenmark.llm.license_notices import FAMILIES, NONE, example_paragraphs
-from evenmark.llm.licenses import classify_paragraphs, scan_licenses, train_license_model
+from evenmark.llm.license_notices import FAMILIES, FRAMES, NONE, example_paragraphs
+from evenmark.llm.licenses import (
+    LicenseModel,
+    classify_paragraphs,
+    paragraph_logits,
+    scan_licenses,
+    train_license_model,
+)
 from evenmark.llm.queries import license_findings
 from tests.helpers import frame, in_order, rows_of
 from tests.llm.corpora import ODD_TEXTS, cluttered, documents, sample_texts
@@ -61,18 +70,76 @@ def test_new_wordings_other_licences_and_lookalikes(spark, model):
 
 def test_probabilities_are_calibrated_on_fresh_examples(spark, model):
     texts, labels = zip(*example_paragraphs(per_class=30, seed=99))
-    found = classify_paragraphs(documents(spark, enumerate(texts)), model).collect()
-    right = sum(row.family == labels[row.doc_id] for row in found)
-    assert right >= 0.97 * sum(label != NONE for label in labels)
+    docs = documents(spark, enumerate(texts))
+    found = classify_paragraphs(docs, model).collect()
+    right = sum(row.family in labels[row.doc_id] for row in found)
+    assert right >= 0.97 * sum(map(len, labels))
     assert sum(row.probability for row in found) == pytest.approx(right, rel=0.03)
-    assert {row.family for row in found if row.confirmed} == set(FAMILIES)
+    assert {family for row in scan_licenses(docs, model).collect() for family in row.licenses} == set(FAMILIES)
+
+
+def scan_all(spark, model, texts) -> list:
+    return sorted(scan_licenses(documents(spark, enumerate(texts)), model).collect())
 
 
 def test_a_family_without_its_template_is_not_confirmed(spark, model):
-    (found,) = classify_paragraphs(documents(spark, [(1, "Licensed under Mozilla Public terms.")]), model).collect()
+    (found,) = scan_all(spark, model, ["Licensed under Mozilla Public terms."])[0].notices
     assert (found.family, found.confirmed) == ("MPL", False) and 0 < found.template_share < 0.8
 
 
+def test_a_paragraph_gives_every_family_that_it_grants_and_none_that_it_only_mentions(spark, model):
+    granted = {
+        "Released under the MIT License. Licensed under CC BY-NC 4.0.": ["CC-BY-NC", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "# SPDX-License-Identifier: (GPL-2.0-or-later AND BSD-3-Clause) OR MPL-2.0": ["BSD", "GPL", "MPL"],
+        "Dual-licensed under either the Apache License, Version 2.0 or, at your option, the LGPL.": ["Apache", "LGPL"],
+        "Licensed under the MIT License, not the GNU General Public License.": ["MIT"],
+        "Released under the MIT License. Apache 2.0 is what our server runs.": ["MIT"],
+        "This work is not licensed under the MIT License.": [],
+        "The photos aren't available under CC BY 4.0.": [],
+        "Our web server still runs Apache 2.0.": [],
+    }
+    found = scan_all(spark, model, granted)
+    assert [row.licenses for row in found] == list(granted.values())
+    assert [row.needs_review for row in found[:-1]] == [False] * 4 + [True] * 4
+
+
+def test_real_families_that_the_model_has_never_met_are_unknown(spark, model):
+    names = ["Academic Free License", "Microsoft Reciprocal License", "PostgreSQL License", "Zope Public License"]
+    found = scan_all(spark, model, [wording.format(name) for name in names for wording in FRAMES])
+    assert not any(row.licenses for row in found)
+    assert np.mean([[notice.family for notice in row.notices] == ["unknown"] for row in found]) >= 0.9
+
+
+def test_the_full_text_of_a_licence_has_its_own_family_alone(spark, model):
+    if not (files := sorted(Path("/usr/share/common-licenses").glob("*"))):
+        pytest.skip("this system has no folder of licence texts")
+    names = ({"CC0": "public-domain"}.get(name, name) for name in (file.name.split("-")[0] for file in files))
+    found = scan_all(spark, model, [file.read_text() for file in files])
+    assert [row.licenses for row in found] == [[name] if name in FAMILIES else [] for name in names]
+    assert all(row.licenses or row.needs_review for row in found)
+
+
+def test_logits_and_template_shares_equal_plain_sums(spark, model):
+    weights, texts = dict(model.weights.collect()), [text.replace("\n", " ") for text in NOTICES]
+    for doc_id, logits in rows_of(paragraph_logits(documents(spark, enumerate(texts)), model), "doc_id", "logits"):
+        words = re.findall("[a-z0-9]+", texts[doc_id].lower().replace("licence", "license"))
+        ngrams = {*words, *map(" ".join, pairwise(words))} & weights.keys()
+        assert logits == pytest.approx(np.sum([model.intercepts, *map(weights.get, ngrams)], axis=0))
+
+    words = re.findall("[a-z]+", FAMILIES["MIT"].passages[0].lower())
+    variants = [words, words[:-2], [*words[:7], "indeed", *words[7:]], [*words[:3], *words[8:], *words[3:8]]]
+    runs = [set(zip(own, own[1:], own[2:])) for own in variants]
+    shares = [row.notices[0].template_share for row in scan_all(spark, model, map(" ".join, variants))]
+    assert shares == pytest.approx([len(own & runs[0]) / len(runs[0]) for own in runs])
+
+
+def test_a_saved_model_scans_alike(spark, model, tmp_path):
+    model.save(str(tmp_path / "model"))
+    loaded = LicenseModel.load(spark, str(tmp_path / "model"))
+    assert scan_all(spark, loaded, NOTICES) == scan_all(spark, model, NOTICES)
+
+
 def test_rows_that_share_an_id_keep_their_own_notices(spark, model):
     rows = [(doc_id, text) for doc_id in (7, None) for text in (*NOTICES, None)]
     scanned = scan_licenses(documents(spark, rows), model)
