@@ -6,42 +6,61 @@ misspelling that was never seen still shares most of its n-grams, and so their v
 Every n-gram has a vector: its hash picks one of a fixed number of buckets.
 """
 
-import string
+from collections import deque
 from concurrent.futures import Executor, ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenmark.functions import ColumnOrName
-from evenmark.llm.arrays import Ragged, code_points, extend_hash, offsets_of, ranges
+from evenmark.llm.arrays import Ragged, offsets_of, ranges
 from evenmark.llm.near_duplicates import find_near_copies
 from evenmark.llm.sieve import Sieve
+from evenmark.llm.subword_bags import (
+    BLOCKS,
+    BUCKETS,
+    HeldBags,
+    StoredBags,
+    bags_of,
+    buckets_of,
+    distinct_words,
+    second_share,
+)
 from evenmark.llm.tasks import MEGABYTE, ids_and_texts, map_texts, text_column
 from evenmark.llm.words import numbered_words
+from evenmark.operators.joins import with_summary
 from evenmark.operators.skew import task_count
 from evenmark.workspace import release, settled, tabled
 
-SUBWORD_CHARS = range(3, 9)
-BUCKETS = 1 << 20
 TOXIC_FROM = 0.5
 
-_WORDS_AT_ONCE = 4096
+# A first draw takes this many times the rows wanted, since some are copies. A draw that falls short grows fourfold.
+_OVERDRAW = 1.25
+
 _NUMBERS_AT_ONCE = 1 << 19
-_FITTING_THREADS = 6
+_PAIRS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is trained. The distinct words of each of at most ``max_rows`` texts are brought together."""
+    """How a model is trained, on at most ``max_rows`` whole texts of any length.
+
+    Their bags come to Spark's driver only if they fit into ``held_bytes``. Otherwise they stay in the shared folder and
+    tasks sum the gradients, which gives the same model. Training ends after ``epochs``, or as soon as the loss with
+    its penalty has changed by less than the share ``tolerance`` over ``patience`` epochs.
+    """
 
     max_rows: int = 8_000
+    held_bytes: int = 256 * MEGABYTE
     dimensions: int = 16
     epochs: int = 250
+    tolerance: float = 0.02
+    patience: int = 20
     learning_rate: float = 0.3
     weight_decay: float = 3e-4
     seed: int = 0
@@ -76,26 +95,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     Exact and near copies with the same label count as one document. Of these, up to half of ``training.max_rows``
     of each class are drawn by a hash of their id, and the classes weigh the same. Null labels are ignored. A
     repeated id counts once, with its greatest text and label. If a class has no examples, or no subword tells the
-    two apart, the model finds no text toxic.
+    two apart, the model finds no text toxic. Very long texts count whole, and need no more memory on Spark's driver.
     """
     examples = settled(_draw_examples, docs, labels, training)
-    toxic = examples.select("example", "toxic").toArrow().sort_by("example")
-    classes = toxic["toxic"].to_numpy()
     spread = examples.repartition(task_count(examples))
-    evidence = _evidence(spread)
+    buckets, evidence = _evidence(spread)
     if not evidence.any():
         release(examples)
         return ToxicityModel(np.zeros((BUCKETS, 1)), np.zeros((1, 2)), np.array([1.0, -1.0]))
 
-    by_word = map_texts(spread, _bags, "example long, word string, share float").groupBy("word")
-    listed = by_word.agg(F.sort_array(F.collect_list(F.struct("example", "share"))).alias("texts"))
-    bags = _Bags(listed.toArrow().sort_by("word"), toxic["example"].to_numpy())
+    with ThreadPoolExecutor(BLOCKS) as pool, closing(bags_of(spread, buckets, training.held_bytes, pool)) as bags:
+        vectors, weights, biases = _fit(pool, bags, evidence, training)
     release(examples)
-    pa.default_memory_pool().release_unused()
-    with ThreadPoolExecutor(_FITTING_THREADS) as pool:
-        vectors, weights, biases = _fit(pool, bags, classes, evidence[bags.buckets], training)
-    buckets = bags.buckets
-    del bags
     embeddings = np.zeros((BUCKETS, training.dimensions), np.float32)
     for piece, first in zip(vectors, offsets_of([len(piece) for piece in vectors])):
         embeddings[buckets[first : first + len(piece)]] = piece
@@ -115,138 +126,70 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, training: Training) -> Da
     given = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic")
     given = given.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     given = tabled(given.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    copies = find_near_copies(Sieve(given.select("doc_id")).passing(docs, ["doc_id"])).join(given, "doc_id")
+    sizes, wanted = dict(given.groupBy("toxic").count().collect()), training.max_rows // 2
+    lot = F.xxhash64(F.lit(training.seed), "doc_id") / 2.0**64 + 0.5
+    shares = [_OVERDRAW * wanted / sizes.get(label, 1) for label in (0, 1)]
+    while True:
+        drawn = given.where(lot <= F.lit(shares)[F.col("toxic")])
+        by_id = Sieve(drawn.select("doc_id")).passing(docs, ["doc_id"]).groupBy("doc_id")
+        texts = tabled(by_id.agg(F.max("text").alias("text")).join(drawn, "doc_id").repartition(task_count(drawn)))
+        distinct = settled(_one_per_group_of_copies, texts)
+        found = dict(distinct.groupBy("toxic").count().collect())
+        short = [found.get(label, 0) < wanted and share < 1 for label, share in enumerate(shares)]
+        if not any(short):
+            break
+        shares = [share * 4 if is_short else share for share, is_short in zip(shares, short)]
+        release(texts, distinct)
+    clean, toxic = (distinct.where(f"toxic = {label}").orderBy(lot, "doc_id").limit(wanted) for label in (0, 1))
+    weighted = with_summary(tabled(clean.union(toxic)), ["toxic"], F.expr("0.5D / count(*) AS weight"))
+    chosen = texts.drop("toxic").join(F.broadcast(weighted), "doc_id")
+    return chosen.selectExpr("doc_id AS example", "text", "toxic AS label", "weight")
+
+
+def _one_per_group_of_copies(texts: DataFrame) -> DataFrame:
+    copies = find_near_copies(texts).join(texts.drop("text"), "doc_id")
     # Blank texts have no shingles to link them, but they are copies of each other too.
-    group = F.expr("IF(n_shingles > 0, component_id, NULL)")
-    known = copies.groupBy(group, "toxic").agg(F.min("doc_id").alias("doc_id"))
-    known = tabled(known.select("doc_id", "toxic").distinct())
-    shuffled = (F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
-    clean, toxic = (known.where(f"toxic = {kind}").orderBy(*shuffled).limit(training.max_rows // 2) for kind in (0, 1))
-    drawn = docs.join(F.broadcast(clean.union(toxic)), "doc_id")
-    return drawn.groupBy(F.col("doc_id").alias("example"), "toxic").agg(F.max("text").alias("text"))
-
-
-def _bare(words: pa.Array) -> pa.Array:
-    return pc.utf8_trim(pc.utf8_lower(words), string.punctuation)
-
-
-def _subwords(words: pa.Array) -> Ragged:
-    """Hashes of each word's character n-grams, in lower case, without outer punctuation and between end marks."""
-    bare = _bare(words)
-    lengths = pc.utf8_length(bare).to_numpy() + 2
-    chars = code_points("".join(f"<{word}>" for word in bare.to_pylist())).astype(np.uint64)
-    hashes, by_size = chars, []
-    for size in range(2, SUBWORD_CHARS.stop):
-        hashes = extend_hash(hashes, np.roll(chars, 1 - size))
-        if size in SUBWORD_CHARS:
-            by_size.append(hashes.view(np.int64))
-    chars_left = np.repeat(lengths, lengths) - ranges(0, lengths)
-    fits = chars_left[:, None] >= np.array(SUBWORD_CHARS)
-    fitting = np.clip(chars_left - SUBWORD_CHARS.start + 1, 0, len(SUBWORD_CHARS))
-    return Ragged(np.stack(by_size, axis=1)[fits], offsets_of(fitting)[offsets_of(lengths)])
-
-
-def _buckets(words: pa.Array) -> Ragged:
-    """The bucket of every subword of each word."""
-    buckets, counts = [], []
-    for first in range(0, max(len(words), 1), _WORDS_AT_ONCE):
-        subwords = _subwords(words[first : first + _WORDS_AT_ONCE])
-        buckets.append((subwords.values & (BUCKETS - 1)).astype(np.int32))
-        counts.append(subwords.lengths)
-    return Ragged(np.concatenate(buckets), offsets_of(np.concatenate(counts)))
+    groups = copies.groupBy(F.expr("IF(n_shingles > 0, component_id, NULL)"), "toxic")
+    return groups.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic")
 
 
 def _predict(margins: np.ndarray, bias: float, texts: pa.Array) -> np.ndarray:
     words, text_words = numbered_words(texts)
-    buckets = _buckets(words)
+    buckets = buckets_of(words)
     word_margins = Ragged(margins[buckets.values], buckets.offsets).sums()
     means = Ragged(word_margins[text_words.values], text_words.offsets).sums() / np.maximum(text_words.lengths, 1)
-    return _toxic_share(means + bias)
-
-
-def _distinct_words(text_words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pair of a text's and a word's number, and how often the text has that word."""
-    pairs, times = np.unique(text_words.owners << 32 | text_words.values, return_counts=True)
-    return *np.divmod(pairs, 1 << 32), times
+    return second_share(means + bias)
 
 
 def _count_texts(batch: pa.RecordBatch) -> dict:
     words, text_words = numbered_words(batch["text"])
-    buckets, (texts, numbers, _) = _buckets(words), _distinct_words(text_words)
-    sizes = buckets.lengths[numbers]
-    pairs = np.repeat(texts * BUCKETS, sizes) + buckets.values[ranges(buckets.offsets[numbers], sizes)]
-    texts, found = np.divmod(np.unique_counts(pairs).values, BUCKETS)
-    is_toxic = batch["toxic"].to_numpy()[texts] == 1
+    buckets, (texts, numbers, _) = buckets_of(words), distinct_words(text_words)
+    pairs = np.zeros(0, np.int64)
+    for first in range(0, len(texts), _PAIRS_AT_ONCE):
+        run = slice(first, first + _PAIRS_AT_ONCE)
+        sizes = buckets.lengths[numbers[run]]
+        new = np.repeat(texts[run] * BUCKETS, sizes) + buckets.values[ranges(buckets.offsets[numbers[run]], sizes)]
+        pairs = np.unique_counts(np.concatenate([pairs, new])).values
+    texts, found = np.divmod(pairs, BUCKETS)
+    is_toxic = batch["label"].to_numpy()[texts] == 1
     toxic, clean = (np.bincount(found[own], minlength=BUCKETS) for own in (is_toxic, ~is_toxic))
     seen = np.flatnonzero(toxic + clean)
     return {"bucket": seen, "toxic": toxic[seen], "clean": clean[seen]}
 
 
-def _evidence(examples: DataFrame) -> np.ndarray:
-    """How well each bucket tells toxic texts from clean ones, by the likelihood ratio of their counts."""
+def _evidence(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur, and how well each tells toxic texts from clean ones, by the likelihood ratio of counts.
+
+    Frequent buckets come first, so that they lie side by side and stay in the processor's cache.
+    """
     counted = map_texts(examples, _count_texts, "bucket long, toxic long, clean long", MEGABYTE // 2)
     found = counted.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     found = found.select(*(F.col(name).cast("int") for name in found.columns)).toArrow()
+    found = found.sort_by([("clean", "descending"), ("bucket", "ascending")])
     counts = np.stack([found["toxic"].to_numpy(), found["clean"].to_numpy()])
     expected = np.outer(counts.sum(axis=1) / max(counts.sum(), 1), counts.sum(axis=0))
     ratios = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
-    return np.bincount(found["bucket"].to_numpy(), (counts * np.log(ratios)).sum(axis=0), BUCKETS)
-
-
-def _bags(batch: pa.RecordBatch) -> dict:
-    words, text_words = numbered_words(batch["text"])
-    texts, numbers, times = _distinct_words(text_words)
-    shares = (times / text_words.lengths[texts]).astype(np.float32)
-    return {"example": batch["example"].take(texts), "word": _bare(words).take(numbers), "share": shares}
-
-
-class _Bags:
-    """The sparse matrix of texts by the ``buckets`` that occur in them.
-
-    It is kept as the product of texts by words and words by buckets, which together are many times smaller.
-    """
-
-    def __init__(self, words: pa.Table, examples: np.ndarray):
-        ids, shares = pc.list_flatten(words["texts"]).flatten()
-        texts = np.searchsorted(examples, ids.to_numpy())
-        self._word_texts = Ragged(texts, offsets_of(pc.list_value_length(words["texts"]).to_numpy()))
-        self._shares, self._texts = shares.to_numpy(), len(examples)
-        buckets, offsets = _buckets(words["word"].combine_chunks())
-        sizes = np.bincount(buckets)
-        # Frequent buckets lie side by side, and so stay in the processor's cache.
-        self.buckets = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]
-        places = np.zeros(BUCKETS, np.int32)
-        places[self.buckets] = np.arange(len(self.buckets))
-        self._word_buckets = Ragged(places[buckets], offsets)
-        pairs = np.left_shift(self._word_buckets.values, 32, dtype=np.int64)
-        pairs |= np.repeat(np.arange(len(words), dtype=np.int32), self._word_buckets.lengths)
-        pairs.sort()
-        self._bucket_words = Ragged(pairs.astype(np.int32), offsets_of(sizes[self.buckets]))
-
-    def by_text(self, pool: Executor, by_bucket: np.ndarray) -> np.ndarray:
-        by_word = _sum_listed(pool, self._word_buckets, by_bucket)
-        terms = np.repeat(by_word, self._word_texts.lengths) * self._shares
-        return np.bincount(self._word_texts.values, terms, self._texts)
-
-    def by_bucket(self, pool: Executor, by_text: np.ndarray) -> np.ndarray:
-        terms = by_text.astype(np.float32)[self._word_texts.values] * self._shares
-        return _sum_listed(pool, self._bucket_words, Ragged(terms, self._word_texts.offsets).sums())
-
-
-def _sum_listed(pool: Executor, lists: Ragged, numbers: np.ndarray) -> np.ndarray:
-    """For each list of places, the sum of the ``numbers`` there."""
-
-    def between(first: int, end: int) -> np.ndarray:
-        offsets = lists.offsets[first : end + 1]
-        return Ragged(numbers.take(lists.values[offsets[0] : offsets[-1]]), offsets - offsets[0]).sums()
-
-    cuts = np.searchsorted(lists.offsets, np.arange(_NUMBERS_AT_ONCE, len(lists.values), _NUMBERS_AT_ONCE))
-    return np.concatenate(list(pool.map(between, [0, *cuts], [*cuts, len(lists.offsets) - 1])))
-
-
-def _toxic_share(margins: np.ndarray) -> np.ndarray:
-    """The second class's softmax probability, from the difference of the two logits."""
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+    return found["bucket"].to_numpy(), (counts * np.log(ratios)).sum(axis=0)
 
 
 class _Layer:
@@ -272,7 +215,7 @@ class _Layer:
 
 
 def _fit(
-    pool: Executor, bags: _Bags, classes: np.ndarray, evidence: np.ndarray, training: Training
+    pool: Executor, bags: HeldBags | StoredBags, evidence: np.ndarray, training: Training
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Minimise cross-entropy over the embeddings of the buckets that occur, in pieces, weights and biases with Adam.
 
@@ -280,8 +223,7 @@ def _fit(
     learnt as fast as the insults that all of them share.
     """
     pace = (evidence / evidence.max(initial=1e-9)).astype(np.float32)
-    importance = (0.5 / np.bincount(classes))[classes]
-    rate, decay = training.learning_rate, training.weight_decay / len(classes)
+    rate, decay = training.learning_rate, training.weight_decay / len(bags)
     random = np.random.default_rng(training.seed)
     weights, biases = _Layer(random.normal(size=(training.dimensions, 2)), rate), _Layer(np.zeros(2), rate)
     cuts = range(0, len(pace), _NUMBERS_AT_ONCE // training.dimensions)[1:]
@@ -294,15 +236,18 @@ def _fit(
         piece.descend(gradient)
         return for_weights
 
+    losses = deque(maxlen=training.patience)
     for _ in range(training.epochs):
         contrast = (weights.values[:, 1] - weights.values[:, 0]).astype(np.float32)
         margins = pool.map(partial(np.einsum, "j,ji->i", contrast), (piece.values for piece in pieces))
-        means = bags.by_text(pool, np.concatenate(list(margins)) * pace)
-        errors = (_toxic_share(means + biases.values[1] - biases.values[0]) - classes) * importance
-        by_bucket = np.split(bags.by_bucket(pool, errors) * pace, cuts)
-        for_weights = sum(pool.map(partial(move, contrast), pieces, by_bucket))
+        slope = bags.slope(np.concatenate(list(margins)) * pace, biases.values[1] - biases.values[0])
+        squares = pool.map(lambda layer: np.einsum("ij,ij", layer.values, layer.values), [weights, *pieces])
+        losses.append(slope.loss + decay / 2 * sum(squares))
+        if len(losses) == training.patience and max(losses) < min(losses) * (1 + training.tolerance):
+            break
+        for_weights = sum(pool.map(partial(move, contrast), pieces, np.split(slope.by_bucket * pace, cuts)))
         weights.descend(np.outer(for_weights, [-1, 1]) + decay * weights.values)
-        biases.descend(errors.sum() * np.array([-1, 1]))
+        biases.descend(slope.by_bias * np.array([-1, 1]))
     for piece, own in zip(pieces, np.split(pace, cuts)):
         piece.values *= own
     return [piece.values.T for piece in pieces], weights.values, biases.values

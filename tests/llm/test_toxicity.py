@@ -2,13 +2,17 @@
 
 import random
 import string
+import tracemalloc
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from evenmark.llm.arrays import extend_hash
 from evenmark.llm.queries import toxicity_scores
+from evenmark.llm.subword_bags import BUCKETS, HeldBags, StoredBags, bags_of
 from evenmark.llm.toxicity import Training, drop_toxic, train_toxicity
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, cluttered, documents, edited, made_up_words, save
@@ -91,6 +95,56 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(model):
     assert logits[0] - logits[2] == pytest.approx(2 * (logits[1] - logits[2]))
 
 
+def plain_bag(text: str) -> np.ndarray:
+    """For every bucket, how many of the text's character n-grams fall into it, per word."""
+    bag = np.zeros(BUCKETS)
+    for word in (f"<{word.lower().strip(string.punctuation)}>" for word in text.split()):
+        for ngram in (word[first : first + size] for size in range(3, 9) for first in range(len(word) - size + 1)):
+            hashed, *others = np.array([list(map(ord, ngram))], np.uint64).T
+            for char in others:
+                hashed = extend_hash(hashed, char)
+            bag[hashed[0] % BUCKETS] += 1 / len(text.split())
+    return bag
+
+
+def test_scores_equal_a_plain_mean_of_embeddings_under_a_softmax(model):
+    texts = ["", "a", "(Blockheads!) " + "or an émigré " * 40, text_with(random.Random(6), "scoundrl")]
+    odds = np.exp([plain_bag(text) @ model.embeddings @ model.weights + model.biases for text in texts])
+    assert model.predict(pa.array(texts)) == pytest.approx(odds[:, 1] / odds.sum(axis=1), abs=1e-6)
+
+
+@pytest.mark.parametrize(("held_bytes", "form"), [(1 << 20, HeldBags), (0, StoredBags)])
+def test_held_and_stored_bags_give_the_plain_gradient(spark, held_bytes, form):
+    texts, labels, weights = ["you fool, you FOOL", "a fine day", "", "foolish é😀"], [1, 0, 0, 1], [0.4, 0.3, 0.2, 0.1]
+    columns = "example long, text string, label int, weight double"
+    examples = frame(spark, zip(range(4), texts, labels, weights), columns)
+    matrix = np.stack(list(map(plain_bag, texts)))
+    buckets = np.flatnonzero(matrix.any(axis=0))[::-1]
+    margins = np.random.default_rng(1).normal(size=len(buckets)).astype(np.float32)
+    with ThreadPoolExecutor(2) as pool:
+        bags = bags_of(examples, buckets, held_bytes, pool)
+        slope = bags.slope(margins, 0.5)
+
+    chances = 1 / (1 + np.exp(-matrix[:, buckets] @ margins - 0.5))
+    errors = (chances - labels) * weights
+    assert isinstance(bags, form) and slope.by_bucket == pytest.approx(errors @ matrix[:, buckets], abs=1e-6)
+    loss = -np.log(np.where(labels, chances, 1 - chances)) @ weights
+    assert (slope.loss, slope.by_bias) == pytest.approx((loss, errors.sum()), abs=1e-5)
+
+
+def test_very_long_texts_are_learnt_from_in_memory_that_only_the_buckets_set(spark):
+    # These texts have twenty million n-grams, whose bags alone would take 160 bytes for each bucket.
+    unique = "array_join(transform(sequence(1, 60000), n -> conv(xxhash64(id, n), 10, 36)), ' ')"
+    docs = spark.range(6).selectExpr("id AS doc_id", f"{unique} || repeat(' blockhead', id % 2 * 60000) AS text")
+    labels = spark.range(6).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    tracemalloc.start()
+    model = train_toxicity(docs, labels, Training(held_bytes=1 << 20, dimensions=2, epochs=3))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert list(model.predict(pa.array(["123456 blockhead", "123456 654321"])) >= 0.5) == [True, False]
+    assert peak < 100 * BUCKETS
+
+
 def test_odd_rows_stay_and_the_end_of_a_very_long_text_counts(spark, model):
     clean = [*enumerate(ODD_TEXTS), (None, "fine"), (50, "twice"), (50, "twice")]
     docs = cluttered(documents(spark, [*clean, (60, "fine " * 500_000 + "scoundrel " * 20_000), (None, "blockhead")]))
