@@ -1,5 +1,6 @@
 """Good-Turing discounts as in Katz, "Estimation of Probabilities from Sparse Data" (1987)."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -25,11 +26,6 @@ def discount_factors(frequencies: Mapping[int, int]) -> np.ndarray:
     return factors
 
 
-def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """What is left of some counts."""
-    return counts * factors.take(counts, mode="clip")
-
-
 @dataclass(frozen=True)
 class Unigrams:
     """The distribution of single words, at which backing off ends.
@@ -40,24 +36,24 @@ class Unigrams:
 
     tokens: int
     words: int
-    factors: np.ndarray
     freed: float
 
     @classmethod
-    def estimate(cls, tokens: int, words: int, frequencies: Mapping[int, int]) -> "Unigrams":
+    def estimate(cls, tokens: int, frequencies: Mapping[int, int]) -> "Unigrams":
         factors = discount_factors(frequencies)
         freed = sum(count * frequencies.get(count, 0) * (1 - factor) for count, factor in enumerate(factors))
-        return cls(tokens, words, factors, float(freed))
+        return cls(tokens, sum(frequencies.values()), float(freed))
 
     @property
     def denominator(self) -> int:
         return self.tokens + (not self.freed)
 
-    def log_probability(self, counts: np.ndarray) -> np.ndarray:
-        """The log10 probabilities of words that training saw so many times."""
-        unseen = (self.freed or 1) / (self.words + 1)
-        return np.log10(np.where(counts > 0, discounted(counts, self.factors), unseen) / self.denominator)
+    @property
+    def log_unseen(self) -> float:
+        """The log10 probability of a word that training never saw."""
+        return math.log10((self.freed or 1) / (self.words + 1) / self.denominator)
 
-    def log_baseline(self, counts: np.ndarray) -> np.ndarray:
+    @property
+    def log_unseen_baseline(self) -> float:
         """The same under the plainest model, which adds one half to every count, as a yardstick."""
-        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
+        return math.log10(0.5 / (self.tokens + 0.5 * (self.words + 1)))

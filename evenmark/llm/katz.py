@@ -5,244 +5,136 @@ context's backoff weight times its probability under the next shorter context. T
 all words add up to exactly 1 in every context. If nothing in a context is discounted, one more token is imagined
 for it, so that no text is impossible.
 
-No n-gram is pruned. The model is two tables in the shared folder, divided into as many shards as its size needs.
+No n-gram is pruned. The model is a folder of Parquet tables, and each order is derived from the stored one below it.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenmark.llm.arrays import text_slices
-from evenmark.llm.good_turing import MAX_DISCOUNTED, Unigrams, discount_factors, discounted
-from evenmark.llm.ngrams import Layout, keys_of, packing_order, tally, tokens_of
-from evenmark.llm.parcels import PARCELS, Route, pack, unpack, unpack_all
+from evenmark.llm.good_turing import MAX_DISCOUNTED, Unigrams, discount_factors
+from evenmark.llm.ngrams import key_column, keys_of, ngrams_of
 from evenmark.llm.tasks import MEGABYTE, map_texts
-from evenmark.operators.joins import lookup
-from evenmark.workspace import release, tabled
+from evenmark.sources.stored import MARK_SUCCESS
+from evenmark.workspace import complete_version, new_version, output_dir, release, settled, tabled
 
 ORDER = 2
-SHARD_TOKENS = 1 << 21
 SLICE_BYTES = 4 * MEGABYTE
 
-# At most this many of the most frequent words are broadcast. They get short codes, and the model stays the same.
-MAX_FREQUENT_WORDS = 1 << 20
-
-_NGRAMS = "shard long, parcel binary"
-_CONTEXTS = "shard long, context long, total long, denominator long, backoff double"
+_NGRAMS = "context long, word long, count long, probability double, gain double, n int"
+_CONTEXTS = "context long, total long, denominator long, backoff double, n int"
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model.
+    """A stored model. Both tables are partitioned by the order ``n``, and name a ``context`` by its key.
 
-    ``ngrams`` has a ``parcel`` for each ``shard``: the longest n-grams, their counts and those of their last words.
-    ``contexts`` has each context's ``total``, ``denominator`` and ``backoff`` weight in every shard that needs it.
-    ``factors`` are the discounts of each order.
+    ``ngrams`` has the ``count`` and ``probability`` of each ``word`` that was seen in a context. Its ``gain`` is the
+    log10 of how much more that is than backing off would give. ``contexts`` has each context's ``total`` count, its
+    ``denominator`` and its ``backoff`` weight.
     """
 
-    layout: Broadcast[Layout]
+    order: int
     unigrams: Unigrams
-    factors: dict[int, np.ndarray]
     ngrams: DataFrame
     contexts: DataFrame
 
-    def save(self, folder: str) -> None:
-        """Write the model to a new folder, with both tables partitioned by shard, so that it outlives the session."""
-        layout, unigrams = self.layout.value, self.unigrams
-        summary = {
-            "shards": layout.shards,
-            "frequent": layout.frequent.to_numpy(),
-            "parts": layout.parts.astype(np.int64),
-            "tokens": unigrams.tokens,
-            "words": unigrams.words,
-            "freed": unigrams.freed,
-            "factors": list(self.factors.values()),
-        }
-        for name, table in {"ngrams": self.ngrams, "contexts": self.contexts}.items():
-            table.repartition("shard").write.partitionBy("shard").parquet(f"{folder}/{name}")
-        self.ngrams.sparkSession.createDataFrame(pa.Table.from_pylist([summary])).write.parquet(f"{folder}/summary")
-
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
-        """A model that :meth:`save` wrote."""
-        summary = spark.read.parquet(f"{folder}/summary").first()
-        factors = dict(enumerate(map(np.array, summary.factors), start=1))
-        frequent, parts = pd.Index(summary.frequent, np.int64), np.array(summary.parts, np.uint64)
+        """The newest complete model that :func:`train_katz` has stored in a folder."""
+        if not (version := complete_version(spark, folder, "summary/_SUCCESS")):
+            raise FileNotFoundError(f"{folder} holds no complete model")
+        summary = spark.read.parquet(f"{version}/summary").first()
         return cls(
-            spark.sparkContext.broadcast(Layout(len(factors), summary.shards, frequent, parts)),
-            Unigrams(summary.tokens, summary.words, factors[1], summary.freed),
-            factors,
-            spark.read.schema(_NGRAMS).parquet(f"{folder}/ngrams"),
-            spark.read.schema(_CONTEXTS).parquet(f"{folder}/contexts"),
+            summary.order,
+            Unigrams(summary.tokens, summary.words, summary.freed),
+            spark.read.schema(_NGRAMS).parquet(f"{version}/ngrams"),
+            spark.read.schema(_CONTEXTS).parquet(f"{version}/contexts"),
         )
 
 
-def train_katz(
-    docs: DataFrame,
-    order: int = ORDER,
-    shard_tokens: int = SHARD_TOKENS,
-    max_frequent_words: int = MAX_FREQUENT_WORDS,
-) -> KatzModel:
+def train_katz(docs: DataFrame, order: int = ORDER, folder: str | None = None) -> KatzModel:
     """Learn from the whole ``text`` of every row, repeated ones too. A null text is empty, and so just its end.
 
-    Without any rows, the model knows no word. ``shard_tokens`` and ``max_frequent_words`` change only how it is
-    stored. Above order 2, contexts that end in a very frequent word are copied to each of that word's shards, which
-    suits training sets of up to some billions of tokens; the corpus to be scored may have any size.
+    The model is stored as a new version in ``folder``, by default within the shared one. Other columns are ignored.
+    Without any rows, the model knows no word.
     """
     if order < 2:
         raise ValueError("a backoff model needs an order of at least 2")
-    texts = docs.select("text")
-    counted = map_texts(texts, _count_words, "word long, count long", 8 * MEGABYTE)
-    vocabulary = tabled(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    unigrams, layout = _study_vocabulary(vocabulary, order, shard_tokens, max_frequent_words)
-    layout = docs.sparkSession.sparkContext.broadcast(layout)
-
-    route = Route(layout.value.shards)
-    dealt = route.deliver(map_texts(texts, partial(_count_ngrams, layout, route), PARCELS, SLICE_BYTES))
-    merged = dealt.groupBy("shard").applyInArrow(
-        lambda parcels: _merge_counts(layout.value, parcels),
-        "shard long, parcel binary, words array<long>, frequencies array<array<long>>",
-    )
-    counts = tabled(merged)
-    factors = {1: unigrams.factors, **_discounts(counts, order)}
-
-    last_words = counts.select("shard", F.explode("words").alias("word")).join(vocabulary.hint("shuffle_hash"), "word")
-    by_shard = counts.selectExpr("shard AS shard", "parcel").groupBy("shard").cogroup(last_words.groupBy("shard"))
-    ngrams = tabled(by_shard.applyInArrow(lambda shard, words: _add_word_counts(layout.value, shard, words), _NGRAMS))
-    release(vocabulary, counts)
-    return KatzModel(layout, unigrams, factors, ngrams, _contexts(ngrams, layout, unigrams, factors))
-
-
-def _count_words(batch: pa.RecordBatch) -> dict:
-    tokens = [tokens_of(batch["text"][rows]).values for rows in text_slices(batch["text"], MEGABYTE)]
-    words, counts = np.unique(np.concatenate(tokens), return_counts=True)
-    return {"word": words.view(np.int64), "count": counts}
-
-
-def _study_vocabulary(
-    vocabulary: DataFrame, order: int, shard_tokens: int, max_frequent_words: int
-) -> tuple[Unigrams, Layout]:
-    # Counts above 16 are rounded down to a power of two, so the histogram has fewer than a hundred rows.
-    step = F.expr("IF(count <= 16, count, shiftleft(1L, length(bin(count)) - 1)) AS step")
-    histogram = sorted(vocabulary.groupBy(step).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
-    frequencies = {count: words for count, words, _ in histogram}
-    unigrams = Unigrams.estimate(sum(tokens for *_, tokens in histogram), sum(frequencies.values()), frequencies)
-
-    listed = np.cumsum(list(frequencies.values()))
-    too_rare = max((count for count, words in zip(frequencies, listed) if words > max_frequent_words), default=0)
-    frequent = vocabulary.where(F.col("count") > too_rare).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    shards = unigrams.tokens // shard_tokens + 1
-    # No word brings much more than a quarter of a shard's tokens to any one shard.
-    parts = np.minimum(frequent["count"].to_numpy() * 4 // shard_tokens + 1, shards).astype(np.uint64)
-    return unigrams, Layout(order, shards, pd.Index(frequent["word"].to_numpy()), parts[parts > 1])
-
-
-def _count_ngrams(layout: Broadcast[Layout], route: Route, batch: pa.RecordBatch) -> dict:
-    ngrams, _ = layout.value.ngrams(batch["text"])
-    examples, counts = tally(ngrams)
-    ngrams = ngrams.take(examples, axis=1)
-    records = np.vstack([ngrams, counts.view(np.uint64)])
-    return route.send(records, layout.value.shards_of(ngrams), packing_order(ngrams))
-
-
-def _merge_counts(layout: Layout, parcels: pa.Table) -> pa.Table:
-    records = unpack_all(parcels["parcel"])
-    examples, counts = tally(records[:-1], records[-1])
-    ngrams = records[:-1].take(examples, axis=1)
-    frequencies = []
-    for n in range(2, layout.order + 1):
-        own_counts = counts if n == layout.order else tally(ngrams[-n:], counts)[1]
-        frequencies.append(np.bincount(own_counts[own_counts <= MAX_DISCOUNTED + 1], minlength=1))
-    records = np.vstack([ngrams, counts.view(np.uint64)]).take(np.argsort(packing_order(ngrams)), axis=1)
-    words = layout.decode(pd.unique(ngrams[-1]))
-    return pa.table(
-        {"shard": parcels["shard"][:1], "parcel": [pack(records)], "words": [words], "frequencies": [frequencies]}
-    )
+    spark, folder = docs.sparkSession, output_dir(docs.sparkSession, folder)
+    version, counts = new_version(spark, folder), _count_all_orders(docs, order)
+
+    histogram = _histogram(counts[1])
+    unigrams = Unigrams.estimate(counts[1].agg(F.sum("count")).first()[0] or 0, histogram)
+    shorter = settled(_words, counts[1], discount_factors(histogram), unigrams, path=f"{version}/ngrams/n=1")
+    for n in range(2, order + 1):
+        kept = _discounted(discount_factors(_histogram(counts[n])))
+        seen = settled(_beside_shorter, counts[n], shorter)
+        release(counts[n - 1], counts[n])
+        contexts = settled(_contexts, seen, kept, path=f"{version}/contexts/n={n}")
+        shorter = settled(_ngrams, seen, kept, contexts, path=f"{version}/ngrams/n={n}")
+        release(seen)
+    summary = spark.createDataFrame(pa.Table.from_pylist([{"order": order, **vars(unigrams)}]))
+    summary.write.options(**MARK_SUCCESS).parquet(f"{version}/summary")
+    return KatzModel.load(spark, folder)
+
+
+def _count_all_orders(docs: DataFrame, order: int) -> dict[int, DataFrame]:
+    """For each order, a table of its n-grams, with a column for each word and last their ``count``."""
+    words, total = [f"word_{place}" for place in range(order)], F.sum("count").alias("count")
+    columns = ", ".join(f"{name} long" for name in [*words, "count"])
+    longer, counts = map_texts(docs.select("text"), partial(_count_ngrams, words), columns, SLICE_BYTES), {}
+    for n in range(order, 0, -1):
+        longer = counts[n] = tabled(longer.groupBy(*words[-n:]).agg(total))
+    return counts
 
 
-def _discounts(counts: DataFrame, order: int) -> dict[int, np.ndarray]:
-    by_order = counts.selectExpr("posexplode(frequencies) AS (place, own)")
-    by_count = by_order.selectExpr("place + 2 AS n", "posexplode(own) AS (count, ngrams)")
-    frequencies = by_count.groupBy("n", "count").sum("ngrams").collect()
-    return {
-        n: discount_factors({count: ngrams for length, count, ngrams in frequencies if length == n})
-        for n in range(2, order + 1)
-    }
+def _count_ngrams(names: list[str], batch: pa.RecordBatch) -> dict:
+    words, _ = ngrams_of(batch["text"], len(names))
+    numbers, distinct = pd.factorize(keys_of(words))
+    examples = np.empty(len(distinct), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return {**{name: own[examples].view(np.int64) for name, own in zip(names, words)}, "count": np.bincount(numbers)}
 
 
-def _add_word_counts(layout: Layout, shard: pa.Table, words: pa.Table) -> pa.Table:
-    records = unpack_all(shard["parcel"])
-    places = pd.Index(layout.encode(words["word"].to_numpy().view(np.uint64))).get_indexer(records[-2])
-    word_counts = words["count"].to_numpy()[places].view(np.uint64)
-    return pa.table({"shard": shard["shard"], "parcel": [pack(np.vstack([records, word_counts]))]})
+def _histogram(counts: DataFrame) -> dict[int, int]:
+    """How many n-grams have each count. Those too large to matter for discounts are taken together."""
+    return dict(counts.groupBy(F.least("count", F.lit(MAX_DISCOUNTED + 2))).agg(F.count("*")).collect())
 
 
-def ngram_levels(parcel: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A shard's distinct n-grams of each order from 2 up, with their counts and those of their last words."""
-    records = unpack(parcel)
-    longest, (counts, word_counts) = records[:-2], records[-2:].view(np.int64)
-    for n in range(2, len(longest)):
-        examples, own_counts = tally(longest[-n:], counts)
-        yield longest[-n:].take(examples, axis=1), own_counts, word_counts[examples]
-    yield longest, counts, word_counts
+def _discounted(factors: np.ndarray) -> Column:
+    return F.col("count") * F.lit(factors.tolist())[F.least("count", F.lit(len(factors) - 1))]
 
 
-def _contexts(
-    ngrams: DataFrame, layout: Broadcast[Layout], unigrams: Unigrams, factors: dict[int, np.ndarray]
-) -> DataFrame:
+def _words(counts: DataFrame, factors: np.ndarray, unigrams: Unigrams) -> DataFrame:
+    rows = counts.toDF("word", "count").withColumn("probability", _discounted(factors) / unigrams.denominator)
+    gain = F.log10("probability") - unigrams.log_unseen
+    return rows.select(F.lit(0).cast("long").alias("context"), "*", gain.alias("gain"))
+
+
+def _beside_shorter(counts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Each n-gram with the probability of its last word under the next ``shorter`` context."""
+    *context, word, _ = counts.columns
+    known = shorter.select(key_column("context", "word").alias("key"), F.col("probability").alias("shorter"))
+    joined = counts.join(known, key_column(*context[1:], word) == known["key"])
+    return joined.select(key_column(*context).alias("context"), F.col(word).alias("word"), "count", "shorter")
+
+
+def _contexts(seen: DataFrame, kept: Column) -> DataFrame:
     """Each context's weight: the mass it frees, over the mass its shorter context gives to the words unseen in it."""
-    described = "context long, shorter long, home long, parts long, total long, freed double, covered double"
-    partial_sums = ngrams.select("parcel").mapInArrow(partial(_sum_contexts, layout, factors), described)
-    sums = (F.sum(name).alias(name) for name in ("total", "freed", "covered"))
-    contexts = partial_sums.groupBy("context", "shorter", "home", "parts").agg(*sums)
-    contexts = contexts.selectExpr("*", "total + int(freed = 0) AS denominator")
-    if layout.value.order > 2:
-        contexts = tabled(contexts)
-        known = lookup(contexts, contexts.selectExpr("context AS shorter", "denominator AS whole"), ["shorter"])
-    else:
-        known = contexts.selectExpr("*", "NULL AS whole")
-    weighted = known.selectExpr(
-        f"explode(transform(sequence(home, home + parts - 1), part -> part % {layout.value.shards})) AS shard",
-        "context",
-        "total",
-        "denominator",
-        f"IF(freed = 0, 1, freed) / denominator / (1 - covered / coalesce(whole, {unigrams.denominator})) AS backoff",
+    sums = seen.groupBy("context").agg(
+        F.sum("count").alias("total"), F.sum(F.col("count") - kept).alias("freed"), F.sum("shorter").alias("covered")
     )
-    weighted = tabled(weighted)
-    release(contexts)
-    return weighted
-
-
-def _sum_contexts(
-    layout: Broadcast[Layout], factors: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for parcel in (parcel.as_py() for batch in batches for parcel in batch["parcel"]):
-        shorter = None
-        for ngrams, counts, word_counts in ngram_levels(parcel):
-            n = len(ngrams)
-            shorter_counts = word_counts if shorter is None else shorter.loc[keys_of(ngrams[1:])].to_numpy()
-            numbers, contexts = pd.factorize(keys_of(ngrams[:-1]))
-            examples = np.empty(len(contexts), np.int64)
-            examples[numbers] = np.arange(len(numbers))
-            home, parts = layout.value.homes(ngrams[-2, examples])
-            yield pa.record_batch(
-                {
-                    "context": contexts,
-                    "shorter": keys_of(ngrams[1:-1].take(examples, axis=1)),
-                    "home": home.view(np.int64),
-                    "parts": parts.view(np.int64),
-                    "total": np.bincount(numbers, counts).astype(np.int64),
-                    "freed": np.bincount(numbers, counts - discounted(counts, factors[n])),
-                    "covered": np.bincount(numbers, discounted(shorter_counts, factors[n - 1])),
-                }
-            )
-            if n < layout.value.order:
-                shorter = pd.Series(counts, keys_of(ngrams))
+    return sums.withColumn("denominator", F.expr("total + int(freed = 0)")).selectExpr(
+        "context", "total", "denominator", "IF(freed = 0, 1, freed) / denominator / (1 - covered) AS backoff"
+    )
+
+
+def _ngrams(seen: DataFrame, kept: Column, contexts: DataFrame) -> DataFrame:
+    rows = seen.join(contexts, "context").withColumn("probability", kept / F.col("denominator"))
+    return rows.selectExpr("context", "word", "count", "probability", "log10(probability / backoff / shorter) AS gain")

@@ -1,167 +1,116 @@
 """Scoring documents with a Katz backoff model that is too large for any one machine.
 
-Each token is sent, with its context, to the one shard that holds everything it can back off to. There the recursion
-gives its probability relative to that of the word alone. A word's own probability is added in the word's shard,
-which the next token visits; the beginning of a text stands in for its end. So a token makes one trip, whatever
-the model's order.
+A token's log probability is defined recursively. Under a context it is that under the next shorter one, plus the
+context's log backoff weight, plus the n-gram's gain if the word was seen there; the recursion ends at an unseen word.
+Each step is thus a lookup in one of the model's tables that does not wait for the step below it, so all steps of all
+tokens share one join. The most frequent n-grams, which would be its hot keys, are looked up where the text is read.
 """
 
-import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenmark.llm.arrays import mix
-from evenmark.llm.good_turing import Unigrams, discounted
-from evenmark.llm.katz import SHARD_TOKENS, SLICE_BYTES, KatzModel, ngram_levels
-from evenmark.llm.ngrams import Layout, keys_of, packing_order
-from evenmark.llm.parcels import PARCELS, Route, unpack, unpack_all
+from evenmark.llm.arrays import mix, owners_of
+from evenmark.llm.katz import KatzModel
+from evenmark.llm.ngrams import START, key_column, keys_of, ngrams_of
 from evenmark.llm.sieve import Sieve
 from evenmark.llm.tasks import ids_and_texts, map_texts
 from evenmark.operators.joins import lookup
 from evenmark.workspace import tabled
 
-TASK_TOKENS = 4 * SHARD_TOKENS
+# At most this many rows of the model's tables are broadcast. That changes where they are looked up, and no score.
+MAX_FREQUENT = 1 << 21
 
-# The load of each shard is estimated from this share of the rows. That only divides the work; all rows are scored.
-_PLANNING_SHARE = 1 / 32
+# Terms are rounded to multiples of this, so that those of a text of ordinary length add up alike in any order.
+_SCORE_UNIT = 2.0**-40
 
-# Partial scores travel as whole multiples of this, so that they add up to the same total in any order.
-_SCORE_UNIT = 2.0**-32
+_REQUESTS = "doc_id long, key long, sums array<double>"
 
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
+class _Frequent(NamedTuple):
+    """The ``terms`` and ``base_terms`` of some ``keys``. Each ends in a 0, where a key that is not found points."""
 
-def score_documents(model: KatzModel, docs: DataFrame, task_tokens: int = TASK_TOKENS) -> DataFrame:
+    keys: pd.Index
+    terms: np.ndarray
+    base_terms: np.ndarray
+
+
+def score_documents(model: KatzModel, docs: DataFrame, max_frequent: int = MAX_FREQUENT) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens`` with the end, ``n_known`` to the model, and two log10 probabilities.
 
-    ``score`` is the model's, and ``base_score`` that of :meth:`Unigrams.log_baseline`. Both are always finite. A
+    ``score`` is the model's, and ``base_score`` that of its word counts with one half added. Both are always finite. A
     null text is empty. Each row is scored by its own text, whether its id is null or repeated. Texts of any length
-    count whole, other columns are ignored, and an empty table gives an empty result. A shard with more than
-    ``task_tokens`` to score is copied to several tasks.
+    count whole, other columns are ignored, and an empty table gives an empty result.
     """
+    terms = _terms(model)
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(terms, max_frequent))
+    score = partial(_score_by_id, model, terms, frequent)
     docs = ids_and_texts(docs)
     ambiguous = tabled(docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"))
     if ambiguous.isEmpty():
-        return _score_by_id(model, docs, task_tokens)
+        return score(docs)
 
     # Scores find their way back by id. Where that does not tell the row, a hash of the text stands in for it.
     sieve = Sieve(ambiguous)
     hashed = sieve.passing(docs, ["doc_id"]).withColumn("text_hash", F.xxhash64("text"))
     texts = tabled(hashed.selectExpr("text_hash AS doc_id", "text").dropDuplicates(["doc_id"]))
-    by_text = _score_by_id(model, texts, task_tokens).withColumnRenamed("doc_id", "text_hash")
-    by_id = _score_by_id(model, sieve.stopped(docs, ["doc_id"]), task_tokens)
+    by_text = score(texts).withColumnRenamed("doc_id", "text_hash")
+    by_id = score(sieve.stopped(docs, ["doc_id"]))
     return by_id.unionByName(lookup(hashed.drop("text"), by_text, ["text_hash"]).drop("text_hash"))
 
 
-def _score_by_id(model: KatzModel, docs: DataFrame, task_tokens: int) -> DataFrame:
-    """Like :func:`score_documents`, for rows that each have an id of their own."""
-    layout, unigrams, factors = model.layout, model.unigrams, model.factors
-    outward = Route(layout.value.shards)
-
-    def route(rows: DataFrame) -> DataFrame:
-        return outward.deliver(map_texts(rows, partial(_send_tokens, layout, outward), PARCELS, SLICE_BYTES))
+def _terms(model: KatzModel) -> DataFrame:
+    """What each occurrence of a ``key`` adds to the two scores: as an n-gram, and as the next token's context."""
+    ngrams = model.ngrams.withColumn("key", key_column("context", "word"))
+    gains = ngrams.selectExpr("key", "count", "gain AS term", "IF(n = 1, log10(2 * count + 1), 0) AS base_term")
+    terms = gains.union(model.contexts.selectExpr("context", "total", "log10(backoff)", "0D"))
+    return terms.withColumns({name: F.rint(terms[name] / _SCORE_UNIT) * _SCORE_UNIT for name in ("term", "base_term")})
 
-    load = (F.sum("records") / _PLANNING_SHARE / task_tokens).alias("load")
-    loads = tabled(route(docs.sample(_PLANNING_SHARE, seed=0)).groupBy("shard").agg(load))
-    total_load = loads.agg(F.sum("load")).first()[0] or 0
-    n_tasks, back = max(outward.shards, math.ceil(total_load)), Route(int(4 * total_load) + 1)
-    copied = loads.where("load > 1").select("shard", F.ceil("load").alias("copies"))
 
-    def with_copies(rows: DataFrame) -> DataFrame:
-        return rows.join(copied, "shard", "left").fillna({"copies": 1})
+def _frequent(terms: DataFrame, most: int) -> _Frequent:
+    # Counts above 64 are rounded down to a power of two, so the histogram has little more than a hundred rows.
+    step = F.expr("IF(count <= 64, count, shiftleft(1L, length(bin(count)) - 1))")
+    listed, too_rare = 0, 0
+    for count, rows in sorted(terms.groupBy(step).agg(F.count("*")).collect(), reverse=True):
+        if (listed := listed + rows) > most:
+            too_rare = max(too_rare, count)
+    found = terms.where(step > too_rare).groupBy("key").sum("term", "base_term").toArrow()
+    keys, *sums = (column.to_numpy() for column in found.columns)
+    return _Frequent(pd.Index(keys), *(np.append(own, 0) for own in sums))
 
-    def to_each_copy(rows: DataFrame) -> DataFrame:
-        return with_copies(rows).selectExpr("* EXCEPT (copies)", "explode(sequence(0, copies - 1)) AS copy")
 
-    def by_task(rows: DataFrame) -> GroupedData:
-        # Hashing would give some tasks several shards and others none.
-        numbered = rows.withColumn("task", F.expr(f"int((shard * {n_tasks} DIV {outward.shards} + copy) % {n_tasks})"))
-        return numbered.repartitionById(n_tasks, "task").groupBy("task", "shard", "copy")
-
-    tokens = with_copies(route(docs)).selectExpr("shard", "parcel", "pmod(xxhash64(parcel), copies) AS copy")
-    parcels = tokens.withColumn("is_model", F.lit(False)).unionByName(
-        to_each_copy(model.ngrams).withColumn("is_model", F.lit(True))
-    )
-    tasks = by_task(parcels).cogroup(by_task(to_each_copy(model.contexts)))
-    partial_scores = tasks.applyInArrow(lambda own, known: _score_shard(unigrams, factors, back, own, known), PARCELS)
-    return back.deliver(partial_scores).groupBy("shard").applyInArrow(_add_up, _SCORES)
-
-
-class _Shard:
-    """One shard of a model, in memory."""
-
-    def __init__(self, unigrams: Unigrams, factors: dict[int, np.ndarray], parcels: list[bytes], contexts: pa.Table):
-        self._contexts = pd.Index(contexts["context"].to_numpy())
-        # A key that is not found has the place -1, so each array ends in the value for something unseen.
-        self._totals = np.append(contexts["total"].to_numpy(), 0)
-        self._log_backoffs = np.append(np.log10(contexts["backoff"].to_numpy()), 0)
-        self._seen: dict[int, tuple[pd.Index, np.ndarray]] = {}
-        for ngrams, counts, word_counts in (level for parcel in parcels for level in ngram_levels(parcel)):
-            denominators = contexts["denominator"].to_numpy()[self._places(ngrams[:-1])]
-            probabilities = discounted(counts, factors[len(ngrams)]) / denominators
-            gains = np.log10(probabilities) - unigrams.log_probability(word_counts)
-            self._seen[len(ngrams)] = pd.Index(keys_of(ngrams)), np.append(gains, np.nan)
-
-    def totals(self, contexts: np.ndarray) -> np.ndarray:
-        """How often each context occurred in training."""
-        return self._totals[self._places(contexts)]
-
-    def gains(self, ngrams: np.ndarray) -> np.ndarray:
-        """The log10 of how much more probable each last word is in its context than alone."""
-        if len(ngrams) == 1:
-            return np.zeros(ngrams.shape[1])
-        keys, known_gains = self._seen.get(len(ngrams), (pd.Index([], np.int64), np.array([np.nan])))
-        gains = known_gains[keys.get_indexer(keys_of(ngrams))]
-        unseen = np.flatnonzero(np.isnan(gains))
-        backing_off = ngrams.take(unseen, axis=1)
-        gains[unseen] = self._log_backoffs[self._places(backing_off[:-1])] + self.gains(backing_off[1:])
-        return gains
-
-    def _places(self, contexts: np.ndarray) -> np.ndarray:
-        return self._contexts.get_indexer(keys_of(contexts))
-
-
-def _send_tokens(layout: Broadcast[Layout], outward: Route, batch: pa.RecordBatch) -> dict:
-    ngrams, lengths = layout.value.ngrams(batch["text"])
-    ids = np.repeat(batch["doc_id"].to_numpy().view(np.uint64), lengths)
-    return outward.send(np.vstack([ngrams, ids]), layout.value.shards_of(ngrams), packing_order(ngrams))
-
-
-def _score_shard(
-    unigrams: Unigrams, factors: dict[int, np.ndarray], back: Route, parcels: pa.Table, contexts: pa.Table
-) -> pa.Table:
-    is_model = parcels["is_model"].to_numpy()
-    shard = _Shard(unigrams, factors, parcels["parcel"].filter(is_model).to_pylist(), contexts)
-    parts = [np.zeros((5, 0), np.uint64)]
-    for row in np.flatnonzero(~is_model):
-        records = unpack(parcels["parcel"][row].as_py())
-        ngrams, (docs, ids) = records[:-1], pd.factorize(records[-1])
-        counts = shard.totals(ngrams[-2:-1])
-        scores = (unigrams.log_baseline(counts), unigrams.log_probability(counts) + shard.gains(ngrams))
-        sums = [np.bincount(docs, weights) for weights in (None, counts > 0, *(-s / _SCORE_UNIT for s in scores))]
-        parts.append(np.vstack([ids, np.rint(sums).astype(np.int64).view(np.uint64)]))
-    records = np.concatenate(parts, axis=1)
-    return pa.table(back.send(records, mix(records[0]) % back.shards, records[0] & 0xFFFFFFFF))
-
-
-def _add_up(parcels: pa.Table) -> pa.Table:
-    records = unpack_all(parcels["parcel"]).view(np.int64)
-    docs, ids = pd.factorize(records[0])
-    n_tokens, n_known, base_score, score = sums = np.zeros((4, len(ids)), np.int64)
-    for total, values in zip(sums, records[1:]):
-        np.add.at(total, docs, values)
-    return pa.table(
-        {
-            "doc_id": ids,
-            "n_tokens": n_tokens,
-            "n_known": n_known,
-            "base_score": -base_score * _SCORE_UNIT,
-            "score": -score * _SCORE_UNIT,
-        }
+def _score_by_id(model: KatzModel, terms: DataFrame, frequent: Broadcast[_Frequent], docs: DataFrame) -> DataFrame:
+    """Like :func:`score_documents`, for rows that each have an id of their own."""
+    requests = map_texts(docs, partial(_look_up, frequent, model.order), _REQUESTS)
+    totals = requests.join(terms, "key", "left").groupBy("doc_id").agg(
+        F.expr("bigint(sum(sums[0])) AS n_tokens"),
+        F.expr("bigint(sum(coalesce(sums[1], sign(base_term)))) AS n_known"),
+        F.expr("sum(coalesce(sums[2], base_term)) AS base_score"),
+        F.expr("sum(coalesce(sums[3], term)) AS score"),
     )
+    unseen = {"base_score": model.unigrams.log_unseen_baseline, "score": model.unigrams.log_unseen}
+    return totals.withColumns({name: F.col(name) + F.col("n_tokens") * each for name, each in unseen.items()})
+
+
+def _look_up(frequent: Broadcast[_Frequent], order: int, batch: pa.RecordBatch) -> dict:
+    """For each text, a row with the ``sums`` of what is frequent, and a row for each ``key`` that is not."""
+    (words, lengths), known, ids = ngrams_of(batch["text"], order), frequent.value, batch["doc_id"].to_numpy()
+    openings = [[np.full(len(ids), START)] * n for n in range(1, order)]
+    keys = np.concatenate([keys_of(own) for own in (*(words[first:] for first in range(order)), *openings)])
+    texts = np.concatenate([owners_of(lengths)] * order + [np.arange(len(ids))] * len(openings))
+    places = known.keys.get_indexer(keys)
+    base_terms, rare = known.base_terms[places], np.flatnonzero(places < 0)
+    sums = np.stack([lengths, *(np.bincount(texts, own) for own in (base_terms > 0, base_terms, known.terms[places]))])
+    listed = pa.array(list(sums.T))
+    return {
+        "doc_id": np.concatenate([ids, ids[texts[rare]]]),
+        # The key of the sums only spreads them over the join's partitions.
+        "key": np.concatenate([mix(ids.view(np.uint64)).view(np.int64), keys[rare]]),
+        "sums": pa.concat_arrays([listed, pa.nulls(len(rare), listed.type)]),
+    }

@@ -1,85 +1,43 @@
-"""Word n-grams as matrices of integers, and the shard in which each belongs.
+"""Word n-grams as 64-bit keys, which NumPy and Spark compute alike.
 
-A matrix has a row for each place in the n-gram, oldest word first, and a column for each n-gram. Words are told
-apart by 64-bit hashes.
+Words are told apart by their hashes. The key of an n-gram is that of its context, rotated, combined with its last word.
+The key of the empty context is 0, so that of a single word is its hash.
 """
 
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from evenmark.llm.arrays import GOLDEN_GAMMA, Ragged, extend_hash, mix, offsets_of, ranges
+from evenmark.llm.arrays import GOLDEN_GAMMA, MIX_FACTORS, ranges
 from evenmark.llm.words import hashed_words
 
-# Stands for the end of a text as a token, and for its beginning as context.
-BOUNDARY = GOLDEN_GAMMA
+# Stand-ins for the end of a text, which is a token, and for what lies before its beginning, which is only context.
+END = GOLDEN_GAMMA
+START = MIX_FACTORS[0]
 
+_ROTATION = 21
 
-def tokens_of(texts: pa.Array) -> Ragged:
-    """The hashes of each text's words, followed by its end."""
-    words = hashed_words(texts)
-    return Ragged(np.insert(words.values, words.offsets[1:], BOUNDARY), offsets_of(words.lengths + 1))
-
-
-def keys_of(ngrams: np.ndarray) -> np.ndarray:
-    """One signed 64-bit hash per n-gram, which also differs between orders."""
-    keys = np.full(ngrams.shape[1], len(ngrams), np.uint64)
-    for words in ngrams:
-        keys = extend_hash(keys, words)
-    return keys.view(np.int64)
-
-
-def tally(ngrams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The column of one occurrence of each distinct n-gram, and the sum of its counts, which default to 1."""
-    numbers, distinct = pd.factorize(keys_of(ngrams))
-    examples = np.empty(len(distinct), np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    return examples, np.bincount(numbers, counts).astype(np.int64)
 
+def ngrams_of(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The words, oldest first, of the n-gram that ends at each token, and how many tokens each text has."""
+    words = hashed_words(texts)
+    tokens, lengths = np.insert(words.values, words.offsets[1:], END), words.lengths + 1
+    places = ranges(0, lengths)
+    return [np.where(places >= back, np.roll(tokens, back), START) for back in reversed(range(order))], lengths
 
-def packing_order(ngrams: np.ndarray) -> np.ndarray:
-    """A 36-bit sort key that brings n-grams with the same last two words together."""
-    return (ngrams[-2] & 0xFFFFF) << 16 | np.minimum(ngrams[-1], 0xFFFFF) >> 4
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How the n-grams of one model are written and divided into shards.
-
-    An n-gram belongs to the shard of its last word but one. That keeps it together with every shorter n-gram and
-    context to which it can back off. A word too frequent for one shard has several ``parts``, in consecutive
-    shards, and the last word picks among them. The ``frequent`` words are written as their rank, which compresses
-    well, and all others as their hash.
-    """
-
-    order: int
-    shards: int
-    frequent: pd.Index
-    parts: np.ndarray
 
-    def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each token, and how many tokens each text has."""
-        tokens = tokens_of(texts)
-        codes, places = self.encode(tokens.values), ranges(0, tokens.lengths)
-        boundary = codes[-1]
-        earlier = [np.where(places >= back, np.roll(codes, back), boundary) for back in range(self.order - 1, 0, -1)]
-        return np.stack([*earlier, codes]), tokens.lengths
+def keys_of(words: list[np.ndarray]) -> np.ndarray:
+    """The key of each n-gram."""
+    return reduce(lambda keys, last: (keys << _ROTATION | keys >> 64 - _ROTATION) ^ last, words).view(np.int64)
 
-    def encode(self, hashes: np.ndarray) -> np.ndarray:
-        ranks = self.frequent.get_indexer(hashes.view(np.int64))
-        return np.where(ranks >= 0, ranks.view(np.uint64), hashes)
 
-    def decode(self, codes: np.ndarray) -> np.ndarray:
-        hashes, ranked = codes.astype(np.int64), codes < len(self.frequent)
-        hashes[ranked] = self.frequent.values[codes[ranked]]
-        return hashes
+def key_column(*words: str) -> Column:
+    """The same for columns. The first may also hold the key of several words."""
 
-    def homes(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first shard of each word, and over how many it is spread."""
-        return mix(words) % self.shards, np.append(self.parts, np.uint64(1))[np.minimum(words, len(self.parts))]
+    def extended(key: Column, last: Column) -> Column:
+        return F.shiftleft(key, _ROTATION).bitwiseOR(F.shiftrightunsigned(key, 64 - _ROTATION)).bitwiseXOR(last)
 
-    def shards_of(self, ngrams: np.ndarray) -> np.ndarray:
-        first, parts = self.homes(ngrams[-2])
-        return (first + mix(ngrams[-1]) % parts) % self.shards
+    return reduce(extended, map(F.col, words))

@@ -1,4 +1,4 @@
-"""The sharded Katz model against one that is written out with dictionaries."""
+"""The stored Katz model against one that is written out with dictionaries."""
 
 import math
 import random
@@ -8,7 +8,6 @@ from functools import cache
 
 import pytest
 
-from evenmark.llm import parcels
 from evenmark.llm.good_turing import discount_factors
 from evenmark.llm.katz import KatzModel, train_katz
 from evenmark.llm.lm_scoring import score_documents
@@ -69,15 +68,11 @@ def texts():
     return [*prose, *ODD_TEXTS, *prose[:5], "W0 w1 " * 800]
 
 
-@pytest.mark.parametrize(
-    ("order", "storage"),
-    [(2, {}), (2, {"shard_tokens": 400, "max_frequent_words": 50}), (3, {"shard_tokens": 700}), (4, {})],
-)
-def test_scores_equal_the_plain_recursion_however_the_model_is_stored(spark, texts, monkeypatch, order, storage):
-    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 5)
+@pytest.mark.parametrize(("order", "max_frequent"), [(2, 1 << 20), (2, 50), (3, 0), (4, 400)])
+def test_scores_equal_the_plain_recursion_however_much_is_broadcast(spark, texts, order, max_frequent):
     training = [text for n, text in enumerate(texts) if n % 4 != 1]
-    model = train_katz(cluttered(documents(spark, enumerate(training))), order, **storage)
-    scored = score_documents(model, cluttered(documents(spark, enumerate(texts))), task_tokens=200)
+    model = train_katz(cluttered(documents(spark, enumerate(training))), order)
+    scored = score_documents(model, cluttered(documents(spark, enumerate(texts))), max_frequent)
     lose_executors(spark)
 
     probability, known = plain_katz(training, order)
@@ -117,9 +112,9 @@ def test_rows_that_share_an_id_are_scored_apart_and_a_very_long_text_counts_whol
 
 def test_a_saved_model_scores_alike(spark, texts, tmp_path):
     docs = documents(spark, enumerate(texts))
-    model = train_katz(docs.where("doc_id % 2 = 0"), order=3, shard_tokens=2000)
-    model.save(str(tmp_path))
-    assert len(list(tmp_path.glob("ngrams/shard=*"))) > 1
+    model = train_katz(docs.where("doc_id % 2 = 0"), order=3, folder=str(tmp_path))
+    assert len(list(tmp_path.glob("*/ngrams/n=*"))) == 3
+    assert rows_of(model.ngrams.groupBy("n").sum("count")) == [(n, model.unigrams.tokens) for n in (1, 2, 3)]
     assert rows_of(score_documents(KatzModel.load(spark, str(tmp_path)), docs)) == rows_of(score_documents(model, docs))
 
 
