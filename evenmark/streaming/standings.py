@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from evenmark.operators.adjustment import reviewer_adjustments
 from evenmark.operators.joins import star_join
 from evenmark.operators.ranking import top_rows
-from evenmark.operators.reviews import ENTRY_ORDER, IS_REVIEW, SLOT_STATE
+from evenmark.operators.reviews import ENTRY_ORDER, IS_REVIEW, SLOT_STATE, current_reviews, latest_entries
 from evenmark.operators.summaries import frequency
 from evenmark.policy import CANDIDATE, CORE_PANELS, LOW_FIT, STAGE
 from evenmark.sources.stored import GroupedTable, KeyedTable, StoredTable, slot_table
+from evenmark.streaming.history import KeyHistory
 from evenmark.streaming.live import LiveJob
 
 
@@ -20,22 +21,22 @@ class CandidateStanding(LiveJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.slots = slot_table(spark, f"{self.folder}/slots")
+        self.history = KeyHistory(slot_table(spark, f"{self.folder}/slots"), CANDIDATE)
         self.standings = KeyedTable(spark, f"{self.folder}/standings", CANDIDATE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr(*SLOT_STATE)
+        return self.history.follow(stream.selectExpr(*SLOT_STATE))
 
     def update(self, batch: DataFrame, number: int) -> None:
-        self.slots.add(number, batch)
-        standings = self.slots.read(touching=batch.select(*CANDIDATE)).groupBy(*CANDIDATE).agg(
+        figures = (
             F.expr("count_if(entry_type = 'assign') AS open_slots"),
             F.expr(f"count_if({IS_REVIEW}) AS reviews"),
             F.expr(f"count_if({IS_REVIEW} AND fit <= {LOW_FIT}) AS low_fit"),
             F.expr(f"median(score) FILTER (WHERE {IS_REVIEW} AND stage = 'application') AS application_median"),
             F.expr(f"sum(score) FILTER (WHERE {IS_REVIEW} AND stage IN {CORE_PANELS}) AS interview_total"),
         )
-        self.standings.add(number, standings)
+        with self.history.recalled(batch, number) as entries:
+            self.standings.add(number, latest_entries(entries).groupBy(*CANDIDATE).agg(*figures))
 
     def result(self) -> DataFrame:
         return self.standings.read()
@@ -48,17 +49,17 @@ class ReviewerAdjustments(LiveJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.slots = slot_table(spark, f"{self.folder}/slots")
+        self.history = KeyHistory(slot_table(spark, f"{self.folder}/slots"), STAGE)
         self.adjustments = GroupedTable(spark, f"{self.folder}/adjustments", STAGE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr(*SLOT_STATE)
+        return self.history.follow(stream.selectExpr(*SLOT_STATE))
 
     def update(self, batch: DataFrame, number: int) -> None:
-        self.slots.add(number, batch)
-        stages = batch.select(*STAGE).distinct()
-        adjustments = reviewer_adjustments(self.slots.read(touching=stages).where(IS_REVIEW), STAGE, "reviewer_id")
-        self.adjustments.replace(number, stages, adjustments.withColumnRenamed("overall_median", "cohort_median"))
+        with self.history.recalled(batch, number) as entries:
+            adjustments = reviewer_adjustments(current_reviews(entries), STAGE, "reviewer_id")
+            adjustments = adjustments.withColumnRenamed("overall_median", "cohort_median")
+            self.adjustments.replace(number, entries.select(*STAGE).distinct(), adjustments)
 
     def result(self) -> DataFrame:
         return self.adjustments.read()
@@ -71,16 +72,20 @@ class LowFitAlerts(LiveJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.ratings = StoredTable(spark, f"{self.folder}/low_ratings", bucket_by="cohort_id")
+        self.history = KeyHistory(StoredTable(spark, f"{self.folder}/low_ratings", bucket_by="cohort_id"), CANDIDATE)
         self.alerts = KeyedTable(spark, f"{self.folder}/alerts", CANDIDATE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         low = stream.where(f"entry_type = 'submit' AND reviewer_id IS NOT NULL AND fit <= {LOW_FIT}")
-        return low.selectExpr(*CANDIDATE, "reviewer_id", f"struct({', '.join(ENTRY_ORDER)}) AS given")
+        given = F.struct(*ENTRY_ORDER).alias("given")
+        return self.history.follow(low.select(*CANDIDATE, "reviewer_id", given))
 
     def update(self, batch: DataFrame, number: int) -> None:
-        self.ratings.add(number, batch)
-        ratings = self.ratings.read(touching=batch.select(*CANDIDATE))
+        with self.history.recalled(batch, number) as ratings:
+            self.alerts.add(number, self._alerts_from(ratings))
+
+    @staticmethod
+    def _alerts_from(ratings: DataFrame) -> DataFrame:
         firsts = ratings.groupBy(*CANDIDATE, "reviewer_id").agg(F.expr("min(given) AS given"))
         earliest = top_rows(firsts, CANDIDATE, ["given"], 2).groupBy(*CANDIDATE).agg(
             F.expr("min_by(reviewer_id, place) AS first_reviewer"),
@@ -88,7 +93,7 @@ class LowFitAlerts(LiveJob):
             F.expr("max(given.entered_at) AS alert_at"),
         )
         alerts = star_join(earliest, [frequency(firsts, CANDIDATE, "low_reviewers")], CANDIDATE)
-        self.alerts.add(number, alerts.where("low_reviewers >= 2"))
+        return alerts.where("low_reviewers >= 2")
 
     def result(self) -> DataFrame:
         return self.alerts.read()

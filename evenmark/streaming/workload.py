@@ -7,6 +7,7 @@ from evenmark.operators.ordered import Neighbour, walk
 from evenmark.operators.reviews import ENTRY_ORDER, SLOT
 from evenmark.policy import CANDIDATE
 from evenmark.sources.stored import GroupedTable, KeyedTable, StoredTable, SummedTable
+from evenmark.streaming.history import KeyHistory
 from evenmark.streaming.live import LiveJob
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -60,16 +61,16 @@ class ReviewTurnaround(LiveJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.entries = StoredTable(spark, f"{self.folder}/entries", bucket_by="cohort_id")
+        self.history = KeyHistory(StoredTable(spark, f"{self.folder}/entries", bucket_by="cohort_id"), CANDIDATE)
         self.assignments = KeyedTable(spark, f"{self.folder}/assignments", ["assign_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wanted = stream.where("entry_type = 'assign' OR (entry_type = 'submit' AND reviewer_id IS NOT NULL)")
-        return wanted.selectExpr(*TASK, *ENTRY_ORDER, "entry_type = 'submit' AS is_submit")
+        return self.history.follow(wanted.selectExpr(*TASK, *ENTRY_ORDER, "entry_type = 'submit' AS is_submit"))
 
     def update(self, batch: DataFrame, number: int) -> None:
-        self.entries.add(number, batch)
-        self.assignments.add(number, pair_assignments(self.entries.read(touching=batch.select(*TASK))))
+        with self.history.recalled(batch, number) as entries:
+            self.assignments.add(number, pair_assignments(entries))
 
     def result(self) -> DataFrame:
         return self.assignments.read()
@@ -82,17 +83,17 @@ class ReviewerSittings(LiveJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.submits = StoredTable(spark, f"{self.folder}/submits", bucket_by="reviewer_id")
+        submits = StoredTable(spark, f"{self.folder}/submits", bucket_by="reviewer_id")
+        self.history = KeyHistory(submits, ["reviewer_id"])
         self.sittings = GroupedTable(spark, f"{self.folder}/sittings", ["reviewer_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         submits = stream.where("entry_type = 'submit' AND reviewer_id IS NOT NULL")
-        return submits.selectExpr("reviewer_id", *ENTRY_ORDER, *CANDIDATE)
+        return self.history.follow(submits.selectExpr("reviewer_id", *ENTRY_ORDER, *CANDIDATE))
 
     def update(self, batch: DataFrame, number: int) -> None:
-        self.submits.add(number, batch)
-        reviewers = batch.select("reviewer_id").distinct()
-        self.sittings.replace(number, reviewers, find_sittings(self.submits.read(touching=reviewers)))
+        with self.history.recalled(batch, number) as submits:
+            self.sittings.replace(number, submits.select("reviewer_id").distinct(), find_sittings(submits))
 
     def result(self) -> DataFrame:
         return self.sittings.read()

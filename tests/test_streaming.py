@@ -1,11 +1,13 @@
 """Streaming jobs that are stopped halfway through a batch, and that get their input late or twice."""
 
+import os
 from datetime import timedelta
 
 import pytest
 
 from evenmark.jobs import JOBS
-from evenmark.sources.stored import read_stored
+from evenmark.sources.stored import StoredTable, read_stored
+from evenmark.streaming import history
 from evenmark.streaming.exports import InterviewSummaries
 from evenmark.streaming.standings import CandidateStanding, LowFitAlerts, ReviewerAdjustments
 from evenmark.streaming.workload import DailyProgress, ReviewTurnaround, ReviewerSittings
@@ -52,6 +54,29 @@ def test_a_long_replay_that_folds_its_tables_equals_the_batch_result(spark, awkw
     assert len(list(tmp_path.glob("*/slots/*_folds_1_*"))) == 5
 
 
+@pytest.mark.parametrize(
+    "job_class", [CandidateStanding, ReviewerAdjustments, LowFitAlerts, ReviewTurnaround, ReviewerSittings]
+)
+def test_the_rows_that_a_batch_reads_do_not_grow_with_the_history(spark, tmp_path, monkeypatch, job_class):
+    # The second and the fourth batch each come back to 20 cohorts, spread over all ids and buckets.
+    batches = [range(0, 2000, 50), range(0, 2000, 100), [n for n in range(2000) if n % 50], range(50, 2000, 100)]
+    for number, cohorts in enumerate(batches):
+        entries = [entry(2000 * number + n, cohort_id=n, reviewer_id=n, score=9.0, fit=1) for n in cohorts]
+        write_table(tmp_path / "landing", "score_entries", entries, file_name=str(number))
+        os.utime(tmp_path / "landing" / f"{number}.parquet", (number, number))
+    recalled, tabled = [], history.tabled
+
+    def counted(rows):
+        recalled.append((table := tabled(rows)).count())
+        return table
+
+    monkeypatch.setattr(history, "tabled", counted)
+    monkeypatch.delattr(StoredTable, "read")
+    job = job_class(spark, str(tmp_path))
+    job.start(job.watch(str(tmp_path / "landing"), files_per_batch=1)).awaitTermination()
+    assert recalled == [40, 40, 1960, 40]
+
+
 def test_a_second_replay_adds_what_the_table_has_gained(spark, tmp_path):
     for entries, submitted in [([entry(5)], 1), ([entry(5), entry(2)], 2), ([entry(5), entry(2)], 2)]:
         data = write_table(tmp_path, "score_entries", entries)
