@@ -2,7 +2,7 @@
 
 import string
 from collections.abc import Iterator
-from concurrent.futures import Executor
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenmark.llm.arrays import Ragged, code_points, extend_hash, offsets_of, ranges, run_offsets
+from evenmark.llm.arrays import Ragged, code_points, extend_hash, offsets_of, ranges
 from evenmark.llm.tasks import map_texts
 from evenmark.llm.words import numbered_words
 from evenmark.workspace import release, tabled
@@ -21,8 +21,10 @@ from evenmark.workspace import release, tabled
 SUBWORD_CHARS = range(3, 9)
 BUCKETS = 1 << 20
 
-# Held bags are fetched and worked on in this many blocks. Stored ones are read by at most this many tasks.
-BLOCKS = 6
+# Held bags are fetched, and worked on side by side, in this many parts.
+HELD_PARTS = 6
+
+# Stored bags are read by at most this many tasks, each of which returns one number per bucket.
 MAX_GRADIENT_TASKS = 32
 
 WORDS_AT_ONCE = 4096
@@ -57,7 +59,7 @@ def second_share(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def bags_of(examples: DataFrame, buckets: np.ndarray, held_bytes: int, pool: Executor) -> "HeldBags | StoredBags":
+def bags_of(examples: DataFrame, buckets: np.ndarray, held_bytes: int) -> "HeldBags | StoredBags":
     """The bags of rows with a unique ``example``, a ``text``, a ``label`` of 0 or 1 and a ``weight``.
 
     ``buckets`` lists all that occur, in the order of the margins. Both forms give the same slopes. Only bags that
@@ -67,8 +69,8 @@ def bags_of(examples: DataFrame, buckets: np.ndarray, held_bytes: int, pool: Exe
     places[buckets] = np.arange(len(buckets))
     by_word = map_texts(examples, _word_shares, "example long, word string, share float").groupBy("word")
     words = tabled(by_word.agg(F.sort_array(F.collect_list(F.struct("example", "share"))).alias("texts")))
-    needed = words.selectExpr(f"sum(8 * size(texts) + 8L * {len(SUBWORD_CHARS)} * length(word))").first()[0]
-    bags = HeldBags(examples, words, places, pool) if needed <= held_bytes else StoredBags(examples, places)
+    needed = words.selectExpr(f"sum(8 * size(texts) + 4L * {len(SUBWORD_CHARS)} * length(word))").first()[0]
+    bags = HeldBags(examples, words, places) if needed <= held_bytes else StoredBags(examples, places)
     release(words)
     return bags
 
@@ -76,28 +78,34 @@ def bags_of(examples: DataFrame, buckets: np.ndarray, held_bytes: int, pool: Exe
 class HeldBags:
     """The matrix of texts by buckets as the product of texts by words and words by buckets, which are far smaller."""
 
-    def __init__(self, examples: DataFrame, words: DataFrame, places: np.ndarray, pool: Executor):
+    def __init__(self, examples: DataFrame, words: DataFrame, places: np.ndarray):
         listed = examples.select("example", "label", "weight").toArrow().sort_by("example")
         ids, self._labels, self._weights = (column.to_numpy() for column in listed.columns)
-        self._pool, self._blocks = pool, []
-        for block in range(BLOCKS):
-            own = words.where(f"pmod(xxhash64(word), {BLOCKS}) = {block}").toArrow().sort_by("word")
-            self._blocks.append(_WordBlock(own, ids, places))
+        self._parts, self._pool = [], ThreadPoolExecutor(HELD_PARTS)
+        for part in range(HELD_PARTS):
+            own = words.where(f"pmod(xxhash64(word), {HELD_PARTS}) = {part}").toArrow()
+            runs = np.split(pc.sort_indices(own["word"]).to_numpy(), range(WORDS_AT_ONCE, len(own), WORDS_AT_ONCE))
+            self._parts.append([_WordBlock(own.take(run), ids, places) for run in runs])
         pa.default_memory_pool().release_unused()
 
     def __len__(self) -> int:
         return len(self._labels)
 
     def slope(self, margins: np.ndarray, bias: float) -> Slope:
-        means = sum(self._pool.map(lambda block: block.by_text(margins), self._blocks))
+        means = sum(self._pool.map(lambda blocks: sum(block.by_text(margins) for block in blocks), self._parts))
         loss, errors = _judge(means + bias, self._labels, self._weights)
-        by_bucket = np.zeros_like(margins)
-        for block, sums in zip(self._blocks, self._pool.map(lambda block: block.by_bucket(errors), self._blocks)):
-            by_bucket[block.buckets] += sums
-        return Slope(loss, by_bucket, errors.sum())
+
+        def by_bucket(blocks: list[_WordBlock]) -> np.ndarray:
+            sums, by_text = np.zeros_like(margins), errors.astype(margins.dtype)
+            for block in blocks:
+                block.add_by_bucket(by_text, sums)
+            return sums
+
+        return Slope(loss, sum(self._pool.map(by_bucket, self._parts)), errors.sum())
 
     def close(self) -> None:
-        self._blocks.clear()
+        self._pool.shutdown()
+        self._parts.clear()
 
 
 class StoredBags:
@@ -130,24 +138,15 @@ class _WordBlock:
         self._shares, self._texts = shares.to_numpy().copy(), len(examples)
         buckets, offsets = buckets_of(words["word"].combine_chunks())
         self._word_buckets = Ragged(places[buckets], offsets)
-        pairs = np.left_shift(self._word_buckets.values, 32, dtype=np.int64)
-        pairs |= np.repeat(np.arange(len(words), dtype=np.int32), self._word_buckets.lengths)
-        pairs.sort()
-        self._bucket_words = Ragged(pairs.astype(np.int32), run_offsets(pairs >> 32))
-        self.buckets = pairs[self._bucket_words.offsets[:-1]] >> 32
 
     def by_text(self, by_bucket: np.ndarray) -> np.ndarray:
-        terms = np.repeat(_sum_listed(self._word_buckets, by_bucket), self._word_texts.lengths) * self._shares
+        by_word = Ragged(by_bucket.take(self._word_buckets.values), self._word_buckets.offsets).sums()
+        terms = np.repeat(by_word, self._word_texts.lengths) * self._shares
         return np.bincount(self._word_texts.values, terms, self._texts)
 
-    def by_bucket(self, by_text: np.ndarray) -> np.ndarray:
-        terms = by_text.astype(np.float32)[self._word_texts.values] * self._shares
-        return _sum_listed(self._bucket_words, Ragged(terms, self._word_texts.offsets).sums())
-
-
-def _sum_listed(lists: Ragged, numbers: np.ndarray) -> np.ndarray:
-    """For each list of places, the sum of the ``numbers`` there."""
-    return Ragged(numbers[lists.values], lists.offsets).sums()
+    def add_by_bucket(self, by_text: np.ndarray, sums: np.ndarray) -> None:
+        by_word = Ragged(by_text.take(self._word_texts.values) * self._shares, self._word_texts.offsets).sums()
+        np.add.at(sums, self._word_buckets.values, np.repeat(by_word, self._word_buckets.lengths))
 
 
 def _judge(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -22,7 +22,6 @@ from evenmark.llm.arrays import Ragged, offsets_of, ranges
 from evenmark.llm.near_duplicates import find_near_copies
 from evenmark.llm.sieve import Sieve
 from evenmark.llm.subword_bags import (
-    BLOCKS,
     BUCKETS,
     HeldBags,
     StoredBags,
@@ -44,6 +43,7 @@ _OVERDRAW = 1.25
 
 _NUMBERS_AT_ONCE = 1 << 19
 _PAIRS_AT_ONCE = 1 << 16
+_FITTING_THREADS = 6
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class Training:
     """
 
     max_rows: int = 8_000
-    held_bytes: int = 256 * MEGABYTE
+    held_bytes: int = 160 * MEGABYTE
     dimensions: int = 16
     epochs: int = 250
     tolerance: float = 0.02
@@ -104,7 +104,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         release(examples)
         return ToxicityModel(np.zeros((BUCKETS, 1)), np.zeros((1, 2)), np.array([1.0, -1.0]))
 
-    with ThreadPoolExecutor(BLOCKS) as pool, closing(bags_of(spread, buckets, training.held_bytes, pool)) as bags:
+    with ThreadPoolExecutor(_FITTING_THREADS) as pool, closing(bags_of(spread, buckets, training.held_bytes)) as bags:
         vectors, weights, biases = _fit(pool, bags, evidence, training)
     release(examples)
     embeddings = np.zeros((BUCKETS, training.dimensions), np.float32)

@@ -3,7 +3,6 @@
 import random
 import string
 import tracemalloc
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -121,9 +120,8 @@ def test_held_and_stored_bags_give_the_plain_gradient(spark, held_bytes, form):
     matrix = np.stack(list(map(plain_bag, texts)))
     buckets = np.flatnonzero(matrix.any(axis=0))[::-1]
     margins = np.random.default_rng(1).normal(size=len(buckets)).astype(np.float32)
-    with ThreadPoolExecutor(2) as pool:
-        bags = bags_of(examples, buckets, held_bytes, pool)
-        slope = bags.slope(margins, 0.5)
+    bags = bags_of(examples, buckets, held_bytes)
+    slope = bags.slope(margins, 0.5)
 
     chances = 1 / (1 + np.exp(-matrix[:, buckets] @ margins - 0.5))
     errors = (chances - labels) * weights
