@@ -3,25 +3,28 @@
 This is deferred acceptance, with all cohorts making their offers at once. In each pass a cohort offers its free places
 to the best of those still on its list. A person who holds an offer leaves every list that they like less, and takes
 the offer for good once no list that they like more still has them. Both sides go by the rank, so only one allocation is
-stable, and the best rank that is still open is always settled, which ends the passes.
+stable, and the best rank that is still open is always settled, which ends the passes. Sheets that are much alike
+settle slowly, so a remainder that has become small enough for one task is given out there, in the order of rank.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import top_rows
 from evenmark.operators.reshape import stack
+from evenmark.operators.skew import max_group_rows
 from evenmark.policy import COHORT
 from evenmark.workspace import release, tabled
 
 # What a person goes by: the better rank, and then the smaller cohort.
 _PREFERENCE = "struct(sheet_rank, cohort_id)"
 
-# The results of this many passes are gathered into one table, so that the plan stays short.
-_GATHERED_PASSES = 16
+# After this many passes their results are gathered into one table, and the size of the remainder is checked.
+_GATHERED_PASSES = 12
 
 
 def stable_allocation(sheets: DataFrame, person: Sequence[str], places: int) -> DataFrame:
@@ -42,6 +45,9 @@ def stable_allocation(sheets: DataFrame, person: Sequence[str], places: int) ->
         release(earlier)
         if len(placed) >= _GATHERED_PASSES:
             placed = [tabled(stack(placed))]
+            if lists.count() <= max_group_rows(sheets.sparkSession):
+                placed.append(_given_out_in_order(lists, person))
+                break
     return tabled(stack(placed))
 
 
@@ -52,3 +58,20 @@ def _best_offers(lists: DataFrame, person: Sequence[str], places: int) -> DataFr
         F.expr(f"min({_PREFERENCE}) FILTER (WHERE place IS NOT NULL) AS offer"), F.expr(f"min({_PREFERENCE}) AS wish")
     )
     return best.where("offer IS NOT NULL").selectExpr(*person, "offer", "offer = wish AS final")
+
+
+def _given_out_in_order(lists: DataFrame, person: Sequence[str]) -> DataFrame:
+    def give_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free, placed = {}, set()
+        for batch in batches:
+            taken = []
+            for row in batch.to_pylist():
+                who, cohort = tuple(row[name] for name in person), row["cohort_id"]
+                taken.append(free.setdefault(cohort, row["free"]) > 0 and who not in placed)
+                if taken[-1]:
+                    free[cohort] -= 1
+                    placed.add(who)
+            yield batch.filter(taken)
+
+    ordered = lists.repartition(1).sortWithinPartitions(F.expr(_PREFERENCE))
+    return ordered.mapInArrow(give_out, lists.schema).select(*person, "cohort_id")

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 from evenmark.jobs import JOBS
 from evenmark.operators import allocation
@@ -37,6 +38,14 @@ def test_overlapping_sheets_get_the_stable_allocation(crowded, monkeypatch):
     assert rows_of(placed) == one_at_a_time(sheets, 4)
 
 
+def test_a_hundred_equal_sheets_do_not_take_a_hundred_passes(spark, monkeypatch):
+    monkeypatch.setattr(allocation, "_GATHERED_PASSES", 3)
+    sheets = [(person, cohort, person) for cohort in range(100) for person in range(250)]
+    with patch.object(allocation, "_best_offers", wraps=allocation._best_offers) as passes:
+        placed = stable_allocation(frame(spark, sheets, SHEETS), ["cas_id"], 2)
+    assert rows_of(placed) == one_at_a_time(sheets, 2) and passes.call_count == 2
+
+
 def test_others_move_up_and_each_year_is_allocated_by_itself(spark, tmp_path):
     sheets = {1: [1, 2, 3], 2: [1, 3, 2, 4, 5, 6], 3: [1], 99: [4]}
     listed = [(cohort_id, cas_id, 40.0 - rank) for cohort_id, own in sheets.items() for rank, cas_id in enumerate(own)]
