@@ -9,8 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from evenmark.functions import ColumnOrName, cells, literal
+from evenmark.functions import ColumnOrName, cells, literal, quoted
+from evenmark.operators.columns import of_type
 from evenmark.operators.joins import lookup
 
 # The types from narrow to wide, each with the Spark type that stores it.
@@ -53,6 +55,20 @@ def typed_cell(field: str, type_name: str) -> str:
     return f"CAST(IF(trim({field}) IN ({missing}), NULL, trim({field})) AS {TYPES[type_name]})"
 
 
+def infer_types(table: DataFrame) -> dict[str, str]:
+    """The narrowest type of each text column of any table, from one pass over all its cells."""
+    names = of_type(table, StringType)
+    fields = table.select(F.posexplode(F.array(*map(quoted, names)).cast("array<string>")).alias("place", "field"))
+    masks = fields.withColumn("value", cells.text("field")).select("place", fitting_types("value").alias("fits"))
+    found = dict(masks.groupBy("place").agg(narrowest_type("bit_and(fits)")).collect())
+    return {name: found.get(place, _NARROW[0]) for place, name in enumerate(names)}
+
+
+def with_inferred_types(table: DataFrame) -> DataFrame:
+    """The table with each text column as its narrowest type. Cells are trimmed, and missing ones become null."""
+    return table.withColumns({name: F.expr(typed_cell(quoted(name), own)) for name, own in infer_types(table).items()})
+
+
 def profile_columns(records: DataFrame, by: Sequence[str], order: str = "record_no") -> DataFrame:
     """For each group of records and each ``place`` in their array of raw ``fields``, what its values have in common.
 

@@ -7,6 +7,7 @@ from evenmark.layouts import APPLICATION, PHASE_TWO
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.joins import keep_matching
 from evenmark.operators.reviews import tidy_reviews
+from evenmark.operators.type_inference import with_inferred_types
 from evenmark.policy import CANDIDATE
 from evenmark.sources.csv_layouts import read_exports
 from evenmark.sources.raw_exports import write_raw_files
@@ -25,8 +26,8 @@ def export_review_archive(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Stack all cohorts' current application files under standard column names, and return their adjusted reviews.
 
     The files are unpacked below ``current_exports`` and read with one scan per header. Of a candidate's records the
-    first counts. Publishes the stack as ``stacked_exports``, on which the operators for wide exports work, and any
-    faulty records as ``stack_rejected_records``.
+    first counts. Publishes the stack as ``stacked_exports``, on which the operators for wide exports work, the same
+    with inferred column types as ``typed_exports``, and any faulty records as ``stack_rejected_records``.
     """
     folder = output_dir(spark, out_dir)
     raw, rejects = new_version(spark, f"{folder}/current_exports"), f"{folder}/stack_rejected_records"
@@ -34,4 +35,5 @@ def export_review_archive(spark: SparkSession, data_dir: str, out_dir: str | Non
     records = read_exports(spark, raw, ONE_VOTE_COLUMN, rejects, with_origin=True, **_UNTRIMMED)
     firsts = keep_matching(records, records.groupBy(*CANDIDATE).agg(F.min("position").alias("position")))
     stacked = publish(firsts.drop("position"), f"{folder}/stacked_exports")
+    publish(with_inferred_types(stacked), f"{folder}/typed_exports")
     return adjust_scores(tidy_reviews(stacked, [APPLICATION, PHASE_TWO]), ["cohort_id", "kind"])

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions import cells
+from evenmark.operators.pivot import MAX_COLUMNS
+from evenmark.operators.ranking import top_rows
 from evenmark.plans.exports.sheet_run import file_faults, record_faults, record_origin
 from evenmark.session import run_together
 from evenmark.sources import csv_text
@@ -22,7 +24,7 @@ from evenmark.workspace import output_dir, tabled
 NUMBER_COLUMN = "gpa|_score_[0-9]+$"
 
 # Names that a wide table cannot give to a column of the files. Such a column gets an underscore added.
-_OWN_COLUMNS = ("", "file_id", *RESERVED_COLUMNS)
+_OWN_COLUMNS = ("", "file_id", "other_cells", *RESERVED_COLUMNS)
 
 
 def export_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,12 +39,14 @@ def export_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 def load_export_folder(exports: RawExports, out_dir: str) -> DataFrame:
     """Load a folder of raw exports, and describe each file's columns.
 
-    Publishes the accepted records as ``wide_exports/<kind>``, aligned by column name. Nothing stops the load: what
+    Publishes the accepted records as ``wide_exports/<kind>``, aligned by column name. A table that reaches
+    ``MAX_COLUMNS`` keeps the cells of all rarer columns in the map ``other_cells``. Nothing stops the load: what
     cannot be used goes to ``folder_unreadable_files``, ``folder_rejected_records`` and ``unparsed_cells``.
     """
     spark, files = exports.files.sparkSession, tabled(exports.files)
     names = files.where(READABLE).selectExpr("kind", "explode(header) AS name").where("name != 'cas_id'")
-    by_kind = files.select("kind").distinct().join(names.distinct(), "kind", "left").groupBy("kind")
+    most_used = top_rows(names.groupBy("kind", "name").count(), ["kind"], [F.desc("count"), "name"], MAX_COLUMNS)
+    by_kind = files.select("kind").distinct().join(most_used, "kind", "left").groupBy("kind")
     layouts = dict(by_kind.agg(F.sort_array(F.collect_list("name"))).collect())
 
     aligned = [F.when(F.col("kind") == kind, F.lit(own).cast("array<string>")) for kind, own in layouts.items()]
@@ -75,6 +79,9 @@ def _wide_table(records: DataFrame, kind: str, names: Sequence[str]) -> DataFram
         read = cells.number if re.search(NUMBER_COLUMN, name) else cells.text
         alias = f"{name}_" if name.rstrip("_") in _OWN_COLUMNS else name
         columns.append(read(F.expr(f"get(fields, columns_at[{place}])")).alias(alias))
+    if len(names) == MAX_COLUMNS:
+        others = F.map_filter(csv_text.filled_cells(), lambda name, _: ~name.isin("cas_id", *names))
+        columns.append(others.alias("other_cells"))
     return records.where(F.expr(ACCEPTED) & (F.col("kind") == kind)).select("file_id", "cas_id", *columns)
 
 

@@ -29,7 +29,8 @@ def single_export_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     their ids, and the other columns by name. See :func:`load_single_export` for the rest.
     """
     folder, export = output_dir(spark, out_dir), read_table(spark, data_dir, "app_exports_votes")
-    ordered = export.repartitionByRange(task_count(export), *CANDIDATE).distinct().sortWithinPartitions(*CANDIDATE)
+    # Copies meet in their range, so dropping them and sorting share one shuffle.
+    ordered = export.repartitionByRange(task_count(export), *CANDIDATE).distinct().orderBy(*CANDIDATE)
     path = f"{new_version(spark, f'{folder}/single_export')}/export.csv"
     write_single_csv(ordered.select(*CANDIDATE, *map(quoted, sorted({*export.columns} - {*CANDIDATE}))), path)
     return load_single_export(spark, path, folder)

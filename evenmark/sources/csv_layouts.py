@@ -26,7 +26,8 @@ from evenmark.sources.csv_files import FORGIVING_OPTIONS, HEADER_REWRITES, MALFO
 from evenmark.sources.positions import with_source_position
 from evenmark.workspace import qualified, shared_dir, tabled
 
-# A header is looked for in this many lines. It has several only if a column name holds a line break.
+# A header is looked for in this much of a file. It has several lines only if a column name holds a line break.
+HEADER_BYTES = 1 << 20
 HEADER_LINES = 100
 
 # The columns that say where a record came from.
@@ -80,7 +81,7 @@ def read_exports(
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    filled = lines.where(~F.col("value").isin("", "\r"))
+    filled = lines.where(F.col("position.split") < HEADER_BYTES).where(~F.col("value").isin("", "\r"))
     beginning = F.expr(r"array_join(sort_array(collect_list(struct(position, value))).value, '\n') || '\n'")
     files = top_rows(filled, ["file_path"], ["position"], HEADER_LINES).groupBy("file_path")
     return csv_text.with_headers(files.agg(F.make_valid_utf8(beginning).alias("csv_text"))).drop("csv_text")

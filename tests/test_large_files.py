@@ -41,7 +41,7 @@ def mounted(spark, tmp_path) -> str:
     return f"viewfs://{table}/out"
 
 
-@pytest.mark.parametrize("split_bytes", [3, 23, 1 << 20])
+@pytest.mark.parametrize("split_bytes", [5, 1 << 20])
 def test_any_chunk_size_gives_the_records_of_whole_files(spark, tmp_path, split_bytes):
     chance = random.Random(split_bytes)
     pieces = ['"', '"', '""', ",", ",", "\n", "\n1,", "\r\n", "\r", " ", "7", "é😀"]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from evenmark.jobs import JOBS
-from evenmark.operators.type_inference import blocking_cells, narrowest_type, profile_columns
+from evenmark.operators.type_inference import blocking_cells, narrowest_type, profile_columns, with_inferred_types
 from evenmark.plans.exports.column_types import read_layout
 from evenmark.sources.csv_layouts import read_exports
 from evenmark.sources.stored import read_stored
@@ -63,6 +63,24 @@ def test_types_and_blockers_equal_a_plain_reading_in_any_partitioning(spark, par
     assert rows_of(blocking_cells(records, profile, ["file_id"]), "place", "record_no") == blocked
 
 
+def test_the_last_cell_of_a_long_table_decides_its_type(spark):
+    table = spark.range(5000).selectExpr("id", "string(id) AS `a.b`", "IF(id = 4999, '0.5', ' 7 ') AS c", "'NA' AS d")
+    typed = with_inferred_types(table)
+    assert typed.dtypes == [("id", "bigint"), ("a.b", "bigint"), ("c", "double"), ("d", "boolean")]
+    assert typed.first() == (0, 0, 7.0, None)
+
+
+def test_the_archive_stacks_the_first_record_of_each_candidate_under_one_schema(spark, tmp_path):
+    slot = "assignments_application_scoring_"
+    older = f"cas_id,assignment_application_scoring_score_0,{slot}question_yes_score_0\n1,30,1\n1,45,0\n"
+    newer = f"{slot}question_interview_1_yes_0_no_score_0,{slot}score_0,cas_id\n0,27.5,1\n"
+    data = write_table(tmp_path, "export_files", [export_file(1, older), export_file(2, newer, cohort_id=2)])
+    assert rows_of(JOBS["export_review_archive"](spark, data, data), "cohort_id", "score") == [(1, 30), (2, 27.5)]
+    typed = read_stored(spark, f"{data}/typed_exports").drop("file_path")
+    assert typed.dtypes[2:] == [(f"{slot}score_0", "double"), ("vote_yes_score_0", "bigint")]
+    assert rows_of(typed) == [(1, 1, 30, 1), (2, 1, 27.5, 0)]
+
+
 def test_a_layout_is_stored_with_the_types_that_all_its_files_fit(spark, tmp_path):
     header = "cas_id,score,seen,born,spare,file_id"
     texts = [
@@ -105,6 +123,15 @@ def test_a_layout_is_stored_with_the_types_that_all_its_files_fit(spark, tmp_pat
         read_layout(spark, data, 2)
 
 
+def test_columns_beyond_the_bound_of_a_wide_table_keep_their_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("evenmark.plans.exports.folder_load.MAX_COLUMNS", 1)
+    files = [export_file(1, "cas_id,rare,usual\n1,x,y"), export_file(2, "cas_id,usual\n2,z")]
+    data = write_table(tmp_path, "export_files", files)
+    JOBS["export_folder_load"](spark, data, data)
+    wide = read_stored(spark, f"{data}/wide_exports/application")
+    assert rows_of(wide) == [(1, 1, "y", {"rare": "x"}), (2, 2, "z", {})]
+
+
 def test_a_thousand_cohorts_take_one_scan_for_each_of_their_layouts(spark, tmp_path):
     spellings = ["cas_id,a,b\n{0},x,y", '\N{BYTE ORDER MARK}CAS_ID ,"a",b\r\n{0},x,y\r\n']
     spellings += ["\nb,cas_id\ny,{0}", "cas_id,c\n{0},z"]
