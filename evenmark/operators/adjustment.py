@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 from evenmark.functions.aggregates import quartiles
 from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import add_rank
-from evenmark.operators.selection import exact_quantiles, exact_quartiles_of
+from evenmark.operators.selection import exact_quantiles, score_quartiles, scores_are_continuous
 from evenmark.policy import ADJUSTMENT_FACTOR, COHORT
 
-# A session setting that makes every job take scores to be continuous.
-CONTINUOUS_SCORES = "spark.evenmark.continuousScores"
-
 
 def reviewer_adjustments(
     reviews: DataFrame,
@@ -35,7 +32,7 @@ def reviewer_adjustments(
     scale; the two medians then stay exact without one task holding all distinct scores of a group.
     """
     own_by, count = [*by, reviewer], F.expr("count(*) AS reviews")
-    if continuous or _is_continuous(reviews):
+    if continuous or scores_are_continuous(reviews):
         overall = exact_quantiles(reviews, by, "score", {"overall_median": 0.5}).drop("n")
         medians = exact_quantiles(reviews, own_by, "score", {"reviewer_median": 0.5}).drop("n")
         own = lookup(reviews.groupBy(*own_by).agg(count, *also), medians, own_by)
@@ -75,18 +72,16 @@ def adjust_scores(
     return apply_adjustments(reviews, adjustments, [*by, reviewer], keep)
 
 
-def rank_by_severity(reviews: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each reviewer's quartiles, median fit and adjustment, numbered from the most severe."""
-    own_by, fit = [*by, "reviewer"], F.expr("median(fit) AS fit_median")
-    if _is_continuous(reviews):
-        spreads = exact_quartiles_of(reviews, own_by, ["score"])
-        reviewers = lookup(reviewer_adjustments(reviews, by, also=[fit]), spreads, own_by)
-    else:
-        reviewers = reviewer_adjustments(reviews, by, also=[*quartiles("score", "score_"), fit])
-    order = ["score_median", F.asc_nulls_last("reviewer")]
-    figures = ["reviews", "score_p25", "score_median", "score_p75", "fit_median", "overall_median", "adjustment"]
-    return add_rank(reviewers.select(*own_by, *figures), order, by, "severity_rank")
+def reviewer_spreads(reviews: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
+    """:func:`reviewer_adjustments` with the three quartiles of each reviewer's scores in place of the median."""
+    if not scores_are_continuous(reviews):
+        return reviewer_adjustments(reviews, by, also=[*quartiles("score", "score_"), *also]).drop("reviewer_median")
+    own_by = [*by, "reviewer"]
+    spreads = score_quartiles(reviews, own_by, "score", "score_").withColumnRenamed("n", "reviews")
+    return lookup(spreads, reviewer_adjustments(reviews, by, also=also).drop("reviews", "reviewer_median"), own_by)
 
 
-def _is_continuous(reviews: DataFrame) -> bool:
-    return reviews.sparkSession.conf.get(CONTINUOUS_SCORES, "false") == "true"
+def rank_by_severity(reviews: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each reviewer's quartiles, median fit and adjustment, numbered from the most severe."""
+    reviewers = reviewer_spreads(reviews, by, F.expr("median(fit) AS fit_median"))
+    return add_rank(reviewers, ["score_median", F.asc_nulls_last("reviewer")], by, "severity_rank")

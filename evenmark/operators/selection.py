@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenmark.functions import literal, quoted
-from evenmark.functions.aggregates import QUARTILE_NAMES
+from evenmark.functions.aggregates import QUARTILE_NAMES, quartiles
 from evenmark.operators.joins import drop_matching, keep_matching, lookup
 from evenmark.operators.reshape import stack
 from evenmark.operators.skew import max_group_rows
@@ -20,6 +20,9 @@ from evenmark.workspace import settled, tabled
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# A session setting for scores that lie on no scale, and so have as many distinct values as rows.
+CONTINUOUS_SCORES = "spark.evenmark.continuousScores"
+
 # No task holds more values of one group than this.
 HELD_VALUES = 10_000
 
@@ -75,6 +78,21 @@ def exact_quartiles_of(rows: DataFrame, by: Sequence[str], names: Sequence[str])
     )
 
 
+def scores_are_continuous(rows: DataFrame) -> bool:
+    """Whether the session of some rows has ``CONTINUOUS_SCORES`` set."""
+    return rows.sparkSession.conf.get(CONTINUOUS_SCORES, "false") == "true"
+
+
+def score_quartiles(
+    rows: DataFrame, by: Sequence[str], score: str, prefix: str = "", names: Sequence[str] = QUARTILE_NAMES
+) -> DataFrame:
+    """Every group's ``n`` scores and their exact quartiles: in one pass on a scale, and otherwise by selection."""
+    if not scores_are_continuous(rows):
+        return rows.groupBy(*by).agg(F.count(score).alias("n"), *quartiles(score, prefix, names))
+    rows, shares = tabled(rows.select(*by, score)), dict(zip((prefix + name for name in names), QUARTILES.values()))
+    return lookup(rows.select(*by).distinct(), exact_quantiles(rows, by, score, shares), by).fillna({"n": 0})
+
+
 def _interpolated(place: str) -> str:
     below, above = (f"max(_value) FILTER (WHERE _rank = {rounded}{place})" for rounded in ("floor", "ceil"))
     return f"IF({below} = {above}, {below}, (ceil{place} - {place}) * {below} + ({place} - floor{place}) * {above})"

@@ -5,12 +5,13 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evenmark.functions.aggregates import correlation, quartiles
+from evenmark.functions.aggregates import correlation
 from evenmark.layouts import APPLICATION, ON_SITE
 from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.joins import lookup, with_summary
 from evenmark.operators.ranking import value_standings
 from evenmark.operators.reviews import current_reviews, tidy_reviews
+from evenmark.operators.selection import score_quartiles
 from evenmark.operators.skew import max_group_rows, split_by_size, task_count
 from evenmark.operators.summaries import frequency, raw_median, raw_panel_medians
 from evenmark.policy import CANDIDATE, COHORT, PANELS, STAGE
@@ -90,7 +91,7 @@ def discordant_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("max(score_adj) - min(score_adj) AS score_spread"),
         F.expr(f"{split_vote} AS split_vote"),
     )
-    ranges = reviews.groupBy(*COHORT).agg(*quartiles("score")).selectExpr(*COHORT, "p75 - p25 AS cohort_iqr")
+    ranges = score_quartiles(reviews, COHORT, "score").selectExpr(*COHORT, "p75 - p25 AS cohort_iqr")
     flagged = lookup(candidates, ranges, COHORT).selectExpr(
         "* EXCEPT (split_vote)", "score_spread > cohort_iqr AS wide_spread", "split_vote"
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evenmark.functions.aggregates import medians_by_level, quartiles
+from evenmark.functions.aggregates import medians_by_level
 from evenmark.functions.rowwise import row_sum
 from evenmark.layouts import APPLICATION, VIDEO
-from evenmark.operators.adjustment import apply_adjustments, rank_by_severity, reviewer_adjustments
+from evenmark.operators.adjustment import apply_adjustments, rank_by_severity, reviewer_adjustments, reviewer_spreads
 from evenmark.operators.joins import lookup
 from evenmark.operators.ranking import add_standing
 from evenmark.operators.reshape import stack
@@ -26,8 +26,7 @@ def reviewer_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def interviewer_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each interviewer's quartiles and correction, separately for every panel that they sat on."""
     reviews = tidy_panel_reviews(read_table(spark, data_dir, "panel_exports"), fields=[])
-    adjustments = reviewer_adjustments(reviews, ["cohort_id", "kind"], also=quartiles("score", "score_"))
-    return adjustments.drop("reviewer_median").withColumnsRenamed(
+    return reviewer_spreads(reviews, ["cohort_id", "kind"]).withColumnsRenamed(
         {"kind": "panel", "reviewer": "interviewer", "overall_median": "panel_median"}
     )
 

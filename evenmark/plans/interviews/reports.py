@@ -17,7 +17,8 @@ from evenmark.operators.dedupe import one_row_per
 from evenmark.operators.joins import with_summary
 from evenmark.operators.ranking import add_rank, best_first
 from evenmark.operators.reviews import tidy_panel_reviews
-from evenmark.operators.summaries import benchmark, by_candidate, panel_totals
+from evenmark.operators.selection import QUARTILES, score_quartiles
+from evenmark.operators.summaries import by_candidate, panel_totals
 from evenmark.policy import CANDIDATE, COHORT, CORE_PANELS, PANELS, TOP_SCORES
 from evenmark.sources.sheets import write_sheet
 from evenmark.sources.tables import read_table
@@ -70,7 +71,7 @@ def panel_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     export = read_table(spark, data_dir, "panel_exports")
     totals = adjusted_panel_totals(export.select(*CANDIDATE), export)
     values = totals.unpivot("cohort_id", list(MEASURES), "measure", "value")
-    benchmarks = values.groupBy("cohort_id", "measure").agg(*benchmark("value"))
+    benchmarks = score_quartiles(values, ["cohort_id", "measure"], "value", names=list(QUARTILES))
     return columns.map_columns(benchmarks, ["p25", "p75"], lambda name: F.expr(f"IF(measure = 'fit', NULL, {name})"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenmark.functions.aggregates import in_order, quartiles
+from evenmark.functions.aggregates import in_order
 from evenmark.functions.labels import unite
 from evenmark.functions.rowwise import bullet
 from evenmark.layouts import APPLICATION, VIDEO
@@ -11,11 +11,12 @@ from evenmark.operators import profiles
 from evenmark.operators.abbreviations import with_abbreviations
 from evenmark.operators.adjustment import adjust_scores, reviewer_adjustments
 from evenmark.operators.box_plots import box_plots
-from evenmark.operators.joins import lookup, star_join, with_summary
+from evenmark.operators.joins import lookup, star_join
 from evenmark.operators.ranking import top_with_ties
 from evenmark.operators.reshape import stack
 from evenmark.operators.reviews import tidy_reviews
-from evenmark.operators.summaries import applicant_totals, benchmark, distribution, remark_digest
+from evenmark.operators.selection import QUARTILES, score_quartiles
+from evenmark.operators.summaries import applicant_totals, distribution, remark_digest
 from evenmark.plans.screening.sheets import rank_by_total, review_list, total_application_and_video
 from evenmark.policy import APPLICANT_TOTAL_LIMIT, CANDIDATE, COHORT, INTERVIEW_PLACES, SHORTLIST_SIZE
 from evenmark.session import run_together
@@ -52,7 +53,7 @@ def applicant_summary_board(spark: SparkSession, data_dir: str, out_dir: str | N
     ]
     reviews = tidy_reviews(candidates, [APPLICATION, VIDEO])
     totals = checkpointed(total_application_and_video(people, reviews, *score_lists, *remark_digest(",")))
-    board = with_summary(totals, COHORT, *quartiles("score", "total_")).withColumns(
+    board = _with_total_quartiles(totals).withColumns(
         {
             "score_bullet": bullet("total_median", "score_adj", APPLICANT_TOTAL_LIMIT, "total_p75", "total_p25"),
             "app_scores": F.expr("IF(size(app_scores) > 0, app_scores, NULL)"),
@@ -78,7 +79,7 @@ def applicant_score_boxes(spark: SparkSession, data_dir: str, out_dir: str | Non
     totals = checkpointed(rank_by_total(totals, export))
     reviews = totals.selectExpr(*CANDIDATE, "sheet_rank", "inline(reviews)")
 
-    bars = with_summary(totals.drop("reviews"), COHORT, *quartiles("score", "total_"))
+    bars = _with_total_quartiles(totals.drop("reviews"))
     reviewers = reviewer_adjustments(reviews, ["cohort_id", "kind"])
     reviewers = reviewers.withColumnRenamed("overall_median", "cohort_median")
     folder = output_dir(spark, out_dir)
@@ -93,7 +94,7 @@ def applicant_score_boxes(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     measures = "stack(2, kind, score, score_adj, 'fit', fit, fit) AS (measure, raw, shown)"
     values = reviews.selectExpr(*CANDIDATE, "sheet_rank", measures).where("shown IS NOT NULL")
-    lines = values.groupBy("cohort_id", "measure").agg(*quartiles("raw", "line_"))
+    lines = score_quartiles(values, ["cohort_id", "measure"], "raw", "line_").drop("n")
     boxes = distribution(values, [*CANDIDATE, "measure", "sheet_rank"], "shown")
     return lookup(boxes, lines, ["cohort_id", "measure"])
 
@@ -137,8 +138,12 @@ def score_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
             totals.selectExpr("cohort_id", "'total' AS measure", "score AS value"),
         ]
     ).where("value IS NOT NULL")
-    levels = values.groupingSets([["cohort_id", "measure"], ["measure"]], "cohort_id", "measure")
-    return levels.agg(*benchmark("value"))
+    in_both = values.withColumn("cohort_id", F.expr("explode(array(cohort_id, NULL))"))
+    return score_quartiles(in_both, ["cohort_id", "measure"], "value", names=list(QUARTILES))
+
+
+def _with_total_quartiles(totals: DataFrame) -> DataFrame:
+    return lookup(totals, score_quartiles(totals, COHORT, "score", "total_").drop("n"), COHORT)
 
 
 def _after_exclusions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenmark.operators import joins, ordered, ranking, skew
-from evenmark.operators.adjustment import CONTINUOUS_SCORES, adjust_scores
+from evenmark.operators.adjustment import adjust_scores
 from evenmark.operators.ordered import Neighbour, RunningTotal, walk
+from evenmark.operators.selection import CONTINUOUS_SCORES
 from tests.helpers import assert_same_rows, frame, in_order, rows_of
 
 SCHEMA = "g int, id long, v double"

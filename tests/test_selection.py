@@ -1,6 +1,7 @@
 """Quantiles by selection and box plots against NumPy and Spark's own ``percentile``."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import numpy as np
@@ -9,9 +10,8 @@ from pyspark.sql import functions as F
 
 from evenmark.jobs import JOBS
 from evenmark.operators import selection
-from evenmark.operators.adjustment import CONTINUOUS_SCORES
 from evenmark.operators.box_plots import box_plots
-from evenmark.operators.selection import exact_quantiles, exact_quartiles_of
+from evenmark.operators.selection import CONTINUOUS_SCORES, exact_quantiles, exact_quartiles_of
 from evenmark.sources.stored import read_stored
 from tests.helpers import (
     SEASON_START,
@@ -87,10 +87,13 @@ def test_several_columns_share_their_passes(spark):
     assert rows_of(found) == [(1, 1.75, 3, 5.5, 5.5, 6, 6.5), (2, 3, 3, 3, None, None, None)]
 
 
-def test_reviewer_quartiles_are_the_same_when_scores_count_as_continuous(spark, awkward_dir, monkeypatch):
+def test_jobs_give_the_same_quartiles_when_scores_count_as_continuous(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(selection, "HELD_VALUES", 10)
-    severity = JOBS["reviewer_severity"](session_with(spark, {CONTINUOUS_SCORES: "true"}), awkward_dir)
-    assert_matches_sql(severity, "reviewer_severity", awkward_dir)
+    session = session_with(spark, {CONTINUOUS_SCORES: "true"})
+    names = ["reviewer_severity", "interviewer_adjustments", "score_benchmarks", "panel_benchmarks"]
+    with ThreadPoolExecutor() as pool:
+        for name, result in zip(names, pool.map(lambda name: JOBS[name](session, awkward_dir), names)):
+            assert_matches_sql(result, name, awkward_dir)
 
 
 def test_whiskers_end_at_values_within_reach_and_never_inside_the_box(spark):
