@@ -136,7 +136,7 @@ def test_very_long_texts_are_learnt_from_in_memory_that_only_the_buckets_set(spa
     docs = spark.range(6).selectExpr("id AS doc_id", f"{unique} || repeat(' blockhead', id % 2 * 60000) AS text")
     labels = spark.range(6).selectExpr("id AS doc_id", "id % 2 AS toxic")
     tracemalloc.start()
-    model = train_toxicity(docs, labels, Training(held_bytes=1 << 20, dimensions=2, epochs=3))
+    model = train_toxicity(docs, labels, Training(held_bytes=1 << 20, dimensions=2, epochs=5))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert list(model.predict(pa.array(["123456 blockhead", "123456 654321"])) >= 0.5) == [True, False]
