@@ -32,7 +32,7 @@ _LAYOUTS_AT_ONCE = 256
 def export_type_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Infer the type of every column of every export from its values, and show the cells that prevent a narrower one.
 
-    The files go to a new version below ``raw_exports``; see :func:`infer_export_types` for the rest.
+    The files go to one folder per cohort in a new version of ``raw_exports``. See :func:`infer_export_types`.
     """
     folder, files = output_dir(spark, out_dir), read_table(spark, data_dir, "export_files")
     return infer_export_types(unpack_exports(files, f"{folder}/raw_exports"), folder)

@@ -15,7 +15,7 @@ from evenmark.plans.exports.sheet_run import file_faults, record_faults, record_
 from evenmark.session import run_together
 from evenmark.sources import csv_text
 from evenmark.sources.csv_text import ACCEPTED, READABLE
-from evenmark.sources.raw_exports import RawExports, unpack_exports
+from evenmark.sources.raw_exports import BY_KIND, RawExports, unpack_exports
 from evenmark.sources.stored import RESERVED_COLUMNS, publish
 from evenmark.sources.tables import read_table
 from evenmark.workspace import output_dir, tabled
@@ -33,7 +33,7 @@ def export_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     The files go to a new version below ``raw_exports``; see :func:`load_export_folder` for the rest.
     """
     folder, files = output_dir(spark, out_dir), read_table(spark, data_dir, "export_files")
-    return load_export_folder(unpack_exports(files, f"{folder}/raw_exports"), folder)
+    return load_export_folder(unpack_exports(files, f"{folder}/raw_exports", BY_KIND), folder)
 
 
 def load_export_folder(exports: RawExports, out_dir: str) -> DataFrame:

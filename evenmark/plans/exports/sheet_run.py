@@ -1,6 +1,7 @@
 """From raw files of any layout to a ranked sheet for each cohort, in one restartable run."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,15 +62,23 @@ class _Stage(NamedTuple):
 
 
 def export_sheet_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cohorts: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cohorts: Sequence[int] | None = None,
+    ties_in_file_order: bool = False,
 ) -> DataFrame:
     """Bring the ranked sheet of every cohort, or of the given ones, up to its newest application file.
 
     Sheets, with names, profile and votes added, go to ``export_sheets`` and appear only when complete. Faults are
     reported in ``unreadable_files`` and ``rejected_records``. Last of all, ``sheet_ledger`` records each sheet with
     the file that it came from; a later run skips the cohorts whose newest file is on record.
+
+    With ``ties_in_file_order``, equal scores stay as the file has them, and the outputs begin with ``file_order_``.
     """
-    stage = _Stage("application", "", ("file_id",), _read_screening, _rank_screening)
+    prefix, tie_break = ("file_order_", "record_no") if ties_in_file_order else ("", "cas_id")
+    stage = _Stage("application", prefix, ("file_id",), _read_screening, partial(_rank_screening, tie_break))
     files = read_table(spark, data_dir, "export_files")
     return _run(stage, files, output_dir(spark, out_dir), cohorts).selectExpr(*SHEET)
 
@@ -146,10 +155,11 @@ def _read_screening(files: DataFrame) -> DataFrame:
     )
 
 
-def _rank_screening(records: DataFrame) -> DataFrame:
+def _rank_screening(tie_break: str, records: DataFrame) -> DataFrame:
     details = (*NAMES, *PROFILE, *VOTE_QUESTIONS)
-    people, reviews = records.select(*CANDIDATE, "file_id", *details), records.selectExpr(*CANDIDATE, "inline(reviews)")
-    sheet = rank_by_adjusted_median(people, reviews, sized_by=records)
+    people = records.select(*CANDIDATE, "file_id", "record_no", *details)
+    reviews = records.selectExpr(*CANDIDATE, "inline(reviews)")
+    sheet = rank_by_adjusted_median(people, reviews, sized_by=records, tie_break=tie_break)
     return sheet.fillna({"reviews": 0}).select(*SHEET, "low_fit", *details)
 
 

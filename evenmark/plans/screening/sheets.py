@@ -35,11 +35,13 @@ VIDEO_SHEET = (
 )
 
 
-def rank_by_adjusted_median(people: DataFrame, reviews: DataFrame, *also: Column, sized_by: DataFrame) -> DataFrame:
+def rank_by_adjusted_median(
+    people: DataFrame, reviews: DataFrame, *also: Column, sized_by: DataFrame, tie_break: str = "cas_id"
+) -> DataFrame:
     """Summarise and rank each cohort's candidates. Those without reviews stay on the sheet, at its end."""
     summary = summaries.candidate_summary(summaries.by_candidate(adjust_scores(reviews)), *also)
     sheet = star_join(one_row_per(people, CANDIDATE), [summary], CANDIDATE)
-    return add_rank(sheet, best_first("score_adj_median"), sized_by=sized_by)
+    return add_rank(sheet, best_first("score_adj_median", tie_break=tie_break), sized_by=sized_by)
 
 
 def total_application_and_video(people: DataFrame, reviews: DataFrame, *also: Column) -> DataFrame:

@@ -1,4 +1,7 @@
-"""A folder of raw exports, ``kind=<kind>/cohort_id=<n>/<file_id>.csv``, each with its own header and of any size."""
+"""A folder of raw exports, each with its own header and of any size.
+
+A file is named ``<file_id>.csv``, and lies in folders ``cohort_id=<n>`` and ``kind=<kind>``, nested either way.
+"""
 
 import uuid
 from collections.abc import Callable, Iterator
@@ -18,6 +21,9 @@ from evenmark.sources.positions import source_path
 from evenmark.sources.task_files import task_folder
 from evenmark.workspace import new_version, settled, tabled
 
+BY_COHORT = "cohort_id={cohort_id}/kind={kind}"
+BY_KIND = "kind={kind}/cohort_id={cohort_id}"
+
 _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
 
@@ -59,13 +65,13 @@ class RawExports:
         return records.unionByName(csv_text.judge_records(large, self._large_records, "file_path"))
 
 
-def unpack_exports(files: DataFrame, folder: str) -> RawExports:
+def unpack_exports(files: DataFrame, folder: str, nesting: str = BY_COHORT) -> RawExports:
     """Write a table of received exports as a new version below ``folder``, and read it back from there."""
     version = new_version(files.sparkSession, folder)
-    return RawExports(files.sparkSession, version, expected=write_raw_files(files, version))
+    return RawExports(files.sparkSession, version, expected=write_raw_files(files, version, nesting))
 
 
-def write_raw_files(files: DataFrame, folder: str) -> DataFrame:
+def write_raw_files(files: DataFrame, folder: str, nesting: str = BY_COHORT) -> DataFrame:
     """Write each ``csv_text`` unchanged to a file of its own, and list every ``file_path``.
 
     Spark's own writers add a line end, so the tasks write these files themselves. Each appears only when complete.
@@ -76,7 +82,7 @@ def write_raw_files(files: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             paths = []
             for file in batch.to_pylist():
-                parent = f"kind={quote(file['kind'], safe='')}/cohort_id={file['cohort_id']}"
+                parent = nesting.format(kind=quote(file["kind"], safe=""), cohort_id=file["cohort_id"])
                 paths.append(f"{parent}/{file['file_id']}.csv")
                 unfinished = f"{parent}/.{uuid.uuid4().hex}"
                 store.create_dir(parent)
@@ -90,9 +96,8 @@ def write_raw_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def _parse_path() -> list[Column]:
-    kind, cohort_id, file_id = (
-        F.regexp_extract("file_path", r"/kind=([^/]*)/cohort_id=([^/]+)/([^/]+)\.csv\z", group) for group in (1, 2, 3)
-    )
+    patterns = (".*/kind=([^/]*)/", ".*/cohort_id=([^/]*)/", r"([^/]*)\.csv\z")
+    kind, cohort_id, file_id = (F.regexp_extract("file_path", pattern, 1) for pattern in patterns)
     return [
         F.coalesce(file_id.try_cast("long"), F.xxhash64("file_path")).alias("file_id"),
         cohort_id.try_cast("long").alias("cohort_id"),

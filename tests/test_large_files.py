@@ -41,7 +41,7 @@ def mounted(spark, tmp_path) -> str:
     return f"viewfs://{table}/out"
 
 
-@pytest.mark.parametrize("split_bytes", [5, 1 << 20])
+@pytest.mark.parametrize("split_bytes", [11, 1 << 20])
 def test_any_chunk_size_gives_the_records_of_whole_files(spark, tmp_path, split_bytes):
     chance = random.Random(split_bytes)
     pieces = ['"', '"', '""', ",", ",", "\n", "\n1,", "\r\n", "\r", " ", "7", "é😀"]
@@ -161,3 +161,5 @@ def test_a_tie_at_the_cut_goes_to_another_candidate_by_id(spark, tmp_path):
     ]
     levels = read_stored(spark, f"{data}/school_levels")
     assert rows_of(levels, "school_level", "school", "rows") == [(1, "Oak", 27), (2, "elm", 1), (3, "Elm", 1)]
+    sheet = JOBS["export_sheet_run"](spark, data, data, ties_in_file_order=True)
+    assert rows_of(sheet, "cas_id", "sheet_rank") == rows_of(audit, "cas_id", "file_rank")

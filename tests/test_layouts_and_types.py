@@ -100,7 +100,7 @@ def test_a_layout_is_stored_with_the_types_that_all_its_files_fit(spark, tmp_pat
         (3, "born", 3, "date", "date", 1, None, None, None),
         (4, "born", 4, "boolean", "boolean", 0, None, None, None),
     ]
-    assert len(list(tmp_path.glob("raw_exports/*/*/cohort_id=*/*.csv"))) == 5
+    assert len(list(tmp_path.glob("raw_exports/*/cohort_id=*/*/*.csv"))) == 5
     assert rows_of(read_stored(spark, f"{data}/blocking_cells"), "file_id", "cas_id", "column_name", "text") == [
         (2, 3, "born", "2001-02-30"),
         (2, 3, "score", "28.5"),
