@@ -48,8 +48,8 @@ class RuleIndex:
 def apply_rule_book(labels: DataFrame, rules: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Each distinct ``label`` with its ``text`` after all rules, and the ``step_no`` of those that ``acted`` on it.
 
-    Rules apply once each by ``step_no``. One replaces every match of its ``find_regex`` by its literal ``replacement``,
-    and has acted if that changed the text. A null label stays null.
+    Rules apply once each by ``step_no``, which must not tie. One replaces every match of its ``find_regex`` by its
+    literal ``replacement``, and has acted if that changed the text. A null label stays null.
     """
     return settled(_apply, labels, rules, max_passes)
 

@@ -15,9 +15,6 @@ from evenmark.sources.stored import publish
 from evenmark.sources.tables import read_current_exports
 from evenmark.workspace import new_version, output_dir
 
-# The portal has asked for the vote on an interview in two ways, which share a column in the stack.
-ONE_VOTE_COLUMN = {"vote_interview_1_yes_0_no_": "vote_yes_"}
-
 # Spark's reader would trim tabs as well, and cells lose only their spaces.
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -32,7 +29,7 @@ def export_review_archive(spark: SparkSession, data_dir: str, out_dir: str | Non
     folder = output_dir(spark, out_dir)
     raw, rejects = new_version(spark, f"{folder}/current_exports"), f"{folder}/stack_rejected_records"
     write_raw_files(read_current_exports(spark, data_dir, "application"), raw)
-    records = read_exports(spark, raw, ONE_VOTE_COLUMN, rejects, with_origin=True, **_UNTRIMMED)
+    records = read_exports(spark, raw, rejects_dir=rejects, with_origin=True, **_UNTRIMMED)
     firsts = keep_matching(records, records.groupBy(*CANDIDATE).agg(F.min("position").alias("position")))
     stacked = publish(firsts.drop("position"), f"{folder}/stacked_exports")
     publish(with_inferred_types(stacked), f"{folder}/typed_exports")

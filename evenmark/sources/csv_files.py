@@ -81,10 +81,11 @@ def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
 def set_aside(records: DataFrame, reason: Column, path: str, rejects_dir: str | None) -> DataFrame:
     """The records without a reason. Any others are published with theirs, and a warning says where."""
     rejected = records.where(reason.isNotNull()).withColumn("reject_reason", reason)
-    if rejected.first():
+    # A named folder is published to in any case, so that it never shows the rejects of an earlier run.
+    if rejects_dir or rejected.first():
         rejects_dir = output_dir(records.sparkSession, rejects_dir)
-        count = publish(rejected, rejects_dir).count()
-        warnings.warn(f"{count} records of {path} were set aside in {rejects_dir}", stacklevel=3)
+        if count := publish(rejected, rejects_dir).count():
+            warnings.warn(f"{count} records of {path} were set aside in {rejects_dir}", stacklevel=3)
     return records.where(reason.isNull()).drop(MALFORMED)
 
 

@@ -33,6 +33,9 @@ HEADER_LINES = 100
 # The columns that say where a record came from.
 ORIGIN = ("file_path", "position")
 
+# The portal has asked for the vote on an interview in two ways, which share a column when years are stacked.
+_STACKED_REWRITES = {**HEADER_REWRITES, "vote_interview_1_yes_0_no_": "vote_yes_"}
+
 _OWN_NAMES = {"", "cohort_id", MALFORMED, *ORIGIN}
 
 
@@ -62,7 +65,7 @@ def read_exports(
     """
     roots = [paths] if isinstance(paths, str) else sorted(set(paths.values()))
     files = tabled(_headers(read_lines(spark, roots)))
-    layouts = _find_layouts(files, {**HEADER_REWRITES, **(rewrites or {})})
+    layouts = _find_layouts(files, {**_STACKED_REWRITES, **(rewrites or {})})
     for _, fault, unusable in (layout for layout in layouts if layout.fault):
         warnings.warn(f"{len(unusable)} files, such as {unusable[0]}, were passed over: {fault}", stacklevel=2)
 
