@@ -67,24 +67,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def tabled(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
+def tabled(rows: DataFrame, folders: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, so that Spark also learns the true size.
 
     A checkpoint only inherits its plan's estimate, which every join inflates and no explode raises. That
     misleads the choice of a side to broadcast, and in a loop it grows until planning stalls. The shuffle files
     that led to the table are of no further use, so Spark is asked to drop them at once. A filter on the
-    ``folders`` columns reads only the rows that pass it.
+    ``folders`` columns reads only the rows that pass it. ``compression`` overrides the session's Parquet codec.
     """
     path = f"{shared_dir(rows.sparkSession)}/table-{uuid.uuid4().hex}"
-    table = _written(rows, path, folders)
+    table = _written(rows, path, folders, compression)
     _table_paths[table] = path
     _made_on_the_way.get([]).append(table)
     return table
 
 
-def _written(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+def _written(rows: DataFrame, path: str, folders: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     with _dropping_shuffle_files(rows.sparkSession):
-        rows.write.parquet(path, partitionBy=list(folders))
+        rows.write.parquet(path, partitionBy=list(folders), compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
