@@ -5,10 +5,10 @@ context's backoff weight times its probability under the next shorter context. T
 all words add up to exactly 1 in every context. If nothing in a context is discounted, one more token is imagined
 for it, so that no text is impossible.
 
-No n-gram is pruned. The model is two tables in the shared folder, divided into as many shards as its size needs.
+No n-gram is pruned. The model is two Parquet tables in the shared folder, with a row for each n-gram and for each
+context, partitioned into as many shards as its size needs.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,14 +16,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.llm.arrays import text_slices
-from evenmark.llm.good_turing import MAX_DISCOUNTED, Unigrams, discount_factors, discounted
-from evenmark.llm.ngrams import Layout, keys_of, packing_order, tally, tokens_of
-from evenmark.llm.parcels import PARCELS, Route, pack, unpack, unpack_all
-from evenmark.llm.tasks import MEGABYTE, map_texts
+from evenmark.llm.good_turing import MAX_DISCOUNTED, Unigrams, discount_factors
+from evenmark.llm.ngrams import Layout, flattened, keys_of, tally, tokens_of
+from evenmark.llm.tasks import MEGABYTE, map_texts, share_memory_with_numpy
 from evenmark.operators.joins import lookup
 from evenmark.workspace import release, tabled
 
@@ -34,17 +33,23 @@ SLICE_BYTES = 4 * MEGABYTE
 # At most this many of the most frequent words are broadcast. They get short codes, and the model stays the same.
 MAX_FREQUENT_WORDS = 1 << 20
 
-_NGRAMS = "shard long, parcel binary"
-_CONTEXTS = "shard long, context long, total long, denominator long, backoff double"
+# With more shards than this, a task takes several, one after the other.
+MAX_TASKS = 1 << 16
+
+_BATCH_NGRAMS = 1 << 16
+
+_NGRAMS = "shard int, n int, context long, shorter long, home int, parts int, word long, count long, shorter_count long"
+_CONTEXTS = "shard int, context long, total long, denominator long, shorter_denominator long, backoff double"
 
 
 @dataclass(frozen=True)
 class KatzModel:
     """A trained model.
 
-    ``ngrams`` has a ``parcel`` for each ``shard``: the longest n-grams, their counts and those of their last words.
-    ``contexts`` has each context's ``total``, ``denominator`` and ``backoff`` weight in every shard that needs it.
-    ``factors`` are the discounts of each order.
+    ``ngrams`` has a row for each n-gram of ``n`` words, from 2 up: its ``context``, last ``word`` and ``count``, and
+    the ``shorter_count`` of that word after the ``shorter`` context. A context spans ``parts`` shards from its
+    ``home``, and ``contexts`` has its ``total``, ``denominator`` and ``backoff`` weight in each of them. ``factors``
+    are the discounts of each order.
     """
 
     layout: Broadcast[Layout]
@@ -59,6 +64,7 @@ class KatzModel:
         summary = {
             "shards": layout.shards,
             "frequent": layout.frequent.to_numpy(),
+            "counts": layout.counts,
             "parts": layout.parts.astype(np.int64),
             "tokens": unigrams.tokens,
             "words": unigrams.words,
@@ -66,7 +72,7 @@ class KatzModel:
             "factors": list(self.factors.values()),
         }
         for name, table in {"ngrams": self.ngrams, "contexts": self.contexts}.items():
-            table.repartition("shard").write.partitionBy("shard").parquet(f"{folder}/{name}")
+            table.repartition("shard").write.parquet(f"{folder}/{name}", partitionBy="shard", compression="zstd")
         self.ngrams.sparkSession.createDataFrame(pa.Table.from_pylist([summary])).write.parquet(f"{folder}/summary")
 
     @classmethod
@@ -74,9 +80,10 @@ class KatzModel:
         """A model that :meth:`save` wrote."""
         summary = spark.read.parquet(f"{folder}/summary").first()
         factors = dict(enumerate(map(np.array, summary.factors), start=1))
-        frequent, parts = pd.Index(summary.frequent, np.int64), np.array(summary.parts, np.uint64)
+        frequent, counts = pd.Index(summary.frequent, np.int64), np.array(summary.counts, np.int64)
+        layout = Layout(len(factors), summary.shards, frequent, counts, np.array(summary.parts, np.uint64))
         return cls(
-            spark.sparkContext.broadcast(Layout(len(factors), summary.shards, frequent, parts)),
+            spark.sparkContext.broadcast(layout),
             Unigrams(summary.tokens, summary.words, factors[1], summary.freed),
             factors,
             spark.read.schema(_NGRAMS).parquet(f"{folder}/ngrams"),
@@ -104,20 +111,27 @@ def train_katz(
     unigrams, layout = _study_vocabulary(vocabulary, order, shard_tokens, max_frequent_words)
     layout = docs.sparkSession.sparkContext.broadcast(layout)
 
-    route = Route(layout.value.shards)
-    dealt = route.deliver(map_texts(texts, partial(_count_ngrams, layout, route), PARCELS, SLICE_BYTES))
-    merged = dealt.groupBy("shard").applyInArrow(
-        lambda parcels: _merge_counts(layout.value, parcels),
-        "shard long, parcel binary, words array<long>, frequencies array<array<long>>",
-    )
-    counts = tabled(merged)
-    factors = {1: unigrams.factors, **_discounts(counts, order)}
+    partial_counts = map_texts(texts, partial(_count_ngrams, layout), layout.value.schema("count"), SLICE_BYTES)
+    shards = in_tasks(partial_counts, layout.value.shards, F.col("shard"), "shard")
+    counts = tabled(shards.applyInArrow(lambda rows: _merge_counts(layout.value, rows), _NGRAMS), ["shard"], "zstd")
+
+    # Tasks know the counts of frequent words only, so the pairs that end in any other word get theirs by a join.
+    word_counts = vocabulary.withColumnRenamed("count", "shorter_count")
+    rare = _partitioned(counts.where("shorter_count = 0").drop("shorter_count").join(word_counts, "word"))
+    release(vocabulary)
+    ngrams = counts.where("shorter_count > 0").unionByName(rare)
+    factors = {1: unigrams.factors, **_discounts(ngrams, order)}
+    return KatzModel(layout, unigrams, factors, ngrams, _contexts(ngrams, layout.value, unigrams, factors))
 
-    last_words = counts.select("shard", F.explode("words").alias("word")).join(vocabulary.hint("shuffle_hash"), "word")
-    by_shard = counts.selectExpr("shard AS shard", "parcel").groupBy("shard").cogroup(last_words.groupBy("shard"))
-    ngrams = tabled(by_shard.applyInArrow(lambda shard, words: _add_word_counts(layout.value, shard, words), _NGRAMS))
-    release(vocabulary, counts)
-    return KatzModel(layout, unigrams, factors, ngrams, _contexts(ngrams, layout, unigrams, factors))
+
+def in_tasks(rows: DataFrame, n_tasks: int, task: Column, *keys: str) -> GroupedData:
+    """Group rows in the task of a given number. Hashing would give some tasks several shards and others none."""
+    n_tasks = min(n_tasks, MAX_TASKS)
+    return rows.withColumn("task", (task % n_tasks).cast("int")).repartitionById(n_tasks, "task").groupBy("task", *keys)
+
+
+def _partitioned(rows: DataFrame) -> DataFrame:
+    return tabled(rows.repartition("shard"), ["shard"], "zstd")
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -139,110 +153,79 @@ def _study_vocabulary(
     too_rare = max((count for count, words in zip(frequencies, listed) if words > max_frequent_words), default=0)
     frequent = vocabulary.where(F.col("count") > too_rare).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    shards = unigrams.tokens // shard_tokens + 1
+    shards, counts = unigrams.tokens // shard_tokens + 1, frequent["count"].to_numpy()
     # No word brings much more than a quarter of a shard's tokens to any one shard.
-    parts = np.minimum(frequent["count"].to_numpy() * 4 // shard_tokens + 1, shards).astype(np.uint64)
-    return unigrams, Layout(order, shards, pd.Index(frequent["word"].to_numpy()), parts[parts > 1])
+    parts = np.minimum(counts * 4 // shard_tokens + 1, shards).astype(np.uint64)
+    return unigrams, Layout(order, shards, pd.Index(frequent["word"].to_numpy()), counts, parts[parts > 1])
 
 
-def _count_ngrams(layout: Broadcast[Layout], route: Route, batch: pa.RecordBatch) -> dict:
+def _count_ngrams(layout: Broadcast[Layout], batch: pa.RecordBatch) -> dict:
     ngrams, _ = layout.value.ngrams(batch["text"])
     examples, counts = tally(ngrams)
-    ngrams = ngrams.take(examples, axis=1)
-    records = np.vstack([ngrams, counts.view(np.uint64)])
-    return route.send(records, layout.value.shards_of(ngrams), packing_order(ngrams))
+    return layout.value.by_shard(ngrams.take(examples, axis=1), count=counts)
 
 
-def _merge_counts(layout: Layout, parcels: pa.Table) -> pa.Table:
-    records = unpack_all(parcels["parcel"])
-    examples, counts = tally(records[:-1], records[-1])
-    ngrams = records[:-1].take(examples, axis=1)
-    frequencies = []
+def _merge_counts(layout: Layout, rows: pa.Table) -> pa.Table:
+    """One shard's n-grams of every order, from the counts of the longest ones in each slice of the corpus."""
+    share_memory_with_numpy()
+    longest, partial_counts = layout.matrix(rows), flattened(rows["count"])
+    levels, shorter = [], None
     for n in range(2, layout.order + 1):
-        own_counts = counts if n == layout.order else tally(ngrams[-n:], counts)[1]
-        frequencies.append(np.bincount(own_counts[own_counts <= MAX_DISCOUNTED + 1], minlength=1))
-    records = np.vstack([ngrams, counts.view(np.uint64)]).take(np.argsort(packing_order(ngrams)), axis=1)
-    words = layout.decode(pd.unique(ngrams[-1]))
-    return pa.table(
-        {"shard": parcels["shard"][:1], "parcel": [pack(records)], "words": [words], "frequencies": [frequencies]}
-    )
+        examples, counts = tally(longest[-n:], partial_counts)
+        sequence = np.lexsort(longest[-n:].take(examples, axis=1)[::-1])
+        ngrams, counts = longest[-n:].take(examples[sequence], axis=1), counts[sequence]
+        home, parts = layout.homes(ngrams[-2])
+        level = {
+            "shard": pa.repeat(rows["shard"][0], len(counts)),
+            "n": np.full(len(counts), n, np.int32),
+            "context": keys_of(ngrams[:-1]),
+            "shorter": keys_of(ngrams[1:-1]),
+            "home": home.astype(np.int32),
+            "parts": parts.astype(np.int32),
+            "word": ngrams[-1].view(np.int64),
+            "count": counts,
+            "shorter_count": layout.counts_of(ngrams[-1]) if n == 2 else shorter.loc[keys_of(ngrams[1:])].to_numpy(),
+        }
+        levels += pa.table(level).to_batches(_BATCH_NGRAMS)
+        if n < layout.order:
+            shorter = pd.Series(counts, keys_of(ngrams))
+    return pa.Table.from_batches(levels)
 
 
-def _discounts(counts: DataFrame, order: int) -> dict[int, np.ndarray]:
-    by_order = counts.selectExpr("posexplode(frequencies) AS (place, own)")
-    by_count = by_order.selectExpr("place + 2 AS n", "posexplode(own) AS (count, ngrams)")
-    frequencies = by_count.groupBy("n", "count").sum("ngrams").collect()
+def _discounts(ngrams: DataFrame, order: int) -> dict[int, np.ndarray]:
+    frequencies = ngrams.where(F.col("count") <= MAX_DISCOUNTED + 1).groupBy("n", "count").agg(F.count("*")).collect()
     return {
-        n: discount_factors({count: ngrams for length, count, ngrams in frequencies if length == n})
+        n: discount_factors({count: distinct for length, count, distinct in frequencies if length == n})
         for n in range(2, order + 1)
     }
 
 
-def _add_word_counts(layout: Layout, shard: pa.Table, words: pa.Table) -> pa.Table:
-    records = unpack_all(shard["parcel"])
-    places = pd.Index(layout.encode(words["word"].to_numpy().view(np.uint64))).get_indexer(records[-2])
-    word_counts = words["count"].to_numpy()[places].view(np.uint64)
-    return pa.table({"shard": shard["shard"], "parcel": [pack(np.vstack([records, word_counts]))]})
-
-
-def ngram_levels(parcel: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A shard's distinct n-grams of each order from 2 up, with their counts and those of their last words."""
-    records = unpack(parcel)
-    longest, (counts, word_counts) = records[:-2], records[-2:].view(np.int64)
-    for n in range(2, len(longest)):
-        examples, own_counts = tally(longest[-n:], counts)
-        yield longest[-n:].take(examples, axis=1), own_counts, word_counts[examples]
-    yield longest, counts, word_counts
+def _contexts(ngrams: DataFrame, layout: Layout, unigrams: Unigrams, factors: dict[int, np.ndarray]) -> DataFrame:
+    """Each context's weight: the mass it frees, over the mass its shorter context gives to the words unseen in it."""
+    by_order = F.lit([own.tolist() for own in factors.values()])
 
+    def discounted(count: str, n: Column) -> Column:
+        return F.col(count) * by_order[n - 1][F.least(count, F.lit(MAX_DISCOUNTED + 1)).cast("int")]
 
-def _contexts(
-    ngrams: DataFrame, layout: Broadcast[Layout], unigrams: Unigrams, factors: dict[int, np.ndarray]
-) -> DataFrame:
-    """Each context's weight: the mass it frees, over the mass its shorter context gives to the words unseen in it."""
-    described = "context long, shorter long, home long, parts long, total long, freed double, covered double"
-    partial_sums = ngrams.select("parcel").mapInArrow(partial(_sum_contexts, layout, factors), described)
-    sums = (F.sum(name).alias(name) for name in ("total", "freed", "covered"))
-    contexts = partial_sums.groupBy("context", "shorter", "home", "parts").agg(*sums)
+    contexts = ngrams.groupBy("context", "shorter", "home", "parts").agg(
+        F.sum("count").alias("total"),
+        F.sum(F.col("count") - discounted("count", F.col("n"))).alias("freed"),
+        F.sum(discounted("shorter_count", F.col("n") - 1)).alias("covered"),
+    )
     contexts = contexts.selectExpr("*", "total + int(freed = 0) AS denominator")
-    if layout.value.order > 2:
+    if layout.order > 2:
         contexts = tabled(contexts)
         known = lookup(contexts, contexts.selectExpr("context AS shorter", "denominator AS whole"), ["shorter"])
     else:
         known = contexts.selectExpr("*", "NULL AS whole")
-    weighted = known.selectExpr(
-        f"explode(transform(sequence(home, home + parts - 1), part -> part % {layout.value.shards})) AS shard",
+    weighted = known.withColumn("whole", F.expr(f"coalesce(whole, {unigrams.denominator}L)")).selectExpr(
+        f"explode(transform(sequence(home, home + parts - 1), part -> part % {layout.shards})) AS shard",
         "context",
         "total",
         "denominator",
-        f"IF(freed = 0, 1, freed) / denominator / (1 - covered / coalesce(whole, {unigrams.denominator})) AS backoff",
+        "whole AS shorter_denominator",
+        "IF(freed = 0, 1, freed) / denominator / (1 - covered / whole) AS backoff",
     )
-    weighted = tabled(weighted)
+    weighted = _partitioned(weighted)
     release(contexts)
     return weighted
-
-
-def _sum_contexts(
-    layout: Broadcast[Layout], factors: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for parcel in (parcel.as_py() for batch in batches for parcel in batch["parcel"]):
-        shorter = None
-        for ngrams, counts, word_counts in ngram_levels(parcel):
-            n = len(ngrams)
-            shorter_counts = word_counts if shorter is None else shorter.loc[keys_of(ngrams[1:])].to_numpy()
-            numbers, contexts = pd.factorize(keys_of(ngrams[:-1]))
-            examples = np.empty(len(contexts), np.int64)
-            examples[numbers] = np.arange(len(numbers))
-            home, parts = layout.value.homes(ngrams[-2, examples])
-            yield pa.record_batch(
-                {
-                    "context": contexts,
-                    "shorter": keys_of(ngrams[1:-1].take(examples, axis=1)),
-                    "home": home.view(np.int64),
-                    "parts": parts.view(np.int64),
-                    "total": np.bincount(numbers, counts).astype(np.int64),
-                    "freed": np.bincount(numbers, counts - discounted(counts, factors[n])),
-                    "covered": np.bincount(numbers, discounted(shorter_counts, factors[n - 1])),
-                }
-            )
-            if n < layout.value.order:
-                shorter = pd.Series(counts, keys_of(ngrams))

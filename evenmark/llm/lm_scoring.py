@@ -16,13 +16,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from evenmark.llm.arrays import mix
-from evenmark.llm.good_turing import Unigrams, discounted
-from evenmark.llm.katz import SHARD_TOKENS, SLICE_BYTES, KatzModel, ngram_levels
-from evenmark.llm.ngrams import Layout, keys_of, packing_order
-from evenmark.llm.parcels import PARCELS, Route, unpack, unpack_all
+from evenmark.llm.arrays import extend_hash
+from evenmark.llm.good_turing import MAX_DISCOUNTED, Unigrams
+from evenmark.llm.katz import SHARD_TOKENS, SLICE_BYTES, KatzModel, in_tasks
+from evenmark.llm.ngrams import Layout, flattened, keys_of
 from evenmark.llm.sieve import Sieve
-from evenmark.llm.tasks import ids_and_texts, map_texts
+from evenmark.llm.tasks import ids_and_texts, map_texts, share_memory_with_numpy
 from evenmark.operators.joins import lookup
 from evenmark.workspace import tabled
 
@@ -34,7 +33,7 @@ _PLANNING_SHARE = 1 / 32
 # Partial scores travel as whole multiples of this, so that they add up to the same total in any order.
 _SCORE_UNIT = 2.0**-32
 
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_PARTIAL_SCORES = ("doc_id", "n_tokens", "n_known", "base_score", "score")
 
 
 def score_documents(model: KatzModel, docs: DataFrame, task_tokens: int = TASK_TOKENS) -> DataFrame:
@@ -62,16 +61,15 @@ def score_documents(model: KatzModel, docs: DataFrame, task_tokens: int = TASK_T
 def _score_by_id(model: KatzModel, docs: DataFrame, task_tokens: int) -> DataFrame:
     """Like :func:`score_documents`, for rows that each have an id of their own."""
     layout, unigrams, factors = model.layout, model.unigrams, model.factors
-    outward = Route(layout.value.shards)
+    shards = layout.value.shards
 
-    def route(rows: DataFrame) -> DataFrame:
-        return outward.deliver(map_texts(rows, partial(_send_tokens, layout, outward), PARCELS, SLICE_BYTES))
+    def tokens_by_shard(rows: DataFrame) -> DataFrame:
+        return map_texts(rows, partial(_list_tokens, layout), layout.value.schema("doc_id"), SLICE_BYTES)
 
-    load = (F.sum("records") / _PLANNING_SHARE / task_tokens).alias("load")
-    loads = tabled(route(docs.sample(_PLANNING_SHARE, seed=0)).groupBy("shard").agg(load))
-    total_load = loads.agg(F.sum("load")).first()[0] or 0
-    n_tasks, back = max(outward.shards, math.ceil(total_load)), Route(int(4 * total_load) + 1)
-    copied = loads.where("load > 1").select("shard", F.ceil("load").alias("copies"))
+    load = (F.sum(F.size("doc_id")) / _PLANNING_SHARE / task_tokens).alias("load")
+    loads = tabled(tokens_by_shard(docs.sample(_PLANNING_SHARE, seed=0)).groupBy("shard").agg(load))
+    n_tasks = max(shards, math.ceil(loads.agg(F.sum("load")).first()[0] or 0))
+    copied = loads.where("load > 1").selectExpr("shard", "int(ceil(load)) AS copies")
 
     def with_copies(rows: DataFrame) -> DataFrame:
         return rows.join(copied, "shard", "left").fillna({"copies": 1})
@@ -80,88 +78,86 @@ def _score_by_id(model: KatzModel, docs: DataFrame, task_tokens: int) -> DataFra
         return with_copies(rows).selectExpr("* EXCEPT (copies)", "explode(sequence(0, copies - 1)) AS copy")
 
     def by_task(rows: DataFrame) -> GroupedData:
-        # Hashing would give some tasks several shards and others none.
-        numbered = rows.withColumn("task", F.expr(f"int((shard * {n_tasks} DIV {outward.shards} + copy) % {n_tasks})"))
-        return numbered.repartitionById(n_tasks, "task").groupBy("task", "shard", "copy")
-
-    tokens = with_copies(route(docs)).selectExpr("shard", "parcel", "pmod(xxhash64(parcel), copies) AS copy")
-    parcels = tokens.withColumn("is_model", F.lit(False)).unionByName(
-        to_each_copy(model.ngrams).withColumn("is_model", F.lit(True))
+        return in_tasks(rows, n_tasks, F.expr(f"shard * {n_tasks}L DIV {shards} + copy"), "shard", "copy")
+
+    own_copy = "int(pmod(xxhash64(doc_id), copies)) AS copy"
+    tokens = with_copies(tokens_by_shard(docs)).selectExpr("* EXCEPT (copies)", own_copy)
+    # Every task knows the counts of the frequent words, so those need not be shuffled with each pair.
+    is_known = f"n = 2 AND word >= 0 AND word < {len(layout.value.frequent)}"
+    ngrams = model.ngrams.selectExpr(
+        "shard", "n", "context", "word", "count", f"IF({is_known}, 0, shorter_count) AS shorter_count"
+    )
+    with_contexts = tokens.unionByName(to_each_copy(model.contexts), allowMissingColumns=True)
+    tasks = by_task(with_contexts).cogroup(by_task(to_each_copy(ngrams)))
+    partial_scores = tasks.applyInArrow(
+        lambda rows, seen: _score_shard(layout.value, unigrams, factors, rows, seen),
+        ", ".join(f"{name} long" for name in _PARTIAL_SCORES),
+    )
+    return partial_scores.groupBy("doc_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
+        *((-F.sum(name) * _SCORE_UNIT).alias(name) for name in ("base_score", "score")),
     )
-    tasks = by_task(parcels).cogroup(by_task(to_each_copy(model.contexts)))
-    partial_scores = tasks.applyInArrow(lambda own, known: _score_shard(unigrams, factors, back, own, known), PARCELS)
-    return back.deliver(partial_scores).groupBy("shard").applyInArrow(_add_up, _SCORES)
 
 
 class _Shard:
     """One shard of a model, in memory."""
 
-    def __init__(self, unigrams: Unigrams, factors: dict[int, np.ndarray], parcels: list[bytes], contexts: pa.Table):
+    def __init__(self, layout: Layout, factors: dict[int, np.ndarray], ngrams: pa.Table, contexts: pa.Table):
         self._contexts = pd.Index(contexts["context"].to_numpy())
         # A key that is not found has the place -1, so each array ends in the value for something unseen.
         self._totals = np.append(contexts["total"].to_numpy(), 0)
         self._log_backoffs = np.append(np.log10(contexts["backoff"].to_numpy()), 0)
-        self._seen: dict[int, tuple[pd.Index, np.ndarray]] = {}
-        for ngrams, counts, word_counts in (level for parcel in parcels for level in ngram_levels(parcel)):
-            denominators = contexts["denominator"].to_numpy()[self._places(ngrams[:-1])]
-            probabilities = discounted(counts, factors[len(ngrams)]) / denominators
-            gains = np.log10(probabilities) - unigrams.log_probability(word_counts)
-            self._seen[len(ngrams)] = pd.Index(keys_of(ngrams)), np.append(gains, np.nan)
+        scales = contexts["shorter_denominator"].to_numpy() / contexts["denominator"].to_numpy()
+        by_order = np.stack(list(factors.values()))
+
+        def discounted(counts: np.ndarray, n: np.ndarray) -> np.ndarray:
+            return counts * by_order[n - 1, np.minimum(counts, MAX_DISCOUNTED + 1)]
+
+        keys, gains = [np.zeros(0, np.int64)], []
+        for batch in ngrams.select(["n", "context", "word", "count", "shorter_count"]).to_batches():
+            n, context, word, count, shorter_count = (column.to_numpy() for column in batch.columns)
+            shorter_count = np.where(shorter_count > 0, shorter_count, layout.counts_of(word.view(np.uint64)))
+            ratios = discounted(count, n) / discounted(shorter_count, n - 1)
+            gains.append(np.log10(ratios * scales[self._contexts.get_indexer(context)]))
+            keys.append(_pair_keys(context, word))
+        self._seen, self._gains = pd.Index(np.concatenate(keys)), np.concatenate([*gains, [np.nan]])
 
     def totals(self, contexts: np.ndarray) -> np.ndarray:
         """How often each context occurred in training."""
-        return self._totals[self._places(contexts)]
+        return self._totals[self._contexts.get_indexer(keys_of(contexts))]
 
     def gains(self, ngrams: np.ndarray) -> np.ndarray:
         """The log10 of how much more probable each last word is in its context than alone."""
         if len(ngrams) == 1:
             return np.zeros(ngrams.shape[1])
-        keys, known_gains = self._seen.get(len(ngrams), (pd.Index([], np.int64), np.array([np.nan])))
-        gains = known_gains[keys.get_indexer(keys_of(ngrams))]
-        unseen = np.flatnonzero(np.isnan(gains))
-        backing_off = ngrams.take(unseen, axis=1)
-        gains[unseen] = self._log_backoffs[self._places(backing_off[:-1])] + self.gains(backing_off[1:])
-        return gains
+        contexts = keys_of(ngrams[:-1])
+        over_shorter = self._gains[self._seen.get_indexer(_pair_keys(contexts, ngrams[-1]))]
+        unseen = np.isnan(over_shorter)
+        over_shorter[unseen] = self._log_backoffs[self._contexts.get_indexer(contexts[unseen])]
+        return over_shorter + self.gains(ngrams[1:])
+
 
-    def _places(self, contexts: np.ndarray) -> np.ndarray:
-        return self._contexts.get_indexer(keys_of(contexts))
+def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return extend_hash(contexts.view(np.uint64), words.view(np.uint64)).view(np.int64)
 
 
-def _send_tokens(layout: Broadcast[Layout], outward: Route, batch: pa.RecordBatch) -> dict:
+def _list_tokens(layout: Broadcast[Layout], batch: pa.RecordBatch) -> dict:
     ngrams, lengths = layout.value.ngrams(batch["text"])
-    ids = np.repeat(batch["doc_id"].to_numpy().view(np.uint64), lengths)
-    return outward.send(np.vstack([ngrams, ids]), layout.value.shards_of(ngrams), packing_order(ngrams))
+    return layout.value.by_shard(ngrams, doc_id=np.repeat(batch["doc_id"].to_numpy(), lengths))
 
 
 def _score_shard(
-    unigrams: Unigrams, factors: dict[int, np.ndarray], back: Route, parcels: pa.Table, contexts: pa.Table
+    layout: Layout, unigrams: Unigrams, factors: dict[int, np.ndarray], rows: pa.Table, seen: pa.Table
 ) -> pa.Table:
-    is_model = parcels["is_model"].to_numpy()
-    shard = _Shard(unigrams, factors, parcels["parcel"].filter(is_model).to_pylist(), contexts)
-    parts = [np.zeros((5, 0), np.uint64)]
-    for row in np.flatnonzero(~is_model):
-        records = unpack(parcels["parcel"][row].as_py())
-        ngrams, (docs, ids) = records[:-1], pd.factorize(records[-1])
+    """What one shard adds to each document's figures. ``rows`` are its tokens and contexts, ``seen`` its n-grams."""
+    share_memory_with_numpy()
+    is_context = rows["context"].is_valid().to_numpy()
+    shard = _Shard(layout, factors, seen, rows.drop_columns([*layout.places, "doc_id"]).filter(is_context))
+    parts = [np.zeros((len(_PARTIAL_SCORES), 0), np.int64)]
+    for tokens in (rows.slice(row, 1) for row in np.flatnonzero(~is_context)):
+        ngrams, (docs, ids) = layout.matrix(tokens), pd.factorize(flattened(tokens["doc_id"]), sort=True)
         counts = shard.totals(ngrams[-2:-1])
         scores = (unigrams.log_baseline(counts), unigrams.log_probability(counts) + shard.gains(ngrams))
         sums = [np.bincount(docs, weights) for weights in (None, counts > 0, *(-s / _SCORE_UNIT for s in scores))]
-        parts.append(np.vstack([ids, np.rint(sums).astype(np.int64).view(np.uint64)]))
-    records = np.concatenate(parts, axis=1)
-    return pa.table(back.send(records, mix(records[0]) % back.shards, records[0] & 0xFFFFFFFF))
-
-
-def _add_up(parcels: pa.Table) -> pa.Table:
-    records = unpack_all(parcels["parcel"]).view(np.int64)
-    docs, ids = pd.factorize(records[0])
-    n_tokens, n_known, base_score, score = sums = np.zeros((4, len(ids)), np.int64)
-    for total, values in zip(sums, records[1:]):
-        np.add.at(total, docs, values)
-    return pa.table(
-        {
-            "doc_id": ids,
-            "n_tokens": n_tokens,
-            "n_known": n_known,
-            "base_score": -base_score * _SCORE_UNIT,
-            "score": -score * _SCORE_UNIT,
-        }
-    )
+        parts.append(np.vstack([ids, np.rint(sums).astype(np.int64)]))
+    return pa.table(dict(zip(_PARTIAL_SCORES, np.concatenate(parts, axis=1))))

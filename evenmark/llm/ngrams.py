@@ -9,8 +9,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from evenmark.llm.arrays import GOLDEN_GAMMA, Ragged, extend_hash, mix, offsets_of, ranges
+from evenmark.llm.arrays import GOLDEN_GAMMA, Ragged, extend_hash, mix, offsets_of, ranges, run_offsets
 from evenmark.llm.words import hashed_words
 
 # Stands for the end of a text as a token, and for its beginning as context.
@@ -39,9 +40,9 @@ def tally(ngrams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     return examples, np.bincount(numbers, counts).astype(np.int64)
 
 
-def packing_order(ngrams: np.ndarray) -> np.ndarray:
-    """A 36-bit sort key that brings n-grams with the same last two words together."""
-    return (ngrams[-2] & 0xFFFFF) << 16 | np.minimum(ngrams[-1], 0xFFFFF) >> 4
+def flattened(arrays: pa.ChunkedArray) -> np.ndarray:
+    """The values of an array column, end to end."""
+    return pc.list_flatten(arrays).to_numpy()
 
 
 @dataclass(frozen=True)
@@ -50,15 +51,21 @@ class Layout:
 
     An n-gram belongs to the shard of its last word but one. That keeps it together with every shorter n-gram and
     context to which it can back off. A word too frequent for one shard has several ``parts``, in consecutive
-    shards, and the last word picks among them. The ``frequent`` words are written as their rank, which compresses
-    well, and all others as their hash.
+    shards, and the last word picks among them. The ``frequent`` words, whose ``counts`` every task knows, are written
+    as their rank, which compresses well, and all others as their hash.
     """
 
     order: int
     shards: int
     frequent: pd.Index
+    counts: np.ndarray
     parts: np.ndarray
 
+    @property
+    def places(self) -> list[str]:
+        """The column names of an n-gram's words, oldest first."""
+        return [f"word_{place + 1}" for place in range(self.order)]
+
     def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each token, and how many tokens each text has."""
         tokens = tokens_of(texts)
@@ -71,10 +78,11 @@ class Layout:
         ranks = self.frequent.get_indexer(hashes.view(np.int64))
         return np.where(ranks >= 0, ranks.view(np.uint64), hashes)
 
-    def decode(self, codes: np.ndarray) -> np.ndarray:
-        hashes, ranked = codes.astype(np.int64), codes < len(self.frequent)
-        hashes[ranked] = self.frequent.values[codes[ranked]]
-        return hashes
+    def counts_of(self, words: np.ndarray) -> np.ndarray:
+        """How often training saw each frequent word, and 0 for any other."""
+        counts, ranked = np.zeros(len(words), np.int64), words < len(self.counts)
+        counts[ranked] = self.counts[words[ranked]]
+        return counts
 
     def homes(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of each word, and over how many it is spread."""
@@ -83,3 +91,26 @@ class Layout:
     def shards_of(self, ngrams: np.ndarray) -> np.ndarray:
         first, parts = self.homes(ngrams[-2])
         return (first + mix(ngrams[-1]) % parts) % self.shards
+
+    def by_shard(self, ngrams: np.ndarray, **columns: np.ndarray) -> dict:
+        """A row for each ``shard``, with an array for each place of its n-grams and for each further column.
+
+        In a shuffle, a row for each n-gram would cost several times its text. N-grams with the same last two words
+        lie together, which Spark's compression turns to account.
+        """
+        shards = self.shards_of(ngrams)
+        sequence = np.argsort(shards << 36 | (ngrams[-2] & 0xFFFFF) << 16 | np.minimum(ngrams[-1], 0xFFFF))
+        runs = run_offsets(shards[sequence]).astype(np.int32)
+        arrays = {
+            name: pa.ListArray.from_arrays(runs, values[sequence].view(np.int64))
+            for name, values in (*zip(self.places, ngrams), *columns.items())
+        }
+        return {"shard": shards[sequence[runs[:-1]]].astype(np.int32), **arrays}
+
+    def schema(self, *columns: str) -> str:
+        """The columns that :meth:`by_shard` gives."""
+        return ", ".join(["shard int", *(f"{name} array<long>" for name in (*self.places, *columns))])
+
+    def matrix(self, rows: pa.Table) -> np.ndarray:
+        """All n-grams in some rows of :meth:`by_shard`."""
+        return np.stack([flattened(rows[name]) for name in self.places]).view(np.uint64)

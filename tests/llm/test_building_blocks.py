@@ -1,18 +1,20 @@
-"""Words, parcels, sieves and components, each against its plain definition."""
+"""Words, n-grams, sieves and components, each against its plain definition."""
 
 import random
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from evenmark.llm import parcels, sieve
+from evenmark.llm import sieve
 from evenmark.llm.arrays import text_slices
 from evenmark.llm.components import LINKS, connected_components
-from evenmark.llm.tasks import map_texts, prepare_session, text_column
+from evenmark.llm.ngrams import Layout, flattened
+from evenmark.llm.tasks import map_texts, text_column
 from evenmark.llm.words import hashed_words
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import cluttered, documents
@@ -44,16 +46,17 @@ def test_tasks_get_valid_texts_even_from_broken_bytes(spark):
     assert rows_of(map_texts(broken, lambda batch: batch.to_pydict(), "text string")) == expected
 
 
-@pytest.mark.parametrize("fan_out", [3, 2048], ids=["through relays", "directly"])
-def test_parcels_deliver_every_record_to_its_shard(spark, monkeypatch, fan_out):
-    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
-    prepare_session(spark)
-    fields, route = np.random.default_rng(0).integers(0, 2**64, (3, 500), np.uint64), parcels.Route(20)
-    sent = pa.table(route.send(fields, fields[0] % 20))
-    delivered = rows_of(route.deliver(spark.createDataFrame(sent)))
-    assert len(sent) <= fan_out and [shard for shard, *_ in delivered] == list(range(20))
-    for shard, _, parcel in delivered:
-        assert sorted(parcels.unpack(parcel).T.tolist()) == sorted(fields.T[fields[0] % 20 == shard].tolist())
+def test_every_ngram_is_listed_once_under_its_shard(spark):
+    layout = Layout(2, 20, pd.Index([7]), np.array([100]), np.array([4], np.uint64))
+    ngrams = np.random.default_rng(0).integers(0, 2**64, (2, 500), np.uint64)
+    ngrams[0, :100] = 0
+    listed = pa.table(layout.by_shard(ngrams, number=np.arange(500)))
+    rows = spark.createDataFrame(listed, layout.schema("number")).repartition(3).toArrow()
+    numbers = flattened(rows["number"])
+    assert sorted(numbers) == list(range(500)) and (layout.matrix(rows) == ngrams[:, numbers]).all()
+    assert sorted(rows["shard"].to_pylist()) == list(range(20)) and len(set(layout.shards_of(ngrams[:, :100]))) == 4
+    for row in rows.to_pylist():
+        assert set(layout.shards_of(ngrams[:, row["number"]])) == {row["shard"]}
 
 
 @pytest.mark.parametrize("max_rows", [1, 1 << 20], ids=["overfull", "sparse"])

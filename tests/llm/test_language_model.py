@@ -4,11 +4,12 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 
 import pytest
 
-from evenmark.llm import parcels
+from evenmark.llm import katz
 from evenmark.llm.good_turing import discount_factors
 from evenmark.llm.katz import KatzModel, train_katz
 from evenmark.llm.lm_scoring import score_documents
@@ -74,7 +75,7 @@ def texts():
     [(2, {}), (2, {"shard_tokens": 400, "max_frequent_words": 50}), (3, {"shard_tokens": 700}), (4, {})],
 )
 def test_scores_equal_the_plain_recursion_however_the_model_is_stored(spark, texts, monkeypatch, order, storage):
-    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 5)
+    monkeypatch.setattr(katz, "MAX_TASKS", 5)
     training = [text for n, text in enumerate(texts) if n % 4 != 1]
     model = train_katz(cluttered(documents(spark, enumerate(training))), order, **storage)
     scored = score_documents(model, cluttered(documents(spark, enumerate(texts))), task_tokens=200)
@@ -92,6 +93,22 @@ def test_scores_equal_the_plain_recursion_however_the_model_is_stored(spark, tex
         assert sum(probability(context, word) for word in known) + unseen == pytest.approx(1, abs=1e-12)
 
 
+def test_counts_and_weights_are_columns_of_partitioned_tables(spark, texts):
+    model = train_katz(documents(spark, enumerate(texts)), order=3, shard_tokens=2000, max_frequent_words=50)
+    counts = Counter(ngram for text in texts for n in (1, 2, 3) for ngram in ngrams_of(text, n))
+    expected = sorted((len(ngram), count, counts[ngram[1:]]) for ngram, count in counts.items() if len(ngram) > 1)
+    assert rows_of(model.ngrams, "n", "count", "shorter_count") == expected
+    for table in (model.ngrams, model.contexts):
+        assert len({re.search("/shard=([0-9]+)/", path)[1] for path in table.inputFiles()}) == model.layout.value.shards
+
+
+def test_scores_come_from_the_weights_in_the_table(spark):
+    model, docs = train_katz(documents(spark, [(1, "a b c")])), documents(spark, [(1, "a b c"), (2, "a c")])
+    tenfold = replace(model, contexts=model.contexts.withColumn("backoff", model.contexts["backoff"] * 10))
+    before, after = (rows_of(score_documents(each, docs), "doc_id", "score") for each in (model, tenfold))
+    assert [new - old for (_, old), (_, new) in zip(before, after)] == pytest.approx([0, 1], abs=1e-8)
+
+
 def test_the_query_matches_its_sql_and_beats_word_counts_on_held_out_texts(spark, sample_dir, tmp_path):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     training_ids = docs.where("crc32(string(doc_id)) % 5 != 1").select("doc_id")
