@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from evenmark.llm.arrays import text_slices
 from evenmark.llm.good_turing import MAX_DISCOUNTED, Unigrams, discount_factors
-from evenmark.llm.ngrams import Layout, flattened, keys_of, tally, tokens_of
+from evenmark.llm.ngrams import Layout, flattened, keys_of, pair_order, tally, tokens_of
 from evenmark.llm.tasks import MEGABYTE, map_texts, share_memory_with_numpy
 from evenmark.operators.joins import lookup
 from evenmark.workspace import release, tabled
@@ -172,7 +172,7 @@ def _merge_counts(layout: Layout, rows: pa.Table) -> pa.Table:
     levels, shorter = [], None
     for n in range(2, layout.order + 1):
         examples, counts = tally(longest[-n:], partial_counts)
-        sequence = np.lexsort(longest[-n:].take(examples, axis=1)[::-1])
+        sequence = np.argsort(pair_order(longest[-2:].take(examples, axis=1)))
         ngrams, counts = longest[-n:].take(examples[sequence], axis=1), counts[sequence]
         home, parts = layout.homes(ngrams[-2])
         level = {

@@ -7,7 +7,6 @@ the model's order.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -23,9 +22,11 @@ from evenmark.llm.ngrams import Layout, flattened, keys_of
 from evenmark.llm.sieve import Sieve
 from evenmark.llm.tasks import ids_and_texts, map_texts, share_memory_with_numpy
 from evenmark.operators.joins import lookup
-from evenmark.workspace import tabled
+from evenmark.operators.reshape import stack
+from evenmark.workspace import release, tabled
 
-TASK_TOKENS = 4 * SHARD_TOKENS
+TASK_TOKENS = 2 * SHARD_TOKENS
+PASSES = 2
 
 # The load of each shard is estimated from this share of the rows. That only divides the work; all rows are scored.
 _PLANNING_SHARE = 1 / 32
@@ -36,52 +37,64 @@ _SCORE_UNIT = 2.0**-32
 _PARTIAL_SCORES = ("doc_id", "n_tokens", "n_known", "base_score", "score")
 
 
-def score_documents(model: KatzModel, docs: DataFrame, task_tokens: int = TASK_TOKENS) -> DataFrame:
+def score_documents(
+    model: KatzModel, docs: DataFrame, task_tokens: int = TASK_TOKENS, passes: int = PASSES
+) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens`` with the end, ``n_known`` to the model, and two log10 probabilities.
 
     ``score`` is the model's, and ``base_score`` that of :meth:`Unigrams.log_baseline`. Both are always finite. A
     null text is empty. Each row is scored by its own text, whether its id is null or repeated. Texts of any length
     count whole, other columns are ignored, and an empty table gives an empty result. A shard with more than
-    ``task_tokens`` to score is copied to several tasks.
+    ``task_tokens`` to score is copied to several tasks. The shards take turns in so many ``passes``. Each reads the
+    texts again, but frees its shuffle files for the next, and is not repeated if an executor is lost later.
     """
     docs = ids_and_texts(docs)
     ambiguous = tabled(docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"))
     if ambiguous.isEmpty():
-        return _score_by_id(model, docs, task_tokens)
+        return _score_by_id(model, docs, task_tokens, passes)
 
     # Scores find their way back by id. Where that does not tell the row, a hash of the text stands in for it.
     sieve = Sieve(ambiguous)
     hashed = sieve.passing(docs, ["doc_id"]).withColumn("text_hash", F.xxhash64("text"))
     texts = tabled(hashed.selectExpr("text_hash AS doc_id", "text").dropDuplicates(["doc_id"]))
-    by_text = _score_by_id(model, texts, task_tokens).withColumnRenamed("doc_id", "text_hash")
-    by_id = _score_by_id(model, sieve.stopped(docs, ["doc_id"]), task_tokens)
+    by_text = _score_by_id(model, texts, task_tokens, passes).withColumnRenamed("doc_id", "text_hash")
+    by_id = _score_by_id(model, sieve.stopped(docs, ["doc_id"]), task_tokens, passes)
     return by_id.unionByName(lookup(hashed.drop("text"), by_text, ["text_hash"]).drop("text_hash"))
 
 
-def _score_by_id(model: KatzModel, docs: DataFrame, task_tokens: int) -> DataFrame:
+def _score_by_id(model: KatzModel, docs: DataFrame, task_tokens: int, passes: int) -> DataFrame:
     """Like :func:`score_documents`, for rows that each have an id of their own."""
+    shards = range(model.layout.value.shards)
+    sampled = _tokens_by_shard(model.layout, docs.sample(_PLANNING_SHARE, seed=0), shards)
+    load = F.sum(F.size("doc_id")) / _PLANNING_SHARE / task_tokens
+    loads = tabled(sampled.groupBy("shard").agg(load.alias("load")))
+    step = math.ceil(len(shards) / passes)
+    partial_scores = [tabled(_score_pass(model, docs, shards[first : first + step], loads)) for first in shards[::step]]
+    release(loads)
+    counts = (F.sum(name).alias(name) for name in ("n_tokens", "n_known"))
+    scores = ((-F.sum(name) * _SCORE_UNIT).alias(name) for name in ("base_score", "score"))
+    return stack(partial_scores).groupBy("doc_id").agg(*counts, *scores)
+
+
+def _score_pass(model: KatzModel, docs: DataFrame, shards: range, loads: DataFrame) -> DataFrame:
+    """What each of some shards adds to each document. Only their partitions of the model are read."""
     layout, unigrams, factors = model.layout, model.unigrams, model.factors
-    shards = layout.value.shards
-
-    def tokens_by_shard(rows: DataFrame) -> DataFrame:
-        return map_texts(rows, partial(_list_tokens, layout), layout.value.schema("doc_id"), SLICE_BYTES)
-
-    load = (F.sum(F.size("doc_id")) / _PLANNING_SHARE / task_tokens).alias("load")
-    loads = tabled(tokens_by_shard(docs.sample(_PLANNING_SHARE, seed=0)).groupBy("shard").agg(load))
-    n_tasks = max(shards, math.ceil(loads.agg(F.sum("load")).first()[0] or 0))
+    in_pass = F.col("shard").between(shards[0], shards[-1])
+    n_tasks = max(len(shards), math.ceil(loads.where(in_pass).agg(F.sum("load")).first()[0] or 0))
     copied = loads.where("load > 1").selectExpr("shard", "int(ceil(load)) AS copies")
 
     def with_copies(rows: DataFrame) -> DataFrame:
-        return rows.join(copied, "shard", "left").fillna({"copies": 1})
+        return rows.where(in_pass).join(copied, "shard", "left").fillna({"copies": 1})
 
     def to_each_copy(rows: DataFrame) -> DataFrame:
         return with_copies(rows).selectExpr("* EXCEPT (copies)", "explode(sequence(0, copies - 1)) AS copy")
 
     def by_task(rows: DataFrame) -> GroupedData:
-        return in_tasks(rows, n_tasks, F.expr(f"shard * {n_tasks}L DIV {shards} + copy"), "shard", "copy")
+        task = F.expr(f"(shard - {shards[0]}) * {n_tasks}L DIV {len(shards)} + copy")
+        return in_tasks(rows, n_tasks, task, "shard", "copy")
 
     own_copy = "int(pmod(xxhash64(doc_id), copies)) AS copy"
-    tokens = with_copies(tokens_by_shard(docs)).selectExpr("* EXCEPT (copies)", own_copy)
+    tokens = with_copies(_tokens_by_shard(layout, docs, shards)).selectExpr("* EXCEPT (copies)", own_copy)
     # Every task knows the counts of the frequent words, so those need not be shuffled with each pair.
     is_known = f"n = 2 AND word >= 0 AND word < {len(layout.value.frequent)}"
     ngrams = model.ngrams.selectExpr(
@@ -89,14 +102,10 @@ def _score_by_id(model: KatzModel, docs: DataFrame, task_tokens: int) -> DataFra
     )
     with_contexts = tokens.unionByName(to_each_copy(model.contexts), allowMissingColumns=True)
     tasks = by_task(with_contexts).cogroup(by_task(to_each_copy(ngrams)))
-    partial_scores = tasks.applyInArrow(
+    return tasks.applyInArrow(
         lambda rows, seen: _score_shard(layout.value, unigrams, factors, rows, seen),
         ", ".join(f"{name} long" for name in _PARTIAL_SCORES),
     )
-    return partial_scores.groupBy("doc_id").agg(
-        *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
-        *((-F.sum(name) * _SCORE_UNIT).alias(name) for name in ("base_score", "score")),
-    )
 
 
 class _Shard:
@@ -141,9 +150,16 @@ def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return extend_hash(contexts.view(np.uint64), words.view(np.uint64)).view(np.int64)
 
 
-def _list_tokens(layout: Broadcast[Layout], batch: pa.RecordBatch) -> dict:
-    ngrams, lengths = layout.value.ngrams(batch["text"])
-    return layout.value.by_shard(ngrams, doc_id=np.repeat(batch["doc_id"].to_numpy(), lengths))
+def _tokens_by_shard(layout: Broadcast[Layout], docs: DataFrame, shards: range) -> DataFrame:
+    """The tokens that belong to some shards, each with its context and its ``doc_id``."""
+
+    def list_tokens(batch: pa.RecordBatch) -> dict:
+        ngrams, lengths = layout.value.ngrams(batch["text"])
+        ids, own = np.repeat(batch["doc_id"].to_numpy(), lengths), layout.value.shards_of(ngrams)
+        wanted = np.flatnonzero((own >= shards.start) & (own < shards.stop))
+        return layout.value.by_shard(ngrams.take(wanted, axis=1), doc_id=ids[wanted])
+
+    return map_texts(docs, list_tokens, layout.value.schema("doc_id"), SLICE_BYTES)
 
 
 def _score_shard(

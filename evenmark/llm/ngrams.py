@@ -40,6 +40,11 @@ def tally(ngrams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     return examples, np.bincount(numbers, counts).astype(np.int64)
 
 
+def pair_order(ngrams: np.ndarray) -> np.ndarray:
+    """A 36-bit sort key that brings n-grams with the same last two words together, so that they compress well."""
+    return (ngrams[-2] & 0xFFFFF) << 16 | np.minimum(ngrams[-1], 0xFFFF)
+
+
 def flattened(arrays: pa.ChunkedArray) -> np.ndarray:
     """The values of an array column, end to end."""
     return pc.list_flatten(arrays).to_numpy()
@@ -95,11 +100,10 @@ class Layout:
     def by_shard(self, ngrams: np.ndarray, **columns: np.ndarray) -> dict:
         """A row for each ``shard``, with an array for each place of its n-grams and for each further column.
 
-        In a shuffle, a row for each n-gram would cost several times its text. N-grams with the same last two words
-        lie together, which Spark's compression turns to account.
+        In a shuffle, a row for each n-gram would cost several times its text.
         """
         shards = self.shards_of(ngrams)
-        sequence = np.argsort(shards << 36 | (ngrams[-2] & 0xFFFFF) << 16 | np.minimum(ngrams[-1], 0xFFFF))
+        sequence = np.argsort(shards << 36 | pair_order(ngrams))
         runs = run_offsets(shards[sequence]).astype(np.int32)
         arrays = {
             name: pa.ListArray.from_arrays(runs, values[sequence].view(np.int64))
