@@ -100,7 +100,9 @@ def _score_pass(model: KatzModel, docs: DataFrame, shards: range, loads: DataFra
     ngrams = model.ngrams.selectExpr(
         "shard", "n", "context", "word", "count", f"IF({is_known}, 0, shorter_count) AS shorter_count"
     )
-    with_contexts = tokens.unionByName(to_each_copy(model.contexts), allowMissingColumns=True)
+    # Contexts get empty arrays, because Spark takes quadratic time to hand a run of null arrays to Python.
+    no_tokens = dict.fromkeys([*layout.value.places, "doc_id"], F.array().cast("array<long>"))
+    with_contexts = tokens.unionByName(to_each_copy(model.contexts).withColumns(no_tokens), allowMissingColumns=True)
     tasks = by_task(with_contexts).cogroup(by_task(to_each_copy(ngrams)))
     return tasks.applyInArrow(
         lambda rows, seen: _score_shard(layout.value, unigrams, factors, rows, seen),
