@@ -3,7 +3,7 @@
 Each token is sent, with its context, to the one shard that holds everything it can back off to. There the recursion
 gives its probability relative to that of the word alone. A word's own probability is added in the word's shard,
 which the next token visits; the beginning of a text stands in for its end. So a token makes one trip, whatever
-the model's order.
+the model's order. Each task sums its tokens by document, and sends those partial scores back to groups of documents.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from evenmark.llm.arrays import extend_hash
+from evenmark.llm.arrays import Ragged, extend_hash, mix, run_offsets
 from evenmark.llm.good_turing import MAX_DISCOUNTED, Unigrams
 from evenmark.llm.katz import SHARD_TOKENS, SLICE_BYTES, KatzModel, in_tasks
 from evenmark.llm.ngrams import Layout, flattened, keys_of
@@ -68,15 +68,18 @@ def _score_by_id(model: KatzModel, docs: DataFrame, task_tokens: int, passes: in
     sampled = _tokens_by_shard(model.layout, docs.sample(_PLANNING_SHARE, seed=0), shards)
     load = F.sum(F.size("doc_id")) / _PLANNING_SHARE / task_tokens
     loads = tabled(sampled.groupBy("shard").agg(load.alias("load")))
+    # A document has at most one partial score per token, so a group gets about half a task's worth or less.
+    groups = max(len(shards), math.ceil(2 * (loads.agg(F.sum("load")).first()[0] or 0)))
     step = math.ceil(len(shards) / passes)
-    partial_scores = [tabled(_score_pass(model, docs, shards[first : first + step], loads)) for first in shards[::step]]
+    turns = (shards[first : first + step] for first in shards[::step])
+    partial_scores = stack([tabled(_score_pass(model, docs, turn, loads, groups)) for turn in turns])
     release(loads)
-    counts = (F.sum(name).alias(name) for name in ("n_tokens", "n_known"))
-    scores = ((-F.sum(name) * _SCORE_UNIT).alias(name) for name in ("base_score", "score"))
-    return stack(partial_scores).groupBy("doc_id").agg(*counts, *scores)
+    by_group = in_tasks(partial_scores, groups, F.col("group"), "group")
+    totals = by_group.applyInArrow(_add_up, ", ".join(f"{name} long" for name in _PARTIAL_SCORES))
+    return totals.withColumns({name: -F.col(name) * _SCORE_UNIT for name in ("base_score", "score")})
 
 
-def _score_pass(model: KatzModel, docs: DataFrame, shards: range, loads: DataFrame) -> DataFrame:
+def _score_pass(model: KatzModel, docs: DataFrame, shards: range, loads: DataFrame, groups: int) -> DataFrame:
     """What each of some shards adds to each document. Only their partitions of the model are read."""
     layout, unigrams, factors = model.layout, model.unigrams, model.factors
     in_pass = F.col("shard").between(shards[0], shards[-1])
@@ -105,8 +108,8 @@ def _score_pass(model: KatzModel, docs: DataFrame, shards: range, loads: DataFra
     with_contexts = tokens.unionByName(to_each_copy(model.contexts).withColumns(no_tokens), allowMissingColumns=True)
     tasks = by_task(with_contexts).cogroup(by_task(to_each_copy(ngrams)))
     return tasks.applyInArrow(
-        lambda rows, seen: _score_shard(layout.value, unigrams, factors, rows, seen),
-        ", ".join(f"{name} long" for name in _PARTIAL_SCORES),
+        lambda rows, seen: _by_group(_score_shard(layout.value, unigrams, factors, rows, seen), groups),
+        ", ".join(["group long", *(f"{name} array<long>" for name in _PARTIAL_SCORES)]),
     )
 
 
@@ -166,7 +169,7 @@ def _tokens_by_shard(layout: Broadcast[Layout], docs: DataFrame, shards: range)
 
 def _score_shard(
     layout: Layout, unigrams: Unigrams, factors: dict[int, np.ndarray], rows: pa.Table, seen: pa.Table
-) -> pa.Table:
+) -> np.ndarray:
     """What one shard adds to each document's figures. ``rows`` are its tokens and contexts, ``seen`` its n-grams."""
     share_memory_with_numpy()
     is_context = rows["context"].is_valid().to_numpy()
@@ -178,4 +181,23 @@ def _score_shard(
         scores = (unigrams.log_baseline(counts), unigrams.log_probability(counts) + shard.gains(ngrams))
         sums = [np.bincount(docs, weights) for weights in (None, counts > 0, *(-s / _SCORE_UNIT for s in scores))]
         parts.append(np.vstack([ids, np.rint(sums).astype(np.int64)]))
-    return pa.table(dict(zip(_PARTIAL_SCORES, np.concatenate(parts, axis=1))))
+    return np.concatenate(parts, axis=1)
+
+
+def _by_group(partial_scores: np.ndarray, groups: int) -> pa.Table:
+    """A row for each ``group`` of documents, with an array for each figure of their partial scores."""
+    own = (mix(partial_scores[0].view(np.uint64)) % groups).view(np.int64)
+    sequence = np.argsort(own, kind="stable")
+    runs = run_offsets(own[sequence]).astype(np.int32)
+    arrays = (pa.ListArray.from_arrays(runs, values[sequence]) for values in partial_scores)
+    return pa.table([own[sequence[runs[:-1]]], *arrays], ["group", *_PARTIAL_SCORES])
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Each document's figures, from all rows of :func:`_by_group` for its group."""
+    share_memory_with_numpy()
+    ids = flattened(rows["doc_id"])
+    sequence = np.argsort(ids)
+    runs = run_offsets(ids[sequence])
+    sums = (Ragged(flattened(rows[name])[sequence], runs).sums() for name in _PARTIAL_SCORES[1:])
+    return pa.table([ids[sequence[runs[:-1]]], *sums], list(_PARTIAL_SCORES))
