@@ -117,7 +117,7 @@ def train_katz(
 
     # Tasks know the counts of frequent words only, so the pairs that end in any other word get theirs by a join.
     word_counts = vocabulary.withColumnRenamed("count", "shorter_count")
-    rare = _partitioned(counts.where("shorter_count = 0").drop("shorter_count").join(word_counts, "word"))
+    rare = _partitioned(counts.where("shorter_count = 0").drop("shorter_count").join(word_counts, "word"), layout.value)
     release(vocabulary)
     ngrams = counts.where("shorter_count > 0").unionByName(rare)
     factors = {1: unigrams.factors, **_discounts(ngrams, order)}
@@ -130,8 +130,8 @@ def in_tasks(rows: DataFrame, n_tasks: int, task: Column, *keys: str) -> Grouped
     return rows.withColumn("task", (task % n_tasks).cast("int")).repartitionById(n_tasks, "task").groupBy("task", *keys)
 
 
-def _partitioned(rows: DataFrame) -> DataFrame:
-    return tabled(rows.repartition("shard"), ["shard"], "zstd")
+def _partitioned(rows: DataFrame, layout: Layout) -> DataFrame:
+    return tabled(rows.repartitionById(min(layout.shards, MAX_TASKS), "shard"), ["shard"], "zstd")
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -226,6 +226,6 @@ def _contexts(ngrams: DataFrame, layout: Layout, unigrams: Unigrams, factors: di
         "whole AS shorter_denominator",
         "IF(freed = 0, 1, freed) / denominator / (1 - covered / whole) AS backoff",
     )
-    weighted = _partitioned(weighted)
+    weighted = _partitioned(weighted, layout)
     release(contexts)
     return weighted
