@@ -132,6 +132,17 @@ def test_rows_that_share_an_id_are_scored_apart_and_a_very_long_text_counts_whol
     assert rows_of(score_documents(model, documents(spark, []))) == []
 
 
+def test_partial_scores_of_many_shards_find_their_way_back_to_any_id(spark, texts):
+    ids = [-(2**63), -1, 0, 2**53, 2**53 + 1, 2**63 - 1]
+    model = train_katz(documents(spark, enumerate(texts[:20])), shard_tokens=200)
+    probability, _ = plain_katz(texts[:20], 2)
+    expected = [sum(math.log10(probability(pair[:1], pair[1])) for pair in ngrams_of(text, 2)) for text in texts[:6]]
+    found_ids, scores = zip(*rows_of(score_documents(model, documents(spark, zip(ids, texts))), "doc_id", "score"))
+    assert model.layout.value.shards > 2
+    assert dict(zip(found_ids, scores)) == pytest.approx(dict(zip(ids, expected)), abs=1e-7)
+    assert len(found_ids) == len(ids)
+
+
 def test_a_saved_model_scores_alike(spark, texts, tmp_path):
     docs = documents(spark, enumerate(texts))
     model = train_katz(docs.where("doc_id % 2 = 0"), order=3, shard_tokens=2000)
