@@ -79,6 +79,13 @@ class StoredTable:
         last = self.last_load
         return 0 if last is None else last + 1
 
+    @property
+    def bucket_count(self) -> int:
+        """Into how many buckets ``bucket_by`` divides the table. The first load fixes this for good."""
+        if folders := self._folders():
+            return (self._schema or self._scan(folders).schema)["_load"].metadata["buckets"]
+        return min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
+
     def add(self, load: int, rows: DataFrame) -> None:
         """Store one load, unless it or a later one is stored already."""
         folders = self._folders()
@@ -144,18 +151,13 @@ class StoredTable:
         return F.col("_bucket").isin(buckets) & (key.isNull() | key.between(lowest, highest))
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("long")), F.lit(self._bucket_count())).cast("int")
-
-    def _bucket_count(self) -> int:
-        if folders := self._folders():
-            return (self._schema or self._scan(folders).schema)["_load"].metadata["buckets"]
-        return min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("long")), F.lit(self.bucket_count)).cast("int")
 
     def _write(self, last: int, first: int, folds: int, rows: DataFrame) -> None:
         path = f"{self.path}/stored_loads={last}_from_{first}_folds_{folds}_{uuid.uuid4().hex[:12]}"
         description = {"table": type(self).__name__, "keys": self.keys, "order": self.order}
         if self.bucket_by:
-            description |= {"bucket_by": self.bucket_by, "buckets": self._bucket_count()}
+            description |= {"bucket_by": self.bucket_by, "buckets": self.bucket_count}
             # A blank row outside all buckets makes even an empty load write a file, which keeps the schema.
             blank = rows.sparkSession.sql("SELECT -1 AS _bucket")
             rows = stack([rows.withColumn("_bucket", self._bucket()), blank]).hint("rebalance", "_bucket")

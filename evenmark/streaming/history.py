@@ -1,67 +1,125 @@
-"""The earlier entries of the keys that a batch mentions, at a cost that follows the batch and not the history."""
+"""The earlier entries of the keys that a batch mentions, without a scan of the whole history."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched, pairwise
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from evenmark.operators.skew import max_group_rows
 from evenmark.sources.stored import StoredTable
 from evenmark.workspace import release, tabled
 
-# The state store holds at most this many distinct entries of one key.
+# The state store holds at most this many entries of one key, and of all keys on one shelf.
 HELD_ENTRIES = 20_000
+SHELF_ENTRIES = 500_000
 
-# Entries pass through pandas as JSON, which keeps large ids, nulls and microseconds exact.
-_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Each visit to a state costs milliseconds however little it holds, so keys share a state, their shelf, by hash.
+SHELVES_PER_BUCKET = 32
+
+# Entries pass through pandas as small Arrow batches, which keeps large ids, nulls and microseconds exact.
+_PACKED_ROWS = 128
+
+# A task sorts this many batches of its input by shelf at a time.
+_SORTED_BATCHES = 32
 
 
 class KeyHistory:
-    """Keeps each key's entries in Spark's state store, from which a batch fetches just those of its own keys.
+    """Keeps each key's entries, compressed, in Spark's state store. A batch opens just the shelves of its own keys.
 
     All entries are also added to a stored ``table``. A key that outgrows its state is read from there instead, by many
-    tasks. Such keys are few, so they touch few of the table's buckets.
+    tasks, and so are the keys of a shelf that has overflowed. The shelves grow in number with the table's buckets.
     """
 
     def __init__(self, table: StoredTable, key: Sequence[str]):
         self.table, self.key = table, key
-        self._columns = None
 
     def follow(self, entries: DataFrame) -> DataFrame:
         """The stream whose batches :meth:`recalled` takes."""
-        self._columns, most = entries.schema, min(HELD_ENTRIES, max_group_rows(entries.sparkSession))
-
-        def recall(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            held, earlier = state.getOption or (True, [])
-            arrived = dict.fromkeys(earlier, False)
-            for chunk in chunks:
-                arrived |= dict.fromkeys(chunk["entry"], True)
-                if not (held := held and len(arrived) <= most):
-                    yield pd.DataFrame({"entry": list(filter(arrived.get, arrived)), "arrived": True, "held": False})
-                    arrived = {}
-            state.update((held, list(arrived)))
-            if held:
-                yield pd.DataFrame({"entry": list(arrived), "arrived": list(arrived.values()), "held": True})
-
-        by_key = entries.select(*self.key, F.to_json(F.struct("*"), _JSON).alias("entry")).groupBy(*self.key)
-        return by_key.applyInPandasWithState(
-            recall,
-            "entry string, arrived boolean, held boolean",
-            "held boolean, entries array<string>",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
+        most = min(HELD_ENTRIES, max_group_rows(entries.sparkSession))
+        # Two keys with one hash are recalled together, each with all its entries, which changes no result.
+        keyed = entries.select(F.xxhash64(*self.key).alias("key"), F.struct("*").alias("entry"))
+        return _with_earlier(keyed, SHELVES_PER_BUCKET * self.table.bucket_count, most, SHELF_ENTRIES)
 
     @contextmanager
     def recalled(self, batch: DataFrame, number: int) -> Iterator[DataFrame]:
         """Store a batch, and give all entries so far of the keys in it. Some may come more than once."""
-        rows = tabled(batch.withColumn("entry", F.from_json("entry", self._columns, _JSON)))
+        rows = tabled(batch)
         self.table.add(number, rows.where("arrived").select("entry.*"))
         entries, crowded = (rows.where(F.col("held") == held).select("entry.*") for held in (True, False))
         if not crowded.isEmpty():
             entries = entries.unionByName(self.table.read(touching=crowded.select(*self.key)))
         yield entries
         release(rows)
+
+
+def _with_earlier(keyed: DataFrame, shelves: int, per_key: int, per_shelf: int) -> DataFrame:
+    """Each ``entry`` that has ``arrived`` in a batch, and the earlier ones of its ``key`` if that is still ``held``."""
+    schema = to_arrow_schema(keyed.schema)
+
+    def unpack(packs: Iterable[bytes]) -> pa.Table:
+        return pa.Table.from_batches((pa.ipc.read_record_batch(pa.py_buffer(pack), schema) for pack in packs), schema)
+
+    def packed(rows: pa.Table, arrived: bool, held: bool) -> Iterator[pd.DataFrame]:
+        if len(rows):
+            packs = [part.serialize().to_pybytes() for part in rows.to_batches(_PACKED_ROWS)]
+            yield pd.DataFrame({"entries": packs, "arrived": arrived, "held": held})
+
+    def compress(rows: pa.Table) -> bytes:
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, schema, options=options) as stream:
+            stream.write_table(rows)
+        return sink.getvalue().to_pybytes()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in batched(filter(len, batches), _SORTED_BATCHES):
+            (rows,) = pa.Table.from_batches(run).cast(schema).combine_chunks().to_batches()
+            shelf = rows["key"].to_numpy() % shelves
+            order = np.argsort(shelf, kind="stable")
+            rows, shelf = rows.take(order), shelf[order]
+            starts = np.flatnonzero((np.arange(len(shelf)) - np.searchsorted(shelf, shelf)) % _PACKED_ROWS == 0)
+            packs = [rows[start:end].serialize().to_pybytes() for start, end in pairwise([*starts, len(rows)])]
+            yield pa.record_batch({"shelf": shelf[starts], "entries": pa.array(packs, pa.binary())})
+
+    def recall(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held, crowded, stored = state.getOption or (True, [], compress(unpack([])))
+        shelf = pa.ipc.open_stream(stored, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+        earlier = len(shelf)
+        for chunk in chunks:
+            shelf = pa.concat_tables([shelf, unpack(chunk["entries"])]).combine_chunks()
+            keys, sizes = np.unique(shelf["key"].to_numpy(), return_counts=True)
+            crowded = sorted({*crowded, *keys[sizes > per_key].tolist()})
+            stays = ~np.isin(shelf["key"].to_numpy(), crowded)
+            if not (held := held and int(stays.sum()) + len(crowded) <= per_shelf):
+                stays, crowded = np.zeros_like(stays), []
+            if not stays.all():
+                yield from packed(shelf[earlier:].filter(~stays[earlier:]), arrived=True, held=False)
+                shelf, earlier = shelf.filter(stays), int(stays[:earlier].sum())
+        state.update((held, crowded, compress(shelf)))
+        keys = shelf["key"].to_numpy()
+        yield from packed(shelf[:earlier].filter(np.isin(keys[:earlier], keys[earlier:])), arrived=False, held=True)
+        yield from packed(shelf[earlier:], arrived=True, held=True)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packs in pa.table(batch).to_batches(_PACKED_ROWS):
+                entries = unpack(packs["entries"].to_pylist())["entry"]
+                origins = np.repeat(np.arange(len(packs)), [len(chunk) for chunk in entries.chunks])
+                yield packs.select(["arrived", "held"]).take(origins).add_column(0, "entry", entries.combine_chunks())
+
+    recalled = keyed.mapInArrow(deal, "shelf long, entries binary").groupBy("shelf").applyInPandasWithState(
+        recall,
+        "entries binary, arrived boolean, held boolean",
+        "held boolean, crowded_keys array<long>, entries binary",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    columns = StructType([keyed.schema["entry"]]).add("arrived", "boolean").add("held", "boolean")
+    return recalled.mapInArrow(spread, columns)

@@ -77,6 +77,31 @@ def test_the_rows_that_a_batch_reads_do_not_grow_with_the_history(spark, tmp_pat
     assert recalled == [40, 40, 1960, 40]
 
 
+def states_after_one_batch(spark, folder, job_class) -> int:
+    """How many states a job keeps for 2,000 candidates, each with a reviewer of their own."""
+    entries = [entry(n, cas_id=n, reviewer_id=n, score=9.0) for n in range(2000)]
+    job = job_class(spark, str(folder))
+    stream = job.start(job.watch(write_table(folder / "landing", "score_entries", entries), files_per_batch=1))
+    stream.awaitTermination()
+    return stream.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+
+def test_turnaround_does_not_visit_a_state_for_each_candidate(spark, tmp_path):
+    assert states_after_one_batch(spark, tmp_path, ReviewTurnaround) <= 128
+
+
+def test_crowded_keys_and_overflowing_shelves_lose_no_entry(spark, tmp_path, monkeypatch):
+    # In the second and third batch, one candidate outgrows its state and some of the shelves overflow.
+    monkeypatch.setattr(history, "HELD_ENTRIES", 6)
+    monkeypatch.setattr(history, "SHELF_ENTRIES", 12)
+    entries = [
+        entry(2**62 + n, "submit" if n >= 400 else "assign", minute=n / 7, cas_id=2**60 + (n % 400 if n % 100 else 0))
+        for n in range(1200)
+    ]
+    data = write_table(tmp_path, "score_entries", entries + entries[::9])
+    assert_matches_sql(ReviewTurnaround(spark, data).replay(data), "stream_review_turnaround", data)
+
+
 def test_a_second_replay_adds_what_the_table_has_gained(spark, tmp_path):
     for entries, submitted in [([entry(5)], 1), ([entry(5), entry(2)], 2), ([entry(5), entry(2)], 2)]:
         data = write_table(tmp_path, "score_entries", entries)
