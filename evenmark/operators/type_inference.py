@@ -5,8 +5,10 @@ which an integer is also a decimal and everything is text. They are kept as bit
 result is the same in any partitioning, and columns of several files merge without their cells being read again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -55,6 +57,23 @@ def typed_cell(field: str, type_name: str) -> str:
     return f"CAST(IF(trim({field}) IN ({missing}), NULL, trim({field})) AS {TYPES[type_name]})"
 
 
+def arrow_readers() -> dict[str, Callable[[pa.ChunkedArray], pa.ChunkedArray]]:
+    """For each type, what :func:`typed_cell` does, as a function of a column of raw fields that a task can be sent."""
+    missing = cells.MISSING_CELLS
+
+    def text(fields: pa.ChunkedArray) -> pa.ChunkedArray:
+        trimmed = pc.ascii_trim(fields, " ")
+        return pc.if_else(pc.is_in(trimmed, pa.array(missing)), pa.scalar(None, trimmed.type), trimmed)
+
+    return {
+        "boolean": lambda fields: pc.starts_with(pc.ascii_upper(text(fields)), "T"),
+        "integer": lambda fields: pc.ascii_ltrim(text(fields), "+").cast(pa.int64()),
+        "decimal": lambda fields: pc.ascii_ltrim(text(fields), "+").cast(pa.float64()),
+        "date": lambda fields: text(fields).cast(pa.date32()),
+        "text": text,
+    }
+
+
 def infer_types(table: DataFrame) -> dict[str, str]:
     """The narrowest type of each text column of any table, from one pass over all its cells."""
     names = of_type(table, StringType)

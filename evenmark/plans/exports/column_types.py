@@ -1,20 +1,23 @@
 """Loading raw exports whose column types nobody has declared."""
 
+import uuid
 from functools import partial
-from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenmark.functions import quoted
 from evenmark.operators.joins import lookup, with_summary
-from evenmark.operators.type_inference import ANY_TYPE, blocking_cells, narrowest_type, profile_columns, typed_cell
+from evenmark.operators.type_inference import ANY_TYPE, arrow_readers, blocking_cells, narrowest_type, profile_columns
 from evenmark.plans.exports.sheet_run import file_faults, record_faults, record_origin
 from evenmark.session import run_together
 from evenmark.sources.csv_text import ACCEPTED, READABLE, header_fingerprint
 from evenmark.sources.raw_exports import RawExports, unpack_exports
 from evenmark.sources.stored import publish, read_stored
 from evenmark.sources.tables import read_table
+from evenmark.sources.task_files import task_folder
 from evenmark.workspace import new_version, output_dir, release, tabled
 
 COLUMN_TYPES = (
@@ -25,8 +28,8 @@ COLUMN_TYPES = (
 # Names that a layout's table cannot give to a column of the files. Such a column gets an underscore added.
 _OWN_COLUMNS = ("", "file_id", "layout_id")
 
-# Spark's driver holds the schemas of this many layouts at a time.
-_LAYOUTS_AT_ONCE = 256
+# A layout's table is written in parts of about this many cells at most.
+PART_CELLS = 2_000_000
 
 
 def export_type_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,10 +71,10 @@ def infer_export_types(exports: RawExports, out_dir: str) -> DataFrame:
         "typing_unreadable_files": file_faults(files),
         "typing_rejected_records": record_faults(records),
     }
-    by_layout = lookup(accepted.select("file_id", "fields"), readable.select("file_id", "layout_id"), ["file_id"])
+    by_layout = lookup(accepted, readable.select("file_id", "layout_id"), ["file_id"])
     version, blockers, *_ = run_together(
         spark,
-        partial(_store_by_layout, by_layout, schemas, f"{out_dir}/layout_records"),
+        partial(_store_by_layout, by_layout, schemas, profile, f"{out_dir}/layout_records"),
         *(partial(publish, rows, f"{out_dir}/{name}") for name, rows in reports.items()),
     )
     publish(schemas.withColumn("version", F.lit(version)), f"{out_dir}/layout_schemas")
@@ -90,21 +93,39 @@ def read_layout(spark: SparkSession, out_dir: str, layout_id: int) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/layout_records/{column.version}/layout_id={layout_id}")
 
 
-def _store_by_layout(records: DataFrame, schemas: DataFrame, folder: str) -> str:
-    """Write a new version with a table per layout, each from a scan of its own records alone, and return its name."""
-    spark, version = records.sparkSession, new_version(records.sparkSession, folder)
-    staged = tabled(records.hint("rebalance", "layout_id"), folders=["layout_id"])
+def _store_by_layout(records: DataFrame, schemas: DataFrame, profile: DataFrame, folder: str) -> str:
+    """Write a new version with a table per layout, and return its name.
 
-    def write(layout: Row) -> None:
-        columns = (
-            f"{typed_cell(f'fields[{place}]', kind)} AS {quoted(name + '_' * (name.rstrip('_') in _OWN_COLUMNS))}"
-            for place, name, kind in layout.columns
-        )
-        typed = staged.where(f"layout_id = {layout.layout_id}L").selectExpr("file_id", *columns)
-        typed.write.parquet(f"{version}/layout_id={layout.layout_id}")
-
-    columns = F.expr("sort_array(collect_list(struct(place, column_name, layout_type))) AS columns")
-    for layouts in batched(schemas.groupBy("layout_id").agg(columns).toLocalIterator(), _LAYOUTS_AT_ONCE):
-        run_together(spark, *(partial(write, layout) for layout in layouts))
-    release(staged)
+    Spark's writer takes one schema a job, so the tasks write these files themselves, all layouts in one pass. A part
+    appears only when complete, and has the same name and rows if its task is run again.
+    """
+    version = new_version(records.sparkSession, folder)
+    store = task_folder(records.sparkSession, version)
+    typed = arrow_readers()
+
+    def write(key: tuple[pa.Scalar, ...], rows: pa.Table, schema: pa.Table) -> pa.Table:
+        columns = {"file_id": rows["file_id"]}
+        for column in schema.sort_by("place").to_pylist():
+            name, fields = column["column_name"], pc.list_element(rows["fields"], column["place"])
+            columns[name + "_" * (name.rstrip("_") in _OWN_COLUMNS)] = typed[column["layout_type"]](fields)
+        parent = f"layout_id={key[0].as_py()}"
+        path, unfinished = f"{parent}/part-{key[1].as_py():05d}.parquet", f"{parent}/.{uuid.uuid4().hex}"
+        store.create_dir(parent)
+        pq.write_table(pa.table(columns), unfinished, filesystem=store)
+        store.move(unfinished, path)
+        return pa.table({"path": [path]})
+
+    # Every accepted record has an id, so that column is filled as often as its layout has records.
+    cell_count = "sum(IF(column_name = 'cas_id', filled, 0)) * (max(place) + 1)"
+    parts = F.expr(f"{cell_count} DIV {PART_CELLS} + 1 AS parts")
+    sizes = tabled(profile.groupBy("layout_id").agg(parts))
+    dealt = lookup(records, sizes, ["layout_id"]).selectExpr(
+        "layout_id", "pmod(xxhash64(file_id, record_no DIV 64), parts) AS part", "file_id", "fields"
+    )
+    described = lookup(schemas, sizes, ["layout_id"]).selectExpr(
+        "layout_id AS layout", "explode(sequence(0L, parts - 1)) AS part", "place", "column_name", "layout_type"
+    )
+    written = dealt.groupBy("layout_id", "part").cogroup(described.groupBy("layout", "part"))
+    written.applyInArrow(write, "path string").write.format("noop").mode("append").save()
+    release(sizes)
     return version.rpartition("/")[2]

@@ -5,6 +5,7 @@ A file is named ``<file_id>.csv``, and lies in folders ``cohort_id=<n>`` and ``k
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -36,23 +37,26 @@ class RawExports:
 
     def __init__(self, spark: SparkSession, folder: str, expected: DataFrame | None = None):
         limit = small_input_bytes(spark)
-        scan = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder)
-        text = F.expr("make_valid_utf8(string(content)) AS csv_text")
-        found = scan.select("*", source_path(scan)).select(*_parse_path(), "length", text)
-        small, large = found.where(f"length <= {limit}").drop("length"), found.where(f"length > {limit}")
-        self._small = csv_text.with_headers(small)
+        with _many_small_files(spark):
+            scan = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder)
+            # Sizes come from the listing, so each small file is visited just once, here.
+            small, large = (
+                scan.where(f"_metadata.file_size {side} {limit}").select("*", source_path(scan)) for side in ("<=", ">")
+            )
+            text = F.expr("make_valid_utf8(string(content)) AS csv_text")
+            self._small = tabled(csv_text.with_headers(small.select(*_parse_path(), text)))
         listed = [self._small.drop("csv_text")]
 
         self._large = self._large_records = None
         if not large.isEmpty():
             lines = read_lines(spark, folder, larger_than=limit, **_CSV_FILES)
             records = settled(split_records, lines).select("file_path", "record_no", "record_text")
-            headed = large.drop("length", "csv_text").join(records.where("record_no = 0"), "file_path", "left")
+            headed = large.select(_parse_path()).join(records.where("record_no = 0"), "file_path", "left")
             self._large = csv_text.with_headers(headed, F.col("record_text")).drop("record_no", "record_text")
             self._large_records = records.where("record_no > 0")
             listed.append(self._large)
         if expected is not None:
-            empty = drop_matching(expected.select(_parse_path()), found.select("file_id"))
+            empty = drop_matching(expected.select(_parse_path()), stack([files.select("file_id") for files in listed]))
             listed.append(empty.withColumn("header_fault", F.lit("empty")))
         self.files = stack(listed)
 
@@ -95,6 +99,27 @@ def write_raw_files(files: DataFrame, folder: str, nesting: str = BY_COHORT) ->
     return tabled(contents.mapInArrow(write, "file_path string"))
 
 
+@contextmanager
+def _many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Let a task list many folders and read many files. What the session has set itself stays as it is.
+
+    By default Spark lists each folder in a task of its own, and takes every file for 4 MB or more.
+    """
+    wanted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 4 * spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "4k",
+        "spark.sql.files.maxPartitionBytes": "16m",
+    }
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _parse_path() -> list[Column]:
     patterns = (".*/kind=([^/]*)/", ".*/cohort_id=([^/]*)/", r"([^/]*)\.csv\z")
     kind, cohort_id, file_id = (F.regexp_extract("file_path", pattern, 1) for pattern in patterns)

@@ -6,12 +6,13 @@ from datetime import date
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from evenmark.jobs import JOBS
 from evenmark.operators.type_inference import blocking_cells, narrowest_type, profile_columns, with_inferred_types
 from evenmark.plans.exports.column_types import read_layout
 from evenmark.sources.csv_layouts import read_exports
+from evenmark.sources.raw_exports import RawExports
 from evenmark.sources.stored import read_stored
 from tests.helpers import export_file, frame, in_order, rows_of, stopped_before, write_table
 
@@ -123,6 +124,44 @@ def test_a_layout_is_stored_with_the_types_that_all_its_files_fit(spark, tmp_pat
         read_layout(spark, data, 2)
 
 
+def test_many_layouts_do_not_take_a_write_each(spark, tmp_path):
+    data = write_table(tmp_path, "export_files", [export_file(n, f"cas_id,own_{n}\n7,{n}.5") for n in range(40)])
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        JOBS["export_type_inference"](spark, data, data)
+    assert writes.call_count < 20
+    assert len(list(tmp_path.glob("layout_records/*/layout_id=*"))) == 40
+    assert read_layout(spark, data, 39).first().asDict() == {"file_id": 39, "cas_id": 7, "own_39": 39.5}
+
+
+def test_a_layout_in_several_parts_holds_what_spark_makes_of_its_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("evenmark.plans.exports.column_types.PART_CELLS", 500)
+    extremes = ["+1.5", "-0.0", "9" * 400, f"0.{'0' * 400}1", "0.1234567890123456789012345"]
+    pools = [[*own, *CELLS["missing"]] for own in {**CELLS, "decimal": CELLS["decimal"] + extremes}.values()]
+    names = ["cas_id", *CELLS]
+    records = [(str(n), *(pool[n % len(pool)] for pool in pools)) for n in range(400)]
+    text = "\n".join(",".join(f'"{cell}"' for cell in record) for record in [names, *records])
+    data = write_table(tmp_path, "export_files", [export_file(1, text)])
+    JOBS["export_type_inference"](spark, data, data)
+
+    stored = read_layout(spark, data, 1).drop("file_id")
+    expected = with_inferred_types(frame(spark, records, ", ".join(f"`{name}` string" for name in names)))
+    assert stored.dtypes == expected.dtypes and rows_of(stored) == rows_of(expected)
+    assert len(stored.inputFiles()) > 1
+
+
+def test_small_files_are_opened_once_and_many_to_a_task(spark, tmp_path):
+    (folder := tmp_path / "kind=application" / "cohort_id=1").mkdir(parents=True)
+    count, settings = 100 * spark.sparkContext.defaultParallelism, spark.conf.getAll
+    for n in range(count):
+        (folder / f"{n}.csv").write_text(f"cas_id\n{n}")
+    exports = RawExports(spark, str(tmp_path))
+    (folder / "0.csv").write_text("cas_id\nx")
+
+    assert rows_of(exports.records(), "file_id", "cas_id") == [(n, n) for n in range(count)]
+    assert exports.files.rdd.getNumPartitions() <= count / 50
+    assert spark.conf.getAll == settings
+
+
 def test_columns_beyond_the_bound_of_a_wide_table_keep_their_cells(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("evenmark.plans.exports.folder_load.MAX_COLUMNS", 1)
     files = [export_file(1, "cas_id,rare,usual\n1,x,y"), export_file(2, "cas_id,usual\n2,z")]
