@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenmark.functions import cells
+from evenmark.operators.joins import lookup
 from evenmark.operators.pivot import MAX_COLUMNS
 from evenmark.operators.ranking import top_rows
 from evenmark.plans.exports.sheet_run import file_faults, record_faults, record_origin
@@ -16,9 +17,10 @@ from evenmark.session import run_together
 from evenmark.sources import csv_text
 from evenmark.sources.csv_text import ACCEPTED, READABLE
 from evenmark.sources.raw_exports import BY_KIND, RawExports, unpack_exports
+from evenmark.sources.record_fields import read_all
 from evenmark.sources.stored import RESERVED_COLUMNS, publish
 from evenmark.sources.tables import read_table
-from evenmark.workspace import output_dir, tabled
+from evenmark.workspace import output_dir, release, tabled
 
 # Columns whose names match this hold numbers. All others but the id hold text.
 NUMBER_COLUMN = "gpa|_score_[0-9]+$"
@@ -49,53 +51,78 @@ def load_export_folder(exports: RawExports, out_dir: str) -> DataFrame:
     by_kind = files.select("kind").distinct().join(most_used, "kind", "left").groupBy("kind")
     layouts = dict(by_kind.agg(F.sort_array(F.collect_list("name"))).collect())
 
-    aligned = [F.when(F.col("kind") == kind, F.lit(own).cast("array<string>")) for kind, own in layouts.items()]
-    positions = F.transform(F.coalesce(*aligned, F.col("header")), lambda name: csv_text.position_of(name))
-    parsed = exports.records(lambda readable: readable.withColumn("columns_at", positions))
-    records = tabled(parsed.select(*record_origin(), "kind", "header", "fields", "columns_at"))
+    numbers = F.transform("header", lambda name: name.rlike(NUMBER_COLUMN))
+    parsed = exports.records(lambda own: own.withColumns({"layout": csv_text.header_fingerprint(), "numbers": numbers}))
+    records = tabled(parsed.select(*record_origin(), "kind", "layout", "fields", "numbers"))
+    readable, accepted = files.where(READABLE), records.where(ACCEPTED)
+
+    named = readable.selectExpr("file_id", "posexplode(header) AS (place, column_name)")
+    profile = _typed_cells(accepted).groupBy("file_id", "place").agg(
+        F.expr("count_if(text IS NOT NULL AND NOT unparsed) AS filled"),
+        F.expr("count_if(unparsed) AS unparsed"),
+        F.expr("count_if(text IS NULL) AS missing"),
+        F.expr("min(number) AS min_value"),
+        F.expr("max(number) AS max_value"),
+        F.expr("max(length(text)) AS max_chars"),
+    )
+    profile = tabled(named.join(profile, ["file_id", "place"], "left").fillna(0, ["filled", "unparsed", "missing"]))
 
-    typed = _typed_cells(records)
-    unparsed = typed.where("unparsed").select("file_id", "cas_id", "column_name", "text")
     tables = {
         "folder_unreadable_files": file_faults(files),
         "folder_rejected_records": record_faults(records),
-        "unparsed_cells": unparsed,
-        **{f"wide_exports/{quote(kind, safe='')}": _wide_table(records, kind, own) for kind, own in layouts.items()},
+        "unparsed_cells": _unparsed_cells(accepted, profile),
     }
+    for kind, own in layouts.items():
+        tables[f"wide_exports/{quote(kind, safe='')}"] = _wide_table(accepted, readable, kind, own)
     run_together(spark, *(partial(publish, rows, f"{out_dir}/{name}") for name, rows in tables.items()))
-    return typed.groupBy("file_id", "column_name", "column_type").agg(
-        F.expr("count_if(text IS NOT NULL AND NOT unparsed) AS filled"),
-        F.expr("count_if(unparsed) AS unparsed"),
-        F.expr("count_if(stored AND text IS NULL) AS missing"),
-        F.expr("min(number) AS min_value"),
-        F.expr("max(number) AS max_value"),
-        F.expr("max(length(text)) FILTER (WHERE column_type = 'string') AS max_chars"),
+    release(files, records)
+
+    name = F.col("column_name")
+    column_type = F.when(name == "cas_id", "bigint").when(name.rlike(NUMBER_COLUMN), "double").otherwise("string")
+    return profile.withColumn("column_type", column_type).selectExpr(
+        "file_id", "column_name", "column_type", "filled", "unparsed", "missing", "min_value", "max_value",
+        "IF(column_type = 'string', max_chars, NULL) AS max_chars",
     )
 
 
-def _wide_table(records: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
-    columns = []
-    for place, name in enumerate(names):
-        read = cells.number if re.search(NUMBER_COLUMN, name) else cells.text
+def _wide_table(records: DataFrame, files: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
+    """The records of one kind under the given column names, which are looked up once per distinct header.
+
+    Cells are read an array at a time. An expression for each column would make more code than the JVM compiles.
+    """
+    readers, grouped, columns = {"text": cells.text, "number": cells.number}, {"text": [], "number": []}, []
+    for name in names:
+        group = "number" if re.search(NUMBER_COLUMN, name) else "text"
         alias = f"{name}_" if name.rstrip("_") in _OWN_COLUMNS else name
-        columns.append(read(F.expr(f"get(fields, columns_at[{place}])")).alias(alias))
+        columns.append(F.get(f"{group}_cells", len(grouped[group])).alias(alias))
+        grouped[group].append(name)
     if len(names) == MAX_COLUMNS:
         others = F.map_filter(csv_text.filled_cells(), lambda name, _: ~name.isin("cas_id", *names))
         columns.append(others.alias("other_cells"))
-    return records.where(F.expr(ACCEPTED) & (F.col("kind") == kind)).select("file_id", "cas_id", *columns)
+
+    positions = (
+        F.transform(F.lit(own).cast("array<string>"), csv_text.position_of).alias(f"{group}_at")
+        for group, own in grouped.items()
+    )
+    headers = files.where(F.col("kind") == kind).select("header").distinct()
+    headers = headers.select(csv_text.header_fingerprint().alias("layout"), "header", *positions)
+    located = lookup(records.where(F.col("kind") == kind), headers, ["layout"], "inner")
+    read = located.withColumns({f"{group}_cells": read_all(f"{group}_at", own) for group, own in readers.items()})
+    return read.select("file_id", "cas_id", *columns)
 
 
 def _typed_cells(records: DataFrame) -> DataFrame:
-    """A row per record and column. Those of records that are not ``stored`` are blank, and only name the column."""
-    is_number = F.col("column_name").rlike(NUMBER_COLUMN)
-    column_type = F.when(F.col("column_name") == "cas_id", "bigint").when(is_number, "double").otherwise("string")
-    long = records.selectExpr(
-        "file_id",
-        "cas_id",
-        f"{ACCEPTED} AS stored",
-        f"inline(arrays_zip(header, IF({ACCEPTED}, fields, array()))) AS (column_name, field)",
-    )
-    typed = long.withColumns(
-        {"column_type": column_type, "text": cells.text("field"), "number": F.when(is_number, cells.number("field"))}
-    )
-    return typed.selectExpr("*", "column_type = 'double' AND text IS NOT NULL AND number IS NULL AS unparsed")
+    """A row per record and ``place`` in its fields."""
+    long = records.selectExpr("file_id", "numbers", "posexplode(fields) AS (place, field)")
+    number = F.when(F.expr("numbers[place]"), cells.number("field"))
+    typed = long.withColumns({"text": cells.text("field"), "number": number})
+    return typed.selectExpr("*", "numbers[place] AND text IS NOT NULL AND number IS NULL AS unparsed")
+
+
+def _unparsed_cells(records: DataFrame, profile: DataFrame) -> DataFrame:
+    """The cells that should be numbers and are not. Only the columns that have some are looked at again."""
+    columns = F.expr("collect_list(struct(place, column_name)) AS columns")
+    suspects = lookup(records, profile.where("unparsed > 0").groupBy("file_id").agg(columns), ["file_id"], "inner")
+    found, field = suspects.select("file_id", "cas_id", "fields", F.inline("columns")), F.get("fields", "place")
+    unparsed = found.where(cells.text(field).isNotNull() & cells.number(field).isNull())
+    return unparsed.select("file_id", "cas_id", "column_name", cells.text(field).alias("text"))

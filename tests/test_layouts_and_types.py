@@ -162,6 +162,22 @@ def test_small_files_are_opened_once_and_many_to_a_task(spark, tmp_path):
     assert spark.conf.getAll == settings
 
 
+def test_a_load_does_not_store_the_header_with_every_record(spark, tmp_path):
+    files = [export_file(1, "cas_id,gpa,note\n1,3.5,x\n2,high,NA\n2,again,y"), export_file(2, "gpa,cas_id\n")]
+    data = write_table(tmp_path, "export_files", files)
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        profile = JOBS["export_folder_load"](spark, data, data)
+
+    assert not any({"header", "fields"} <= set(call.args[0]._df.columns) for call in writes.call_args_list)
+    assert rows_of(profile.where("column_name != 'cas_id'")) == [
+        (1, "gpa", "double", 1, 1, 0, 3.5, 3.5, None),
+        (1, "note", "string", 1, 0, 1, None, None, 1),
+        (2, "gpa", "double", 0, 0, 0, None, None, None),
+    ]
+    assert rows_of(read_stored(spark, f"{data}/unparsed_cells")) == [(1, 2, "gpa", "high")]
+    assert rows_of(read_stored(spark, f"{data}/wide_exports/application")) == [(1, 1, 3.5, "x"), (1, 2, None, None)]
+
+
 def test_columns_beyond_the_bound_of_a_wide_table_keep_their_cells(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("evenmark.plans.exports.folder_load.MAX_COLUMNS", 1)
     files = [export_file(1, "cas_id,rare,usual\n1,x,y"), export_file(2, "cas_id,usual\n2,z")]
