@@ -94,6 +94,10 @@ def test_standing_does_not_visit_a_state_for_each_candidate(spark, tmp_path):
     assert states_after_one_batch(spark, tmp_path, CandidateStanding) <= 128
 
 
+def test_sittings_do_not_visit_a_state_for_each_reviewer(spark, tmp_path):
+    assert states_after_one_batch(spark, tmp_path, ReviewerSittings) <= 128
+
+
 def test_crowded_keys_and_overflowing_shelves_lose_no_entry(spark, tmp_path, monkeypatch):
     # In the second and third batch, one candidate outgrows its state and some of the shelves overflow.
     monkeypatch.setattr(history, "HELD_ENTRIES", 6)
