@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from evenmark.operators.joins import drop_matching, keep_matching
-from evenmark.workspace import tabled
+from evenmark.workspace import release, tabled
 
 # Session settings and their defaults.
 MAX_GROUP_ROWS = "spark.evenmark.maxGroupRows"
@@ -77,7 +77,18 @@ def crowded_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame | None:
     limit = max_group_rows(rows.sparkSession)
     share = min(1.0, _SAMPLED_ROWS / limit)
     sizes = tabled(rows.select(*by).sample(share, seed=0).groupBy(*by).count().where(f"count > {limit * share}"))
-    return None if sizes.isEmpty() else sizes.drop("count")
+    if sizes.isEmpty():
+        release(sizes)
+        return None
+    return sizes.drop("count")
+
+
+def gathered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Bring each group to one task, so that all later steps within groups share this one shuffle.
+
+    If a group is crowded, the rows stay where they are, and each step spreads them in its own way.
+    """
+    return rows.repartition(*by) if crowded_groups(rows, by) is None else rows
 
 
 def split_by_size(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

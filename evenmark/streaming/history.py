@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from evenmark.operators.skew import max_group_rows
 from evenmark.sources.stored import StoredTable
-from evenmark.workspace import release, tabled
+from evenmark.workspace import release, reopened, tabled
 
 # The state store holds at most this many entries of one key, and of all keys on one shelf.
 HELD_ENTRIES = 20_000
@@ -51,13 +51,15 @@ class KeyHistory:
     @contextmanager
     def recalled(self, batch: DataFrame, number: int) -> Iterator[DataFrame]:
         """Store a batch, and give all entries so far of the keys in it. Some may come more than once."""
-        rows = tabled(batch)
+        written = tabled(batch)
+        # A stream with state has adaptive execution turned off, so every task would write a file to every bucket.
+        rows = reopened(written, self.table.spark)
         self.table.add(number, rows.where("arrived").select("entry.*"))
         entries, crowded = (rows.where(F.col("held") == held).select("entry.*") for held in (True, False))
         if not crowded.isEmpty():
             entries = entries.unionByName(self.table.read(touching=crowded.select(*self.key)))
         yield entries
-        release(rows)
+        release(written)
 
 
 def _with_earlier(keyed: DataFrame, shelves: int, per_key: int, per_shelf: int) -> DataFrame:

@@ -7,6 +7,7 @@ from evenmark.operators.adjustment import reviewer_adjustments
 from evenmark.operators.joins import star_join
 from evenmark.operators.ranking import top_rows
 from evenmark.operators.reviews import ENTRY_ORDER, IS_REVIEW, SLOT_STATE, current_reviews, latest_entries
+from evenmark.operators.skew import gathered
 from evenmark.operators.summaries import frequency
 from evenmark.policy import CANDIDATE, CORE_PANELS, LOW_FIT, STAGE
 from evenmark.sources.stored import GroupedTable, KeyedTable, StoredTable, slot_table
@@ -36,7 +37,8 @@ class CandidateStanding(LiveJob):
             F.expr(f"sum(score) FILTER (WHERE {IS_REVIEW} AND stage IN {CORE_PANELS}) AS interview_total"),
         )
         with self.history.recalled(batch, number) as entries:
-            self.standings.add(number, latest_entries(entries).groupBy(*CANDIDATE).agg(*figures))
+            slots = latest_entries(gathered(entries, CANDIDATE))
+            self.standings.add(number, slots.groupBy(*CANDIDATE).agg(*figures))
 
     def result(self) -> DataFrame:
         return self.standings.read()

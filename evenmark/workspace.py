@@ -82,6 +82,11 @@ def tabled(rows: DataFrame, folders: Sequence[str] = (), compression: str | None
     return table
 
 
+def reopened(table: DataFrame, spark: SparkSession) -> DataFrame:
+    """A result of :func:`tabled` in another session, whose settings then apply to all that is made from it."""
+    return spark.read.schema(table.schema).parquet(_table_paths[table])
+
+
 def _written(rows: DataFrame, path: str, folders: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     with _dropping_shuffle_files(rows.sparkSession):
         rows.write.parquet(path, partitionBy=list(folders), compression=compression)

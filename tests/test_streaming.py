@@ -6,12 +6,23 @@ from datetime import timedelta
 import pytest
 
 from evenmark.jobs import JOBS
+from evenmark.operators.skew import gathered
 from evenmark.sources.stored import StoredTable, read_stored
 from evenmark.streaming import history
 from evenmark.streaming.exports import InterviewSummaries
 from evenmark.streaming.standings import CandidateStanding, LowFitAlerts, ReviewerAdjustments
 from evenmark.streaming.workload import DailyProgress, ReviewTurnaround, ReviewerSittings
-from tests.helpers import SEASON_START, assert_matches_sql, entry, export_file, rows_of, stopped_before, write_table
+from evenmark.workspace import list_names, shared_dir
+from tests.helpers import (
+    SEASON_START,
+    assert_matches_sql,
+    entry,
+    export_file,
+    rows_of,
+    session_with,
+    stopped_before,
+    write_table,
+)
 
 TWO_WEEKS = 14 * 24 * 60
 
@@ -98,6 +109,40 @@ def test_sittings_do_not_visit_a_state_for_each_reviewer(spark, tmp_path):
     assert states_after_one_batch(spark, tmp_path, ReviewerSittings) <= 128
 
 
+def plans_of_one_batch(spark, folder, monkeypatch, job_class) -> dict[str, str]:
+    """Run a job on a batch that four tasks read and that reaches all four buckets. Gives each table's plan."""
+    plans, really_add = {}, StoredTable.add
+
+    def add(table, load, rows):
+        plans[os.path.basename(table.path)] = rows._jdf.queryExecution().executedPlan().toString()
+        really_add(table, load, rows)
+
+    monkeypatch.setattr(StoredTable, "add", add)
+    entries = [entry(n, cohort_id=n, reviewer_id=n, score=9.0) for n in range(2000)]
+    landing = write_table(folder / "landing", "score_entries", entries)
+    job = job_class(session_with(spark, {"spark.sql.files.minPartitionNum": 4}), str(folder))
+    job.start(job.watch(landing, files_per_batch=1)).awaitTermination()
+    assert job.result().count() == 2000
+    return plans
+
+
+def test_standing_writes_one_file_per_bucket_and_shuffles_a_batch_once(spark, tmp_path, monkeypatch):
+    plans = plans_of_one_batch(spark, tmp_path, monkeypatch, CandidateStanding)
+    files = list(tmp_path.glob("*/slots/*/_bucket=[0-9]/*.parquet"))
+    assert (len(files), plans["standings"].count("Exchange ")) == (4, 1)
+
+
+def test_groups_are_gathered_only_if_none_is_crowded(crowded):
+    def places(group: str) -> int:
+        rows = gathered(crowded.range(8, numPartitions=4).selectExpr(f"{group} AS k"), ["k"])
+        return rows.selectExpr("k", "spark_partition_id()").distinct().count()
+
+    before = set(list_names(crowded, shared_dir(crowded)))
+    assert places("id % 4") == 4
+    assert set(list_names(crowded, shared_dir(crowded))) <= before
+    assert places("id % 2") == 8
+
+
 def test_crowded_keys_and_overflowing_shelves_lose_no_entry(spark, tmp_path, monkeypatch):
     # In the second and third batch, one candidate outgrows its state and some of the shelves overflow.
     monkeypatch.setattr(history, "HELD_ENTRIES", 6)
