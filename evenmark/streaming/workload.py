@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from evenmark.operators.ordered import Neighbour, walk
 from evenmark.operators.reviews import ENTRY_ORDER, SLOT
+from evenmark.operators.skew import gathered
 from evenmark.policy import CANDIDATE
 from evenmark.sources.stored import GroupedTable, KeyedTable, StoredTable, SummedTable
 from evenmark.streaming.history import KeyHistory
@@ -118,7 +119,7 @@ def pair_assignments(entries: DataFrame) -> DataFrame:
 def find_sittings(submits: DataFrame) -> DataFrame:
     """Cut each reviewer's submissions into sittings at every long pause."""
     by = ["reviewer_id"]
-    gaps = walk(submits.distinct(), by, ENTRY_ORDER, {"before": Neighbour("entered_at")}, sized_by=submits)
+    gaps = walk(gathered(submits, by).distinct(), by, ENTRY_ORDER, {"before": Neighbour("entered_at")}, sized_by=submits)
     opening = f"IF(entered_at <= before + {SITTING_GAP}, NULL, entered_at)"
     openings = walk(gaps, by, ENTRY_ORDER, {"opened_at": Neighbour(opening)}, sized_by=submits)
     return openings.groupBy(*by, F.expr(f"coalesce({opening}, opened_at) AS started_at")).agg(

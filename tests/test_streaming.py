@@ -132,6 +132,13 @@ def test_standing_writes_one_file_per_bucket_and_shuffles_a_batch_once(spark, tm
     assert (len(files), plans["standings"].count("Exchange ")) == (4, 1)
 
 
+def test_sittings_write_one_file_per_bucket_and_shuffle_the_submits_once(spark, tmp_path, monkeypatch):
+    plans = plans_of_one_batch(spark, tmp_path, monkeypatch, ReviewerSittings)
+    files = list(tmp_path.glob("*/submits/*/_bucket=[0-9]/*.parquet"))
+    # The second shuffle carries only the ids of the reviewers whose sittings are replaced.
+    assert (len(files), plans["sittings"].count("Exchange ")) == (4, 2)
+
+
 def test_groups_are_gathered_only_if_none_is_crowded(crowded):
     def places(group: str) -> int:
         rows = gathered(crowded.range(8, numPartitions=4).selectExpr(f"{group} AS k"), ["k"])
